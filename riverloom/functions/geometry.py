@@ -78,7 +78,8 @@ def usable_polygons(df: DataFrame) -> DataFrame:
 
 def with_usable_area(df: DataFrame) -> DataFrame:
     """Add ``area``: the planar area of ``wkt`` in square degrees, null unless it is a usable polygon."""
-    return parse(df).selectExpr(*df.columns, f"if({IS_USABLE}, area, NULL) AS area")
+    parsed = parse(df.selectExpr("struct(*) AS given"), "given.wkt")
+    return parsed.selectExpr("given.*", f"if({IS_USABLE}, area, NULL) AS area")
 
 
 def prepare_geometries(df: DataFrame, wkt: str = "wkt", lon_lat: tuple[str, str] | None = None) -> DataFrame:

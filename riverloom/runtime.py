@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 import threading
 from collections.abc import Callable
@@ -10,11 +11,12 @@ from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField
 
 _WORD = 8
+_OBSERVATION = "saved"
 _checkpoint_dir_lock = threading.Lock()
 
 
@@ -91,9 +93,9 @@ def save(df: DataFrame, session: SparkSession | None = None, **metrics: str) ->
     shared_dir(spark)
     sizes = {f.name: sql for f in df.schema.fields if (sql := _variable_size(f))}
     measures = {"_rows": "count(1)"} | {f"_bytes_{name}": f"sum({sql})" for name, sql in sizes.items()}
-    observation = Observation()
-    written = df.observe(observation, *named(**measures, **metrics)).checkpoint()
-    seen = observation.get
+    observed = df.observe(_OBSERVATION, *named(**measures, **metrics))
+    written = observed.checkpoint()
+    seen = _observed_metrics(observed)
     return Saved(
         df=_without_size_estimate(written, spark),
         rows=seen["_rows"],
@@ -103,6 +105,11 @@ def save(df: DataFrame, session: SparkSession | None = None, **metrics: str) ->
     )
 
 
+def _observed_metrics(executed: DataFrame) -> dict[str, Any]:
+    """Read the metrics off the executed plan. An ``Observation`` would wait for a listener event."""
+    return json.loads(executed._jdf.queryExecution().observedMetrics().apply(_OBSERVATION).json())
+
+
 def _variable_size(field: StructField) -> str | None:
     """SQL for the bytes that a value takes beyond its slot. Collections must hold numbers."""
     if isinstance(field.dataType, (StringType, BinaryType)):
