@@ -8,7 +8,7 @@ patch and shared by all the nested basins that hold it; members are listed only
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -39,8 +39,14 @@ class Basins:
     def outlets(self) -> DataFrame:
         return self.reach.df.where("outlet_id = patch_id").selectExpr("outlet_id")
 
+    @property
+    def segments(self) -> Saved:
+        """The rows of ``patches`` that lie in any of the basins."""
+        used = self.reach.narrowed(self.reach.df.selectExpr("patch_id").distinct())
+        return self.patches.narrowed(self.patches.df.join(used.side(), "patch_id", "left_semi"))
+
     def in_patches(self, segments: DataFrame) -> DataFrame:
-        """Add ``patch_id`` and ``hops`` to the rows of ``segments(segment_id, ...)`` that lie in a basin."""
+        """Add ``patch_id`` and ``hops`` to the rows of ``segments(segment_id, ...)`` that lie in a patch."""
         return segments.join(self.patches.side(), "segment_id")
 
     def members(self, segments: DataFrame | None = None) -> DataFrame:
@@ -71,12 +77,12 @@ class Basins:
 
     def only(self, outlets: DataFrame) -> Basins:
         """The basins of some of the outlets, without tracing them again."""
-        reach = save(self.reach.df.join(outlets, "outlet_id", "left_semi"))
-        patches = self.patches.df.join(reach.side("patch_id"), "patch_id", "left_semi")
-        return Basins(self.patches.narrowed(patches), reach, self.links, self.max_depth)
+        return replace(self, reach=save(self.reach.df.join(outlets, "outlet_id", "left_semi")))
 
 
-def trace_basins(net: Network, outlets: DataFrame, stop_at: DataFrame | None = None, max_depth: int = MAX_DEPTH) -> Basins:
+def trace_basins(
+    net: Network, outlets: DataFrame, stop_at: DataFrame | None = None, max_depth: int = MAX_DEPTH
+) -> Basins:
     """Trace everything within ``max_depth`` links upstream of each ``outlet_id``.
 
     Segments whose id is a ``comid`` of ``stop_at`` join a basin but are not passed through.
@@ -85,24 +91,24 @@ def trace_basins(net: Network, outlets: DataFrame, stop_at: DataFrame | None = N
     if stop_at is not None:
         links = links.join(stop_at.selectExpr("comid AS to_id"), "to_id", "left_anti")
     asked = outlets.where("outlet_id IS NOT NULL").selectExpr("outlet_id", "bigint(NULL)").distinct()
-    exits = save(links.selectExpr("from_id", "to_id").union(asked)).df
-    links = exits.where("to_id IS NOT NULL")
+    exits = save(links.selectExpr("from_id", "to_id").union(asked))
+    links = exits.df.where("to_id IS NOT NULL")
 
     # An outlet counts as one more way out, so that outlets and forks alike end a path.
-    ways_out = exits.selectExpr("from_id AS id", "to_id").groupBy("id")
-    ends = FlowPaths(ways_out.agg(*named(next_id="if(count(1) = 1, max(to_id), NULL)")), jump_tables=False).ends
+    ways_out = exits.df.selectExpr("from_id AS id", "to_id").groupBy("id")
+    successors = exits.narrowed(ways_out.agg(*named(next_id="if(count(1) = 1, max(to_id), NULL)")))
+    ends = FlowPaths(successors, jump_tables=False).ends.df.where("cycle_id IS NULL")
+    patches = save(ends.selectExpr("id segment_id", "reached patch_id", "steps hops"), highest="coalesce(max(hops), 0)")
+
     between_heads = (
-        links.join(ends.side("id AS from_id", where="steps = 0"), "from_id", "left_semi")
-        .join(ends.side("id AS to_id", "reached", "steps", where="cycle_id IS NULL"), "to_id")
-        .selectExpr("from_id AS id", "reached AS next_id", "steps + 1 AS cost")
+        links.join(patches.side("segment_id AS from_id", where="hops = 0"), "from_id", "left_semi")
+        .join(patches.side("segment_id AS to_id", "patch_id", "hops"), "to_id")
+        .where("from_id <> patch_id")
+        .selectExpr("from_id AS id", "patch_id AS next_id", "hops + 1 AS cost")
     )
-    goals = exits.where("to_id IS NULL").selectExpr("from_id AS id", "from_id AS goal_id", "0L AS cost")
-    routes = cheapest_routes(between_heads.where("id <> next_id"), goals, max_depth)
-
+    goals = exits.df.where("to_id IS NULL").selectExpr("from_id AS id", "from_id AS goal_id", "0L AS cost")
+    routes = cheapest_routes(between_heads, goals, max_depth)
     reach = routes.narrowed(routes.df.selectExpr("goal_id AS outlet_id", "id AS patch_id", "cost AS depth"))
-    used = reach.narrowed(reach.df.selectExpr("patch_id").distinct())
-    patches = ends.df.selectExpr("id AS segment_id", "reached AS patch_id", "steps AS hops")
-    patches = save(patches.join(used.side(), "patch_id", "left_semi"), highest="coalesce(max(hops), 0)")
     if routes.metrics["highest_cost"] + patches.metrics["highest"] > max_depth:
         patches, reach = _split_deep_patches(patches, reach, max_depth)
     return Basins(patches, reach, links, max_depth)

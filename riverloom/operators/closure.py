@@ -1,4 +1,4 @@
-"""Cheapest routes through a graph with forks, by repeated squaring."""
+"""Cheapest routes through a graph with forks, in a number of passes logarithmic in their length."""
 
 from __future__ import annotations
 
@@ -8,6 +8,11 @@ from riverloom.runtime import Saved, named, save
 
 # A route's score is cost * _LINK_RANGE + its number of links, so that one min() orders by both.
 _LINK_RANGE = 2**31
+_LINKS = f"pmod(score, {_LINK_RANGE})"
+
+# A pass chains more than two legs only if that cannot make more than _MAX_CHAINED rows.
+_MAX_LEGS = 8
+_MAX_CHAINED = 50_000_000
 
 
 def cheapest_routes(links: DataFrame, goals: DataFrame, max_cost: int | None = None) -> Saved:
@@ -17,25 +22,60 @@ def cheapest_routes(links: DataFrame, goals: DataFrame, max_cost: int | None = N
     Costs are whole numbers; they may be negative if there are no cycles. The result has the
     columns ``id, goal_id, cost`` and the metric ``highest_cost``.
 
-    One table holds the finished routes of fewer than n links and the open walks of exactly n.
-    Joining it to itself doubles n. The search ends once no best route needs all n - 1 links.
+    A table holds the finished routes of fewer than n links and the open walks of exactly n.
+    Chaining it to itself multiplies n, and is only done for the nodes where open walks stop. Once
+    no best route needs all n - 1 links, the last table is complete and completes the earlier ones.
     """
+    affordable = "true" if max_cost is None else f"NOT done OR score < {(max_cost + 1) * _LINK_RANGE}"
+
+    def best(routes: DataFrame) -> DataFrame:
+        return routes.where(affordable).groupBy("id", "goal_id", "done").agg(*named(score="min(score)"))
+
+    def saved(routes: DataFrame) -> Saved:
+        return save(best(routes), open="count_if(NOT done)", most_links=f"coalesce(max(if(done, {_LINKS}, NULL)), -1)")
+
     steps = links.selectExpr("id", "next_id AS goal_id", "false AS done", f"cost * {_LINK_RANGE} + 1 AS score")
-    routes = steps.union(goals.selectExpr("id", "goal_id", "true", f"cost * {_LINK_RANGE}"))
-    affordable = "true" if max_cost is None else f"score < {(max_cost + 1) * _LINK_RANGE}"
-    span = 1
-    while True:
-        best = routes.where(affordable).groupBy("id", "goal_id", "done").agg(*named(score="min(score)"))
-        table = save(
-            best.selectExpr("*", f"(score - pmod(score, {_LINK_RANGE})) div {_LINK_RANGE} AS cost"),
-            open_walks="count_if(NOT done)",
-            most_links=f"coalesce(max(if(done, pmod(score, {_LINK_RANGE}), NULL)), -1)",
-            highest_cost="coalesce(max(if(done, cost, NULL)), 0)",
-        )
-        if not table.metrics["open_walks"] or table.metrics["most_links"] < span - 1:
-            return table.narrowed(table.df.where("done").selectExpr("id", "goal_id", "cost"))
-        onward = table.side("id AS via", "goal_id", "done", "score AS rest")
-        walks = table.df.where("NOT done").selectExpr("id", "goal_id AS via", "score")
-        extended = walks.join(onward, "via").selectExpr("id", "goal_id", "done", "score + rest AS score")
-        routes = extended.union(table.df.where("done").drop("cost"))
-        span *= 2
+    table = saved(steps.union(goals.selectExpr("id", "goal_id", "true", f"cost * {_LINK_RANGE}")))
+    span, earlier = 1, []
+    while table.metrics["open"] and table.metrics["most_links"] == span - 1:
+        starts, legs = table.df, _affordable_legs(table)
+        if span > 1:
+            earlier.append(table)
+            starts = starts.join(table.side("goal_id AS id", where="NOT done"), "id", "left_semi")
+        table, span = saved(_chain(starts, table.side(), legs)), span * legs
+
+    routes = table.df.where("done")
+    for table in reversed(earlier):
+        walks = table.side("id AS start", "goal_id AS id", "score AS lead", where="NOT done")
+        extended = routes.join(walks, "id").selectExpr("start AS id", "goal_id", "done", "lead + score AS score")
+        routes = best(extended.union(table.df.where("done")))
+    costs = routes.selectExpr("id", "goal_id", f"(score - {_LINKS}) div {_LINK_RANGE} AS cost")
+    return save(costs, highest_cost="coalesce(max(cost), 0)")
+
+
+def _affordable_legs(table: Saved) -> int:
+    """Every leg multiplies a walk by the ways on from its node; allow as many as the widest node permits."""
+    if not table.is_small(*table.df.columns):
+        return 2
+    per_node = table.df.groupBy("id").agg(*named(walks="count_if(NOT done)", routes="count(1)"))
+    walks, routes = per_node.selectExpr("max(walks)", "max(routes)").collect()[0]
+    fitting = (n for n in range(_MAX_LEGS, 2, -1) if table.metrics["open"] * walks ** (n - 2) * routes <= _MAX_CHAINED)
+    return next(fitting, 2)
+
+
+def _chain(starts: DataFrame, onward: DataFrame, count: int) -> DataFrame:
+    """Extend each open walk until it finishes or has ``count`` legs. Walks into a dead end are dropped."""
+    legs = [f"leg{i}" for i in range(count)]
+    joins = "".join(
+        f" LEFT JOIN {{onward}} {leg}"
+        f" ON {leg}.id = if(NOT {before}.done, {before}.goal_id, leg0.id) AND NOT {before}.done"
+        for before, leg in zip(legs, legs[1:])
+    )
+    goal, done = (f"coalesce({', '.join(f'{leg}.{name}' for leg in reversed(legs))})" for name in ("goal_id", "done"))
+    score = " + ".join(f"coalesce({leg}.score, 0)" for leg in legs)
+    return starts.sparkSession.sql(
+        f"""SELECT leg0.id, {goal} AS goal_id, {done} AS done, {score} AS score
+            FROM {{starts}} leg0 {joins} WHERE {done} OR {legs[-1]}.id IS NOT NULL""",
+        starts=starts,
+        onward=onward,
+    )

@@ -62,7 +62,7 @@ def unite(basins: Basins, shapes: Layer, by: Sequence[str] = (), merge: str = "g
     merged = named(geom=f"if(count(geom) = count(1), {merge}(geom), NULL)", n_polygons="sum(n_polygons)")
     width = 2.0 ** (shapes.finest_grid + _FIRST_TILE)
     key = [*by, *_PIECE]
-    placed = basins.in_patches(shapes.df).selectExpr(
+    placed = shapes.df.join(basins.segments.side(), "segment_id").selectExpr(
         *by,
         f"floor((xmin / 2 + xmax / 2) / {width}D) AS tile_x",
         f"floor((ymin / 2 + ymax / 2) / {width}D) AS tile_y",
@@ -142,7 +142,7 @@ def _outlines(parts: DataFrame, retry: Retry) -> DataFrame:
 
 def _widen(basins: Basins, shapes: Layer, margins: list[float], retry: Retry) -> DataFrame:
     """Grow the members before uniting them, at several margins, and keep the least that works."""
-    members = shapes.df.join(basins.patches.side("segment_id"), "segment_id", "left_semi").drop("scale")
+    members = shapes.df.join(basins.segments.side("segment_id"), "segment_id", "left_semi").drop("scale")
     tried = members.selectExpr("*", f"explode(array({', '.join(f'{margin}D' for margin in margins)})) AS margin")
     outlines = _outlines(unite(basins, Layer(_grown(tried)), ["margin"]), retry)
     working = "if(geom IS NULL, NULL, margin)"
@@ -195,5 +195,5 @@ def dissolve_with_stored(
     """Outline basins traced up to ``basin_shapes``: a stored outline stands in for all above it."""
     fresh = catchments.join(basin_shapes, "comid", "left_anti").selectExpr("comid", "wkt", "false AS is_outline")
     shapes = fresh.union(basin_shapes.selectExpr("comid", "wkt", "true")).withColumnRenamed("comid", "segment_id")
-    needed = shapes.join(basins.patches.side("segment_id"), "segment_id", "left_semi")
+    needed = shapes.join(basins.segments.side("segment_id"), "segment_id", "left_semi")
     return dissolve(basins, Layer.of_polygons(needed), retry)

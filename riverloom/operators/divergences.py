@@ -10,8 +10,13 @@ from riverloom.runtime import Saved, named, save
 
 LOOK_AHEAD = 3
 
+_PASSES_PER_BATCH = 5
+
 _FORK = ("hydroid", "first_id", "second_id")
 
+# A fork lists itself among its nodes, so its own choice shows up there one pass after it is made.
+_JUST_SETTLED = "verdict IS NOT NULL AND ahead[hydroid] IS NULL"
+
 
 def first_branches(links: DataFrame) -> DataFrame:
     """The first two targets of each source, by ``delta`` and id. ``second_id`` is null without a fork."""
@@ -36,30 +41,39 @@ def resolve_divergences(branches: Saved, look_ahead: int = LOOK_AHEAD) -> DataFr
     nearby = _nodes_ahead(branches, look_ahead)
     settled = []
     while True:
-        judged = save(_judge(nearby, look_ahead), settled="count(verdict)")
-        if judged.metrics["settled"] in (0, judged.rows):
+        # All passes of a batch work on one shuffle of the waiting forks.
+        by_fork = nearby.repartition("hydroid")
+        verdicts = _judge(by_fork, look_ahead)
+        for _ in range(_PASSES_PER_BATCH - 1):
+            verdicts = _judge(_with_choices(by_fork, branches.narrowed(verdicts)), look_ahead)
+        judged = save(verdicts, waiting="count_if(verdict IS NULL)", just_settled=f"count_if({_JUST_SETTLED})")
+        if not judged.metrics["waiting"] or not judged.metrics["just_settled"]:
             break
         settled.append(judged.df.where("verdict IS NOT NULL"))
-        choices = judged.side("hydroid AS node", "chosen_id", where="verdict IS NOT NULL")
         waiting = judged.df.where("verdict IS NULL").selectExpr(*_FORK, "explode(ahead) AS (node, next_id)")
-        nearby = waiting.join(choices, "node", "left").selectExpr(
-            *_FORK, "node", "coalesce(next_id, chosen_id) AS next_id"
-        )
+        nearby = _with_choices(waiting, judged)
     return reduce(DataFrame.union, settled, judged.df).selectExpr(
         *_FORK, "chosen_id", "nullif(abs(verdict), 0) AS decided_in"
     )
 
 
+def _with_choices(nearby: DataFrame, judged: Saved) -> DataFrame:
+    choices = judged.side("hydroid AS node", "chosen_id", where="verdict IS NOT NULL")
+    return nearby.join(choices, "node", "left").selectExpr(*_FORK, "node", "coalesce(next_id, chosen_id) AS next_id")
+
+
 def _nodes_ahead(branches: Saved, look_ahead: int) -> DataFrame:
     """The few nodes whose successor a fork may ask for, with that successor unless they fork too."""
     onward = branches.side("hydroid AS node", "first_id AS one", "second_id AS other")
-    nodes = branches.df.where("second_id IS NOT NULL").selectExpr(*_FORK, "explode(array(first_id, second_id)) node")
+    forks = branches.df.where("second_id IS NOT NULL")
+    nodes = forks.selectExpr(*_FORK, "explode(array(first_id, second_id)) AS node")
     for _ in range(look_ahead - 1):
         nodes = nodes.join(onward, "node", "left").selectExpr(*_FORK, "explode(array(node, one, other)) AS node")
         nodes = nodes.where("node IS NOT NULL")
-    return nodes.join(onward, "node", "left").selectExpr(
+    ahead = nodes.join(onward, "node", "left").selectExpr(
         *_FORK, "node", "if(other IS NULL, coalesce(one, node), NULL) AS next_id"
     )
+    return ahead.union(forks.selectExpr(*_FORK, "hydroid", "NULL"))
 
 
 def _judge(nearby: DataFrame, look_ahead: int) -> DataFrame:

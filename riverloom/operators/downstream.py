@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from riverloom.operators.network import Network
-from riverloom.operators.paths import FlowPaths
+from riverloom.operators.paths import FlowPaths, Level
 from riverloom.operators.skew import running_totals, salted_join
-from riverloom.runtime import named, save
+from riverloom.runtime import concurrently, named, save
 
 _STEPS_PER_BUCKET = 4096
 
@@ -18,7 +18,11 @@ def walk_down(net: Network, requests: DataFrame, start: str = "outlet_id", steps
     Each distinct walk is made once, however many requests ask for it.
     """
     asked = requests.selectExpr("*", f"{start} AS id", f"bigint(greatest({steps}, 0)) AS n_steps")
-    ends = net.paths.walk(asked.where("n_steps > 0").selectExpr("id", "n_steps").distinct())
+    walks = asked.where("n_steps > 0").selectExpr("id", "n_steps", "id AS end_id").distinct()
+    walks, successors = concurrently(
+        requests.sparkSession, lambda: save(walks, longest="coalesce(max(n_steps), 0)"), lambda: net.successors
+    )
+    ends = FlowPaths(successors, horizon=walks.metrics["longest"]).advance(walks.df, "end_id", "n_steps")
     return salted_join(asked, ends, ["id", "n_steps"], "left").selectExpr(
         *requests.columns, "coalesce(end_id, id) AS end_id"
     )
@@ -30,7 +34,7 @@ def downstream_trace(net: Network, outlets: DataFrame, lengths: DataFrame) -> Da
     A path stops before it would repeat a segment. ``lengths(comid, lengthkm)`` has one row per
     segment; the outlet's own length is not travelled.
     """
-    visits = net.paths.trace(outlets.selectExpr("outlet_id", "outlet_id AS id"))
+    visits = FlowPaths(net.successors).trace(outlets.selectExpr("outlet_id", "outlet_id AS id"))
     first_visits = visits.groupBy("outlet_id", "id").agg(*named(step="min(step)"))
     measured = save(first_visits.join(save(lengths).side("comid AS id", "lengthkm"), "id", "left")).df
     travelled = "if(step > 0, coalesce(lengthkm, 0), 0)"
@@ -42,7 +46,7 @@ def downstream_trace(net: Network, outlets: DataFrame, lengths: DataFrame) -> Da
 def nearest_outlets(net: Network, outlets: DataFrame) -> DataFrame:
     """``segment_id, outlet_id``: the first of the distinct ``outlets`` at or below each segment."""
     stops = save(outlets.selectExpr("outlet_id"))
-    flowing = net.successors.join(stops.side("outlet_id AS id"), "id", "left_anti")
+    flowing = net.successors.narrowed(net.successors.df.join(stops.side("outlet_id AS id"), "id", "left_anti"))
     ends = FlowPaths(flowing, jump_tables=False).ends.df.selectExpr("id AS segment_id", "reached AS outlet_id")
     above = ends.join(stops.side(), "outlet_id", "left_semi")
     return stops.df.selectExpr("outlet_id AS segment_id", "outlet_id").unionByName(above)
@@ -56,7 +60,7 @@ def incremental_basins(net: Network, owners: DataFrame, catchments: DataFrame) -
         .agg(*named(n_segments="count(1)", local_areasqkm="coalesce(sum(areasqkm), 0)"))
     )
     below = (
-        net.successors.selectExpr("id AS outlet_id", "next_id AS segment_id")
+        net.successors.df.selectExpr("id AS outlet_id", "next_id AS segment_id")
         .join(owners.where("segment_id = outlet_id").selectExpr("outlet_id"), "outlet_id", "left_semi")
         .join(owners.selectExpr("segment_id", "outlet_id AS next_outlet_id"), "segment_id")
         .where("next_outlet_id <> outlet_id")
@@ -67,34 +71,25 @@ def incremental_basins(net: Network, owners: DataFrame, catchments: DataFrame) -
 def rejoin_points(net: Network) -> DataFrame:
     """Find where the first two branches of each fork meet again, and which gets there sooner.
 
-    The branch farther from the river's end is moved level with the other. Both then descend
-    through the jump tables, coarse to fine, as far as they stay apart.
+    The branch farther from the river's end is moved level with the other. Both then jump ahead,
+    by growing and then by shrinking strides, as far as they stay apart.
     """
-    paths = net.paths
+    paths = FlowPaths(net.successors)
     forks = net.branches.df.where("second_id IS NOT NULL")
     depths = save(_depths(paths))
     pairs = (
         forks.join(depths.side("id AS first_id", "depth AS first_depth"), "first_id", "left")
         .join(depths.side("id AS second_id", "depth AS second_depth"), "second_id", "left")
         .fillna(0, ["first_depth", "second_depth"])
-        .selectExpr("*", "first_id AS one", "second_id AS other", "least(first_depth, second_depth) AS remaining")
+        .selectExpr("*", "if(first_depth > second_depth, first_id, second_id) AS farther")
     )
-    pairs = paths.advance(pairs, "one", "first_depth - remaining")
-    pairs = paths.advance(pairs, "other", "second_depth - remaining")
-    fixed = [*forks.columns, "first_depth", "second_depth"]
-    for level in reversed(paths.levels):
-        apart = "size(filter(zip_with(one_marks, other_marks, (a, b) -> a <> b), differ -> differ))"
-        pairs = (
-            level.attach(level.attach(pairs, "one", "one_marks"), "other", "other_marks")
-            .selectExpr("*", f"int(least({apart}, remaining div {level.stride})) AS strides")
-            .selectExpr(
-                *fixed,
-                "coalesce(get(one_marks, strides - 1), one) AS one",
-                "coalesce(get(other_marks, strides - 1), other) AS other",
-                f"remaining - strides * {level.stride}L AS remaining",
-            )
-        )
-    pairs = save(pairs).df
+    level_pairs = paths.advance(pairs, "farther", "abs(first_depth - second_depth)").selectExpr(
+        "* EXCEPT (farther)",
+        "if(first_depth > second_depth, farther, first_id) AS one",
+        "if(first_depth > second_depth, second_id, farther) AS other",
+        "least(first_depth, second_depth) AS remaining",
+    )
+    pairs = save(_while_apart(paths, save(level_pairs).df)).df
     confluences = (
         pairs.where("one = other OR remaining > 0")
         .join(paths.steps.withColumnRenamed("id", "one"), "one", "left")
@@ -117,19 +112,41 @@ def rejoin_points(net: Network) -> DataFrame:
     )
 
 
+def _while_apart(paths: FlowPaths, pairs: DataFrame) -> DataFrame:
+    """Move ``one`` and ``other`` in step to the last nodes at which they differ, using up ``remaining``."""
+    fixed = [name for name in pairs.columns if name not in ("one", "other", "remaining")]
+
+    def jump(level: Level, nodes: str, stride: int) -> DataFrame:
+        found = level.attach(level.attach(pairs, "one", f"{nodes} AS ones"), "other", f"{nodes} AS others")
+        ones, others = ("ones", "others") if nodes == "marks" else ("array(ones)", "array(others)")
+        apart = f"size(filter(coalesce(zip_with({ones}, {others}, (a, b) -> a <> b), array()), differ -> differ))"
+        return found.selectExpr("*", f"int(least({apart}, remaining div {stride})) AS strides").selectExpr(
+            *fixed,
+            f"coalesce(get({ones}, strides - 1), one) AS one",
+            f"coalesce(get({others}, strides - 1), other) AS other",
+            f"remaining - strides * {stride}L AS remaining",
+        )
+
+    for level in paths.levels[:-1]:
+        pairs = jump(level, "reached", level.window)
+    for level in reversed(paths.levels):
+        pairs = jump(level, "marks", level.stride)
+    return pairs
+
+
 def _depths(paths: FlowPaths) -> DataFrame:
     """``id, depth``: the steps to the end of the path, or to the first node of the cycle it enters."""
     depths = paths.ends.df.where("cycle_id IS NULL").selectExpr("id", "steps AS depth")
     if not paths.has_cycles:
         return depths
-    tails = paths.ends.df.where("cycle_id IS NOT NULL").join(paths.cycle_nodes(), "id", "left_anti")
+    tails = paths.ends.df.where("cycle_id IS NOT NULL").join(paths.cycle_nodes.side(), "id", "left_anti")
     entries = FlowPaths(tails.selectExpr("id").join(paths.steps, "id"), jump_tables=False).ends.df
     return depths.union(entries.selectExpr("id", "steps"))
 
 
 def _meet_on_cycles(paths: FlowPaths, pairs: DataFrame) -> DataFrame:
     """Branches that enter one cycle at different nodes meet at whichever entry the other reaches sooner."""
-    lowest = paths.ends.df.where("id = cycle_id").selectExpr("cycle_id", "id")
+    lowest = paths.cycle_nodes.df.where("id = cycle_id").selectExpr("cycle_id", "id")
     places = save(paths.trace(lowest).groupBy("cycle_id", "id").agg(*named(place="min(step)")))
     return (
         pairs.join(places.side("id AS one", "cycle_id", "place AS one_place"), "one")

@@ -72,11 +72,12 @@ def path_to_terminal(flowlines: DataFrame) -> DataFrame:
 
 def accumulate_routed(flowlines: DataFrame, values: DataFrame) -> DataFrame:
     """Sum the other columns of ``values(comid, ...)`` down the main successors, for every flowline."""
-    paths = FlowPaths(main_successors(flowlines))
-    measures = [name for name in values.columns if name != "comid"]
-    local = paths.ends.df.selectExpr("id AS comid").join(values, "comid", "left")
-    filled = save(local.selectExpr("comid AS id", *(f"coalesce({name}, 0) AS {name}" for name in measures))).df
-    return paths.accumulate(filled, **dict.fromkeys(measures, "sum")).withColumnRenamed("id", "comid")
+    paths, values = concurrently(
+        flowlines.sparkSession, lambda: FlowPaths(main_successors(flowlines)), lambda: save(values).df
+    )
+    measures = [f"coalesce({name}, 0) AS {name}" for name in values.columns if name != "comid"]
+    totals = paths.upstream_sums(values.withColumnRenamed("comid", "id"))
+    return paths.successors.df.join(totals, "id", "left").selectExpr("id AS comid", *measures)
 
 
 def accumulate_drainage(flowlines: DataFrame) -> DataFrame:
@@ -141,7 +142,7 @@ def _longest_arrivals(links: DataFrame) -> DataFrame:
     inner = links.where("id IS NOT NULL")
     ways_out = inner.union(links.selectExpr("next_id", "NULL", "NULL")).groupBy("id")
     paths = FlowPaths(ways_out.agg(*named(next_id="if(count(next_id) = 1, max(next_id), NULL)", weight="max(weight)")))
-    ends = paths.ends
+    ends = save(paths.ends.df)
     to_head = ends.side("id AS next_id", "reached", "weight AS rest")
     from_forks = inner.join(ends.side("id", where="steps = 0"), "id", "left_semi").join(to_head, "next_id")
     from_nowhere = links.where("id IS NULL").join(to_head, "next_id")

@@ -7,7 +7,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from riverloom.operators.divergences import first_branches, resolve_divergences
-from riverloom.operators.paths import FlowPaths
 from riverloom.runtime import Saved, named, save
 
 
@@ -49,17 +48,11 @@ class Network:
         return resolve_divergences(self.branches)
 
     @cached_property
-    def successors(self) -> DataFrame:
+    def successors(self) -> Saved:
         """``id, next_id``: the one way on from every feature with a link."""
         chosen = self.branches.narrowed(self.divergences).side("hydroid", "chosen_id")
-        return self.branches.df.join(chosen, "hydroid", "left").selectExpr(
-            "hydroid AS id", "coalesce(chosen_id, first_id) AS next_id"
-        )
-
-    @cached_property
-    def paths(self) -> FlowPaths:
-        """Jump tables over :attr:`successors`."""
-        return FlowPaths(self.successors)
+        routed = self.branches.df.join(chosen, "hydroid", "left")
+        return save(routed.selectExpr("hydroid AS id", "coalesce(chosen_id, first_id) AS next_id"))
 
 
 def next_up(net: Network, outlets: DataFrame) -> DataFrame:
@@ -70,7 +63,7 @@ def next_up(net: Network, outlets: DataFrame) -> DataFrame:
 
 def next_up_verified(net: Network, outlets: DataFrame) -> DataFrame:
     """The direct tributaries of each ``outlet_id`` whose chosen successor it is."""
-    tributaries = net.successors.selectExpr("next_id AS outlet_id", "id AS trib_id")
+    tributaries = net.successors.df.selectExpr("next_id AS outlet_id", "id AS trib_id")
     return tributaries.join(save(outlets).side("outlet_id"), "outlet_id", "left_semi")
 
 
@@ -79,7 +72,7 @@ def next_down(net: Network) -> DataFrame:
     fan_out = net.links.selectExpr("from_id AS id").groupBy("id").count()
     return (
         net.features.selectExpr("hydroid AS id")
-        .join(net.successors, "id", "left")
+        .join(net.successors.side(), "id", "left")
         .join(fan_out, "id", "left")
         .selectExpr("id AS hydroid", "coalesce(next_id, id) AS next_id", "int(coalesce(count, 0)) AS n_targets")
     )

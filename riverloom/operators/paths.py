@@ -1,159 +1,206 @@
 """Follows networks in which every node has at most one successor, by pointer jumping.
 
-A river thousands of segments long takes a handful of passes, not one per segment: each pass joins
-the table of "where am I after n steps" to itself (Wyllie, 1979). Keeping the stops of every pass
-gives jump tables, with which any walk, trace or upstream sum costs one join per pass.
+A river thousands of segments long takes a handful of passes, not one per segment: each pass chains
+the table of "where am I after n steps" to itself (Wyllie, 1979). Only the nodes that a jump lands on
+go into the next pass, and as rivers merge those are soon few. The tables of all passes together
+serve any walk, trace or upstream sum with two joins per pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from riverloom.runtime import Saved, named, save
 
 # Jumps per pass. Broadcast joins are nearly free; shuffled ones cost about as much as a pass.
-BROADCAST_JUMPS, SHUFFLED_JUMPS = 8, 4
+BROADCAST_JUMPS, SHUFFLED_JUMPS = 12, 4
 
 
 @dataclass(frozen=True)
 class Level:
-    """A jump table: ``marks`` lists the nodes 1, 2, ... ``jumps - 1`` strides below each ``id``."""
+    """The table of one pass, which looks ``jumps`` strides ahead of each ``id``.
+
+    ``marks`` lists the nodes passed after each stride but the last, and ``reached`` is where the
+    window stops after ``steps`` steps. The path ``goes_on`` unless it has ended or closed a cycle.
+    """
 
     table: Saved
     stride: int
     jumps: int
 
-    def attach(self, df: DataFrame, node: str = "id", marks: str = "marks") -> DataFrame:
-        """Add the marks below the column ``node``; none for a node that is not in the network."""
-        found = df.join(self.table.side(f"id AS {node}", f"marks AS {marks}"), node, "left")
-        return found.selectExpr(*df.columns, f"coalesce({marks}, array()) AS {marks}")
+    @property
+    def window(self) -> int:
+        return self.stride * self.jumps
+
+    def attach(self, df: DataFrame, node: str, *columns: str, where: str | None = None) -> DataFrame:
+        """Add columns of the row for ``node``; nulls if this pass has none."""
+        return df.join(self.table.side(f"id AS {node}", *columns, where=where), node, "left")
+
+
+_WINDOW = "if(marks IS NULL, array(id), array_prepend(marks, id))"
 
 
 class FlowPaths:
     """All paths through ``successors(id, next_id[, weight])``, which may hold cycles.
 
     A path ends at a node that has no row, a null ``next_id`` or itself as successor. ``weight``
-    is the cost of the step from ``id``. Pass ``jump_tables=False`` if only :attr:`ends` is needed.
-
-    :attr:`ends` has one row per ``id``. If its path ends, ``reached`` is the last node, ``steps``
-    and ``weight`` measure the way there and ``cycle_id`` is null. If it runs into a cycle,
-    ``cycle_id`` is the cycle's lowest id, ``reached`` is some node on it, and every node of the
-    path has been visited within ``span`` steps.
+    is the cost of the step from ``id``. Pass ``jump_tables=False`` if only :attr:`ends` is needed,
+    or a ``horizon`` if only :meth:`advance` is, and by no more steps than that.
     """
 
-    def __init__(self, successors: DataFrame, jump_tables: bool = True):
-        self._weighted = "weight" in successors.columns
+    def __init__(self, successors: DataFrame | Saved, jump_tables: bool = True, horizon: float = float("inf")):
+        self.successors = successors if isinstance(successors, Saved) else save(successors)
+        self._weights = ["weight"] if "weight" in self.successors.df.columns else []
         self._jump_tables = jump_tables
-        first_step = successors.selectExpr(
+        self.levels: list[Level] = []
+
+        carried = ["id", "reached", "steps", "lowest", *self._weights]
+        starts = self.successors.df.selectExpr(
             "id",
             "coalesce(next_id, id) AS reached",
             "if(next_id <> id, 1L, 0L) AS steps",
             "coalesce(next_id, id) AS lowest",
-            "bigint(NULL) AS cycle_id",
-            "if(next_id <> id, NULL, 0L) AS span",
-            *(["if(next_id <> id, weight, 0) AS weight"] if self._weighted else []),
+            *(f"if(next_id <> id, {name}, 0) AS {name}" for name in self._weights),
         )
-        self._first_step = self.ends = self._save(first_step)
-        self.levels: list[Level] = []
-        self._window = 1
-        while self.ends.metrics["unfinished"]:
-            small = self.ends.is_small(*self._carried)
-            jumps = BROADCAST_JUMPS if small else SHUFFLED_JUMPS
-            self.ends = self._save(self._jump(jumps))
-            self.levels.append(Level(self.ends, self._window, jumps))
-            self._window *= jumps
+        onward, stride = self.successors.narrowed(starts), 1
+        while True:
+            jumps = BROADCAST_JUMPS if onward.is_small(*carried) else SHUFFLED_JUMPS
+            chained = self._chain(starts, onward.side(*carried), stride, jumps)
+            onward = save(chained, going_on="count_if(goes_on)", cycle_bound="count(cycle_id)")
+            self.levels.append(Level(onward, stride, jumps))
+            stride *= jumps
+            if not onward.metrics["going_on"] or stride > horizon:
+                break
+            landings = onward.side("reached AS id", where=f"steps = {stride}")
+            if onward.is_small(*carried):
+                starts = onward.df.join(landings, "id", "left_semi")
+            else:
+                onward = save(onward.df.selectExpr(*carried).join(landings.distinct(), "id", "left_semi"))
+                starts = onward.df
 
     @property
     def has_cycles(self) -> bool:
-        return self.ends.metrics["cycle_bound"] > 0
+        return self.levels[-1].table.metrics["cycle_bound"] > 0
 
     @property
     def steps(self) -> DataFrame:
         """The links followed, as ``id, next_id``, ready to be joined."""
-        return self._first_step.side("id", "reached AS next_id", where="steps > 0")
+        return self.successors.side("id", "next_id", where="next_id <> id")
 
-    def cycle_nodes(self) -> DataFrame:
-        """The nodes that lie on a cycle: ``id, cycle_id``."""
-        return self.ends.df.where("cycle_id IS NOT NULL").selectExpr("reached AS id", "cycle_id").distinct()
+    @cached_property
+    def cycle_nodes(self) -> Saved:
+        """``id, cycle_id`` for the nodes that lie on a cycle, which is named by its lowest id."""
+        top = self.levels[-1].table
+        return top.narrowed(top.df.where("cycle_id IS NOT NULL").selectExpr("reached AS id", "cycle_id").distinct())
+
+    @cached_property
+    def ends(self) -> Saved:
+        """``id, reached, steps, cycle_id[, weight]`` for every node.
+
+        If its path ends, ``reached`` is the last node and ``cycle_id`` is null. Otherwise ``reached``
+        is a node on that cycle, which is met after all the others of the path.
+        """
+        summed = ["steps", *self._weights]
+        top = self.levels[-1].table
+        ends = top.narrowed(top.df.selectExpr("id", "reached", "cycle_id", *summed))
+        for level in reversed(self.levels[:-1]):
+            rest = ends.side("id AS reached", *(f"{name} AS rest_{name}" for name in ("reached", "cycle_id", *summed)))
+            whole = level.table.df.join(rest, "reached", "left").selectExpr(
+                "id",
+                "if(goes_on, coalesce(rest_reached, reached), reached) AS reached",
+                "coalesce(cycle_id, rest_cycle_id) AS cycle_id",
+                *(f"{name} + if(goes_on, coalesce(rest_{name}, 0), 0) AS {name}" for name in summed),
+            )
+            ends = level.table.narrowed(whole)
+        return ends
 
     def advance(self, df: DataFrame, node: str, steps: str) -> DataFrame:
-        """Move the column ``node`` down by the SQL expression ``steps``, at most its ``span``."""
+        """Move the column ``node`` down by the SQL expression ``steps``. It stops at an end and circles a cycle."""
+        columns = df.columns
+
+        def moved(rows: DataFrame, to: str, left: str, *others: str) -> DataFrame:
+            return rows.selectExpr(*(f"{to} AS {c}" if c == node else c for c in columns), f"{left} AS _left", *others)
+
+        df = moved(df, node, f"bigint({steps})")
         for level in self.levels:
-            moved = f"coalesce(get(marks, int(({steps}) div {level.stride} % {level.jumps}) - 1), {node}) AS {node}"
-            df = level.attach(df, node).selectExpr(*(moved if name == node else name for name in df.columns))
-        return df
-
-    def walk(self, walks: DataFrame) -> DataFrame:
-        """Add ``end_id`` to ``walks(id, n_steps)``. Walks stop at an end and go on circling a cycle."""
-        lengths = self.cycle_nodes().groupBy("cycle_id").agg(*named(cycle_length="count(1)"))
-        limits = self.ends.df.selectExpr("id", "span", "coalesce(cycle_id, id) AS cycle_id")
-        shortened = walks.join(limits.join(lengths, "cycle_id", "left"), "id", "left").selectExpr(
-            *walks.columns,
-            "id AS end_id",
-            """CASE WHEN n_steps <= span THEN n_steps
-                    WHEN cycle_length IS NULL THEN coalesce(span, 0)
-                    ELSE span - pmod(span - n_steps, cycle_length) END AS _steps""",
-        )
-        return self.advance(shortened, "end_id", "_steps").drop("_steps")
+            found = level.attach(df, node, "reached AS _to", "steps AS _steps", "cycle_id AS _cycle")
+            left = f"if(_left >= _steps, if(_steps = {level.window}, _left - _steps, 0), _left)"
+            df = moved(found, f"if(_left >= _steps, _to, {node})", left, "if(_left >= _steps, _cycle, NULL) AS _lap")
+        if self.has_cycles:
+            lengths = self.cycle_nodes.narrowed(self.cycle_nodes.df.groupBy("cycle_id").count())
+            circling = df.join(lengths.side("cycle_id AS _lap", "count AS _length"), "_lap", "left")
+            df = moved(circling, node, "coalesce(_left % _length, _left)")
+        for level in reversed(self.levels):
+            mark = f"get(_marks, int(_left div {level.stride} % {level.jumps}) - 1)"
+            df = moved(level.attach(df, node, "marks AS _marks"), f"coalesce({mark}, {node})", f"_left % {level.stride}")
+        return df.drop("_left")
 
     def trace(self, starts: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
         """List the path below each row of ``starts(id, ...)``, replacing ``id`` and adding ``step``.
 
-        A path into a cycle may come back to a node before it is cut off. ``keep`` may drop rows;
+        A path into a cycle comes back to some nodes before it is cut off. ``keep`` may drop rows;
         if it drops a node it must drop all later ones too, and those are never generated.
         """
         carried = [name for name in starts.columns if name != "id"]
-        limited = starts.join(self.ends.side("id", "span"), "id", "left")
-        visits = limited.selectExpr(*carried, "id", "0L AS step", "coalesce(span, 0) AS span")
-        for level in reversed(self.levels):
+        visits = starts.selectExpr(*carried, "id", "0L AS step", "0 AS _level")
+        for number, level in enumerate(self.levels[:-1]):
+            windows = f"if(_level = {number} AND _to IS NOT NULL, array(id, _to), array(id))"
             visits = (
-                level.attach(keep(visits))
-                .selectExpr(*carried, "step", "span", "posexplode(array_prepend(marks, id)) AS (strides, id)")
-                .selectExpr(*carried, "id", f"step + strides * {level.stride}L AS step", "span")
-                .where("step <= span")
+                level.attach(visits, "id", "reached AS _to", where="goes_on")
+                .selectExpr(*carried, "step", "_level", f"posexplode({windows}) AS (_up, id)")
+                .selectExpr(*carried, "id", f"step + _up * {level.window}L AS step", "_level + _up AS _level")
             )
-        return keep(visits).drop("span")
+        for number, level in reversed(list(enumerate(self.levels))):
+            strides = f"posexplode(if(_level >= {number}, {_WINDOW}, array(id))) AS (_strides, id)"
+            visits = keep(
+                level.attach(visits, "id", "marks")
+                .selectExpr(*carried, "step", "_level", strides)
+                .selectExpr(*carried, "id", f"step + _strides * {level.stride}L AS step", "_level")
+            )
+        return visits.drop("_level")
 
     def accumulate(self, values: DataFrame, **aggregates: str) -> DataFrame:
-        """Combine ``values(id, ...)`` over each node and all that flows into it, each counted once.
+        """Combine ``values(id, ...)`` over each node and all that flows into it.
 
         Arguments are ``column="sum"``, ``"min"`` or ``"max"``. Nodes with no value at or above them
-        get no row. Partial aggregation absorbs the fan-in of large confluences.
+        get no row. Sums are meaningless on :attr:`cycle_nodes`; :meth:`upstream_sums` covers those too.
+        Partial aggregation absorbs the fan-in of large confluences.
         """
         combined = named(**{name: f"{function}({name})" for name, function in aggregates.items()})
-        totals = values.select("id", *aggregates)
-        for level in self.levels:
-            passed_on = level.attach(totals).selectExpr("explode(array_prepend(marks, id)) AS id", *aggregates)
-            totals = passed_on.groupBy("id").agg(*combined)
-        if not self.levels:
-            return totals.groupBy("id").agg(*combined)
-        if not self.has_cycles or "sum" not in aggregates.values():
+        arriving = [values.selectExpr("id", *aggregates)]
+        for level in self.levels[:-1]:
+            landings = level.table.side("id", "reached", where="goes_on")
+            handed_on = arriving[-1].join(landings, "id").selectExpr("reached AS id", *aggregates)
+            is_large = len(arriving) == 1 or not level.table.is_small("id", "reached")
+            arriving.append(handed_on.groupBy("id").agg(*combined) if is_large else handed_on)
+        totals = None
+        for level in reversed(self.levels):
+            starting = arriving.pop() if totals is None else arriving.pop().union(totals)
+            passed = level.attach(starting, "id", "marks").selectExpr(f"explode({_WINDOW}) AS id", *aggregates)
+            totals = passed.groupBy("id").agg(*combined)
+        return totals
+
+    def upstream_sums(self, values: DataFrame) -> DataFrame:
+        """Sum all other columns of ``values(id, ...)`` over each node and all that flows into it, each once."""
+        measures = [name for name in values.columns if name != "id"]
+        totals = self.accumulate(values, **dict.fromkeys(measures, "sum"))
+        if not self.has_cycles:
             return totals
-        # Sums have gone around each cycle many times. Its nodes all receive the whole system.
-        on_cycle = self.cycle_nodes()
-        bound = self.ends.side("id", "cycle_id", where="cycle_id IS NOT NULL")
-        systems = values.join(bound, "id").groupBy("cycle_id").agg(*combined)
-        circling = on_cycle.join(systems, "cycle_id").drop("cycle_id")
-        return totals.join(on_cycle, "id", "left_anti").unionByName(circling)
-
-    @property
-    def _carried(self) -> list[str]:
-        return ["id", "reached", "steps", "lowest", *(["weight"] if self._weighted else [])]
-
-    @staticmethod
-    def _save(state: DataFrame) -> Saved:
-        return save(state, unfinished="count_if(span IS NULL)", cycle_bound="count(cycle_id)", longest="max(span)")
+        bound = values.join(self.ends.side("id", "cycle_id", where="cycle_id IS NOT NULL"), "id")
+        systems = bound.groupBy("cycle_id").agg(*named(**{name: f"sum({name})" for name in measures}))
+        circling = systems.join(self.cycle_nodes.side(), "cycle_id").drop("cycle_id")
+        return totals.join(self.cycle_nodes.side(), "id", "left_anti").unionByName(circling)
 
-    def _jump(self, jumps: int) -> DataFrame:
-        """Chain ``jumps`` windows of the current length into one.
+    def _chain(self, starts: DataFrame, onward: DataFrame, stride: int, jumps: int) -> DataFrame:
+        """Chain ``jumps`` windows of ``stride`` steps into one.
 
         Finished paths join on their own id, so they do not pile up on their mouth. If the last two
         windows hold the same lowest id, the path has met that node twice: it names the cycle.
         """
-        stride, window = self._window, self._window * jumps
         legs = [f"leg{i}" for i in range(jumps)]
         joins = "".join(
             f" LEFT JOIN {{onward}} {leg}"
@@ -161,30 +208,25 @@ class FlowPaths:
             for before, leg in zip(legs, legs[1:])
         )
 
-        def each(column: str, chosen: list[str] = legs) -> str:
+        def each(column: str, chosen: list[str]) -> str:
             return ", ".join(f"{leg}.{column}" for leg in chosen)
 
         def total(column: str) -> str:
             return " + ".join(f"coalesce({leg}.{column}, 0)" for leg in legs)
 
+        last, before_last = legs[-1], legs[-2]
         columns = [
             "leg0.id",
-            "leg0.span AS known_span",
             f"coalesce({each('reached', legs[::-1])}) AS reached",
-            f"{total('steps')} AS steps",
-            f"least({each('lowest')}) AS lowest",
-            f"if({legs[-1]}.steps = {stride} AND {legs[-1]}.lowest = {legs[-2]}.lowest, {legs[-1]}.lowest, NULL)"
-            " AS cycle_id",
+            f"least({each('lowest', legs)}) AS lowest",
+            f"if({last}.steps = {stride} AND {last}.lowest = {before_last}.lowest, {last}.lowest, NULL) AS cycle_id",
+            *(f"{total(name)} AS {name}" for name in ("steps", *self._weights)),
         ]
-        if self._weighted:
-            columns.append(f"{total('weight')} AS weight")
         if self._jump_tables:
             columns.append(f"slice(array({each('reached', legs[:-1])}), 1, int(({total('steps')}) div {stride})) marks")
-        return self.ends.df.sparkSession.sql(
-            f"""SELECT * EXCEPT (known_span),
-                       coalesce(known_span, CASE WHEN steps < {window} THEN steps
-                                                 WHEN cycle_id IS NOT NULL THEN {window - 1} END) AS span
-                FROM (SELECT {", ".join(columns)} FROM {{state}} leg0 {joins})""",
-            state=self.ends.df,
-            onward=self.ends.side(*self._carried),
+        return starts.sparkSession.sql(
+            f"""SELECT *, steps = {stride * jumps} AND cycle_id IS NULL AS goes_on
+                FROM (SELECT {", ".join(columns)} FROM {{starts}} leg0 {joins})""",
+            starts=starts,
+            onward=onward,
         )

@@ -53,7 +53,7 @@ def apply_repairs(flow_links: DataFrame, repairs: DataFrame) -> DataFrame:
 def _judge_links(net: Network, flowlines: DataFrame, flow_attrs: DataFrame) -> DataFrame:
     chosen, expected, junctions = concurrently(
         flowlines.sparkSession,
-        lambda: save(net.successors),
+        lambda: net.successors,
         lambda: main_successors(flowlines).selectExpr("id AS from_id", "next_id AS to_id"),
         lambda: save(distinct_flowlines(flowlines, "vaa_fromnode", "vaa_tonode", "true AS is_line")),
     )

@@ -12,12 +12,12 @@ from riverloom.runtime import concurrently, named, save
 def stream_order(flowlines: DataFrame) -> DataFrame:
     """``comid, stream_order, magnitude``: Strahler order and number of sources; null on a cycle."""
     paths = FlowPaths(main_successors(flowlines))
-    lines = paths.ends.df.selectExpr("id")
-    inflows = save(lines.join(paths.steps, "id").selectExpr("next_id AS id").groupBy("id").count())
+    lines = paths.successors.df.selectExpr("id")
+    inflows = save(paths.successors.df.selectExpr("next_id AS id").where("id IS NOT NULL").groupBy("id").count())
     sources = lines.join(inflows.side("id"), "id", "left_anti").selectExpr("id", "1L AS magnitude")
     magnitudes, orders = concurrently(
         flowlines.sparkSession,
-        lambda: save(paths.accumulate(sources, magnitude="sum").join(paths.cycle_nodes(), "id", "left_anti")).df,
+        lambda: save(paths.accumulate(sources, magnitude="sum").join(paths.cycle_nodes.side(), "id", "left_anti")).df,
         lambda: _higher_orders(paths, inflows.df.where("count > 1")),
     )
     return (
@@ -40,7 +40,7 @@ def _higher_orders(paths: FlowPaths, confluences: DataFrame) -> DataFrame:
         counted = both_ends.where("id IS NOT NULL").groupBy("id").agg(*named(inflows="sum(inflows)"))
         streams = save(counted, meetings="count_if(inflows > 1)")
         found = found.union(streams.df.selectExpr("id", str(order)))
-        confluences = streams.df.where("inflows > 1").join(paths.cycle_nodes(), "id", "left_anti")
+        confluences = streams.df.where("inflows > 1").join(paths.cycle_nodes.side(), "id", "left_anti")
         if not streams.metrics["meetings"]:
             return found.groupBy("id").agg(*named(stream_order="max(stream_order)"))
         order += 1

@@ -84,27 +84,23 @@ def _number_subtrees(paths: FlowPaths, nodes: DataFrame, measures: list[str]) ->
 
     The nodes of a cycle act as one root: all of them have their whole system as subtree.
     """
-    placed = paths.ends.df.selectExpr("id", "coalesce(cycle_id, reached) AS root", "cycle_id", "span")
-    values = nodes.join(paths.ends.side("id", "span AS top"), "id").selectExpr("*", "1L AS size")
-    totals = paths.accumulate(values, size="sum", top="max", **dict.fromkeys(measures, "sum"))
-    subtrees = save(
-        totals.join(placed, "id")
-        .join(paths.steps, "id", "left")
-        .join(paths.cycle_nodes().selectExpr("id", "true AS circles"), "id", "left")
-        .selectExpr(
-            "id",
-            "root",
-            "size",
-            "least(size - 1, if(cycle_id IS NULL, top - span, top)) AS height",
-            "if(circles, NULL, next_id) AS parent",
-            *measures,
+    ends = save(paths.ends.df.selectExpr("id", "coalesce(cycle_id, reached) AS root", "cycle_id", "steps"))
+    values = nodes.join(ends.side(), "id").selectExpr("*", "1L AS size", "steps AS top")
+    aggregates = {"size": "sum", "top": "max", **dict.fromkeys(measures, "sum")}
+    totals = paths.accumulate(values, **aggregates).join(paths.steps, "id", "left")
+    if paths.has_cycles:
+        combined = named(**{name: f"{function}({name})" for name, function in aggregates.items()})
+        systems = values.where("cycle_id IS NOT NULL").groupBy("cycle_id").agg(*combined)
+        circling = systems.join(paths.cycle_nodes.side(), "cycle_id").selectExpr("id", *aggregates, "NULL")
+        totals = (
+            totals.join(paths.cycle_nodes.side(), "id", "left_anti")
+            .join(paths.cycle_nodes.side("id AS next_id", "cycle_id"), "next_id", "left")
+            .selectExpr("id", *aggregates, "coalesce(cycle_id, next_id) AS next_id")
+            .union(circling)
         )
-    )
-    children = (
-        subtrees.df.where("parent IS NOT NULL")
-        .join(subtrees.side("id AS parent", "root AS parent_root", where="parent IS NULL"), "parent", "left")
-        .selectExpr("id", "coalesce(parent_root, parent) AS next_id", "size")
-    )
+    height = "least(size - 1, if(cycle_id IS NULL, top - steps, top)) AS height"
+    subtrees = save(totals.join(ends.side(), "id").selectExpr("id", "next_id", "root", "size", height, *measures))
+    children = subtrees.df.where("next_id IS NOT NULL").selectExpr("id", "next_id", "size")
     ordered = running_totals(children, "next_id", hash_bucket("id"), "id", through="size")
     starts = FlowPaths(ordered.selectExpr("id", "next_id", "through - size + 1 AS weight"), jump_tables=False).ends
     numbered = subtrees.df.join(starts.side("id", "weight"), "id", "left")

@@ -73,7 +73,7 @@ def zone_outlets(overlaps: DataFrame, net: Network, flow_attrs: DataFrame) -> Da
     inside = overlaps.selectExpr("zone", "comid")
     exits = save(
         inside.join(net.features.selectExpr("hydroid AS comid"), "comid", "left_semi")
-        .join(net.successors.selectExpr("id AS comid", "next_id"), "comid", "left")
+        .join(net.successors.side("id AS comid", "next_id"), "comid", "left")
         .selectExpr("zone", "comid", "coalesce(next_id, comid) AS next_id")
         .join(inside.selectExpr("zone", "comid AS next_id", "true AS stays"), ["zone", "next_id"], "left")
         .where("next_id = comid OR stays IS NULL")

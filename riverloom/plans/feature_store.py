@@ -162,7 +162,7 @@ def add_merged_feature(
 
 def _merge(tables: Tables, requests: DataFrame) -> DataFrame:
     basins = trace_basins(inputs.network(tables), requests)
-    members = basins.patches.df.selectExpr("segment_id AS hydroid")
+    members = basins.segments.df.selectExpr("segment_id AS hydroid")
     shapes = features.with_geometry(members, tables["feature_geoms"], "inner").withColumnRenamed("hydroid", "segment_id")
     outlines = dissolve(basins, Layer.of_polygons(shapes)).join(basins.sizes(), "outlet_id")
     changes = salted_join(requests, outlines, "outlet_id", "left").selectExpr(
