@@ -7,6 +7,7 @@ Spark, so no geometry ever crosses into Python. The README lists them.
 from __future__ import annotations
 
 import threading
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,14 +26,14 @@ IS_USABLE = f"(status = 'ok' AND {IS_POLYGON})"
 # Why a parsed shape is no usable polygon; null if it is one.
 POLYGON_PROBLEM = f"CASE WHEN status <> 'ok' THEN status WHEN NOT {IS_POLYGON} THEN 'not_a_polygon' END"
 
-_REGISTERED = "riverloom.geometry.registered"
+_registered: weakref.WeakSet[SparkSession] = weakref.WeakSet()
 _registration_lock = threading.Lock()
 
 
 def register(spark: SparkSession) -> None:
     """Make the ``geo_*`` SQL functions available in this session. Calling it again costs nothing."""
     with _registration_lock:
-        if spark.conf.get(_REGISTERED, None):
+        if spark in _registered:
             return
         path = jar.JAR if jar.is_current() else jar.build()
         context, java = spark.sparkContext, spark._jvm.java
@@ -41,7 +42,7 @@ def register(spark: SparkSession) -> None:
         urls[0] = java.net.URL(path.as_uri())
         loader = java.net.URLClassLoader(urls, spark._jsparkSession.getClass().getClassLoader())
         loader.loadClass("riverloom.GeometryFunctions").newInstance().register(spark._jsparkSession.udf())
-        spark.conf.set(_REGISTERED, "true")
+        _registered.add(spark)
 
 
 def once(expression: str, name: str) -> str:

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from riverloom.runtime import named
 
-ROWS_PER_SALT = 50_000
+ROWS_PER_SALT = 20_000
+
+# With this many salts per shuffle partition a key is spread evenly, and more only cost copies.
+_SALTS_PER_PARTITION = 8
 
 # Bounds the broadcast list of hot keys. Any key beyond it holds under 0.01% of the rows.
 MAX_HOT_KEYS = 10_000
@@ -23,7 +26,7 @@ def salted_join(
     on: str | Sequence[str],
     how: str = "inner",
     condition: str = "true",
-    rows_per_salt: int | None = None,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Inner or left equi-join that splits each hot key of ``rows`` over as many tasks as it needs.
 
@@ -31,13 +34,14 @@ def salted_join(
     rows apart, as it picks the salt. ``condition`` is extra SQL that a match must satisfy.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    most_salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = F.broadcast(
         rows.groupBy(*keys)
-        .agg(*named(_salts=f"ceil(count(1) / {rows_per_salt or ROWS_PER_SALT})"))
-        .where("_salts > 1")
-        .selectExpr("_salts", *(f"{key} AS _hot_{key}" for key in keys))
-        .orderBy(F.expr("-_salts"), *(f"_hot_{key}" for key in keys))
+        .agg(*named(_count="count(1)"))
+        .where(f"_count > {rows_per_salt}")
+        .orderBy(F.expr("-_count"), *keys)
         .limit(MAX_HOT_KEYS)
+        .selectExpr(f"least(ceil(_count / {rows_per_salt}), {most_salts}) AS _salts", *(f"{k} AS _hot_{k}" for k in keys))
     )
     is_hot = F.expr(" AND ".join(f"{key} <=> _hot_{key}" for key in keys))
     added = [name for name in table.columns if name not in keys]

@@ -111,7 +111,7 @@ def export_geometries(spark: SparkSession, data_dir: str, out_dir: str | None =
     write_csv(rows, folder)
     tables.commit(exports={"geometry_export": folder})
     schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
-    return csv_reader(spark, schema).options(lineSep="\n", mode="FAILFAST").csv(folder)
+    return csv_reader(spark, schema).option("mode", "FAILFAST").csv(folder)
 
 
 def upsert_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -30,6 +30,9 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Graph passes repeat many short plans: keep their compiled code, and describe them briefly.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.ui.explainMode": "simple",
     }
     return builder.config(map=defaults | (settings or {})).getOrCreate()
 

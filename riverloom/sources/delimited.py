@@ -4,17 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write one file per partition, each with a header. Null and empty text are both written empty."""
-    df.write.options(**_DIALECT, lineSep="\n").csv(path)
+    df.write.options(**_DIALECT).csv(path)
 
 
 def csv_reader(spark: SparkSession, schema: str, line_breaks: bool = True) -> DataFrameReader:
     """A reader that takes columns by position, whatever the header calls them.
 
     Files whose values may hold ``line_breaks`` are read whole; others are split among tasks.
+    Lines end at a line feed, so a carriage return before it stays on the last field.
     """
     return spark.read.schema(schema).options(**_DIALECT, multiLine=line_breaks)

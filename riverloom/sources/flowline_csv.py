@@ -39,6 +39,7 @@ def read_flowlines(spark: SparkSession, path: str, line_breaks: bool = True) ->
     """
     as_text = ", ".join(f"{name} string" for name in (*LAYOUT, _UNSPLIT))
     raw = csv_reader(spark, as_text, line_breaks).option("columnNameOfCorruptRecord", _UNSPLIT).csv(path)
+    raw = raw.selectExpr("* EXCEPT (ftype)", r"nullif(regexp_replace(ftype, r'\r\z', ''), '') AS ftype")
 
     def unreadable(name: str) -> str:
         return f"({name} IS NOT NULL AND {_typed(name)} IS NULL)"

@@ -5,14 +5,14 @@ import pytest
 
 from riverloom.runtime import build_session
 from tests.support.jts import Jts
-from tests.support.worlds import write_odd_world
+from tests.support.worlds import write_odd_world, write_tables
 
 
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         action="append",
-        help="Folder under TEST_DATA_DIR on which to check every job, or 'built' for the tables that the tests build.",
+        help="Tables on which to check every job: 'built' (small and full of flaws), 'empty', or a sample folder.",
     )
 
 
@@ -27,6 +27,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "2g",
+        "spark.buffer.pageSize": "1m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
@@ -51,9 +52,11 @@ def odd_world(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir(request):
+def data_dir(request, tmp_path_factory):
     if request.param == "built":
         return request.getfixturevalue("odd_world")
+    if request.param == "empty":
+        return write_tables(tmp_path_factory.mktemp("empty-world"))
     return str(request.getfixturevalue("sample_root") / request.param)
 
 

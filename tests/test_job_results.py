@@ -224,6 +224,8 @@ def test_clusters_are_settled(rows, expected):
     mixes = {comid: [getattr(row, name) for name in NLCD_COLUMNS] for comid, row in expected.cover.items()}
     complete = [comid for comid, mix in mixes.items() if None not in mix and math.isfinite(sum(mix))]
     assert sorted(row["comid"] for row in rows) == sorted(complete)
+    if not rows:
+        return
     vectors, labels = np.array([mixes[row["comid"]] for row in rows]), np.array([row["cluster_id"] for row in rows])
     assert set(labels) == set(range(8))
     distances = np.linalg.norm(vectors[:, None] - [vectors[labels == label].mean(axis=0) for label in range(8)], axis=2)
