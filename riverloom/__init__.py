@@ -1,0 +1,5 @@
+"""River-network and watershed analytics on Apache Spark.
+
+``plans`` and ``streaming`` hold the jobs, which read a folder of tables. They are built from the
+DataFrame-to-DataFrame ``operators``, the column ``functions`` and the file ``sources``.
+"""

@@ -1,0 +1 @@
+"""Column-level functions: geometry and units."""

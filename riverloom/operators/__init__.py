@@ -1,0 +1 @@
+"""Transformations from DataFrames to DataFrames. None of them reads or publishes a table."""

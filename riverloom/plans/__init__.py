@@ -1,0 +1,4 @@
+"""Batch jobs. Each takes a session and a folder of tables, and returns its result as a DataFrame.
+
+Jobs that write also take ``out_dir``; see :class:`riverloom.sources.tables.Tables`.
+"""

@@ -1,0 +1 @@
+"""Schemas, readers and writers."""
