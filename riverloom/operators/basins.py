@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from riverloom.operators.closure import cheapest_routes
 from riverloom.operators.network import Network
 from riverloom.operators.paths import FlowPaths
-from riverloom.runtime import Saved, named, save
+from riverloom.runtime import Saved, aggregated, named, reaggregated, save
 
 # A basin reaches this many links upstream of its outlet.
 MAX_DEPTH = 5000
@@ -42,8 +42,7 @@ class Basins:
     @property
     def segments(self) -> Saved:
         """The rows of ``patches`` that lie in any of the basins."""
-        used = self.reach.narrowed(self.reach.df.selectExpr("patch_id").distinct())
-        return self.patches.narrowed(self.patches.df.join(used.side(), "patch_id", "left_semi"))
+        return self.patches.narrowed(self.patches.df.join(self.reach.side("patch_id"), "patch_id", "left_semi"))
 
     def in_patches(self, segments: DataFrame) -> DataFrame:
         """Add ``patch_id`` and ``hops`` to the rows of ``segments(segment_id, ...)`` that lie in a patch."""
@@ -53,7 +52,7 @@ class Basins:
         """``outlet_id, segment_id, depth``; with ``segments``, only those rows and their other columns."""
         placed = self.patches.df if segments is None else self.in_patches(segments)
         carried = [name for name in placed.columns if name not in self.patches.df.columns]
-        if self.reach.is_small(*self.reach.df.columns):
+        if self.reach.is_small():
             placed = placed.repartition(placed.sparkSession.sparkContext.defaultParallelism, "segment_id")
         return placed.join(self.reach.side(), "patch_id").selectExpr(
             "outlet_id", "segment_id", "int(depth + hops) AS depth", *carried
@@ -64,10 +63,9 @@ class Basins:
 
         Arguments are ``name=(function, term)``, where the function is "sum", "min" or "max".
         """
-        per_patch = self.in_patches(segments).groupBy("patch_id", *by)
-        partial = per_patch.agg(*named(**{name: f"{function}({term})" for name, (function, term) in aggregates.items()}))
-        per_outlet = partial.join(self.reach.side("outlet_id", "patch_id"), "patch_id").groupBy("outlet_id", *by)
-        return per_outlet.agg(*named(**{name: f"{function}({name})" for name, (function, _) in aggregates.items()}))
+        per_patch = self.in_patches(segments).groupBy("patch_id", *by).agg(*aggregated(**aggregates))
+        held = per_patch.join(self.reach.side("outlet_id", "patch_id"), "patch_id")
+        return held.groupBy("outlet_id", *by).agg(*reaggregated(**aggregates))
 
     def sizes(self) -> DataFrame:
         """``outlet_id, n_members`` for every outlet."""

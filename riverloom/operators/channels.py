@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from riverloom.functions.geometry import is_finite
 from riverloom.operators.basins import Basins
 from riverloom.operators.flowlines import distinct_flowlines
-from riverloom.operators.skew import running_totals
-from riverloom.runtime import named, save
+from riverloom.operators.skew import preceding
+from riverloom.runtime import aggregated, named, reaggregated, save
 from riverloom.sources.schemas import has_digits
 
 _SUMS = {
@@ -22,8 +22,6 @@ _SUMS = {
 # Segments without a slope still count towards the length, which lowers the mean.
 _MEAN_SLOPE = "try_divide(length_slope_sum, lengthkm)"
 
-_DEPTHS_PER_BUCKET = 64
-
 
 def channel_totals(basins: Basins, flowlines: DataFrame, flow_attrs: DataFrame) -> DataFrame:
     """Metric sums by ``outlet_id`` over the members that carry the outlet's river name.
@@ -49,15 +47,9 @@ def measures(factor: str) -> list[str]:
 def named_rivers(flowlines: DataFrame, flow_attrs: DataFrame) -> DataFrame:
     """One row per ``gnis_id``, under the spelling of its name that most of its flowlines use."""
     lines = distinct_flowlines(flowlines.where("gnis_id IS NOT NULL"), "gnis_id", "gnis_name", "lengthkm")
-    per_spelling = (
-        lines.join(flow_attrs, "comid")
-        .groupBy("gnis_id", "gnis_name")
-        .agg(*named(**{name: f"{function}({term})" for name, (function, term) in _SUMS.items()}))
-    )
-    per_river = per_spelling.groupBy("gnis_id").agg(
-        *named(gnis_name="min(if(gnis_name IS NULL, NULL, struct(-n_segments, gnis_name))).gnis_name"),
-        *named(**{name: f"{function}({name})" for name, (function, _) in _SUMS.items()}),
-    )
+    per_spelling = lines.join(flow_attrs, "comid").groupBy("gnis_id", "gnis_name").agg(*aggregated(**_SUMS))
+    commonest = "min(if(gnis_name IS NULL, NULL, struct(-n_segments, gnis_name))).gnis_name"
+    per_river = per_spelling.groupBy("gnis_id").agg(*named(gnis_name=commonest), *reaggregated(**_SUMS))
     return per_river.selectExpr(
         "gnis_id", "gnis_name", "n_segments", "lengthkm reachlen", f"{_MEAN_SLOPE} c_slope", "cumdrainag drainage_area"
     )
@@ -66,19 +58,26 @@ def named_rivers(flowlines: DataFrame, flow_attrs: DataFrame) -> DataFrame:
 def channel_profiles(basins: Basins, flowlines: DataFrame, flow_attrs: DataFrame) -> DataFrame:
     """``outlet_id, comid, seq, distance_km, rise_m`` up the named river of each outlet."""
     lines = distinct_flowlines(flowlines.where("gnis_id IS NOT NULL"), "gnis_id", "lengthkm")
-    segments = save(basins.in_patches(lines.join(flow_attrs, "comid", "left").withColumnRenamed("comid", "segment_id")))
+    sloped = lines.join(flow_attrs.selectExpr("comid", "slope"), "comid", "left")
+    segments = save(basins.in_patches(sloped.withColumnRenamed("comid", "segment_id")))
     named_reach = basins.reach.df.join(segments.side("segment_id AS outlet_id", "gnis_id"), "outlet_id")
-    channel = named_reach.join(segments.side(), ["patch_id", "gnis_id"])
-    profile = running_totals(
-        channel,
+    channel = save(
+        named_reach.join(segments.side(), ["patch_id", "gnis_id"]).selectExpr(
+            "outlet_id",
+            "segment_id AS comid",
+            "depth + hops AS depth",
+            "coalesce(lengthkm, 0) AS length",
+            "coalesce(1000 * lengthkm * slope, 0) AS rise",
+        )
+    )
+    below = {"n_below": ("sum", "1"), "length_below": ("sum", "length"), "rise_below": ("sum", "rise")}
+    return preceding(channel.df, ["outlet_id"], ["depth", "comid"], not channel.is_small(), **below).selectExpr(
         "outlet_id",
-        f"(depth + hops) div {_DEPTHS_PER_BUCKET}",
-        "depth + hops, segment_id",
-        seq="1",
-        distance_km="coalesce(lengthkm, 0)",
-        rise_m="coalesce(1000 * lengthkm * slope, 0)",
+        "comid",
+        "int(coalesce(n_below, 0) + 1) AS seq",
+        "coalesce(length_below, 0) + length AS distance_km",
+        "coalesce(rise_below, 0) + rise AS rise_m",
     )
-    return profile.selectExpr("outlet_id", "segment_id AS comid", "int(seq) AS seq", "distance_km", "rise_m")
 
 
 def slope_quantiles(flowlines: DataFrame, flow_attrs: DataFrame, accuracy: int = 1000) -> DataFrame:

@@ -12,7 +12,7 @@ _LINKS = f"pmod(score, {_LINK_RANGE})"
 
 # A pass chains more than two legs only if that cannot make more than _MAX_CHAINED rows.
 _MAX_LEGS = 8
-_MAX_CHAINED = 50_000_000
+_MAX_CHAINED = 10_000_000
 
 
 def cheapest_routes(links: DataFrame, goals: DataFrame, max_cost: int | None = None) -> Saved:
@@ -55,7 +55,7 @@ def cheapest_routes(links: DataFrame, goals: DataFrame, max_cost: int | None = N
 
 def _affordable_legs(table: Saved) -> int:
     """Every leg multiplies a walk by the ways on from its node; allow as many as the widest node permits."""
-    if not table.is_small(*table.df.columns):
+    if not table.is_small():
         return 2
     per_node = table.df.groupBy("id").agg(*named(walks="count_if(NOT done)", routes="count(1)"))
     walks, routes = per_node.selectExpr("max(walks)", "max(routes)").collect()[0]

@@ -10,7 +10,7 @@ from riverloom.runtime import Saved, named, save
 
 LOOK_AHEAD = 3
 
-_PASSES_PER_BATCH = 5
+_PASSES_PER_BATCH = 3
 
 _FORK = ("hydroid", "first_id", "second_id")
 
@@ -58,7 +58,7 @@ def resolve_divergences(branches: Saved, look_ahead: int = LOOK_AHEAD) -> DataFr
 
 
 def _with_choices(nearby: DataFrame, judged: Saved) -> DataFrame:
-    choices = judged.side("hydroid AS node", "chosen_id", where="verdict IS NOT NULL")
+    choices = judged.side("hydroid AS node", "chosen_id")
     return nearby.join(choices, "node", "left").selectExpr(*_FORK, "node", "coalesce(next_id, chosen_id) AS next_id")
 
 
@@ -77,10 +77,14 @@ def _nodes_ahead(branches: Saved, look_ahead: int) -> DataFrame:
 
 
 def _judge(nearby: DataFrame, look_ahead: int) -> DataFrame:
-    """Give each fork a verdict: +k or -k if its first or second branch wins at step k, 0 for a draw."""
-    first_path, second_path, cases = ["first_id"], ["second_id"], []
+    """Give each fork a ``verdict``: +k or -k if its first or second branch wins at step k, 0 for a draw.
+
+    The verdict and ``chosen_id`` are null while a step depends on a choice that is still open.
+    """
+    first_path, second_path, steps, cases = ["first_id"], ["second_id"], [], []
     for step in range(1, look_ahead + 1):
-        first, second = f"ahead[{first_path[-1]}]", f"ahead[{second_path[-1]}]"
+        first, second = f"first_{step}", f"second_{step}"
+        steps += [f"ahead[{first_path[-1]}] AS {first}", f"ahead[{second_path[-1]}] AS {second}"]
         cases += [
             f"WHEN {first} IS NULL OR {second} IS NULL THEN NULL",
             f"WHEN {second} IN ({', '.join(first_path)}) THEN {step}",
@@ -88,7 +92,9 @@ def _judge(nearby: DataFrame, look_ahead: int) -> DataFrame:
         ]
         first_path.append(first)
         second_path.append(second)
-    forks = nearby.groupBy(*_FORK).agg(*named(ahead="map_from_entries(collect_set(struct(node, next_id)))"))
-    return forks.selectExpr("*", f"CASE {' '.join(cases)} ELSE 0 END AS verdict").selectExpr(
-        "*", "if(verdict < 0, second_id, first_id) AS chosen_id"
+    return (
+        nearby.groupBy(*_FORK)
+        .agg(*named(ahead="map_from_entries(collect_set(struct(node, next_id)))"))
+        .selectExpr("*", *steps, f"CASE {' '.join(cases)} ELSE 0 END AS verdict")
+        .selectExpr(*_FORK, "ahead", "verdict", "if(verdict < 0, second_id, nvl2(verdict, first_id, NULL)) AS chosen_id")
     )

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame
 
 from riverloom.operators.network import Network
 from riverloom.operators.paths import FlowPaths, Level
-from riverloom.operators.skew import running_totals, salted_join
+from riverloom.operators.skew import preceding, salted_join
 from riverloom.runtime import concurrently, named, save
 
-_STEPS_PER_BUCKET = 4096
-
 
 def walk_down(net: Network, requests: DataFrame, start: str = "outlet_id", steps: str = "extra_basins") -> DataFrame:
     """Add ``end_id``: where ``start`` is after ``steps`` steps. A null or negative count means none.
@@ -34,13 +32,17 @@ def downstream_trace(net: Network, outlets: DataFrame, lengths: DataFrame) -> Da
     A path stops before it would repeat a segment. ``lengths(comid, lengthkm)`` has one row per
     segment; the outlet's own length is not travelled.
     """
-    visits = FlowPaths(net.successors).trace(outlets.selectExpr("outlet_id", "outlet_id AS id"))
-    first_visits = visits.groupBy("outlet_id", "id").agg(*named(step="min(step)"))
-    measured = save(first_visits.join(save(lengths).side("comid AS id", "lengthkm"), "id", "left")).df
-    travelled = "if(step > 0, coalesce(lengthkm, 0), 0)"
-    return running_totals(
-        measured, "outlet_id", f"step div {_STEPS_PER_BUCKET}", "step", distance_km=travelled
-    ).selectExpr("outlet_id", "int(step) AS step", "id AS segment_id", "distance_km")
+    paths, lengths = concurrently(outlets.sparkSession, lambda: FlowPaths(net.successors), lambda: save(lengths))
+    visits = save(
+        paths.trace(outlets.selectExpr("outlet_id", "outlet_id AS id"))
+        .groupBy("outlet_id", "id")
+        .agg(*named(step="int(min(step))"))
+        .join(lengths.side("comid AS id", "lengthkm"), "id", "left")
+        .selectExpr("outlet_id", "step", "id AS segment_id", "if(step > 0, coalesce(lengthkm, 0), 0) AS length")
+    )
+    return preceding(visits.df, ["outlet_id"], ["step"], not visits.is_small(), before=("sum", "length")).selectExpr(
+        "outlet_id", "step", "segment_id", "coalesce(before, 0) + length AS distance_km"
+    )
 
 
 def nearest_outlets(net: Network, outlets: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from riverloom.operators.closure import cheapest_routes
 from riverloom.operators.paths import FlowPaths
-from riverloom.operators.skew import salted_join
+from riverloom.operators.skew import preceding
 from riverloom.operators.upstream_index import UpstreamIndex
 from riverloom.runtime import Saved, concurrently, named, save
 
@@ -28,9 +28,10 @@ def flowline_links(flowlines: DataFrame) -> DataFrame:
     lines = save(distinct_flowlines(flowlines, *_TOPOLOGY))
     sources = lines.df.selectExpr("comid AS from_id", "vaa_tonode AS junction", "vaa_dnhydroseq")
     targets = lines.side("comid AS to_id", "vaa_fromnode AS junction", "vaa_hydroseq")
-    order = "PARTITION BY from_id ORDER BY if(vaa_hydroseq = vaa_dnhydroseq, 0, 1), to_id"
     pairs = sources.join(targets, "junction").where("from_id <> to_id")
-    return pairs.selectExpr("from_id", "to_id", f"row_number() OVER ({order}) - 1 AS delta")
+    order = ["if(vaa_hydroseq = vaa_dnhydroseq, 0, 1)", "to_id"]
+    ranked = preceding(pairs, ["from_id"], order, not lines.is_small(), n_before=("sum", "1"))
+    return ranked.selectExpr("from_id", "to_id", "int(coalesce(n_before, 0)) AS delta")
 
 
 def main_successors(flowlines: DataFrame) -> DataFrame:

@@ -1,14 +1,15 @@
 """Exact nearest neighbours among vectors, without comparing all pairs.
 
-Vectors are partitioned around pivots (Lu, Shen, Chen and Ooi, 2012). Each is searched for in its
-own block first, which bounds the distance to its neighbours. It then visits only the cells whose
-dividing plane lies within that bound. Blocks and their visitors are both split to a fixed size.
+Vectors are partitioned into cells around pivots (Lu, Shen, Chen and Ooi, 2012). A first look at
+some rows of its own cell bounds the distance to a vector's neighbours. It then visits only the cells
+whose dividing plane lies within that bound. Cells and their visitors are both split to a fixed size.
 """
 
 from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -16,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverloom.runtime import Saved, named, save
+from riverloom.runtime import named, save
 
 # The kernels travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,51 +30,55 @@ _ROUNDING = 1e-12
 
 def nearest_neighbours(vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``id, place, neighbour_id, distance``: the ``k`` nearest other rows of ``vectors(id, vector)``."""
-    queries = save(vectors.selectExpr("id", "vector"))
-    wanted = min(max(math.isqrt(queries.rows) // 4, 1), MAX_PIVOTS)
-    drawn = queries.df.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(wanted).collect()
-    pivots = np.array([row.vector for row in drawn])
+    given = save(vectors.selectExpr("id", "vector"))
+    drawn = given.df.orderBy(F.xxhash64("id")).take(min(math.isqrt(given.rows) // 2 + 1, MAX_PIVOTS))
+    pivots = np.unique([row.vector for row in drawn], axis=0)
 
-    homed = save(queries.df.withColumn("cell", _nearest_pivot(pivots)("vector"))).df
-    # Among equal vectors, k + 1 are enough to give anyone k neighbours.
-    distinct_enough = homed.selectExpr("*", "row_number() OVER (PARTITION BY vector ORDER BY id) AS copy")
-    candidates = distinct_enough.where(f"copy <= {k + 1}").drop("copy")
-    blocks = save(candidates.groupBy("cell").agg(*named(n_blocks=f"ceil(count(1) / {block_rows})")))
-
-    def in_own_block(df: DataFrame) -> DataFrame:
-        return df.join(blocks.side(), "cell").selectExpr("id", "vector", "cell", "pmod(xxhash64(vector), n_blocks) block")
+    @F.pandas_udf("int")
+    def nearest_pivot(vector: pd.Series) -> pd.Series:
+        return pd.Series(_squared_distances(np.stack(vector), pivots).argmin(axis=1))
 
-    candidates, at_home = save(in_own_block(candidates)).df, in_own_block(homed)
-    nearby = save(_search(at_home, candidates, k, block_rows))
-    visits = _visits(at_home, nearby, blocks, pivots, k)
-    found = nearby.df.union(_search(visits, candidates, k, block_rows))
+    homed = save(given.df.withColumn("cell", nearest_pivot("vector"))).df
+    # Among equal vectors, k + 1 are enough to give anyone k neighbours.
+    copies = homed.selectExpr("*", "row_number() OVER (PARTITION BY vector ORDER BY id) AS copy")
+    hosts = copies.where(f"copy <= {k + 1}").selectExpr("cell AS host_cell", "id AS host_id", "vector AS host_vector")
+    found = _search(save(_visits(homed, pivots, k, block_rows)).df, hosts, k, block_rows)
     ranked = found.selectExpr("*", "row_number() OVER (PARTITION BY id ORDER BY distance, neighbour_id) AS place")
     return ranked.where(f"place <= {k}").selectExpr("id", "place", "neighbour_id", "distance")
 
 
-def _visits(at_home: DataFrame, nearby: Saved, blocks: Saved, pivots: np.ndarray, k: int) -> DataFrame:
-    """The other blocks that may hold a nearer neighbour than those found at home."""
-    bounds = nearby.df.groupBy("id").agg(*named(bound=f"if(count(1) >= {k}, max(distance), NULL)"))
-    bounded = at_home.join(bounds, "id", "left").selectExpr(
-        "id", "vector", "cell AS home", "block AS home_block", "coalesce(bound, double('infinity')) AS bound"
-    )
-    visits = (
-        bounded.where("bound > 0")
-        .withColumn("cell", F.explode(_cells_within(pivots)("vector", "home", "bound")))
-        .join(blocks.side(), "cell")
-        .selectExpr("*", "explode(sequence(0L, n_blocks - 1)) AS block")
-        .where("cell <> home OR block <> home_block")
-    )
-    return save(visits.selectExpr("id", "vector", "cell", "block")).df
+def _visits(homed: DataFrame, pivots: np.ndarray, k: int, block_rows: int) -> DataFrame:
+    """``id, vector, cell`` for every cell that may hold one of the vector's neighbours."""
+
+    def cells_in_range(block: pd.DataFrame) -> pd.DataFrame:
+        vectors, home = np.stack(block["vector"]), block["cell"].to_numpy()
+        bound = np.full(len(block), np.inf)
+        if len(block) > k:
+            bound = np.sqrt(np.partition(_squared_distances(vectors, vectors), k, axis=1)[:, k] + _ROUNDING)
+        squares = _squared_distances(vectors, pivots)
+        lead = squares - squares[np.arange(len(block)), home][:, None] - _ROUNDING
+        apart = np.sqrt(_squared_distances(pivots[home], pivots) + _ROUNDING)
+        return block.assign(cell=[np.flatnonzero(row) for row in lead <= 2 * apart * bound[:, None]])
+
+    def by_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), block_rows):
+                yield cells_in_range(batch.iloc[start : start + block_rows])
+
+    ranges = homed.orderBy("cell", "id").mapInPandas(by_block, "id bigint, vector array<double>, cell array<int>")
+    return ranges.selectExpr("id", "vector", "explode(cell) AS cell")
 
 
-def _search(visits: DataFrame, candidates: DataFrame, k: int, block_rows: int) -> DataFrame:
-    """``id, neighbour_id, distance``: each visitor's ``k`` nearest in the block that it visits."""
-    block = ["cell", "block"]
-    shifts = save(visits.groupBy(*block).agg(*named(n_shifts=f"ceil(count(1) / {block_rows})"))).side()
-    visitors = visits.join(shifts, block).selectExpr("*", "pmod(xxhash64(id), n_shifts) AS shift")
-    hosts = candidates.join(shifts, block).selectExpr(
-        "cell host_cell", "block host_block", "id host_id", "vector host_vector", "explode(sequence(0L, n_shifts - 1)) turn"
+def _search(visits: DataFrame, hosts: DataFrame, k: int, block_rows: int) -> DataFrame:
+    """``id, neighbour_id, distance``: each visitor's ``k`` nearest in every block of the cell it visits."""
+    crowd = visits.selectExpr("cell", "false AS is_host").union(hosts.selectExpr("host_cell", "true"))
+    shares = named(n_blocks=f"count_if(is_host) div {block_rows} + 1", n_turns=f"count_if(NOT is_host) div {block_rows} + 1")
+    splits = save(crowd.groupBy("cell").agg(*shares))
+    visitors = visits.join(splits.side(), "cell").selectExpr(
+        *visits.columns, "explode(sequence(0L, n_blocks - 1)) AS block", "pmod(xxhash64(id), n_turns) AS turn"
+    )
+    blocks = hosts.join(splits.side("cell AS host_cell", "n_blocks", "n_turns"), "host_cell").selectExpr(
+        *hosts.columns, "pmod(xxhash64(host_id), n_blocks) AS block", "explode(sequence(0L, n_turns - 1)) AS turn"
     )
 
     def nearest(asking: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
@@ -89,7 +94,7 @@ def _search(visits: DataFrame, candidates: DataFrame, k: int, block_rows: int) -
         found = pd.DataFrame({"id": our_ids[rows], "neighbour_id": their_ids[columns], "distance": distances})
         return found[found["id"] != found["neighbour_id"]]
 
-    grouped = visitors.groupBy(*block, "shift").cogroup(hosts.groupBy("host_cell", "host_block", "turn"))
+    grouped = visitors.groupBy("cell", "block", "turn").cogroup(blocks.groupBy("host_cell", "block", "turn"))
     return grouped.applyInPandas(nearest, "id bigint, neighbour_id bigint, distance double")
 
 
@@ -97,22 +102,3 @@ def _squared_distances(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
     centre = theirs.mean(axis=0)
     ours, theirs = ours - centre, theirs - centre
     return np.maximum((ours**2).sum(axis=1)[:, None] + (theirs**2).sum(axis=1) - 2 * ours @ theirs.T, 0)
-
-
-def _nearest_pivot(pivots: np.ndarray):
-    @F.pandas_udf("int")
-    def nearest_pivot(vector: pd.Series) -> pd.Series:
-        return pd.Series(_squared_distances(np.stack(vector), pivots).argmin(axis=1))
-
-    return nearest_pivot
-
-
-def _cells_within(pivots: np.ndarray):
-    @F.pandas_udf("array<int>")
-    def cells_within(vector: pd.Series, home: pd.Series, bound: pd.Series) -> pd.Series:
-        squares = _squared_distances(np.stack(vector), pivots)
-        lead = squares - squares[np.arange(len(home)), home][:, None] - _ROUNDING
-        apart = np.sqrt(_squared_distances(pivots[home], pivots) + _ROUNDING)
-        return pd.Series([np.flatnonzero(row) for row in lead <= 2 * apart * bound.to_numpy()[:, None]])
-
-    return cells_within

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverloom.runtime import named
+from riverloom.runtime import aggregated, named, save
 
 ROWS_PER_SALT = 20_000
 
@@ -17,7 +17,7 @@ _SALTS_PER_PARTITION = 8
 # Bounds the broadcast list of hot keys. Any key beyond it holds under 0.01% of the rows.
 MAX_HOT_KEYS = 10_000
 
-BUCKETS = 1024
+_ID_BUCKETS = 1024
 
 
 def salted_join(
@@ -55,38 +55,47 @@ def salted_join(
     return split.join(copied, F.expr(matches), how).selectExpr(*rows.columns, *added)
 
 
-def running_totals(df: DataFrame, group: str, bucket: str, order: str, **terms: str) -> DataFrame:
-    """Add, for each ``name=term``, the sum of the term over the group's rows up to this one.
+def preceding(
+    df: DataFrame, group: Sequence[str], order: Sequence[str], split: bool = True, **aggregates: tuple[str, str]
+) -> DataFrame:
+    """Add, for each ``name=(function, term)``, the sum or max of the term over the group's earlier rows.
 
-    Rows are ordered by ``bucket``, then ``order``. Each bucket is summed on its own and offset by
-    the totals of the earlier ones, so no task sorts a whole group. Terms must not be null.
+    The first row of a group gets null. Rows are cut into ranges that are scanned on their own and
+    then offset by the earlier ranges, so no task sorts a whole group. ``split=False`` skips that
+    for a table that is known to be small.
     """
-    bucketed = df.selectExpr("*", f"{bucket} AS _bucket")
-    earlier = f"PARTITION BY {group} ORDER BY _bucket ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+    def earlier(function: str, term: str, partition: Sequence[str], by: Sequence[str]) -> str:
+        frame = f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(by)}"
+        return f"{function}({term}) OVER ({frame} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+
+    if not split:
+        return df.selectExpr("*", *(f"{earlier(*spec, group, order)} AS {name}" for name, spec in aggregates.items()))
+
+    key = [*group, "_range"]
+    ranged = df.repartitionByRange(*map(F.expr, [*group, *order])).selectExpr("*", "spark_partition_id() AS _range")
+    ranged = save(ranged).df
     offsets = (
-        bucketed.groupBy(group, "_bucket")
-        .agg(*named(**{name: f"sum({term})" for name, term in terms.items()}))
-        .selectExpr(group, "_bucket", *(f"coalesce(sum({name}) OVER ({earlier}), 0) AS _{name}" for name in terms))
+        ranged.groupBy(*key)
+        .agg(*aggregated(**aggregates))
+        .selectExpr(*key, *(f"{earlier(f, name, group, ['_range'])} AS _{name}" for name, (f, _) in aggregates.items()))
+        .where(" OR ".join(f"_{name} IS NOT NULL" for name in aggregates))
     )
-    within = f"PARTITION BY {group}, _bucket ORDER BY {order} ROWS UNBOUNDED PRECEDING"
+    merged = {"sum": "coalesce({0} + _{0}, {0}, _{0}) AS {0}", "max": "greatest({0}, _{0}) AS {0}"}
+    # Only one group per range began in an earlier one, which bounds the offsets.
     return (
-        bucketed.selectExpr("*", *(f"sum({term}) OVER ({within}) AS {name}" for name, term in terms.items()))
-        .join(offsets, [group, "_bucket"])
-        .selectExpr(*df.columns, *(f"_{name} + {name} AS {name}" for name in terms))
+        preceding(ranged, key, order, split=False, **aggregates)
+        .join(F.broadcast(offsets), key, "left")
+        .selectExpr(*df.columns, *(merged[function].format(name) for name, (function, _) in aggregates.items()))
     )
 
 
-def hash_bucket(key: str) -> str:
-    """SQL that deals distinct keys evenly into :data:`BUCKETS` buckets."""
-    return f"pmod(xxhash64({key}), {BUCKETS})"
-
-
 def with_new_ids(df: DataFrame, key: str, name: str, above: int) -> DataFrame:
     """Give the rows, which differ in ``key``, distinct ids greater than ``above``.
 
     Every hash bucket numbers its own residue class, so the ids have gaps but need no global sort,
     and a retried task hands out the same ones.
     """
-    bucket = hash_bucket(key)
+    bucket = f"pmod(xxhash64({key}), {_ID_BUCKETS})"
     rank = f"bigint(row_number() OVER (PARTITION BY {bucket} ORDER BY {key}) - 1)"
-    return df.selectExpr("*", f"{above}L + 1 + {rank} * {BUCKETS} + {bucket} AS {name}")
+    return df.selectExpr("*", f"{above}L + 1 + {rank} * {_ID_BUCKETS} + {bucket} AS {name}")

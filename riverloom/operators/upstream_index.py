@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from riverloom.operators.paths import FlowPaths
-from riverloom.operators.skew import hash_bucket, running_totals, salted_join
+from riverloom.operators.skew import preceding, salted_join
 from riverloom.runtime import Saved, named, save
 
 _INTERVAL = ("root", "start", "size")
@@ -45,12 +45,16 @@ class UpstreamIndex:
 
         No node that is counted lies more than ``depth_bound`` links above its set.
         """
-        heads = sets.join(self._extended.side("id", "head", "steps"), "id", "left").selectExpr(
+        # A member that drains to another member of its set adds nothing.
+        lowest = sets.join(self._subtrees.side("id", "next_id"), "id").join(
+            sets.selectExpr(key, "id AS next_id"), [key, "next_id"], "left_anti"
+        )
+        heads = lowest.join(self._extended.side("id", "head", "steps"), "id", "left").selectExpr(
             key, "coalesce(head, id) AS head", "coalesce(steps, 0) AS steps"
         )
-        subtrees = self._subtrees.side("id AS head", *_INTERVAL, "height", *self._measures)
+        parts = save(heads.join(self._subtrees.side("id AS head", *_INTERVAL, "height", *self._measures), "head"))
         sums = {name: f"sum({name})" for name in ("size", *self._measures)}
-        outermost = _outermost(heads.join(subtrees, "head"), key)
+        outermost = _outermost(parts.df, key, not parts.is_small())
         return outermost.groupBy(key).agg(*named(**sums, depth_bound="max(steps + height)"))
 
     def strong_components(self) -> DataFrame:
@@ -101,10 +105,11 @@ def _number_subtrees(paths: FlowPaths, nodes: DataFrame, measures: list[str]) ->
     height = "least(size - 1, if(cycle_id IS NULL, top - steps, top)) AS height"
     subtrees = save(totals.join(ends.side(), "id").selectExpr("id", "next_id", "root", "size", height, *measures))
     children = subtrees.df.where("next_id IS NOT NULL").selectExpr("id", "next_id", "size")
-    ordered = running_totals(children, "next_id", hash_bucket("id"), "id", through="size")
-    starts = FlowPaths(ordered.selectExpr("id", "next_id", "through - size + 1 AS weight"), jump_tables=False).ends
+    siblings = preceding(children, ["next_id"], ["id"], not subtrees.is_small(*children.columns), before=("sum", "size"))
+    offsets = siblings.selectExpr("id", "next_id", "coalesce(before, 0) + 1 AS weight")
+    starts = FlowPaths(offsets, jump_tables=False).ends
     numbered = subtrees.df.join(starts.side("id", "weight"), "id", "left")
-    return save(numbered.selectExpr("id", "root", "coalesce(weight, 0) AS start", "size", "height", *measures))
+    return save(numbered.selectExpr("* EXCEPT (weight)", "coalesce(weight, 0) AS start"))
 
 
 def _add_side_subtrees(paths: FlowPaths, subtrees: Saved, side_links: DataFrame) -> Saved:
@@ -121,9 +126,9 @@ def _add_side_subtrees(paths: FlowPaths, subtrees: Saved, side_links: DataFrame)
     entering = side_links.join(subtrees.side("id", *_INTERVAL), "id").selectExpr("id AS head", *_INTERVAL, "next_id id")
     fed = save(paths.trace(entering, still_apart).selectExpr("id", "head", "step + 1 AS steps", *_INTERVAL))
     own = subtrees.df.join(fed.side("id"), "id", "left_semi").selectExpr("id", "id AS head", "0L", *_INTERVAL)
-    parts, covered = fed.df.union(own), None
+    table, parts, covered = fed, fed.df.union(own), None
     while True:
-        table = save(_outermost(parts, "id"), covered="sum(CAST(size AS decimal(28)))")
+        table = save(_outermost(parts, "id", not table.is_small()), covered="sum(CAST(size AS decimal(28)))")
         if table.metrics["covered"] == covered:
             return table
         covered = table.metrics["covered"]
@@ -136,8 +141,7 @@ def _add_side_subtrees(paths: FlowPaths, subtrees: Saved, side_links: DataFrame)
         )
 
 
-def _outermost(parts: DataFrame, key: str) -> DataFrame:
+def _outermost(parts: DataFrame, key: str, split: bool) -> DataFrame:
     """Drop, for each ``key``, the subtrees that repeat or lie within another of its subtrees."""
-    earlier = f"PARTITION BY {key}, root ORDER BY start, steps, head ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    swept = parts.selectExpr("*", f"max(start + size) OVER ({earlier}) AS _covered_to")
-    return swept.where("_covered_to IS NULL OR start >= _covered_to").drop("_covered_to")
+    swept = preceding(parts, [key, "root"], ["start", "steps", "head"], split, covered_to=("max", "start + size"))
+    return swept.where("covered_to IS NULL OR start >= covered_to").drop("covered_to")

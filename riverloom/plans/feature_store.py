@@ -15,7 +15,7 @@ from riverloom.operators.spatial import Layer
 from riverloom.plans import inputs
 from riverloom.runtime import concurrently, named, save, spread
 from riverloom.sources.delimited import csv_reader, write_csv
-from riverloom.sources.flowline_csv import read_flowlines
+from riverloom.sources.flowline_csv import quarantined, read_flowlines
 from riverloom.sources.schemas import FULL_DRAINAGE, ID_COLUMNS
 from riverloom.sources.tables import Tables
 
@@ -31,7 +31,7 @@ def ingest_flowline_csv(spark: SparkSession, data_dir: str, out_dir: str | None
     Tables(spark, data_dir, out_dir).commit(
         replace={
             "typed_flowlines": rows.where("problem IS NULL").drop("problem", "raw"),
-            "quarantined_flowlines": rows.where("problem IS NOT NULL").selectExpr("problem", "raw.*"),
+            "quarantined_flowlines": quarantined(rows),
         }
     )
     return rows.selectExpr(

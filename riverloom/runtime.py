@@ -57,6 +57,16 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
 
 
+def aggregated(**aggregates: tuple[str, str]) -> list[Column]:
+    """Turn ``name=(function, term)`` arguments into aggregate columns."""
+    return named(**{name: f"{function}({term})" for name, (function, term) in aggregates.items()})
+
+
+def reaggregated(**aggregates: tuple[str, str]) -> list[Column]:
+    """The columns that merge partial results of :func:`aggregated`, for "sum", "min" and "max"."""
+    return named(**{name: f"{function}({name})" for name, (function, _) in aggregates.items()})
+
+
 @dataclass(frozen=True)
 class Saved:
     """A checkpointed table, with what was measured while it was written."""
@@ -68,7 +78,8 @@ class Saved:
     broadcast_limit: int
 
     def is_small(self, *columns: str) -> bool:
-        """Tell whether these columns fit under the session's broadcast threshold."""
+        """Tell whether these columns, by default all, fit under the session's broadcast threshold."""
+        columns = columns or tuple(self.df.columns)
         fixed = self.rows * _WORD * (len(columns) + 1)
         return fixed + sum(self.variable_bytes.get(name, 0) for name in columns) <= self.broadcast_limit
 

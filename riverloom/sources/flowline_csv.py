@@ -27,50 +27,50 @@ LAYOUT = dict(
     vaa_divdasqkm double, comid_1 bigint, ftype string""".split(",")
 )
 
-_UNSPLIT = "unsplit_line"
+# The fields that are read as text first, because a delivery often gets them wrong.
+_CHECKED = ("wkt", "fdate", "enabled", "vaa_fdate")
 
 
 def read_flowlines(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
-    """The distinct rows of the files, typed, with ``geom``, its box, ``problem`` and ``raw``.
+    """The distinct rows of the files, typed, with ``geom`` and its box instead of ``wkt``, and ``problem``.
 
     ``problem`` is null for a sound row. Otherwise it is the first of 'geometry' (no readable line),
     'fdate', 'enabled', 'reachcode' and 'layout' (a wrong number of fields, no comid or an unreadable
-    number), and the struct ``raw`` holds the text that was read.
+    number), and the struct ``raw`` holds the text that could not be typed.
     """
-    as_text = ", ".join(f"{name} string" for name in (*LAYOUT, _UNSPLIT))
-    raw = csv_reader(spark, as_text, line_breaks).option("columnNameOfCorruptRecord", _UNSPLIT).csv(path)
-    raw = raw.selectExpr("* EXCEPT (ftype)", r"nullif(regexp_replace(ftype, r'\r\z', ''), '') AS ftype")
-
-    def unreadable(name: str) -> str:
-        return f"({name} IS NOT NULL AND {_typed(name)} IS NULL)"
-
-    numbers = [name for name, kind in LAYOUT.items() if kind in ("int", "bigint", "double")]
+    columns = [f"{name} {'string' if name in _CHECKED else kind}" for name, kind in LAYOUT.items()]
+    reader = csv_reader(spark, ", ".join([*columns, "broken_line string"]), line_breaks)
+    rows = reader.option("columnNameOfCorruptRecord", "broken_line").csv(path)
+    rows = rows.selectExpr("* EXCEPT (ftype)", r"nullif(regexp_replace(ftype, r'\r\z', ''), '') AS ftype")
     problem = f"""CASE WHEN ({geometry.IS_LINE}) IS NOT TRUE THEN 'geometry'
-                       WHEN {unreadable("fdate")} THEN 'fdate'
-                       WHEN {unreadable("enabled")} THEN 'enabled'
+                       WHEN fdate IS NOT NULL AND {_typed("fdate")} IS NULL THEN 'fdate'
+                       WHEN enabled IS NOT NULL AND {_typed("enabled")} IS NULL THEN 'enabled'
                        WHEN NOT {has_digits("reachcode", 14)} THEN 'reachcode'
-                       WHEN {_UNSPLIT} IS NOT NULL OR comid IS NULL OR {" OR ".join(map(unreadable, numbers))}
-                           THEN 'layout' END"""
+                       WHEN broken_line IS NOT NULL OR comid IS NULL THEN 'layout' END"""
     return (
-        geometry.parse(raw.distinct())
+        geometry.parse(rows.distinct())
         .selectExpr("*", f"{problem} AS problem")
         .selectExpr(
             *(f"{_typed(name)} AS {name}" for name in LAYOUT if name != "wkt"),
             "geo_multi(geom) AS geom",
             *geometry.BOX,
             "problem",
-            f"if(problem IS NULL, NULL, struct({', '.join(raw.columns)})) AS raw",
+            f"if(problem IS NULL, NULL, struct({', '.join(_CHECKED)}, broken_line)) AS raw",
         )
     )
 
 
+def quarantined(flowlines: DataFrame) -> DataFrame:
+    """The rows of :func:`read_flowlines` that have a problem, with their values as delivered."""
+    delivered = (f"raw.{name}" if name in _CHECKED else name for name in LAYOUT)
+    return flowlines.where("problem IS NOT NULL").selectExpr("problem", *delivered, "raw.broken_line")
+
+
 def _typed(name: str) -> str:
-    """SQL that reads a field as its type, or as null."""
-    match LAYOUT[name]:
-        case "date":
-            is_month_day_year = rf"{name} RLIKE r'\A[0-9]{{1,2}}/[0-9]{{1,2}}/(?!0000)[0-9]{{4}}\z'"
-            return f"if({is_month_day_year}, try_to_date({name}, 'M/d/yyyy'), NULL)"
-        case "boolean":
-            return f"(CASE lower({name}) WHEN 'true' THEN true WHEN 'false' THEN false END)"
-        case kind:
-            return f"try_cast({name} AS {kind})"
+    """SQL for a field as its type, or null if it cannot be read as that."""
+    if LAYOUT[name] == "date":
+        is_month_day_year = rf"{name} RLIKE r'\A[0-9]{{1,2}}/[0-9]{{1,2}}/(?!0000)[0-9]{{4}}\z'"
+        return f"if({is_month_day_year}, try_to_date({name}, 'M/d/yyyy'), NULL)"
+    if LAYOUT[name] == "boolean":
+        return f"(CASE lower({name}) WHEN 'true' THEN true WHEN 'false' THEN false END)"
+    return name

@@ -55,23 +55,22 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_salted_join_spreads_hot_keys_and_equals_the_plain_one(spark, without_broadcasts, how):
+def test_a_salted_join_spreads_hot_keys_and_equals_the_plain_one(spark, without_broadcasts, many_partitions, how):
     rows = spark.range(3000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
     table = spark.range(40).selectExpr("id div 2 AS key", "id AS value")
     assert tuples_of(skew.salted_join(rows, table, "key", how, rows_per_salt=50)) == tuples_of(
         rows.join(table, "key", how), "id", "key", "value"
     )
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        placed = skew.salted_join(rows, table, "key", how, rows_per_salt=50).selectExpr("key", "spark_partition_id()")
-        assert len({partition for key, partition in placed.collect() if key == 7}) > 4
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    placed = skew.salted_join(rows, table, "key", how, rows_per_salt=50).selectExpr("key", "spark_partition_id()")
+    assert len({partition for key, partition in placed.collect() if key == 7}) > 4
 
 
-def test_running_totals_carry_across_buckets(spark):
-    totals = skew.running_totals(spark.range(50).selectExpr("id", "id % 2 AS odd"), "odd", "id div 7", "id", total="id")
-    assert tuples_of(totals, "id", "total") == [(i, sum(range(i % 2, i + 1, 2))) for i in range(50)]
+def test_running_aggregates_carry_across_ranges(spark, many_partitions):
+    rows = spark.range(200).selectExpr("id", "id % 2 AS odd")
+    running = skew.preceding(rows, ["odd"], ["id"], total=("sum", "id"), peak=("max", "id % 150"))
+    before = [range(i % 2, i, 2) for i in range(200)]
+    expected = [(i, sum(ids) if ids else None, max((j % 150 for j in ids), default=None)) for i, ids in enumerate(before)]
+    assert tuples_of(running, "id", "total", "peak") == expected
 
 
 def test_new_ids_are_distinct_and_do_not_depend_on_partitioning(spark):
