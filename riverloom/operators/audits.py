@@ -75,6 +75,8 @@ def audit_stored_shapes(basins: Basins, catchments: Layer, basin_shapes: DataFra
         unite(basins, catchments)
         .join(stored, "outlet_id")
         .selectExpr("*", geometry.once("geo_shared_area(geom, stored)", "shared"))
-        .selectExpr("outlet_id", "try_divide(shared, geo_area(geom)) basin_share", "try_divide(shared, area) stored_share")
+        .selectExpr(
+            "outlet_id", "try_divide(shared, geo_area(geom)) AS basin_share", "try_divide(shared, area) AS stored_share"
+        )
     )
     return basins.sizes().join(shares, "outlet_id", "left").withColumnRenamed("outlet_id", "comid")

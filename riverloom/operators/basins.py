@@ -96,7 +96,9 @@ def trace_basins(
     ways_out = exits.df.selectExpr("from_id AS id", "to_id").groupBy("id")
     successors = exits.narrowed(ways_out.agg(*named(next_id="if(count(1) = 1, max(to_id), NULL)")))
     ends = FlowPaths(successors, jump_tables=False).ends.df.where("cycle_id IS NULL")
-    patches = save(ends.selectExpr("id segment_id", "reached patch_id", "steps hops"), highest="coalesce(max(hops), 0)")
+    patches = save(
+        ends.selectExpr("id AS segment_id", "reached AS patch_id", "steps AS hops"), highest="coalesce(max(hops), 0)"
+    )
 
     between_heads = (
         links.join(patches.side("segment_id AS from_id", where="hops = 0"), "from_id", "left_semi")

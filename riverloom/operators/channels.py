@@ -51,7 +51,12 @@ def named_rivers(flowlines: DataFrame, flow_attrs: DataFrame) -> DataFrame:
     commonest = "min(if(gnis_name IS NULL, NULL, struct(-n_segments, gnis_name))).gnis_name"
     per_river = per_spelling.groupBy("gnis_id").agg(*named(gnis_name=commonest), *reaggregated(**_SUMS))
     return per_river.selectExpr(
-        "gnis_id", "gnis_name", "n_segments", "lengthkm reachlen", f"{_MEAN_SLOPE} c_slope", "cumdrainag drainage_area"
+        "gnis_id",
+        "gnis_name",
+        "n_segments",
+        "lengthkm AS reachlen",
+        f"{_MEAN_SLOPE} AS c_slope",
+        "cumdrainag AS drainage_area",
     )
 
 

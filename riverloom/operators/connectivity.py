@@ -25,7 +25,8 @@ def drainage_components(net: Network) -> DataFrame:
         roots = ends.narrowed(ends.df.selectExpr("id", "coalesce(cycle_id, reached) AS root"))
         labelled = _relabel(labelled, "label", roots)
         between = _relabel(_relabel(remaining.df, "from_id", roots), "to_id", roots).where("from_id <> to_id")
-        remaining = save(between.selectExpr("greatest(from_id, to_id) from_id", "least(from_id, to_id) to_id").distinct())
+        descending = between.selectExpr("greatest(from_id, to_id) AS from_id", "least(from_id, to_id) AS to_id")
+        remaining = save(descending.distinct())
 
     sources = links.df.selectExpr("from_id AS hydroid", "true AS drains").distinct()
     labelled = save(labelled.join(sources, "hydroid", "left")).df

@@ -15,7 +15,7 @@ _PASSES_PER_BATCH = 3
 _FORK = ("hydroid", "first_id", "second_id")
 
 # A fork lists itself among its nodes, so its own choice shows up there one pass after it is made.
-_JUST_SETTLED = "verdict IS NOT NULL AND ahead[hydroid] IS NULL"
+_JUST_SETTLED = "outcome IS NOT NULL AND ahead[hydroid] IS NULL"
 
 
 def first_branches(links: DataFrame) -> DataFrame:
@@ -43,22 +43,22 @@ def resolve_divergences(branches: Saved, look_ahead: int = LOOK_AHEAD) -> DataFr
     while True:
         # All passes of a batch work on one shuffle of the waiting forks.
         by_fork = nearby.repartition("hydroid")
-        verdicts = _judge(by_fork, look_ahead)
+        outcomes = _look_ahead(by_fork, look_ahead)
         for _ in range(_PASSES_PER_BATCH - 1):
-            verdicts = _judge(_with_choices(by_fork, branches.narrowed(verdicts)), look_ahead)
-        judged = save(verdicts, waiting="count_if(verdict IS NULL)", just_settled=f"count_if({_JUST_SETTLED})")
-        if not judged.metrics["waiting"] or not judged.metrics["just_settled"]:
+            outcomes = _look_ahead(_with_choices(by_fork, branches.narrowed(outcomes)), look_ahead)
+        looked = save(outcomes, waiting="count_if(outcome IS NULL)", just_settled=f"count_if({_JUST_SETTLED})")
+        if not looked.metrics["waiting"] or not looked.metrics["just_settled"]:
             break
-        settled.append(judged.df.where("verdict IS NOT NULL"))
-        waiting = judged.df.where("verdict IS NULL").selectExpr(*_FORK, "explode(ahead) AS (node, next_id)")
-        nearby = _with_choices(waiting, judged)
-    return reduce(DataFrame.union, settled, judged.df).selectExpr(
-        *_FORK, "chosen_id", "nullif(abs(verdict), 0) AS decided_in"
+        settled.append(looked.df.where("outcome IS NOT NULL"))
+        waiting = looked.df.where("outcome IS NULL").selectExpr(*_FORK, "explode(ahead) AS (node, next_id)")
+        nearby = _with_choices(waiting, looked)
+    return reduce(DataFrame.union, settled, looked.df).selectExpr(
+        *_FORK, "coalesce(chosen_id, first_id) AS chosen_id", "nullif(abs(outcome), 0) AS decided_in"
     )
 
 
-def _with_choices(nearby: DataFrame, judged: Saved) -> DataFrame:
-    choices = judged.side("hydroid AS node", "chosen_id")
+def _with_choices(nearby: DataFrame, looked: Saved) -> DataFrame:
+    choices = looked.side("hydroid AS node", "chosen_id")
     return nearby.join(choices, "node", "left").selectExpr(*_FORK, "node", "coalesce(next_id, chosen_id) AS next_id")
 
 
@@ -76,10 +76,10 @@ def _nodes_ahead(branches: Saved, look_ahead: int) -> DataFrame:
     return ahead.union(forks.selectExpr(*_FORK, "hydroid", "NULL"))
 
 
-def _judge(nearby: DataFrame, look_ahead: int) -> DataFrame:
-    """Give each fork a ``verdict``: +k or -k if its first or second branch wins at step k, 0 for a draw.
+def _look_ahead(nearby: DataFrame, look_ahead: int) -> DataFrame:
+    """Give each fork an ``outcome``: +k or -k if its first or second branch wins at step k, 0 for a draw.
 
-    The verdict and ``chosen_id`` are null while a step depends on a choice that is still open.
+    The outcome and ``chosen_id`` are null while a step depends on a choice that is still open.
     """
     first_path, second_path, steps, cases = ["first_id"], ["second_id"], [], []
     for step in range(1, look_ahead + 1):
@@ -95,6 +95,7 @@ def _judge(nearby: DataFrame, look_ahead: int) -> DataFrame:
     return (
         nearby.groupBy(*_FORK)
         .agg(*named(ahead="map_from_entries(collect_set(struct(node, next_id)))"))
-        .selectExpr("*", *steps, f"CASE {' '.join(cases)} ELSE 0 END AS verdict")
-        .selectExpr(*_FORK, "ahead", "verdict", "if(verdict < 0, second_id, nvl2(verdict, first_id, NULL)) AS chosen_id")
+        .selectExpr("*", *steps, f"CASE {' '.join(cases)} ELSE 0 END AS outcome")
+        .selectExpr(*_FORK, "ahead", "outcome")
+        .selectExpr("*", "CASE WHEN outcome < 0 THEN second_id WHEN outcome >= 0 THEN first_id END AS chosen_id")
     )

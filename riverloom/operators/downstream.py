@@ -92,6 +92,7 @@ def rejoin_points(net: Network) -> DataFrame:
         "least(first_depth, second_depth) AS remaining",
     )
     pairs = save(_while_apart(paths, save(level_pairs).df)).df
+    # Branches that are still apart with steps remaining meet at the next one.
     confluences = (
         pairs.where("one = other OR remaining > 0")
         .join(paths.steps.withColumnRenamed("id", "one"), "one", "left")
@@ -110,7 +111,7 @@ def rejoin_points(net: Network) -> DataFrame:
         "rejoin_id",
         "int(first_steps) AS first_steps",
         "int(second_steps) AS second_steps",
-        "CASE WHEN first_steps <= second_steps THEN first_id WHEN rejoin_id IS NOT NULL THEN second_id END shorter_id",
+        "CASE first_steps <= second_steps WHEN true THEN first_id WHEN false THEN second_id END AS shorter_id",
     )
 
 
@@ -154,7 +155,7 @@ def _meet_on_cycles(paths: FlowPaths, pairs: DataFrame) -> DataFrame:
         pairs.join(places.side("id AS one", "cycle_id", "place AS one_place"), "one")
         .join(places.side("id AS other", "cycle_id", "place AS other_place"), ["other", "cycle_id"])
         .join(places.df.groupBy("cycle_id").count(), "cycle_id")
-        .selectExpr("*", "pmod(other_place - one_place, count) AS forth", "pmod(one_place - other_place, count) AS back")
+        .selectExpr("*", "pmod(other_place - one_place, count) AS forth", "count - forth AS back")
         .selectExpr("*", "forth < back OR (forth = back AND other < one) AS at_other")
         .selectExpr(
             "hydroid",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riverloom.functions import geometry
 from riverloom.operators.flowlines import distinct_flowlines, flowline_links
-from riverloom.operators.network import live_links
+from riverloom.operators.network import distinct_links, live_links
 from riverloom.operators.skew import with_new_ids
 from riverloom.runtime import named, save
 from riverloom.sources.schemas import as_rows_of
@@ -36,9 +36,10 @@ def with_geometry(features: DataFrame, feature_geoms: DataFrame, how: str = "lef
     return features.join(own, "hydroid", how)
 
 
-def absent_links(flow_links: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The rows of ``candidates(from_id, to_id, ...)`` for which there is no live link yet."""
-    return candidates.join(live_links(flow_links).drop("delta").distinct(), ["from_id", "to_id"], "left_anti")
+def with_link_status(pairs: DataFrame, flow_links: DataFrame, source: str, target: str) -> DataFrame:
+    """Add ``is_linked``: whether a live link runs from the column ``source`` to the column ``target``."""
+    present = distinct_links(flow_links).selectExpr(f"from_id AS {source}", f"to_id AS {target}", "true AS is_linked")
+    return pairs.join(present, [source, target], "left").fillna(False, "is_linked")
 
 
 def link_rows(links: DataFrame, bundle: str, delta: str = "0") -> DataFrame:
@@ -67,7 +68,9 @@ def new_segment_features(flowlines: DataFrame, features: DataFrame) -> DataFrame
     """``features`` rows for the flowlines that are no feature yet."""
     lines = distinct_flowlines(flowlines, "gnis_name", "ftype")
     absent = lines.join(features.selectExpr("hydroid AS comid"), "comid", "left_anti")
-    return as_rows_of("features", absent, hydroid="comid", feature_name="gnis_name", ftype="ftype", bundle="'waterline'")
+    return as_rows_of(
+        "features", absent, hydroid="comid", feature_name="gnis_name", ftype="ftype", bundle="'waterline'"
+    )
 
 
 def new_segment_geometries(flowlines: DataFrame, feature_geoms: DataFrame) -> DataFrame:
@@ -81,7 +84,8 @@ def new_segment_geometries(flowlines: DataFrame, feature_geoms: DataFrame) -> Da
 def new_segment_links(flowlines: DataFrame, flow_links: DataFrame) -> DataFrame:
     """``flow_links`` rows for the delivery's links that are absent, numbered after a source's own."""
     last = live_links(flow_links).groupBy("from_id").agg(*named(last_delta="max(delta)"))
-    absent = save(absent_links(flow_links, flowline_links(flowlines)).join(last, "from_id", "left")).df
+    delivered = with_link_status(flowline_links(flowlines), flow_links, "from_id", "to_id")
+    absent = save(delivered.where("NOT is_linked").join(last, "from_id", "left")).df
     return link_rows(absent, "waterline", "least(coalesce(last_delta + 1L, 0) + delta, 2147483647)")
 
 
@@ -107,7 +111,6 @@ def upsert_features(
     The outcomes are the changes with ``outcome`` ('created', 'updated' or 'unknown'), the saved
     feature's ``saved_id, feature_name, ftype, bundle``, and ``shape_saved``.
     """
-    changes = save(changes).df
     creating = changes.where("hydroid IS NULL")
     first_time = creating.selectExpr("request_id").join(creations, "request_id", "left_anti")
     new_creations = with_new_ids(first_time, "request_id", "saved_id", highest_id)

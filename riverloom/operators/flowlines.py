@@ -39,7 +39,7 @@ def main_successors(flowlines: DataFrame) -> DataFrame:
     lines = save(distinct_flowlines(flowlines, *_TOPOLOGY))
     # Each flowline is a candidate under its sequence number and, as a fallback, under none. The
     # two lowest are kept, because the lowest may be the flowline that is asking.
-    candidates = (
+    candidates = save(
         lines.df.where("vaa_fromnode IS NOT NULL")
         .selectExpr("comid", "vaa_fromnode", "explode(array_distinct(array(vaa_hydroseq, NULL))) AS sequence")
         .selectExpr("*", "row_number() OVER (PARTITION BY vaa_fromnode, sequence ORDER BY comid) AS place")
@@ -47,9 +47,10 @@ def main_successors(flowlines: DataFrame) -> DataFrame:
         .groupBy("vaa_fromnode", "sequence")
         .agg(*named(first="min(comid)", second="max(comid)"))
     )
-    candidates = save(candidates)
     main = candidates.side("vaa_fromnode AS vaa_tonode", "sequence AS vaa_dnhydroseq", "first", "second")
-    fallback = candidates.side("vaa_fromnode AS vaa_tonode", "first AS third", "second AS fourth", where="sequence IS NULL")
+    fallback = candidates.side(
+        "vaa_fromnode AS vaa_tonode", "first AS third", "second AS fourth", where="sequence IS NULL"
+    )
     choices = ", ".join(f"nullif({choice}, comid)" for choice in ("first", "second", "third", "fourth"))
     return (
         lines.df.join(main, ["vaa_tonode", "vaa_dnhydroseq"], "left")
@@ -68,7 +69,8 @@ def path_to_terminal(flowlines: DataFrame) -> DataFrame:
     steps = successors.join(lengths.side("comid AS next_id", "lengthkm"), "next_id", "left")
     ends = FlowPaths(steps.selectExpr("id", "next_id", "coalesce(lengthkm, 0) AS weight"), jump_tables=False).ends
     results = {"terminal_comid": "reached", "hops": "int(steps)", "path_lengthkm": "weight"}
-    return ends.df.selectExpr("id AS comid", *(f"if(cycle_id IS NULL, {sql}, NULL) {name}" for name, sql in results.items()))
+    unless_circling = (f"if(cycle_id IS NULL, {sql}, NULL) AS {name}" for name, sql in results.items())
+    return ends.df.selectExpr("id AS comid", *unless_circling)
 
 
 def accumulate_routed(flowlines: DataFrame, values: DataFrame) -> DataFrame:
@@ -76,9 +78,11 @@ def accumulate_routed(flowlines: DataFrame, values: DataFrame) -> DataFrame:
     paths, values = concurrently(
         flowlines.sparkSession, lambda: FlowPaths(main_successors(flowlines)), lambda: save(values).df
     )
-    measures = [f"coalesce({name}, 0) AS {name}" for name in values.columns if name != "comid"]
-    totals = paths.upstream_sums(values.withColumnRenamed("comid", "id"))
-    return paths.successors.df.join(totals, "id", "left").selectExpr("id AS comid", *measures)
+    measures = [name for name in values.columns if name != "comid"]
+    totals = paths.upstream_totals(values.withColumnRenamed("comid", "id"), **dict.fromkeys(measures, "sum"))
+    return paths.successors.df.join(totals, "id", "left").selectExpr(
+        "id AS comid", *(f"coalesce({name}, 0) AS {name}" for name in measures)
+    )
 
 
 def accumulate_drainage(flowlines: DataFrame) -> DataFrame:
@@ -131,7 +135,8 @@ def _index_junctions(lines: Saved, *measures: str) -> UpstreamIndex:
     ends = lines.df.selectExpr("stack(2, from_id, false, to_id, true) AS (id, arrives)", *measures)
     sums = named(_ends="count(1)", **{name: f"sum(if(arrives, {name}, 0))" for name in measures})
     junctions = save(ends.where("id IS NOT NULL").groupBy("id").agg(*sums).drop("_ends")).df
-    return UpstreamIndex(junctions, lines.df.where("from_id <> to_id").selectExpr("from_id", "to_id", "delta").distinct())
+    links = lines.df.where("from_id <> to_id").selectExpr("from_id", "to_id", "delta")
+    return UpstreamIndex(junctions, links.distinct())
 
 
 def _longest_arrivals(links: DataFrame) -> DataFrame:

@@ -54,7 +54,12 @@ def assign_parent_units(
     )
     is_coarser = f"coalesce({_digits('ftype')} < {_digits('child_ftype')}, ftype <> child_ftype)"
     return parents.near_points(points, how, f"{is_coarser} AND geo_contains(geom, lon, lat)").selectExpr(
-        "child_id", "hydroid parent_id", "child_ftype", "ftype parent_ftype", "child_code", "hydrocode parent_code"
+        "child_id",
+        "hydroid AS parent_id",
+        "child_ftype",
+        "ftype AS parent_ftype",
+        "child_code",
+        "hydrocode AS parent_code",
     )
 
 

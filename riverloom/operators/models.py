@@ -129,7 +129,9 @@ def cluster_land_cover(land_cover: DataFrame, k: int = 8, seed: int = 1) -> tupl
     mixes = save(rows.groupBy("mix").count().withColumn("features", array_to_vector(F.col("mix"))))
     if mixes.rows:
         # Unlike the default solver, "row" copes with fewer than k starting centres.
-        estimator = KMeans(k=k, seed=seed, solver="row", weightCol="count", predictionCol="cluster_id", maxIter=40, tol=0.05)
+        estimator = KMeans(
+            k=k, seed=seed, solver="row", weightCol="count", predictionCol="cluster_id", maxIter=40, tol=0.05
+        )
         labelled = estimator.fit(mixes.df).transform(rows.withColumn("features", array_to_vector(F.col("mix"))))
     else:
         labelled = rows.selectExpr("*", "0 AS cluster_id")

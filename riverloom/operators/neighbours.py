@@ -72,7 +72,9 @@ def _visits(homed: DataFrame, pivots: np.ndarray, k: int, block_rows: int) -> Da
 def _search(visits: DataFrame, hosts: DataFrame, k: int, block_rows: int) -> DataFrame:
     """``id, neighbour_id, distance``: each visitor's ``k`` nearest in every block of the cell it visits."""
     crowd = visits.selectExpr("cell", "false AS is_host").union(hosts.selectExpr("host_cell", "true"))
-    shares = named(n_blocks=f"count_if(is_host) div {block_rows} + 1", n_turns=f"count_if(NOT is_host) div {block_rows} + 1")
+    shares = named(
+        n_blocks=f"count_if(is_host) div {block_rows} + 1", n_turns=f"count_if(NOT is_host) div {block_rows} + 1"
+    )
     splits = save(crowd.groupBy("cell").agg(*shares))
     visitors = visits.join(splits.side(), "cell").selectExpr(
         *visits.columns, "explode(sequence(0L, n_blocks - 1)) AS block", "pmod(xxhash64(id), n_turns) AS turn"

@@ -12,13 +12,16 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from riverloom.runtime import Saved, named, save
 
 # Jumps per pass. Broadcast joins are nearly free; shuffled ones cost about as much as a pass.
 BROADCAST_JUMPS, SHUFFLED_JUMPS = 12, 4
 
+# The nodes at which the strides of a window begin.
+_WINDOW = "if(marks IS NULL, array(id), array_prepend(marks, id))"
+
 
 @dataclass(frozen=True)
 class Level:
@@ -41,9 +44,6 @@ class Level:
         return df.join(self.table.side(f"id AS {node}", *columns, where=where), node, "left")
 
 
-_WINDOW = "if(marks IS NULL, array(id), array_prepend(marks, id))"
-
-
 class FlowPaths:
     """All paths through ``successors(id, next_id[, weight])``, which may hold cycles.
 
@@ -119,7 +119,11 @@ class FlowPaths:
         return ends
 
     def advance(self, df: DataFrame, node: str, steps: str) -> DataFrame:
-        """Move the column ``node`` down by the SQL expression ``steps``. It stops at an end and circles a cycle."""
+        """Move the column ``node`` down by the SQL expression ``steps``; it stops at an end and circles a cycle.
+
+        A walk takes ever longer windows while they fit, skips whole laps of a cycle, and covers what
+        is left in ever shorter strides.
+        """
         columns = df.columns
 
         def moved(rows: DataFrame, to: str, left: str, *others: str) -> DataFrame:
@@ -136,7 +140,8 @@ class FlowPaths:
             df = moved(circling, node, "coalesce(_left % _length, _left)")
         for level in reversed(self.levels):
             mark = f"get(_marks, int(_left div {level.stride} % {level.jumps}) - 1)"
-            df = moved(level.attach(df, node, "marks AS _marks"), f"coalesce({mark}, {node})", f"_left % {level.stride}")
+            found = level.attach(df, node, "marks AS _marks")
+            df = moved(found, f"coalesce({mark}, {node})", f"_left % {level.stride}")
         return df.drop("_left")
 
     def trace(self, starts: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
@@ -146,6 +151,7 @@ class FlowPaths:
         if it drops a node it must drop all later ones too, and those are never generated.
         """
         carried = [name for name in starts.columns if name != "id"]
+        # A path is one window of each pass in a row, and each falls apart into those of the pass before.
         visits = starts.selectExpr(*carried, "id", "0L AS step", "0 AS _level")
         for number, level in enumerate(self.levels[:-1]):
             windows = f"if(_level = {number} AND _to IS NOT NULL, array(id, _to), array(id))"
@@ -167,16 +173,18 @@ class FlowPaths:
         """Combine ``values(id, ...)`` over each node and all that flows into it.
 
         Arguments are ``column="sum"``, ``"min"`` or ``"max"``. Nodes with no value at or above them
-        get no row. Sums are meaningless on :attr:`cycle_nodes`; :meth:`upstream_sums` covers those too.
+        get no row. Sums are meaningless on :attr:`cycle_nodes`; :meth:`upstream_totals` covers those too.
         Partial aggregation absorbs the fan-in of large confluences.
         """
-        combined = named(**{name: f"{function}({name})" for name, function in aggregates.items()})
+        combined = _combined(aggregates)
+        # A value fills one window of each pass, starting where its window of the pass before stopped.
         arriving = [values.selectExpr("id", *aggregates)]
         for level in self.levels[:-1]:
             landings = level.table.side("id", "reached", where="goes_on")
             handed_on = arriving[-1].join(landings, "id").selectExpr("reached AS id", *aggregates)
             is_large = len(arriving) == 1 or not level.table.is_small("id", "reached")
             arriving.append(handed_on.groupBy("id").agg(*combined) if is_large else handed_on)
+        # Each window then falls apart into windows of the pass before, and at last into single nodes.
         totals = None
         for level in reversed(self.levels):
             starting = arriving.pop() if totals is None else arriving.pop().union(totals)
@@ -184,14 +192,13 @@ class FlowPaths:
             totals = passed.groupBy("id").agg(*combined)
         return totals
 
-    def upstream_sums(self, values: DataFrame) -> DataFrame:
-        """Sum all other columns of ``values(id, ...)`` over each node and all that flows into it, each once."""
-        measures = [name for name in values.columns if name != "id"]
-        totals = self.accumulate(values, **dict.fromkeys(measures, "sum"))
+    def upstream_totals(self, values: DataFrame, **aggregates: str) -> DataFrame:
+        """As :meth:`accumulate`, but the nodes of a cycle get each value of their system exactly once."""
+        totals = self.accumulate(values, **aggregates)
         if not self.has_cycles:
             return totals
         bound = values.join(self.ends.side("id", "cycle_id", where="cycle_id IS NOT NULL"), "id")
-        systems = bound.groupBy("cycle_id").agg(*named(**{name: f"sum({name})" for name in measures}))
+        systems = bound.groupBy("cycle_id").agg(*_combined(aggregates))
         circling = systems.join(self.cycle_nodes.side(), "cycle_id").drop("cycle_id")
         return totals.join(self.cycle_nodes.side(), "id", "left_anti").unionByName(circling)
 
@@ -223,10 +230,15 @@ class FlowPaths:
             *(f"{total(name)} AS {name}" for name in ("steps", *self._weights)),
         ]
         if self._jump_tables:
-            columns.append(f"slice(array({each('reached', legs[:-1])}), 1, int(({total('steps')}) div {stride})) marks")
+            whole_strides = f"int(({total('steps')}) div {stride})"
+            columns.append(f"slice(array({each('reached', legs[:-1])}), 1, {whole_strides}) AS marks")
         return starts.sparkSession.sql(
             f"""SELECT *, steps = {stride * jumps} AND cycle_id IS NULL AS goes_on
                 FROM (SELECT {", ".join(columns)} FROM {{starts}} leg0 {joins})""",
             starts=starts,
             onward=onward,
         )
+
+
+def _combined(aggregates: dict[str, str]) -> list[Column]:
+    return named(**{name: f"{function}({name})" for name, function in aggregates.items()})

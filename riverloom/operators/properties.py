@@ -35,7 +35,7 @@ def flag_features(
     if variable is None:
         return properties.limit(0)
     flagged = properties.where(f"varid = {variable.varid} AND entity_type = 'feature'")
-    unflagged = ids.selectExpr("hydroid").join(flagged.selectExpr("featureid hydroid").distinct(), "hydroid", "anti")
+    unflagged = ids.selectExpr("hydroid").join(flagged.selectExpr("featureid AS hydroid").distinct(), "hydroid", "anti")
     flags = as_rows_of(
         "feature_props",
         with_new_ids(unflagged, "hydroid", "pid", highest.pid).withColumn("varname", F.lit(variable.varname)),

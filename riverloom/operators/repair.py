@@ -29,13 +29,15 @@ def repair_links(net: Network, flowlines: DataFrame, flow_attrs: DataFrame) -> D
     removed  circular      a self link, or a link that leads away from its loop's way out
     =======  ============  ====================================================================
     """
-    judged = save(_judge_links(net, flowlines, flow_attrs)).df
-    remaining = judged.where("action <> 'removed'")
+    weighed = save(_weigh_links(net, flowlines, flow_attrs)).df
+    remaining = weighed.where("action <> 'removed'")
     circular = save(_circular_links(net, remaining, flow_attrs).selectExpr("from_id", "to_id", "true AS circles"))
     return (
-        judged.join(circular.side(), ["from_id", "to_id"], "left")
+        weighed.join(circular.side(), ["from_id", "to_id"], "left")
         .where("circles IS NULL OR action <> 'added'")
-        .selectExpr("from_id", "to_id", "if(circles, 'removed', action) action", "if(circles, 'circular', reason) reason")
+        .selectExpr(
+            "from_id", "to_id", "if(circles, 'removed', action) AS action", "if(circles, 'circular', reason) AS reason"
+        )
     )
 
 
@@ -45,12 +47,12 @@ def apply_repairs(flow_links: DataFrame, repairs: DataFrame) -> DataFrame:
         "from_id AS entity_id", "to_id AS target_id", "'feature' AS entity_type", "true AS removed"
     )
     marked = flow_links.join(removed, ["entity_id", "target_id", "entity_type"], "left").selectExpr(
-        *("if(removed AND deleted = 0, 1, deleted) deleted" if name == "deleted" else name for name in flow_links.columns)
+        "* EXCEPT (removed, deleted)", "if(removed AND deleted = 0, 1, deleted) AS deleted"
     )
-    return marked.unionByName(link_rows(repairs.where("action = 'added'"), "waterline"))
+    return link_rows(repairs.where("action = 'added'"), "waterline").unionByName(marked)
 
 
-def _judge_links(net: Network, flowlines: DataFrame, flow_attrs: DataFrame) -> DataFrame:
+def _weigh_links(net: Network, flowlines: DataFrame, flow_attrs: DataFrame) -> DataFrame:
     chosen, expected, junctions = concurrently(
         flowlines.sparkSession,
         lambda: net.successors,

@@ -41,7 +41,9 @@ def salted_join(
         .where(f"_count > {rows_per_salt}")
         .orderBy(F.expr("-_count"), *keys)
         .limit(MAX_HOT_KEYS)
-        .selectExpr(f"least(ceil(_count / {rows_per_salt}), {most_salts}) AS _salts", *(f"{k} AS _hot_{k}" for k in keys))
+        .selectExpr(
+            *(f"{key} AS _hot_{key}" for key in keys), f"least(ceil(_count / {rows_per_salt}), {most_salts}) AS _salts"
+        )
     )
     is_hot = F.expr(" AND ".join(f"{key} <=> _hot_{key}" for key in keys))
     added = [name for name in table.columns if name not in keys]

@@ -67,11 +67,13 @@ def level_paths(flowlines: DataFrame) -> DataFrame:
     ).df
     preferred = "min(struct(if(gnis_id = next_gnis_id, 0, 1), -size, id)).id"
     stem_steps = lines.where("next_id IS NOT NULL").groupBy("next_id").agg(*named(id=preferred))
-    steps = save(lines.join(stem_steps.selectExpr("id", "next_id AS along_stem"), "id", "left")).df
+    steps = save(lines.join(stem_steps.selectExpr("id", "next_id AS along_stem"), "id", "left"))
+    within_stems = steps.df.selectExpr("id", "along_stem AS next_id")
+    across_stems = steps.df.selectExpr("id", "next_id", "int(along_stem IS NULL) AS weight")
     mouths, crossed = concurrently(
         spark,
-        lambda: FlowPaths(steps.selectExpr("id", "along_stem AS next_id"), jump_tables=False).ends,
-        lambda: FlowPaths(steps.selectExpr("id", "next_id", "int(along_stem IS NULL) weight"), jump_tables=False).ends,
+        lambda: FlowPaths(steps.narrowed(within_stems), jump_tables=False).ends,
+        lambda: FlowPaths(steps.narrowed(across_stems), jump_tables=False).ends,
     )
     return (
         names.df.join(mouths.side("id AS comid", "reached AS stem_comid"), "comid", "left")

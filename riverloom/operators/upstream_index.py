@@ -30,7 +30,7 @@ class UpstreamIndex:
         onward = self.links.where("from_id <> to_id").selectExpr("from_id AS id", "to_id AS next_id", "delta")
         first_links = onward.groupBy("id").agg(*named(next_id="min(struct(delta, next_id)).next_id"))
         paths = FlowPaths(nodes.selectExpr("id").join(first_links, "id", "left"))
-        self._subtrees = _number_subtrees(paths, nodes, self._measures)
+        self._subtrees = _number_subtrees(_measure_subtrees(paths, nodes, self._measures))
         self._extended = _add_side_subtrees(paths, self._subtrees, onward.join(paths.steps, ["id", "next_id"], "anti"))
 
     def totals(self) -> DataFrame:
@@ -83,29 +83,36 @@ class UpstreamIndex:
         )
 
 
-def _number_subtrees(paths: FlowPaths, nodes: DataFrame, measures: list[str]) -> Saved:
-    """``id, root, start, size, height, <measures>``: the interval and totals of each node's subtree.
+def _measure_subtrees(paths: FlowPaths, nodes: DataFrame, measures: list[str]) -> Saved:
+    """``id, next_id, root, size, height, <measures>``: the totals of each node's subtree.
 
-    The nodes of a cycle act as one root: all of them have their whole system as subtree.
+    The nodes of a cycle act as one root: they share its children, and have no ``next_id``.
+    ``height`` is an upper bound on the steps from any node of the subtree to its head.
     """
     ends = save(paths.ends.df.selectExpr("id", "coalesce(cycle_id, reached) AS root", "cycle_id", "steps"))
-    values = nodes.join(ends.side(), "id").selectExpr("*", "1L AS size", "steps AS top")
-    aggregates = {"size": "sum", "top": "max", **dict.fromkeys(measures, "sum")}
-    totals = paths.accumulate(values, **aggregates).join(paths.steps, "id", "left")
-    if paths.has_cycles:
-        combined = named(**{name: f"{function}({name})" for name, function in aggregates.items()})
-        systems = values.where("cycle_id IS NOT NULL").groupBy("cycle_id").agg(*combined)
-        circling = systems.join(paths.cycle_nodes.side(), "cycle_id").selectExpr("id", *aggregates, "NULL")
-        totals = (
-            totals.join(paths.cycle_nodes.side(), "id", "left_anti")
-            .join(paths.cycle_nodes.side("id AS next_id", "cycle_id"), "next_id", "left")
-            .selectExpr("id", *aggregates, "coalesce(cycle_id, next_id) AS next_id")
-            .union(circling)
+    values = nodes.join(ends.side("id", "steps AS farthest"), "id").selectExpr("*", "1L AS size")
+    return save(
+        paths.upstream_totals(values, size="sum", farthest="max", **dict.fromkeys(measures, "sum"))
+        .join(ends.side(), "id")
+        .join(paths.steps, "id", "left")
+        .join(paths.cycle_nodes.side("id", "cycle_id AS own_cycle"), "id", "left")
+        .join(paths.cycle_nodes.side("id AS next_id", "cycle_id AS next_cycle"), "next_id", "left")
+        .selectExpr(
+            "id",
+            "if(own_cycle IS NULL, coalesce(next_cycle, next_id), NULL) AS next_id",
+            "root",
+            "size",
+            "least(size - 1, if(cycle_id IS NULL, farthest - steps, farthest)) AS height",
+            *measures,
         )
-    height = "least(size - 1, if(cycle_id IS NULL, top - steps, top)) AS height"
-    subtrees = save(totals.join(ends.side(), "id").selectExpr("id", "next_id", "root", "size", height, *measures))
+    )
+
+
+def _number_subtrees(subtrees: Saved) -> Saved:
+    """Add ``start``, the depth-first number: one more than the parent's, plus the earlier siblings' sizes."""
     children = subtrees.df.where("next_id IS NOT NULL").selectExpr("id", "next_id", "size")
-    siblings = preceding(children, ["next_id"], ["id"], not subtrees.is_small(*children.columns), before=("sum", "size"))
+    is_large = not subtrees.is_small(*children.columns)
+    siblings = preceding(children, ["next_id"], ["id"], split=is_large, before=("sum", "size"))
     offsets = siblings.selectExpr("id", "next_id", "coalesce(before, 0) + 1 AS weight")
     starts = FlowPaths(offsets, jump_tables=False).ends
     numbered = subtrees.df.join(starts.side("id", "weight"), "id", "left")
@@ -123,9 +130,13 @@ def _add_side_subtrees(paths: FlowPaths, subtrees: Saved, side_links: DataFrame)
     def still_apart(visits: DataFrame) -> DataFrame:
         return visits.join(intervals, "id").where(outside).selectExpr(*visits.columns)
 
-    entering = side_links.join(subtrees.side("id", *_INTERVAL), "id").selectExpr("id AS head", *_INTERVAL, "next_id id")
+    # A side link feeds the nodes from its target down to where its source's own path joins them.
+    sources = side_links.join(subtrees.side("id", *_INTERVAL), "id")
+    entering = sources.selectExpr("id AS head", *_INTERVAL, "next_id AS id")
     fed = save(paths.trace(entering, still_apart).selectExpr("id", "head", "step + 1 AS steps", *_INTERVAL))
     own = subtrees.df.join(fed.side("id"), "id", "left_semi").selectExpr("id", "id AS head", "0L", *_INTERVAL)
+
+    # Those subtrees may be fed from the side in turn. Add theirs until nothing more is covered.
     table, parts, covered = fed, fed.df.union(own), None
     while True:
         table = save(_outermost(parts, "id", not table.is_small()), covered="sum(CAST(size AS decimal(28)))")

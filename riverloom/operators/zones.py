@@ -124,7 +124,8 @@ def contributing_areas(
 
 def _node_areas(net: Network, catchments: DataFrame) -> DataFrame:
     """``measured`` counts non-zero areas, which tells an exact zero from a rounding remainder."""
-    nodes = net.features.selectExpr("hydroid AS id").join(catchments.selectExpr("comid id", "areasqkm"), "id", "full")
+    areas = catchments.selectExpr("comid AS id", "areasqkm")
+    nodes = net.features.selectExpr("hydroid AS id").join(areas, "id", "full")
     return nodes.selectExpr("id", "coalesce(areasqkm, 0) AS area", "if(areasqkm <> 0, 1L, 0L) AS measured")
 
 

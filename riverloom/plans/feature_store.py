@@ -160,10 +160,16 @@ def add_merged_feature(
     return _merge(Tables(spark, data_dir, out_dir), request)
 
 
+def compact_table(spark: SparkSession, data_dir: str, table: str, out_dir: str | None = None) -> DataFrame:
+    """Rewrite a table that has been appended to many times as one Parquet folder."""
+    tables = Tables(spark, data_dir, out_dir)
+    return tables.publish(table, tables[table])
+
+
 def _merge(tables: Tables, requests: DataFrame) -> DataFrame:
     basins = trace_basins(inputs.network(tables), requests)
     members = basins.segments.df.selectExpr("segment_id AS hydroid")
-    shapes = features.with_geometry(members, tables["feature_geoms"], "inner").withColumnRenamed("hydroid", "segment_id")
+    shapes = features.with_geometry(members, tables["feature_geoms"], "inner").toDF("segment_id", "wkt")
     outlines = dissolve(basins, Layer.of_polygons(shapes)).join(basins.sizes(), "outlet_id")
     changes = salted_join(requests, outlines, "outlet_id", "left").selectExpr(
         "request_id",
@@ -183,13 +189,12 @@ def _merge(tables: Tables, requests: DataFrame) -> DataFrame:
 
 def _save_changes(tables: Tables, changes: DataFrame) -> DataFrame:
     """Commit an upsert. ``created_features`` remembers which request made which feature."""
-    upsert = features.upsert_features(
-        tables["features"],
-        tables["feature_geoms"],
-        changes,
-        tables.read_or_empty("created_features", "request_id bigint, saved_id bigint"),
-        _highest_id(tables),
-    )
+    if "created_features" in tables:
+        creations = tables["created_features"]
+    else:
+        creations = tables.spark.range(0).selectExpr("id AS request_id", "id AS saved_id").limit(0)
+    saved, highest_id = concurrently(tables.spark, lambda: save(changes), lambda: _highest_id(tables))
+    upsert = features.upsert_features(tables["features"], tables["feature_geoms"], saved.df, creations, highest_id)
     tables.commit(
         replace={"feature_geoms": upsert.feature_geoms},
         append={"features": upsert.new_features, "created_features": upsert.new_creations},

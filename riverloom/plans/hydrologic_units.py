@@ -43,13 +43,14 @@ def _imported_links(tables: Tables, levels: Sequence[str]) -> DataFrame:
         import_crossings(tables.spark, *tables.paths(_export_name(level))).selectExpr("*", f"'{level}' AS unit_ftype")
         for level in levels
     ]
-    present = network.distinct_links(tables["flow_links"]).toDF("from_hydroid", "to_hydroid", "delta")
-    pairs = hierarchy.rollup_links(reduce(DataFrame.union, files)).join(present, ["from_hydroid", "to_hydroid"], "left")
-    return save(pairs.selectExpr("* EXCEPT (delta)", "delta IS NULL AS appended")).df
+    pairs = hierarchy.rollup_links(reduce(DataFrame.union, files))
+    checked = features.with_link_status(pairs, tables["flow_links"], "from_hydroid", "to_hydroid")
+    return save(checked.selectExpr(*pairs.columns, "NOT is_linked AS appended")).df
 
 
 def _new_links(pairs: DataFrame) -> DataFrame:
-    return features.link_rows(pairs.where("appended").selectExpr("from_hydroid from_id", "to_hydroid to_id"), "watershed")
+    absent = pairs.where("appended").selectExpr("from_hydroid AS from_id", "to_hydroid AS to_id")
+    return features.link_rows(absent, "watershed")
 
 
 def _headwaters(tables: Tables, level: str, flow_links: DataFrame) -> DataFrame:
@@ -114,12 +115,14 @@ def flag_headwaters(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def backfill_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Start the history of headwater flags that have none, by appending to ``prop_revisions``."""
     tables = Tables(spark, data_dir, out_dir)
-    revisions = properties.backfill_revisions(tables["feature_props"], tables["prop_revisions"], tables["variable_defs"])
+    revisions = properties.backfill_revisions(
+        tables["feature_props"], tables["prop_revisions"], tables["variable_defs"]
+    )
     tables.commit(append={"prop_revisions": revisions})
     return revisions
 
 
-def build_unit_topology(spark: SparkSession, data_dir: str, out_dir: str | None = None, level: str = HUC10) -> DataFrame:
+def build_unit_topology(spark: SparkSession, data_dir: str, level: str, out_dir: str | None = None) -> DataFrame:
     """Link the units of one coarse level, flag its headwaters and give the flags a revision.
 
     The crossings are exported and read back. The rows for ``flow_links``, ``feature_props`` and
@@ -156,12 +159,12 @@ def build_unit_topology(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def build_huc10_topology(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build links, headwater flags and their revisions for the 10-digit units."""
-    return build_unit_topology(spark, data_dir, out_dir, HUC10)
+    return build_unit_topology(spark, data_dir, HUC10, out_dir)
 
 
 def build_huc8_topology(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build links, headwater flags and their revisions for the 8-digit units."""
-    return build_unit_topology(spark, data_dir, out_dir, HUC8)
+    return build_unit_topology(spark, data_dir, HUC8, out_dir)
 
 
 def catchment_unit_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,12 +178,8 @@ def derive_huc12_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer links between 12-digit units from the rivers that cross them, and mark the known ones."""
     tables = Tables(spark, data_dir)
     units = hierarchy.majority_units(*_catchments_and_units(tables, [HUC12]))
-    present = network.distinct_links(tables["flow_links"]).toDF("from_unit", "to_unit", "delta")
-    return (
-        hierarchy.unit_flows(tables["flowlines"], units.selectExpr("comid", "huc12_id AS unit"))
-        .join(present, ["from_unit", "to_unit"], "left")
-        .selectExpr("from_unit", "to_unit", "n_crossings", "delta IS NOT NULL AS is_linked")
-    )
+    flows = hierarchy.unit_flows(tables["flowlines"], units.selectExpr("comid", "huc12_id AS unit"))
+    return features.with_link_status(flows, tables["flow_links"], "from_unit", "to_unit")
 
 
 def unit_land_use(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from riverloom.functions import geometry
 from riverloom.operators import dissolve, faces, features
 from riverloom.operators.basins import Basins, trace_basins, upstream_tree, with_stored_flag
 from riverloom.operators.dissolve import Retry
+from riverloom.operators.network import Network
 from riverloom.operators.skew import salted_join
 from riverloom.operators.spatial import Layer
 from riverloom.plans import inputs
@@ -31,8 +32,8 @@ def dissolve_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
 def dissolve_features(spark: SparkSession, data_dir: str, ftype: str = HUC12) -> DataFrame:
     """Outline every river system by merging all the units above each unit that ends a river."""
     tables = Tables(spark, data_dir)
-    net = inputs.network(tables)
     units = features.select_features(tables["features"], ftypes=[ftype])
+    net = Network(units, tables["flow_links"])
     draining = net.links.where("from_id <> to_id").selectExpr("from_id AS outlet_id").distinct()
     mouths = units.selectExpr("hydroid AS outlet_id").join(draining, "outlet_id", "left_anti")
     shapes = features.with_geometry(units, tables["feature_geoms"], "inner").selectExpr("hydroid AS segment_id", "wkt")
@@ -57,7 +58,8 @@ def dissolve_with_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         dissolve.dissolve(basins, layer, Retry(last_resort="faces"))
         .join(repairs, "outlet_id", "left")
-        .selectExpr("outlet_id", "n_polygons", "coalesce(n_repaired, 0) n_repaired", "margin", "method", "wkt", "area")
+        .fillna(0, "n_repaired")
+        .selectExpr("outlet_id", "n_polygons", "n_repaired", "margin", "method", "wkt", "area")
     )
 
 

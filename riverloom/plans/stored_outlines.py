@@ -38,7 +38,8 @@ def store_basin_shapes(spark: SparkSession, data_dir: str, out_dir: str | None =
     tables = Tables(spark, data_dir, out_dir)
     edits = save(shape_store.check_edits(tables.requests("store", *shape_store.EDIT_ARGUMENTS))).df
     store = shape_store.store_basin_shapes(tables["basin_shapes"], edits.where("problem IS NULL"))
-    return geometry.with_usable_area(_publish(tables, store, rejected_shape_requests=edits.where("problem IS NOT NULL")))
+    written = _publish(tables, store, rejected_shape_requests=edits.where("problem IS NOT NULL"))
+    return geometry.with_usable_area(written)
 
 
 def delete_basin_shapes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -55,7 +56,8 @@ def refresh_basin_shapes(spark: SparkSession, data_dir: str, out_dir: str | None
     tables = Tables(spark, data_dir, out_dir)
     store, outlets = tables["basin_shapes"], tables.outlets("refresh")
     trusted = shape_store.delete_basin_shapes(store, outlets)
-    outlines = dissolve_with_stored(trace_basins(inputs.network(tables), outlets, trusted), tables["catchments"], trusted)
+    basins = trace_basins(inputs.network(tables), outlets, stop_at=trusted)
+    outlines = dissolve_with_stored(basins, tables["catchments"], trusted)
     return _publish(tables, shape_store.overwrite_basin_shapes(store, save(outlines).df))
 
 

@@ -9,14 +9,17 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riverloom.runtime import concurrently, shared_dir
+from riverloom.runtime import concurrently, named, shared_dir
 from riverloom.sources.schemas import SCHEMAS, check_schema
 
+# An upserted table is rewritten in one piece once it has this many parts.
+MAX_PARTS = 16
+
 
 class Tables:
     """The tables in ``data_dir``, as changed by whatever has been committed to ``out_dir``.
@@ -44,22 +47,21 @@ class Tables:
         return self._entries[name]["paths"] if name in self._entries else [f"{self._source}/{name}.parquet"]
 
     def __contains__(self, name: str) -> bool:
+        if name in self._entries or name not in SCHEMAS:
+            return name in self._entries
         files, path = self._resolve(self.paths(name)[0])
         return files.exists(path)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.read(name, SCHEMAS.get(name) or self._entries[name]["schema"])
+        rows = self.read(name, SCHEMAS.get(name) or self._entries[name]["schema"])
+        if key := self._entries.get(name, {}).get("key"):
+            return _newest(rows, key) if len(self.paths(name)) > 1 else rows.drop("part")
+        return rows
 
     def read(self, name: str, schema: str) -> DataFrame:
-        """Read a table with the given columns. Those that its files lack are null."""
+        """Read the rows of a table's files with the given columns. Those that the files lack are null."""
         return self.spark.read.schema(schema).parquet(*self.paths(name))
 
-    def read_or_empty(self, name: str, schema: str) -> DataFrame:
-        """As :meth:`read`, for a table that no job may have written yet."""
-        if name in self:
-            return self.read(name, schema)
-        return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>))").limit(0)
-
     def checked(self, name: str) -> DataFrame:
         """Read a table after comparing the schema of its files with the declared one."""
         check_schema(self.spark.read.parquet(*self.paths(name)), name)
@@ -88,19 +90,34 @@ class Tables:
         self,
         replace: Mapping[str, DataFrame] | None = None,
         append: Mapping[str, DataFrame] | None = None,
+        upsert: Mapping[str, tuple[DataFrame, Sequence[str]]] | None = None,
         exports: Mapping[str, str] | None = None,
         progress: Mapping[str, int] | None = None,
     ) -> None:
-        """Publish whole tables, added rows, folders already written and stream progress together."""
-        replace, append = replace or {}, append or {}
+        """Publish whole tables, added rows, folders already written and stream progress together.
+
+        ``upsert`` takes rows and their key columns. They are added as a new part, and on reading
+        the newest row of each key wins, so that a small change costs a small write.
+        """
         entries = self._entries | {name: {"paths": [folder]} for name, folder in (exports or {}).items()}
         writes = []
-        for name, df in {**replace, **append}.items():
+
+        def stage(name: str, df: DataFrame, earlier: Sequence[str] = (), **details) -> None:
             folder = self.new_folder(name)
-            earlier = self.paths(name) if name in append and name in self else []
-            entries[name] = {"paths": [*earlier, folder], "schema": df.schema.toDDL()}
+            entries[name] = {"paths": [*earlier, folder], "schema": df.schema.toDDL(), **details}
             writes.append(partial(df.write.parquet, folder))
+
+        for name, df in (replace or {}).items():
+            stage(name, df)
+        for name, df in (append or {}).items():
+            stage(name, df, self._parts(name))
+        for name, (df, key) in (upsert or {}).items():
+            parts = self._parts(name)
+            if len(parts) >= MAX_PARTS:
+                df, parts = self[name].join(df, list(key), "left_anti").unionByName(df), []
+            stage(name, df.selectExpr("*", f"{len(parts)} AS part"), parts, key=list(key))
         concurrently(self.spark, *writes)
+
         listing = {"source": self._source, "tables": entries, "progress": {**self.progress, **(progress or {})}}
         self._write_commit(self._version + 1, listing)
         self._version, self._entries, self.progress = self._version + 1, entries, listing["progress"]
@@ -110,6 +127,9 @@ class Tables:
         self.commit(replace={name: df, **others})
         return self.read(name, self._entries[name]["schema"])
 
+    def _parts(self, name: str) -> list[str]:
+        return self.paths(name) if name in self else []
+
     def _resolve(self, location: str):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(str(location))
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -140,3 +160,9 @@ class Tables:
             stream.close()
         if files.exists(final) or not files.rename(draft, final):
             raise RuntimeError(f"another job has committed to {self.out_dir} meanwhile; run this one again")
+
+
+def _newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    columns = [name for name in rows.columns if name != "part"]
+    latest = named(**{name: f"max_by({name}, coalesce(part, 0))" for name in columns if name not in key})
+    return rows.groupBy(*key).agg(*latest).selectExpr(*columns)

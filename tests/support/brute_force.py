@@ -113,7 +113,8 @@ class BruteForce:
             name: total((factor, self.area_of(c), shares[c], getattr(self.cover[c], source), 0.01) for c in known)
             for name, source in columns.items()
         }
-        return {"n_catchments": len(known), **areas, "sum_pct": total((self.cover[c].sum_pct, 1 / len(known)) for c in known)}
+        mean_total = total((self.cover[comid].sum_pct, 1 / len(known)) for comid in known)
+        return {"n_catchments": len(known), **areas, "sum_pct": mean_total}
 
     def outline(self, grown, as_they_are=()):
         shapes = [self.jts.grown(wkt) for wkt in grown if self.jts.usable(wkt)]
@@ -158,7 +159,7 @@ class BruteForce:
                 outlet_id=outlet,
                 n_segments=len(owned[outlet]),
                 local_areasqkm=sum(self.area_of(node) or 0.0 for node in owned[outlet]),
-                next_outlet_id=next((node for node in self.net.path(outlet) if node != outlet and node in outlets), None),
+                next_outlet_id=next((node for node in list(self.net.path(outlet))[1:] if node in outlets), None),
             )
 
     # Walking the flowlines.
@@ -228,7 +229,7 @@ class BruteForce:
             yield dict(request_id=row.request_id, requested_at=row.requested_at, comid=comid, **river)
 
     def snap_points_to_flowlines(self):
-        lines = Shapes(self.jts, ((comid, self.jts.of_type(row.wkt, "LineString")) for comid, row in self.lines.items()))
+        lines = Shapes(self.jts, ((c, self.jts.of_type(row.wkt, "LineString")) for c, row in self.lines.items()))
         for row in self.requests("locate"):
             point = self._point(row.lon, row.lat)
             gaps = {comid: lines[comid].distance(point) for comid in (lines.near(point, 0.0101) if point else [])}
@@ -239,7 +240,7 @@ class BruteForce:
     def basin_withdrawals(self):
         varids = {row.varid for row in self.rows["variable_defs"] if row.varkey == "withdrawal_mgd"}
         entered = sorted(self.rows["feature_props"], key=lambda row: row.pid)
-        permits = {row.featureid: row.propvalue for row in entered if row.varid in varids and row.entity_type == "feature"}
+        permits = {p.featureid: p.propvalue for p in entered if p.varid in varids and p.entity_type == "feature"}
         drawn = defaultdict(list)
         for hydroid, feature in self.features.items():
             point = self.jts.of_type(self.geoms.get(hydroid), "Point") if feature.bundle == "site" else None
@@ -260,7 +261,8 @@ class BruteForce:
             cover = self.land_use(dict.fromkeys(members, 1.0), SQMI)
             del cover["n_catchments"]
             both = [(self.lines[c], self.attrs[c]) for c in members if c in self.lines and c in self.attrs]
-            channel = [(line, a) for line, a in both if outlet in self.lines and line.gnis_id == self.lines[outlet].gnis_id]
+            river = [self.lines[outlet].gnis_id] if outlet in self.lines else []
+            channel = [(line, attrs) for line, attrs in both if line.gnis_id in river]
             length = total((line.lengthkm,) for line, _ in channel)
             yield dict(
                 request_id=request_id,
@@ -281,7 +283,8 @@ class BruteForce:
 
     def zone_land_use(self):
         for row in self.requests("zone"):
-            yield dict(request_id=row.request_id) | self.land_use(self.zone_shares(row.wkt), area_factor(row.area_units))
+            cover = self.land_use(self.zone_shares(row.wkt), area_factor(row.area_units))
+            yield dict(request_id=row.request_id, **cover)
 
     def streaming_zone_land_use(self):
         return [answer for answer, row in zip(self.zone_land_use(), self.requests("zone")) if self.jts.usable(row.wkt)]
@@ -294,7 +297,8 @@ class BruteForce:
             drained = {comid: getattr(self.attrs.get(comid), "cumdrainag", None) for comid in leaving}
             ranked = sorted(leaving, key=lambda comid: (drained[comid] is None, -(drained[comid] or 0), comid))
             for c in ranked:
-                yield dict(request_id=row.request_id, comid=c, next_id=below[c], cumdrainag=drained[c], is_main=c == ranked[0])
+                found = dict(comid=c, next_id=below[c], cumdrainag=drained[c], is_main=c == ranked[0])
+                yield dict(request_id=row.request_id, **found)
 
     def zone_contributing_area(self):
         for row in self.requests("zone"):
@@ -354,7 +358,8 @@ class BruteForce:
         for outlet in self.outlets():
             shapes = [self.jts.of_type(wkt, "Polygon") for wkt in self.catchment_texts(self.net.upstream(outlet))]
             areas = [area for area in self.jts.face_areas([shape for shape in shapes if shape]) if area > 1e-12]
-            yield dict(outlet_id=outlet, n_faces=len(areas), area=sum(areas) or None, largest_area=max(areas, default=None))
+            largest = max(areas, default=None)
+            yield dict(outlet_id=outlet, n_faces=len(areas), area=sum(areas) or None, largest_area=largest)
 
     def audit_stored_shapes(self):
         for comid, wkt in self.store.items():
@@ -373,8 +378,9 @@ class BruteForce:
         for row in self.requests(*kinds):
             if row.kind == "delete":
                 store.pop(row.outlet_id, None)
-            elif row.outlet_id is not None and self.jts.usable(row.wkt) and (row.do_overwrite or row.outlet_id not in store):
-                store[row.outlet_id] = row.request_id, row.wkt
+            elif row.outlet_id is not None and self.jts.usable(row.wkt):
+                if row.do_overwrite or row.outlet_id not in store:
+                    store[row.outlet_id] = row.request_id, row.wkt
         return [dict(comid=comid, request_id=by, area=self.jts.area(wkt)) for comid, (by, wkt) in store.items()]
 
     def store_basin_shapes(self):
@@ -388,7 +394,8 @@ class BruteForce:
         for row in self.requests("save"):
             change = dict(request_id=row.request_id, created=row.hydroid is None, area=self.jts.area(row.wkt))
             if row.hydroid is None:
-                saved["new", row.request_id] = change | dict(feature_name=row.feature_name, ftype=row.ftype, bundle="watershed")
+                new = dict(feature_name=row.feature_name, ftype=row.ftype, bundle="watershed")
+                saved["new", row.request_id] = change | new
             elif row.hydroid in self.features and change["area"]:
                 old = self.features[row.hydroid]
                 saved[row.hydroid] = change | dict(feature_name=old.feature_name, ftype=old.ftype, bundle=old.bundle)
@@ -405,7 +412,7 @@ class BruteForce:
                 saved = "updated", self.features[row.hydroid].feature_name, self.ftype(row.hydroid), *basin
             else:
                 saved = "unknown", None, None, None, None
-            yield dict(zip(("request_id", "outcome", "feature_name", "ftype", "n_members", "area"), (row.request_id, *saved)))
+            yield dict(zip(("outcome", "feature_name", "ftype", "n_members", "area"), saved), request_id=row.request_id)
 
     # Hydrologic units.
 
@@ -419,7 +426,8 @@ class BruteForce:
         return [dict(child_id=c, parent_id=p, child_ftype=self.ftype(c), parent_ftype=self.ftype(p)) for c, p in pairs]
 
     def export_unit_crossings(self):
-        fine = [(s, t) for s in self.parents if self.ftype(s) == "nhd_huc12" for t in self.net.down[s] if t in self.parents]
+        placed = {unit for unit in self.parents if self.ftype(unit) == "nhd_huc12"}
+        fine = [(source, target) for source in placed for target in self.net.down[source] if target in placed]
         for source, target in fine:
             for left, entered in ((a, b) for a in self.parents[source] for b in self.parents[target]):
                 if left != entered and self.ftype(left) == self.ftype(entered):
@@ -446,7 +454,7 @@ class BruteForce:
         variable = min(variables, key=lambda row: row.varid, default=None)
         if variable is None:
             return tops, None, set()
-        flags = [row for row in self.rows["feature_props"] if (row.varid, row.entity_type) == (variable.varid, "feature")]
+        flags = [p for p in self.rows["feature_props"] if (p.varid, p.entity_type) == (variable.varid, "feature")]
         return tops, variable, tops - {row.featureid for row in flags}
 
     def flag_headwaters(self):
@@ -489,12 +497,14 @@ class BruteForce:
         counts = Counter(tuple(self.majority.get((comid, 12)) for comid in pair) for pair in links)
         for (left, entered), count in counts.items():
             if None not in (left, entered) and left != entered:
-                yield dict(from_unit=left, to_unit=entered, n_crossings=count, is_linked=entered in self.live.down[left])
+                is_linked = entered in self.live.down[left]
+                yield dict(from_unit=left, to_unit=entered, n_crossings=count, is_linked=is_linked)
 
     def unit_land_use(self):
         for hydroid, row in self.features.items():
             if row.ftype in DIGITS:
-                yield dict(hydroid=hydroid, ftype=row.ftype) | self.land_use(self.zone_shares(self.geoms.get(hydroid)), SQMI)
+                cover = self.land_use(self.zone_shares(self.geoms.get(hydroid)), SQMI)
+                yield dict(hydroid=hydroid, ftype=row.ftype, **cover)
 
     # Audits and geometry tables.
 
@@ -551,4 +561,5 @@ class BruteForce:
             shape = self.jts.read(self.geoms.get(hydroid))
             if shape is not None and not shape.isEmpty() and shape.isValid():
                 texts = {name: getattr(row, name) or None for name in ("hydrocode", "feature_name", "ftype")}
-                yield dict(hydroid=hydroid, geom_type=shape.getGeometryType().upper(), n_points=shape.getNumPoints(), **texts)
+                kind = shape.getGeometryType().upper()
+                yield dict(hydroid=hydroid, geom_type=kind, n_points=shape.getNumPoints(), **texts)

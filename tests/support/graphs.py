@@ -2,7 +2,6 @@
 
 import sys
 from collections import defaultdict
-from functools import cache
 
 sys.setrecursionlimit(20_000)
 
@@ -19,7 +18,7 @@ class Graph:
         for source, target in dict.fromkeys(pairs):
             self.down[source].append(target)
             self.up[target].append(source)
-        self.choice = cache(self._choice)
+        self._settled = {}
 
     def upstream(self, *outlets, max_depth=5000, stop_at=()):
         """The depth of every member, by breadth-first search."""
@@ -61,22 +60,27 @@ class Graph:
     def forks(self):
         return [node for node, targets in self.down.items() if len(targets) > 1]
 
-    def _choice(self, node):
+    def choice(self, node):
         """The successor, and the look-ahead step that decided it."""
         try:
-            return self._look_ahead(node, ())
+            return self._settle(node, ())
         except _Circular:
             return self.down[node][0], None
 
+    def _settle(self, node, waiting):
+        if node in waiting:
+            raise _Circular
+        if node not in self._settled:
+            self._settled[node] = self._look_ahead(node, (*waiting, node))
+        return self._settled[node]
+
     def _look_ahead(self, node, waiting):
         targets = self.down[node]
         if len(targets) < 2:
             return (targets or [node])[0], None
-        if node in waiting:
-            raise _Circular
         first, second = [targets[0]], [targets[1]]
         for step in (1, 2, 3):
-            one, other = (self._look_ahead(path[-1], (*waiting, node))[0] for path in (first, second))
+            one, other = (self._settle(path[-1], waiting)[0] for path in (first, second))
             if other in first or one in second:
                 return targets[0 if other in first else 1], step
             first.append(one)

@@ -98,7 +98,10 @@ class _OddWorld:
         self.tables = {name: [] for name in SCHEMAS}
         self.ids = iter(rng.sample(range(2**33, 2**33 + 100 * size**2), 10 * size**2))
         self.corners = {
-            (x, y): (round(-80 + (x + rng.uniform(-0.3, 0.3)) / 100, 6), round(38 + (y + rng.uniform(-0.3, 0.3)) / 100, 6))
+            (x, y): (
+                round(-80 + (x + rng.uniform(-0.3, 0.3)) / 100, 6),
+                round(38 + (y + rng.uniform(-0.3, 0.3)) / 100, 6),
+            )
             for x, y in itertools.product(range(size + 1), repeat=2)
         }
         self.cells = {cell: next(self.ids) for cell in itertools.product(range(size), repeat=2)}
@@ -165,7 +168,8 @@ class _OddWorld:
             (x0, y0), (x1, y1) = self.corners[x, y], self.corners[x + 1, y + 1]
             if rng.random() > 0.03:
                 ftype = "nhdplus_waterline" if rng.random() > 0.03 else rng.choice([None, "canal"])
-                self._add("features", hydroid=comid, ftype=ftype, bundle="waterline", feature_name=rng.choice(ODD_TEXTS))
+                name = rng.choice(ODD_TEXTS)
+                self._add("features", hydroid=comid, ftype=ftype, bundle="waterline", feature_name=name)
             owner = self._mostly("feature", "permit")
             self._add("feature_geoms", entity_id=comid, entity_type=owner, wkt=f"LINESTRING({x1} {y1} 3, {x0} {y0} 1)")
             self._add(
@@ -264,13 +268,15 @@ class _OddWorld:
 
     def _add_requests(self):
         rng = self.rng
-        counts = dict(locate=150, info=120, zone=40, basin=40, delineate=25, store=40, merge=20, save=20, refresh=8, delete=15)
+        counts = dict(locate=150, info=120, zone=40, basin=40, delineate=25)
+        counts |= dict(store=40, merge=20, save=20, refresh=8, delete=15)
         kinds = [kind for kind, count in counts.items() for _ in range(count)]
         edited = [row["comid"] for row in self.tables["basin_shapes"][:5]] + list(self.cells.values())[:6]
         for request_id, kind in enumerate(kinds, start=1):
             pool = self.units if kind == "merge" else list(self.cells.values()) + self.units[:20]
             pool = edited if kind in ("store", "delete", "refresh") else pool
-            lon, lat = self._mostly(self._spot(), (None, 38.0), (float("nan"), 38.0), (-80.0, float("inf")), self.corners[2, 2])
+            odd_spots = (None, 38.0), (float("nan"), 38.0), (-80.0, float("inf")), self.corners[2, 2]
+            lon, lat = self._mostly(self._spot(), *odd_spots)
             arguments = {
                 "outlet_id": self._mostly(rng.choice(pool), None, 7, self.cells[0, 0], self.cells[1, 1]),
                 "lon": lon,

@@ -1,4 +1,4 @@
-"""Round trips through text files. All rows, including the damaged ones, are made up for the tests."""
+"""Text files, written and read back. All rows, including the damaged ones, are made up for the tests."""
 
 import csv
 from datetime import date
@@ -13,7 +13,7 @@ from riverloom.sources.tables import Tables
 from tests.support.rows import tuples_of
 from tests.support.worlds import ODD_TEXTS, write_tables
 
-HARD_TEXTS = [*ODD_TEXTS, "0207", "\\\\t", "ends in \\", '"', '""', "a\rb", "a\r\nb", " ", "null", "﻿marked", "\x00"]
+HARD_TEXTS = [*ODD_TEXTS, "0207", "\\\\t", "ends in \\", '"', '""', "a\rb", "a\r\nb", " ", "null", "\ufeffmarked", "\x00"]
 
 
 def test_crossing_codes_survive_export_and_import(spark, tmp_path):
@@ -36,7 +36,7 @@ def test_exported_names_survive_and_other_tools_can_read_them(spark, tmp_path):
     data_dir = write_tables(
         tmp_path / "in",
         features=[{"hydroid": i, "feature_name": text} for i, text in enumerate(HARD_TEXTS)],
-        feature_geoms=[{"entity_id": i, "entity_type": "feature", "wkt": "point(1 2 3)"} for i in range(len(HARD_TEXTS))],
+        feature_geoms=[dict(entity_id=i, entity_type="feature", wkt="point(1 2 3)") for i in range(len(HARD_TEXTS))],
     )
     exported = feature_store.export_geometries(spark, data_dir, str(tmp_path / "out"))
     assert tuples_of(exported, "hydroid", "feature_name") == [(i, text or None) for i, text in enumerate(HARD_TEXTS)]
@@ -82,7 +82,8 @@ def test_ingest_types_sound_flowlines_and_quarantines_the_rest(spark, tmp_path,
     tables = Tables(spark, str(tmp_path / "out"))
     typed = tables["typed_flowlines"]
     assert tuples_of(typed, "comid", "gnis_name") == [(i, text or None) for i, text in enumerate(HARD_TEXTS)]
-    assert tuples_of(typed.selectExpr("fdate", "enabled", "reachcode", "nhd_ftype", "ftype", "geo_text(geom)").distinct()) == [
-        (date(2018, 7, 4), True, "02070008000001", "StreamRiver", "nhdplus_waterline", "MULTILINESTRING ((1.0 2.0, 3.0 4.0))")
-    ]
-    assert tuples_of(tables["quarantined_flowlines"].where("comid = '102'"), "problem", "fdate") == [("fdate", "2/30/2019")]
+    assert set(tuples_of(typed, "fdate", "enabled", "reachcode", "nhd_ftype", "ftype")) == {
+        (date(2018, 7, 4), True, "02070008000001", "StreamRiver", "nhdplus_waterline")
+    }
+    assert set(tuples_of(typed.selectExpr("geo_text(geom)"))) == {("MULTILINESTRING ((1.0 2.0, 3.0 4.0))",)}
+    assert (102, "fdate", "2/30/2019") in tuples_of(tables["quarantined_flowlines"], "comid", "problem", "fdate")

@@ -24,7 +24,12 @@ def creek(spark):
 
 def test_totals_equal_the_published_cumulative_values(creek):
     totals = tuples_of(flowlines.accumulate_drainage(creek), "comid", "total_lengthkm", "total_areasqkm")
-    published = [(22539132, 6.448, 9.144), (22539134, 3.819, 6.435), (22539212, 2.242, 2.6145), (24850232, 1.539, 3.3552)]
+    published = [
+        (22539132, 6.448, 9.144),
+        (22539134, 3.819, 6.435),
+        (22539212, 2.242, 2.6145),
+        (24850232, 1.539, 3.3552),
+    ]
     assert totals == [pytest.approx(row, rel=1e-12) for row in published]
 
 

@@ -69,7 +69,8 @@ def test_text_keeps_every_digit_and_type(spark, jts):
 
 
 def test_coordinate_columns_are_prepared_as_points(spark):
-    prepared = geometry.prepare_geometries(points(spark, (-80.5, 1e-7), (None, 3.0), (math.nan, 3.0)), lon_lat=("lon", "lat"))
+    spots = points(spark, (-80.5, 1e-7), (None, 3.0), (math.nan, 3.0))
+    prepared = geometry.prepare_geometries(spots, lon_lat=("lon", "lat"))
     assert tuples_of(prepared, "request_id", "status", "geom_type", "srid", "xmin", "ymax") == [
         (0, "ok", "MULTIPOINT", 4269, -80.5, 1e-7),
         (1, "missing", None, None, None, None),
@@ -117,7 +118,12 @@ def test_joins_of_very_different_sizes_equal_comparing_all_pairs(spark, jts, mon
     assert_same_rows(rows_of(asked.answer(asked.overlaps(layer))), [pair for pair in pairs if pair["ratio"] > 1e-9])
 
     spots = [(rng.uniform(-1, 1), rng.uniform(-1, 1)) for _ in range(40)]
-    inside = [(i, j) for i, spot in enumerate(spots) for j, wkt in enumerate(ours) if jts.read(wkt).contains(jts.point(*spot))]
+    inside = [
+        (i, j)
+        for i, spot in enumerate(spots)
+        for j, wkt in enumerate(ours)
+        if jts.read(wkt).contains(jts.point(*spot))
+    ]
     found = layer.near_points(points(spark, *spots), condition="geo_contains(geom, lon, lat)")
     assert tuples_of(found, "request_id", "comid") == inside
 

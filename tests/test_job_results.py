@@ -214,7 +214,8 @@ def test_similar_basins_are_the_nearest_five(rows, expected):
         for place, distance in enumerate(sorted(math.dist(own, p) for o, p in profiles.items() if o != outlet)[:5], 1)
     ]
     assert_same_rows(rows, wanted)
-    assert len({(row["outlet_id"], row["similar_id"]) for row in rows if row["similar_id"] != row["outlet_id"]}) == len(rows)
+    pairs = {(row["outlet_id"], row["similar_id"]) for row in rows}
+    assert len(pairs) == len(rows) and all(outlet != other for outlet, other in pairs)
     for row in rows:
         assert row["distance"] == pytest.approx(math.dist(profiles[row["outlet_id"]], profiles[row["similar_id"]]))
 
@@ -246,7 +247,7 @@ def test_every_segment_gets_a_positive_slope(rows, expected):
 @of_jobs("classify_flow_permanence")
 def test_every_stream_gets_a_probability(rows, expected):
     labels = {46006: True, 46003: False, 46000: None}
-    streams = [dict(comid=c, is_perennial=labels[row.fcode]) for c, row in expected.lines.items() if row.fcode in labels]
+    streams = [dict(comid=r.comid, is_perennial=labels[r.fcode]) for r in expected.lines.values() if r.fcode in labels]
     assert_same_rows(rows, streams)
     for row in rows:
         assert row["subset"] == ("score" if row["is_perennial"] is None else "train" if row["comid"] % 5 else "test")

@@ -36,7 +36,8 @@ def test_slopes_beat_the_mean_on_held_out_rows_and_the_saved_model_agrees(spark,
 def test_held_out_slopes_do_not_affect_predictions(spark, odd_world):
     tables = Tables(spark, odd_world)
     altered = tables["flow_attrs"].selectExpr("comid", "if(comid % 5 = 0, slope * 50, slope) AS slope", "cumdrainag")
-    first, second = (models.impute_slopes(attrs, tables["land_cover"]).scored for attrs in (tables["flow_attrs"], altered))
+    first = models.impute_slopes(tables["flow_attrs"], tables["land_cover"]).scored
+    second = models.impute_slopes(altered, tables["land_cover"]).scored
     assert_same_rows(rows_of(first), rows_of(second.drop("slope")))
 
 
@@ -61,7 +62,8 @@ def test_clusters_explain_half_of_the_variance(spark, sample_dir, tmp_path):
     tables = Tables(spark, str(tmp_path))
     rows = members.join(tables["land_cover"], "comid").toPandas()
     assert (rows.distance**2).mean() <= 0.5 * rows[list(NLCD_COLUMNS)].var(ddof=0).sum()
-    assert tuples_of(tables["land_cover_clusters"], "cluster_id", "n_catchments") == tuples_of(members.groupBy("cluster_id").count())
+    sizes = tuples_of(members.groupBy("cluster_id").count())
+    assert tuples_of(tables["land_cover_clusters"], "cluster_id", "n_catchments") == sizes
 
 
 @pytest.mark.parametrize("n_mixes", [3, 8, 9])

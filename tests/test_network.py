@@ -14,12 +14,12 @@ from tests.support.rows import tuples_of
 from tests.support.worlds import frame, network_of, network_tables, outlets_of
 
 FORKS = {
+    "zero is an ordinary id": ([(9, 3), (9, 0), (3, 0), (0, 1)], 0, 1),
     "even braid": ([(9, 2), (9, 3), (2, 1), (3, 1)], 2, 2),
     "shortcut": ([(9, 3), (9, 2), (3, 2), (2, 1)], 2, 1),
     "rejoins at step three": ([(9, 5), (9, 2), (5, 4), (4, 3), (3, 2), (2, 1)], 2, 3),
     "rejoins too late": ([(9, 6), (9, 2), (6, 5), (5, 4), (4, 3), (3, 2), (2, 1)], 6, None),
     "third link is ignored": ([(9, 3), (9, 2), (9, 1), (3, 1), (2, 1)], 3, 2),
-    "zero is an ordinary id": ([(9, 3), (9, 0), (3, 0), (0, 1)], 0, 1),
     "choice depends on itself": ([(9, 3), (9, 2), (3, 9), (2, 1)], 3, None),
 }
 
@@ -43,7 +43,6 @@ def members_by_search(graph, outlets, **options):
 
 def test_look_ahead_settles_forks(spark):
     cases = dict(zip(range(0, 1000, 100), FORKS.values()))
-    cases[0], cases[500] = cases[500], cases[0]
     net = network_of(spark, [(a + shift, b + shift) for shift, (pairs, _, _) in cases.items() for a, b in pairs])
     expected = [(9 + shift, chosen + shift, step) for shift, (_, chosen, step) in cases.items()]
     assert tuples_of(net.divergences, "hydroid", "chosen_id", "decided_in") == expected
@@ -52,9 +51,8 @@ def test_look_ahead_settles_forks(spark):
 def test_a_long_chain_of_forks_is_settled_from_the_bottom_up(spark):
     pairs = [(node, node - step) for node in range(2, 60) for step in (1, 2)] + [(1, 0)]
     graph = Graph(pairs)
-    expected = sorted((fork, *graph.choice(fork)) for fork in range(2, 14))
     settled = tuples_of(network_of(spark, pairs).divergences, "hydroid", "chosen_id", "decided_in")
-    assert settled[:12] == expected and len(settled) == 58
+    assert settled == [(fork, *graph.choice(fork)) for fork in range(2, 60)]
 
 
 def test_verified_tributaries_follow_the_chosen_branch(spark):
@@ -72,7 +70,8 @@ def test_basins_survive_cycles_and_stop_at_other_types(spark):
 def test_a_stored_segment_is_listed_but_not_passed(spark):
     net = network_of(spark, [(5, 3), (5, 2), (4, 3), (3, 2), (2, 1)])
     members = basins.upstream_until_stored(net, outlets_of(spark, 1, 3), frame(spark, "basin_shapes", [{"comid": 3}]))
-    assert tuples_of(members) == [(1, 1, 0, False), (1, 2, 1, False), (1, 3, 2, True), (1, 5, 2, False), (3, 3, 0, True)]
+    assert tuples_of(members.where("NOT is_stored")) == [(1, 1, 0, False), (1, 2, 1, False), (1, 5, 2, False)]
+    assert tuples_of(members.where("is_stored IS NOT FALSE")) == [(1, 3, 2, True), (3, 3, 0, True)]
 
 
 def test_a_basin_ends_at_depth_5000(spark):
@@ -80,7 +79,8 @@ def test_a_basin_ends_at_depth_5000(spark):
     traced = basins.trace_basins(network_of(spark, pairs), outlets_of(spark, 0, 150, 4000))
     assert tuples_of(traced.members()) == members_by_search(Graph(pairs), [0, 150, 4000])
     assert tuples_of(traced.sizes()) == [(0, 5010), (150, 5001), (4000, 1201)]
-    assert tuples_of(basins.upstream_tree(traced).where("depth = 5000")) == [(0, 5009, 5008, 5000, []), (150, 5150, 5149, 5000, [])]
+    deepest = basins.upstream_tree(traced).where("depth = 5000")
+    assert tuples_of(deepest) == [(0, 5009, 5008, 5000, []), (150, 5150, 5149, 5000, [])]
 
 
 def test_isolated_and_self_fed_units_are_no_headwaters(spark):
@@ -125,7 +125,8 @@ def test_arbitrary_graphs_equal_textbook_walks(spark, graphs):
     pairs = [(10 * number + a, 10 * number + b) for number, links in enumerate(graphs) for a, b in links]
     graph, net = Graph(pairs), network_of(spark, pairs)
     nodes = sorted({node for pair in pairs for node in pair})
-    assert tuples_of(basins.upstream_segments(net, outlets_of(spark, *nodes[::2]))) == members_by_search(graph, nodes[::2])
+    members = basins.upstream_segments(net, outlets_of(spark, *nodes[::2]))
+    assert tuples_of(members) == members_by_search(graph, nodes[::2])
     assert tuples_of(network.next_down(net), "hydroid", "next_id") == [(node, graph.successor(node)) for node in nodes]
     assert tuples_of(connectivity.basin_sizes(net)) == [(node, len(graph.upstream(node))) for node in nodes]
     components = connectivity.drainage_components(net)

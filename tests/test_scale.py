@@ -69,7 +69,7 @@ def test_running_aggregates_carry_across_ranges(spark, many_partitions):
     rows = spark.range(200).selectExpr("id", "id % 2 AS odd")
     running = skew.preceding(rows, ["odd"], ["id"], total=("sum", "id"), peak=("max", "id % 150"))
     before = [range(i % 2, i, 2) for i in range(200)]
-    expected = [(i, sum(ids) if ids else None, max((j % 150 for j in ids), default=None)) for i, ids in enumerate(before)]
+    expected = [(i, sum(ids), max(j % 150 for j in ids)) if ids else (i, None, None) for i, ids in enumerate(before)]
     assert tuples_of(running, "id", "total", "peak") == expected
 
 

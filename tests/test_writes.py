@@ -80,7 +80,8 @@ def test_a_delivery_is_imported_once(spark, odd_world, out_dir):
     assert second.where("new_feature OR new_geometry OR size(new_targets) > 0").isEmpty()
     reported = [sum(row["new_feature"] for row in first), sum(row["new_geometry"] for row in first)]
     reported.append(sum(len(row["new_targets"]) for row in first))
-    written = [len(added_rows(spark, odd_world, out_dir, table)) for table in ("features", "feature_geoms", "flow_links")]
+    changed = ("features", "feature_geoms", "flow_links")
+    written = [len(added_rows(spark, odd_world, out_dir, table)) for table in changed]
     assert written == reported and all(written)
 
 
@@ -89,7 +90,10 @@ def test_upsert_creates_once_and_replaces_only_the_geometry(spark, two_squares,
     assert tuples_of(feature_store.upsert_features(spark, two_squares, out_dir)) == first
     (created,) = added_rows(spark, two_squares, out_dir, "features")
     assert created.hydroid > 5000
-    assert first == [(1, True, created.hydroid, "Drawn", None, "watershed", 9.0), (2, False, 1, None, "river", "watershed", 25.0)]
+    assert first == [
+        (1, True, created.hydroid, "Drawn", None, "watershed", 9.0),
+        (2, False, 1, None, "river", "watershed", 25.0),
+    ]
     assert tuples_of(Tables(spark, out_dir)["feature_geoms"]) == [
         (1, "feature", box(0, 0, 5, 5)),
         (1, "permit", "POINT(0 0)"),
@@ -117,7 +121,8 @@ def test_the_command_line_needs_an_outlet_and_a_name(capsys):
 def test_a_second_run_changes_no_stored_shape(spark, jts, odd_world, out_dir, job):
     first, second = (dict(tuples_of(job(spark, odd_world, out_dir), "comid", "wkt")) for _ in range(2))
     assert first.keys() == second.keys()
-    assert all(wkt == second[comid] or jts.area(wkt) == pytest.approx(jts.area(second[comid])) for comid, wkt in first.items())
+    for comid, wkt in first.items():
+        assert wkt == second[comid] or jts.area(wkt) == pytest.approx(jts.area(second[comid]))
     assert dict(tuples_of(Tables(spark, out_dir)["basin_shapes"])) == second
 
 
@@ -150,6 +155,20 @@ def test_a_failed_commit_leaves_every_table_as_it_was(spark, odd_world, out_dir)
     assert tuples_of(Tables(spark, odd_world, out_dir)["basin_shapes"]) == before
 
 
+def test_compacting_keeps_the_rows_in_one_folder(spark, odd_world, out_dir):
+    tables = Tables(spark, odd_world, out_dir)
+    for value in (1, 2):
+        rows = spark.range(value, 3).selectExpr("id", f"{value} AS value")
+        tables.commit(append={"log": rows}, upsert={"latest": (rows, ["id"])})
+    assert tuples_of(feature_store.compact_table(spark, odd_world, "log", out_dir)) == [(1, 1), (2, 1), (2, 2)]
+    assert tuples_of(feature_store.compact_table(spark, odd_world, "latest", out_dir)) == [(1, 1), (2, 2)]
+
+    tables = Tables(spark, odd_world, out_dir)
+    assert len(tables.paths("log")) == len(tables.paths("latest")) == 1
+    tables.commit(upsert={"latest": (spark.range(2, 3).selectExpr("id", "3 AS value"), ["id"])})
+    assert tuples_of(tables["latest"]) == [(1, 1), (2, 3)]
+
+
 def test_the_later_of_two_competing_commits_fails(spark, odd_world, out_dir):
     one, other = Tables(spark, odd_world, out_dir), Tables(spark, odd_world, out_dir)
     one.commit(progress={"one": 1})
@@ -160,5 +179,6 @@ def test_the_later_of_two_competing_commits_fails(spark, odd_world, out_dir):
 def test_loading_rejects_a_table_with_the_wrong_schema(spark, tmp_path):
     for table in ("features", "feature_geoms", "flow_links"):
         spark.range(1).selectExpr("string(id) AS hydroid").write.parquet(str(tmp_path / f"{table}.parquet"))
-    with pytest.raises(ValueError, match="hydroid should be bigint but is string; hydrocode should be string but is missing"):
+    complaints = "hydroid should be bigint but is string; hydrocode should be string but is missing"
+    with pytest.raises(ValueError, match=complaints):
         feature_store.load_network(spark, str(tmp_path))
