@@ -1,10 +1,10 @@
 """The results of the flowline routing jobs, stated in DuckDB SQL."""
 
-from riverloom.plans.shared_sql import LINE_LINKS, upstream_search
+from riverloom.plans.shared_sql import LINE_LINKS, upstream_closure
 from riverloom.sources.schemas import NLCD_COLUMNS
 
 _EVERY_LINE = "(SELECT comid FROM lines)"
-_ROUTED = f"{LINE_LINKS}, {upstream_search('routed', _EVERY_LINE, 'main_links', None)}"
+_ROUTED = f"{LINE_LINKS}, {upstream_closure('routed', _EVERY_LINE, 'main_links')}"
 _TERMINALS = "lines WHERE comid NOT IN (SELECT from_id FROM main_links)"
 
 FLOWLINE_LINKS = f"WITH {LINE_LINKS} SELECT from_id, to_id, delta::INT AS delta FROM line_links"
@@ -19,7 +19,7 @@ paths(comid, terminal_comid, hops, path_lengthkm) AS (
 SELECT comid, terminal_comid, hops, path_lengthkm FROM lines LEFT JOIN paths USING (comid)"""
 
 ACCUMULATED_DRAINAGE = f"""
-WITH RECURSIVE {_ROUTED}, {upstream_search("above", _EVERY_LINE, "line_links", None)},
+WITH RECURSIVE {_ROUTED}, {upstream_closure("above", _EVERY_LINE, "line_links")},
 by_any_path AS (
     SELECT outlet_id, count(*) AS n_upstream, coalesce(sum(lengthkm), 0) AS total_lengthkm,
            coalesce(sum(vaa_areasqkm), 0) AS total_areasqkm
@@ -39,7 +39,7 @@ FROM routed LEFT JOIN covered USING (segment_id) GROUP BY outlet_id"""
 LEVEL_PATHS = f"""
 WITH RECURSIVE {_ROUTED},
 sizes AS (SELECT outlet_id AS from_id, count(*) AS size FROM routed GROUP BY ALL),
-tributaries AS (
+tributaries AS MATERIALIZED (
     SELECT from_id, to_id,
            row_number() OVER (
                PARTITION BY to_id ORDER BY (source.gnis_id = target.gnis_id) IS NOT TRUE, size DESC, from_id

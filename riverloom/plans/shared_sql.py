@@ -10,7 +10,7 @@ live_links AS (
     FROM flow_links WHERE entity_type = 'feature' AND deleted = 0)"""
 
 LINKS = f"""{LIVE_LINKS},
-links AS (
+links AS MATERIALIZED (
     SELECT DISTINCT from_id, to_id
     FROM live_links
     JOIN features source ON source.hydroid = from_id
@@ -39,16 +39,26 @@ def outlets_of(kind: str) -> str:
     return f"(SELECT DISTINCT outlet_id FROM requests WHERE kind = '{kind}' AND outlet_id IS NOT NULL)"
 
 
-def upstream_search(name: str, outlets: str, links: str, max_depth: int | None = 5000) -> str:
-    """A breadth-first search ``name(outlet_id, segment_id, depth)`` against the direction of ``links``."""
+def upstream_search(name: str, outlets: str, links: str) -> str:
+    """A breadth-first search ``name(outlet_id, segment_id, depth)`` up ``links``, to a basin's depth limit."""
     return f"""
 {name}(outlet_id, segment_id, depth) USING KEY (outlet_id, segment_id) AS (
     SELECT id, id, 0 FROM {outlets} starts(id)
     UNION ALL
     SELECT DISTINCT found.outlet_id, from_id, found.depth + 1
-    FROM {name} found JOIN {links} ON to_id = found.segment_id
-    WHERE {"true" if max_depth is None else f"found.depth < {max_depth}"} AND NOT EXISTS (
-        SELECT 1 FROM recurring.{name} seen WHERE seen.outlet_id = found.outlet_id AND seen.segment_id = from_id))"""
+    FROM {name} found
+    JOIN {links} ON to_id = found.segment_id
+    ANTI JOIN recurring.{name} seen ON seen.outlet_id = found.outlet_id AND seen.segment_id = from_id
+    WHERE found.depth < 5000)"""
+
+
+def upstream_closure(name: str, outlets: str, links: str) -> str:
+    """``name(outlet_id, segment_id)``: everything up ``links``, at any depth."""
+    return f"""
+{name}(outlet_id, segment_id) AS (
+    SELECT id, id FROM {outlets} starts(id)
+    UNION
+    SELECT outlet_id, from_id FROM {name} JOIN {links} ON to_id = segment_id)"""
 
 
 MEMBERS = f"{LINKS}, {upstream_search('members', outlets_of('basin'), 'links')}"

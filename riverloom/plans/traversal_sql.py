@@ -1,6 +1,6 @@
 """The results of the traversal jobs, stated in DuckDB SQL."""
 
-from riverloom.plans.shared_sql import LINKS, LIVE_LINKS, MEMBERS, outlets_of, upstream_search
+from riverloom.plans.shared_sql import LINKS, LIVE_LINKS, MEMBERS, outlets_of, upstream_closure, upstream_search
 
 _EVERY_FEATURE = "(SELECT hydroid FROM features)"
 
@@ -58,7 +58,7 @@ SELECT hydroid, component_id,
 FROM lowest"""
 
 FLOW_CYCLES = f"""
-WITH RECURSIVE {LINKS}, {upstream_search("above", _EVERY_FEATURE, "links", None)},
+WITH RECURSIVE {LINKS}, {upstream_closure("above", _EVERY_FEATURE, "links")},
 loops AS (
     SELECT up.outlet_id AS hydroid, min(up.segment_id) AS cycle_id, count(*) AS cycle_size
     FROM above up JOIN above down ON down.outlet_id = up.segment_id AND down.segment_id = up.outlet_id
@@ -71,5 +71,5 @@ SELECT *, cycle_id IN (SELECT cycle_id FROM exits) AS has_exit
 FROM loops WHERE cycle_size > 1 OR hydroid IN (SELECT from_id FROM links WHERE from_id = to_id)"""
 
 BASIN_SIZES = f"""
-WITH RECURSIVE {LINKS}, {upstream_search("above", _EVERY_FEATURE, "links", None)}
+WITH RECURSIVE {LINKS}, {upstream_closure("above", _EVERY_FEATURE, "links")}
 SELECT outlet_id AS hydroid, count(*) AS n_upstream FROM above GROUP BY ALL"""

@@ -13,7 +13,8 @@ from riverloom.sources.tables import Tables
 from tests.support.rows import tuples_of
 from tests.support.worlds import ODD_TEXTS, write_tables
 
-HARD_TEXTS = [*ODD_TEXTS, "0207", "\\\\t", "ends in \\", '"', '""', "a\rb", "a\r\nb", " ", "null", "\ufeffmarked", "\x00"]
+HARD_TEXTS = [*ODD_TEXTS, "0207", "\\\\t", "ends in \\", '"', '""', " ", "null"]
+HARD_TEXTS += ["a\rb", "a\r\nb", "\N{BYTE ORDER MARK}marked", "\x00"]
 
 
 def test_crossing_codes_survive_export_and_import(spark, tmp_path):
