@@ -50,6 +50,12 @@ def once(expression: str, name: str) -> str:
     return f"explode(array({expression})) AS {name}"
 
 
+def sure_union(column: str) -> str:
+    """SQL that unites a group's shapes and fails the job where ``geo_union_agg`` would give up with null."""
+    failure = "raise_error('shapes could not be united')"
+    return f"coalesce(geo_union_agg({column}), if(count({column}) > 0, {failure}, NULL))"
+
+
 def is_finite(column: str) -> str:
     """SQL that is true for a number that is neither null, NaN nor infinite, and else false."""
     return f"coalesce(abs({column}) < double('infinity'), false)"

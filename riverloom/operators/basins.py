@@ -52,7 +52,8 @@ class Basins:
         """``outlet_id, segment_id, depth``; with ``segments``, only those rows and their other columns."""
         placed = self.patches.df if segments is None else self.in_patches(segments)
         carried = [name for name in placed.columns if name not in self.patches.df.columns]
-        if self.reach.is_small():
+        if self.patches.is_small() and self.reach.is_small():
+            # Two small tables fit in a task or two, but the members they multiply into do not.
             placed = placed.repartition(placed.sparkSession.sparkContext.defaultParallelism, "segment_id")
         return placed.join(self.reach.side(), "patch_id").selectExpr(
             "outlet_id", "segment_id", "int(depth + hops) AS depth", *carried

@@ -26,6 +26,11 @@ FINAL_PIECES = 64
 
 _PIECE = ("tile_x", "tile_y", "piece")
 
+# Ways to merge pieces. An attempted union is null once any of its stages has failed.
+_UNION = geometry.sure_union("geom")
+_ATTEMPTED_UNION = "if(count(geom) = count(1), geo_union_agg(geom), NULL)"
+_CONVEX_HULL = "geo_hull_agg(geom)"
+
 
 @dataclass(frozen=True)
 class Retry:
@@ -54,12 +59,12 @@ class Retry:
         return [[float(f"{step * self.margin:.12g}") for step in batch] for batch in batches if batch]
 
 
-def unite(basins: Basins, shapes: Layer, by: Sequence[str] = (), merge: str = "geo_union_agg") -> DataFrame:
+def unite(basins: Basins, shapes: Layer, by: Sequence[str] = (), merge: str = _UNION) -> DataFrame:
     """``outlet_id, <by>, n_polygons, geom``: the union of ``shapes(segment_id, ...)`` in each basin.
 
-    ``geom`` is null if a union failed. Basins without shapes get no row.
+    ``merge`` is the SQL aggregate that combines ``geom`` at every stage. Basins without shapes get no row.
     """
-    merged = named(geom=f"if(count(geom) = count(1), {merge}(geom), NULL)", n_polygons="sum(n_polygons)")
+    merged = named(geom=merge, n_polygons="sum(n_polygons)")
     width = 2.0 ** (shapes.finest_grid + _FIRST_TILE)
     key = [*by, *_PIECE]
     placed = shapes.df.join(basins.segments.side(), "segment_id").selectExpr(
@@ -95,7 +100,7 @@ def dissolve(basins: Basins, shapes: Layer, retry: Retry = Retry()) -> DataFrame
     """
     by = ["is_outline"] if "is_outline" in shapes.df.columns else []
     # Growing the union equals uniting the grown members, and touches only the outer border.
-    united = unite(basins, shapes, by).selectExpr("*", f"{retry.margin}D AS margin")
+    united = unite(basins, shapes, by, _ATTEMPTED_UNION).selectExpr("*", f"{retry.margin}D AS margin")
     attempt = save(_outlines(_grown(united), retry), failed="count_if(geom IS NULL)")
     outlines = attempt.df.where("geom IS NOT NULL")
     for margins in retry.wider_margins():
@@ -133,9 +138,7 @@ def _grown(shapes: DataFrame) -> DataFrame:
 def _outlines(parts: DataFrame, retry: Retry) -> DataFrame:
     """``outlet_id, margin, n_polygons, geom`` from a basin's grown parts; null unless acceptable."""
     if "is_outline" in parts.columns:
-        parts = parts.groupBy("outlet_id", "margin").agg(
-            *named(geom="if(count(geom) = count(1), geo_union_agg(geom), NULL)", n_polygons="sum(n_polygons)")
-        )
+        parts = parts.groupBy("outlet_id", "margin").agg(*named(geom=_ATTEMPTED_UNION, n_polygons="sum(n_polygons)"))
     acceptable = "geo_area(geom) > 0 AND geo_is_valid(geom)" + (" AND geo_pieces(geom) = 1" if retry.one_piece else "")
     return parts.selectExpr("outlet_id", "margin", "n_polygons", f"if({acceptable}, geom, NULL) AS geom")
 
@@ -144,7 +147,7 @@ def _widen(basins: Basins, shapes: Layer, margins: list[float], retry: Retry) ->
     """Grow the members before uniting them, at several margins, and keep the least that works."""
     members = shapes.df.join(basins.segments.side("segment_id"), "segment_id", "left_semi").drop("scale")
     tried = members.selectExpr("*", f"explode(array({', '.join(f'{margin}D' for margin in margins)})) AS margin")
-    outlines = _outlines(unite(basins, Layer(_grown(tried)), ["margin"]), retry)
+    outlines = _outlines(unite(basins, Layer(_grown(tried)), ["margin"], _ATTEMPTED_UNION), retry)
     working = "if(geom IS NULL, NULL, margin)"
     return outlines.groupBy("outlet_id").agg(
         *named(margin=f"min({working})", n_polygons="max(n_polygons)", geom=f"min_by(geom, {working})")
@@ -153,8 +156,8 @@ def _widen(basins: Basins, shapes: Layer, margins: list[float], retry: Retry) ->
 
 def _last_resort(basins: Basins, shapes: Layer, retry: Retry) -> DataFrame:
     """Fall back on the enclosed faces or a concave hull, and on the convex hull, which cannot fail."""
-    hulls = unite(basins, shapes, merge="geo_hull_agg").selectExpr("outlet_id", "geom AS convex")
-    united = unite(basins, shapes)
+    hulls = unite(basins, shapes, merge=_CONVEX_HULL).selectExpr("outlet_id", "geom AS convex")
+    united = unite(basins, shapes, merge=_ATTEMPTED_UNION)
     if retry.last_resort == "faces":
         faces = united.selectExpr("outlet_id", "n_polygons", "explode_outer(geo_faces(geom, NULL, NULL)) AS face")
         drawn = faces.groupBy("outlet_id", "n_polygons").agg(*named(drawn="geo_union_agg(face)"))
@@ -175,11 +178,11 @@ def concave_hulls(basins: Basins, shapes: Layer, share: float = Retry.hull_share
 
     Bays are filled, smallest first, until the hull has ``share`` of the convex hull's area.
     """
-    united = save(unite(basins, shapes), failed="count_if(geom IS NULL)")
+    united = save(unite(basins, shapes, merge=_ATTEMPTED_UNION), failed="count_if(geom IS NULL)")
     covered = united.df.where("geom IS NOT NULL")
     if united.metrics["failed"]:
         failed = basins.only(united.df.where("geom IS NULL"))
-        covered = covered.unionByName(unite(failed, shapes, merge="geo_hull_agg"))
+        covered = covered.unionByName(unite(failed, shapes, merge=_CONVEX_HULL))
     return covered.selectExpr("*", geometry.once(f"geo_concave_hull(geom, {share}D)", "hull")).selectExpr(
         "outlet_id",
         "n_polygons",

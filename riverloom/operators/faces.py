@@ -70,7 +70,7 @@ def _cut_cells(basins: Basins, cells: Layer) -> DataFrame:
         .join(basins.patches.side("segment_id AS other_segment_id", "patch_id"), "other_segment_id")
         .join(basins.reach.side("outlet_id", "patch_id"), ["outlet_id", "patch_id"], "left_semi")
         .groupBy("outlet_id", *_CELL)
-        .agg(*named(taken="geo_union_agg(taken)", lines="geo_union_agg(lines)"))
+        .agg(*named(taken=geometry.sure_union("taken"), lines=geometry.sure_union("lines")))
         .join(cells.table.side(*_CELL, "geom"), _CELL)
     )
 

@@ -130,8 +130,6 @@ def snap_points(points: DataFrame, flowlines: DataFrame, max_distance: float = 0
         layer.near_points(points.selectExpr("xxhash64(lon, lat) AS spot", "lon", "lat").distinct())
         .selectExpr("lon", "lat", "comid", geometry.once("geo_distance(geom, lon, lat)", "gap"))
         .where(f"gap <= {max_distance + tie}D")
-        .groupBy("lon", "lat", "gap")
-        .agg(*named(comid="min(comid)"))
         .selectExpr("*", "min(gap) OVER (PARTITION BY lon, lat) AS distance")
         .where(f"distance <= {max_distance}D AND gap - distance <= {tie}D")
         .groupBy("lon", "lat")

@@ -16,7 +16,7 @@ from riverloom.sources.schemas import NLCD_COLUMNS
 
 
 class Zones:
-    """Distinct rows with a ``wkt`` polygon. A polygon that is sent many times is worked on once.
+    """Rows with a ``wkt`` polygon. Repeated rows count once, and each polygon is worked on once.
 
     ``layer`` holds each usable polygon under the digest ``zone`` of its text.
     """
@@ -25,7 +25,7 @@ class Zones:
         keyed = rows.selectExpr("*", "unhex(sha2(wkt, 256)) AS zone")
         self._rows, self.layer = concurrently(
             rows.sparkSession,
-            lambda: save(keyed.drop("wkt")).df,
+            lambda: save(keyed.drop("wkt").distinct()).df,
             lambda: Layer.of_polygons(keyed.selectExpr("zone", "wkt").distinct()),
         )
 

@@ -13,9 +13,8 @@ from riverloom.sources.tables import Tables
 
 
 def _layers(tables: Tables, *arguments: str) -> tuple[Zones, Layer]:
-    zones, catchments = concurrently(
-        tables.spark, lambda: Zones(tables.requests("zone", "wkt", *arguments)), lambda: inputs.catchment_layer(tables)
-    )
+    asked = tables["requests"].where("kind = 'zone'").selectExpr("request_id", "wkt", *arguments)
+    zones, catchments = concurrently(tables.spark, lambda: Zones(asked), lambda: inputs.catchment_layer(tables))
     return zones, catchments
 
 
