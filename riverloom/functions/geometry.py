@@ -97,7 +97,7 @@ def prepare_geometries(df: DataFrame, wkt: str = "wkt", lon_lat: tuple[str, str]
     """
     kept = [name for name in df.columns if name != wkt]
     if lon_lat:
-        wkt = "concat('POINT(', double({}), ' ', double({}), ')')".format(*lon_lat)
+        wkt = "replace(concat('POINT(', double({}), ' ', double({}), ')'), 'Infinity', 'NaN')".format(*lon_lat)
     prepared = {
         "geom_type": "if(geom_type IN ('POINT', 'LINESTRING', 'POLYGON'), 'MULTI' || geom_type, geom_type)",
         "srid": SRID,

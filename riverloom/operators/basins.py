@@ -23,7 +23,7 @@ MAX_DEPTH = 5000
 
 @dataclass(frozen=True)
 class Basins:
-    """The basins of a set of outlets. Every outlet is a member of its own basin, feature or not.
+    """The basins of a set of outlets.
 
     ``patches(segment_id, patch_id, hops)`` places a segment ``hops`` links above its patch's head.
     ``reach(outlet_id, patch_id, depth)`` places that head ``depth`` links above an outlet.
@@ -33,11 +33,17 @@ class Basins:
     patches: Saved
     reach: Saved
     links: DataFrame
-    max_depth: int
+
+    @classmethod
+    def of_members(cls, members: DataFrame) -> Basins:
+        """Treat any lists of ``outlet_id, segment_id`` as basins, to summarize or dissolve them."""
+        reach = save(members.selectExpr("outlet_id", "segment_id AS patch_id", "0L AS depth").distinct())
+        patches = save(reach.df.selectExpr("patch_id AS segment_id", "patch_id", "0L AS hops").distinct())
+        return cls(patches, reach, links=reach.df.selectExpr("patch_id AS from_id", "outlet_id AS to_id").limit(0))
 
     @property
     def outlets(self) -> DataFrame:
-        return self.reach.df.where("outlet_id = patch_id").selectExpr("outlet_id")
+        return self.reach.df.selectExpr("outlet_id").distinct()
 
     @property
     def segments(self) -> Saved:
@@ -84,7 +90,8 @@ def trace_basins(
 ) -> Basins:
     """Trace everything within ``max_depth`` links upstream of each ``outlet_id``.
 
-    Segments whose id is a ``comid`` of ``stop_at`` join a basin but are not passed through.
+    Every outlet is a member of its own basin, feature or not. Segments whose id is a ``comid`` of
+    ``stop_at`` join a basin but are not passed through.
     """
     links = net.links.where("from_id <> to_id")
     if stop_at is not None:
@@ -112,7 +119,7 @@ def trace_basins(
     reach = routes.narrowed(routes.df.selectExpr("goal_id AS outlet_id", "id AS patch_id", "cost AS depth"))
     if routes.metrics["highest_cost"] + patches.metrics["highest"] > max_depth:
         patches, reach = _split_deep_patches(patches, reach, max_depth)
-    return Basins(patches, reach, links, max_depth)
+    return Basins(patches, reach, links)
 
 
 def _split_deep_patches(patches: Saved, reach: Saved, max_depth: int) -> tuple[Saved, Saved]:

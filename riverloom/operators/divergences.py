@@ -13,6 +13,7 @@ LOOK_AHEAD = 3
 _PASSES_PER_BATCH = 3
 
 _FORK = ("hydroid", "first_id", "second_id")
+_CHOICE = ("coalesce(chosen_id, first_id) AS chosen_id", "nullif(abs(outcome), 0) AS decided_in")
 
 # A fork lists itself among its nodes, so its own choice shows up there one pass after it is made.
 _JUST_SETTLED = "outcome IS NOT NULL AND ahead[hydroid] IS NULL"
@@ -52,9 +53,17 @@ def resolve_divergences(branches: Saved, look_ahead: int = LOOK_AHEAD) -> DataFr
         settled.append(looked.df.where("outcome IS NOT NULL"))
         waiting = looked.df.where("outcome IS NULL").selectExpr(*_FORK, "explode(ahead) AS (node, next_id)")
         nearby = _with_choices(waiting, looked)
-    return reduce(DataFrame.union, settled, looked.df).selectExpr(
-        *_FORK, "coalesce(chosen_id, first_id) AS chosen_id", "nullif(abs(outcome), 0) AS decided_in"
-    )
+    return reduce(DataFrame.union, settled, looked.df).selectExpr(*_FORK, *_CHOICE)
+
+
+def choose_branches(pairs: DataFrame, successors: Saved, look_ahead: int = LOOK_AHEAD) -> DataFrame:
+    """Apply the same rule to any ``pairs(first_id, second_id)``, given the settled ``successors(id, next_id)``."""
+    onward = successors.side("id AS node", "next_id")
+    nodes = pairs.selectExpr("0L AS hydroid", "first_id", "second_id", "explode(array(first_id, second_id)) AS node")
+    for _ in range(look_ahead):
+        nearby = nodes.join(onward, "node", "left").selectExpr(*_FORK, "node", "coalesce(next_id, node) AS next_id")
+        nodes = nearby.selectExpr(*_FORK, "explode(array(node, next_id)) AS node")
+    return _look_ahead(nearby, look_ahead).selectExpr("first_id", "second_id", *_CHOICE)
 
 
 def _with_choices(nearby: DataFrame, looked: Saved) -> DataFrame:

@@ -100,6 +100,16 @@ def prepare_geometries(spark: SparkSession, data_dir: str, out_dir: str | None =
     return tables.publish("prepared_geometries", geometry.prepare_geometries(raw)).drop("geom")
 
 
+def prepare_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn the coordinates of 'locate' requests into checked point geometry.
+
+    Writes ``prepared_points``, with the columns that :func:`prepare_geometries` gives to WKT.
+    """
+    tables = Tables(spark, data_dir, out_dir)
+    points = geometry.prepare_geometries(tables.requests("locate", "lon", "lat"), lon_lat=("lon", "lat"))
+    return tables.publish("prepared_points", points.drop("lon", "lat")).drop("geom")
+
+
 def export_geometries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write features with valid geometry to the CSV folder ``geometry_export``, and read it back."""
     tables = Tables(spark, data_dir, out_dir)

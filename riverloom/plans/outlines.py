@@ -67,10 +67,16 @@ def dissolve_with_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outline each requested basin cheaply, by reusing the stored outlines of its sub-basins."""
     tables = Tables(spark, data_dir)
     basins = trace_basins(inputs.network(tables), tables.outlets("basin"), tables["basin_shapes"])
-    return _outlines_from_store(tables, basins)
+    return _outlines_from_store(tables, basins, Retry())
 
 
-def delineate_basins(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def delineate_basins(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_margin: float = Retry.max_margin,
+    hull_share: float = Retry.hull_share,
+) -> DataFrame:
     """Turn the point of each 'delineate' request into an outlet and the outline of its basin.
 
     Stored outlines are reused and never changed. Writes ``basin_trees``: each outlet's segments,
@@ -82,7 +88,7 @@ def delineate_basins(spark: SparkSession, data_dir: str, out_dir: str | None = N
     basins = trace_basins(net, outlets, store)
     outlines, _ = concurrently(
         spark,
-        lambda: _outlines_from_store(tables, basins),
+        lambda: _outlines_from_store(tables, basins, Retry(max_margin=max_margin, hull_share=hull_share)),
         lambda: tables.commit(replace={"basin_trees": with_stored_flag(upstream_tree(basins), store)}),
     )
     per_outlet = outlines.join(tables["catchments"].selectExpr("comid AS outlet_id", "areasqkm"), "outlet_id", "left")
@@ -91,7 +97,7 @@ def delineate_basins(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
 
 
-def _outlines_from_store(tables: Tables, basins: Basins) -> DataFrame:
+def _outlines_from_store(tables: Tables, basins: Basins, retry: Retry) -> DataFrame:
     """``outlet_id, n_flow_segments, merged_segments, wkt, area``. A stored outlet keeps its own text."""
     store = tables["basin_shapes"]
     stored_members = basins.members(store.selectExpr("comid AS segment_id")).groupBy("outlet_id")
@@ -101,7 +107,9 @@ def _outlines_from_store(tables: Tables, basins: Basins) -> DataFrame:
         .selectExpr("outlet_id", "n_members", "coalesce(stored, array()) AS merged_segments")
     )
     outlines, counts = concurrently(
-        tables.spark, lambda: dissolve.dissolve_with_stored(basins, tables["catchments"], store), lambda: save(counts)
+        tables.spark,
+        lambda: dissolve.dissolve_with_stored(basins, tables["catchments"], store, retry),
+        lambda: save(counts),
     )
     return (
         outlines.join(counts.side(), "outlet_id")

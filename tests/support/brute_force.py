@@ -556,6 +556,14 @@ class BruteForce:
             columns = ("entity_id", "entity_type", "status", "geom_type", "srid", "xmin", "ymin", "xmax", "ymax")
             yield dict(zip(columns, (row.entity_id, row.entity_type, status, *details)))
 
+    def prepare_points(self):
+        for row in self.requests("locate"):
+            status, details = "missing" if None in (row.lon, row.lat) else "invalid", [None] * 6
+            if self._point(row.lon, row.lat):
+                status, details = "ok", ["MULTIPOINT", 4269, row.lon, row.lat, row.lon, row.lat]
+            columns = ("request_id", "status", "geom_type", "srid", "xmin", "ymin", "xmax", "ymax")
+            yield dict(zip(columns, (row.request_id, status, *details)))
+
     def export_geometries(self):
         for hydroid, row in self.features.items():
             shape = self.jts.read(self.geoms.get(hydroid))

@@ -7,6 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from riverloom.operators import basins, connectivity, downstream, network
+from riverloom.operators.divergences import choose_branches
 from riverloom.operators.paths import FlowPaths
 from riverloom.operators.upstream_index import UpstreamIndex
 from tests.support.graphs import Graph
@@ -48,6 +49,12 @@ def test_look_ahead_settles_forks(spark):
     assert tuples_of(net.divergences, "hydroid", "chosen_id", "decided_in") == expected
 
 
+def test_any_two_segments_can_be_compared_by_look_ahead(spark):
+    net = network_of(spark, [(4, 3), (3, 2), (2, 1)])
+    pairs = spark.createDataFrame([(4, 2), (2, 4), (4, 77)], "first_id bigint, second_id bigint")
+    assert tuples_of(choose_branches(pairs, net.successors)) == [(2, 4, 2, 2), (4, 2, 2, 2), (4, 77, 4, None)]
+
+
 def test_a_long_chain_of_forks_is_settled_from_the_bottom_up(spark):
     pairs = [(node, node - step) for node in range(2, 60) for step in (1, 2)] + [(1, 0)]
     graph = Graph(pairs)
