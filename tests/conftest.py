@@ -27,7 +27,6 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "2g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "1m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
