@@ -7,16 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverloom.runtime import aggregated, named, save
+from riverloom.runtime import Saved, aggregated, named, save
 
 ROWS_PER_SALT = 20_000
 
 # With this many salts per shuffle partition a key is spread evenly, and more only cost copies.
 _SALTS_PER_PARTITION = 8
 
-# Bounds the broadcast list of hot keys. Any key beyond it holds under 0.01% of the rows.
-MAX_HOT_KEYS = 10_000
-
 _ID_BUCKETS = 1024
 
 
@@ -32,6 +29,9 @@ def salted_join(
 
     Only the ``table`` rows of hot keys are copied. The first column of ``rows`` should tell its
     rows apart, as it picks the salt. ``condition`` is extra SQL that a match must satisfy.
+
+    Every key that would fill an eighth of an average partition is split. There cannot be more than
+    eight such keys per partition, which bounds the list that is broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
     most_salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -40,7 +40,7 @@ def salted_join(
         .agg(*named(_count="count(1)"))
         .where(f"_count > {rows_per_salt}")
         .orderBy(F.expr("-_count"), *keys)
-        .limit(MAX_HOT_KEYS)
+        .limit(most_salts)
         .selectExpr(
             *(f"{key} AS _hot_{key}" for key in keys), f"least(ceil(_count / {rows_per_salt}), {most_salts}) AS _salts"
         )
@@ -57,6 +57,14 @@ def salted_join(
     return split.join(copied, F.expr(matches), how).selectExpr(*rows.columns, *added)
 
 
+def lookup(rows: DataFrame, table: Saved, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a measured table: by broadcast if it is small, else by :func:`salted_join`."""
+    if not table.is_small():
+        return salted_join(rows, table.df, on, how)
+    added = [name for name in table.df.columns if name not in rows.columns]
+    return rows.join(table.side(), on if isinstance(on, str) else list(on), how).select(*rows.columns, *added)
+
+
 def preceding(
     df: DataFrame, group: Sequence[str], order: Sequence[str], split: bool = True, **aggregates: tuple[str, str]
 ) -> DataFrame:

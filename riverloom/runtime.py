@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
-import tempfile
+import re
 import threading
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
@@ -13,7 +14,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 _WORD = 8
 _OBSERVATION = "saved"
@@ -40,18 +41,44 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def shared_dir(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    A local session without that setting gets a temporary folder. A cluster must name one.
+    A local session without that setting uses a folder in its SQL warehouse. A cluster must name one.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     with _checkpoint_dir_lock:
         if context.getCheckpointDir() is None:
-            if not configured and not context.master.startswith("local"):
+            if not configured and not re.fullmatch(r"local(\[.*])?", context.master):
                 raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="riverloom-"))
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            context.setCheckpointDir(configured or _own_folder(spark, warehouse, "checkpoints"))
     return configured or context.getCheckpointDir()
 
 
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """An unused path in the shared folder. What is written there is removed when the application ends."""
+    return f"{_own_folder(spark, shared_dir(spark), 'scratch')}/{name}"
+
+
+def _own_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    location = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    files, path = file_system(spark, location)
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return location
+
+
+def file_system(spark: SparkSession, location: str):
+    """The Hadoop file system that holds ``location``, and the location as a path in it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` as a full URI, which means the same on every machine."""
+    files, path = file_system(spark, location)
+    return files.makeQualified(path).toString()
+
+
 def named(**expressions: str) -> list[Column]:
     """Turn ``name="SQL expression"`` arguments into aliased columns."""
     return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
@@ -87,6 +114,10 @@ class Saved:
         """Carry the measured size over to ``df``, which must be no larger than this table."""
         return replace(self, df=df)
 
+    def allowing(self, limit: int) -> Saved:
+        """Raise the broadcast threshold to ``limit`` bytes, unless the session has turned broadcasts off."""
+        return replace(self, broadcast_limit=max(self.broadcast_limit, limit)) if self.broadcast_limit >= 0 else self
+
     def side(self, *columns: str, where: str | None = None) -> DataFrame:
         """Select columns (``"name"`` or ``"name AS alias"``) as the lookup side of a join.
 
@@ -105,7 +136,7 @@ def save(df: DataFrame, session: SparkSession | None = None, **metrics: str) ->
     """
     spark = session or df.sparkSession
     shared_dir(spark)
-    sizes = {f.name: sql for f in df.schema.fields if (sql := _variable_size(f))}
+    sizes = {f.name: sql for f in df.schema.fields if (sql := _variable_size(_quoted(f.name), f.dataType))}
     measures = {"_rows": "count(1)"} | {f"_bytes_{name}": f"sum({sql})" for name, sql in sizes.items()}
     observed = df.observe(_OBSERVATION, *named(**measures, **metrics))
     written = observed.checkpoint()
@@ -124,17 +155,25 @@ def _observed_metrics(executed: DataFrame) -> dict[str, Any]:
     return json.loads(executed._jdf.queryExecution().observedMetrics().apply(_OBSERVATION).json())
 
 
-def _variable_size(field: StructField) -> str | None:
-    """SQL for the bytes that a value takes beyond its slot. Collections must hold numbers."""
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        return f"octet_length(`{field.name}`)"
-    if isinstance(field.dataType, ArrayType):
-        return f"{_WORD} * (2 + size(`{field.name}`))"
-    if isinstance(field.dataType, MapType):
-        return f"{2 * _WORD} * (2 + size(`{field.name}`))"
+def _variable_size(value: str, kind: DataType) -> str | None:
+    """SQL for the bytes that a value takes beyond its slot. Maps must hold numbers."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"octet_length({value})"
+    if isinstance(kind, MapType):
+        return f"{2 * _WORD} * (2 + size({value}))"
+    if isinstance(kind, ArrayType):
+        slots, inner = f"{_WORD}L * (2 + size({value}))", _variable_size("item", kind.elementType)
+        return f"aggregate({value}, {slots}, (total, item) -> total + coalesce({inner}, 0))" if inner else slots
+    if isinstance(kind, StructType):
+        inner = (_variable_size(f"{value}.{_quoted(field.name)}", field.dataType) for field in kind)
+        return " + ".join([f"{_WORD * (len(kind) + 1)}L", *(f"coalesce({size}, 0)" for size in inner if size)])
     return None
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _without_size_estimate(checkpointed: DataFrame, spark: SparkSession) -> DataFrame:
     """Drop the size estimate that a checkpoint inherits from the plan that made it.
 

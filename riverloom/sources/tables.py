@@ -14,7 +14,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riverloom.runtime import concurrently, named, shared_dir
+from riverloom.runtime import concurrently, file_system, named, qualified, shared_dir
 from riverloom.sources.schemas import SCHEMAS, check_schema
 
 # An upserted table is rewritten in one piece once it has this many parts.
@@ -34,13 +34,13 @@ class Tables:
         self._given_out_dir = out_dir
         _, inherited = self._last_commit(data_dir)
         self._version, own = self._last_commit(out_dir) if out_dir else (0, {})
-        self._source = inherited.get("source") or self._qualified(data_dir)
+        self._source = inherited.get("source") or qualified(spark, data_dir)
         self._entries = inherited.get("tables", {}) | own.get("tables", {})
         self.progress: dict[str, int] = own.get("progress", {})
 
     @cached_property
     def out_dir(self) -> str:
-        return self._qualified(self._given_out_dir or f"{shared_dir(self.spark)}/riverloom-{uuid.uuid4().hex}")
+        return qualified(self.spark, self._given_out_dir or f"{shared_dir(self.spark)}/riverloom-{uuid.uuid4().hex}")
 
     def paths(self, name: str) -> list[str]:
         """The files or folders that make up a table or an export."""
@@ -49,7 +49,7 @@ class Tables:
     def __contains__(self, name: str) -> bool:
         if name in self._entries or name not in SCHEMAS:
             return name in self._entries
-        files, path = self._resolve(self.paths(name)[0])
+        files, path = file_system(self.spark, self.paths(name)[0])
         return files.exists(path)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -130,16 +130,8 @@ class Tables:
     def _parts(self, name: str) -> list[str]:
         return self.paths(name) if name in self else []
 
-    def _resolve(self, location: str):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(str(location))
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
-    def _qualified(self, location: str) -> str:
-        files, path = self._resolve(location)
-        return files.makeQualified(path).toString()
-
     def _last_commit(self, folder: str) -> tuple[int, dict]:
-        files, pattern = self._resolve(f"{folder}/_commits/*.json")
+        files, pattern = file_system(self.spark, f"{folder}/_commits/*.json")
         commits = files.globStatus(pattern)
         if not commits:
             return 0, {}
@@ -151,7 +143,7 @@ class Tables:
             stream.close()
 
     def _write_commit(self, version: int, listing: dict) -> None:
-        files, final = self._resolve(f"{self.out_dir}/_commits/{version:010d}.json")
+        files, final = file_system(self.spark, f"{self.out_dir}/_commits/{version:010d}.json")
         draft = final.suffix(f".{uuid.uuid4().hex}.draft")
         stream = files.create(draft, False)
         try:
