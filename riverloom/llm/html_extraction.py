@@ -52,9 +52,10 @@ def deduce_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.
         .mapInArrow(_observe_layouts, _LAYOUTS)
         .groupBy("host", "class", "parent", "roles")
         .agg(*named(pages="sum(pages)", occurrences="sum(occurrences)", prose=total))
+        .selectExpr("*", "sum(pages) OVER (PARTITION BY host, class, roles, parent IS NULL) AS agreeing")
         .groupBy("host", "class")
-        .agg(*named(usual="max(struct(pages, parent, roles, occurrences, prose))", support="sum(pages)"))
-        .where(f"usual.parent IS NOT NULL AND usual.pages >= {_MIN_AGREEMENT} * support")
+        .agg(*named(usual="max(struct(agreeing, pages, parent, roles, occurrences, prose))", support="sum(pages)"))
+        .where(f"usual.parent IS NOT NULL AND usual.agreeing >= {_MIN_AGREEMENT} * support")
         .select("host", "class", "usual.*")
         .selectExpr("host", "class", "parent", "roles", "transform(prose, chars -> chars / occurrences) AS prose")
     )
@@ -157,6 +158,7 @@ def _sight_classes(roles: list[int], class_of: dict[int, dict]) -> dict[int, _Si
             for crossing in stack[stack.index(current) + 1 :]:
                 weaker = min(current, crossing, key=lambda c: (c["support"], len(c["roles"]), c["class"]))
                 sightings[weaker["class"]].parent = None
+            stack.append(stack.pop(stack.index(current)))
         sighting.roles.append(role)
         if len(sighting.roles) % len(current["roles"]) == 0:
             stack.remove(current)
