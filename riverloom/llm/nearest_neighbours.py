@@ -61,7 +61,7 @@ def nearest_neighbours(
         cells(asked.df, "block", blocks, "shard", shards)
         .cogroup(cells(indexed.df, "shard", shards, "block", blocks))
         .applyInArrow(
-            lambda block, shard: _search(block, shard, k, projections, stretch, seed),
+            lambda block, shard: search_shard(block, shard, k, projections, stretch, seed),
             "query_id long, vec_id long, score double",
         )
     )
@@ -143,7 +143,7 @@ def _places(groups: np.ndarray) -> np.ndarray:
     return np.arange(len(groups)) - np.searchsorted(groups, groups)
 
 
-def _search(block: pa.Table, shard: pa.Table, k: int, projections: int, stretch: float, seed: int) -> pa.Table:
+def search_shard(block: pa.Table, shard: pa.Table, k: int, projections: int, stretch: float, seed: int) -> pa.Table:
     """The ``k`` best of one shard for each query. ``stretch`` is the chi-square quantile of the stopping test."""
     if not len(block) or not len(shard):
         return _NEIGHBOURS.empty_table()
