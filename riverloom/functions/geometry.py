@@ -35,11 +35,12 @@ def register(spark: SparkSession) -> None:
     with _registration_lock:
         if spark in _registered:
             return
-        path = jar.JAR if jar.is_current() else jar.build()
+        if not jar.is_current():
+            raise RuntimeError("the geometry jar is older than its sources; run python -m riverloom.functions.jar")
         context, java = spark.sparkContext, spark._jvm.java
-        context._jsc.addJar(path.as_uri())
+        context._jsc.addJar(jar.JAR.as_uri())
         urls = context._gateway.new_array(java.net.URL, 1)
-        urls[0] = java.net.URL(path.as_uri())
+        urls[0] = java.net.URL(jar.JAR.as_uri())
         loader = java.net.URLClassLoader(urls, spark._jsparkSession.getClass().getClassLoader())
         loader.loadClass("riverloom.GeometryFunctions").newInstance().register(spark._jsparkSession.udf())
         _registered.add(spark)
@@ -67,8 +68,12 @@ def parse(df: DataFrame, wkt: str = "wkt") -> DataFrame:
     ``status`` is 'missing', 'unreadable', 'empty', 'invalid' (by the OGC rules) or 'ok'. The
     shape columns are set for the last two. No text makes the job fail.
     """
+    return _checked(df, f"geo_parse({wkt})")
+
+
+def _checked(df: DataFrame, constructor: str) -> DataFrame:
     register(df.sparkSession)
-    return df.selectExpr("*", f"inline(array(geo_parse({wkt})))").selectExpr("* EXCEPT (shape)", "shape.*")
+    return df.selectExpr("*", f"inline(array({constructor}))").selectExpr("* EXCEPT (shape)", "shape.*")
 
 
 def describe(df: DataFrame, geom: str = "geom") -> DataFrame:
@@ -93,16 +98,16 @@ def prepare_geometries(df: DataFrame, wkt: str = "wkt", lon_lat: tuple[str, str]
     """Make a table ready for spatial joins, from a WKT column or from a pair of coordinate columns.
 
     Every row is kept and gets a ``status``. Rows that are 'ok' also get ``geom`` promoted to a
-    multi-geometry, its ``geom_type``, ``srid`` and bounding box.
+    multi-geometry, its ``geom_type``, ``srid``, bounding box and ``area``.
     """
     kept = [name for name in df.columns if name != wkt]
-    if lon_lat:
-        wkt = "replace(concat('POINT(', double({}), ' ', double({}), ')'), 'Infinity', 'NaN')".format(*lon_lat)
+    parsed = _checked(df, "geo_point(double({}), double({}))".format(*lon_lat)) if lon_lat else parse(df, wkt)
     prepared = {
         "geom_type": "if(geom_type IN ('POINT', 'LINESTRING', 'POLYGON'), 'MULTI' || geom_type, geom_type)",
         "srid": SRID,
         **{edge: edge for edge in BOX},
+        "area": "area",
         "geom": "geo_multi(geom)",
     }
     checked = [f"if(status = 'ok', {sql}, NULL) AS {name}" for name, sql in prepared.items()]
-    return parse(df, wkt).selectExpr(*kept, "status", *checked)
+    return parsed.selectExpr(*kept, "status", *checked)

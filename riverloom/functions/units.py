@@ -20,10 +20,17 @@ def factor(column: str, factors: Mapping[str, float], default: str) -> str:
     return f"(CASE coalesce({column}, '{default}') {cases} ELSE 1D END)"
 
 
+def known_factor(unit: str, factors: Mapping[str, float]) -> float:
+    """The factor of a unit that a caller names. An unknown unit is an error."""
+    if unit not in factors:
+        raise ValueError(f"unknown unit {unit!r}; choose from {list(factors)}")
+    return factors[unit]
+
+
 def convert_units(df: DataFrame, **conversions: tuple[str, str]) -> DataFrame:
     """Add one column for each ``name=(metric column, unit)``. An unknown unit is an error."""
     factors = AREA_FACTORS | LENGTH_FACTORS
-    if unknown := {unit for _, unit in conversions.values()} - factors.keys():
-        raise ValueError(f"unknown units {sorted(unknown)}; choose from {list(factors)}")
-    converted = [f"`{column}` * {factors[unit]}D AS `{name}`" for name, (column, unit) in conversions.items()]
+    converted = (
+        f"`{column}` * {known_factor(unit, factors)}D AS `{name}`" for name, (column, unit) in conversions.items()
+    )
     return df.selectExpr("*", *converted)

@@ -57,6 +57,40 @@ def salted_join(
     return split.join(copied, F.expr(matches), how).selectExpr(*rows.columns, *added)
 
 
+def tiled_join(
+    left: DataFrame, right: DataFrame, key: str, condition: str = "true", pairs_per_task: int = ROWS_PER_SALT
+) -> DataFrame:
+    """Inner equi-join in which either side, or both, may crowd a key.
+
+    The pairs of such a key are cut into tiles: each side is salted in proportion to its rows, and
+    copied for every salt of the other. As in :func:`salted_join`, first columns pick the salt and the
+    list of hot keys is bounded by the number of partitions.
+    """
+    most_tiles = _SALTS_PER_PARTITION * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = F.broadcast(
+        left.selectExpr(key, "true AS _is_left")
+        .union(right.selectExpr(key, "false"))
+        .groupBy(key)
+        .agg(*named(_lefts="double(count_if(_is_left))", _rights="count_if(NOT _is_left)"))
+        .where(f"_lefts * _rights > {pairs_per_task}")
+        .orderBy(F.expr("-_lefts * _rights"), key)
+        .limit(most_tiles)
+        .selectExpr("*", f"least(ceil(_lefts * _rights / {pairs_per_task}), {most_tiles}) AS _tiles")
+        .selectExpr("*", "least(ceil(sqrt(_tiles * _lefts / _rights)), _tiles) AS _rows")
+        .selectExpr(key, "_rows", "_tiles div _rows AS _columns")
+    )
+
+    def placed(side: DataFrame, own: str, other: str) -> DataFrame:
+        return side.join(hot, key, "left").selectExpr(
+            *side.columns,
+            f"pmod(xxhash64({side.columns[0]}), coalesce({own}s, 1)) AS {own}",
+            f"explode(sequence(0L, coalesce({other}s, 1) - 1)) AS {other}",
+        )
+
+    pairs = placed(left, "_row", "_column").join(placed(right, "_column", "_row"), [key, "_row", "_column"])
+    return pairs.where(condition).select(*left.columns, *(name for name in right.columns if name != key))
+
+
 def lookup(rows: DataFrame, table: Saved, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a measured table: by broadcast if it is small, else by :func:`salted_join`."""
     if not table.is_small():
@@ -109,3 +143,11 @@ def with_new_ids(df: DataFrame, key: str, name: str, above: int) -> DataFrame:
     bucket = f"pmod(xxhash64({key}), {_ID_BUCKETS})"
     rank = f"bigint(row_number() OVER (PARTITION BY {bucket} ORDER BY {key}) - 1)"
     return df.selectExpr("*", f"{above}L + 1 + {rank} * {_ID_BUCKETS} + {bucket} AS {name}")
+
+
+def free_ids_above(used: DataFrame, lowest: int, rows: int) -> int:
+    """An ``above``, from ``lowest`` on, at which :func:`with_new_ids` gives so many rows no ``id`` of ``used``."""
+    span = max(rows, 1) * _ID_BUCKETS
+    taken = used.where(f"id > {lowest}L").selectExpr(f"(id - {lowest}L - 1) div {span} AS block").distinct()
+    following = taken.selectExpr("block + 1 AS block").union(used.sparkSession.range(1, numPartitions=1))
+    return lowest + span * following.join(taken, "block", "left_anti").selectExpr("min(block)").first()[0]

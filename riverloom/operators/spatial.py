@@ -10,9 +10,10 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riverloom.functions import geometry
-from riverloom.operators.skew import salted_join
+from riverloom.operators.skew import salted_join, tiled_join
 from riverloom.runtime import named, save, spread
 
 # Cell widths are powers of two, named by their exponent. Each grid is 2**_GRID_STEP times coarser
@@ -21,6 +22,7 @@ _GRID_STEP = 3
 
 # Exact tests cost far more than a plain lookup, so crowded cells are split early.
 _ROWS_PER_SALT = 5_000
+_PAIRS_PER_TASK = 20_000
 
 # Overlaps below this share of a polygon are rounding noise along a common border.
 MIN_SHARE = 1e-9
@@ -50,6 +52,13 @@ class Layer:
         """The rows of ``df`` whose ``wkt`` is a usable polygon."""
         return cls(geometry.usable_polygons(spread(df)).drop("geom_type", "n_points"))
 
+    @classmethod
+    def of_tiles(cls, polygons: DataFrame) -> Layer:
+        """Valid ``polygons(..., geom)`` clipped to grid cells, halved until each piece has few vertices."""
+        keys = [name for name in polygons.columns if name not in (*geometry.SHAPE_COLUMNS, "scale")]
+        pieces = geometry.describe(polygons.selectExpr(*keys, "explode(geo_tiles(geom)) AS geom"))
+        return cls(pieces.drop("geom_type", "n_points"))
+
     def near_points(self, points: DataFrame, how: str = "inner", condition: str = "true") -> DataFrame:
         """Join ``points(<id>, lon, lat, ...)`` to the shapes whose box holds them and that meet ``condition``."""
         grids = self._grids(self.finest_grid)
@@ -74,7 +83,7 @@ class Layer:
         corner = _cell_of("_grid", "greatest(xmin, other_xmin)", "greatest(ymin, other_ymin)")
         boxes_meet = "xmin <= other_xmax AND other_xmin <= xmax AND ymin <= other_ymax AND other_ymin <= ymax"
         condition = f"{boxes_meet} AND (_is_native OR _other_is_native) AND {corner} = _cell"
-        pairs = salted_join(ours, theirs, "_cell", "inner", condition, _ROWS_PER_SALT)
+        pairs = tiled_join(ours, theirs, "_cell", condition, _PAIRS_PER_TASK)
         return pairs.drop("_cell", "_grid", "_is_native", "_other_is_native")
 
     def overlaps(self, other: Layer, where: str = "true") -> DataFrame:
@@ -112,6 +121,12 @@ def _cell_of(grid: str, x: str, y: str) -> str:
     return f"xxhash64({grid}, {_index(grid, x)}, {_index(grid, y)})"
 
 
+def in_grid_order(shapes: DataFrame) -> DataFrame:
+    """Sort shapes by ever finer cells of their boxes, so that a file covers a compact region and can be skipped."""
+    cells = (_index(str(grid), edge) for grid in (3, 0, -3) for edge in ("xmin", "ymin"))
+    return shapes.orderBy(*map(F.expr, cells), F.xxhash64(*shapes.columns))
+
+
 def locate_points(points: DataFrame, catchments: Layer) -> DataFrame:
     """Add ``comid`` to distinct ``points``: the lowest catchment strictly around ``lon, lat``, or null."""
     inside = catchments.near_points(points, "left", "geo_contains(geom, lon, lat)")

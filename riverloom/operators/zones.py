@@ -8,17 +8,17 @@ from riverloom.functions import geometry, units
 from riverloom.operators import land_use
 from riverloom.operators.basins import MAX_DEPTH, trace_basins
 from riverloom.operators.network import Network
-from riverloom.operators.skew import salted_join
+from riverloom.operators.skew import salted_join, tiled_join
 from riverloom.operators.spatial import MIN_SHARE, Layer
 from riverloom.operators.upstream_index import UpstreamIndex
-from riverloom.runtime import concurrently, named, save
+from riverloom.runtime import concurrently, named, save, spread
 from riverloom.sources.schemas import NLCD_COLUMNS
 
 
 class Zones:
     """Rows with a ``wkt`` polygon. Repeated rows count once, and each polygon is worked on once.
 
-    ``layer`` holds each usable polygon under the digest ``zone`` of its text.
+    ``layer`` holds the tiles of each usable polygon under the digest ``zone`` of its text.
     """
 
     def __init__(self, rows: DataFrame):
@@ -26,24 +26,35 @@ class Zones:
         self._rows, self.layer = concurrently(
             rows.sparkSession,
             lambda: save(keyed.drop("wkt").distinct()).df,
-            lambda: Layer.of_polygons(keyed.selectExpr("zone", "wkt").distinct()),
+            lambda: Layer.of_tiles(geometry.usable_polygons(spread(keyed.selectExpr("zone", "wkt").distinct()))),
         )
 
     def answer(self, per_zone: DataFrame, how: str = "inner") -> DataFrame:
         """Give every row the results that ``per_zone`` holds for its ``zone``."""
+        if how == "inner":
+            return tiled_join(self._rows, save(per_zone).df, "zone").drop("zone")
         return salted_join(self._rows, per_zone, "zone", how).drop("zone")
 
     def overlaps(self, catchments: Layer) -> DataFrame:
-        """``zone, comid, areasqkm, ratio``: the share of each catchment that each polygon covers."""
+        """``comid, zone, areasqkm, ratio``: the share of each catchment that each polygon covers."""
         return catchment_shares(catchments, self.layer, "zone")
 
 
-def catchment_shares(catchments: Layer, polygons: Layer, *keys: str) -> DataFrame:
-    """``<keys>, comid, areasqkm, ratio`` for each polygon and catchment that do more than touch."""
-    shares = catchments.overlaps(polygons).selectExpr(
-        *(f"other_{key} AS {key}" for key in keys), "comid", "areasqkm", "try_divide(shared_area, area) AS ratio"
+def catchment_shares(catchments: Layer, tiles: Layer, *keys: str) -> DataFrame:
+    """``comid, <keys>, areasqkm, ratio`` for each polygon and catchment that do more than touch.
+
+    ``tiles`` are the polygons, whole or as :meth:`Layer.of_tiles`. A catchment meets only the tiles
+    around it, so its cost does not grow with the polygon's outline.
+    """
+    shares = _tile_shares(catchments, tiles, *keys).groupBy("comid", *keys, "areasqkm")
+    return shares.agg(*named(ratio="least(sum(ratio), 1)")).where(f"ratio > {MIN_SHARE}")
+
+
+def _tile_shares(catchments: Layer, tiles: Layer, *keys: str) -> DataFrame:
+    shares = catchments.overlaps(tiles).selectExpr(
+        "comid", *(f"other_{key} AS {key}" for key in keys), "areasqkm", "try_divide(shared_area, area) AS ratio"
     )
-    return shares.where(f"ratio > {MIN_SHARE}")
+    return shares.where("ratio > 0")
 
 
 def zone_land_use(zones: Zones, catchments: Layer, land_cover: DataFrame) -> DataFrame:
@@ -52,19 +63,14 @@ def zone_land_use(zones: Zones, catchments: Layer, land_cover: DataFrame) -> Dat
     return land_use.report(totals, units.factor("area_units", units.ROUNDED_AREA_FACTORS, "sqmi"), "request_id")
 
 
-def screen_land_use(zones: Zones, catchments: Layer, land_cover: DataFrame, grain: float = 0.005) -> DataFrame:
-    """Estimate the square kilometres of each class inside each usable zone.
+def screen_land_use(zones: Zones, catchments: Layer, land_cover: DataFrame) -> DataFrame:
+    """The square kilometres of each class inside each usable zone.
 
-    A catchment smaller than ``grain`` times the zone is not overlaid. It counts in full or not at
-    all by the middle of its box, and along the zone's border these errors mostly cancel.
+    Shares are summed tile by tile, without first putting each catchment's parts together. That
+    saves a shuffle, and differs from :func:`zone_land_use` only by slivers along common borders.
     """
-    ratio = f"""if(area < {grain}D * other_area,
-                   double(geo_contains(other_geom, (xmin + xmax) / 2, (ymin + ymax) / 2)),
-                   try_divide(geo_shared_area(geom, other_geom), area))"""
-    pairs = catchments.near_shapes(zones.layer)
-    shares = pairs.selectExpr("other_zone AS zone", "comid", "areasqkm", geometry.once(ratio, "ratio"))
-    totals = land_use.overlap_totals(shares.where(f"ratio > {MIN_SHARE}"), "zone", land_cover)
-    per_zone = zones.layer.df.selectExpr("zone").join(totals, "zone", "left")
+    totals = land_use.overlap_totals(_tile_shares(catchments, zones.layer, "zone"), "zone", land_cover)
+    per_zone = zones.layer.df.selectExpr("zone").distinct().join(totals, "zone", "left")
     return zones.answer(per_zone.selectExpr("zone", *(f"coalesce({name}, 0) AS {name}" for name in NLCD_COLUMNS)))
 
 

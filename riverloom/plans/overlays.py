@@ -36,7 +36,7 @@ def zone_land_use(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_zone_land_use(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen submitted polygons for land cover, overlaying only catchments large enough to matter."""
+    """Screen submitted polygons for land cover, in square kilometres and without listing catchments."""
     tables = Tables(spark, data_dir)
     return zone_operators.screen_land_use(*_layers(tables), tables["land_cover"])
 
