@@ -8,16 +8,18 @@ stops earlier leaves the previous listing, and so the previous tables, whole.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from functools import cached_property, partial
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riverloom.runtime import concurrently, file_system, named, qualified, shared_dir
 from riverloom.sources.schemas import SCHEMAS, check_schema
 
-# An upserted table is rewritten in one piece once it has this many parts.
+# The changes to an upserted table are merged into one part once it has this many.
 MAX_PARTS = 16
 
 
@@ -35,7 +37,10 @@ class Tables:
         _, inherited = self._last_commit(data_dir)
         self._version, own = self._last_commit(out_dir) if out_dir else (0, {})
         self._source = inherited.get("source") or qualified(spark, data_dir)
-        self._entries = inherited.get("tables", {}) | own.get("tables", {})
+        listed = own.get("tables", {}).items()
+        written_here = {name: entry for name, entry in listed if entry["paths"][-1].startswith(f"{self.out_dir}/")}
+        self._entries = own.get("tables", {}) | inherited.get("tables", {}) | written_here
+        self._streamed: dict[str, list[str]] = own.get("streamed", {})
         self.progress: dict[str, int] = own.get("progress", {})
 
     @cached_property
@@ -53,14 +58,29 @@ class Tables:
         return files.exists(path)
 
     def __getitem__(self, name: str) -> DataFrame:
-        rows = self.read(name, SCHEMAS.get(name) or self._entries[name]["schema"])
-        if key := self._entries.get(name, {}).get("key"):
-            return _newest(rows, key) if len(self.paths(name)) > 1 else rows.drop("part")
-        return rows
+        return self.read(name, SCHEMAS.get(name) or self._entries[name]["schema"])
 
     def read(self, name: str, schema: str) -> DataFrame:
-        """Read the rows of a table's files with the given columns. Those that the files lack are null."""
-        return self.spark.read.schema(schema).parquet(*self.paths(name))
+        """Read a table with the given columns. Those that its files lack are null."""
+        entry = self._entries.get(name, {})
+        rows = self.spark.read.schema(schema).parquet(*self.paths(name)[: entry.get("first_change")])
+        if "key" not in entry:
+            return rows
+        changes = self._changes(name, schema)
+        unchanged = rows.join(changes, entry["key"], "left_anti").select(rows.columns)
+        return unchanged.unionByName(changes.where("NOT removed").drop("removed"))
+
+    def state(self, name: str) -> list:
+        """Something that changes whenever the files of a table do."""
+        located = (file_system(self.spark, location) for location in self.paths(name))
+        return [
+            [str(path), files.getFileStatus(path).getModificationTime(), files.getContentSummary(path).getLength()]
+            for files, path in located
+        ]
+
+    def is_current(self, name: str, source: str) -> bool:
+        """Tell whether the table ``name`` was committed as made from ``source`` as that is now."""
+        return name in self._entries and self._entries[name].get("made_from") == self.state(source)
 
     def checked(self, name: str) -> DataFrame:
         """Read a table after comparing the schema of its files with the declared one."""
@@ -68,10 +88,19 @@ class Tables:
         return self[name]
 
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
-        """Read a table of the input folder as a stream of arriving files."""
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-        # The braces make the path a pattern, which may match a single file as well as a folder.
-        return reader.parquet(f"{self._source}/{{{name}.parquet}}")
+        """Read a table, with all parts committed so far, as a stream of arriving files.
+
+        A stream cannot take rows back, so it refuses a table that has changed other than by appending.
+        """
+        paths, before = self.paths(name), self._streamed.get(name, [])
+        if paths[: len(before)] != before or "key" in self._entries.get(name, {}):
+            raise ValueError(f"{name} has been rewritten; stream its compacted form into a new output folder")
+        self._streamed[name] = paths
+        root = commonprefix(paths).rpartition("/")[0]
+        # The braces make the path a pattern, which may match single files as well as folders.
+        parts = ",".join(_literally(path.removeprefix(f"{root}/")) for path in paths)
+        options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True, "maxFileAge": "36500d"}
+        return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(f"{_literally(root)}/{{{parts}}}")
 
     def requests(self, kind: str, *arguments: str) -> DataFrame:
         """The requests of one kind, each once, with ``request_id`` and the named arguments."""
@@ -93,11 +122,13 @@ class Tables:
         upsert: Mapping[str, tuple[DataFrame, Sequence[str]]] | None = None,
         exports: Mapping[str, str] | None = None,
         progress: Mapping[str, int] | None = None,
+        made_from: list | None = None,
     ) -> None:
         """Publish whole tables, added rows, folders already written and stream progress together.
 
         ``upsert`` takes rows and their key columns. They are added as a new part, and on reading
-        the newest row of each key wins, so that a small change costs a small write.
+        the newest row of each key wins, so that a small change costs a small write. A row with a true
+        column ``removed`` deletes its key. ``made_from`` is the :meth:`state` that replaced tables derive from.
         """
         entries = self._entries | {name: {"paths": [folder]} for name, folder in (exports or {}).items()}
         writes = []
@@ -107,20 +138,33 @@ class Tables:
             entries[name] = {"paths": [*earlier, folder], "schema": df.schema.toDDL(), **details}
             writes.append(partial(df.write.parquet, folder))
 
+        def stage_changes(name: str, df: DataFrame, key: Sequence[str]) -> None:
+            changes = df if "removed" in df.columns else df.selectExpr("*", "false AS removed")
+            schema, parts = df.drop("removed").schema.toDDL(), self._parts(name)
+            if not parts:
+                return stage(name, changes.where("NOT removed").drop("removed"))
+            first = entries.get(name, {}).get("first_change", len(parts))
+            if len(parts) >= MAX_PARTS and len(parts) > first:
+                changes = self._changes(name, schema).join(changes, list(key), "left_anti").unionByName(changes)
+                parts = parts[:first]
+            numbered = changes.selectExpr("*", f"{len(parts)} AS part")
+            stage(name, numbered, parts, schema=schema, key=list(key), first_change=first)
+
         for name, df in (replace or {}).items():
-            stage(name, df)
+            stage(name, df, made_from=made_from)
         for name, df in (append or {}).items():
-            stage(name, df, self._parts(name))
+            if key := entries.get(name, {}).get("key"):
+                stage_changes(name, df, key)
+            else:
+                stage(name, df, self._parts(name))
         for name, (df, key) in (upsert or {}).items():
-            parts = self._parts(name)
-            if len(parts) >= MAX_PARTS:
-                df, parts = self[name].join(df, list(key), "left_anti").unionByName(df), []
-            stage(name, df.selectExpr("*", f"{len(parts)} AS part"), parts, key=list(key))
+            stage_changes(name, df, key)
         concurrently(self.spark, *writes)
 
-        listing = {"source": self._source, "tables": entries, "progress": {**self.progress, **(progress or {})}}
+        progress = {**self.progress, **(progress or {})}
+        listing = {"source": self._source, "tables": entries, "streamed": self._streamed, "progress": progress}
         self._write_commit(self._version + 1, listing)
-        self._version, self._entries, self.progress = self._version + 1, entries, listing["progress"]
+        self._version, self._entries, self.progress = self._version + 1, entries, progress
 
     def publish(self, name: str, df: DataFrame, **others: DataFrame) -> DataFrame:
         """Commit ``df`` as the table ``name``, together with any other tables, and read it back."""
@@ -130,6 +174,14 @@ class Tables:
     def _parts(self, name: str) -> list[str]:
         return self.paths(name) if name in self else []
 
+    def _changes(self, name: str, schema: str) -> DataFrame:
+        """The newest upserted row of each key, with the column ``removed``."""
+        entry = self._entries[name]
+        reader = self.spark.read.schema(f"{schema}, removed boolean, part int")
+        rows = reader.parquet(*entry["paths"][entry["first_change"] :])
+        values = (column for column in rows.columns if column not in (*entry["key"], "part"))
+        return rows.groupBy(*entry["key"]).agg(*named(**{column: f"max_by({column}, part)" for column in values}))
+
     def _last_commit(self, folder: str) -> tuple[int, dict]:
         files, pattern = file_system(self.spark, f"{folder}/_commits/*.json")
         commits = files.globStatus(pattern)
@@ -154,7 +206,6 @@ class Tables:
             raise RuntimeError(f"another job has committed to {self.out_dir} meanwhile; run this one again")
 
 
-def _newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    columns = [name for name in rows.columns if name != "part"]
-    latest = named(**{name: f"max_by({name}, coalesce(part, 0))" for name in columns if name not in key})
-    return rows.groupBy(*key).agg(*latest).selectExpr(*columns)
+def _literally(path: str) -> str:
+    """Escape the characters that have a meaning in a file pattern."""
+    return re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", path)
