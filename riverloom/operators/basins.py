@@ -7,6 +7,7 @@ patch and shared by all the nested basins that hold it; members are listed only
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -21,6 +22,10 @@ from riverloom.runtime import Saved, aggregated, named, reaggregated, save
 MAX_DEPTH = 5000
 
 
+class DepthLimitWarning(UserWarning):
+    """Some segments drain to an outlet but were left out of its basin for lying too far upstream."""
+
+
 @dataclass(frozen=True)
 class Basins:
     """The basins of a set of outlets.
@@ -36,10 +41,15 @@ class Basins:
 
     @classmethod
     def of_members(cls, members: DataFrame) -> Basins:
-        """Treat any lists of ``outlet_id, segment_id`` as basins, to summarize or dissolve them."""
-        reach = save(members.selectExpr("outlet_id", "segment_id AS patch_id", "0L AS depth").distinct())
-        patches = save(reach.df.selectExpr("patch_id AS segment_id", "patch_id", "0L AS hops").distinct())
-        return cls(patches, reach, links=reach.df.selectExpr("patch_id AS from_id", "outlet_id AS to_id").limit(0))
+        """Treat any lists of ``outlet_id, segment_id`` as basins, to summarize or dissolve them.
+
+        ``outlet_id`` only names a list and may have any type. Segments in the same lists form a patch.
+        """
+        listed = save(members.select("outlet_id", "segment_id").distinct()).df
+        patches = save(listed.groupBy("segment_id").agg(*named(patch_id="bit_xor(xxhash64(outlet_id))", hops="0L")))
+        placed = listed.join(patches.side("segment_id", "patch_id"), "segment_id")
+        reach = save(placed.selectExpr("outlet_id", "patch_id", "0L AS depth").distinct())
+        return cls(patches, reach, links=listed.selectExpr("segment_id AS from_id", "segment_id AS to_id").limit(0))
 
     @property
     def outlets(self) -> DataFrame:
@@ -50,6 +60,11 @@ class Basins:
         """The rows of ``patches`` that lie in any of the basins."""
         return self.patches.narrowed(self.patches.df.join(self.reach.side("patch_id"), "patch_id", "left_semi"))
 
+    def among(self, rows: DataFrame, id_column: str) -> DataFrame:
+        """The rows about members of any basin, with ``id_column`` renamed to ``segment_id``."""
+        members = self.segments.side("segment_id")
+        return rows.withColumnRenamed(id_column, "segment_id").join(members, "segment_id", "left_semi")
+
     def in_patches(self, segments: DataFrame) -> DataFrame:
         """Add ``patch_id`` and ``hops`` to the rows of ``segments(segment_id, ...)`` that lie in a patch."""
         return segments.join(self.patches.side(), "segment_id")
@@ -91,7 +106,8 @@ def trace_basins(
     """Trace everything within ``max_depth`` links upstream of each ``outlet_id``.
 
     Every outlet is a member of its own basin, feature or not. Segments whose id is a ``comid`` of
-    ``stop_at`` join a basin but are not passed through.
+    ``stop_at`` join a basin but are not passed through. If the depth limit leaves any segment out, a
+    :class:`DepthLimitWarning` says so.
     """
     links = net.links.where("from_id <> to_id")
     if stop_at is not None:
@@ -115,7 +131,7 @@ def trace_basins(
         .selectExpr("from_id AS id", "patch_id AS next_id", "hops + 1 AS cost")
     )
     goals = exits.df.where("to_id IS NULL").selectExpr("from_id AS id", "from_id AS goal_id", "0L AS cost")
-    routes = cheapest_routes(between_heads, goals, max_depth)
+    routes = cheapest_routes(between_heads, goals, max_depth + 1)
     reach = routes.narrowed(routes.df.selectExpr("goal_id AS outlet_id", "id AS patch_id", "cost AS depth"))
     if routes.metrics["highest_cost"] + patches.metrics["highest"] > max_depth:
         patches, reach = _split_deep_patches(patches, reach, max_depth)
@@ -126,7 +142,11 @@ def _split_deep_patches(patches: Saved, reach: Saved, max_depth: int) -> tuple[S
     """Where the depth limit runs through a patch, make each of its segments a patch of its own."""
     heights = patches.df.groupBy("patch_id").agg(*named(height="max(hops)"))
     depths = reach.df.groupBy("patch_id").agg(*named(deepest="max(depth)"))
-    cut = save(heights.join(depths, "patch_id").where(f"height + deepest > {max_depth}")).side("patch_id")
+    too_deep = save(heights.join(depths, "patch_id").where(f"height + deepest > {max_depth}"))
+    if not too_deep.rows:
+        return patches, reach
+    warnings.warn(f"basins are cut off {max_depth} links above their outlets", DepthLimitWarning, stacklevel=3)
+    cut = too_deep.side("patch_id")
     singles = patches.df.join(cut, "patch_id", "left_semi")
     single_patches = singles.selectExpr("segment_id", "segment_id AS patch_id", "0L AS hops")
     single_reach = singles.join(reach.side(), "patch_id").selectExpr(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riverloom.functions.geometry import is_finite
 from riverloom.operators.basins import Basins
@@ -23,16 +22,21 @@ _SUMS = {
 _MEAN_SLOPE = "try_divide(length_slope_sum, lengthkm)"
 
 
-def channel_totals(basins: Basins, flowlines: DataFrame, flow_attrs: DataFrame) -> DataFrame:
+def channel_totals(
+    basins: Basins, flowlines: DataFrame, flow_attrs: DataFrame, mouths: DataFrame | None = None
+) -> DataFrame:
     """Metric sums by ``outlet_id`` over the members that carry the outlet's river name.
 
-    An unnamed outlet takes every unnamed member. Finish the sums with :func:`measures`.
+    An unnamed outlet takes every unnamed member. Where ``outlet_id`` only names a list of segments,
+    ``mouths(outlet_id, comid)`` gives its outlet. Finish the sums with :func:`measures`.
     """
     lines = distinct_flowlines(flowlines, "gnis_id", "lengthkm")
-    segments = lines.join(flow_attrs, "comid").withColumnRenamed("comid", "segment_id")
-    outlets = flowlines.selectExpr("comid", "gnis_id AS outlet_gnis_id")
-    is_channel = F.expr("outlet_id = comid AND gnis_id <=> outlet_gnis_id")
-    return basins.totals(segments, ["gnis_id"], **_SUMS).join(outlets, is_channel, "left_semi").drop("gnis_id")
+    segments = basins.in_patches(lines.join(flow_attrs, "comid").withColumnRenamed("comid", "segment_id"))
+    per_patch = segments.groupBy("patch_id", *named(river="struct(gnis_id)")).agg(*aggregated(**_SUMS))
+    mouths = basins.outlets.selectExpr("outlet_id", "outlet_id AS comid") if mouths is None else mouths
+    rivers = save(mouths.join(lines, "comid").selectExpr("outlet_id", "struct(gnis_id) AS river"))
+    wanted = basins.reach.df.join(rivers.side(), "outlet_id")
+    return wanted.join(per_patch, ["patch_id", "river"]).groupBy("outlet_id").agg(*reaggregated(**_SUMS))
 
 
 def measures(factor: str) -> list[str]:

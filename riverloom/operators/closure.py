@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riverloom.runtime import Saved, named, save
 
@@ -14,6 +18,9 @@ _LINKS = f"pmod(score, {_LINK_RANGE})"
 _MAX_LEGS = 8
 _MAX_CHAINED = 10_000_000
 
+# Doubling is given up once there are more open walks than this for each step.
+_WALKS_PER_STEP = 3
+
 
 def cheapest_routes(links: DataFrame, goals: DataFrame, max_cost: int | None = None) -> Saved:
     """Find the least cost from every node to every goal that it can reach.
@@ -22,35 +29,107 @@ def cheapest_routes(links: DataFrame, goals: DataFrame, max_cost: int | None = N
     Costs are whole numbers; they may be negative if there are no cycles. The result has the
     columns ``id, goal_id, cost`` and the metric ``highest_cost``.
 
-    A table holds the finished routes of fewer than n links and the open walks of exactly n.
-    Chaining it to itself multiplies n, and is only done for the nodes where open walks stop. Once
-    no best route needs all n - 1 links, the last table is complete and completes the earlier ones.
+    Where branches soon rejoin, doubling the walks is quickest. In an unbroken run of forks the walks
+    fan out, so nodes are bypassed instead until few enough are left. The routes are the same.
     """
-    affordable = "true" if max_cost is None else f"NOT done OR score < {(max_cost + 1) * _LINK_RANGE}"
+    steps = links.selectExpr("id", "next_id AS goal_id", "false AS done", "cost")
+    graph = steps.union(goals.selectExpr("id", "goal_id", "true", "cost"))
+    table = _walks(graph.selectExpr("*", f"cost * {_LINK_RANGE} + int(NOT done) AS score"), max_cost)
+    most_walks = _WALKS_PER_STEP * table.metrics["open"]
+    routes = _by_doubling(table, max_cost, most_walks)
+    if routes is None:
+        routes = _by_bypassing(table.df, max_cost, most_walks)
+    costs = routes.selectExpr("id", "goal_id", f"(score - {_LINKS}) div {_LINK_RANGE} AS cost")
+    return save(costs, highest_cost="coalesce(max(cost), 0)")
+
+
+def _best(routes: DataFrame, max_cost: int | None) -> DataFrame:
+    affordable = "true" if max_cost is None else f"score < {(max_cost + 1) * _LINK_RANGE}"
+    return routes.where(affordable).groupBy("id", "goal_id", "done").agg(*named(score="min(score)"))
 
-    def best(routes: DataFrame) -> DataFrame:
-        return routes.where(affordable).groupBy("id", "goal_id", "done").agg(*named(score="min(score)"))
 
-    def saved(routes: DataFrame) -> Saved:
-        return save(best(routes), open="count_if(NOT done)", most_links=f"coalesce(max(if(done, {_LINKS}, NULL)), -1)")
+def _walks(routes: DataFrame, max_cost: int | None) -> Saved:
+    most_links = f"coalesce(max(if(done, {_LINKS}, NULL)), -1)"
+    return save(_best(routes, max_cost), open="count_if(NOT done)", most_links=most_links)
 
-    steps = links.selectExpr("id", "next_id AS goal_id", "false AS done", f"cost * {_LINK_RANGE} + 1 AS score")
-    table = saved(steps.union(goals.selectExpr("id", "goal_id", "true", f"cost * {_LINK_RANGE}")))
+
+def _by_doubling(table: Saved, max_cost: int | None, most_walks: float = math.inf) -> DataFrame | None:
+    """The finished routes, or None as soon as there are more than ``most_walks`` open walks.
+
+    A table holds the finished routes of fewer than n links and the open walks of exactly n.
+    Chaining it to itself multiplies n, and is only done for the nodes where open walks stop. Once
+    no best route needs all n - 1 links, the last table is complete and completes the earlier ones.
+    """
     span, earlier = 1, []
     while table.metrics["open"] and table.metrics["most_links"] == span - 1:
+        if table.metrics["open"] > most_walks:
+            return None
         starts, legs = table.df, _affordable_legs(table)
         if span > 1:
             earlier.append(table)
             starts = starts.join(table.side("goal_id AS id", where="NOT done"), "id", "left_semi")
-        table, span = saved(_chain(starts, table.side(), legs)), span * legs
+        table, span = _walks(_chain(starts, table.side(), legs), max_cost), span * legs
 
     routes = table.df.where("done")
     for table in reversed(earlier):
-        walks = table.side("id AS start", "goal_id AS id", "score AS lead", where="NOT done")
-        extended = routes.join(walks, "id").selectExpr("start AS id", "goal_id", "done", "lead + score AS score")
-        routes = best(extended.union(table.df.where("done")))
-    costs = routes.selectExpr("id", "goal_id", f"(score - {_LINKS}) div {_LINK_RANGE} AS cost")
-    return save(costs, highest_cost="coalesce(max(cost), 0)")
+        routes = _finished(table, routes, max_cost)
+    return routes
+
+
+def _finished(table: Saved, routes: DataFrame, max_cost: int | None) -> DataFrame:
+    """The best routes of the nodes in ``table``, whose open walks go on by ``routes``."""
+    walks = table.side("id AS start", "goal_id AS id", "score AS lead", where="NOT done")
+    extended = routes.join(walks, "id").selectExpr("start AS id", "goal_id", "done", "lead + score AS score")
+    return _best(extended.unionByName(table.df.where("done")), max_cost)
+
+
+def _by_bypassing(graph: DataFrame, max_cost: int | None, most_walks: int) -> DataFrame:
+    """Take nodes out, keeping the cheapest shortcuts past them, and route them last in reverse order.
+
+    Each pass takes the nodes that have fewer links than all their neighbours, so no two are adjacent
+    and the shortcuts are about as many as the links that they replace. It ends when even all pairs
+    of the remaining nodes are no more than ``most_walks``.
+    """
+    taken_out: list[Saved] = []
+    while True:
+        table = save(_best(graph.where("done OR id <> goal_id"), max_cost))
+        steps = table.df.where("NOT done")
+        ends = steps.selectExpr("stack(2, id, goal_id, goal_id, id) AS (id, neighbour)")
+        ranks = table.narrowed(ends.groupBy("id").agg(*named(rank=_rank(len(taken_out)))))
+        nodes = save(
+            ends.join(ranks.side("id AS neighbour", "rank"), "neighbour")
+            .groupBy("id")
+            .agg(*named(is_taken=f"{_rank(len(taken_out))} < min(rank)"))
+        )
+        if nodes.rows**2 <= most_walks:
+            break
+        taken = nodes.side("id", where="is_taken")
+        leaving = table.narrowed(table.df.join(taken, "id", "left_semi"))
+        onward = leaving.side("id AS via", "goal_id AS next_goal", "done AS next_done", "score AS next_score")
+        graph = (
+            table.df.join(taken, "id", "left_anti")
+            .join(nodes.side("id AS passed", where="is_taken"), F.expr("goal_id = passed AND NOT done"), "left")
+            .join(onward, F.expr("goal_id = via AND NOT done"), "left")
+            .where("passed IS NULL OR via IS NOT NULL")
+            .selectExpr(
+                "id",
+                "coalesce(next_goal, goal_id) AS goal_id",
+                "coalesce(next_done, done) AS done",
+                "score + coalesce(next_score, 0) AS score",
+            )
+        )
+        taken_out.append(leaving)
+
+    single_steps = table.df.selectExpr("* EXCEPT (score)", f"score - {_LINKS} + int(NOT done) AS score")
+    routes = [save(_by_doubling(_walks(single_steps, max_cost), max_cost)).df]
+    for leaving in reversed(taken_out):
+        routes.append(save(_finished(leaving, reduce(DataFrame.unionByName, routes), max_cost)).df)
+    return reduce(DataFrame.unionByName, routes)
+
+
+def _rank(seed: int) -> str:
+    """SQL that orders grouped nodes by their rough number of links, and then at random."""
+    return f"shiftleft(bigint(log(4, count(1) / 2)), 48) + shiftrightunsigned(xxhash64(id, {seed}), 16)"
 
 
 def _affordable_legs(table: Saved) -> int:
