@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
-from functools import reduce
+import sys
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import partial, reduce
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from riverloom.operators.paths import FlowPaths
 from riverloom.runtime import Saved, named, save
 
+# The kernel travels with its tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LOOK_AHEAD = 3
 
 _PASSES_PER_BATCH = 3
 
+# Forks that still wait after this many batches lie in long chains, which are then settled a stretch at a time.
+_PLAIN_BATCHES = 4
+
 _FORK = ("hydroid", "first_id", "second_id")
 _CHOICE = ("coalesce(chosen_id, first_id) AS chosen_id", "nullif(abs(outcome), 0) AS decided_in")
 
@@ -20,15 +32,12 @@ _JUST_SETTLED = "outcome IS NOT NULL AND ahead[hydroid] IS NULL"
 
 
 def first_branches(links: DataFrame) -> DataFrame:
-    """The first two targets of each source, by ``delta`` and id. ``second_id`` is null without a fork."""
+    """The first two of each source's ``n_targets``, by ``delta`` and id. ``second_id`` is null without a fork."""
     ranked = links.selectExpr(
         "from_id AS hydroid", "to_id", "row_number() OVER (PARTITION BY from_id ORDER BY delta, to_id) AS place"
     )
-    return (
-        ranked.where("place <= 2")
-        .groupBy("hydroid")
-        .agg(*named(first_id="max(if(place = 1, to_id, NULL))", second_id="max(if(place = 2, to_id, NULL))"))
-    )
+    first, second = (f"max(if(place = {place}, to_id, NULL))" for place in (1, 2))
+    return ranked.groupBy("hydroid").agg(*named(first_id=first, second_id=second, n_targets="int(count(1))"))
 
 
 def resolve_divergences(branches: Saved, look_ahead: int = LOOK_AHEAD) -> DataFrame:
@@ -53,6 +62,8 @@ def resolve_divergences(branches: Saved, look_ahead: int = LOOK_AHEAD) -> DataFr
         settled.append(looked.df.where("outcome IS NOT NULL"))
         waiting = looked.df.where("outcome IS NULL").selectExpr(*_FORK, "explode(ahead) AS (node, next_id)")
         nearby = _with_choices(waiting, looked)
+        if len(settled) >= _PLAIN_BATCHES:
+            nearby = _with_choices(nearby, save(_settle_chains(save(_look_ahead(nearby, look_ahead)).df, look_ahead)))
     return reduce(DataFrame.union, settled, looked.df).selectExpr(*_FORK, *_CHOICE)
 
 
@@ -66,6 +77,39 @@ def choose_branches(pairs: DataFrame, successors: Saved, look_ahead: int = LOOK_
     return _look_ahead(nearby, look_ahead).selectExpr("first_id", "second_id", *_CHOICE)
 
 
+def _settle_chains(forks: DataFrame, look_ahead: int) -> DataFrame:
+    """``hydroid, chosen_id`` for the forks that wait only on others of their own stretch.
+
+    Sorting the forks by their place in a chain brings thousands of consecutive ones into one batch.
+    """
+    awaited = "array_min(map_keys(map_filter(ahead, (node, next_id) -> next_id IS NULL AND node <> hydroid)))"
+    places = FlowPaths(forks.selectExpr("hydroid AS id", f"{awaited} AS next_id"), jump_tables=False).ends
+    placed = forks.join(places.side("id AS hydroid", "reached", "steps"), "hydroid")
+    ordered = placed.orderBy("reached", "steps", "hydroid").select(*_FORK, "ahead")
+    return ordered.mapInArrow(partial(_settle, look_ahead), "hydroid long, chosen_id long")
+
+
+def _settle(look_ahead: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        chosen, waiting, ready = {}, defaultdict(list), batch.to_pylist()
+        while ready:
+            fork = ready.pop()
+            ahead = {node: chosen.get(node, next_id) for node, next_id in fork["ahead"]}
+            first, second = [fork["first_id"]], [fork["second_id"]]
+            while fork["hydroid"] not in chosen:
+                one, other = ahead[first[-1]], ahead[second[-1]]
+                if one is None or other is None:
+                    waiting[first[-1] if one is None else second[-1]].append(fork)
+                    break
+                if other in first or one in second or len(first) == look_ahead:
+                    chosen[fork["hydroid"]] = second[0] if one in second and other not in first else first[0]
+                    ready += waiting.pop(fork["hydroid"], [])
+                first.append(one)
+                second.append(other)
+        columns = [pa.array(values, pa.int64()) for values in (chosen.keys(), chosen.values())]
+        yield pa.record_batch(columns, ["hydroid", "chosen_id"])
+
+
 def _with_choices(nearby: DataFrame, looked: Saved) -> DataFrame:
     choices = looked.side("hydroid AS node", "chosen_id")
     return nearby.join(choices, "node", "left").selectExpr(*_FORK, "node", "coalesce(next_id, chosen_id) AS next_id")

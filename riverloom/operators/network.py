@@ -39,7 +39,7 @@ class Network:
 
     @cached_property
     def branches(self) -> Saved:
-        """``hydroid, first_id, second_id`` for every feature with a link."""
+        """``hydroid, first_id, second_id, n_targets`` for every feature with a link."""
         return save(first_branches(self.links))
 
     @cached_property
@@ -69,12 +69,11 @@ def next_up_verified(net: Network, outlets: DataFrame) -> DataFrame:
 
 def next_down(net: Network) -> DataFrame:
     """``hydroid, next_id, n_targets`` for every feature. One without links is its own successor."""
-    fan_out = net.links.selectExpr("from_id AS id").groupBy("id").count()
     return (
         net.features.selectExpr("hydroid AS id")
         .join(net.successors.side(), "id", "left")
-        .join(fan_out, "id", "left")
-        .selectExpr("id AS hydroid", "coalesce(next_id, id) AS next_id", "int(coalesce(count, 0)) AS n_targets")
+        .join(net.branches.side("hydroid AS id", "n_targets"), "id", "left")
+        .selectExpr("id AS hydroid", "coalesce(next_id, id) AS next_id", "coalesce(n_targets, 0) AS n_targets")
     )
 
 
