@@ -148,7 +148,8 @@ class FlowPaths:
         """List the path below each row of ``starts(id, ...)``, replacing ``id`` and adding ``step``.
 
         A path into a cycle comes back to some nodes before it is cut off. ``keep`` may drop rows;
-        if it drops a node it must drop all later ones too, and those are never generated.
+        if it drops a node it must drop all later ones too, and those are never generated. Rows that it
+        is given with equal ``id`` and ``_level`` go on to the same nodes.
         """
         carried = [name for name in starts.columns if name != "id"]
         # A path is one window of each pass in a row, and each falls apart into those of the pass before.

@@ -54,7 +54,7 @@ class UpstreamIndex:
         )
         parts = save(heads.join(self._subtrees.side("id AS head", *_INTERVAL, "height", *self._measures), "head"))
         sums = {name: f"sum({name})" for name in ("size", *self._measures)}
-        outermost = _outermost(parts.df, key, not parts.is_small())
+        outermost = _outermost(parts.df, [key], not parts.is_small())
         return outermost.groupBy(key).agg(*named(**sums, depth_bound="max(steps + height)"))
 
     def strong_components(self) -> DataFrame:
@@ -128,7 +128,9 @@ def _add_side_subtrees(paths: FlowPaths, subtrees: Saved, side_links: DataFrame)
     outside = "root <> own_root OR start < own_start OR start >= own_start + own_size"
 
     def still_apart(visits: DataFrame) -> DataFrame:
-        return visits.join(intervals, "id").where(outside).selectExpr(*visits.columns)
+        # Of the subtrees that pass one node with equal strides, only the outermost need to go on.
+        apart = visits.join(intervals, "id").where(outside).selectExpr(*visits.columns, "step AS steps")
+        return _outermost(apart, ["id", "_level"], not subtrees.is_small("id", *_INTERVAL)).drop("steps")
 
     # A side link feeds the nodes from its target down to where its source's own path joins them.
     sources = side_links.join(subtrees.side("id", *_INTERVAL), "id")
@@ -139,7 +141,7 @@ def _add_side_subtrees(paths: FlowPaths, subtrees: Saved, side_links: DataFrame)
     # Those subtrees may be fed from the side in turn. Add theirs until nothing more is covered.
     table, parts, covered = fed, fed.df.union(own), None
     while True:
-        table = save(_outermost(parts, "id", not table.is_small()), covered="sum(CAST(size AS decimal(28)))")
+        table = save(_outermost(parts, ["id"], not table.is_small()), covered="sum(CAST(size AS decimal(28)))")
         if table.metrics["covered"] == covered:
             return table
         covered = table.metrics["covered"]
@@ -152,7 +154,7 @@ def _add_side_subtrees(paths: FlowPaths, subtrees: Saved, side_links: DataFrame)
         )
 
 
-def _outermost(parts: DataFrame, key: str, split: bool) -> DataFrame:
+def _outermost(parts: DataFrame, key: list[str], split: bool) -> DataFrame:
     """Drop, for each ``key``, the subtrees that repeat or lie within another of its subtrees."""
-    swept = preceding(parts, [key, "root"], ["start", "steps", "head"], split, covered_to=("max", "start + size"))
+    swept = preceding(parts, [*key, "root"], ["start", "steps", "head"], split, covered_to=("max", "start + size"))
     return swept.where("covered_to IS NULL OR start >= covered_to").drop("covered_to")
