@@ -95,8 +95,8 @@ def dissolve(basins: Basins, shapes: Layer, retry: Retry = Retry()) -> DataFrame
     """Outline every basin: ``outlet_id, n_polygons, margin, method, wkt, area, width, height``.
 
     ``shapes`` holds valid polygons by ``segment_id``. Those with a true ``is_outline`` column were
-    grown when they were made and are not grown again. ``method`` is 'union', 'faces' or 'hull'. A
-    basin without polygons has nulls after ``n_polygons``.
+    grown when they were made and are not grown again. ``method`` is 'union', 'faces', 'hull' or
+    'convex_hull'. A basin without polygons has nulls after ``n_polygons``.
     """
     by = ["is_outline"] if "is_outline" in shapes.df.columns else []
     # Growing the union equals uniting the grown members, and touches only the outer border.
@@ -155,19 +155,25 @@ def _widen(basins: Basins, shapes: Layer, margins: list[float], retry: Retry) ->
 
 
 def _last_resort(basins: Basins, shapes: Layer, retry: Retry) -> DataFrame:
-    """Fall back on the enclosed faces or a concave hull, and on the convex hull, which cannot fail."""
-    hulls = unite(basins, shapes, merge=_CONVEX_HULL).selectExpr("outlet_id", "geom AS convex")
-    united = unite(basins, shapes, merge=_ATTEMPTED_UNION)
+    """Fall back on the enclosed faces or a concave hull, and on the convex hull, which cannot fail.
+
+    The members themselves would not unite, so each is rebuilt from its rings: noded and polygonized,
+    they give faces that are valid whatever the member was.
+    """
+    hulls = unite(basins, shapes, merge=_CONVEX_HULL).withColumnRenamed("geom", "convex")
+    members = shapes.df.join(basins.segments.side("segment_id"), "segment_id", "left_semi")
+    cells = geometry.describe(members.selectExpr("segment_id", "explode(geo_faces(geom, NULL, NULL)) AS geom"))
+    united = unite(basins, Layer(cells), merge=_ATTEMPTED_UNION)
     if retry.last_resort == "faces":
-        faces = united.selectExpr("outlet_id", "n_polygons", "explode_outer(geo_faces(geom, NULL, NULL)) AS face")
-        drawn = faces.groupBy("outlet_id", "n_polygons").agg(*named(drawn="geo_union_agg(face)"))
+        faces = united.selectExpr("outlet_id", "explode(geo_faces(geom, NULL, NULL)) AS face")
+        drawn = faces.groupBy("outlet_id").agg(*named(drawn="geo_union_agg(face)"))
     else:
-        drawn = united.selectExpr("outlet_id", "n_polygons", f"geo_concave_hull(geom, {retry.hull_share}D) AS drawn")
-    fallback = drawn.join(hulls, "outlet_id").selectExpr(
+        drawn = united.selectExpr("outlet_id", f"geo_concave_hull(geom, {retry.hull_share}D) AS drawn")
+    fallback = hulls.join(drawn, "outlet_id", "left").selectExpr(
         "outlet_id",
         "n_polygons",
         "0D AS margin",
-        f"if(drawn IS NULL, 'hull', '{retry.last_resort}') AS method",
+        f"if(drawn IS NULL, 'convex_hull', '{retry.last_resort}') AS method",
         "coalesce(drawn, convex) AS geom",
     )
     return save(fallback).df
