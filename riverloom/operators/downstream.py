@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from riverloom.operators.divergences import choose_branches
 from riverloom.operators.network import Network
 from riverloom.operators.paths import FlowPaths, Level
-from riverloom.operators.skew import preceding, salted_join
+from riverloom.operators.skew import lookup, preceding, salted_join
 from riverloom.runtime import concurrently, named, save
 
+_PAIR = ["first_id", "second_id"]
+
 
 def walk_down(net: Network, requests: DataFrame, start: str = "outlet_id", steps: str = "extra_basins") -> DataFrame:
     """Add ``end_id``: where ``start`` is after ``steps`` steps. A null or negative count means none.
@@ -71,16 +74,69 @@ def incremental_basins(net: Network, owners: DataFrame, catchments: DataFrame) -
 
 
 def rejoin_points(net: Network) -> DataFrame:
-    """Find where the first two branches of each fork meet again, and which gets there sooner.
+    """Find where the first two branches of each fork meet again, and which gets there sooner."""
+    forks = net.branches.df.where("second_id IS NOT NULL").select("hydroid", *_PAIR)
+    return forks.join(meeting_points(FlowPaths(net.successors), forks), _PAIR, "left").selectExpr(
+        *forks.columns,
+        "meet_id AS rejoin_id",
+        "int(first_steps) AS first_steps",
+        "int(second_steps) AS second_steps",
+        "CASE first_steps <= second_steps WHEN true THEN first_id WHEN false THEN second_id END AS shorter_id",
+    )
 
-    The branch farther from the river's end is moved level with the other. Both then jump ahead,
-    by growing and then by shrinking strides, as far as they stay apart.
+
+def confluences(net: Network, pairs: DataFrame, lengths: DataFrame) -> DataFrame:
+    """Add ``meet_id, km_a, km_b, chosen_id`` to any rows with the segments ``comid_a`` and ``comid_b``.
+
+    The first three tell where the two paths meet and how far each runs to get there, by
+    ``lengths(comid, lengthkm)``; they are null if the paths never meet. ``chosen_id`` is the segment
+    that the look-ahead of a fork would pick. Each distinct pair is worked out once, and no path is listed.
     """
+    distinct = save(pairs.selectExpr("comid_a AS first_id", "comid_b AS second_id").dropna().distinct()).df
     paths = FlowPaths(net.successors)
-    forks = net.branches.df.where("second_id IS NOT NULL")
+    met, remaining, chosen = concurrently(
+        pairs.sparkSession,
+        lambda: save(meeting_points(paths, distinct)).df,
+        lambda: save(_distances_to_end(paths, lengths)),
+        lambda: save(choose_branches(distinct, net.successors)).df,
+    )
+    met = met.join(remaining.side("id AS meet_id", "km AS km_below"), "meet_id", "left")
+    for side, name in zip(("first", "second"), ("km_a", "km_b")):
+        found = met.join(remaining.side(f"id AS {side}_id", "steps", "km", "lap_km"), f"{side}_id", "left")
+        travelled = f"km - coalesce(km_below, 0) + if({side}_steps > steps, lap_km, 0)"
+        met = found.selectExpr(*met.columns, f"if({side}_steps = 0, 0, round({travelled}, 10)) AS {name}")
+    answers = chosen.join(met, _PAIR, "left").selectExpr(
+        "first_id AS comid_a", "second_id AS comid_b", "meet_id", "km_a", "km_b", "chosen_id"
+    )
+    return salted_join(pairs, answers, ["comid_a", "comid_b"], "left")
+
+
+def _distances_to_end(paths: FlowPaths, lengths: DataFrame) -> DataFrame:
+    """``id, steps, km, lap_km`` to the end of each path. A cycle, ``lap_km`` long, ends at its lowest id."""
+    steps = paths.successors.df.join(lengths.withColumnRenamed("comid", "next_id"), "next_id", "left")
+    steps = save(
+        steps.join(paths.cycle_nodes.side(where="id = cycle_id"), "id", "left").selectExpr(
+            "id", "next_id", "coalesce(lengthkm, 0) AS weight", "cycle_id"
+        )
+    )
+    opened = steps.df.selectExpr("id", "if(cycle_id IS NULL, next_id, NULL) AS next_id", "weight")
+    ends = save(FlowPaths(steps.narrowed(opened), jump_tables=False).ends.df.drop("cycle_id")).df
+    closing = steps.side("next_id AS id", "cycle_id", "weight AS closing", where="cycle_id IS NOT NULL")
+    laps = save(ends.join(closing, "id").selectExpr("cycle_id AS reached", "weight + closing AS lap_km"))
+    return lookup(ends, laps, "reached", "left").selectExpr("id", "steps", "weight AS km", "lap_km")
+
+
+def meeting_points(paths: FlowPaths, pairs: DataFrame) -> DataFrame:
+    """``first_id, second_id, meet_id, first_steps, second_steps`` for the distinct pairs whose paths meet.
+
+    The node farther from the river's end is moved level with the other. Both then jump ahead,
+    by growing and then by shrinking strides, as far as they stay apart.
+    """
     depths = save(_depths(paths))
     pairs = (
-        forks.join(depths.side("id AS first_id", "depth AS first_depth"), "first_id", "left")
+        pairs.select(*_PAIR)
+        .distinct()
+        .join(depths.side("id AS first_id", "depth AS first_depth"), "first_id", "left")
         .join(depths.side("id AS second_id", "depth AS second_depth"), "second_id", "left")
         .fillna(0, ["first_depth", "second_depth"])
         .selectExpr("*", "if(first_depth > second_depth, first_id, second_id) AS farther")
@@ -93,26 +149,20 @@ def rejoin_points(net: Network) -> DataFrame:
     )
     pairs = save(_while_apart(paths, save(level_pairs).df)).df
     # Branches that are still apart with steps remaining meet at the next one.
-    confluences = (
+    met = (
         pairs.where("one = other OR remaining > 0")
         .join(paths.steps.withColumnRenamed("id", "one"), "one", "left")
         .selectExpr("*", "if(one = other, remaining, remaining - 1) AS below")
         .selectExpr(
-            "hydroid",
-            "if(one = other, one, next_id) AS rejoin_id",
+            *_PAIR,
+            "if(one = other, one, next_id) AS meet_id",
             "first_depth - below AS first_steps",
             "second_depth - below AS second_steps",
         )
     )
     if paths.has_cycles:
-        confluences = confluences.union(_meet_on_cycles(paths, pairs.where("one <> other AND remaining = 0")))
-    return forks.join(confluences, "hydroid", "left").selectExpr(
-        *forks.columns,
-        "rejoin_id",
-        "int(first_steps) AS first_steps",
-        "int(second_steps) AS second_steps",
-        "CASE first_steps <= second_steps WHEN true THEN first_id WHEN false THEN second_id END AS shorter_id",
-    )
+        met = met.union(_meet_on_cycles(paths, pairs.where("one <> other AND remaining = 0")))
+    return met
 
 
 def _while_apart(paths: FlowPaths, pairs: DataFrame) -> DataFrame:
@@ -158,7 +208,7 @@ def _meet_on_cycles(paths: FlowPaths, pairs: DataFrame) -> DataFrame:
         .selectExpr("*", "pmod(other_place - one_place, count) AS forth", "count - forth AS back")
         .selectExpr("*", "forth < back OR (forth = back AND other < one) AS at_other")
         .selectExpr(
-            "hydroid",
+            *_PAIR,
             "if(at_other, other, one)",
             "first_depth + if(at_other, forth, 0)",
             "second_depth + if(at_other, 0, back)",

@@ -5,31 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from riverloom.operators.closure import cheapest_routes
+from riverloom.operators.downstream import meeting_points
 from riverloom.operators.features import link_rows
 from riverloom.operators.flowlines import distinct_flowlines, main_successors
 from riverloom.operators.network import Network
+from riverloom.operators.paths import FlowPaths
 from riverloom.operators.skew import salted_join
 from riverloom.operators.upstream_index import UpstreamIndex
 from riverloom.runtime import concurrently, named, save
 
+# Any two branches within one river system meet somewhere. Those of a braid do so within this many links.
+BRAID_STEPS = 10
 
-def repair_links(net: Network, flowlines: DataFrame, flow_attrs: DataFrame) -> DataFrame:
+
+def repair_links(
+    net: Network, flowlines: DataFrame, flow_attrs: DataFrame, tides: DataFrame | None = None
+) -> DataFrame:
     """``from_id, to_id, action, reason`` for every link of the network and every link it lacks.
 
     =======  ============  ====================================================================
     action   reason        meaning
     =======  ============  ====================================================================
     kept     main          the source's only sound link, or the chosen one of a doubtful fork
-    kept     braid         one of several branches that the publisher's junctions confirm
-    kept     tidal         a branch of a fork that ends the river or has no slope
+    kept     braid         one of several branches that junctions confirm, or that soon rejoin
+    kept     tidal         a branch between flowlines into water that the tide reaches
     kept     unverified    a branch between two flowlines that lack junction ids
     added    reconnected   the main successor of a segment that had no sound link
     removed  false_fork    a branch that nothing speaks for
     removed  misdirected   a segment's only link, contradicted by the junctions and replaced
     removed  circular      a self link, or a link that leads away from its loop's way out
     =======  ============  ====================================================================
+
+    ``tides(comid, is_tidal)`` tells where the tide reaches. A segment that it says nothing about
+    counts as tidal if it has no slope.
     """
-    weighed = save(_weigh_links(net, flowlines, flow_attrs)).df
+    tidal = flow_attrs.selectExpr("comid", "slope = 0 AS is_tidal")
+    if tides is not None:
+        flat = tidal.withColumnRenamed("is_tidal", "is_flat")
+        tidal = flat.join(tides, "comid", "full").selectExpr("comid", "coalesce(is_tidal, is_flat) AS is_tidal")
+    weighed = save(_weigh_links(net, flowlines, tidal)).df
     remaining = weighed.where("action <> 'removed'")
     circular = save(_circular_links(net, remaining, flow_attrs).selectExpr("from_id", "to_id", "true AS circles"))
     return (
@@ -52,7 +66,7 @@ def apply_repairs(flow_links: DataFrame, repairs: DataFrame) -> DataFrame:
     return link_rows(repairs.where("action = 'added'"), "waterline").unionByName(marked)
 
 
-def _weigh_links(net: Network, flowlines: DataFrame, flow_attrs: DataFrame) -> DataFrame:
+def _weigh_links(net: Network, flowlines: DataFrame, tidal: DataFrame) -> DataFrame:
     chosen, expected, junctions = concurrently(
         flowlines.sparkSession,
         lambda: net.successors,
@@ -64,37 +78,49 @@ def _weigh_links(net: Network, flowlines: DataFrame, flow_attrs: DataFrame) -> D
         .join(net.features.selectExpr("hydroid AS to_id", "ftype"), ["to_id", "ftype"], "left_semi")
         .selectExpr("from_id", "to_id")
     )
+    sides = net.links.join(chosen.side("id AS from_id", "next_id AS first_id"), "from_id").where("to_id <> first_id")
+    rejoining = (
+        meeting_points(FlowPaths(chosen), sides.selectExpr("first_id", "to_id AS second_id"))
+        .where(f"greatest(first_steps, second_steps) <= {BRAID_STEPS}")
+        .selectExpr("first_id AS chosen_id", "second_id AS to_id", "true AS rejoins")
+    )
     links = save(
         net.links.join(junctions.side("comid AS from_id", "vaa_tonode", "is_line"), "from_id", "left")
         .join(chosen.side("id AS from_id", "next_id AS chosen_id"), "from_id")
         .join(expected.side("from_id", "to_id AS expected_id"), "from_id", "left")
         .join(junctions.side("comid AS to_id", "vaa_fromnode", "is_line AS to_line"), "to_id", "left")
         .join(chosen.side("id AS to_id", "next_id AS onward_id"), "to_id", "left")
-        .join(flow_attrs.selectExpr("comid AS to_id", "slope"), "to_id", "left")
+        .join(tidal.withColumnRenamed("comid", "to_id"), "to_id", "left")
+        .join(rejoining, ["chosen_id", "to_id"], "left")
         .selectExpr(
             "to_id",
             "from_id",
             "delta",
             "vaa_tonode = vaa_fromnode AS confirmed",
             "to_id = chosen_id AS is_chosen",
-            "onward_id IS NULL OR slope = 0 AS is_tidal",
+            "coalesce(onward_id <> to_id, false) AS flows_on",
+            "rejoins AND (vaa_tonode = vaa_fromnode) IS NOT FALSE AS rejoins",
+            "is_tidal",
             "is_line AND to_line AS between_lines",
             "from_id <> to_id AND (vaa_tonode <> vaa_fromnode AND expected_id IS NOT NULL) IS NOT TRUE AS is_sound",
         )
     ).df
+    merit = "struct(confirmed IS TRUE, flows_on, is_chosen, ~delta, ~to_id, to_id)"
     sources = links.groupBy("from_id").agg(
         *named(
             n_targets="count_if(from_id <> to_id)",
             n_sound="count_if(is_sound)",
             n_confirmed="count_if(is_sound AND confirmed)",
-            best_id="max(if(is_sound, struct(confirmed IS TRUE, is_chosen, ~delta, ~to_id, to_id), NULL)).to_id",
+            n_rejoining="count_if(is_sound AND rejoins)",
+            best_id=f"max(if(is_sound, {merit}, NULL)).to_id",
         )
     )
     reason = """CASE WHEN from_id = to_id THEN 'circular'
                      WHEN NOT is_sound THEN if(n_targets > 1, 'false_fork', 'misdirected')
                      WHEN n_sound = 1 THEN 'main'
-                     WHEN is_tidal AND confirmed IS NOT FALSE THEN 'tidal'
+                     WHEN is_tidal AND between_lines AND confirmed IS NOT FALSE THEN 'tidal'
                      WHEN confirmed AND n_confirmed > 1 THEN 'braid'
+                     WHEN rejoins OR is_chosen AND n_rejoining > 0 THEN 'braid'
                      WHEN to_id = best_id THEN 'main'
                      WHEN confirmed IS NULL AND between_lines THEN 'unverified'
                      ELSE 'false_fork' END"""

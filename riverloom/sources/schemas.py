@@ -37,6 +37,7 @@ SCHEMAS = {
         vaa_lengthkm double, vaa_fcode int, vaa_rtndiv int, vaa_outdiv int, vaa_diveffect int,
         vaa_vpuin int, vaa_vpuout int, vaa_travtime double, vaa_pathtime double,
         vaa_areasqkm double, comid_1 bigint, ftype string""",
+    "flowline_tides": "comid bigint, is_tidal boolean",
     "basin_shapes": "comid bigint, wkt string",
     "variable_defs": "varid bigint, varkey string, varname string",
     "feature_props": _PROPERTY,
