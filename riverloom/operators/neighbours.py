@@ -1,8 +1,9 @@
-"""Exact nearest neighbours among vectors, without comparing all pairs.
+"""Nearest neighbours among vectors, without comparing all pairs.
 
 Vectors are partitioned into cells around pivots (Lu, Shen, Chen and Ooi, 2012). A first look at
 some rows of its own cell bounds the distance to a vector's neighbours. It then visits only the cells
-whose dividing plane lies within that bound. Cells and their visitors are both split to a fixed size.
+whose dividing plane lies within that bound, or a fixed number of the nearest of them. Cells and their
+visitors are both split to a fixed size.
 """
 
 from __future__ import annotations
@@ -22,16 +23,22 @@ from riverloom.runtime import named, save
 # The kernels travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_PIVOTS = 4096
 BLOCK_ROWS = 1024
 
 _ROUNDING = 1e-12
 
 
-def nearest_neighbours(vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """``id, place, neighbour_id, distance``: the ``k`` nearest other rows of ``vectors(id, vector)``."""
+def nearest_neighbours(
+    vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS, probes: int | None = None
+) -> DataFrame:
+    """``id, place, neighbour_id, distance``: the ``k`` nearest other rows of ``vectors(id, vector)``.
+
+    The search is exact unless ``probes`` limits the cells that a vector visits. Distances always are.
+    """
+    if probes is not None and probes <= k:
+        raise ValueError("probes must exceed k, so that every vector meets enough others")
     given = save(vectors.selectExpr("id", "vector"))
-    drawn = given.df.orderBy(F.xxhash64("id")).take(min(math.isqrt(given.rows) // 2 + 1, MAX_PIVOTS))
+    drawn = given.df.orderBy(F.xxhash64("id")).take(math.isqrt(given.rows) + 1)
     pivots = np.unique([row.vector for row in drawn], axis=0)
 
     @F.pandas_udf("int")
@@ -42,12 +49,12 @@ def nearest_neighbours(vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS)
     # Among equal vectors, k + 1 are enough to give anyone k neighbours.
     copies = homed.selectExpr("*", "row_number() OVER (PARTITION BY vector ORDER BY id) AS copy")
     hosts = copies.where(f"copy <= {k + 1}").selectExpr("cell AS host_cell", "id AS host_id", "vector AS host_vector")
-    found = _search(save(_visits(homed, pivots, k, block_rows)).df, hosts, k, block_rows)
+    found = _search(save(_visits(homed, pivots, k, block_rows, probes)).df, hosts, k, block_rows)
     ranked = found.selectExpr("*", "row_number() OVER (PARTITION BY id ORDER BY distance, neighbour_id) AS place")
     return ranked.where(f"place <= {k}").selectExpr("id", "place", "neighbour_id", "distance")
 
 
-def _visits(homed: DataFrame, pivots: np.ndarray, k: int, block_rows: int) -> DataFrame:
+def _visits(homed: DataFrame, pivots: np.ndarray, k: int, block_rows: int, probes: int | None) -> DataFrame:
     """``id, vector, cell`` for every cell that may hold one of the vector's neighbours."""
 
     def cells_in_range(block: pd.DataFrame) -> pd.DataFrame:
@@ -58,7 +65,8 @@ def _visits(homed: DataFrame, pivots: np.ndarray, k: int, block_rows: int) -> Da
         squares = _squared_distances(vectors, pivots)
         lead = squares - squares[np.arange(len(block)), home][:, None] - _ROUNDING
         apart = np.sqrt(_squared_distances(pivots[home], pivots) + _ROUNDING)
-        return block.assign(cell=[np.flatnonzero(row) for row in lead <= 2 * apart * bound[:, None]])
+        in_range = lead <= 2 * apart * bound[:, None]
+        return block.assign(cell=[cells[row[cells]][:probes] for row, cells in zip(in_range, squares.argsort(axis=1))])
 
     def by_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

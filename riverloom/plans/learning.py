@@ -48,8 +48,11 @@ def cluster_land_cover(spark: SparkSession, data_dir: str, out_dir: str | None =
     return members
 
 
-def similar_basins(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Match each requested basin with those most like it in land cover, to borrow gauge records."""
+def similar_basins(spark: SparkSession, data_dir: str, count: int = 5, probes: int = 8) -> DataFrame:
+    """Match each requested basin with those most like it in land cover, to borrow gauge records.
+
+    Each basin is compared with those in at most `probes` nearby cells, which may miss a few true matches.
+    """
     tables = Tables(spark, data_dir)
     totals = land_use.basin_totals(inputs.requested_basins(tables), tables["catchments"], tables["land_cover"])
     areas = [f"coalesce({name}, 0)" for name in NLCD_COLUMNS]
@@ -58,4 +61,5 @@ def similar_basins(spark: SparkSession, data_dir: str, count: int = 5) -> DataFr
         .where(f"total > 0 AND {is_finite('total')}")
         .selectExpr("outlet_id AS id", "transform(areas, area -> area / total) AS vector")
     )
-    return nearest_neighbours(profiles, count).toDF("outlet_id", "place", "similar_id", "distance")
+    similar = nearest_neighbours(profiles, count, probes=max(probes, count + 1))
+    return similar.toDF("outlet_id", "place", "similar_id", "distance")
