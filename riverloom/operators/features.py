@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from riverloom.functions import geometry
 from riverloom.operators.flowlines import distinct_flowlines, flowline_links
 from riverloom.operators.network import distinct_links, live_links
-from riverloom.operators.skew import with_new_ids
+from riverloom.operators.skew import salted_join, with_new_ids
 from riverloom.runtime import named, save
 from riverloom.sources.schemas import as_rows_of
 
+_NAMING = ("feature_name", "ftype")
+
 
 def select_features(
     features: DataFrame, ids: DataFrame | None = None, ftypes: Sequence[str] = (), bundle: str | None = None
@@ -91,17 +93,15 @@ def new_segment_links(flowlines: DataFrame, flow_links: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Upsert:
-    """What :func:`upsert_features` decided, and the tables that carry it out."""
+    """What :func:`upsert_features` decided, and the rows that carry it out."""
 
     outcomes: DataFrame
     new_features: DataFrame
     new_creations: DataFrame
-    feature_geoms: DataFrame
+    changed_geoms: DataFrame
 
 
-def upsert_features(
-    features: DataFrame, feature_geoms: DataFrame, changes: DataFrame, creations: DataFrame, highest_id: int
-) -> Upsert:
+def upsert_features(features: DataFrame, changes: DataFrame, creations: DataFrame, highest_id: int) -> Upsert:
     """Apply ``changes(request_id, requested_at, hydroid, feature_name, ftype, wkt, ...)``.
 
     A change without ``hydroid`` creates a watershed with an id above ``highest_id``, unless
@@ -109,37 +109,38 @@ def upsert_features(
     replaces the geometry, where the latest non-null ``wkt`` wins. An unknown id changes nothing.
 
     The outcomes are the changes with ``outcome`` ('created', 'updated' or 'unknown'), the saved
-    feature's ``saved_id, feature_name, ftype, bundle``, and ``shape_saved``.
+    feature's ``saved_id, feature_name, ftype, bundle``, and ``shape_saved``. All of that is decided on
+    ids alone, and the outlines are attached last.
     """
-    creating = changes.where("hydroid IS NULL")
+    asked = changes.selectExpr("request_id", "requested_at", "hydroid", *_NAMING, "wkt IS NOT NULL AS has_shape")
+    creating = asked.where("hydroid IS NULL")
     first_time = creating.selectExpr("request_id").join(creations, "request_id", "left_anti")
     new_creations = with_new_ids(first_time, "request_id", "saved_id", highest_id)
     created = creating.join(creations.unionByName(new_creations), "request_id").selectExpr(
         "*", "'watershed' AS bundle", "'created' AS outcome"
     )
-    known = features.selectExpr("hydroid", "hydroid AS saved_id", "feature_name", "ftype", "bundle")
-    changed = (
-        changes.where("hydroid IS NOT NULL")
-        .drop("feature_name", "ftype")
-        .join(known, "hydroid", "left")
-        .selectExpr("*", "if(saved_id IS NULL, 'unknown', 'updated') AS outcome")
+    known = features.selectExpr("hydroid", "hydroid AS saved_id", *_NAMING, "bundle")
+    changed = salted_join(asked.where("hydroid IS NOT NULL").drop(*_NAMING), known, "hydroid", "left").selectExpr(
+        "*", "if(saved_id IS NULL, 'unknown', 'updated') AS outcome"
     )
-    decided = save(created.unionByName(changed)).df
-    latest = save(
-        decided.where("saved_id IS NOT NULL AND wkt IS NOT NULL")
+    decided = save(created.unionByName(changed))
+    latest = (
+        decided.df.where("saved_id IS NOT NULL AND has_shape")
         .groupBy("saved_id")
         .agg(*named(request_id="max(struct(requested_at, request_id)).request_id", shape_saved="true"))
     )
-    outcomes = decided.join(latest.side("request_id", "shape_saved"), "request_id", "left").fillna(False, "shape_saved")
-
-    is_replaced = F.expr("entity_id = saved_id AND entity_type = 'feature'")
-    kept_geoms = feature_geoms.join(latest.side("saved_id"), is_replaced, "left_anti")
-    new = decided.where("outcome = 'created'").join(creations, "request_id", "left_anti")
+    outcomes = (
+        changes.drop(*_NAMING)
+        .join(decided.side("request_id", "outcome", "saved_id", *_NAMING, "bundle"), "request_id")
+        .join(decided.narrowed(latest).side("request_id", "shape_saved"), "request_id", "left")
+        .fillna(False, "shape_saved")
+    )
+    new = decided.df.where("outcome = 'created'").join(creations, "request_id", "left_anti")
     return Upsert(
         outcomes=outcomes,
         new_features=as_rows_of(
             "features", new, hydroid="saved_id", feature_name="feature_name", ftype="ftype", bundle="bundle"
         ),
         new_creations=new.selectExpr("request_id", "saved_id"),
-        feature_geoms=kept_geoms.unionByName(geometry_rows(outcomes.where("shape_saved"), "saved_id")),
+        changed_geoms=geometry_rows(outcomes.where("shape_saved"), "saved_id"),
     )

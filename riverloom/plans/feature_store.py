@@ -10,8 +10,8 @@ from riverloom.functions import geometry
 from riverloom.operators import features, network
 from riverloom.operators.basins import trace_basins
 from riverloom.operators.dissolve import dissolve
-from riverloom.operators.skew import salted_join
-from riverloom.operators.spatial import Layer
+from riverloom.operators.skew import free_ids_above, salted_join
+from riverloom.operators.spatial import in_grid_order
 from riverloom.plans import inputs
 from riverloom.runtime import concurrently, named, save, spread
 from riverloom.sources.delimited import csv_reader, write_csv
@@ -21,13 +21,19 @@ from riverloom.sources.tables import Tables
 
 _CHANGE = ("requested_at", "hydroid", "feature_name", "ftype")
 
+# Numbering goes on from the highest id below this, so that a stray huge id leaves room.
+_ID_CEILING = 2**62
 
-def ingest_flowline_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+
+def ingest_flowline_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, line_breaks: bool | None = None
+) -> DataFrame:
     """Type and check the publisher's flowline CSV files in `data_dir`, and report on every flowline.
 
-    Writes the sound rows as ``typed_flowlines`` and the others as ``quarantined_flowlines``.
+    Writes the sound rows as ``typed_flowlines`` and the others as ``quarantined_flowlines``. Files are
+    split among tasks unless values hold `line_breaks`, which by default a quick scan finds out.
     """
-    rows = save(read_flowlines(spark, data_dir)).df
+    rows = save(read_flowlines(spark, data_dir, line_breaks)).df
     Tables(spark, data_dir, out_dir).commit(
         replace={
             "typed_flowlines": rows.where("problem IS NULL").drop("problem", "raw"),
@@ -90,24 +96,30 @@ def load_network(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return loaded.join(targets, "hydroid", "left").selectExpr(*loaded.columns, "coalesce(ordered, array()) AS targets")
 
 
-def prepare_geometries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate every stored geometry and give the sound ones a bounding box.
+def prepare_geometries(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, table: str = "feature_geoms"
+) -> DataFrame:
+    """Validate every geometry of a table and lay the sound ones out for spatial joins.
 
-    Writes ``prepared_geometries``, which also holds each shape as two-dimensional WKB.
+    `table` is 'feature_geoms', 'catchments' or 'requests', of which the 'locate' points are taken.
+    Writes ``prepared_geometries``, ``prepared_catchments`` or ``prepared_points``: two-dimensional WKB
+    and bounding boxes in grid order. While the table stays unchanged, jobs on the output folder read
+    its polygons from there and parse no text.
     """
     tables = Tables(spark, data_dir, out_dir)
-    raw = spread(tables["feature_geoms"].selectExpr("entity_type", "entity_id", "wkt"))
-    return tables.publish("prepared_geometries", geometry.prepare_geometries(raw)).drop("geom")
+    name, made_from = inputs.PREPARED[table], tables.state(table)
+    if table == "requests":
+        prepared = geometry.prepare_geometries(tables.requests("locate", "lon", "lat"), lon_lat=("lon", "lat"))
+    else:
+        keys = ("entity_type", "entity_id") if table == "feature_geoms" else ("comid", "areasqkm")
+        prepared = geometry.prepare_geometries(spread(tables[table].select(*keys, "wkt")))
+    tables.commit(replace={name: in_grid_order(save(prepared).df)}, made_from=made_from)
+    return tables[name].drop("geom", "area", "lon", "lat")
 
 
 def prepare_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn the coordinates of 'locate' requests into checked point geometry.
-
-    Writes ``prepared_points``, with the columns that :func:`prepare_geometries` gives to WKT.
-    """
-    tables = Tables(spark, data_dir, out_dir)
-    points = geometry.prepare_geometries(tables.requests("locate", "lon", "lat"), lon_lat=("lon", "lat"))
-    return tables.publish("prepared_points", points.drop("lon", "lat")).drop("geom")
+    """Turn the coordinates of 'locate' requests into checked point geometry, as `prepare_geometries` does."""
+    return prepare_geometries(spark, data_dir, out_dir, table="requests")
 
 
 def export_geometries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -178,9 +190,7 @@ def compact_table(spark: SparkSession, data_dir: str, table: str, out_dir: str |
 
 def _merge(tables: Tables, requests: DataFrame) -> DataFrame:
     basins = trace_basins(inputs.network(tables), requests)
-    members = basins.segments.df.selectExpr("segment_id AS hydroid")
-    shapes = features.with_geometry(members, tables["feature_geoms"], "inner").toDF("segment_id", "wkt")
-    outlines = dissolve(basins, Layer.of_polygons(shapes)).join(basins.sizes(), "outlet_id")
+    outlines = dissolve(basins, inputs.member_features(tables, basins)).join(basins.sizes(), "outlet_id")
     changes = salted_join(requests, outlines, "outlet_id", "left").selectExpr(
         "request_id",
         "requested_at",
@@ -203,20 +213,19 @@ def _save_changes(tables: Tables, changes: DataFrame) -> DataFrame:
         creations = tables["created_features"]
     else:
         creations = tables.spark.range(0).selectExpr("id AS request_id", "id AS saved_id").limit(0)
-    saved, highest_id = concurrently(tables.spark, lambda: save(changes), lambda: _highest_id(tables))
-    upsert = features.upsert_features(tables["features"], tables["feature_geoms"], saved.df, creations, highest_id)
+    saved = save(changes)
+    upsert = features.upsert_features(tables["features"], saved.df, creations, _free_ids(tables, saved.rows))
     tables.commit(
-        replace={"feature_geoms": upsert.feature_geoms},
+        upsert={"feature_geoms": (upsert.changed_geoms, ["entity_id", "entity_type"])},
         append={"features": upsert.new_features, "created_features": upsert.new_creations},
     )
     return upsert.outcomes
 
 
-def _highest_id(tables: Tables) -> int:
-    """The highest id in any table, so that a new feature inherits no dangling link or request."""
-    used = [
-        tables[name].selectExpr(f"greatest(0L, {', '.join(columns)}) AS id")
-        for name, columns in ID_COLUMNS.items()
-        if name in tables
-    ]
-    return reduce(DataFrame.union, used).selectExpr("coalesce(max(id), 0)").first()[0]
+def _free_ids(tables: Tables, count: int) -> int:
+    """Where new ids start: above the features' own, and clear of any that a dangling link or request names."""
+    numbered = tables["features"].where(f"hydroid < {_ID_CEILING}L")
+    highest = numbered.selectExpr("greatest(max(hydroid), 0)").first()[0]
+    present = {name: tables[name] for name in ID_COLUMNS if name in tables}
+    used = (table.selectExpr(f"{column} AS id") for name, table in present.items() for column in ID_COLUMNS[name])
+    return free_ids_above(reduce(DataFrame.union, used), highest, count)

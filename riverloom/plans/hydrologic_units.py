@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riverloom.functions.units import AREA_FACTORS
 from riverloom.operators import features, hierarchy, land_use, network, properties
+from riverloom.operators.spatial import Layer
 from riverloom.operators.zones import catchment_shares
 from riverloom.plans import inputs
 from riverloom.runtime import concurrently, named, save
@@ -65,10 +66,15 @@ def _new_flags(tables: Tables, headwaters: DataFrame) -> DataFrame:
 
 
 def _catchments_and_units(tables: Tables, levels: Sequence[str]) -> list:
+    units = features.select_features(tables["features"], ftypes=levels).select("hydroid", "ftype")
+
+    def of_units(rows: DataFrame) -> DataFrame:
+        return units.join(rows.where("entity_type = 'feature'").withColumnRenamed("entity_id", "hydroid"), "hydroid")
+
     return concurrently(
         tables.spark,
         lambda: inputs.catchment_layer(tables),
-        lambda: hierarchy.unit_layer(tables["features"], tables["feature_geoms"], levels),
+        lambda: Layer.of_tiles(inputs.usable_polygons(tables, "feature_geoms", of_units).drop("entity_type")),
     )
 
 

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
+from riverloom.functions import geometry
+from riverloom.operators import features
 from riverloom.operators.basins import Basins, trace_basins
 from riverloom.operators.downstream import walk_down
 from riverloom.operators.network import Network
 from riverloom.operators.spatial import Layer, locate_points
-from riverloom.runtime import concurrently, save
+from riverloom.runtime import concurrently, save, spread
 from riverloom.sources.tables import Tables
 
+# Where the parsed geometry of each table is kept.
+PREPARED = {"feature_geoms": "prepared_geometries", "catchments": "prepared_catchments", "requests": "prepared_points"}
+
 
 def network(tables: Tables) -> Network:
     return Network(tables["features"], tables["flow_links"])
@@ -21,9 +28,39 @@ def requested_basins(tables: Tables) -> Basins:
     return trace_basins(network(tables), tables.outlets("basin"))
 
 
-def catchment_layer(tables: Tables, id_column: str = "comid") -> Layer:
-    """The usable catchment polygons, with ``areasqkm`` and their id under the given name."""
-    return Layer.of_polygons(tables["catchments"].withColumnRenamed("comid", id_column))
+def usable_polygons(tables: Tables, table: str, chosen: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
+    """The usable polygons among the ``chosen`` rows of a table. No other row is parsed, and none if it is prepared."""
+    if tables.is_current(PREPARED[table], table):
+        geometry.register(tables.spark)
+        prepared = tables[PREPARED[table]].where(geometry.IS_USABLE).drop("status", "geom_type", "srid")
+        return spread(chosen(prepared))
+    return geometry.usable_polygons(spread(chosen(tables[table]))).drop("geom_type", "n_points")
+
+
+def catchment_layer(tables: Tables) -> Layer:
+    """The usable catchment polygons, with ``comid`` and ``areasqkm``."""
+    return Layer(usable_polygons(tables, "catchments"))
+
+
+def member_catchments(tables: Tables, basins: Basins) -> Layer:
+    """The usable catchment polygons of the basins' members, by ``segment_id``."""
+    return Layer(usable_polygons(tables, "catchments", lambda rows: basins.among(rows, "comid")))
+
+
+def member_features(tables: Tables, basins: Basins) -> Layer:
+    """The usable polygons of the basins' members themselves, by ``segment_id``."""
+
+    def own(rows: DataFrame) -> DataFrame:
+        return basins.among(rows.where("entity_type = 'feature'").drop("entity_type"), "entity_id")
+
+    return Layer(usable_polygons(tables, "feature_geoms", own))
+
+
+def located_sites(tables: Tables) -> DataFrame:
+    """``hydroid, lon, lat, comid`` for the sites whose point lies in a catchment."""
+    sites = features.with_geometry(features.select_features(tables["features"], bundle="site"), tables["feature_geoms"])
+    points = geometry.parse(sites).where("geom_type = 'POINT'").selectExpr("hydroid", "xmin AS lon", "ymin AS lat")
+    return save(locate_points(save(points).df, catchment_layer(tables)).where("comid IS NOT NULL")).df
 
 
 def point_outlets(tables: Tables, net: Network) -> DataFrame:

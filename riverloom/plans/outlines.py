@@ -17,28 +17,33 @@ from riverloom.sources.schemas import HUC12
 from riverloom.sources.tables import Tables
 
 
-def _basins_and_catchments(tables: Tables) -> list:
-    return concurrently(
-        tables.spark, lambda: inputs.requested_basins(tables), lambda: inputs.catchment_layer(tables, "segment_id")
-    )
+def _basins_and_catchments(tables: Tables) -> tuple[Basins, Layer]:
+    basins = inputs.requested_basins(tables)
+    return basins, inputs.member_catchments(tables, basins)
 
 
-def dissolve_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
+def dissolve_catchments(spark: SparkSession, data_dir: str, max_margin: float = Retry.max_margin) -> DataFrame:
     """Merge the catchments of each requested basin into a single outline."""
     basins, catchments = _basins_and_catchments(Tables(spark, data_dir))
-    return dissolve.dissolve(basins, catchments, Retry(last_resort="faces")).drop("margin", "method")
+    retry = Retry(max_margin=max_margin, last_resort="faces")
+    return dissolve.dissolve(basins, catchments, retry).drop("margin", "method")
 
 
-def dissolve_features(spark: SparkSession, data_dir: str, ftype: str = HUC12) -> DataFrame:
+def dissolve_features(
+    spark: SparkSession,
+    data_dir: str,
+    ftype: str = HUC12,
+    max_margin: float = Retry.max_margin,
+    hull_share: float = Retry.hull_share,
+) -> DataFrame:
     """Outline every river system by merging all the units above each unit that ends a river."""
     tables = Tables(spark, data_dir)
     units = features.select_features(tables["features"], ftypes=[ftype])
     net = Network(units, tables["flow_links"])
     draining = net.links.where("from_id <> to_id").selectExpr("from_id AS outlet_id").distinct()
     mouths = units.selectExpr("hydroid AS outlet_id").join(draining, "outlet_id", "left_anti")
-    shapes = features.with_geometry(units, tables["feature_geoms"], "inner").selectExpr("hydroid AS segment_id", "wkt")
-    basins, layer = concurrently(spark, lambda: trace_basins(net, mouths), lambda: Layer.of_polygons(shapes))
-    return dissolve.dissolve(basins, layer).drop("margin", "method")
+    basins, retry = trace_basins(net, mouths), Retry(max_margin=max_margin, hull_share=hull_share)
+    return dissolve.dissolve(basins, inputs.member_features(tables, basins), retry).drop("margin", "method")
 
 
 def dissolve_with_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,12 +53,13 @@ def dissolve_with_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     and ``method`` tell which attempt gave a valid outline.
     """
     tables = Tables(spark, data_dir)
-    readable = geometry.parse(spread(tables["catchments"])).where(geometry.IS_POLYGON)
+    basins = inputs.requested_basins(tables)
+    readable = geometry.parse(spread(basins.among(tables["catchments"], "comid"))).where(geometry.IS_POLYGON)
     mended = geometry.describe(
-        readable.selectExpr("comid AS segment_id", "status = 'invalid' AS is_repaired", "geom"),
+        readable.selectExpr("segment_id", "status = 'invalid' AS is_repaired", "geom"),
         "if(is_repaired, geo_repair(geom), geom)",
     )
-    basins, layer = concurrently(spark, lambda: inputs.requested_basins(tables), lambda: Layer(mended))
+    layer = Layer(mended)
     repairs = basins.totals(layer.df.where("is_repaired"), n_repaired=("sum", "1L"))
     return (
         dissolve.dissolve(basins, layer, Retry(last_resort="faces"))
@@ -124,9 +130,9 @@ def _outlines_from_store(tables: Tables, basins: Basins, retry: Retry) -> DataFr
     )
 
 
-def basin_concave_hull(spark: SparkSession, data_dir: str) -> DataFrame:
+def basin_concave_hull(spark: SparkSession, data_dir: str, hull_share: float = Retry.hull_share) -> DataFrame:
     """Wrap each requested basin in one simple piece that still follows its larger bays."""
-    return dissolve.concave_hulls(*_basins_and_catchments(Tables(spark, data_dir)))
+    return dissolve.concave_hulls(*_basins_and_catchments(Tables(spark, data_dir)), hull_share)
 
 
 def basin_polygonize(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -135,11 +141,8 @@ def basin_polygonize(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Invalid rings take part too. Writes ``basin_faces``, one WKT polygon per outlet and face.
     """
     tables = Tables(spark, data_dir, out_dir)
-    basins, cells = concurrently(
-        spark,
-        lambda: inputs.requested_basins(tables),
-        lambda: faces.border_cells(tables["catchments"].selectExpr("comid AS segment_id", "wkt")),
-    )
+    basins = inputs.requested_basins(tables)
+    cells = faces.border_cells(basins.among(tables["catchments"], "comid"))
     written = tables.publish("basin_faces", faces.basin_faces(basins, cells))
     measured = written.groupBy("outlet_id").agg(*named(n_faces="count(1)", area="sum(area)", largest_area="max(area)"))
     return basins.outlets.join(measured, "outlet_id", "left").fillna(0, "n_faces")

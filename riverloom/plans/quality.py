@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riverloom.operators import audits, hierarchy, repair, spatial
 from riverloom.operators.basins import trace_basins
 from riverloom.plans import inputs
-from riverloom.runtime import concurrently, save
+from riverloom.runtime import save
 from riverloom.sources.tables import Tables
 
 
@@ -40,19 +40,17 @@ def audit_stored_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlay each stored outline with its basin as traced today, to see which need a refresh."""
     tables = Tables(spark, data_dir)
     store = tables["basin_shapes"]
-    basins, catchments = concurrently(
-        spark,
-        lambda: trace_basins(inputs.network(tables), store.selectExpr("comid AS outlet_id")),
-        lambda: inputs.catchment_layer(tables, "segment_id"),
-    )
-    return audits.audit_stored_shapes(basins, catchments, store)
+    basins = trace_basins(inputs.network(tables), store.selectExpr("comid AS outlet_id"))
+    return audits.audit_stored_shapes(basins, inputs.member_catchments(tables, basins), store)
 
 
 def repair_flow_network(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Drop false forks, break loops and reconnect loose segments, with a reason for every link.
 
     Writes the next ``flow_links``, in which dropped links are marked deleted, and ``link_repairs``.
+    Tidal forks are told by ``flowline_tides``, where the folder has that table.
     """
     tables = Tables(spark, data_dir, out_dir)
-    repairs = save(repair.repair_links(inputs.network(tables), tables["flowlines"], tables["flow_attrs"])).df
+    tides = tables["flowline_tides"] if "flowline_tides" in tables else None
+    repairs = save(repair.repair_links(inputs.network(tables), tables["flowlines"], tables["flow_attrs"], tides)).df
     return tables.publish("link_repairs", repairs, flow_links=repair.apply_repairs(tables["flow_links"], repairs))

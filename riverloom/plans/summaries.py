@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riverloom.functions import geometry, units
-from riverloom.operators import channels, features, land_use, properties
+from riverloom.functions import units
+from riverloom.operators import channels, land_use, properties
 from riverloom.operators.basins import trace_basins
 from riverloom.operators.skew import salted_join
-from riverloom.operators.spatial import locate_points
 from riverloom.plans import inputs
-from riverloom.runtime import concurrently, save
+from riverloom.runtime import concurrently
 from riverloom.sources.tables import Tables
 
 
@@ -58,13 +57,7 @@ def point_basin_report(spark: SparkSession, data_dir: str, out_dir: str | None =
 def basin_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the sites in each requested basin and add up the water they may withdraw."""
     tables = Tables(spark, data_dir)
-    sites = features.with_geometry(features.select_features(tables["features"], bundle="site"), tables["feature_geoms"])
-    points = geometry.parse(sites).where("geom_type = 'POINT'").selectExpr("hydroid", "xmin AS lon", "ymin AS lat")
-    basins, located = concurrently(
-        spark,
-        lambda: inputs.requested_basins(tables),
-        lambda: save(locate_points(save(points).df, inputs.catchment_layer(tables)).where("comid IS NOT NULL")).df,
-    )
+    basins, located = concurrently(spark, lambda: inputs.requested_basins(tables), lambda: inputs.located_sites(tables))
     permits = properties.latest_values(tables["feature_props"], tables["variable_defs"], properties.WITHDRAWAL)
     drawn = located.join(permits, "hydroid", "left").selectExpr("comid AS segment_id", "propvalue")
     totals = basins.totals(drawn, n_sites=("sum", "1L"), withdrawal_mgd=("sum", "propvalue"))

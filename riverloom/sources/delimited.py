@@ -18,6 +18,12 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(**_DIALECT).csv(path)
 
 
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Tell whether any quoted value runs on over a line's end, which leaves that line an odd number of quotes."""
+    lines = spark.read.text(path, lineSep="\n")
+    return not lines.where("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""").isEmpty()
+
+
 def csv_reader(spark: SparkSession, schema: str, line_breaks: bool = True) -> DataFrameReader:
     """A reader that takes columns by position, whatever the header calls them.
 
