@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from riverloom.plans import (
+    confluences,
     feature_store,
     hydrologic_units,
     learning,
@@ -17,6 +18,7 @@ from riverloom.plans import (
     overlays,
     quality,
     routing,
+    segment_lists,
     stored_outlines,
     summaries,
     traversal,
@@ -26,9 +28,11 @@ from riverloom.streaming import jobs as streams
 
 _MODULES = (
     traversal,
+    confluences,
     routing,
     lookups,
     summaries,
+    segment_lists,
     overlays,
     outlines,
     stored_outlines,
@@ -46,6 +50,14 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
 }
 
+# How an argument of each annotated type is written. Lists have commas between their numbers.
+_PARSERS = {
+    "int": int,
+    "float": float,
+    "bool": lambda text: bool(("false", "true").index(text.lower())),
+    "Sequence[int]": lambda text: [int(number) for number in text.split(",")],
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, whose arguments are the job function's own."""
@@ -55,7 +67,7 @@ def build_parser() -> argparse.ArgumentParser:
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            kind = {"int": int, "float": float}.get(parameter.annotation.removesuffix(" | None"), str)
+            kind = _PARSERS.get(parameter.annotation.removesuffix(" | None"), str)
             if parameter.default is parameter.empty:
                 command.add_argument(parameter.name, type=kind)
             else:

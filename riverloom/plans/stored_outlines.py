@@ -9,6 +9,7 @@ from riverloom.operators import features, shape_store
 from riverloom.operators.basins import trace_basins
 from riverloom.operators.dissolve import dissolve_with_stored
 from riverloom.operators.network import Network
+from riverloom.operators.spatial import locate_points
 from riverloom.plans import inputs
 from riverloom.runtime import concurrently, save
 from riverloom.sources.tables import Tables
@@ -30,6 +31,22 @@ def has_basin_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     return shape_store.has_basin_shape(tables["basin_shapes"], tables.outlets("basin"))
 
 
+def replay_outline_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which stored outline each 'info' and 'locate' request was served, and which edit later withdrew it.
+
+    The log is replayed in order of time, with 'store', 'delete' and 'refresh' requests changing the
+    store. That finds the users who hold an outline that has since been corrected.
+    """
+    tables = Tables(spark, data_dir)
+    moment = ("request_id", "requested_at")
+    asked = tables["requests"].where("kind IN ('store', 'delete')").select("request_id", *shape_store.EDIT_ARGUMENTS)
+    edits = shape_store.check_edits(asked.distinct()).where("problem IS NULL").select(*moment, "comid", "action")
+    refreshes = tables.requests("refresh", "requested_at", "outlet_id", "'overwrite'").where("outlet_id IS NOT NULL")
+    located = locate_points(tables.requests("locate", "requested_at", "lon", "lat"), inputs.catchment_layer(tables))
+    lookups = located.select(*moment, "comid").union(tables.requests("info", "requested_at", "outlet_id"))
+    return shape_store.replay_lookups(tables["basin_shapes"], edits.union(refreshes), lookups)
+
+
 def store_basin_shapes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the outlines of 'store' requests; an existing one yields only to `do_overwrite`.
 
