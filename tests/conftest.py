@@ -1,5 +1,6 @@
 import os
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -43,6 +44,8 @@ def jts(spark):
 
 @pytest.fixture(scope="session")
 def sample_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -68,6 +71,21 @@ def without_broadcasts(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def checkpoints(spark, monkeypatch):
+    """The plan and the rows of every table that is checkpointed during the test."""
+    frame, seen = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def recording(table):
+        written = checkpoint(table)
+        seen.append(SimpleNamespace(plan=table._jdf.queryExecution().sparkPlan().toString(), rows=written.count()))
+        return written
+
+    monkeypatch.setattr(frame, "checkpoint", recording)
+    return seen
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Keep small shuffles from being merged into one partition."""

@@ -4,6 +4,7 @@ Each public method without arguments is named after a job and returns the expect
 to the columns whose values are fixed.
 """
 
+import itertools
 import math
 import re
 from collections import Counter, defaultdict
@@ -237,15 +238,59 @@ class BruteForce:
             nearest = None if least is None else min(comid for comid, gap in gaps.items() if gap - least <= 1e-12)
             yield dict(request_id=row.request_id, comid=nearest, distance=least)
 
+    def _sites(self):
+        for hydroid, feature in sorted(self.features.items()):
+            point = self.jts.of_type(self.geoms.get(hydroid), "Point") if feature.bundle == "site" else None
+            if point and point.getGeometryType() == "Point":
+                spot = point.getX(), point.getY()
+                yield hydroid, spot, self.locate(*spot)
+
+    def site_pair_confluences(self):
+        def km(path, end):
+            return sum(self.lines[n].lengthkm or 0.0 for n in list(path)[1 : path[end] + 1] if n in self.lines) + 0.0
+
+        for (a, spot_a, comid_a), (b, spot_b, comid_b) in itertools.combinations(self._sites(), 2):
+            if None not in (comid_a, comid_b) and math.dist(spot_a, spot_b) <= 0.05:
+                one, other = self.net.path(comid_a), self.net.path(comid_b)
+                meet = min(one.keys() & other.keys(), key=lambda node: (one[node] + other[node], node), default=None)
+                km_a, km_b = (None, None) if meet is None else (km(one, meet), km(other, meet))
+                pair = dict(site_a=a, site_b=b, comid_a=comid_a, comid_b=comid_b)
+                yield pair | dict(meet_id=meet, km_a=km_a, km_b=km_b, chosen_id=self.net.winner(comid_a, comid_b))
+
+    def segment_list_report(self):
+        def drainage(comid):
+            area = getattr(self.attrs.get(comid), "cumdrainag", None)
+            return -math.inf if area is None else area
+
+        lists = defaultdict(list)
+        for comid, line in sorted(self.lines.items()):
+            if re.fullmatch("[0-9]{14}", line.reachcode or ""):
+                lists[line.reachcode[:8]].append(comid)
+        for list_id, members in lists.items():
+            outlet = max(members, key=drainage)
+            channel = [c for c in members if c in self.attrs and self.lines[c].gnis_id == self.lines[outlet].gnis_id]
+            length = total((self.lines[c].lengthkm,) for c in channel)
+            rise = total((self.lines[c].lengthkm, self.attrs[c].slope) for c in channel)
+            outline = self._dissolved(outlet, self.catchment_texts(members))
+            yield dict(
+                list_id=list_id,
+                n_members=len(members),
+                **{name: outline[name] for name in ("outlet_id", "n_polygons", "area")},
+                **self.land_use(dict.fromkeys(members, 1), SQMI),
+                n_segments=len(channel),
+                c_slope=rise / length if rise is not None and length else None,
+                drainage_area=max({drainage(c) for c in channel} - {-math.inf}, default=None),
+                reachlen=length,
+                length_slope_sum=rise,
+            )
+
     def basin_withdrawals(self):
         varids = {row.varid for row in self.rows["variable_defs"] if row.varkey == "withdrawal_mgd"}
         entered = sorted(self.rows["feature_props"], key=lambda row: row.pid)
         permits = {p.featureid: p.propvalue for p in entered if p.varid in varids and p.entity_type == "feature"}
         drawn = defaultdict(list)
-        for hydroid, feature in self.features.items():
-            point = self.jts.of_type(self.geoms.get(hydroid), "Point") if feature.bundle == "site" else None
-            if point and point.getGeometryType() == "Point":
-                drawn[self.locate(point.getX(), point.getY())].append(permits.get(hydroid) or 0.0)
+        for hydroid, _, comid in self._sites():
+            drawn[comid].append(permits.get(hydroid) or 0.0)
         for outlet in self.outlets():
             amounts = [amount for member in self.net.upstream(outlet) for amount in drawn[member]]
             yield dict(outlet_id=outlet, n_sites=len(amounts), withdrawal_mgd=sum(amounts, 0.0))
@@ -383,6 +428,20 @@ class BruteForce:
                     store[row.outlet_id] = row.request_id, row.wkt
         return [dict(comid=comid, request_id=by, area=self.jts.area(wkt)) for comid, (by, wkt) in store.items()]
 
+    def replay_outline_lookups(self):
+        store = {comid: dict(has_shape=True, stored_by=None, withdrawn_by=None) for comid in self.store}
+        absent, served = dict(has_shape=False, stored_by=None, withdrawn_by=None), []
+        for row in self.requests("info", "locate", "store", "delete", "refresh"):
+            comid = self.locate(row.lon, row.lat) if row.kind == "locate" else row.outlet_id
+            is_taken = row.kind == "store" and self.jts.usable(row.wkt) and (row.do_overwrite or comid not in store)
+            if row.kind in ("info", "locate"):
+                served.append((dict(request_id=row.request_id, comid=comid), store.get(comid, absent)))
+            elif comid is not None and (is_taken or row.kind != "store"):
+                store.pop(comid, {})["withdrawn_by"] = row.request_id
+                if row.kind != "delete":
+                    store[comid] = dict(has_shape=True, stored_by=row.request_id, withdrawn_by=None)
+        return [lookup | version for lookup, version in served]
+
     def store_basin_shapes(self):
         return self._replay("store")
 

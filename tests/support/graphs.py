@@ -57,6 +57,14 @@ class Graph:
             return None, None, None, None
         return meeting, one[meeting], other[meeting], first if one[meeting] <= other[meeting] else second
 
+    def winner(self, first, second):
+        """The one of any two nodes that the look-ahead picks."""
+        ones, others = ([self.walk(node, step) for step in range(4)] for node in (first, second))
+        for step in (1, 2, 3):
+            if others[step] in ones[:step] or ones[step] in others[:step]:
+                return first if others[step] in ones[:step] else second
+        return first
+
     def forks(self):
         return [node for node, targets in self.down.items() if len(targets) > 1]
 

@@ -63,6 +63,7 @@ GROWN = (
     "delineate_basins",
     "refresh_basin_shapes",
     "add_merged_features",
+    "segment_list_report",
 )
 
 

@@ -51,6 +51,17 @@ def test_permanence_is_ranked_well_on_held_out_rows(spark, sample_dir, tmp_path)
     assert PipelineModel.load(*tables.paths("permanence_model")).stages
 
 
+def test_held_out_permanence_labels_do_not_affect_the_scores(spark, odd_world):
+    tables = Tables(spark, odd_world)
+    flipped = "if(comid % 5 = 0 AND fcode IN (46003, 46006), 46003 + 46006 - fcode, fcode) AS fcode"
+    first, second = (
+        models.classify_flow_permanence(lines, tables["flow_attrs"], tables["land_cover"]).scored
+        for lines in (tables["flowlines"], tables["flowlines"].selectExpr("* EXCEPT (fcode)", flipped))
+    )
+    assert tuples_of(first, "comid", "is_perennial") != tuples_of(second, "comid", "is_perennial")
+    assert_same_rows(rows_of(first), rows_of(second.drop("is_perennial")))
+
+
 def test_one_class_of_training_streams_is_enough(spark):
     lines = frame(spark, "flowlines", [{"comid": 1, "fcode": 46003}, {"comid": 2, "fcode": 46000}])
     fitted = models.classify_flow_permanence(lines, frame(spark, "flow_attrs", []), frame(spark, "land_cover", []))
@@ -85,6 +96,15 @@ def test_neighbours_are_exact_with_small_blocks_and_many_copies(spark, n_rows):
     assert_same_rows(rows_of(nearest_neighbours(given, 5, block_rows=40)), expected)
 
 
+def test_a_bounded_probe_finds_nine_in_ten_neighbours_in_linear_space(spark, checkpoints):
+    vectors = np.random.default_rng(3).dirichlet(np.full(21, 0.15), 3000)
+    given = spark.createDataFrame(list(enumerate(vectors.tolist())), "id bigint, vector array<double>")
+    fifth = [np.sort(np.linalg.norm(vectors - vector, axis=1))[5] for vector in vectors]
+    found = rows_of(nearest_neighbours(given, 5, probes=8))
+    assert len(found) == 5 * 3000 and np.mean([row["distance"] <= fifth[row["id"]] + 1e-9 for row in found]) > 0.95
+    assert max(table.rows for table in checkpoints) <= 8 * 3000
+
+
 def test_simplifying_removes_a_quarter_of_all_points(spark, sample_dir):
     share = outlines.simplify_outlines(spark, sample_dir).selectExpr("sum(n_points_after) / sum(n_points_before)")
     assert share.first()[0] <= 0.75

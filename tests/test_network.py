@@ -62,6 +62,31 @@ def test_a_long_chain_of_forks_is_settled_from_the_bottom_up(spark):
     assert settled == [(fork, *graph.choice(fork)) for fork in range(2, 60)]
 
 
+def test_a_thousand_chained_forks_take_few_passes(spark, checkpoints):
+    ids = random.Random(1).sample(range(10_000), 1002)
+    pairs = [(ids[node], ids[node - step]) for node in range(2, 1002) for step in (1, 2)] + [(ids[1], ids[0])]
+    pairs += [(-node, -node + step) for node in range(3, 40) for step in (1, 2)] + [(-2, -1), (-1, -3)]
+    graph = Graph(pairs)
+    settled = tuples_of(network_of(spark, pairs).divergences, "hydroid", "chosen_id", "decided_in")
+    assert settled == [(fork, *graph.choice(fork)) for fork in sorted(graph.forks())]
+    assert len(checkpoints) < 20
+
+
+def test_an_unbroken_braid_is_traced_in_linear_space(spark, checkpoints):
+    pairs = [(node, node - step) for node in range(2, 4000) for step in (1, 2)] + [(1, 0), (2000, 2007)]
+    members = basins.upstream_segments(network_of(spark, pairs), outlets_of(spark, 0, 2004))
+    assert tuples_of(members) == members_by_search(Graph(pairs), [0, 2004])
+    assert max(table.rows for table in checkpoints) < 5 * len(pairs)
+
+
+def test_side_links_that_never_rejoin_are_indexed_in_linear_space(spark, checkpoints):
+    rivers = [(sign * node, sign * (node - 1)) for sign in (1, -1) for node in range(2, 1001)]
+    net = network_of(spark, rivers + [(node, -node) for node in range(2, 1001)])
+    sizes = dict(tuples_of(connectivity.basin_sizes(net)))
+    assert all(sizes[-node] == 2 * sizes[node] == 2 * (1001 - node) for node in range(2, 1001))
+    assert max(table.rows for table in checkpoints) < 3 * len(sizes)
+
+
 def test_verified_tributaries_follow_the_chosen_branch(spark):
     net, outlets = network_of(spark, FORKS["even braid"][0]), outlets_of(spark, 2, 3)
     assert tuples_of(network.next_up(net, outlets)) == [(2, 9), (3, 9)]
@@ -83,7 +108,8 @@ def test_a_stored_segment_is_listed_but_not_passed(spark):
 
 def test_a_basin_ends_at_depth_5000(spark):
     pairs = [(node + 1, node) for node in range(5200)] + [(20, 10)]
-    traced = basins.trace_basins(network_of(spark, pairs), outlets_of(spark, 0, 150, 4000))
+    with pytest.warns(basins.DepthLimitWarning):
+        traced = basins.trace_basins(network_of(spark, pairs), outlets_of(spark, 0, 150, 4000))
     assert tuples_of(traced.members()) == members_by_search(Graph(pairs), [0, 150, 4000])
     assert tuples_of(traced.sizes()) == [(0, 5010), (150, 5001), (4000, 1201)]
     deepest = basins.upstream_tree(traced).where("depth = 5000")

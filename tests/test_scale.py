@@ -25,8 +25,8 @@ def plan_of(df):
         (quality.audit_segment_tables, "geo_parse"),
     ],
 )
-def test_geometry_is_joined_by_key_and_evaluated_once(spark, odd_world, job, exact_test):
-    plan = plan_of(job(spark, odd_world))
+def test_geometry_is_joined_by_key_and_evaluated_once(spark, odd_world, checkpoints, job, exact_test):
+    plan = plan_of(job(spark, odd_world)) + "".join(table.plan for table in checkpoints)
     assert plan.count(exact_test) == 1
     assert not any(slow in plan for slow in ("CartesianProduct", "NestedLoop", "EvalPython"))
 
@@ -65,6 +65,15 @@ def test_a_salted_join_spreads_hot_keys_and_equals_the_plain_one(spark, without_
     assert len({partition for key, partition in placed.collect() if key == 7}) > 4
 
 
+@pytest.mark.parametrize(("lefts", "rights"), [(1, 3000), (3000, 1), (60, 50)])
+def test_a_tiled_join_spreads_a_key_that_either_side_crowds(spark, without_broadcasts, many_partitions, lefts, rights):
+    left = spark.range(lefts + 5).selectExpr("id", f"if(id < {lefts}, 7, NULL) AS key")
+    right = spark.range(rights + 5).selectExpr("id AS other_id", f"if(id < {rights}, 7, -id) AS key")
+    joined = skew.tiled_join(left, right, "key", pairs_per_task=100)
+    assert tuples_of(joined) == tuples_of(left.join(right, "key"), *joined.columns)
+    assert joined.selectExpr("spark_partition_id()").distinct().count() > 4
+
+
 def test_running_aggregates_carry_across_ranges(spark, many_partitions):
     rows = spark.range(200).selectExpr("id", "id % 2 AS odd")
     running = skew.preceding(rows, ["odd"], ["id"], total=("sum", "id"), peak=("max", "id % 150"))
