@@ -61,7 +61,8 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 # Weight of the uniform distribution that is mixed in, so that an unseen n-gram is not impossible.
 _SMOOTHING = 0.01
 
-_CHUNK_BYTES_PER_LANGUAGE = 32 << 20
+# Bytes of text times languages that are scored at once.
+_CHUNK_BUDGET = 16 << 20
 
 _SPAN_FIELDS = ["start", "end", "lang"]
 DETECTION = "struct<lang: string, score: double, spans: array<struct<start: long, end: long, lang: string>>>"
@@ -244,7 +245,7 @@ def detect(spark: SparkSession, model: LanguageModel, text: Column | str, switch
     with score 0, and so is every text if the model has learned no language.
     """
     shared = share(spark, model)
-    chunk_bytes = _CHUNK_BYTES_PER_LANGUAGE // max(len(model.languages), 4)
+    chunk_bytes = _CHUNK_BUDGET // max(len(model.languages), 4)
 
     @F.arrow_udf(DETECTION)
     def detect_language(texts: pa.Array) -> pa.Array:
@@ -260,7 +261,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return texts.select("doc_id", detect(docs.sparkSession, model, "text").alias("found")).select("doc_id", "found.*")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
     """The rows in which one known language holds at least ``min_score`` of the letters, with all their columns."""
     found = detect(docs.sparkSession, model, "text")
     return spread(docs).where((found["lang"] != UNDETERMINED) & (found["score"] >= min_score))
