@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from riverloom.operators.basin_sums import basin_sums
 from riverloom.operators.basins import Basins
+from riverloom.operators.network import Network
 from riverloom.runtime import named
 from riverloom.sources.schemas import NLCD_COLUMNS
 
@@ -26,9 +28,17 @@ def class_areas(catchments: DataFrame, land_cover: DataFrame) -> DataFrame:
 
 def basin_totals(basins: Basins, catchments: DataFrame, land_cover: DataFrame) -> DataFrame:
     """Land-cover sums in square kilometres by ``outlet_id``, to be finished by :func:`report`."""
-    covered = catchments.selectExpr("comid", "areasqkm").join(land_cover, "comid")
     sums = {name: ("sum", term) for name, term in _terms("areasqkm").items()}
-    return basins.totals(covered.withColumnRenamed("comid", "segment_id"), **sums)
+    return basins.totals(_covered(catchments, land_cover), **sums)
+
+
+def outlet_totals(net: Network, outlets: DataFrame, catchments: DataFrame, land_cover: DataFrame) -> DataFrame:
+    """The same sums for distinct ``outlets`` whose basins are not needed for anything else."""
+    return basin_sums(net, outlets, _covered(catchments, land_cover), **_terms("areasqkm"))
+
+
+def _covered(catchments: DataFrame, land_cover: DataFrame) -> DataFrame:
+    return catchments.select("comid", "areasqkm").join(land_cover, "comid").withColumnRenamed("comid", "segment_id")
 
 
 def overlap_totals(overlaps: DataFrame, key: str, land_cover: DataFrame) -> DataFrame:

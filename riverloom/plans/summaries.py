@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riverloom.functions import units
 from riverloom.operators import channels, land_use, properties
+from riverloom.operators.basin_sums import basin_sums
 from riverloom.operators.basins import trace_basins
 from riverloom.operators.skew import salted_join
 from riverloom.plans import inputs
-from riverloom.runtime import concurrently
+from riverloom.runtime import named
 from riverloom.sources.tables import Tables
 
 
 def basin_land_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each 'basin' request with the area of every land-cover class above its outlet."""
     tables = Tables(spark, data_dir)
-    totals = land_use.basin_totals(inputs.requested_basins(tables), tables["catchments"], tables["land_cover"])
+    net, outlets = inputs.network(tables), tables.outlets("basin")
+    totals = land_use.outlet_totals(net, outlets, tables["catchments"], tables["land_cover"])
     answered = salted_join(tables.requests("basin", "outlet_id", "area_units"), totals, "outlet_id", "left")
     return land_use.report(answered, units.factor("area_units", units.AREA_FACTORS, "sqmi"), "request_id")
 
@@ -57,11 +59,12 @@ def point_basin_report(spark: SparkSession, data_dir: str, out_dir: str | None =
 def basin_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the sites in each requested basin and add up the water they may withdraw."""
     tables = Tables(spark, data_dir)
-    basins, located = concurrently(spark, lambda: inputs.requested_basins(tables), lambda: inputs.located_sites(tables))
+    outlets, located = tables.outlets("basin"), inputs.located_sites(tables)
     permits = properties.latest_values(tables["feature_props"], tables["variable_defs"], properties.WITHDRAWAL)
     drawn = located.join(permits, "hydroid", "left").selectExpr("comid AS segment_id", "propvalue")
-    totals = basins.totals(drawn, n_sites=("sum", "1L"), withdrawal_mgd=("sum", "propvalue"))
-    return basins.outlets.join(totals, "outlet_id", "left").selectExpr(
+    per_segment = drawn.groupBy("segment_id").agg(*named(sites="count(1)", permitted="sum(propvalue)"))
+    totals = basin_sums(inputs.network(tables), outlets, per_segment, n_sites="sites", withdrawal_mgd="permitted")
+    return outlets.join(totals, "outlet_id", "left").selectExpr(
         "outlet_id", "coalesce(n_sites, 0) AS n_sites", "coalesce(withdrawal_mgd, 0) AS withdrawal_mgd"
     )
 

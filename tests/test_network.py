@@ -6,7 +6,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from riverloom.operators import basins, connectivity, downstream, network
+from riverloom.operators import basin_sums, basins, connectivity, downstream, network
 from riverloom.operators.divergences import choose_branches
 from riverloom.operators.paths import FlowPaths
 from riverloom.operators.upstream_index import UpstreamIndex
@@ -116,6 +116,25 @@ def test_a_basin_ends_at_depth_5000(spark):
     assert tuples_of(deepest) == [(0, 5009, 5008, 5000, []), (150, 5150, 5149, 5000, [])]
 
 
+def test_sums_from_the_index_equal_those_of_traced_basins(spark, monkeypatch):
+    monkeypatch.setattr(basin_sums, "TRACED_OUTLETS", 0)
+    pairs = braided_rivers(seed=1, size=300)
+    graph, outlets = Graph(pairs), sorted({source for source, _ in pairs} | {-999})
+    values = {node: node % 5 or None for node in outlets[::2]}
+    segments = spark.createDataFrame(list(values.items()), "segment_id long, value long")
+    sums = basin_sums.basin_sums(network_of(spark, pairs), outlets_of(spark, *outlets), segments, 40, total="value")
+    expected = {outlet: sum(values.get(n) or 0 for n in graph.upstream(outlet, max_depth=40)) for outlet in outlets}
+    assert dict(tuples_of(sums.dropna())) == {outlet: total for outlet, total in expected.items() if total}
+
+
+def test_sums_for_every_outlet_along_a_river_take_linear_space(spark, monkeypatch, checkpoints):
+    monkeypatch.setattr(basin_sums, "TRACED_OUTLETS", 1000)
+    net, nodes = network_of(spark, [(node, node - 1) for node in range(1, 3000)]), spark.range(3000)
+    sums = basin_sums.basin_sums(net, nodes.toDF("outlet_id"), nodes.toDF("segment_id"), members="1L")
+    assert tuples_of(sums) == [(node, 3000 - node) for node in range(3000)]
+    assert max(table.rows for table in checkpoints) <= 3000
+
+
 def test_isolated_and_self_fed_units_are_no_headwaters(spark):
     tables = network_tables([(3, 2), (3, 1), (2, 1), (5, 5)], bundle="watershed")
     units = frame(spark, "features", tables["features"] + [{"hydroid": 7, "ftype": "river", "bundle": "watershed"}])
