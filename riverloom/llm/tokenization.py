@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import cached_property
-from itertools import batched, compress, islice
 from pathlib import Path
 
 import numpy as np
@@ -15,28 +14,31 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from riverloom.llm.sharing import share
-from riverloom.llm.words import Words, offsets_of, ranges, text_chunks, utf8
+from riverloom.llm.words import Words, binary_array, binary_parts, offsets_of, ranges, text_chunks, utf8
 from riverloom.runtime import spread
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 1_500_000
 _WORDS_PER_CALL = 256
-_SEPARATOR = b" ~ "
 
-# A made-up text that any tokenizer encodes differently from its words if white space matters to it.
-_PROBE = " It's  a\tprobe,\n\nof 12 words: naïve é ́ ΟΔΟΣ 東京 (x) 's \r\n end. "
+# Common Latin, Greek and Cyrillic letters, which stay letters when they are normalized or lower-cased.
+_LETTER = "[A-Za-zÀ-ÖØ-öø-įı-ſΑ-ΡΣ-ωЀ-џ]"
+
+# A made-up text on which the shortcut for words goes wrong if white space, case or context matter to a tokenizer.
+_PROBE = " It's  a\tProbe,\n\nof 12 WORDS: naïve... e\u0301 \u0301 ΟΔΟΣ 東京. (x), 's \r\n end. "
 
 
 class Encoder:
     """A ``tokenizers`` definition that encodes each distinct word only once, where that changes nothing.
 
-    That is so for tokenizers that split at white space and drop it. Any other gets whole texts.
+    That is so for tokenizers that drop white space, ignore case and part letters from punctuation.
+    Any other gets whole texts.
     """
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._cache: dict[bytes, bytes] = {}
+        self._words = self._word_ids = pa.array([], pa.large_binary())
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -46,41 +48,78 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        """For each id, whether its token carries the tokenizer's mark for the end of a word."""
+        mark, ids = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        return np.isin(np.arange(max(ids.values()) + 1), [ids[token] for token in ids if mark and token.endswith(mark)])
+
     @cached_property
     def by_word(self) -> bool:
-        probe = _PROBE.encode()
-        return np.array_equal(self._ids(probe), np.concatenate([self._ids(word) for word in probe.split()]))
+        return np.array_equal(self._ids(_PROBE.encode()), self._encode_by_word(pa.array([_PROBE]))[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and the offsets at which the texts start and end."""
-        if not self.by_word:
-            encoded = [self._ids(text) for text in utf8(texts)]
-            return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
-        if len(self._cache) > _CACHED_WORDS:
-            # Frequent words were met first, so the older half is the one worth keeping.
-            self._cache = dict(islice(self._cache.items(), _CACHED_WORDS // 2))
+        if self.by_word:
+            return self._encode_by_word(texts)
+        ids, sizes = self._encode_each(utf8(texts))
+        return ids, offsets_of(sizes)
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words(texts)
-        known = pa.array(list(map(self._cache.get, words.vocabulary)), pa.large_binary())
-        unseen = list(compress(words.vocabulary, known.is_null().to_numpy(zero_copy_only=False).tolist()))
-        learned = [ids for some in batched(unseen, _WORDS_PER_CALL) for ids in self._encode_words(some)]
-        self._cache.update(zip(unseen, learned))
-        by_word = pc.replace_with_mask(known, known.is_null(), pa.array(learned, pa.large_binary()))
-        _, offsets, data = by_word.take(words.ids).buffers()
-        bounds = np.frombuffer(offsets, np.int64)[words.bounds] // ID_TYPE.itemsize
-        return np.frombuffer(data, ID_TYPE, bounds[-1]), bounds
+        halves = _stems_and_stops(words.distinct).dictionary_encode()
+        offsets, data = binary_parts(self._recall(halves.dictionary).take(halves.indices))
+        offsets, data = binary_parts(binary_array(offsets[::2].copy(), data).take(words.ids))
+        return data.view(ID_TYPE), offsets[words.bounds] // ID_TYPE.itemsize
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, from a bounded cache that takes in those it lacks."""
+        if len(self._words) > _CACHED_WORDS:
+            # Frequent words were met first, so the older half is the one worth keeping.
+            self._words, self._word_ids = self._words[: _CACHED_WORDS // 2], self._word_ids[: _CACHED_WORDS // 2]
+        matches, places = pc.index_in(self._words, words), np.full(len(words), -1)
+        places[matches.drop_null()] = pc.indices_nonzero(matches.is_valid())
+        is_letters = _is_letters(words)
+        for together in (True, False):
+            if len(unseen := np.flatnonzero((places < 0) & (is_letters == together))):
+                places[unseen] = len(self._words) + np.arange(len(unseen))
+                self._learn(words.take(unseen), together)
+        return self._word_ids.take(places)
+
+    def _learn(self, words: pa.Array, together: bool) -> None:
+        encode, listed = self._encode_together if together else self._encode_each, utf8(words)
+        calls = (encode(listed[at : at + _WORDS_PER_CALL]) for at in range(0, len(listed), _WORDS_PER_CALL))
+        ids, sizes = map(np.concatenate, zip(*calls))
+        self._words = pa.concat_arrays([self._words, words])
+        self._word_ids = pa.concat_arrays([self._word_ids, binary_array(offsets_of(sizes) * ID_TYPE.itemsize, ids)])
+
+    def _encode_together(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words of letters in one call, if the tokens show one end for each."""
+        ids = self._ids(b" ".join(words))
+        ends = np.flatnonzero(self._ends_word[ids])
+        return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else self._encode_each(words)
+
+    def _encode_each(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [self._ids(text) for text in texts]
+        return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
 
     def _ids(self, text: bytes) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE)
 
-    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
-        """Encode many words in one call, with a rare word after each that shows where its ids end."""
-        ids, separator = self._ids(_SEPARATOR.join([*words, b""])), self._ids(_SEPARATOR)
-        ends = np.flatnonzero(np.isin(ids, separator)) * ID_TYPE.itemsize
-        if len(separator) != 1 or len(ends) != len(words):
-            return [self._ids(word).tobytes() for word in words]
-        packed = ids.tobytes()
-        return [packed[start:end] for start, end in zip([0, *(ends + ID_TYPE.itemsize).tolist()], ends.tolist())]
+
+def _is_letters(words: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(words.view(pa.large_string()), f"^{_LETTER}+$").to_numpy(zero_copy_only=False)
+
+
+def _stems_and_stops(words: pa.Array) -> pa.Array:
+    """Two entries per word: its letters with A-Z folded and any closing stops, or else all of it and nothing."""
+    offsets, data = binary_parts(words)
+    stems = pc.ascii_rtrim(words.view(pa.large_string()), ".,;:!?")
+    is_letters = _is_letters(stems)
+    cuts = np.where(is_letters, offsets[:-1] + pc.binary_length(stems).to_numpy(), offsets[1:])
+    capitals = np.repeat(is_letters, np.diff(offsets)) & (data >= ord("A")) & (data <= ord("Z"))
+    return binary_array(np.insert(offsets, np.arange(1, len(offsets)), cuts), data + capitals * np.uint8(0x20))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -107,14 +146,13 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id:
             counts = -(-sizes // max_tokens)
             owners, numbers = np.repeat(np.arange(len(sizes)), counts), ranges(np.zeros_like(counts), counts)
             lengths = np.minimum(sizes[owners] - numbers * max_tokens, max_tokens)
-            buffers = [None, pa.py_buffer(offsets_of(lengths) * ID_TYPE.itemsize), pa.py_buffer(ids)]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(owners),
                     "piece": numbers.astype(np.int32),
                     "start": numbers * max_tokens,
                     "length": lengths,
-                    "ids": pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary()),
+                    "ids": binary_array(offsets_of(lengths) * ID_TYPE.itemsize, ids).cast(pa.binary()),
                 }
             )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -31,7 +32,7 @@ def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def utf8(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """The bytes of each text; null counts as empty."""
-    return [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
+    return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()
 
 
 def offsets_of(sizes: np.ndarray | list[int]) -> np.ndarray:
@@ -45,10 +46,22 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
 
 
+def binary_array(offsets: np.ndarray, data: np.ndarray) -> pa.Array:
+    """The stretches of ``data`` between consecutive byte ``offsets``, without a copy."""
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def binary_parts(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Undo :func:`binary_array`."""
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(values) + 1)
+    return offsets, np.frombuffer(data, np.uint8, offsets[-1])
+
+
 class Words:
     """The words of some texts, split at ASCII white space.
 
-    ``ids`` points into ``vocabulary`` for every word, and text ``i`` owns ``ids[bounds[i]:bounds[i + 1]]``.
+    ``ids`` points into ``distinct`` for every word, and text ``i`` owns ``ids[bounds[i]:bounds[i + 1]]``.
     """
 
     def __init__(self, texts: pa.Array | pa.ChunkedArray):
@@ -58,12 +71,16 @@ class Words:
         solid = (self._bytes != 0x20) & ((self._bytes < 0x09) | (self._bytes > 0x0D))
         edges = np.flatnonzero(solid[1:] != solid[:-1]) + 1
         self._starts, self._ends = edges[::2], edges[1::2]
-        buffers = [None, pa.py_buffer(offsets_of(self._ends - self._starts)), pa.py_buffer(self._bytes[solid])]
-        words = pa.Array.from_buffers(pa.large_binary(), len(self._starts), buffers).dictionary_encode()
+        words = binary_array(offsets_of(self._ends - self._starts), self._bytes[solid]).dictionary_encode()
         self.ids: np.ndarray = words.indices.to_numpy()
-        self.vocabulary: list[bytes] = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self.distinct: pa.Array = words.dictionary
         self.bounds: np.ndarray = np.searchsorted(self._starts, self._text_starts)
 
+    @cached_property
+    def vocabulary(self) -> list[bytes]:
+        """The distinct words as Python objects."""
+        return utf8(self.distinct)
+
     def text_of(self, positions: np.ndarray) -> np.ndarray:
         """The text that each of these words belongs to."""
         return np.searchsorted(self.bounds, positions, side="right") - 1
