@@ -2,47 +2,53 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 
 from riverloom.operators.basins import MAX_DEPTH, trace_basins
 from riverloom.operators.network import Network
 from riverloom.operators.upstream_index import UpstreamIndex
-from riverloom.runtime import save
+from riverloom.runtime import named, save
 
 # Tracing pairs each outlet with the patches above it. Up to this many outlets, that is cheaper than an index.
 TRACED_OUTLETS = 5_000
 
 
-def basin_sums(
-    net: Network, outlets: DataFrame, segments: DataFrame, max_depth: int = MAX_DEPTH, **terms: str
-) -> DataFrame:
-    """``outlet_id`` and the sum of each ``name="SQL term"`` over the ``segments(segment_id, ...)`` in its basin.
+class BasinSums:
+    """Sums each ``name="SQL term"`` over the rows of ``segments(segment_id, ...)``, one per id, in a basin.
 
-    ``outlets`` and ``segments`` have each id once. A sum without any term is null, and an outlet may
-    then have no row. Both plans give the same sums: the index knows no depth limit, so the basins
-    that may reach it are traced.
+    A first call for few outlets traces their basins. Many outlets, or later calls, are answered from an
+    index of the network that is built once. Both give the same sums: the index knows no depth limit,
+    so the basins that may reach it are traced all the same.
     """
 
-    def traced(some: DataFrame) -> DataFrame:
-        sums = {name: ("sum", term) for name, term in terms.items()}
-        return trace_basins(net, some, max_depth=max_depth).totals(segments, **sums)
-
-    asked = save(outlets.where("outlet_id IS NOT NULL").select("outlet_id"))
-    if asked.rows <= TRACED_OUTLETS:
-        return traced(asked.df)
-
-    values = segments.selectExpr("segment_id AS id", *(f"{term} AS {name}" for name, term in terms.items()))
-    ids = net.features.selectExpr("hydroid AS id").union(asked.df).distinct()
-    nodes = ids.join(values, "id", "left").selectExpr(
-        "id",
-        *(f"coalesce({name}, 0) AS {name}" for name in terms),
-        *(f"bigint({name} IS NOT NULL) AS known_{name}" for name in terms),
-    )
-    index = UpstreamIndex(save(nodes).df, net.links)
-    too_deep = f"least(depth_bound, size - 1) > {max_depth}"
-    totals = index.joint_totals(asked.df.selectExpr("outlet_id", "outlet_id AS id"), "outlet_id")
-    indexed = save(totals, deep=f"count_if({too_deep})")
-    sums = indexed.df.where(f"NOT {too_deep}").selectExpr(
-        "outlet_id", *(f"if(known_{name} > 0, {name}, NULL) AS {name}" for name in terms)
-    )
-    return sums.unionByName(traced(indexed.df.where(too_deep))) if indexed.metrics["deep"] else sums
+    def __init__(self, net: Network, segments: DataFrame, max_depth: int = MAX_DEPTH, **terms: str):
+        self._net, self._segments, self._max_depth, self._terms = net, segments, max_depth, terms
+        self._calls = 0
+
+    def of(self, outlets: DataFrame) -> DataFrame:
+        """The sums by distinct ``outlet_id``. One without any term is null, and its outlet may have no row."""
+        asked = save(outlets.where("outlet_id IS NOT NULL").select("outlet_id"))
+        self._calls += 1
+        if self._calls == 1 and asked.rows <= TRACED_OUTLETS:
+            return self._traced(asked.df)
+        too_deep = f"least(depth_bound, size - 1) > {self._max_depth}"
+        totals = self._index.joint_totals(asked.df.selectExpr("outlet_id", "outlet_id AS id"), "outlet_id")
+        indexed = save(totals, deep=f"count_if({too_deep})")
+        sums = indexed.df.where(f"NOT {too_deep}").selectExpr(
+            "outlet_id", *(f"if(known_{name} > 0, {name}, NULL) AS {name}" for name in self._terms)
+        )
+        return sums.unionByName(self._traced(indexed.df.where(too_deep))) if indexed.metrics["deep"] else sums
+
+    def _traced(self, outlets: DataFrame) -> DataFrame:
+        sums = {name: ("sum", term) for name, term in self._terms.items()}
+        return trace_basins(self._net, outlets, max_depth=self._max_depth).totals(self._segments, **sums)
+
+    @cached_property
+    def _index(self) -> UpstreamIndex:
+        values = self._segments.select(*named(id="segment_id", **self._terms))
+        nodes = self._net.features.selectExpr("hydroid AS id").join(values, "id", "full")
+        measures = (f"coalesce({name}, 0) AS {name}" for name in self._terms)
+        counts = (f"bigint({name} IS NOT NULL) AS known_{name}" for name in self._terms)
+        return UpstreamIndex(save(nodes.selectExpr("id", *measures, *counts)).df, self._net.links)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from riverloom.operators.basin_sums import basin_sums
+from riverloom.operators.basin_sums import BasinSums
 from riverloom.operators.basins import Basins
 from riverloom.operators.network import Network
 from riverloom.runtime import named
@@ -34,7 +34,7 @@ def basin_totals(basins: Basins, catchments: DataFrame, land_cover: DataFrame) -
 
 def outlet_totals(net: Network, outlets: DataFrame, catchments: DataFrame, land_cover: DataFrame) -> DataFrame:
     """The same sums for distinct ``outlets`` whose basins are not needed for anything else."""
-    return basin_sums(net, outlets, _covered(catchments, land_cover), **_terms("areasqkm"))
+    return BasinSums(net, _covered(catchments, land_cover), **_terms("areasqkm")).of(outlets)
 
 
 def _covered(catchments: DataFrame, land_cover: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riverloom.functions import units
 from riverloom.operators import channels, land_use, properties
-from riverloom.operators.basin_sums import basin_sums
+from riverloom.operators.basin_sums import BasinSums
 from riverloom.operators.basins import trace_basins
 from riverloom.operators.skew import salted_join
 from riverloom.plans import inputs
@@ -63,7 +63,7 @@ def basin_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
     permits = properties.latest_values(tables["feature_props"], tables["variable_defs"], properties.WITHDRAWAL)
     drawn = located.join(permits, "hydroid", "left").selectExpr("comid AS segment_id", "propvalue")
     per_segment = drawn.groupBy("segment_id").agg(*named(sites="count(1)", permitted="sum(propvalue)"))
-    totals = basin_sums(inputs.network(tables), outlets, per_segment, n_sites="sites", withdrawal_mgd="permitted")
+    totals = BasinSums(inputs.network(tables), per_segment, n_sites="sites", withdrawal_mgd="permitted").of(outlets)
     return outlets.join(totals, "outlet_id", "left").selectExpr(
         "outlet_id", "coalesce(n_sites, 0) AS n_sites", "coalesce(withdrawal_mgd, 0) AS withdrawal_mgd"
     )

@@ -105,6 +105,7 @@ def test_touching_is_no_overlap(spark):
 
 def test_joins_of_very_different_sizes_equal_comparing_all_pairs(spark, jts, monkeypatch, without_broadcasts):
     monkeypatch.setattr(spatial, "_ROWS_PER_SALT", 3)
+    monkeypatch.setattr(spatial, "_PAIRS_PER_TASK", 30)
     rng = random.Random(5)
     ours, theirs = ([star(rng, rng.choice(scales)) for _ in range(40)] for scales in ([0.004, 0.2, 30], [0.05, 1, 900]))
     ours[0], theirs[0] = star(rng, 3, corners=5000), star(rng, 3, corners=5000)

@@ -122,7 +122,7 @@ def test_sums_from_the_index_equal_those_of_traced_basins(spark, monkeypatch):
     graph, outlets = Graph(pairs), sorted({source for source, _ in pairs} | {-999})
     values = {node: node % 5 or None for node in outlets[::2]}
     segments = spark.createDataFrame(list(values.items()), "segment_id long, value long")
-    sums = basin_sums.basin_sums(network_of(spark, pairs), outlets_of(spark, *outlets), segments, 40, total="value")
+    sums = basin_sums.BasinSums(network_of(spark, pairs), segments, 40, total="value").of(outlets_of(spark, *outlets))
     expected = {outlet: sum(values.get(n) or 0 for n in graph.upstream(outlet, max_depth=40)) for outlet in outlets}
     assert dict(tuples_of(sums.dropna())) == {outlet: total for outlet, total in expected.items() if total}
 
@@ -130,7 +130,7 @@ def test_sums_from_the_index_equal_those_of_traced_basins(spark, monkeypatch):
 def test_sums_for_every_outlet_along_a_river_take_linear_space(spark, monkeypatch, checkpoints):
     monkeypatch.setattr(basin_sums, "TRACED_OUTLETS", 1000)
     net, nodes = network_of(spark, [(node, node - 1) for node in range(1, 3000)]), spark.range(3000)
-    sums = basin_sums.basin_sums(net, nodes.toDF("outlet_id"), nodes.toDF("segment_id"), members="1L")
+    sums = basin_sums.BasinSums(net, nodes.toDF("segment_id"), members="1L").of(nodes.toDF("outlet_id"))
     assert tuples_of(sums) == [(node, 3000 - node) for node in range(3000)]
     assert max(table.rows for table in checkpoints) <= 3000
 
