@@ -7,6 +7,7 @@ the same pieces of a tile; each such combination is united once and shared among
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -111,7 +112,8 @@ def dissolve(basins: Basins, shapes: Layer, retry: Retry = Retry()) -> DataFrame
         outlines = outlines.unionByName(attempt.df.where("geom IS NOT NULL"))
     outlines = outlines.selectExpr("*", "'union' AS method")
     if attempt.metrics["failed"]:
-        outlines = outlines.unionByName(_last_resort(basins.only(attempt.df.where("geom IS NULL")), shapes, retry))
+        rebuilt = _last_resort(basins.only(attempt.df.where("geom IS NULL")), shapes, retry)
+        outlines = outlines.unionByName(rebuilt.drop("convex_area"))
 
     drawn = geometry.describe(outlines, "geo_multi(geom)").selectExpr(
         "outlet_id",
@@ -175,6 +177,7 @@ def _last_resort(basins: Basins, shapes: Layer, retry: Retry) -> DataFrame:
         "0D AS margin",
         f"if(drawn IS NULL, 'convex_hull', '{retry.last_resort}') AS method",
         "coalesce(drawn, convex) AS geom",
+        "geo_area(convex) AS convex_area",
     )
     return save(fallback).df
 
@@ -182,20 +185,21 @@ def _last_resort(basins: Basins, shapes: Layer, retry: Retry) -> DataFrame:
 def concave_hulls(basins: Basins, shapes: Layer, share: float = Retry.hull_share) -> DataFrame:
     """``outlet_id, n_polygons, convex_area, area, wkt``: one piece around each basin's polygons.
 
-    Bays are filled, smallest first, until the hull has ``share`` of the convex hull's area.
+    Bays are filled, smallest first, until the hull has ``share`` of the convex hull's area. A basin for
+    which that fails is rebuilt from its members' rings. If it then gets its convex hull, a warning says so.
     """
-    united = save(unite(basins, shapes, merge=_ATTEMPTED_UNION), failed="count_if(geom IS NULL)")
-    covered = united.df.where("geom IS NOT NULL")
-    if united.metrics["failed"]:
-        failed = basins.only(united.df.where("geom IS NULL"))
-        covered = covered.unionByName(unite(failed, shapes, merge=_CONVEX_HULL))
-    return covered.selectExpr("*", geometry.once(f"geo_concave_hull(geom, {share}D)", "hull")).selectExpr(
-        "outlet_id",
-        "n_polygons",
-        "geo_area(geo_convex_hull(geom)) AS convex_area",
-        "geo_area(hull) AS area",
-        "geo_text(geo_multi(hull)) AS wkt",
-    )
+    united = unite(basins, shapes, merge=_ATTEMPTED_UNION)
+    measured = united.selectExpr("*", "geo_area(geo_convex_hull(geom)) AS convex_area")
+    kept = ("outlet_id", "n_polygons", "convex_area")
+    hull = geometry.once(f"geo_concave_hull(geom, {share}D)", "hull")
+    drawn = save(measured.selectExpr(*kept, hull), failed="count_if(hull IS NULL)")
+    hulls = drawn.df.where("hull IS NOT NULL")
+    if drawn.metrics["failed"]:
+        rebuilt = _last_resort(basins.only(drawn.df.where("hull IS NULL")), shapes, Retry(hull_share=share))
+        if convex := rebuilt.where("method = 'convex_hull'").count():
+            warnings.warn(f"{convex} basins got their convex hull, as no tighter one could be drawn", stacklevel=2)
+        hulls = hulls.union(rebuilt.select(*kept, "geom"))
+    return hulls.selectExpr(*kept, "geo_area(hull) AS area", "geo_text(geo_multi(hull)) AS wkt")
 
 
 def dissolve_with_stored(
