@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -43,12 +44,21 @@ _MODULES = (
     streams,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in _MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
-}
+Jobs = dict[str, Callable[..., DataFrame]]
+
+
+def jobs_of(*modules: ModuleType) -> Jobs:
+    """The public functions of these modules that take a session and a folder of tables, by name."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+JOBS = jobs_of(*_MODULES)
 
 # How an argument of each annotated type is written. Lists have commas between their numbers.
 _PARSERS = {
@@ -59,13 +69,13 @@ _PARSERS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job, whose arguments are the job function's own."""
-    parser = argparse.ArgumentParser(prog="riverloom", description="River-network and watershed jobs on Spark.")
+    parser = argparse.ArgumentParser(prog="riverloom", description="Runs one job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             kind = _PARSERS.get(parameter.annotation.removesuffix(" | None"), str)
             if parameter.default is parameter.empty:
@@ -77,9 +87,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
-    job, result_dir = JOBS[arguments.pop("job")], arguments.pop("result")
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
+    arguments = vars(build_parser(jobs).parse_args(argv))
+    job, result_dir = jobs[arguments.pop("job")], arguments.pop("result")
     result = job(build_session(), **arguments)
     if result_dir:
         result.write.parquet(result_dir)

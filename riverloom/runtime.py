@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-import re
+import tempfile
 import threading
 import uuid
 from collections.abc import Callable
@@ -41,16 +41,16 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def shared_dir(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    A local session without that setting uses a folder in its SQL warehouse. A cluster must name one.
+    A cluster must name one. A session on one machine may leave it unset, and then gets a folder that
+    is removed when the application ends.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     with _checkpoint_dir_lock:
         if context.getCheckpointDir() is None:
-            if not configured and not re.fullmatch(r"local(\[.*])?", context.master):
+            if not configured and not context.master.startswith("local"):
                 raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-            warehouse = spark.conf.get("spark.sql.warehouse.dir")
-            context.setCheckpointDir(configured or _own_folder(spark, warehouse, "checkpoints"))
+            context.setCheckpointDir(configured or _own_folder(spark, f"file:{tempfile.gettempdir()}", "riverloom"))
     return configured or context.getCheckpointDir()
 
 

@@ -206,6 +206,11 @@ class Tables:
             raise RuntimeError(f"another job has committed to {self.out_dir} meanwhile; run this one again")
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The Parquet file or folder ``<name>.parquet`` in ``data_dir``, with whatever columns it has."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
 def _literally(path: str) -> str:
     """Escape the characters that have a meaning in a file pattern."""
     return re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", path)
