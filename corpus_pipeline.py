@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riverloom.llm import jobs
 from riverloom.runtime import scratch_path
+from riverloom.sources.tables import read_table
 
 STAGES = [
     ("language_id", jobs.keep_known_languages),
@@ -27,7 +28,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     scratch folder in ``spark.checkpoint.dir``, which lasts as long as the application.
     """
     out_dir = out_dir or scratch_path(spark, "corpus")
-    docs = jobs.read_table(spark, sf_dir, "documents")
+    docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{out_dir}/{name}")
         docs = spark.read.parquet(f"{out_dir}/{name}")
