@@ -1,6 +1,6 @@
 """Jobs that apply each operator, with production settings, to a folder of tables.
 
-The ``*_report`` jobs return digests in place of texts, so that runs can be compared and audited.
+The reports are narrow: they carry counts and digests, so that runs can be compared and audited.
 The stages take the documents that the stage before them kept.
 """
 
@@ -18,6 +18,7 @@ from riverloom.llm.tokenization import token_pieces, tokenizer_file
 from riverloom.llm.warc_reader import read_warc
 from riverloom.llm.warc_writer import page_id_of, write_warc
 from riverloom.runtime import scratch_path
+from riverloom.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
@@ -27,11 +28,6 @@ TOKENIZER = "word_bpe_49k.json"
 HELD_OUT = "crc32(string(doc_id)) % 4 = 2"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet file or folder ``<name>.parquet`` in ``data_dir``."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def substring_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words of each document that lie in a 50-word run of an earlier one, and digest the rest."""
     cleaned = remove_repeated_substrings(read_table(spark, data_dir, "documents"), window_words=50)
@@ -75,6 +71,13 @@ def packing_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return pack_documents(spark, read_table(spark, data_dir, "documents"), data_dir, tokenizer_dir)
 
 
+def training_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokenize and pack all documents, and give the sequences themselves with their documents' offsets."""
+    docs, tokenizer = read_table(spark, data_dir, "documents"), tokenizer_file(TOKENIZER, tokenizer_dir)
+    pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return packing.assemble(packing.pack(pieces, SEQUENCE_TOKENS))
+
+
 def archive_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
     """Archive all pages as WARC, equal payloads as revisits, and list what reading the archives back finds."""
     archive_dir = archive_dir or scratch_path(spark, "archives")

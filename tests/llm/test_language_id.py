@@ -78,7 +78,6 @@ def test_held_out_documents_are_identified_without_their_labels(spark, sample_ro
     assert sum(row["lang_pred"] == truth[row["doc_id"]] for row in held_out) >= 0.97 * len(held_out) > 200
 
     hidden = f"if({jobs.HELD_OUT}, 'leak', lang) AS lang"
-    jobs.read_table(spark, folder, "documents").selectExpr("doc_id", "text", hidden).write.parquet(
-        f"{tmp_path}/documents.parquet"
-    )
+    relabelled = spark.read.parquet(f"{folder}/documents.parquet").selectExpr("doc_id", "text", hidden)
+    relabelled.write.parquet(f"{tmp_path}/documents.parquet")
     assert rows_by(jobs.language_report(spark, str(tmp_path)), "doc_id") == report
