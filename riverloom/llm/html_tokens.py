@@ -37,6 +37,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 _NO_DIGITS = str.maketrans("", "", "0123456789")
 
 # Words with which pages commonly name what surrounds an article.
@@ -147,7 +148,7 @@ def _role(content: str, parent: int) -> int:
 
 def tokenize(html: str) -> list[Token]:
     """The tokens of a whole page, in order. An end tag has the negated role of its start tag."""
-    scanner, position = _Scanner(), 0
+    scanner, position, html = _Scanner(), 0, _OVERLONG_REFERENCE.sub("\ufffd", html)
     for markup in _MARKUP.finditer(html):
         if markup.start() > position:
             scanner.add_text(unescape(html[position : markup.start()]))

@@ -34,8 +34,9 @@ def prose(count, seed):
         ("<ul><li>a<li>b</ul></div>c<hr>d<table><tr><td>e<td>f<tr><td>g", list("abcdefg")),
         ("<p>a<button>no</button><span class='ad'>no</span>b<svg/>c<script>never closed", ["abc"]),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, ["deep"]),
+        ("a&#" + "9" * 5000 + ";b&#xD800;", ["a\ufffdb\ufffd"]),
     ],
-    ids=["inline", "hidden", "unclosed", "furniture", "deep"],
+    ids=["inline", "hidden", "unclosed", "furniture", "deep", "impossible references"],
 )
 def test_blocks_of_text(markup, blocks):
     assert [token.text for token in tokenize(markup) if token.text] == blocks
