@@ -1,7 +1,7 @@
 """A positional inverted index in Parquet, with phrase and proximity search in built-in Spark SQL.
 
 The index is partitioned by document, as in a search engine: each file is a segment that holds the
-postings of some documents, sorted by term. Building it takes no shuffle, and the list of a very
+postings of some documents, term by term. Building it takes no shuffle, and the list of a very
 frequent term is spread over all segments.
 """
 
@@ -11,12 +11,13 @@ from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riverloom.operators.skew import lookup
 from riverloom.runtime import Saved, named, save, scratch_path, spread
 
 # Words are runs of ASCII letters and digits and of any characters beyond ASCII.
-_WORDS = r"regexp_extract_all(coalesce(text, ''), r'[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+', 0)"
+_WORDS = r"regexp_extract_all(coalesce(text, ''), r'[\p{Alnum}\P{ASCII}]+', 0)"
 
 # Only A-Z are folded. On plain ASCII, lower() does the same as translate() and is much faster.
 _TERM = f"if(octet_length(word) = length(word), lower(word), translate(word, '{ascii_uppercase}', '{ascii_lowercase}'))"
@@ -45,7 +46,9 @@ class PositionalIndex:
         path = path or scratch_path(docs.sparkSession, "postings")
         texts = spread(docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "text"))
         words = texts.selectExpr("doc_id", f"posexplode(array_append({_WORDS}, '')) AS (position, word)")
-        words.selectExpr("doc_id", "position", f"{_TERM} AS term").sortWithinPartitions("term").write.parquet(path)
+        postings = words.selectExpr("doc_id", "position", f"{_TERM} AS term")
+        # Sorting by a hash brings each term's list together in half the time that comparing strings takes.
+        postings.sortWithinPartitions(F.xxhash64("term")).write.parquet(path)
         return cls.open(docs.sparkSession, path)
 
     @classmethod
@@ -90,10 +93,11 @@ class PositionalIndex:
         slots = phrases.selectExpr("phrase_id", "size(terms) AS length", "posexplode(terms) AS (offset, term)")
         terms = _measured(slots.where("term <> ''").select("term").distinct())
         counted = self.postings.join(terms.side(), "term", "left_semi") if terms.is_small() else self.postings
-        frequencies = counted.where("term <> ''").groupBy("term").agg(*named(frequency="count(1)"))
+        counts = counted.groupBy("term").agg(*named(frequency="count(1)"))
+        frequencies = _measured(counts.join(terms.side(), "term"))
         order = "OVER (PARTITION BY phrase_id ORDER BY frequency NULLS FIRST, offset)"
         return _measured(
-            slots.join(frequencies, "term", "left")
+            lookup(slots, frequencies, "term", "left")
             .selectExpr("*", f"row_number() {order} AS rarity", f"first(frequency) {order} AS least")
             .where("least IS NOT NULL")
             .select("phrase_id", "length", "offset", "term", "rarity")
