@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from riverloom.operators.skew import lookup
 from riverloom.runtime import Saved, named, save
 
 
@@ -11,12 +12,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every linked node but the smallest of each component, which names it.
 
     ``links`` has the columns ``high`` and ``low``, with ``high > low``. Each step is a minimum per
-    node, combined before the shuffle, and a join that adaptive execution can split, so the
+    node, combined before the shuffle, and a join that salts its hot keys, so the
     neighbours of a hub never have to meet in one task.
     """
     current = _measured(links)
     while current.rows:
-        previous, current = current, _measured(_small_star(_large_star(current), current.is_small()))
+        previous, current = current, _measured(_small_star(_large_star(current)))
         if (current.rows, current.metrics) == (previous.rows, previous.metrics):
             break
     return current.df.selectExpr("high AS node", "low AS component")
@@ -26,19 +27,19 @@ def _measured(links: DataFrame) -> Saved:
     return save(links.select("high", "low").distinct(), checksum="bit_xor(xxhash64(high, low))")
 
 
-def _lowest_neighbours(links: DataFrame, node: str, small: bool) -> DataFrame:
+def _lowest_neighbours(links: Saved, node: str) -> Saved:
     """There are no more of them than links, so they are small if the links are."""
-    lowest = links.groupBy("high").agg(*named(lowest="min(low)")).withColumnRenamed("high", node)
-    return lowest.hint("broadcast") if small else lowest
+    return links.narrowed(links.df.groupBy("high").agg(*named(lowest="min(low)")).withColumnRenamed("high", node))
 
 
-def _large_star(links: Saved) -> DataFrame:
+def _large_star(links: Saved) -> Saved:
     """Hand the larger neighbours of every node to its lowest neighbour."""
-    moved = links.df.join(_lowest_neighbours(links.df, "low", links.is_small()), "low", "left")
-    return moved.selectExpr("high", "coalesce(lowest, low) AS low")
+    found = lookup(links.df, _lowest_neighbours(links, "low"), "low", "left")
+    moved = found.selectExpr("coalesce(lowest, low) AS low", "high")
+    return links.narrowed(moved) if links.is_small() else save(moved.distinct())
 
 
-def _small_star(links: DataFrame, small: bool) -> DataFrame:
+def _small_star(links: Saved) -> DataFrame:
     """Hand every node and its smaller neighbours to the lowest of them."""
-    moved = links.join(_lowest_neighbours(links, "high", small), "high")
-    return moved.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
+    found = lookup(links.df, _lowest_neighbours(links, "high"), "high")
+    return found.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
