@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from riverloom.llm.html_tokens import Token, tokenize
 from riverloom.llm.words import chunk_bounds, utf8
@@ -29,7 +30,10 @@ _MIN_AGREEMENT = 0.9
 _BROADCAST_BYTES = 16 << 20
 
 _OUTLINE = "page_id long, host string, roles array<long>, nth array<int>, regions array<long>, prose array<int>"
-_LAYOUTS = "host string, class long, parent long, roles array<long>, pages long, occurrences long, prose array<long>"
+_LAYOUTS = pa.schema(
+    {"host": pa.string(), "class": pa.int64(), "parent": pa.int64(), "roles": pa.list_(pa.int64())}
+    | dict.fromkeys(["place", "pages", "times", "prose"], pa.int64())
+)
 _SLOT = pa.struct({"slot": pa.int64(), "text": pa.string(), "main": pa.bool_()})
 
 
@@ -46,18 +50,20 @@ def deduce_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.
     outlines = save(hosted.mapInArrow(_outline_pages, _OUTLINE)).df
     candidates = _equivalence_classes(outlines, min_pages, min_share).groupBy("host")
     candidates = _measured(candidates.agg(*named(classes="collect_list(struct(class, support, roles))")))
-    total = "aggregate(collect_list(prose), array_repeat(0L, size(roles)), (a, b) -> zip_with(a, b, (x, y) -> x + y))"
+    layout = ("host", "class", "parent", "roles")
     return (
         lookup(outlines, candidates, "host")
-        .mapInArrow(_observe_layouts, _LAYOUTS)
-        .groupBy("host", "class", "parent", "roles")
-        .agg(*named(pages="sum(pages)", occurrences="sum(occurrences)", prose=total))
+        .mapInArrow(_observe_layouts, from_arrow_schema(_LAYOUTS))
+        .groupBy(*layout, "place")
+        .agg(*named(pages="sum(pages)", prose="sum(prose) / sum(times)"))
+        .groupBy(*layout)
+        .agg(*named(pages="max(pages)", by_place="map_from_entries(collect_list(struct(place, prose)))"))
+        .selectExpr(*layout, "pages", "transform(roles, (role, place) -> coalesce(by_place[place], 0)) AS prose")
         .selectExpr("*", "sum(pages) OVER (PARTITION BY host, class, roles, parent IS NULL) AS agreeing")
         .groupBy("host", "class")
-        .agg(*named(usual="max(struct(agreeing, pages, parent, roles, occurrences, prose))", support="sum(pages)"))
+        .agg(*named(usual="max(struct(agreeing, pages, parent, roles, prose))", support="sum(pages)"))
         .where(f"usual.parent IS NOT NULL AND usual.agreeing >= {_MIN_AGREEMENT} * support")
-        .select("host", "class", "usual.*")
-        .selectExpr("host", "class", "parent", "roles", "transform(prose, chars -> chars / occurrences) AS prose")
+        .select("host", "class", "usual.parent", "usual.roles", "usual.prose")
     )
 
 
@@ -73,8 +79,9 @@ def extract_main_text(pages: DataFrame, min_pages: int = 5, min_share: float = 0
     """``page_id, url, text`` for every row of ``page_id, url, html``: the main blocks, with blank lines between.
 
     A page without a URL, or of a host with too few pages for a template, is one big slot and is
-    judged by its own prose. Null or empty html gives an empty text. Of regions with equal prose the
-    first wins. Repeated rows and rows without an id are each returned, and other columns are ignored.
+    judged by its own prose. Null or empty html gives an empty text, and html of any length is read
+    whole. Of regions with equal prose the first wins. Repeated rows and rows without an id are each
+    returned, no rows give none, and other columns are ignored.
     """
     filled = extract_slots(pages, deduce_templates(pages, min_pages, min_share))
     return filled.selectExpr("page_id", "url", r"array_join(filter(slots, slot -> slot.main).text, '\n\n') AS text")
@@ -166,9 +173,9 @@ def _sight_classes(roles: list[int], class_of: dict[int, dict]) -> dict[int, _Si
 
 
 def _observe_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the pages in which each class has each order and parent, and the prose in its regions."""
-    pages, occurrences, prose = Counter(), Counter(), Counter()
+    """Count the pages in which each class has each order and parent, and the prose in each of its regions."""
     for batch in batches:
+        pages, occurrences, prose = Counter(), Counter(), Counter()
         classes_by_host: dict[str, dict[int, dict]] = {}
         outlines = zip(*(batch[name].to_numpy(zero_copy_only=False) for name in ("host", "roles", "regions", "prose")))
         for row, (host, *outline) in enumerate(outlines):
@@ -186,19 +193,13 @@ def _observe_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             for role, region, size in zip(roles, regions, sizes):
                 if size and role not in class_of and region in class_of:
                     prose[layouts[class_of[region]["class"]], region] += size
-    if pages:
-        hosts, classes, parents, orders = zip(*pages)
-        yield pa.record_batch(
-            {
-                "host": hosts,
-                "class": classes,
-                "parent": pa.array(parents, pa.int64()),
-                "roles": orders,
-                "pages": list(pages.values()),
-                "occurrences": [occurrences[layout] for layout in pages],
-                "prose": [[prose[layout, role] for role in order] for layout, order in zip(pages, orders)],
-            }
-        )
+        rows = [
+            (*layout, place, pages[layout], occurrences[layout], prose[layout, role])
+            for layout in pages
+            for place, role in enumerate(layout[-1])
+            if place == 0 or prose[layout, role]
+        ]
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_LAYOUTS)))
 
 
 class _Template:
