@@ -37,7 +37,9 @@ def contamination(
 
     ``spans`` are the disjoint runs of word positions that matches cover, and ``n_hit`` counts their
     words. A document is contaminated if it has hits and they are at least ``min_percent`` of its
-    words. An item without an id causes hits but is not listed. An empty benchmark hits nothing.
+    words. An item without an id causes hits but is not listed. A repeated item or document counts
+    once. A null or empty text is clean, an empty benchmark hits nothing, an empty index gives no rows,
+    and other columns are ignored.
     """
     order = "PARTITION BY doc_id ORDER BY first, last"
     reached = f"max(last) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"

@@ -256,7 +256,11 @@ def detect(spark: SparkSession, model: LanguageModel, text: Column | str, switch
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id, lang, score, spans`` for every row, as :func:`detect` defines them."""
+    """``doc_id, lang, score, spans`` for every row, as :func:`detect` defines them.
+
+    A text of any length is read whole. Repeated rows and rows without an id are each returned, no
+    rows give none, and other columns are ignored.
+    """
     texts = spread(docs.select("doc_id", "text"))
     return texts.select("doc_id", detect(docs.sparkSession, model, "text").alias("found")).select("doc_id", "found.*")
 

@@ -107,9 +107,10 @@ def remove_repeated_runs(
     lines that there were, the numbers (from 0) of those deleted, and the whole input row as a struct,
     so that no column name can clash. Lines are compared without outer blanks. Blank lines neither
     count towards a run nor interrupt it, and go only from inside a deleted one. A null text stays
-    null and has no lines. Rows without an id are left out. Rows that share an id are taken for
-    copies of one document, and each loses the same lines. ``drop_emptied`` leaves out the documents
-    that lose all their filled lines.
+    null and has no lines, an empty one stays empty, and one of any length is read whole. Rows without
+    an id are left out, and no rows give none. Rows that share an id are taken for copies of one
+    document, and each loses the same lines. ``drop_emptied`` leaves out the documents that lose all
+    their filled lines.
     """
     # Filled line p has the place 2p, and the blank lines that follow it share the place 2p + 1.
     covered = "array_distinct(flatten(collect_set(sequence(2 * first, 2 * last))))"

@@ -40,7 +40,8 @@ def nearest_neighbours(
     Both tables have ``vec_id, embedding``; other columns are ignored. Each true neighbour is found
     with at least the chance ``confidence``. Ties go to the smaller ``vec_id``, and a query never
     meets its own id. A row takes no part if it has no id or its vector is null, zero or holds a null
-    or non-finite number. Only vectors of one length are compared, and a repeated row counts once.
+    or non-finite number. Only vectors of one length are compared, and a repeated row counts once. A
+    query gets all candidates if there are fewer than ``k``, so an empty table gives no rows.
 
     Candidates are dealt into shards and queries into blocks by id, not by value, so copies of one
     vector spread evenly. A task indexes one shard and searches it for one block.

@@ -18,9 +18,11 @@ _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "first_sequence", "per_sequ
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows of ``doc_id, piece, length``, replacing columns of those names.
 
-    Only the histogram of lengths is collected. The plan made from it gives each length a run of
-    slots, whose number is bounded by ``capacity`` and not by the rows, and the n-th piece of a
-    length takes its n-th slot. Pieces are numbered by ranges, so no task sorts a whole length.
+    Only the histogram of lengths is collected. The plan made from it gives each length runs of slots,
+    and the n-th piece of a length, by ``doc_id`` and ``piece``, takes its n-th slot. Pieces are numbered
+    by ranges, so no task sorts a whole length. The runs are broadcast: each pricing pass adds at most
+    one configuration per length, so their number depends on ``capacity`` and not on the rows.
+
     Repeated rows each get a place, no rows give no sequence, and a length that is null or not from
     1 to ``capacity`` is an error.
     """

@@ -41,7 +41,8 @@ class PositionalIndex:
     def build(cls, docs: DataFrame, path: str | None = None) -> PositionalIndex:
         """Index every word of ``doc_id, text`` in the new folder ``path``, by default a scratch one.
 
-        A null text has no words, and rows without an id are left out.
+        A null or empty text has no words, and one of any length is indexed whole. Rows without an id
+        are left out, and other columns are ignored.
         """
         path = path or scratch_path(docs.sparkSession, "postings")
         texts = spread(docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "text"))
@@ -63,9 +64,9 @@ class PositionalIndex:
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """``phrase_id, doc_id, first, last, exact``: every occurrence of each ``phrase_id, terms``.
 
-        The rarest term of a phrase fixes where the others are expected. Each must stand within
-        ``slop`` words of that place; ``exact`` tells that all stand right on it. ``first`` and ``last``
-        are the outermost matched positions. A phrase without terms matches nothing.
+        The rarest term of a phrase, the first on a tie, fixes where the others are expected. Each must
+        stand within ``slop`` words of that place; ``exact`` tells that all stand right on it. ``first``
+        and ``last`` are the outermost matched positions. A phrase without terms matches nothing.
         """
         if slop < 0:
             raise ValueError("slop must not be negative")

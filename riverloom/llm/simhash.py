@@ -112,7 +112,8 @@ def near_duplicate_groups(
 
     A component is named by the smallest ``doc_id`` that chains of close fingerprints reach. Equal
     fingerprints are searched as one, so a group of copies costs a single row. Null and blank texts
-    form one group, and a repeated row is reported again.
+    form one group, and a text of any length is read whole. A repeated row is reported again, no rows
+    give none, and other columns are ignored.
     """
     prints = save(fingerprints(docs, shingle_words)).df
     classes = save(prints.groupBy("fingerprint").agg(*named(id="min(doc_id)", copies="count(1)"))).df
@@ -127,7 +128,10 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """Keep one row, that with the smallest ``doc_id``, of each group, with all its columns."""
+    """Keep one row, that with the smallest ``doc_id``, of each group, with all its columns whatever their names.
+
+    A repeated row stays once, and rows without an id go.
+    """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     keepers = groups.where("doc_id = component_id").select("doc_id")
     return docs.join(keepers, "doc_id", "left_semi").dropDuplicates(["doc_id"])

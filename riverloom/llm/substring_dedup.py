@@ -35,9 +35,9 @@ def remove_repeated_substrings(
 
     Returns ``doc_id, n_words, n_removed, spans, text``: the removed runs as disjoint word positions,
     and the kept words joined by single spaces. Words are split at ASCII white space. Runs are judged
-    on the input, and a repeat within one document stays. A null text has no words, rows without an
-    id are left out, and other columns are ignored. Rows that share an id are taken for copies of one
-    document, and each is reported.
+    on the input, and a repeat within one document stays. A null or empty text has no words, and one
+    of any length is read whole. Rows without an id are left out, no rows give none, and other columns
+    are ignored. Rows that share an id are taken for copies of one document, and each is reported.
 
     ``shard_words`` sets the size of an index, and ``anchor_passages`` how many different passages
     one anchor may bring into it. Neither changes the result.

@@ -134,8 +134,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id:
     """``doc_id, piece, start, length, ids``: each document's tokens and ``end_id``, cut every ``max_tokens``.
 
     ``ids`` are little-endian unsigned 32-bit numbers, and ``start`` counts the document's ids before
-    the piece. A null or empty text gives one piece that holds ``end_id``. Every row is encoded, also
-    a repeated one or one without an id. The tokenizer file is read where the job is submitted.
+    the piece. A null or empty text gives one piece that holds ``end_id``. Every row is encoded whole,
+    also a repeated one or one without an id. No rows give none, and other columns are ignored. The
+    tokenizer file is read where the job is submitted.
     """
     encoder = share(docs.sparkSession, Encoder(Path(tokenizer_path).read_text(encoding="utf-8")))
 

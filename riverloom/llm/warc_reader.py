@@ -68,7 +68,8 @@ def read_warc(spark: SparkSession, path: str, strict: bool = True, max_record_by
     Mandatory headers, the length, the record's end and any digests are validated. A flaw raises; without
     ``strict`` it gives a row that has only ``path``, ``offset`` and ``problem``, and reading goes on at
     the next frame. Header names are in lower case. A revisit has an empty ``payload``, while its
-    ``payload_bytes`` and ``payload_digest`` are those of the payload that it stands for.
+    ``payload_bytes`` and ``payload_digest`` are those of the payload that it stands for. An empty
+    folder or archive gives no rows.
     """
     files = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.zst", recursiveFileLookup="true")
     decode = partial(_decode_archives, strict, max_record_bytes)

@@ -41,10 +41,12 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, captur
     """Write a record per row of ``page_id, url, html`` into the new ``folder``, and return their number.
 
     Of the pages with equal payloads of at least ``min_revisit_bytes``, that with the largest id is
-    the response and the others are revisits of it. Null html is an empty payload, and a missing URL
-    is replaced by the page's URN. Rows without an id are left out, a repeated row is written again,
-    and other columns are ignored. Each task writes one archive under a draft name and then renames
-    it, so a task that is run again replaces its own file and nothing is seen twice or in part.
+    the response and the others are revisits of it. Null html is an empty payload, html of any length
+    is stored whole, and a missing URL is replaced by the page's URN. Rows without an id are left out,
+    a repeated row is written again, no rows leave the folder empty, and other columns are ignored.
+
+    Each task writes one archive under a draft name and then renames it, so a task that is run again
+    replaces its own file and nothing is seen twice or in part.
     """
     spark = pages.sparkSession
     files, path = file_system(spark, folder)

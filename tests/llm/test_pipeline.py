@@ -1,4 +1,5 @@
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.llm.support import (
@@ -44,6 +45,29 @@ def test_each_stage_does_its_work_on_what_the_last_one_kept(spark, sample, tmp_p
     assert {row.doc_id for row in packed.collect()} == clean.keys()
 
 
+@pytest.mark.parametrize(
+    "stage, kept",
+    [
+        ("language_id", [None, 1, 1, 4, 5]),
+        ("line_dedup", [1, 1, 2, 3, 4, 5]),
+        ("simhash_near_dedup", [1, 2, 4]),
+        ("decontamination", [1, 1, 2, 3, 4, 5]),
+        ("best_fit_packing", [None, 1, 1, 2, 3, 4, 5]),
+    ],
+)
+def test_odd_rows_in_each_stage(spark, sample, stage, kept):
+    # Made-up rows: repeated, null, empty, very long, an equal text and a missing id.
+    rows = [(1, "cold water", "en", "a", 10)] * 2 + [(2, None, None, None, None), (3, "", "en", None, 0)]
+    rows += [(4, "long river " * 100_000, None, "a", None), (5, "cold water", "en", "b", 10), (None, "x", "en", "", 1)]
+    docs = with_clashing_columns(spark.createDataFrame(rows, SCHEMA)).selectExpr("*", "map('k', 1) AS `odd.name`")
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs.coalesce(2), sample)
+    if stage == "best_fit_packing":
+        result = result.where("piece = 0")
+    else:
+        assert result.dtypes == docs.dtypes
+    assert [row.doc_id for row in result.select("doc_id").orderBy("doc_id").collect()] == kept
+
+
 def test_no_documents(spark, sample, tmp_path):
     write_tables(spark, tmp_path, sample, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
