@@ -33,15 +33,15 @@ def unescape(text: Column) -> Column:
 def expand_prefix_targets(turns: DataFrame, keep_unanswered: bool = False, block_examples: int = 32) -> DataFrame:
     """Make an example of every assistant turn in ``conv_id, turn, role, text``.
 
-    Returns ``conv_id, example, is_last, n_turns, text, loss_start, loss_end``. ``text`` holds the reply
-    and all turns before it, and only the code points from ``loss_start`` up to ``loss_end``, which are
-    the reply, are trainable. With ``keep_unanswered``, a conversation that does not end in a reply
-    also gives a last example with nothing trainable, so that every turn is in the output.
+    Returns ``conv_id, example, is_last, in_blocks, n_turns, text, loss_start, loss_end``. ``text`` holds
+    the reply and all turns before it, and only the code points from ``loss_start`` up to ``loss_end``,
+    which are the reply, are trainable. With ``keep_unanswered``, a conversation that does not end in a
+    reply also gives a last example with nothing trainable, so that every turn is in the output.
 
     Turns are ordered by ``turn`` with nulls last, then by role and text. A null role or text is
     empty, a repeated row is a turn of its own, rows without a ``conv_id`` are left out, and other
     columns are ignored. A conversation must fit in a row, as its last example does. One with more
-    than ``block_examples`` examples is expanded by many tasks, a block each.
+    than ``block_examples`` examples is expanded ``in_blocks``, by many tasks.
     """
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     entry = F.struct(F.isnull("turn"), "turn", role.alias("role"), text.alias("text"))
@@ -55,13 +55,15 @@ def expand_prefix_targets(turns: DataFrame, keep_unanswered: bool = False, block
     conversations = ordered.select("conv_id", rendered.alias("turns"), F.array_compact(numbers).alias("ends"))
 
     is_long = F.size("ends") > block_examples
+    own_ends = F.slice("ends", F.col("first") + 1, block_examples)
     blocks = (
         conversations.where(is_long)
         .withColumn("first", F.explode(F.sequence(F.lit(0), F.size("ends") - 1, F.lit(block_examples))))
+        .withColumn("turns", F.slice("turns", 1, F.array_max(own_ends)))
         .repartition("conv_id", "first")
-        .unionByName(conversations.where(~is_long).withColumn("first", F.lit(0)))
+        .withColumn("in_blocks", F.lit(True))
+        .unionByName(conversations.where(~is_long).withColumns({"first": F.lit(0), "in_blocks": F.lit(False)}))
     )
-    own_ends = F.slice("ends", F.col("first") + 1, block_examples)
     examples = blocks.select("*", F.posexplode(own_ends).alias("i", "n_turns"))
     context = F.transform(F.slice("turns", 1, F.col("n_turns")), lambda t: F.concat(t.header, t.body, F.lit(TURN_END)))
     last = F.element_at("turns", F.col("n_turns"))
@@ -70,6 +72,7 @@ def expand_prefix_targets(turns: DataFrame, keep_unanswered: bool = False, block
         "conv_id",
         (F.col("first") + F.col("i")).alias("example"),
         (F.col("first") + F.col("i") == F.size("ends") - 1).alias("is_last"),
+        "in_blocks",
         "n_turns",
         F.array_join(context, "").alias("text"),
         trainable.alias("trainable"),
@@ -115,9 +118,11 @@ def read_back(examples: DataFrame) -> DataFrame:
     masks in order. This audits the format: both must equal what went in.
     """
     reply = F.struct("example", trainable_text(F.col("text"), F.col("loss_start"), F.col("loss_end")).alias("text"))
-    gathered = examples.groupBy("conv_id").agg(
-        F.max(F.when(F.col("is_last"), F.col("text"))).alias("transcript"),
+    held = (
+        parse_turns(F.max(F.when(F.col("is_last"), F.col("text")))).alias("turns"),
         F.array_join(F.sort_array(F.collect_list(reply))["text"], "").alias("trained"),
         F.sum(F.length("text")).alias("formatted_chars"),
     )
-    return gathered.select("conv_id", parse_turns(F.col("transcript")).alias("turns"), "trained", "formatted_chars")
+    # The examples of most conversations are still together, and taken on their own need no shuffle.
+    together, scattered = (examples.where(which).groupBy("conv_id") for which in ("NOT in_blocks", "in_blocks"))
+    return together.agg(*held).union(scattered.agg(*held))
