@@ -10,6 +10,7 @@ from riverloom.functions import geometry
 from riverloom.operators.basins import Basins
 from riverloom.operators.dissolve import unite
 from riverloom.operators.network import live_links
+from riverloom.operators.skew import salted_join
 from riverloom.operators.spatial import Layer
 from riverloom.runtime import named, spread
 from riverloom.sources.schemas import NLCD_COLUMNS
@@ -27,12 +28,9 @@ def audit_links(flow_links: DataFrame, features: DataFrame) -> DataFrame:
                       WHEN from_id = to_id THEN 'self_link'
                       WHEN (from_ftype = to_ftype) IS NOT TRUE THEN 'mixed_ftype'
                       WHEN count > 1 THEN 'repeated' END"""
+    pairs = live_links(flow_links).groupBy("from_id", "to_id").count().join(end("from"), "from_id", "left")
     return (
-        live_links(flow_links)
-        .groupBy("from_id", "to_id")
-        .count()
-        .join(end("from"), "from_id", "left")
-        .join(end("to"), "to_id", "left")
+        salted_join(pairs, end("to"), "to_id", "left")
         .selectExpr("from_id AS entity_id", "to_id AS target_id", "count AS n_rows", f"{problem} AS problem")
         .where("problem IS NOT NULL")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from riverloom.operators.closure import cheapest_routes
 from riverloom.operators.paths import FlowPaths
-from riverloom.operators.skew import preceding
+from riverloom.operators.skew import lookup, preceding, tiled_join
 from riverloom.operators.upstream_index import UpstreamIndex
 from riverloom.runtime import Saved, concurrently, named, save
 
@@ -27,8 +27,8 @@ def flowline_links(flowlines: DataFrame) -> DataFrame:
     """``from_id, to_id, delta`` for every link. The publisher's main branch comes first."""
     lines = save(distinct_flowlines(flowlines, *_TOPOLOGY))
     sources = lines.df.selectExpr("comid AS from_id", "vaa_tonode AS junction", "vaa_dnhydroseq")
-    targets = lines.side("comid AS to_id", "vaa_fromnode AS junction", "vaa_hydroseq")
-    pairs = sources.join(targets, "junction").where("from_id <> to_id")
+    targets = lines.df.selectExpr("comid AS to_id", "vaa_fromnode AS junction", "vaa_hydroseq")
+    pairs = tiled_join(sources, targets, "junction", "from_id <> to_id")
     order = ["if(vaa_hydroseq = vaa_dnhydroseq, 0, 1)", "to_id"]
     ranked = preceding(pairs, ["from_id"], order, not lines.is_small(), n_before=("sum", "1"))
     return ranked.selectExpr("from_id", "to_id", "int(coalesce(n_before, 0)) AS delta")
@@ -47,16 +47,13 @@ def main_successors(flowlines: DataFrame) -> DataFrame:
         .groupBy("vaa_fromnode", "sequence")
         .agg(*named(first="min(comid)", second="max(comid)"))
     )
-    main = candidates.side("vaa_fromnode AS vaa_tonode", "sequence AS vaa_dnhydroseq", "first", "second")
-    fallback = candidates.side(
-        "vaa_fromnode AS vaa_tonode", "first AS third", "second AS fourth", where="sequence IS NULL"
-    )
+    by_junction = candidates.df.withColumnRenamed("vaa_fromnode", "vaa_tonode")
+    main = by_junction.withColumnRenamed("sequence", "vaa_dnhydroseq")
+    fallback = by_junction.where("sequence IS NULL").selectExpr("vaa_tonode", "first AS third", "second AS fourth")
+    found = lookup(lines.df, candidates.narrowed(main), ["vaa_tonode", "vaa_dnhydroseq"], "left")
+    found = lookup(found, candidates.narrowed(fallback), "vaa_tonode", "left")
     choices = ", ".join(f"nullif({choice}, comid)" for choice in ("first", "second", "third", "fourth"))
-    return (
-        lines.df.join(main, ["vaa_tonode", "vaa_dnhydroseq"], "left")
-        .join(fallback, "vaa_tonode", "left")
-        .selectExpr("comid AS id", f"coalesce({choices}) AS next_id")
-    )
+    return found.selectExpr("comid AS id", f"coalesce({choices}) AS next_id")
 
 
 def path_to_terminal(flowlines: DataFrame) -> DataFrame:
