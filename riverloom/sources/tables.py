@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riverloom.runtime import concurrently, file_system, named, qualified, shared_dir
 from riverloom.sources.schemas import SCHEMAS, check_schema
 
-# The changes to an upserted table are merged into one part once it has this many.
+# So many changes to an upserted table, or like parts of a job's own log, are merged into one part.
 MAX_PARTS = 16
 
 
@@ -150,13 +150,23 @@ class Tables:
             numbered = changes.selectExpr("*", f"{len(parts)} AS part")
             stage(name, numbered, parts, schema=schema, key=list(key), first_change=first)
 
+        def stage_log(name: str, df: DataFrame) -> None:
+            # Parts that hold equally many appends merge as the digits of a counter carry, so they stay few.
+            parts, held, appends = self._parts(name), entries.get(name, {}).get("appends", []), 1
+            while held[1 - MAX_PARTS :] == [appends] * (MAX_PARTS - 1):
+                df = self.spark.read.schema(df.schema).parquet(*parts[1 - MAX_PARTS :]).union(df)
+                parts, held, appends = parts[: 1 - MAX_PARTS], held[: 1 - MAX_PARTS], appends * MAX_PARTS
+            stage(name, df, parts, appends=[*held, appends])
+
         for name, df in (replace or {}).items():
             stage(name, df, made_from=made_from)
         for name, df in (append or {}).items():
             if key := entries.get(name, {}).get("key"):
                 stage_changes(name, df, key)
-            else:
+            elif name in SCHEMAS:
                 stage(name, df, self._parts(name))
+            else:
+                stage_log(name, df)
         for name, (df, key) in (upsert or {}).items():
             stage_changes(name, df, key)
         concurrently(self.spark, *writes)

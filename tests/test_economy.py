@@ -81,6 +81,14 @@ def test_an_upsert_writes_only_what_changed_and_avoids_every_named_id(spark, tmp
     assert tuples_of(tables["feature_geoms"], "entity_id", "wkt") == sorted(expected.items())
 
 
+def test_a_log_keeps_few_folders_however_often_it_is_appended_to(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("riverloom.sources.tables.MAX_PARTS", 3)
+    for number in range(11):
+        tables = Tables(spark, str(tmp_path), str(tmp_path))
+        tables.commit(append={"log": spark.range(number, number + 1, numPartitions=1)})
+    assert tuples_of(tables["log"]) == [(number,) for number in range(11)] and len(tables.paths("log")) == 3
+
+
 def test_a_large_file_without_line_breaks_in_values_is_read_by_several_tasks(spark, tmp_path):
     path = tmp_path / "delivery.csv"
     path.write_text("id,name\n" + f'1,"a ""quoted"", {"long " * 200}name"\n' * 10_000)
