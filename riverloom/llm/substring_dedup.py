@@ -59,8 +59,8 @@ def remove_repeated_substrings(
     shards = max(-(-words // shard_words), docs.sparkSession.sparkContext.defaultParallelism)
     matches = (
         _with_words(distinct, texts)
-        .selectExpr("*", f"pmod(xxhash64(anchor), {shards}) AS shard")
-        .repartition(shards, "shard")
+        .selectExpr("*", f"int(pmod(xxhash64(anchor), {shards})) AS shard")
+        .repartitionById(shards, "shard")
         .groupBy("shard")
         .applyInArrow(
             lambda shard: _search_shard(shard, window_words),
