@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from html import unescape
 from typing import NamedTuple
 
@@ -38,6 +39,7 @@ _MARKUP = re.compile(
 )
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
+_CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 _NO_DIGITS = str.maketrans("", "", "0123456789")
 
 # Words with which pages commonly name what surrounds an article.
@@ -76,25 +78,29 @@ class _Block(NamedTuple):
 class _Scanner:
     """Keeps the stack of open elements, forgiving missing and stray end tags as browsers do."""
 
-    def __init__(self):
+    def __init__(self, wrappers: Collection[int]):
+        self._wrappers = wrappers
+        self.around_headline: list[int] = []
         self._tokens: list[Token] = []
         self._blocks = [_Block()]
         # Tag of each open element, whether it is a block, and whether it is furniture or inside some.
         self._stack, self._open = [("", False, False)], Counter()
         self._pieces: list[str] = []
-        self._link_chars = 0
+        self._link_chars, self._after_break = 0, False
 
     def add_text(self, text: str) -> None:
+        self._after_break = self._after_break and text.isspace()
         inline_furniture = self._stack[-1][2] and not self._blocks[-1].furniture
         if not inline_furniture:
             self._pieces.append(text)
             self._link_chars += len(text) if self._open["a"] else 0
 
     def start(self, tag: str, attributes: str) -> None:
-        if tag == "hr":
+        if tag == "hr" or tag == "br" and self._after_break:
             self._end_text()
         elif tag == "br":
             self.add_text(" ")
+            self._after_break = True
         if tag in _VOID or tag in _FURNITURE and attributes.endswith("/"):
             return
         is_block = tag in _BLOCKS or tag in _FURNITURE_BLOCKS
@@ -102,14 +108,16 @@ class _Scanner:
             self.end(inner)
 
         parent = self._blocks[-1]
-        names = " ".join(_NAMES.findall(attributes)).lower()
+        names = _CAMEL_HUMP.sub("-", " ".join(_NAMES.findall(attributes))).lower() if attributes else ""
+        role = _role(f"<{tag} {names.translate(_NO_DIGITS)}", parent.role) if is_block else 0
         marked = tag in _FURNITURE or tag == "header" and not parent.in_article or _FURNITURE_NAME.search(names)
-        furniture = tag not in ("body", "main") and (self._stack[-1][2] or bool(marked))
+        furniture = tag not in ("body", "main") and (self._stack[-1][2] or bool(marked) and role not in self._wrappers)
         self._stack.append((tag, is_block, furniture))
         self._open[tag] += 1
         if is_block:
             self._end_text()
-            role = _role(f"<{tag} {names.translate(_NO_DIGITS)}", parent.role)
+            if tag in ("article", "h1") and not self.around_headline and not self._open["header"]:
+                self.around_headline = [block.role for block in self._blocks]
             region = role if tag in _CONTAINERS and not parent.in_article else parent.region
             self._blocks.append(_Block(tag, role, region, furniture, parent.in_article or tag == "article"))
             self._tokens.append(Token(role, region, "", 0, furniture, tag == "article"))
@@ -147,8 +155,20 @@ def _role(content: str, parent: int) -> int:
 
 
 def tokenize(html: str) -> list[Token]:
-    """The tokens of a whole page, in order. An end tag has the negated role of its start tag."""
-    scanner, position, html = _Scanner(), 0, _OVERLONG_REFERENCE.sub("\ufffd", html)
+    """The tokens of a whole page, in order. An end tag has the negated role of its start tag.
+
+    Some pages wrap everything in a form or in a layout named after its sidebar. If nothing but
+    furniture is found, the elements around the headline are therefore not taken for any.
+    """
+    html = _OVERLONG_REFERENCE.sub("\ufffd", html)
+    tokens = _scan(html, scanner := _Scanner(wrappers=()))
+    if scanner.around_headline and all(token.furniture for token in tokens if token.text or token.opens_article):
+        return _scan(html, _Scanner(set(scanner.around_headline)))
+    return tokens
+
+
+def _scan(html: str, scanner: _Scanner) -> list[Token]:
+    position = 0
     for markup in _MARKUP.finditer(html):
         if markup.start() > position:
             scanner.add_text(unescape(html[position : markup.start()]))

@@ -31,7 +31,7 @@ def prose(count, seed):
     [
         ("<p>a <b>b</b>c\n d<br>e<P>f &amp; &lt;g&gt;&nbsp;&#233;", ["a bc d e", "f & <g> é"]),
         ('<script>x="</p>"</script><style>p{}</style><!-- <p>no --><p title="a>b">1 < 2', ["1 < 2"]),
-        ("<ul><li>a<li>b</ul></div>c<hr>d<table><tr><td>e<td>f<tr><td>g", list("abcdefg")),
+        ("<ul><li>a<li>b</ul></div>c<hr>d<table><tr><td>e<td>f<tr><td>g<br> <br>h", list("abcdefgh")),
         ("<p>a<button>no</button><span class='ad'>no</span>b<svg/>c<script>never closed", ["abc"]),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, ["deep"]),
         ("a&#" + "9" * 5000 + ";b&#xD800;", ["a\ufffdb\ufffd"]),
@@ -42,6 +42,11 @@ def test_blocks_of_text(markup, blocks):
     assert [token.text for token in tokenize(markup) if token.text] == blocks
 
 
+def test_a_wrapper_around_the_whole_page_is_no_furniture():
+    page = "<form><div class=sidebar-left><h1>Title</h1><p>Body<div id=userComments>No</div></div><nav>Home</form>"
+    assert [token.text for token in tokenize(page) if token.prose_chars] == ["Title", "Body"]
+
+
 def test_the_template_goes_where_markup_gives_no_hint(spark, without_broadcasts):
     legal, quoted = prose(400, "legal"), "A line that some articles quote."
     articles = [
