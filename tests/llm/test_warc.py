@@ -99,6 +99,15 @@ def test_pages_come_back_and_copies_become_revisits(spark, tmp_path, without_bro
         write_warc(pages(spark, rows), folder)
 
 
+def test_a_task_that_runs_again_replaces_its_own_archive(spark, tmp_path, monkeypatch):
+    frame = type(spark.range(0))
+    first = frame.first
+    with monkeypatch.context() as patch:
+        patch.setattr(frame, "first", lambda table: first(table) and first(table))
+        write_warc(pages(spark, [(number, None, f"page {number}") for number in range(20)]), str(tmp_path / "twice"))
+    assert read_warc(spark, str(tmp_path / "twice")).count() == 20
+
+
 def test_no_pages(spark, tmp_path):
     assert write_warc(pages(spark, []), str(tmp_path / "none")) == 0
     assert read_warc(spark, str(tmp_path / "none")).count() == 0
