@@ -62,7 +62,7 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _SMOOTHING = 0.01
 
 # Bytes of text times languages that are scored at once.
-_CHUNK_BUDGET = 16 << 20
+_CHUNK_BUDGET = 8 << 20
 
 _SPAN_FIELDS = ["start", "end", "lang"]
 DETECTION = "struct<lang: string, score: double, spans: array<struct<start: long, end: long, lang: string>>>"
@@ -112,7 +112,8 @@ class LanguageModel:
         allowed = (self.candidates | ~self.candidates.any(axis=0))[:, spelling.scripts]
         scores = np.full(allowed.shape, -np.inf, np.float32)
         for language in np.flatnonzero(allowed[:, spelling.letters > 0].any(axis=1)):
-            sums = np.bincount(spelling.owners, self.log_probabilities[language][spelling.grams], allowed.shape[1])
+            table = self.log_probabilities[language]
+            sums = sum(np.bincount(owners, table.take(grams), allowed.shape[1]) for grams, owners in spelling.grams)
             np.copyto(scores[language], sums / _GRAM_ORDERS, where=allowed[language])
         return scores
 
@@ -128,14 +129,17 @@ def script_table() -> np.ndarray:
 
 
 class _Spelling:
-    """The letter count, main script and hashed n-grams of distinct words. ``owners`` names each n-gram's word."""
+    """The letter count, main script and hashed n-grams of distinct words.
+
+    ``grams`` has, for each length, the buckets of the n-grams and the words that they come from.
+    """
 
     def __init__(self, vocabulary: list[bytes], table: np.ndarray):
         joined = b" ".join([b"", *vocabulary, b""]).decode(errors="replace").lower()
         points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
         scripts = table[points]
         is_letter = scripts != _NO_LETTER
-        word = np.cumsum(points == 0x20) - 1
+        word = np.cumsum(points == 0x20, dtype=np.int32) - 1
         by_script = np.bincount(word[is_letter] * _SCRIPTS + scripts[is_letter], minlength=len(vocabulary) * _SCRIPTS)
         by_script = by_script.reshape(-1, _SCRIPTS)
         self.letters, self.scripts = by_script.sum(axis=1), by_script.argmax(axis=1)
@@ -143,15 +147,16 @@ class _Spelling:
         # Whatever is not a letter marks a word's edge, and may only begin or end an n-gram.
         symbols = np.where(is_letter, points, 0x20).astype(np.uint64)
         hashes, inner_letters = symbols * _MIXER, np.ones(len(points), bool)
-        grams, owners = [hashes[is_letter]], [word[is_letter]]
+        self.grams = [(_buckets(hashes[is_letter]), word[is_letter])]
         for reach in range(1, _GRAM_ORDERS):
             hashes = (hashes[:-1] + symbols[reach:]) * _MIXER
             inner_letters = inner_letters[:-1] & (reach == 1 or is_letter[reach - 1 : -1])
             usable = inner_letters if reach > 1 else is_letter[:-1] | is_letter[1:]
-            grams.append(hashes[usable])
-            owners.append(word[: len(hashes)][usable])
-        self.grams = (np.concatenate(grams) >> np.uint64(64 - _GRAM_BITS)).astype(np.intp)
-        self.owners = np.concatenate(owners)
+            self.grams.append((_buckets(hashes[usable]), word[: len(hashes)][usable]))
+
+
+def _buckets(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - _GRAM_BITS)).astype(np.int32)
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +168,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             words = Words(batch["text"].filter(pc.equal(batch["lang"], language)))
             spelling = _Spelling(words.vocabulary, table)
             uses = np.bincount(words.ids) * (spelling.letters > 0)
-            counts[language][:_GRAM_BUCKETS] += np.bincount(spelling.grams, uses[spelling.owners], _GRAM_BUCKETS)
+            for grams, owners in spelling.grams:
+                counts[language][:_GRAM_BUCKETS] += np.bincount(grams, uses.take(owners), _GRAM_BUCKETS)
             counts[language][_GRAM_BUCKETS:] += np.bincount(spelling.scripts, uses, _SCRIPTS)
     for language, seen in counts.items():
         features = np.flatnonzero(seen).astype(np.int32)

@@ -13,14 +13,17 @@ import pyarrow.compute as pc
 # The same words in Spark SQL: runs of anything but ASCII white space.
 WORDS_SQL = r"regexp_extract_all(coalesce(text, ''), r'[^\x20\x09-\x0D]+', 0)"
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 
 def chunk_bounds(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``chunk_bytes`` of text, which bound the working arrays. No text is cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     _, starts = np.unique(offsets_of(sizes)[:-1] // chunk_bytes, return_index=True)
-    return pairwise([*starts.tolist(), len(texts)])
+    for bounds in pairwise([*starts.tolist(), len(texts)]):
+        yield bounds
+        # Workers outlive their tasks, and Arrow would keep the most that it has ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
