@@ -25,15 +25,17 @@ class Zones:
         keyed = rows.selectExpr("*", "unhex(sha2(wkt, 256)) AS zone")
         self._rows, self.layer = concurrently(
             rows.sparkSession,
-            lambda: save(keyed.drop("wkt").distinct()).df,
+            lambda: save(keyed.drop("wkt").distinct()),
             lambda: Layer.of_tiles(geometry.usable_polygons(spread(keyed.selectExpr("zone", "wkt").distinct()))),
         )
 
     def answer(self, per_zone: DataFrame, how: str = "inner") -> DataFrame:
         """Give every row the results that ``per_zone`` holds for its ``zone``."""
-        if how == "inner":
-            return tiled_join(self._rows, save(per_zone).df, "zone").drop("zone")
-        return salted_join(self._rows, per_zone, "zone", how).drop("zone")
+        if how != "inner":
+            return salted_join(self._rows.df, per_zone, "zone", how).drop("zone")
+        if self._rows.is_small():
+            return self._rows.side().join(per_zone, "zone").drop("zone")
+        return tiled_join(self._rows.df, save(per_zone).df, "zone").drop("zone")
 
     def overlaps(self, catchments: Layer) -> DataFrame:
         """``comid, zone, areasqkm, ratio``: the share of each catchment that each polygon covers."""
