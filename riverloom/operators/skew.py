@@ -15,6 +15,7 @@ ROWS_PER_SALT = 20_000
 _SALTS_PER_PARTITION = 8
 
 _ID_BUCKETS = 1024
+_BLOCKS_PER_LOOK = 50_000
 
 
 def salted_join(
@@ -148,6 +149,10 @@ def with_new_ids(df: DataFrame, key: str, name: str, above: int) -> DataFrame:
 def free_ids_above(used: DataFrame, lowest: int, rows: int) -> int:
     """An ``above``, from ``lowest`` on, at which :func:`with_new_ids` gives so many rows no ``id`` of ``used``."""
     span = max(rows, 1) * _ID_BUCKETS
-    taken = used.where(f"id > {lowest}L").selectExpr(f"(id - {lowest}L - 1) div {span} AS block").distinct()
-    following = taken.selectExpr("block + 1 AS block").union(used.sparkSession.range(1, numPartitions=1))
-    return lowest + span * following.join(taken, "block", "left_anti").selectExpr("min(block)").first()[0]
+    while True:
+        blocks = used.where(f"id > {lowest}L").selectExpr(f"(id - {lowest}L - 1) div {span} AS block")
+        taken = {block for (block,) in blocks.distinct().orderBy("block").take(_BLOCKS_PER_LOOK)}
+        free = min(set(range(_BLOCKS_PER_LOOK + 1)) - taken)
+        lowest += span * free
+        if free < _BLOCKS_PER_LOOK:
+            return lowest

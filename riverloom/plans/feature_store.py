@@ -143,7 +143,8 @@ def upsert_features(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     tables = Tables(spark, data_dir, out_dir)
     changes = geometry.with_usable_area(tables.requests("save", *_CHANGE, "wkt"))
-    outcomes = _save_changes(tables, changes.selectExpr("* EXCEPT (wkt)", "if(area IS NULL, NULL, wkt) AS wkt"))
+    usable = changes.selectExpr("* EXCEPT (wkt)", "if(area IS NULL, NULL, wkt) AS wkt")
+    outcomes = _save_changes(tables, usable, _free_ids(tables, tables.requests("save")))
     return outcomes.where("outcome = 'created' OR shape_saved").selectExpr(
         "request_id", "outcome = 'created' AS created", "saved_id AS hydroid", "feature_name", "ftype", "bundle", "area"
     )
@@ -189,7 +190,9 @@ def compact_table(spark: SparkSession, data_dir: str, table: str, out_dir: str |
 
 
 def _merge(tables: Tables, requests: DataFrame) -> DataFrame:
-    basins = trace_basins(inputs.network(tables), requests)
+    basins, above = concurrently(
+        tables.spark, lambda: trace_basins(inputs.network(tables), requests), lambda: _free_ids(tables, requests)
+    )
     outlines = dissolve(basins, inputs.member_features(tables, basins)).join(basins.sizes(), "outlet_id")
     changes = salted_join(requests, outlines, "outlet_id", "left").selectExpr(
         "request_id",
@@ -202,19 +205,18 @@ def _merge(tables: Tables, requests: DataFrame) -> DataFrame:
         "area",
     )
     if_saved = (f"if(outcome = 'unknown', NULL, {name}) AS {name}" for name in ("n_members", "wkt", "area"))
-    return _save_changes(tables, changes).selectExpr(
+    return _save_changes(tables, changes, above).selectExpr(
         "request_id", "outcome", "saved_id", "feature_name", "ftype", *if_saved
     )
 
 
-def _save_changes(tables: Tables, changes: DataFrame) -> DataFrame:
-    """Commit an upsert. ``created_features`` remembers which request made which feature."""
+def _save_changes(tables: Tables, changes: DataFrame, above: int) -> DataFrame:
+    """Commit an upsert whose new ids start ``above``. ``created_features`` remembers what each request made."""
     if "created_features" in tables:
         creations = tables["created_features"]
     else:
         creations = tables.spark.range(0).selectExpr("id AS request_id", "id AS saved_id").limit(0)
-    saved = save(changes)
-    upsert = features.upsert_features(tables["features"], saved.df, creations, _free_ids(tables, saved.rows))
+    upsert = features.upsert_features(tables["features"], save(changes).df, creations, above)
     tables.commit(
         upsert={"feature_geoms": (upsert.changed_geoms, ["entity_id", "entity_type"])},
         append={"features": upsert.new_features, "created_features": upsert.new_creations},
@@ -222,10 +224,10 @@ def _save_changes(tables: Tables, changes: DataFrame) -> DataFrame:
     return upsert.outcomes
 
 
-def _free_ids(tables: Tables, count: int) -> int:
+def _free_ids(tables: Tables, requests: DataFrame) -> int:
     """Where new ids start: above the features' own, and clear of any that a dangling link or request names."""
     numbered = tables["features"].where(f"hydroid < {_ID_CEILING}L")
     highest = numbered.selectExpr("greatest(max(hydroid), 0)").first()[0]
     present = {name: tables[name] for name in ID_COLUMNS if name in tables}
     used = (table.selectExpr(f"{column} AS id") for name, table in present.items() for column in ID_COLUMNS[name])
-    return free_ids_above(reduce(DataFrame.union, used), highest, count)
+    return free_ids_above(reduce(DataFrame.union, used), highest, requests.count())
