@@ -21,6 +21,10 @@ _USABLE = "forall(vector, x -> coalesce(abs(x) < double('inf'), false)) AND exis
 
 _LEAF_POINTS = 128
 
+# So many queries descend the tree together, and so many vector components are multiplied at once.
+_PROBES_PER_DESCENT = 1024
+_COMPONENTS_PER_STEP = 1 << 17
+
 # Squared distances below this are rounding noise, so copies of a query are always within reach.
 _NOISE = 1e-9
 
@@ -32,7 +36,7 @@ def nearest_neighbours(
     projections: int = 16,
     confidence: float = 0.95,
     shard_rows: int = 65_536,
-    block_rows: int = 4_096,
+    block_rows: int = 32_768,
     seed: int = 0,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest candidates found for each query, by exact cosine.
@@ -44,7 +48,8 @@ def nearest_neighbours(
     query gets all candidates if there are fewer than ``k``, so an empty table gives no rows.
 
     Candidates are dealt into shards and queries into blocks by id, not by value, so copies of one
-    vector spread evenly. A task indexes one shard and searches it for one block.
+    vector spread evenly. A task indexes one shard and searches it for one block, and beyond those two
+    its working memory does not grow with their rows.
     """
     if k < 1 or projections < 2 or projections % 2 or not 0 < confidence < 1:
         raise ValueError("k must be positive, projections positive and even, and confidence between 0 and 1")
@@ -99,10 +104,10 @@ class KdTree:
 
     def ring(
         self, probes: np.ndarray, inner: np.ndarray, outer: np.ndarray, asking: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Leaf by leaf, the pairs of an ``asking`` probe and a point at a squared distance in ``(inner, outer]``.
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each leaf, the ``asking`` probes that reach it, its points, and which of their pairs lie in the ring.
 
-        The caller may lower ``outer`` on the way.
+        The ring holds the squared distances in ``(inner, outer]``. The caller may lower ``outer`` on the way.
         """
         own = probes[asking]
         reached = np.square(own - own.clip(self._low, self._high)).sum(axis=1) <= outer[asking]
@@ -113,8 +118,9 @@ class KdTree:
         elif len(asking):
             distances = np.square(own).sum(axis=1)[:, None] + np.square(self._points).sum(axis=1)
             distances -= 2 * own @ self._points.T
-            probe, point = np.nonzero((distances > inner[asking, None]) & (distances <= outer[asking, None]))
-            yield asking[probe], self._rows[point]
+            in_ring = (distances > inner[asking, None]) & (distances <= outer[asking, None])
+            if (met := in_ring.any(axis=1)).any():
+                yield asking[met], self._rows, in_ring[met]
 
 
 class _Vectors:
@@ -155,22 +161,44 @@ def search_shard(block: pa.Table, shard: pa.Table, k: int, projections: int, str
     scores, rows = np.full((len(probes), k), -np.inf), np.zeros((len(probes), k), np.intp)
     unseen = np.full(len(probes), len(points.ids))
     inner, outer, enough = (np.full(len(probes), start) for start in (-np.inf, projections / 64, np.inf))
-    while len(asking := np.flatnonzero((inner < enough) & (unseen > 0))):
-        for query, point in tree.ring(probes, inner, outer, asking):
-            np.subtract.at(unseen, query, 1)
-            cosines = np.einsum("ij,ij->i", queries.values[query], points.values[point])
-            cosines /= queries.norms[query] * points.norms[point]
-            good = (cosines >= scores[query, -1]) & (queries.ids[query] != points.ids[point])
-            if good.any():
-                changed = _merge(scores, rows, query[good], point[good], cosines[good])
-                enough[changed] = stretch * (2 - 2 * scores[changed, -1]) + _NOISE
-                outer[changed] = np.minimum(outer[changed], enough[changed])
+    while len(searching := np.flatnonzero((inner < enough) & (unseen > 0))):
+        for asking in _steps(searching, _PROBES_PER_DESCENT):
+            for met, leaf, in_ring in tree.ring(probes, inner, outer, asking):
+                unseen[met] -= in_ring.sum(axis=1)
+                query, point = _contenders(queries, met, points, leaf, in_ring, scores[met, -1])
+                if len(query):
+                    changed = _merge(scores, rows, query, point, _cosines(queries, query, points, point))
+                    enough[changed] = stretch * (2 - 2 * scores[changed, -1]) + _NOISE
+                    outer[changed] = np.minimum(outer[changed], enough[changed])
         inner, outer = outer, np.minimum(2 * outer, enough)
 
     query, place = np.nonzero(np.isfinite(scores))
     return pa.table([queries.ids[query], points.ids[rows[query, place]], scores[query, place]], schema=_NEIGHBOURS)
 
 
+def _steps(values: np.ndarray, size: int) -> list[np.ndarray]:
+    return [values[start : start + size] for start in range(0, len(values), size)]
+
+
+def _contenders(
+    queries: _Vectors, met: np.ndarray, points: _Vectors, leaf: np.ndarray, in_ring: np.ndarray, to_beat: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Verify the pairs ``in_ring`` on their whole vectors, and give those that reach their query's k-th best."""
+    products = queries.values[met] @ (points.values[leaf] / points.norms[leaf, None]).T
+    probe, point = np.nonzero(in_ring & (products >= ((to_beat - _NOISE) * queries.norms[met])[:, None]))
+    query, point = met[probe], leaf[point]
+    others = queries.ids[query] != points.ids[point]
+    return query[others], point[others]
+
+
+def _cosines(queries: _Vectors, query: np.ndarray, points: _Vectors, point: np.ndarray) -> np.ndarray:
+    """Pair by pair, since a matrix product rounds by position and would break the ties between copies."""
+    size = max(_COMPONENTS_PER_STEP // points.values.shape[1], 1)
+    pairs = zip(_steps(query, size), _steps(point, size))
+    products = [np.einsum("ij,ij->i", queries.values[left], points.values[right]) for left, right in pairs]
+    return np.concatenate(products) / (queries.norms[query] * points.norms[point])
+
+
 def _merge(
     scores: np.ndarray, rows: np.ndarray, query: np.ndarray, point: np.ndarray, cosines: np.ndarray
 ) -> np.ndarray:

@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -12,6 +14,10 @@ def search(spark, queries, candidates, **options):
     return sorted(nearest_neighbours.nearest_neighbours(*map(with_clashing_columns, tables), **options).collect())
 
 
+def pairs_of(probes, points, in_ring):
+    return [(probes[probe], points[point]) for probe, point in np.argwhere(in_ring)]
+
+
 def test_chi_square_quantiles_match_the_tables():
     assert chi_square_quantile(0.95, 2) == pytest.approx(5.991, abs=1e-3)
     assert chi_square_quantile(0.99, 16) == pytest.approx(32.000, abs=1e-3)
@@ -21,7 +27,7 @@ def test_a_ring_holds_exactly_the_points_between_its_radii():
     generator = np.random.default_rng(1)
     points, probes = generator.normal(size=(2000, 4)), generator.normal(size=(20, 4))
     inner, outer = np.full(20, 0.5), generator.uniform(0.6, 3, 20)
-    found = [pair for pairs in KdTree(points).ring(probes, inner, outer, np.arange(20)) for pair in zip(*pairs)]
+    found = [pair for leaf in KdTree(points).ring(probes, inner, outer, np.arange(20)) for pair in pairs_of(*leaf)]
     distances = np.square(probes[:, None] - points).sum(axis=2)
     assert sorted(found) == sorted(zip(*np.nonzero((distances > 0.5) & (distances <= outer[:, None]))))
 
@@ -32,9 +38,9 @@ def test_the_stopping_test_spares_most_of_clustered_data(monkeypatch):
     table, ring, verified = pa.table({"vec_id": range(5000), "vector": list(vectors)}), KdTree.ring, set()
 
     def recording(*arguments):
-        for query, point in ring(*arguments):
-            verified.update(zip(query, point))
-            yield query, point
+        for leaf in ring(*arguments):
+            verified.update(pairs_of(*leaf))
+            yield leaf
 
     monkeypatch.setattr(KdTree, "ring", recording)
     found = nearest_neighbours.search_shard(table[:100], table, 5, 16, chi_square_quantile(0.95, 16), 0).to_pylist()
@@ -42,6 +48,16 @@ def test_the_stopping_test_spares_most_of_clustered_data(monkeypatch):
     assert len(verified) < 0.02 * 100 * 5000
 
 
+def test_long_vectors_are_verified_in_little_memory():
+    vectors = np.random.default_rng(3).normal(size=(1500, 768))
+    table = pa.table({"vec_id": range(1500), "vector": list(vectors)})
+    tracemalloc.start()
+    found = nearest_neighbours.search_shard(table, table[:500], 5, 16, chi_square_quantile(0.95, 16), 0)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(found) == 5 * 1500 and peak < 8 * vectors.nbytes
+
+
 def test_ties_odd_vectors_and_few_candidates(spark):
     unusable = [(20, None), (21, []), (22, [0.0, 0.0]), (23, [1.0, None]), (24, [np.nan, 1.0]), (25, [np.inf, 1.0])]
     copies = [(number, [3.0, 4.0]) for number in range(100, 400)]
