@@ -50,7 +50,8 @@ def winnow(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2) -> DataFram
 def matching_runs(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2) -> DataFrame:
     """``doc_id, first, last, source_doc_id, source_first``: runs of filled lines that occurred earlier.
 
-    The matches may overlap, and together cover every repeated run of at least ``min_lines`` lines.
+    A passage that was first seen in one place is one row, however long it is. Runs with different
+    sources may overlap, and together they cover every repeated run of at least ``min_lines`` lines.
     A position is not paired with all others of its fingerprint. For each way in which a run can lie
     around it, it meets only the earliest position with like surroundings, which finds the same lines.
     """
@@ -77,7 +78,7 @@ def matching_runs(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2) -> D
         .where("places > 1")
         .selectExpr(*key, *(f"source.{name} AS source_{name}" for name in ("doc_id", "position", "before", "after")))
     )
-    return (
+    return _chained(
         lookup(seeds, earliest, key)
         .where("doc_id <> source_doc_id OR position <> source_position")
         .selectExpr("*", f"{_agreeing('before')} AS backward", f"{_agreeing('after')} AS forward")
@@ -87,11 +88,26 @@ def matching_runs(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2) -> D
             "position - backward AS first",
             f"position + {gram_lines - 1} + forward AS last",
             "source_doc_id",
-            "source_position - backward AS source_first",
+            "source_position - position AS shift",
         )
     )
 
 
+def _chained(matches: DataFrame) -> DataFrame:
+    """Carry each extension on through the matches that it touches, if they line up with the same source."""
+    alignment = ["doc_id", "source_doc_id", "shift"]
+    order = f"PARTITION BY {', '.join(alignment)} ORDER BY first, last"
+    reached = f"max(last) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return (
+        matches.repartition("doc_id")
+        .selectExpr("*", f"if(first <= {reached} + 1, NULL, first) AS opens")
+        .selectExpr("*", f"max(opens) OVER ({order}) AS start")
+        .groupBy(*alignment, "start")
+        .agg(*named(last="max(last)"))
+        .selectExpr("doc_id", "start AS first", "last", "source_doc_id", "start + shift AS source_first")
+    )
+
+
 def _agreeing(side: str) -> str:
     """SQL for how many lines on one side of a fingerprint equal those of its source."""
     equal = f"zip_with({side}, source_{side}, (own, other) -> own <=> other)"

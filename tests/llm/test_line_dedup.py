@@ -22,6 +22,15 @@ def test_a_run_is_found_though_the_first_holder_of_its_lines_lacks_it(spark, wit
     assert set(line_dedup.matching_runs(documents(spark, texts)).collect()) == {(2, 0, 2, 1, 1)}
 
 
+@pytest.mark.parametrize("min_lines, gram_lines", [(3, 2), (8, 1)])
+def test_a_match_is_extended_both_ways_to_its_whole_length(spark, min_lines, gram_lines):
+    lines = [f"line {number}" for number in range(500)]
+    texts = [lines, ["own", *lines[100:400], "own too", *lines[10:30]], [*lines[:200], "edited", *lines[201:]]]
+    runs = line_dedup.matching_runs(documents(spark, map("\n".join, texts)), min_lines, gram_lines)
+    expected = [(1, 1, 300, 0, 100), (1, 302, 321, 0, 10), (2, 0, 199, 0, 0), (2, 201, 499, 0, 201)]
+    assert sorted(runs.collect()) == expected
+
+
 def test_winnowing_keeps_few_positions_but_one_in_every_window(spark):
     text = "\n".join(f"line {number}" for number in range(3000))
     positions = sorted(row.position for row in line_dedup.winnow(documents(spark, [text]), 9, 1).collect())
