@@ -5,8 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
-import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -14,10 +13,17 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-# Magic number and size of a skippable frame. The archive's dictionary has a magic number of its own.
-SKIPPABLE_HEADER, _HEADER_BYTES = "<II", 8
-DICTIONARY_MAGIC = 0x184D2A5D
-_SKIPPABLE_MAGICS = range(0x184D2A50, 0x184D2A60)
+from riverloom.llm.warc_splits import (
+    DICTIONARY_MAGIC,
+    SKIPPABLE_HEADER_BYTES,
+    SKIPPABLE_MAGICS,
+    Split,
+    find_splits,
+    open_archive,
+    skippable_header,
+)
+from riverloom.runtime import save
+
 _FRAME_START = re.compile(re.escape(zstandard.FRAME_HEADER))
 
 BLANK_LINE = b"\r\n\r\n"
@@ -55,39 +61,79 @@ RECORD = pa.schema(
         "problem": pa.string(),
     }
 )
+_SPLIT = pa.schema({"path": pa.string()} | dict.fromkeys(Split._fields, pa.int64()))
 
 
 class WarcError(ValueError):
     """An archive or record breaks the format."""
 
 
-def read_warc(spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = 1 << 30) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = 1 << 30, split_bytes: int = 64 << 20
+) -> DataFrame:
     """One row, with the columns of ``RECORD``, per record of the ``*.warc.zst`` files under ``path``.
 
-    Archives are read in parallel through Spark, so they may be in any store and up to 2 GB each.
     Mandatory headers, the length, the record's end and any digests are validated. A flaw raises; without
     ``strict`` it gives a row that has only ``path``, ``offset`` and ``problem``, and reading goes on at
     the next frame. Header names are in lower case. A revisit has an empty ``payload``, while its
     ``payload_bytes`` and ``payload_digest`` are those of the payload that it stands for. An empty
     folder or archive gives no rows.
+
+    Archives of up to ``split_bytes`` are read whole by Spark, from any store. Larger ones, of any size,
+    are cut between frames and shared among tasks, which read them through PyArrow's file systems.
     """
     files = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.zst", recursiveFileLookup="true")
-    decode = partial(_decode_archives, strict, max_record_bytes)
-    return files.select("path", "content").mapInArrow(decode, from_arrow_schema(RECORD))
+
+    def decoded(sources: DataFrame, records_of: Callable) -> DataFrame:
+        return sources.mapInArrow(partial(_decode, records_of, strict, max_record_bytes), from_arrow_schema(RECORD))
+
+    records = decoded(files.where(f"length <= {split_bytes}").select("path", "content"), _archive_records)
+    large = files.where(f"length > {split_bytes}").select("path")
+    if not (count := large.count()):
+        return records
+    splits = save(large.repartition(count).mapInArrow(partial(_cut, split_bytes), from_arrow_schema(_SPLIT)))
+    return records.union(decoded(splits.df.repartition(splits.rows), _split_records))
+
+
+def _cut(split_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path in batch["path"].to_pylist():
+            with open_archive(path) as archive:
+                rows = [split._asdict() | {"path": path} for split in find_splits(archive, split_bytes)]
+            yield pa.RecordBatch.from_pylist(rows, _SPLIT)
+
+
+def _archive_records(archives: pa.RecordBatch, limit: int) -> Iterator[dict]:
+    for path, content in zip(archives["path"].to_pylist(), archives["content"]):
+        for record in decode_archive(memoryview(content.as_buffer()).cast("B"), limit):
+            yield record | {"path": path}
+
+
+def _split_records(splits: pa.RecordBatch, limit: int) -> Iterator[dict]:
+    """A split is decoded behind its dictionary, whose flaws are left to the split that holds it."""
+    for row in splits.to_pylist():
+        path, split = row.pop("path"), Split(**row)
+        with open_archive(path) as archive:
+            dictionary = archive.read_at(split.dictionary_end - split.dictionary_start, split.dictionary_start)
+            frames = dictionary + archive.read_at(split.end - split.start, split.start)
+        for record in decode_archive(memoryview(frames), limit):
+            if (offset := record["offset"] - len(dictionary)) >= 0:
+                yield record | {"path": path, "offset": split.start + offset}
 
 
-def _decode_archives(strict: bool, limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode(
+    records_of: Callable, strict: bool, limit: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for record in decode_archive(memoryview(content.as_buffer()).cast("B"), limit):
-                if strict and "problem" in record:
-                    raise WarcError(f"{path} at byte {record['offset']}: {record['problem']}")
-                rows.append(record | {"path": path})
-                size += len(record.get("payload", b"")) + _FEED_BYTES
-                if size >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, RECORD)
-                    rows, size = [], 0
+        for record in records_of(batch, limit):
+            if strict and "problem" in record:
+                raise WarcError(f"{record['path']} at byte {record['offset']}: {record['problem']}")
+            rows.append(record)
+            size += len(record.get("payload", b"")) + _FEED_BYTES
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, RECORD)
+                rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, RECORD)
 
 
@@ -97,15 +143,14 @@ def decode_archive(archive: memoryview | bytes, max_record_bytes: int = 1 << 30)
     while offset < len(archive):
         end = None
         try:
-            header = bytes(archive[offset : offset + _HEADER_BYTES]).ljust(_HEADER_BYTES, b"\0")
-            magic, size = struct.unpack(SKIPPABLE_HEADER, header)
-            if magic not in _SKIPPABLE_MAGICS:
+            magic, size = skippable_header(archive[offset : offset + SKIPPABLE_HEADER_BYTES])
+            if magic not in SKIPPABLE_MAGICS:
                 record, end = _inflate(decompressor, archive, offset, max_record_bytes)
                 yield parse_record(record) | {"offset": offset}
-            elif offset + _HEADER_BYTES + size > len(archive):
+            elif offset + SKIPPABLE_HEADER_BYTES + size > len(archive):
                 raise WarcError("a skippable frame is cut off")
             else:
-                end = offset + _HEADER_BYTES + size
+                end = offset + SKIPPABLE_HEADER_BYTES + size
                 if magic == DICTIONARY_MAGIC:
                     decompressor = _with_dictionary(bytes(archive[end - size : end]), max_record_bytes)
         except (WarcError, zstandard.ZstdError) as flaw:

@@ -16,12 +16,12 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riverloom.llm.warc_reader import BLANK_LINE, DICTIONARY_MAGIC, SKIPPABLE_HEADER
+from riverloom.llm.warc_reader import BLANK_LINE
+from riverloom.llm.warc_splits import DICTIONARY_MAGIC, SKIPPABLE_HEADER, open_store
 from riverloom.llm.words import chunk_bounds
 from riverloom.operators.skew import lookup
 from riverloom.runtime import file_system, named, qualified, save, spread
@@ -81,7 +81,7 @@ def _write_partition(folder: str, date: str, batches: Iterator[pa.RecordBatch])
     records = (_record(date, **page) for chunk in chunks for page in chunk.to_pylist())
     if (first := next(records, None)) is None:
         return
-    files, path = FileSystem.from_uri(quote(folder, safe="/:@"))
+    files, path = open_store(folder)
     draft = f"{path}/.draft-{uuid.uuid4().hex}"
     with files.open_output_stream(draft, compression=None, buffer_size=_SAMPLE_BYTES) as stream:
         count = write_archive(chain([first], records), stream)

@@ -3,13 +3,16 @@
 import base64
 import hashlib
 import io
+import random
 import struct
 
+import pyarrow as pa
 import pytest
 import zstandard
 
 from riverloom.llm import jobs
 from riverloom.llm.warc_reader import decode_archive, read_warc
+from riverloom.llm.warc_splits import find_splits
 from riverloom.llm.warc_writer import page_id_of, write_archive, write_warc
 from tests.llm.support import invented_words, sample_rows, with_clashing_columns
 
@@ -76,6 +79,38 @@ def test_damaged_frames(spark, tmp_path):
         read_warc(spark, str(tmp_path)).collect()
 
 
+def archive_of(payloads):
+    write_archive(map(record, payloads), stream := io.BytesIO())
+    return stream.getvalue()
+
+
+def test_cuts_fall_between_records_and_never_at_frames_inside_a_payload(monkeypatch):
+    monkeypatch.setattr("riverloom.llm.warc_splits._WINDOW_BYTES", 100)
+    noise, inner = random.Random(1).randbytes(200_000), zstandard.compress(record())
+    frames = [zstandard.compress(record(payload)) for payload in (b"", noise + inner * 2, bytes(500_000))]
+    assert inner in frames[1]
+    frames.append(zstandard.ZstdCompressor(write_checksum=True).compress(record()))
+    archive = b"".join(frames)
+    assert [archive[split.start : split.end] for split in find_splits(pa.BufferReader(archive), 1)] == frames
+
+
+@pytest.mark.parametrize("damaged", [False, True])
+def test_a_large_archive_is_shared_among_tasks_with_the_same_result(spark, tmp_path, damaged):
+    payloads = [" ".join(invented_words(80, seed)).encode() for seed in range(300)]
+    archive = bytearray(archive_of(payloads[:200]) + archive_of(payloads[200:]))
+    if damaged:
+        for number, found in enumerate(list(decode_archive(archive))[5::11]):
+            archive[found["offset"] + number] ^= 0xFF
+        del archive[-3:]
+    (tmp_path / "two in one 100%.warc.zst").write_bytes(archive)
+    (tmp_path / "small.warc.zst").write_bytes(archive_of([b"small"]))
+    whole, split = (read_warc(spark, str(tmp_path), not damaged, split_bytes=size) for size in (1 << 30, 10_000))
+    rows = split.orderBy("path", "offset").collect()
+    assert rows == whole.orderBy("path", "offset").collect()
+    assert any(row.problem for row in rows) if damaged else [row.payload for row in rows] == [b"small", *payloads]
+    assert split.selectExpr("spark_partition_id()").distinct().count() > 10
+
+
 def pages(spark, rows):
     return with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string, html string"))
 
