@@ -24,6 +24,9 @@ _PASSES_PER_BATCH = 3
 # Forks that still wait after this many batches lie in long chains, which are then settled a stretch at a time.
 _PLAIN_BATCHES = 4
 
+# The search for the forks that walks depend on merges its paths after every leg of a few steps.
+_STEPS_PER_LEG, _LEGS_PER_PASS, _SEARCH_PASSES = 4, 3, 3
+
 _FORK = ("hydroid", "first_id", "second_id")
 _CHOICE = ("coalesce(chosen_id, first_id) AS chosen_id", "nullif(abs(outcome), 0) AS decided_in")
 
@@ -40,6 +43,36 @@ def first_branches(links: DataFrame) -> DataFrame:
     return ranked.groupBy("hydroid").agg(*named(first_id=first, second_id=second, n_targets="int(count(1))"))
 
 
+def branches_in_reach(branches: Saved, walks: DataFrame, longest: int, look_ahead: int = LOOK_AHEAD) -> Saved:
+    """The ``branches`` that decide where ``walks(id, n_steps)`` of at most ``longest`` steps end.
+
+    These are the nodes that a walk may pass by either branch, and those that the look-ahead of any fork
+    among them may ask for. Where long walks or a long chain of forks make that search dearer than
+    settling the whole network, all ``branches`` are returned.
+    """
+    if longest > _STEPS_PER_LEG * _LEGS_PER_PASS * _SEARCH_PASSES:
+        return branches
+    onward = branches.side("hydroid", "first_id", "second_id")
+    remaining = f"if(second_id IS NULL, steps - 1, greatest(steps - 1, {look_ahead}))"
+    followed = ", ".join(f"if(done, NULL, {branch}), {remaining}, false" for branch in ("first_id", "second_id"))
+    nodes = walks.selectExpr("id AS hydroid", "n_steps AS steps", "false AS done")
+    for _ in range(_SEARCH_PASSES):
+        for _ in range(_LEGS_PER_PASS):
+            for _ in range(_STEPS_PER_LEG):
+                nodes = (
+                    nodes.join(onward, "hydroid", "left")
+                    .selectExpr(f"stack(3, hydroid, steps, true, {followed}) AS (hydroid, steps, done)")
+                    .where("hydroid IS NOT NULL AND steps > 0")
+                )
+            nodes = nodes.groupBy("hydroid").agg(*named(most="max(2 * steps + int(done))"))
+            nodes = nodes.selectExpr("hydroid", "most div 2 AS steps", "most % 2 = 1 AS done")
+        reached = save(nodes, open="count_if(NOT done)")
+        if not reached.metrics["open"]:
+            return save(branches.df.join(reached.side("hydroid"), "hydroid", "left_semi"))
+        nodes = reached.df
+    return branches
+
+
 def resolve_divergences(branches: Saved, look_ahead: int = LOOK_AHEAD) -> DataFrame:
     """Pick, at each fork, the branch that the other one flows into; by default the first.
 

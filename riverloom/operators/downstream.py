@@ -20,10 +20,11 @@ def walk_down(net: Network, requests: DataFrame, start: str = "outlet_id", steps
     """
     asked = requests.selectExpr("*", f"{start} AS id", f"bigint(greatest({steps}, 0)) AS n_steps")
     walks = asked.where("n_steps > 0").selectExpr("id", "n_steps", "id AS end_id").distinct()
-    walks, successors = concurrently(
-        requests.sparkSession, lambda: save(walks, longest="coalesce(max(n_steps), 0)"), lambda: net.successors
+    walks, _ = concurrently(
+        requests.sparkSession, lambda: save(walks, longest="coalesce(max(n_steps), 0)"), lambda: net.branches
     )
-    ends = FlowPaths(successors, horizon=walks.metrics["longest"]).advance(walks.df, "end_id", "n_steps")
+    longest = walks.metrics["longest"]
+    ends = FlowPaths(net.successors_along(walks.df, longest), horizon=longest).advance(walks.df, "end_id", "n_steps")
     return salted_join(asked, ends, ["id", "n_steps"], "left").selectExpr(
         *requests.columns, "coalesce(end_id, id) AS end_id"
     )

@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from riverloom.operators.divergences import first_branches, resolve_divergences
+from riverloom.operators.divergences import branches_in_reach, first_branches, resolve_divergences
 from riverloom.runtime import Saved, named, save
 
 
@@ -50,9 +50,17 @@ class Network:
     @cached_property
     def successors(self) -> Saved:
         """``id, next_id``: the one way on from every feature with a link."""
-        chosen = self.branches.narrowed(self.divergences).side("hydroid", "chosen_id")
-        routed = self.branches.df.join(chosen, "hydroid", "left")
-        return save(routed.selectExpr("hydroid AS id", "coalesce(chosen_id, first_id) AS next_id"))
+        return _routed(self.branches, self.divergences)
+
+    def successors_along(self, walks: DataFrame, longest: int) -> Saved:
+        """Enough of :attr:`successors` for ``walks(id, n_steps)``. Short walks settle only the forks near them."""
+        needed = branches_in_reach(self.branches, walks, longest)
+        return self.successors if needed is self.branches else _routed(needed, resolve_divergences(needed))
+
+
+def _routed(branches: Saved, divergences: DataFrame) -> Saved:
+    routed = branches.df.join(branches.narrowed(divergences).side("hydroid", "chosen_id"), "hydroid", "left")
+    return save(routed.selectExpr("hydroid AS id", "coalesce(chosen_id, first_id) AS next_id"))
 
 
 def next_up(net: Network, outlets: DataFrame) -> DataFrame:

@@ -67,6 +67,6 @@ def point_outlets(tables: Tables, net: Network) -> DataFrame:
     """``request_id, outlet_id`` for 'delineate' requests: the segment at the point, moved downstream."""
     points = tables.requests("delineate", "lon", "lat", "extra_basins")
     located, _ = concurrently(
-        tables.spark, lambda: save(locate_points(points, catchment_layer(tables))).df, lambda: net.successors
+        tables.spark, lambda: save(locate_points(points, catchment_layer(tables))).df, lambda: net.branches
     )
     return save(walk_down(net, located, start="comid").selectExpr("request_id", "end_id AS outlet_id")).df

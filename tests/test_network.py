@@ -72,6 +72,34 @@ def test_a_thousand_chained_forks_take_few_passes(spark, checkpoints):
     assert len(checkpoints) < 20
 
 
+def test_short_walks_settle_only_the_forks_that_they_depend_on(spark, checkpoints):
+    chain = [(node, node - step) for node in range(102, 1102) for step in (1, 2)] + [(101, 100)]
+    net = network_of(spark, [(10, 9), (9, 5), (9, 2), (5, 4), (4, 3), (3, 2), (2, 1), (100, 10), *chain])
+    walked = downstream.walk_down(net, spark.createDataFrame([(10, 2)], "outlet_id bigint, extra_basins int"))
+    assert tuples_of(walked) == [(10, 2, 2)]
+    assert len(checkpoints) <= 7 and [table.rows for table in checkpoints if table.rows > 10] == [net.branches.rows]
+
+
+@pytest.mark.parametrize("joins", ["broadcast", "shuffled"])
+def test_short_walks_equal_textbook_walks(spark, request, joins):
+    if joins == "shuffled":
+        request.getfixturevalue("without_broadcasts")
+    rng = random.Random(joins)
+    pairs = [(20 * n + rng.randrange(16), 20 * n + rng.randrange(16)) for n in range(40) for _ in range(20)]
+    pairs += [(node, node - step) for node in range(1002, 1020) for step in (1, 2)] + [(1001, 1000)]
+    graph, net = Graph(pairs), network_of(spark, pairs)
+    walks = [(20 * n, 1 + n % 8) for n in range(40)] + [(1019, 1), (-1, 3)]
+    walked = downstream.walk_down(net, spark.createDataFrame(walks, "outlet_id bigint, extra_basins int"))
+    assert tuples_of(walked) == sorted((*walk, graph.walk(*walk)) for walk in walks)
+    assert "divergences" not in vars(net)
+
+
+def test_a_short_walk_waits_for_a_long_chain_of_forks_below_it(spark):
+    pairs = [(node, node - step) for node in range(2, 120) for step in (1, 2)] + [(1, 0)]
+    asked = spark.createDataFrame([(119, 2)], "outlet_id bigint, extra_basins int")
+    assert tuples_of(downstream.walk_down(network_of(spark, pairs), asked)) == [(119, 2, Graph(pairs).walk(119, 2))]
+
+
 def test_an_unbroken_braid_is_traced_in_linear_space(spark, checkpoints):
     pairs = [(node, node - step) for node in range(2, 4000) for step in (1, 2)] + [(1, 0), (2000, 2007)]
     members = basins.upstream_segments(network_of(spark, pairs), outlets_of(spark, 0, 2004))
