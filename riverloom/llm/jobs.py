@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverloom.llm import chat, decontamination, language_id, line_dedup, packing, simhash
+from riverloom.llm import chat, decontamination, language_id, lexical_search, line_dedup, packing, simhash
+from riverloom.llm.exact_dedup import equal_text_groups
 from riverloom.llm.html_extraction import extract_main_text
 from riverloom.llm.nearest_neighbours import nearest_neighbours
 from riverloom.llm.positional_index import PositionalIndex
 from riverloom.llm.substring_dedup import remove_repeated_substrings
+from riverloom.llm.token_alignment import align_tokens, pair_counts, with_link_statistics
 from riverloom.llm.tokenization import token_pieces, tokenizer_file
 from riverloom.llm.warc_reader import read_warc
 from riverloom.llm.warc_writer import page_id_of, write_warc
@@ -23,6 +25,7 @@ from riverloom.sources.tables import read_table
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 TOKENIZER = "word_bpe_49k.json"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 # A quarter of the documents teach the language model nothing, so that its accuracy can be measured.
 HELD_OUT = "crc32(string(doc_id)) % 4 = 2"
@@ -108,6 +111,30 @@ def neighbour_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+def exact_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document how many have its very text, and which of them stays: that with the largest id."""
+    digest = F.expr("sha2(coalesce(text, ''), 256) AS text_sha256")
+    return equal_text_groups(read_table(spark, data_dir, "documents"), keep="largest", carry=[digest])
+
+
+def alignment_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align each document's byte-level tokens with its sentence pieces, and tell how usual its links are."""
+    aligned = _aligned_documents(spark, data_dir, tokenizer_dir)
+    digested = aligned.selectExpr("* EXCEPT (groups)", "if(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256")
+    return with_link_statistics(digested).selectExpr("* EXCEPT (groups_sha256)", "groups_sha256")
+
+
+def token_pair_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Count how often each byte-level token overlaps each sentence piece, and mark every piece's best match."""
+    return pair_counts(_aligned_documents(spark, data_dir, tokenizer_dir))
+
+
+def search_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all documents for each benchmark item by the terms that they share, and give the best 10."""
+    docs, items = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return lexical_search.search(docs, items, k=10, scoring=lexical_search.Scoring(saturation=8, length_weight=90))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Stage: drop the documents without letters or without a leading language.
 
@@ -159,5 +186,10 @@ def pack_documents(spark: SparkSession, docs: DataFrame, data_dir: str, tokenize
     return packing.pack(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"), SEQUENCE_TOKENS)
 
 
+def _aligned_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None) -> DataFrame:
+    tokenizers = (tokenizer_file(name, tokenizer_dir) for name in ALIGNED_TOKENIZERS)
+    return align_tokens(read_table(spark, data_dir, "documents"), *tokenizers)
+
+
 def _learn_languages(docs: DataFrame) -> language_id.LanguageModel:
     return language_id.fit(docs.where(f"NOT ({HELD_OUT})"))

@@ -61,6 +61,12 @@ def binary_parts(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets, np.frombuffer(data, np.uint8, offsets[-1])
 
 
+def unpacked(values: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The items that a binary column holds, row after row, and the offsets at which the rows start and end."""
+    offsets, data = binary_parts(pa.concat_arrays([values]).cast(pa.large_binary()))
+    return data.view(dtype), offsets // dtype.itemsize
+
+
 class Words:
     """The words of some texts, split at ASCII white space.
 
