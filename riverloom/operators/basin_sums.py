@@ -1,54 +1,46 @@
-"""Sums over basins, at a cost that stays in proportion to the network however the outlets nest."""
+"""Totals over basins, at a cost in proportion to the network however many outlets there are and however they nest."""
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 
 from riverloom.operators.basins import MAX_DEPTH, trace_basins
 from riverloom.operators.network import Network
-from riverloom.operators.upstream_index import UpstreamIndex
-from riverloom.runtime import named, save
-
-# Tracing pairs each outlet with the patches above it. Up to this many outlets, that is cheaper than an index.
-TRACED_OUTLETS = 5_000
+from riverloom.operators.ranges import range_totals
+from riverloom.runtime import named, reaggregated
 
 
 class BasinSums:
-    """Sums each ``name="SQL term"`` over the rows of ``segments(segment_id, ...)``, one per id, in a basin.
+    """Aggregates over the basins of ``outlets(outlet_id)`` as :class:`Basins` does, but from their ranges alone.
 
-    A first call for few outlets traces their basins. Many outlets, or later calls, are answered from an
-    index of the network that is built once. Both give the same sums: the index knows no depth limit,
-    so the basins that may reach it are traced all the same.
+    No member is paired with an outlet. Ranges know no depth limit, so only the basins that may reach
+    ``max_depth`` are traced.
     """
 
-    def __init__(self, net: Network, segments: DataFrame, max_depth: int = MAX_DEPTH, **terms: str):
-        self._net, self._segments, self._max_depth, self._terms = net, segments, max_depth, terms
-        self._calls = 0
-
-    def of(self, outlets: DataFrame) -> DataFrame:
-        """The sums by distinct ``outlet_id``. One without any term is null, and its outlet may have no row."""
-        asked = save(outlets.where("outlet_id IS NOT NULL").select("outlet_id"))
-        self._calls += 1
-        if self._calls == 1 and asked.rows <= TRACED_OUTLETS:
-            return self._traced(asked.df)
-        too_deep = f"least(depth_bound, size - 1) > {self._max_depth}"
-        totals = self._index.joint_totals(asked.df.selectExpr("outlet_id", "outlet_id AS id"), "outlet_id")
-        indexed = save(totals, deep=f"count_if({too_deep})")
-        sums = indexed.df.where(f"NOT {too_deep}").selectExpr(
-            "outlet_id", *(f"if(known_{name} > 0, {name}, NULL) AS {name}" for name in self._terms)
-        )
-        return sums.unionByName(self._traced(indexed.df.where(too_deep))) if indexed.metrics["deep"] else sums
-
-    def _traced(self, outlets: DataFrame) -> DataFrame:
-        sums = {name: ("sum", term) for name, term in self._terms.items()}
-        return trace_basins(self._net, outlets, max_depth=self._max_depth).totals(self._segments, **sums)
-
-    @cached_property
-    def _index(self) -> UpstreamIndex:
-        values = self._segments.select(*named(id="segment_id", **self._terms))
-        nodes = self._net.features.selectExpr("hydroid AS id").join(values, "id", "full")
-        measures = (f"coalesce({name}, 0) AS {name}" for name in self._terms)
-        counts = (f"bigint({name} IS NOT NULL) AS known_{name}" for name in self._terms)
-        return UpstreamIndex(save(nodes.selectExpr("id", *measures, *counts)).df, self._net.links)
+    def __init__(self, net: Network, outlets: DataFrame, max_depth: int = MAX_DEPTH):
+        self._whole, self._deep = net.index.basins_of(outlets), None
+        self.outlets = self._whole.outlets.df
+        if self._whole.ranges.metrics["farthest"] > max_depth:
+            deep, self._whole = self._whole.split(f"farthest > {max_depth}")
+            self._deep = trace_basins(net, deep, max_depth=max_depth)
+
+    def totals(
+        self, segments: DataFrame, matching: DataFrame | None = None, **aggregates: tuple[str, str]
+    ) -> DataFrame:
+        """Aggregate ``segments(segment_id, ...)`` over each basin that holds any of them.
+
+        Arguments are ``name=(function, term)``, where the function is "sum", "min" or "max". With
+        ``matching``, which has one row per ``outlet_id``, only the segments count that agree with its other columns.
+        """
+        ranges, on = self._whole.ranges.df.select("outlet_id", "start", "until"), []
+        if matching is not None:
+            ranges, on = ranges.join(matching, "outlet_id"), matching.drop("outlet_id").columns
+        points = segments.join(self._whole.nodes.side("id AS segment_id", "position"), "segment_id")
+        parts = range_totals(points, self._whole.ranges.narrowed(ranges), on, **aggregates)
+        totals = parts.groupBy("outlet_id").agg(*reaggregated(**aggregates))
+        return totals.unionByName(self._deep.totals(segments, matching, **aggregates)) if self._deep else totals
+
+    def sizes(self) -> DataFrame:
+        """``outlet_id, n_members`` for every outlet."""
+        sizes = self._whole.ranges.df.groupBy("outlet_id").agg(*named(n_members="sum(until - start)"))
+        return sizes.unionByName(self._deep.sizes()) if self._deep else sizes

@@ -1,22 +1,23 @@
-"""Traces the basins above many outlets at once, through braids and cycles.
+"""The basins above many outlets at once, through braids and cycles, from the network's index.
 
-Outlets and forks cut the network into *patches*: trees of segments that all drain through one
-head. A basin is a set of whole patches. Statistics and outlines are therefore computed once per
-patch and shared by all the nested basins that hold it; members are listed only on request.
+A basin is a few ranges of the index, so one range join lists its members. For work that is costly per
+member, the ranges cut the network into *patches*: trees of segments that belong to the same basins.
+Statistics and outlines are computed once per patch and shared by all the nested basins that hold it.
 """
 
 from __future__ import annotations
 
 import warnings
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from riverloom.operators.closure import cheapest_routes
 from riverloom.operators.network import Network
-from riverloom.operators.paths import FlowPaths
-from riverloom.runtime import Saved, aggregated, named, reaggregated, save
+from riverloom.operators.network_index import BasinRanges
+from riverloom.operators.ranges import range_join
+from riverloom.operators.skew import preceding
+from riverloom.runtime import Saved, aggregated, concurrently, named, reaggregated, save
 
 # A basin reaches this many links upstream of its outlet.
 MAX_DEPTH = 5000
@@ -32,12 +33,13 @@ class Basins:
 
     ``patches(segment_id, patch_id, hops)`` places a segment ``hops`` links above its patch's head.
     ``reach(outlet_id, patch_id, depth)`` places that head ``depth`` links above an outlet.
-    ``links(from_id, to_id)`` are the links that were followed.
+    ``links(from_id, to_id, is_fork)`` include those that were followed, up to ``max_depth``.
     """
 
     patches: Saved
     reach: Saved
     links: DataFrame
+    max_depth: int = MAX_DEPTH
 
     @classmethod
     def of_members(cls, members: DataFrame) -> Basins:
@@ -49,7 +51,8 @@ class Basins:
         patches = save(listed.groupBy("segment_id").agg(*named(patch_id="bit_xor(xxhash64(outlet_id))", hops="0L")))
         placed = listed.join(patches.side("segment_id", "patch_id"), "segment_id")
         reach = save(placed.selectExpr("outlet_id", "patch_id", "0L AS depth").distinct())
-        return cls(patches, reach, links=listed.selectExpr("segment_id AS from_id", "segment_id AS to_id").limit(0))
+        no_links = listed.selectExpr("segment_id AS from_id", "segment_id AS to_id", "false AS is_fork").limit(0)
+        return cls(patches, reach, no_links)
 
     @property
     def outlets(self) -> DataFrame:
@@ -80,14 +83,19 @@ class Basins:
             "outlet_id", "segment_id", "int(depth + hops) AS depth", *carried
         )
 
-    def totals(self, segments: DataFrame, by: Sequence[str] = (), **aggregates: tuple[str, str]) -> DataFrame:
-        """Aggregate ``segments`` over each basin that holds any of them, and over the columns ``by``.
+    def totals(
+        self, segments: DataFrame, matching: DataFrame | None = None, **aggregates: tuple[str, str]
+    ) -> DataFrame:
+        """Aggregate ``segments(segment_id, ...)`` over each basin that holds any of them.
 
-        Arguments are ``name=(function, term)``, where the function is "sum", "min" or "max".
+        Arguments are ``name=(function, term)``, where the function is "sum", "min" or "max". With
+        ``matching``, which has one row per ``outlet_id``, only the segments count that agree with its other columns.
         """
-        per_patch = self.in_patches(segments).groupBy("patch_id", *by).agg(*aggregated(**aggregates))
-        held = per_patch.join(self.reach.side("outlet_id", "patch_id"), "patch_id")
-        return held.groupBy("outlet_id", *by).agg(*reaggregated(**aggregates))
+        held, on = self.reach.narrowed(self.reach.df.select("outlet_id", "patch_id")), []
+        if matching is not None:
+            held, on = save(held.df.join(matching, "outlet_id")), matching.drop("outlet_id").columns
+        per_patch = self.in_patches(segments).groupBy("patch_id", *on).agg(*aggregated(**aggregates))
+        return per_patch.join(held.side(), ["patch_id", *on]).groupBy("outlet_id").agg(*reaggregated(**aggregates))
 
     def sizes(self) -> DataFrame:
         """``outlet_id, n_members`` for every outlet."""
@@ -109,33 +117,65 @@ def trace_basins(
     ``stop_at`` join a basin but are not passed through. If the depth limit leaves any segment out, a
     :class:`DepthLimitWarning` says so.
     """
-    links = net.links.where("from_id <> to_id")
+    found = net.index.basins_of(outlets)
+    tree_links = found.nodes.df.where("next_id IS NOT NULL").selectExpr("id AS from_id", "next_id AS to_id", "is_fork")
+    links = tree_links.union(found.side_links.selectExpr("from_id", "to_id", "true"))
+    starts = found.ranges.narrowed(found.ranges.df.selectExpr("start AS position", "true AS begins_range").distinct())
+    nodes = found.nodes.df.join(starts.side(), "position", "left").fillna(False, "begins_range")
+
     if stop_at is not None:
-        links = links.join(stop_at.selectExpr("comid AS to_id"), "to_id", "left_anti")
-    asked = outlets.where("outlet_id IS NOT NULL").selectExpr("outlet_id", "bigint(NULL)").distinct()
-    exits = save(links.selectExpr("from_id", "to_id").union(asked))
-    links = exits.df.where("to_id IS NOT NULL")
-
-    # An outlet counts as one more way out, so that outlets and forks alike end a path.
-    ways_out = exits.df.selectExpr("from_id AS id", "to_id").groupBy("id")
-    successors = exits.narrowed(ways_out.agg(*named(next_id="if(count(1) = 1, max(to_id), NULL)")))
-    ends = FlowPaths(successors, jump_tables=False).ends.df.where("cycle_id IS NULL")
-    patches = save(
-        ends.selectExpr("id AS segment_id", "reached AS patch_id", "steps AS hops"), highest="coalesce(max(hops), 0)"
+        stops = stop_at.selectExpr("comid AS next_id", "true AS is_stopped").distinct()
+        links = links.join(stops.selectExpr("next_id AS to_id"), "to_id", "left_anti")
+        patches = _patches(found, nodes.join(stops, "next_id", "left"), "begins_range OR is_fork OR is_stopped")
+        reach = _searched_reach(found, patches, links, max_depth)
+    elif found.ranges.metrics["tangled"]:
+        patches = _patches(found, nodes, "begins_range OR is_fork")
+        reach = _searched_reach(found, patches, links, max_depth)
+    else:
+        heads = range_join(nodes.where("begins_range"), found.ranges, "outlet_id", "lift")
+        depths = heads.selectExpr("outlet_id", "id AS patch_id", "level + lift AS depth")
+        patches, reach = concurrently(
+            nodes.sparkSession,
+            lambda: _patches(found, nodes, "begins_range"),
+            lambda: save(depths, highest_cost="coalesce(max(depth), 0)"),
+        )
+    if reach.metrics["highest_cost"] + patches.metrics["highest"] > max_depth:
+        patches, reach = _split_deep_patches(patches, reach, max_depth)
+    return Basins(patches, reach, links, max_depth)
+
+
+def _patches(found: BasinRanges, nodes: DataFrame, is_head: str) -> Saved:
+    """Put each node of the ranges into the patch of the nearest head below it, by two sweeps along the index.
+
+    The subtrees of the heads nest. The first sweep counts those that are open at each node, and a node's
+    head is then the last one before it with that very count.
+    """
+    marked = nodes.selectExpr("*", f"int(({is_head}) IS TRUE) AS opens", "int(begins_range) AS covers")
+    opening, closing = "2 * position + 1, id, opens, covers", "2 * until, NULL, -opens, -covers"
+    events = marked.selectExpr("root", "level", f"stack(2, {opening}, {closing}) AS (place, id, opens, covers)")
+    events, is_large = events.where("id IS NOT NULL OR opens <> 0"), not found.nodes.is_small()
+    swept = preceding(events, ["root"], ["place"], is_large, heads=("sum", "opens"), ranges=("sum", "covers"))
+    inside = swept.where("id IS NOT NULL AND coalesce(ranges, 0) + covers > 0").selectExpr(
+        "root", "place", "id", "level", "coalesce(heads, 0) + opens AS nesting", "opens = 1 AS is_head"
+    )
+    last_head = ("max", "if(is_head, struct(place, id, level), NULL)")
+    placed = preceding(inside, ["root", "nesting"], ["place"], is_large, head=last_head).selectExpr(
+        "id AS segment_id", "if(is_head, id, head.id) AS patch_id", "if(is_head, 0, level - head.level) AS hops"
     )
+    return save(placed, highest="coalesce(max(hops), 0)")
 
+
+def _searched_reach(found: BasinRanges, patches: Saved, links: DataFrame, max_depth: int) -> Saved:
+    """Where the index cannot tell the depths, search the routes between patches that no fork lies within."""
     between_heads = (
         links.join(patches.side("segment_id AS from_id", where="hops = 0"), "from_id", "left_semi")
         .join(patches.side("segment_id AS to_id", "patch_id", "hops"), "to_id")
         .where("from_id <> patch_id")
         .selectExpr("from_id AS id", "patch_id AS next_id", "hops + 1 AS cost")
     )
-    goals = exits.df.where("to_id IS NULL").selectExpr("from_id AS id", "from_id AS goal_id", "0L AS cost")
+    goals = found.outlets.df.selectExpr("outlet_id AS id", "outlet_id AS goal_id", "0L AS cost")
     routes = cheapest_routes(between_heads, goals, max_depth + 1)
-    reach = routes.narrowed(routes.df.selectExpr("goal_id AS outlet_id", "id AS patch_id", "cost AS depth"))
-    if routes.metrics["highest_cost"] + patches.metrics["highest"] > max_depth:
-        patches, reach = _split_deep_patches(patches, reach, max_depth)
-    return Basins(patches, reach, links)
+    return routes.narrowed(routes.df.selectExpr("goal_id AS outlet_id", "id AS patch_id", "cost AS depth"))
 
 
 def _split_deep_patches(patches: Saved, reach: Saved, max_depth: int) -> tuple[Saved, Saved]:
@@ -160,7 +200,11 @@ def _split_deep_patches(patches: Saved, reach: Saved, max_depth: int) -> tuple[S
 
 def upstream_segments(net: Network, outlets: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     """``outlet_id, segment_id, depth``: each basin's members, once each, at their least depth."""
-    return trace_basins(net, outlets, max_depth=max_depth).members()
+    found = net.index.basins_of(outlets)
+    if not found.ranges.metrics["tangled"] and found.ranges.metrics["farthest"] <= max_depth:
+        return found.members()
+    hard, plain = found.split(f"is_tangled OR farthest > {max_depth}")
+    return plain.members().union(trace_basins(net, hard, max_depth=max_depth).members())
 
 
 def with_stored_flag(members: DataFrame, basin_shapes: DataFrame) -> DataFrame:
@@ -180,38 +224,37 @@ def upstream_until_stored(
 def upstream_tree(basins: Basins) -> DataFrame:
     """``outlet_id, segment_id, parent_id, depth, tribs``: each basin as a tree of shortest routes.
 
-    A member's parent is its lowest target that is one link nearer the outlet. Only the head of a
-    patch can have different parents in different basins, so all other branches are listed once.
+    A member's parent is its lowest target that is one link nearer the outlet. Only a fork can have
+    different parents in different basins, so all other branches are listed once.
     """
-    patches, reach = basins.patches, basins.reach
-    links = basins.links.join(patches.side("segment_id AS from_id", "hops AS from_hops"), "from_id")
-    inner = links.where("from_hops > 0")
-    inner_tribs = inner.selectExpr("to_id AS segment_id", "from_id").groupBy("segment_id")
+    patches, member = basins.patches, ["outlet_id", "segment_id"]
+    links = basins.links.withColumnRenamed("from_id", "segment_id")
+    ends = "stack(2, segment_id, to_id, NULL, to_id, NULL, segment_id) AS (segment_id, parent, trib)"
     fixed = (
-        patches.df.selectExpr("segment_id")
-        .join(inner.selectExpr("from_id AS segment_id", "to_id AS inner_parent"), "segment_id", "left")
-        .join(inner_tribs.agg(*named(inner_tribs="collect_list(from_id)")), "segment_id", "left")
+        links.where("NOT is_fork")
+        .selectExpr(ends)
+        .union(patches.df.selectExpr("segment_id", "NULL", "NULL"))
+        .groupBy("segment_id")
+        .agg(*named(only_parent="max(parent)", fixed_tribs="collect_list(trib)"))
     )
-    head_parents = save(
-        links.where("from_hops = 0")
+    fork_parents = save(
+        basins.members(links.where("is_fork").drop("is_fork"))
         .join(patches.side("segment_id AS to_id", "patch_id", "hops"), "to_id")
-        .join(reach.side("outlet_id", "patch_id AS from_id", "depth AS from_depth"), "from_id")
-        .join(reach.side(), ["outlet_id", "patch_id"])
-        .where("depth + hops + 1 = from_depth")
-        .groupBy("outlet_id", "from_id")
-        .agg(*named(to_id="min(to_id)"))
+        .join(basins.reach.side("outlet_id", "patch_id", "depth AS head_depth"), ["outlet_id", "patch_id"])
+        .where("head_depth + hops + 1 = depth")
+        .groupBy(*member)
+        .agg(*named(fork_parent="min(to_id)"))
     )
-    head_tribs = head_parents.df.selectExpr("outlet_id", "to_id AS segment_id", "from_id")
-    head_tribs = head_tribs.groupBy("outlet_id", "segment_id").agg(*named(head_tribs="collect_list(from_id)"))
-    member = ["outlet_id", "segment_id"]
+    fork_tribs = fork_parents.df.groupBy("outlet_id", "fork_parent").agg(*named(fork_tribs="collect_list(segment_id)"))
+    tribs = "concat(array_remove(fixed_tribs, outlet_id), coalesce(fork_tribs, array()))"
     return (
         basins.members(fixed)
-        .join(head_parents.side("outlet_id", "from_id AS segment_id", "to_id AS head_parent"), member, "left")
-        .join(save(head_tribs).side(), member, "left")
+        .join(fork_parents.side(), member, "left")
+        .join(fork_parents.narrowed(fork_tribs.toDF(*member, "fork_tribs")).side(), member, "left")
         .selectExpr(
             *member,
-            "coalesce(inner_parent, head_parent) AS parent_id",
+            "if(depth = 0, NULL, coalesce(only_parent, fork_parent)) AS parent_id",
             "depth",
-            "sort_array(concat(coalesce(inner_tribs, array()), coalesce(head_tribs, array()))) AS tribs",
+            f"if(depth = {basins.max_depth}, array(), sort_array({tribs})) AS tribs",
         )
     )

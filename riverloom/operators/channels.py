@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from riverloom.functions.geometry import is_finite
+from riverloom.operators.basin_sums import BasinSums
 from riverloom.operators.basins import Basins
 from riverloom.operators.flowlines import distinct_flowlines
 from riverloom.operators.skew import preceding
@@ -23,20 +24,18 @@ _MEAN_SLOPE = "try_divide(length_slope_sum, lengthkm)"
 
 
 def channel_totals(
-    basins: Basins, flowlines: DataFrame, flow_attrs: DataFrame, mouths: DataFrame | None = None
+    basins: Basins | BasinSums, flowlines: DataFrame, flow_attrs: DataFrame, mouths: DataFrame | None = None
 ) -> DataFrame:
     """Metric sums by ``outlet_id`` over the members that carry the outlet's river name.
 
     An unnamed outlet takes every unnamed member. Where ``outlet_id`` only names a list of segments,
     ``mouths(outlet_id, comid)`` gives its outlet. Finish the sums with :func:`measures`.
     """
-    lines = distinct_flowlines(flowlines, "gnis_id", "lengthkm")
-    segments = basins.in_patches(lines.join(flow_attrs, "comid").withColumnRenamed("comid", "segment_id"))
-    per_patch = segments.groupBy("patch_id", *named(river="struct(gnis_id)")).agg(*aggregated(**_SUMS))
-    mouths = basins.outlets.selectExpr("outlet_id", "outlet_id AS comid") if mouths is None else mouths
-    rivers = save(mouths.join(lines, "comid").selectExpr("outlet_id", "struct(gnis_id) AS river"))
-    wanted = basins.reach.df.join(rivers.side(), "outlet_id")
-    return wanted.join(per_patch, ["patch_id", "river"]).groupBy("outlet_id").agg(*reaggregated(**_SUMS))
+    lines = save(distinct_flowlines(flowlines, "struct(gnis_id) AS river", "lengthkm"))
+    segments = lines.df.join(flow_attrs, "comid").withColumnRenamed("comid", "segment_id")
+    if mouths is None:
+        return basins.totals(segments, lines.side("comid AS outlet_id", "river"), **_SUMS)
+    return basins.totals(segments, mouths.join(lines.side("comid", "river"), "comid").drop("comid"), **_SUMS)
 
 
 def measures(factor: str) -> list[str]:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from riverloom.operators.basin_sums import BasinSums
 from riverloom.operators.basins import Basins
-from riverloom.operators.network import Network
 from riverloom.runtime import named
 from riverloom.sources.schemas import NLCD_COLUMNS
 
@@ -26,19 +25,10 @@ def class_areas(catchments: DataFrame, land_cover: DataFrame) -> DataFrame:
     return covered.selectExpr("comid", *(f"{terms[name]} AS {name}" for name in ("n_catchments", *NLCD_COLUMNS)))
 
 
-def basin_totals(basins: Basins, catchments: DataFrame, land_cover: DataFrame) -> DataFrame:
+def basin_totals(basins: Basins | BasinSums, catchments: DataFrame, land_cover: DataFrame) -> DataFrame:
     """Land-cover sums in square kilometres by ``outlet_id``, to be finished by :func:`report`."""
-    sums = {name: ("sum", term) for name, term in _terms("areasqkm").items()}
-    return basins.totals(_covered(catchments, land_cover), **sums)
-
-
-def outlet_totals(net: Network, outlets: DataFrame, catchments: DataFrame, land_cover: DataFrame) -> DataFrame:
-    """The same sums for distinct ``outlets`` whose basins are not needed for anything else."""
-    return BasinSums(net, _covered(catchments, land_cover), **_terms("areasqkm")).of(outlets)
-
-
-def _covered(catchments: DataFrame, land_cover: DataFrame) -> DataFrame:
-    return catchments.select("comid", "areasqkm").join(land_cover, "comid").withColumnRenamed("comid", "segment_id")
+    covered = catchments.select("comid", "areasqkm").join(land_cover, "comid").withColumnRenamed("comid", "segment_id")
+    return basins.totals(covered, **{name: ("sum", term) for name, term in _terms("areasqkm").items()})
 
 
 def overlap_totals(overlaps: DataFrame, key: str, land_cover: DataFrame) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from riverloom.operators.divergences import branches_in_reach, first_branches, resolve_divergences
-from riverloom.runtime import Saved, named, save
+from riverloom.operators.network_index import NetworkIndex, write_index
+from riverloom.runtime import Saved, named, save, scratch_path
 
 
 def live_links(flow_links: DataFrame) -> DataFrame:
@@ -26,10 +28,11 @@ class Network:
     """The links that traversals follow: live ones between two features of one non-null type.
 
     Derived tables are computed on first use and then shared by every operator given this network.
+    ``index_folder`` tells where its index is stored; without that, one is written to the shared folder.
     """
 
-    def __init__(self, features: DataFrame, flow_links: DataFrame):
-        self.features = features
+    def __init__(self, features: DataFrame, flow_links: DataFrame, index_folder: Callable[[], str] | None = None):
+        self.features, self._index_folder = features, index_folder
         self.links = (
             distinct_links(flow_links)
             .join(features.selectExpr("hydroid AS to_id", "ftype"), "to_id")
@@ -37,6 +40,15 @@ class Network:
             .selectExpr("from_id", "to_id", "delta")
         )
 
+    @cached_property
+    def index(self) -> NetworkIndex:
+        """The index in which every basin is a few ranges."""
+        spark = self.features.sparkSession
+        if self._index_folder:
+            return NetworkIndex(spark, self._index_folder())
+        write_index(self.links, folder := scratch_path(spark, "network_index"))
+        return NetworkIndex(spark, folder)
+
     @cached_property
     def branches(self) -> Saved:
         """``hydroid, first_id, second_id, n_targets`` for every feature with a link."""

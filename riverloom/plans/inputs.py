@@ -3,24 +3,39 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from copy import copy
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from riverloom.functions import geometry
 from riverloom.operators import features
+from riverloom.operators.basin_sums import BasinSums
 from riverloom.operators.basins import Basins, trace_basins
 from riverloom.operators.downstream import walk_down
 from riverloom.operators.network import Network
+from riverloom.operators.network_index import write_index
 from riverloom.operators.spatial import Layer, locate_points
 from riverloom.runtime import concurrently, save, spread
+from riverloom.sources.layouts import Layout
 from riverloom.sources.tables import Tables
 
 # Where the parsed geometry of each table is kept.
 PREPARED = {"feature_geoms": "prepared_geometries", "catchments": "prepared_catchments", "requests": "prepared_points"}
 
+NETWORK_INDEX = Layout(
+    "network_index", ("features", "flow_links"), lambda tables, folder: write_index(network(tables).links, folder)
+)
+
 
 def network(tables: Tables) -> Network:
-    return Network(tables["features"], tables["flow_links"])
+    """The network of the tables as they are now, with their stored index."""
+    return Network(tables["features"], tables["flow_links"], partial(NETWORK_INDEX.find_or_write, copy(tables)))
+
+
+def requested_sums(tables: Tables) -> BasinSums:
+    """Totals over the basins of the outlets that 'basin' requests name."""
+    return BasinSums(network(tables), tables.outlets("basin"))
 
 
 def requested_basins(tables: Tables) -> Basins:

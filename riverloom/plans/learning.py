@@ -54,8 +54,7 @@ def similar_basins(spark: SparkSession, data_dir: str, count: int = 5, probes: i
     Each basin is compared with those in at most `probes` nearby cells, which may miss a few true matches.
     """
     tables = Tables(spark, data_dir)
-    net, outlets = inputs.network(tables), tables.outlets("basin")
-    totals = land_use.outlet_totals(net, outlets, tables["catchments"], tables["land_cover"])
+    totals = land_use.basin_totals(inputs.requested_sums(tables), tables["catchments"], tables["land_cover"])
     areas = [f"coalesce({name}, 0)" for name in NLCD_COLUMNS]
     profiles = (
         totals.selectExpr("outlet_id", f"array({', '.join(areas)}) AS areas", f"{' + '.join(areas)} AS total")

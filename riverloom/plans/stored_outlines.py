@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riverloom.functions import geometry
 from riverloom.operators import features, shape_store
+from riverloom.operators.basin_sums import BasinSums
 from riverloom.operators.basins import trace_basins
 from riverloom.operators.dissolve import dissolve_with_stored
 from riverloom.operators.network import Network
@@ -88,7 +89,7 @@ def invalidate_stored_shapes(spark: SparkSession, data_dir: str, out_dir: str |
     known, links = tables["features"], tables["flow_links"]
 
     def sizes(net: Network, name: str) -> DataFrame:
-        return trace_basins(net, store.selectExpr("comid AS outlet_id")).sizes().toDF("comid", name)
+        return BasinSums(net, store.selectExpr("comid AS outlet_id")).sizes().toDF("comid", name)
 
     def after_import() -> Network:
         return Network(
@@ -97,7 +98,7 @@ def invalidate_stored_shapes(spark: SparkSession, data_dir: str, out_dir: str |
         )
 
     before, after = concurrently(
-        spark, lambda: sizes(Network(known, links), "n_before"), lambda: sizes(after_import(), "n_after")
+        spark, lambda: sizes(inputs.network(tables), "n_before"), lambda: sizes(after_import(), "n_after")
     )
     stale = save(before.join(after, "comid").where("n_after > n_before"))
     _publish(tables, shape_store.delete_basin_shapes(store, stale.side("comid")))

@@ -7,18 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from riverloom.functions import units
 from riverloom.operators import channels, land_use, properties
 from riverloom.operators.basin_sums import BasinSums
-from riverloom.operators.basins import trace_basins
 from riverloom.operators.skew import salted_join
 from riverloom.plans import inputs
-from riverloom.runtime import named
+from riverloom.runtime import concurrently
 from riverloom.sources.tables import Tables
 
 
 def basin_land_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each 'basin' request with the area of every land-cover class above its outlet."""
     tables = Tables(spark, data_dir)
-    net, outlets = inputs.network(tables), tables.outlets("basin")
-    totals = land_use.outlet_totals(net, outlets, tables["catchments"], tables["land_cover"])
+    totals = land_use.basin_totals(inputs.requested_sums(tables), tables["catchments"], tables["land_cover"])
     answered = salted_join(tables.requests("basin", "outlet_id", "area_units"), totals, "outlet_id", "left")
     return land_use.report(answered, units.factor("area_units", units.AREA_FACTORS, "sqmi"), "request_id")
 
@@ -26,7 +24,7 @@ def basin_land_use(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each 'basin' request with the length, slope and drainage area of its main channel."""
     tables = Tables(spark, data_dir)
-    totals = channels.channel_totals(inputs.requested_basins(tables), tables["flowlines"], tables["flow_attrs"])
+    totals = channels.channel_totals(inputs.requested_sums(tables), tables["flowlines"], tables["flow_attrs"])
     return salted_join(tables.requests("basin", "outlet_id", "length_units"), totals, "outlet_id", "left").selectExpr(
         "request_id",
         "coalesce(n_segments, 0) AS n_segments",
@@ -35,36 +33,50 @@ def channel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def point_basin_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def point_basin_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, requests: DataFrame | str | None = None
+) -> DataFrame:
     """Describe the basin above each 'delineate' point: size, land use and main channel.
 
     Land use is in square miles and the channel in kilometres. Writes ``point_basin_reports``.
     """
-    tables = Tables(spark, data_dir, out_dir)
+    tables = Tables(spark, data_dir, out_dir).asking("delineate", requests)
     net = inputs.network(tables)
     outlets = inputs.point_outlets(tables, net)
-    basins = trace_basins(net, outlets)
+    report = salted_join(outlets, _characteristics(tables, BasinSums(net, outlets)), "outlet_id", "left")
+    return tables.publish("point_basin_reports", report.withColumnRenamed("outlet_id", "outlet_comid"))
+
+
+def basin_characteristics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tabulate size, land use and main channel for the basin of every flowline, as regional regressions need them.
+
+    Units are those of `point_basin_report`. Writes ``basin_characteristics``. The work grows with the
+    network, not with the sum of its basins.
+    """
+    tables = Tables(spark, data_dir, out_dir)
+    basins = BasinSums(inputs.network(tables), tables["flowlines"].selectExpr("comid AS outlet_id"))
+    return tables.publish("basin_characteristics", _characteristics(tables, basins))
+
+
+def _characteristics(tables: Tables, basins: BasinSums) -> DataFrame:
     cover = land_use.basin_totals(basins, tables["catchments"], tables["land_cover"])
     channel = channels.channel_totals(basins, tables["flowlines"], tables["flow_attrs"])
-    per_outlet = (
+    return (
         basins.sizes()
         .join(land_use.report(cover, f"{units.AREA_FACTORS['sqmi']}D", "outlet_id"), "outlet_id", "left")
         .join(channel.selectExpr("outlet_id", *channels.measures("1D")), "outlet_id", "left")
         .drop("n_catchments")
     )
-    report = salted_join(outlets, per_outlet, "outlet_id", "left").withColumnRenamed("outlet_id", "outlet_comid")
-    return tables.publish("point_basin_reports", report)
 
 
 def basin_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the sites in each requested basin and add up the water they may withdraw."""
     tables = Tables(spark, data_dir)
-    outlets, located = tables.outlets("basin"), inputs.located_sites(tables)
+    basins, located = concurrently(spark, lambda: inputs.requested_sums(tables), lambda: inputs.located_sites(tables))
     permits = properties.latest_values(tables["feature_props"], tables["variable_defs"], properties.WITHDRAWAL)
     drawn = located.join(permits, "hydroid", "left").selectExpr("comid AS segment_id", "propvalue")
-    per_segment = drawn.groupBy("segment_id").agg(*named(sites="count(1)", permitted="sum(propvalue)"))
-    totals = BasinSums(inputs.network(tables), per_segment, n_sites="sites", withdrawal_mgd="permitted").of(outlets)
-    return outlets.join(totals, "outlet_id", "left").selectExpr(
+    totals = basins.totals(drawn, n_sites=("sum", "1L"), withdrawal_mgd=("sum", "propvalue"))
+    return basins.outlets.join(totals, "outlet_id", "left").selectExpr(
         "outlet_id", "coalesce(n_sites, 0) AS n_sites", "coalesce(withdrawal_mgd, 0) AS withdrawal_mgd"
     )
 

@@ -1,7 +1,7 @@
 """The results of the basin and river summaries, stated in DuckDB SQL."""
 
 from riverloom.operators.land_use import AREAS
-from riverloom.plans.shared_sql import LINES, MEMBERS, requests_of
+from riverloom.plans.shared_sql import LINES, LINKS, MEMBERS, requests_of, upstream_search
 
 BASIN_LAND_USE = f"""
 WITH RECURSIVE {MEMBERS},
@@ -33,6 +33,24 @@ SELECT request_id, count(segment_id) AS n_segments,
        sum(lengthkm) * factor AS reachlen, sum(lengthkm * slope) AS length_slope_sum
 FROM asked LEFT JOIN channel USING (outlet_id) GROUP BY request_id, factor"""
 
+BASIN_CHARACTERISTICS = f"""
+WITH RECURSIVE {LINKS}, {LINES}, {upstream_search("members", "(SELECT comid FROM lines)", "links")},
+cover AS (
+    SELECT outlet_id, count(*) AS n_members,
+           {", ".join(f"sum(0.386102159 * areasqkm * {share} / 100) AS {name}" for name, share in AREAS.items())},
+           sum(sum_pct) / count(comid) AS sum_pct
+    FROM members LEFT JOIN (SELECT * FROM catchments JOIN land_cover USING (comid)) ON comid = segment_id
+    GROUP BY outlet_id),
+channel AS (
+    SELECT outlet_id, sum(member.lengthkm * slope) / nullif(sum(member.lengthkm), 0) AS c_slope,
+           max(cumdrainag) AS drainage_area, sum(member.lengthkm) AS reachlen
+    FROM members
+    JOIN lines outlet ON outlet.comid = outlet_id
+    JOIN lines member ON member.comid = segment_id AND member.gnis_id IS NOT DISTINCT FROM outlet.gnis_id
+    JOIN flow_attrs ON flow_attrs.comid = segment_id
+    GROUP BY outlet_id)
+SELECT * FROM cover LEFT JOIN channel USING (outlet_id)"""
+
 CHANNEL_PROFILES = f"""
 WITH RECURSIVE {MEMBERS}, {LINES}
 SELECT outlet_id, segment_id AS comid, (row_number() OVER upriver)::INT AS seq,

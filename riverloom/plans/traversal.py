@@ -6,10 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riverloom.operators import basins, connectivity, downstream, network
 from riverloom.operators.flowlines import distinct_flowlines
+from riverloom.operators.network_index import NetworkIndex
 from riverloom.plans import inputs
+from riverloom.runtime import named
 from riverloom.sources.tables import Tables
 
 
+def index_network(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the index in which later jobs on `out_dir` look their basins up, for as long as the links stay the same.
+
+    Writes ``network_index``, and returns the size of each linked feature's basin and the ranges that it takes.
+    """
+    index = NetworkIndex(spark, inputs.NETWORK_INDEX.publish(Tables(spark, data_dir, out_dir)))
+    by_feature = index.ranges.withColumnRenamed("id", "hydroid").groupBy("hydroid")
+    return by_feature.agg(*named(n_upstream="sum(until - start)", n_ranges="count(1)"))
+
+
 def next_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the direct tributaries of the segments and units that 'info' requests name."""
     tables = Tables(spark, data_dir)

@@ -8,6 +8,7 @@ import threading
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -79,6 +80,20 @@ def qualified(spark: SparkSession, location: str) -> str:
     return files.makeQualified(path).toString()
 
 
+def read_json(spark: SparkSession, location: str) -> Any:
+    """Read a small JSON file from any file system that Spark can reach."""
+    files, path = file_system(spark, location)
+    with closing(files.open(path)) as stream:
+        return json.loads(bytes(stream.readAllBytes()))
+
+
+def write_json(spark: SparkSession, location: str, value: Any) -> None:
+    """Write a small JSON file, which must not exist yet."""
+    files, path = file_system(spark, location)
+    with closing(files.create(path, False)) as stream:
+        stream.write(json.dumps(value, indent=1).encode())
+
+
 def named(**expressions: str) -> list[Column]:
     """Turn ``name="SQL expression"`` arguments into aliased columns."""
     return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
@@ -146,10 +161,15 @@ def save(df: DataFrame, session: SparkSession | None = None, **metrics: str) ->
         rows=seen["_rows"],
         variable_bytes={name: seen[f"_bytes_{name}"] or 0 for name in sizes},
         metrics={name: seen[name] for name in metrics},
-        broadcast_limit=spark._jconf.autoBroadcastJoinThreshold(),
+        broadcast_limit=broadcast_limit(spark),
     )
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session allows a broadcast; negative if it allows none."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def _observed_metrics(executed: DataFrame) -> dict[str, Any]:
     """Read the metrics off the executed plan. An ``Observation`` would wait for a listener event."""
     return json.loads(executed._jdf.queryExecution().observedMetrics().apply(_OBSERVATION).json())

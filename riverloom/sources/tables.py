@@ -7,7 +7,6 @@ stops earlier leaves the previous listing, and so the previous tables, whole.
 
 from __future__ import annotations
 
-import json
 import re
 import uuid
 from collections.abc import Mapping, Sequence
@@ -16,7 +15,7 @@ from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riverloom.runtime import concurrently, file_system, named, qualified, shared_dir
+from riverloom.runtime import concurrently, file_system, named, qualified, read_json, shared_dir, write_json
 from riverloom.sources.schemas import SCHEMAS, check_schema
 
 # So many changes to an upserted table, or like parts of a job's own log, are merged into one part.
@@ -42,6 +41,20 @@ class Tables:
         self._entries = own.get("tables", {}) | inherited.get("tables", {}) | written_here
         self._streamed: dict[str, list[str]] = own.get("streamed", {})
         self.progress: dict[str, int] = own.get("progress", {})
+        self._given: dict[str, DataFrame] = {}
+
+    def asking(self, kind: str, requests: DataFrame | str | None) -> Tables:
+        """Answer a caller's own ``requests`` of one kind, if given, instead of those in the folder.
+
+        They are a DataFrame or Parquet table with ``request_id``. The arguments that it lacks are null.
+        """
+        if requests is not None:
+            rows = self.spark.read.parquet(requests) if isinstance(requests, str) else requests
+            values = {name: name for name in ("request_id", *rows.columns)} | {"kind": f"'{kind}'"}
+            columns = (column.split() for column in SCHEMAS["requests"].split(","))
+            typed = (f"CAST({values.get(name, 'NULL')} AS {type_name}) AS {name}" for name, type_name in columns)
+            self._given["requests"] = rows.selectExpr(*typed)
+        return self
 
     @cached_property
     def out_dir(self) -> str:
@@ -58,6 +71,8 @@ class Tables:
         return files.exists(path)
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self._given:
+            return self._given[name]
         return self.read(name, SCHEMAS.get(name) or self._entries[name]["schema"])
 
     def read(self, name: str, schema: str) -> DataFrame:
@@ -70,17 +85,17 @@ class Tables:
         unchanged = rows.join(changes, entry["key"], "left_anti").select(rows.columns)
         return unchanged.unionByName(changes.where("NOT removed").drop("removed"))
 
-    def state(self, name: str) -> list:
-        """Something that changes whenever the files of a table do."""
-        located = (file_system(self.spark, location) for location in self.paths(name))
+    def state(self, *names: str) -> list:
+        """Something that changes whenever the files of these tables do."""
+        located = (file_system(self.spark, location) for name in names for location in self.paths(name))
         return [
             [str(path), files.getFileStatus(path).getModificationTime(), files.getContentSummary(path).getLength()]
             for files, path in located
         ]
 
-    def is_current(self, name: str, source: str) -> bool:
-        """Tell whether the table ``name`` was committed as made from ``source`` as that is now."""
-        return name in self._entries and self._entries[name].get("made_from") == self.state(source)
+    def is_current(self, name: str, *sources: str) -> bool:
+        """Tell whether ``name`` was committed as made from the tables ``sources`` as they are now."""
+        return name in self._entries and self._entries[name].get("made_from") == self.state(*sources)
 
     def checked(self, name: str) -> DataFrame:
         """Read a table after comparing the schema of its files with the declared one."""
@@ -128,10 +143,10 @@ class Tables:
 
         ``upsert`` takes rows and their key columns. They are added as a new part, and on reading
         the newest row of each key wins, so that a small change costs a small write. A row with a true
-        column ``removed`` deletes its key. ``made_from`` is the :meth:`state` that replaced tables derive from.
+        column ``removed`` deletes its key. ``made_from`` is the :meth:`state` behind the new tables and exports.
         """
-        entries = self._entries | {name: {"paths": [folder]} for name, folder in (exports or {}).items()}
-        writes = []
+        exported = {name: {"paths": [folder], "made_from": made_from} for name, folder in (exports or {}).items()}
+        entries, writes = self._entries | exported, []
 
         def stage(name: str, df: DataFrame, earlier: Sequence[str] = (), **details) -> None:
             folder = self.new_folder(name)
@@ -198,20 +213,12 @@ class Tables:
         if not commits:
             return 0, {}
         latest = commits[len(commits) - 1].getPath()
-        stream = files.open(latest)
-        try:
-            return int(latest.getName().removesuffix(".json")), json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        return int(latest.getName().removesuffix(".json")), read_json(self.spark, latest.toString())
 
     def _write_commit(self, version: int, listing: dict) -> None:
         files, final = file_system(self.spark, f"{self.out_dir}/_commits/{version:010d}.json")
         draft = final.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = files.create(draft, False)
-        try:
-            stream.write(json.dumps(listing, indent=1).encode())
-        finally:
-            stream.close()
+        write_json(self.spark, draft.toString(), listing)
         if files.exists(final) or not files.rename(draft, final):
             raise RuntimeError(f"another job has committed to {self.out_dir} meanwhile; run this one again")
 

@@ -123,6 +123,10 @@ class BruteForce:
 
     # Walking the feature network.
 
+    def index_network(self):
+        linked = [h for h in self.features if {*self.net.up[h], *self.net.down[h]} - {h}]
+        return [dict(hydroid=h, n_upstream=len(self.net.upstream(h, max_depth=None))) for h in linked]
+
     def next_down(self):
         return [dict(hydroid=h, next_id=self.net.successor(h), n_targets=len(self.net.down[h])) for h in self.features]
 

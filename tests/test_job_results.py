@@ -39,6 +39,7 @@ STATED_IN_SQL = {
     "convert_units": lookups_sql.CONVERTED_UNITS,
     "basin_land_use": summaries_sql.BASIN_LAND_USE,
     "channel_stats": summaries_sql.CHANNEL_STATS,
+    "basin_characteristics": summaries_sql.BASIN_CHARACTERISTICS,
     "main_channel_profile": summaries_sql.CHANNEL_PROFILES,
     "named_river_summary": summaries_sql.NAMED_RIVERS,
     "get_basin_shapes": maintenance_sql.STORED_SHAPES,

@@ -144,21 +144,20 @@ def test_a_basin_ends_at_depth_5000(spark):
     assert tuples_of(deepest) == [(0, 5009, 5008, 5000, []), (150, 5150, 5149, 5000, [])]
 
 
-def test_sums_from_the_index_equal_those_of_traced_basins(spark, monkeypatch):
-    monkeypatch.setattr(basin_sums, "TRACED_OUTLETS", 0)
+def test_sums_from_the_index_equal_those_of_traced_basins(spark):
     pairs = braided_rivers(seed=1, size=300)
     graph, outlets = Graph(pairs), sorted({source for source, _ in pairs} | {-999})
     values = {node: node % 5 or None for node in outlets[::2]}
     segments = spark.createDataFrame(list(values.items()), "segment_id long, value long")
-    sums = basin_sums.BasinSums(network_of(spark, pairs), segments, 40, total="value").of(outlets_of(spark, *outlets))
+    summed = basin_sums.BasinSums(network_of(spark, pairs), outlets_of(spark, *outlets), max_depth=40)
+    sums = summed.totals(segments, total=("sum", "value"))
     expected = {outlet: sum(values.get(n) or 0 for n in graph.upstream(outlet, max_depth=40)) for outlet in outlets}
     assert dict(tuples_of(sums.dropna())) == {outlet: total for outlet, total in expected.items() if total}
 
 
-def test_sums_for_every_outlet_along_a_river_take_linear_space(spark, monkeypatch, checkpoints):
-    monkeypatch.setattr(basin_sums, "TRACED_OUTLETS", 1000)
+def test_sums_for_every_outlet_along_a_river_take_linear_space(spark, checkpoints):
     net, nodes = network_of(spark, [(node, node - 1) for node in range(1, 3000)]), spark.range(3000)
-    sums = basin_sums.BasinSums(net, nodes.toDF("segment_id"), members="1L").of(nodes.toDF("outlet_id"))
+    sums = basin_sums.BasinSums(net, nodes.toDF("outlet_id")).totals(nodes.toDF("segment_id"), members=("sum", "1L"))
     assert tuples_of(sums) == [(node, 3000 - node) for node in range(3000)]
     assert max(table.rows for table in checkpoints) <= 3000
 
