@@ -2,8 +2,8 @@
 
 Tokens that occur equally often in every page of a host were written by the same part of its
 template. Such an equivalence class is valid if its tokens keep their order and it nests within the
-others. What the valid classes leave between them are the slots, and the main text is that of the
-region whose slots carry the most prose across the host.
+others. What the valid classes leave between them are the slots, and the article is found from the
+slots that hold the headline and the most prose across the host, as :mod:`html_article` describes.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from riverloom.llm.html_article import article_blocks
 from riverloom.llm.html_tokens import Token, tokenize
 from riverloom.llm.words import chunk_bounds, utf8
 from riverloom.operators.skew import lookup
@@ -37,18 +38,18 @@ _LAYOUTS = pa.schema(
 _SLOT = pa.struct({"slot": pa.int64(), "text": pa.string(), "main": pa.bool_()})
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.2) -> DataFrame:
+def deduce_templates(pages: DataFrame, min_share: float = 0.02) -> DataFrame:
     """``host, class, parent, roles, prose``: the valid equivalence classes of each host, nested.
 
     ``roles`` are the tokens of a class in their order, and each names the slot that follows it.
     ``parent`` is the slot in which the class lies, or 0 at the top. ``prose`` gives, for a token that
-    opens a region, the mean characters of prose that pages fill in there. A class must be in
-    ``min_pages`` and in ``min_share`` of a host's pages, which bounds a template by the mean page
+    opens a region, the mean characters of prose that pages fill in there. Two pages are enough
+    for a class. It must also be in ``min_share`` of a host's pages, which bounds a template by the mean page
     size. The pages of a host are never gathered: all counts are sums that tasks combine.
     """
     hosted = _with_host(pages).where("host IS NOT NULL")
     outlines = save(hosted.mapInArrow(_outline_pages, _OUTLINE)).df
-    candidates = _equivalence_classes(outlines, min_pages, min_share).groupBy("host")
+    candidates = _equivalence_classes(outlines, min_share).groupBy("host")
     candidates = _measured(candidates.agg(*named(classes="collect_list(struct(class, support, roles))")))
     layout = ("host", "class", "parent", "roles")
     return (
@@ -68,22 +69,22 @@ def deduce_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.
 
 
 def extract_slots(pages: DataFrame, templates: DataFrame) -> DataFrame:
-    """``page_id, url, slots``: every block of text that is not template, with its slot and whether it is main text."""
+    """``page_id, url, slots``: the blocks of the article and all others that are not template, each in its slot."""
     by_host = _measured(templates.groupBy("host").agg(*named(template="collect_list(struct(parent, roles, prose))")))
     return lookup(_with_host(pages), by_host, "host", "left").mapInArrow(
         _fill_slots, "page_id long, url string, slots array<struct<slot: long, text: string, main: boolean>>"
     )
 
 
-def extract_main_text(pages: DataFrame, min_pages: int = 5, min_share: float = 0.2) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_share: float = 0.02) -> DataFrame:
     """``page_id, url, text`` for every row of ``page_id, url, html``: the main blocks, with blank lines between.
 
-    A page without a URL, or of a host with too few pages for a template, is one big slot and is
-    judged by its own prose. Null or empty html gives an empty text, and html of any length is read
+    A page without a URL, or the only one of its host, is one big slot and is judged from its headline
+    by its own prose. Null or empty html gives an empty text, and html of any length is read
     whole. Of regions with equal prose the first wins. Repeated rows and rows without an id are each
     returned, no rows give none, and other columns are ignored.
     """
-    filled = extract_slots(pages, deduce_templates(pages, min_pages, min_share))
+    filled = extract_slots(pages, deduce_templates(pages, min_share))
     return filled.selectExpr("page_id", "url", r"array_join(filter(slots, slot -> slot.main).text, '\n\n') AS text")
 
 
@@ -112,8 +113,8 @@ def _outline_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 seen[token.role] = count = seen.get(token.role, 0) + 1
                 roles.append(token.role)
                 nth.append(count)
-                regions.append(token.region)
-                prose.append(token.prose_chars)
+                regions.append(token.element.container.role)
+                prose.append(token.prose_chars if token.text and token.element.tag != "h1" else 0)
             offsets.append(len(roles))
         outline = batch.select(["page_id", "host"])
         for name, values in (("roles", roles), ("nth", nth), ("regions", regions), ("prose", prose)):
@@ -122,7 +123,7 @@ def _outline_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield outline
 
 
-def _equivalence_classes(outlines: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+def _equivalence_classes(outlines: DataFrame, min_share: float) -> DataFrame:
     """Group the frequent tokens by a sum of hashes that stands for their occurrence vector.
 
     A class must hold an element, whose end tag has a negative role. Text that merely recurs, such as a
@@ -133,7 +134,7 @@ def _equivalence_classes(outlines: DataFrame, min_pages: int, min_share: float)
         outlines.selectExpr("page_id", "host", "inline(arrays_zip(roles, nth)) AS (role, nth)")
         .groupBy("host", "role")
         .agg(*named(support="count_if(nth = 1)", vector="sum(shiftright(xxhash64(page_id, nth), 28))"))
-        .where(f"support >= {min_pages}")
+        .where("support > 1")
         .groupBy("host", "support", "vector")
         .agg(*named(roles="collect_list(role)"))
         .join(sizes, "host")
@@ -209,32 +210,19 @@ class _Template:
         self._slot_after = {role: role for c in classes for role in c["roles"]}
         self._slot_after |= {c["roles"][-1]: c["parent"] for c in classes}
         self._prose = {role: prose for c in classes for role, prose in zip(c["roles"], c["prose"])}
-        # Where no page fills anything in, the pages are copies and their common text is no template.
+        # Where no page fills in more than a headline, the pages are copies and their common text is no template.
         if not any(self._prose.values()):
             self._slot_after, self._prose = {}, {}
 
     def slots(self, tokens: list[Token]) -> list[tuple[int, str, bool]]:
-        region = self._main_region(tokens)
-        filled, slot, inside = [], 0, region == 0
+        main = article_blocks([token for token in tokens if token.text], self._slot_after, self._prose)
+        filled, slot = [], 0
         for token in tokens:
-            if abs(token.role) == region:
-                inside = token.role > 0
-            if token.role in self._slot_after:
-                slot = self._slot_after[token.role]
-            elif token.text:
-                filled.append((slot, token.text, inside and not token.furniture))
+            if token.text and (token.place in main or token.role not in self._slot_after):
+                filled.append((slot, token.text, token.place in main))
+            slot = self._slot_after.get(token.role, slot)
         return filled
 
-    def _main_region(self, tokens: list[Token]) -> int | None:
-        """The article, or failing that any region, with the most prose: by the host's mean where it is template."""
-        own = Counter()
-        for token in tokens:
-            if token.prose_chars and token.role not in self._slot_after or token.role == token.region:
-                own[token.region] += token.prose_chars
-        prose = {region: self._prose.get(region, chars) for region, chars in own.items()}
-        articles = [token.region for token in tokens if token.opens_article and not token.furniture]
-        return max(articles or filter(prose.get, prose), key=prose.get, default=None)
-
 
 def _fill_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, pages in _tokenized(batches):

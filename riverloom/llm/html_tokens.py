@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
 
@@ -16,6 +16,7 @@ _BLOCKS = _CONTAINERS | frozenset(
     "section header p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table tr th caption figure figcaption "
     "address details summary center fieldset".split()
 )
+_HEADINGS = {f"h{level}": level for level in range(1, 7)}
 _FURNITURE_BLOCKS = frozenset("nav footer aside form menu dialog".split())
 _FURNITURE = _FURNITURE_BLOCKS | frozenset("button select svg template object canvas audio video".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr html head".split())
@@ -32,7 +33,7 @@ _CLOSES = {
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-      | <(script|style|title|textarea|noscript|iframe)(?=[\s>]).*?(?:</\1\s*>|\Z)
+      | <(script|style|title|textarea|noscript|iframe)(?=[\s>])(.*?)(?:</\1\s*>|\Z)
       | <[!?][^>]*>?
       | <(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -42,58 +43,103 @@ _OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 _CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 _NO_DIGITS = str.maketrans("", "", "0123456789")
 
-# Words with which pages commonly name what surrounds an article.
-_FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:ads?|advert\w*|sponsor\w*|promo|banner|cookies?|consent|notice|popup"
-    r"|newsletter|subscribe|comments?|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|share|social"
-    r"|related|contentinfo|complementary)(?![a-z])"
+_WORD = re.compile("(?<![a-z])(?<!has-)(?<!with-)(?<!no-)[a-z]+")
+
+# Words with which pages name what surrounds an article. Those of the second kind may also be its topic.
+_FURNITURE_WORDS = frozenset(
+    "ad ads advert adverts advertisement popup newsletter subscribe comment comments sidebar nav navbar breadcrumb "
+    "breadcrumbs footer masthead contentinfo complementary".split()
+)
+_TOPICAL_WORDS = frozenset(
+    "advertising sponsor sponsors sponsored promo banner cookie cookies consent notice menu navigation share social "
+    "related".split()
 )
 
+# Words that only describe a box, and so make no topic of a word beside them.
+_LAYOUT_WORDS = frozenset(
+    "area bar block box buttons container content inline item links list section unit widget wrap wrapper "
+    "top bottom left right main page site articles posts stories".split()
+)
+
+# A marked element around the headline is a mere wrapper if it holds this much prose, or more than the rest.
+_WRAPPED_CHARS = 100
+
+# As in browsers, elements that are nested deeper than this become siblings. Their text stays.
+_DEEPEST = 512
+
+
+class Element:
+    """A block element, whose tokens have the places ``start`` to ``end``.
+
+    ``container`` is the article or other container that it lies in, maybe itself. The markup ``is_marked``
+    where it calls an element a menu, advert, form or the like, and all within such a one ``is_furniture``.
+    """
+
+    def __init__(self, tag: str = "", role: int = 0, parent: Element | None = None, start: int = 0):
+        if parent is not None and parent.depth == _DEEPEST:
+            parent = parent.parent
+        self.depth: int = 0 if parent is None else parent.depth + 1
+        self.tag, self.role, self.parent, self.start, self.end = tag, role, parent, start, start
+        self.heading_level = _HEADINGS.get(tag, 0)
+        self.is_page = tag in ("", "body")
+        self.in_article: bool = tag == "article" or parent is not None and parent.in_article
+        is_container = parent is None or tag == "article" or tag in _CONTAINERS and not self.in_article
+        self.container: Element = self if is_container else parent.container
+        self.is_marked = self.is_furniture = False
+
+    def lineage(self) -> Iterator[Element]:
+        """This element and those around it, from the inside out."""
+        element = self
+        while element is not None:
+            yield element
+            element = element.parent
+
+    def holds(self, other: Element) -> bool:
+        return self.start <= other.start and other.end <= self.end
+
 
 class Token(NamedTuple):
-    """A tag or a block of text.
+    """A tag of ``element``, or a block of text directly in it.
 
-    ``role`` hashes it together with its path from the root, which tells apart like tokens that
-    serve different ends. ``region`` is the role of the article or other container that it lies in.
-    ``furniture`` marks what the markup itself calls a menu, advert, form or the like, and
-    ``prose_chars`` counts the characters outside of furniture and links.
+    ``role`` hashes it together with its path from the root, which tells apart like tokens that serve different
+    ends. ``plain_chars`` counts the characters outside of links. A heading ``opens_title`` if the page's title
+    begins with it.
     """
 
     role: int
-    region: int
+    place: int
+    element: Element
     text: str = ""
-    prose_chars: int = 0
-    furniture: bool = False
-    opens_article: bool = False
+    plain_chars: int = 0
+    is_bold: bool = False
+    opens_title: bool = False
 
-
-class _Block(NamedTuple):
-    tag: str = ""
-    role: int = 0
-    region: int = 0
-    furniture: bool = False
-    in_article: bool = False
+    @property
+    def prose_chars(self) -> int:
+        return 0 if self.element.is_furniture else self.plain_chars
 
 
 class _Scanner:
     """Keeps the stack of open elements, forgiving missing and stray end tags as browsers do."""
 
-    def __init__(self, wrappers: Collection[int]):
-        self._wrappers = wrappers
-        self.around_headline: list[int] = []
-        self._tokens: list[Token] = []
-        self._blocks = [_Block()]
-        # Tag of each open element, whether it is a block, and whether it is furniture or inside some.
+    def __init__(self):
+        self.title = ""
+        self.tokens: list[Token] = []
+        self.elements = [Element()]
+        # The marked elements whose names may be about a topic.
+        self.doubtful: list[Element] = []
+        self._block, self._outer_blocks = self.elements[0], []
+        # Tag of each open element, whether it is a block, and whether it is within furniture that is inline.
         self._stack, self._open = [("", False, False)], Counter()
         self._pieces: list[str] = []
-        self._link_chars, self._after_break = 0, False
+        self._link_chars, self._is_bold, self._after_break = 0, False, False
 
     def add_text(self, text: str) -> None:
         self._after_break = self._after_break and text.isspace()
-        inline_furniture = self._stack[-1][2] and not self._blocks[-1].furniture
-        if not inline_furniture:
+        if not self._stack[-1][2]:
             self._pieces.append(text)
             self._link_chars += len(text) if self._open["a"] else 0
+            self._is_bold = self._is_bold or self._stack[-1][0] in ("b", "strong")
 
     def start(self, tag: str, attributes: str) -> None:
         if tag == "hr" or tag == "br" and self._after_break:
@@ -104,50 +150,58 @@ class _Scanner:
         if tag in _VOID or tag in _FURNITURE and attributes.endswith("/"):
             return
         is_block = tag in _BLOCKS or tag in _FURNITURE_BLOCKS
-        while is_block and ((inner := self._blocks[-1].tag) == "p" or inner in _CLOSES.get(tag, ())):
+        while is_block and ((inner := self._block.tag) == "p" or inner in _CLOSES.get(tag, ())):
             self.end(inner)
 
-        parent = self._blocks[-1]
         names = _CAMEL_HUMP.sub("-", " ".join(_NAMES.findall(attributes))).lower() if attributes else ""
-        role = _role(f"<{tag} {names.translate(_NO_DIGITS)}", parent.role) if is_block else 0
-        marked = tag in _FURNITURE or tag == "header" and not parent.in_article or _FURNITURE_NAME.search(names)
-        furniture = tag not in ("body", "main") and (self._stack[-1][2] or bool(marked) and role not in self._wrappers)
-        self._stack.append((tag, is_block, furniture))
+        is_marked, is_doubtful = tag in _FURNITURE, False
+        if names and not is_marked:
+            words = set(_WORD.findall(names))
+            is_sure, is_topical = bool(words & _FURNITURE_WORDS), bool(words & _TOPICAL_WORDS)
+            is_marked = is_sure or is_topical
+            is_doubtful = is_topical and not is_sure and bool(words - _TOPICAL_WORDS - _LAYOUT_WORDS)
+        self._stack.append((tag, is_block, tag not in ("body", "main") and self._stack[-1][2] or is_marked > is_block))
         self._open[tag] += 1
         if is_block:
             self._end_text()
-            if tag in ("article", "h1") and not self.around_headline and not self._open["header"]:
-                self.around_headline = [block.role for block in self._blocks]
-            region = role if tag in _CONTAINERS and not parent.in_article else parent.region
-            self._blocks.append(_Block(tag, role, region, furniture, parent.in_article or tag == "article"))
-            self._tokens.append(Token(role, region, "", 0, furniture, tag == "article"))
+            role = _role(f"<{tag} {names.translate(_NO_DIGITS)}", self._block.role)
+            self._outer_blocks.append(self._block)
+            self._block = element = Element(tag, role, self._block, len(self.tokens))
+            is_site_header = tag == "header" and element.container.tag not in ("article", "main")
+            element.is_marked = (is_marked or is_site_header) and tag not in ("body", "main")
+            self.elements.append(element)
+            self.doubtful += [element] * is_doubtful
+            self.tokens.append(Token(role, element.start, element))
 
     def end(self, tag: str) -> None:
         still_open = self._open[tag] - 1
         while self._open[tag] > still_open >= 0:
             self._pop()
 
-    def finish(self) -> list[Token]:
+    def finish(self) -> None:
         while len(self._stack) > 1:
             self._pop()
         self._end_text()
-        return self._tokens
+        self._block.end = len(self.tokens)
 
     def _pop(self) -> None:
         tag, is_block, _ = self._stack.pop()
         self._open[tag] -= 1
         if is_block:
             self._end_text()
-            block = self._blocks.pop()
-            self._tokens.append(Token(-block.role, block.region, "", 0, block.furniture))
+            element, self._block = self._block, self._outer_blocks.pop()
+            element.end = len(self.tokens)
+            self.tokens.append(Token(-element.role, element.end, element))
 
     def _end_text(self) -> None:
         if self._pieces:
-            block, text = self._blocks[-1], " ".join("".join(self._pieces).split())
+            element, text = self._block, " ".join("".join(self._pieces).split())
             if text:
-                prose = 0 if block.furniture else max(len(text) - self._link_chars, 0)
-                self._tokens.append(Token(_role(text, block.role), block.region, text, prose, block.furniture))
-            self._pieces, self._link_chars = [], 0
+                plain_chars = max(len(text) - self._link_chars, 0)
+                opens_title = element.heading_level > 0 and self.title.startswith(text)
+                place, role = len(self.tokens), _role(text, element.role)
+                self.tokens.append(Token(role, place, element, text, plain_chars, self._is_bold, opens_title))
+            self._pieces, self._link_chars, self._is_bold = [], 0, False
 
 
 def _role(content: str, parent: int) -> int:
@@ -157,26 +211,64 @@ def _role(content: str, parent: int) -> int:
 def tokenize(html: str) -> list[Token]:
     """The tokens of a whole page, in order. An end tag has the negated role of its start tag.
 
-    Some pages wrap everything in a form or in a layout named after its sidebar. If nothing but
-    furniture is found, the elements around the headline are therefore not taken for any.
+    Names only hint at furniture. One that may be a topic gives way where the element reads like prose, and
+    any gives way around the headline, as some pages wrap everything in a form or a layout named after its sidebar.
     """
-    html = _OVERLONG_REFERENCE.sub("\ufffd", html)
-    tokens = _scan(html, scanner := _Scanner(wrappers=()))
-    if scanner.around_headline and all(token.furniture for token in tokens if token.text or token.opens_article):
-        return _scan(html, _Scanner(set(scanner.around_headline)))
+    scanner = _scan(_OVERLONG_REFERENCE.sub("\ufffd", html))
+    tokens = scanner.tokens
+    for element in scanner.doubtful:
+        element.is_marked = element.is_marked and not _reads_like_prose(element, tokens)
+    _spread_marks(scanner.elements)
+    if wrappers := _wrappers(scanner.elements, tokens):
+        for element in wrappers:
+            element.is_marked = False
+        _spread_marks(scanner.elements)
     return tokens
 
 
-def _scan(html: str, scanner: _Scanner) -> list[Token]:
-    position = 0
+def _spread_marks(elements: list[Element]) -> None:
+    for element in elements[1:]:
+        element.is_furniture = element.is_marked or element.parent.is_furniture
+
+
+def _reads_like_prose(element: Element, tokens: list[Token]) -> bool:
+    blocks = [token for token in tokens[element.start : element.end] if token.text]
+    is_part_of_text = len(blocks) > 1 or element.heading_level > 0 or element.tag in ("article", "section")
+    return is_part_of_text and all(2 * block.plain_chars > len(block.text) for block in blocks)
+
+
+def _wrappers(elements: list[Element], tokens: list[Token]) -> set[Element]:
+    """The marked elements around the first top heading, if none is in the open and they hold its prose too."""
+    level = min((element.heading_level for element in elements if element.heading_level), default=0)
+    headings = [e for e in elements if (e.heading_level == level if level else e.tag == "article")]
+    if not all(heading.is_furniture for heading in headings):
+        return set()
+    in_the_open = sum(token.prose_chars for token in tokens)
+    for heading in headings if level == 1 or not in_the_open else []:
+        marked = {around for around in heading.lineage() if around.is_marked}
+        headers = {around for around in marked if around.tag == "header"}
+        if any(around.tag in ("nav", "aside", "footer") for around in marked) or any(h.parent.is_page for h in headers):
+            continue
+        outermost = min(marked, key=lambda around: around.start)
+        wrapped = sum(t.plain_chars for t in tokens[outermost.start : outermost.end] if not t.element.heading_level)
+        if marked == headers or wrapped > min(in_the_open, _WRAPPED_CHARS):
+            return marked
+    return set()
+
+
+def _scan(html: str) -> _Scanner:
+    scanner, position = _Scanner(), 0
     for markup in _MARKUP.finditer(html):
         if markup.start() > position:
             scanner.add_text(unescape(html[position : markup.start()]))
-        _, closing, tag, attributes = markup.groups()
+        hidden, content, closing, tag, attributes = markup.groups()
         position = markup.end()
         if closing:
             scanner.end(tag.lower())
         elif tag:
             scanner.start(tag.lower(), attributes)
+        elif hidden and hidden.lower() == "title" and not scanner.title:
+            scanner.title = " ".join(unescape(content.partition(">")[2]).split())
     scanner.add_text(unescape(html[position:]))
-    return scanner.finish()
+    scanner.finish()
+    return scanner

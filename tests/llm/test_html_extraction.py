@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -59,10 +60,72 @@ def test_the_template_goes_where_markup_gives_no_hint(spark, without_broadcasts)
         for n, (title, *rest) in enumerate(articles)
     ]
     found = texts(spark, site("a.example", bodies) + site("lone.example", bodies[:1], 100))
-    assert found.pop(100) == legal
+    assert found.pop(100) == "\n\n".join([articles[0][0], "Print this page", quoted])
     assert found == {number: "\n\n".join(article) for number, article in enumerate(articles)}
 
 
+# What a page holds between its banner and its legal block. {a}, {b} and {c} are paragraphs of the article, and
+# {x} and {y} are other text that changes from page to page. The article is everything but what | sets apart.
+LAYOUTS = {
+    "lead outside the body": "<main><h1>{title}</h1><p>{a}</p><div class=body><p>{b}<p>{c}</div></main>",
+    "head beside the body": "<div class=head><h1>{title}</h1><p>By {name}</div><div class=body><p>{b}<p>{c}</div>",
+    "topic in a class": "<article class='post category-social'><h1>{title}</h1><p>{a}<p><a href=x>{name}</a></article>",
+    "comments in a class": "<div class='post comments-open'><h1>{title}</h1><p>{a}</p>|<div id=comments>{x}</div>|</div>",
+    "topic in an id": "<article><h1>{title}</h1><p>{a}<section id=related-work><h2>Related work</h2><p>{b}</section>"
+    "|<section class=related-posts><h2>More</h2><p>{x}</section><div class='share social-x'>Share {name}</div>|</article>",
+    "teaser": "|<article><h2>{name}</h2><p>{x}</article>|<div class=story><h1>{title}</h1><p>{a}<p>{b}</div>",
+    "teaser within": "<main><h1>{title}</h1><div><p>{a}<p>{b}</div>|<article><h1>{name}</h1><p>{x}</article>|</main>",
+    "recipe": "<div><h1>{title}</h1><h2>Ingredients</h2><ul><li>Salt<li>{name}</ul><p><b>Tools</b><p>{a}"
+    "<h2>Method</h2><p>Heat the oven first.<p>{b}</div>",
+    "flat": "<h1>{title}</h1><p>{a}<p>{b}<table><tr><td>{name}</table>|<div class=c><p>{x}<p>{y}<p>{x} {y}</div>|",
+    "own header": "<div class=post><header><h1>{title}</h1></header><div class=t>{a}</div><div class=t>{b}</div></div>",
+}
+
+
+def laid_out(layout, seed):
+    """A page of this layout, and its article."""
+    fills = {key: prose(3 if len(key) > 1 else 30, f"{seed} {key}") for key in ("title", "name", *"abcxy")}
+    middle = layout.format(**fills)
+    blocks = re.split("<[^>]*>", "".join(middle.split("|")[::2]))
+    around = f"<header><h1>The Site</h1></header><div class=top>{prose(20, 0)}</div><div>{prose(300, 1)}</div>"
+    return f"<body>{around}{middle.replace('|', '')}<div class=end>{prose(12, 2)}</div>", "\n\n".join(filter(None, blocks))
+
+
+def test_whole_articles_come_out_of_every_layout_on_hosts_of_any_size(spark):
+    cases = [(name, size, number) for name in LAYOUTS for size in (1, 2, 4, 5, 20) for number in range(size)]
+    made = [laid_out(LAYOUTS[case[0]], case) for case in cases]
+    rows = [(n, f"http://{size}.{name.replace(' ', '-')}/", made[n][0]) for n, (name, size, _) in enumerate(cases)]
+    found = texts(spark, rows)
+    assert {case[:2] for n, case in enumerate(cases) if found[n] != made[n][1]} == set()
+
+
+def test_the_job_needs_the_template_where_only_other_pages_can_tell(spark, tmp_path, monkeypatch):
+    notice, legal = "<div>Readers like you keep this site going.</div>", f"<p class=small>{prose(200, 3)}"
+    made = [laid_out(f"<article><h1>{{title}}</h1><p>{{a}}</p>|{notice}|<p>{{b}}|{legal}|</article>", n) for n in (1, 2)]
+    pages(spark, site("a.example", [page for page, _ in made])).write.parquet(str(tmp_path / "pages.parquet"))
+
+    def right_pages():
+        return sum(row.text == made[row.page_id][1] for row in jobs.page_texts(spark, str(tmp_path)).collect())
+
+    assert right_pages() == 2
+    deduce = html_extraction.deduce_templates
+    monkeypatch.setattr(html_extraction, "deduce_templates", lambda *arguments: deduce(*arguments).limit(0))
+    assert right_pages() == 0
+
+
+def test_classes_are_the_tokens_with_equal_occurrence_vectors(spark):
+    def body(n):
+        reviews = "".join(f"<dl><dt>Rating<dd>{prose(2, 100 * n + i)}</dl>" for i in range(n % 4))
+        return f"<body><h1>{prose(3, n)}</h1>{'<div class=sale><h2>Sale</h2></div>' * (n % 3 == 0)}<h3>Reviews</h3>{reviews}"
+
+    counts, by_vector = [Counter(token.role for token in tokenize(body(n))) for n in range(12)], defaultdict(set)
+    for role in set().union(*counts):
+        by_vector[tuple(page[role] for page in counts)].add(role)
+    expected = {frozenset(roles) for vector, roles in by_vector.items() if sum(map(bool, vector)) > 1}
+    classes = html_extraction.deduce_templates(pages(spark, site("a.example", map(body, range(12))))).collect()
+    assert {frozenset(row.roles) for row in classes} == expected and len(expected) == 3
+
+
 def test_classes_must_be_ordered_and_nested(spark):
     def body(n):
         swapped = ["<h2></h2>", "<h3></h3>"][:: 1 if n % 4 else -1] if n % 2 == 0 else ["", ""]
