@@ -57,6 +57,11 @@ def sure_union(column: str) -> str:
     return f"coalesce(geo_union_agg({column}), if(count({column}) > 0, {failure}, NULL))"
 
 
+def attempted_union(column: str) -> str:
+    """SQL that unites a group's shapes, and is null if that fails or if any of them is null from an earlier failure."""
+    return f"if(count({column}) = count(1), geo_union_agg({column}), NULL)"
+
+
 def is_finite(column: str) -> str:
     """SQL that is true for a number that is neither null, NaN nor infinite, and else false."""
     return f"coalesce(abs({column}) < double('infinity'), false)"

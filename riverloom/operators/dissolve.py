@@ -1,8 +1,8 @@
-"""Dissolves the polygons of many, mostly nested, basins into outlines.
+"""Dissolves the polygons of many, mostly nested, basins into outlines and hulls.
 
-No task sees all the members of a basin. Polygons are united per patch and map tile, and the
-pieces again on ever coarser tiles, so that inner borders vanish early. Nested basins mostly hold
-the same pieces of a tile; each such combination is united once and shared among them.
+Outlines are united, grown and validated one map tile at a time, as :mod:`tiling` describes. Only the
+finished arcs of a basin are gathered, and put end to end. Hulls are drawn around a cover that is merged
+on ever coarser tiles and thinned on each, so the exact union of a basin is never made.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from riverloom.functions import geometry
 from riverloom.operators.basins import Basins
 from riverloom.operators.spatial import Layer
-from riverloom.runtime import named, save
+from riverloom.operators.tiling import BasinTiles, closed_arcs, walk_rings
+from riverloom.runtime import named, save, spread
 
 # The first tiles are 2**_FIRST_TILE grid cells wide, and each later one _TILE_GROWTH times wider.
 _FIRST_TILE = 3
@@ -27,9 +28,9 @@ FINAL_PIECES = 64
 
 _PIECE = ("tile_x", "tile_y", "piece")
 
-# Ways to merge pieces. An attempted union is null once any of its stages has failed.
+# Ways to merge pieces. A cover gains up to 1% of area at each stage, and is null once any stage has failed.
 _UNION = geometry.sure_union("geom")
-_ATTEMPTED_UNION = "if(count(geom) = count(1), geo_union_agg(geom), NULL)"
+_COVER = f"geo_thin({geometry.attempted_union('geom')}, 0.01D)"
 _CONVEX_HULL = "geo_hull_agg(geom)"
 
 
@@ -60,16 +61,16 @@ class Retry:
         return [[float(f"{step * self.margin:.12g}") for step in batch] for batch in batches if batch]
 
 
-def unite(basins: Basins, shapes: Layer, by: Sequence[str] = (), merge: str = _UNION) -> DataFrame:
-    """``outlet_id, <by>, n_polygons, geom``: the union of ``shapes(segment_id, ...)`` in each basin.
+def unite(basins: Basins, shapes: Layer, merge: str = _UNION) -> DataFrame:
+    """``outlet_id, n_polygons, geom``: the union of ``shapes(segment_id, ...)`` in each basin.
 
+    Shapes are united per patch and tile, and the pieces again on ever coarser tiles, each combination once.
     ``merge`` is the SQL aggregate that combines ``geom`` at every stage. Basins without shapes get no row.
     """
     merged = named(geom=merge, n_polygons="sum(n_polygons)")
     width = 2.0 ** (shapes.finest_grid + _FIRST_TILE)
-    key = [*by, *_PIECE]
+    key = list(_PIECE)
     placed = shapes.df.join(basins.segments.side(), "segment_id").selectExpr(
-        *by,
         f"floor((xmin / 2 + xmax / 2) / {width}D) AS tile_x",
         f"floor((ymin / 2 + ymax / 2) / {width}D) AS tile_y",
         "patch_id AS piece",
@@ -79,9 +80,9 @@ def unite(basins: Basins, shapes: Layer, by: Sequence[str] = (), merge: str = _U
     pieces = save(placed.groupBy(*key).agg(*merged)).df
     uses = pieces.join(basins.reach.side("outlet_id", "patch_id AS piece"), "piece").selectExpr("outlet_id", *key)
     growth = 1
-    while not uses.groupBy("outlet_id", *by).count().where(f"count > {FINAL_PIECES}").isEmpty():
+    while not uses.groupBy("outlet_id").count().where(f"count > {FINAL_PIECES}").isEmpty():
         # A combination is named by the hash of its pieces; its lowest outlet supplies them.
-        tile = [*by, "next_x", "next_y"]
+        tile = ["next_x", "next_y"]
         tiled = uses.selectExpr("*", f"tile_x div {growth} AS next_x", f"tile_y div {growth} AS next_y")
         combined = named(combination=f"bit_xor(xxhash64({', '.join(_PIECE)}))")
         combinations = save(tiled.groupBy("outlet_id", *tile).agg(*combined)).df
@@ -89,7 +90,7 @@ def unite(basins: Basins, shapes: Layer, by: Sequence[str] = (), merge: str = _U
         supplied = pieces.join(tiled.join(suppliers, ["outlet_id", *tile]), key)
         pieces = save(supplied.groupBy(*tile, "combination").agg(*merged).toDF(*key, "geom", "n_polygons")).df
         uses, growth = combinations.toDF("outlet_id", *key), _TILE_GROWTH
-    return pieces.join(uses, key).groupBy("outlet_id", *by).agg(*merged)
+    return pieces.join(uses, key).groupBy("outlet_id").agg(*merged)
 
 
 def dissolve(basins: Basins, shapes: Layer, retry: Retry = Retry()) -> DataFrame:
@@ -99,10 +100,8 @@ def dissolve(basins: Basins, shapes: Layer, retry: Retry = Retry()) -> DataFrame
     grown when they were made and are not grown again. ``method`` is 'union', 'faces', 'hull' or
     'convex_hull'. A basin without polygons has nulls after ``n_polygons``.
     """
-    by = ["is_outline"] if "is_outline" in shapes.df.columns else []
-    # Growing the union equals uniting the grown members, and touches only the outer border.
-    united = unite(basins, shapes, by, _ATTEMPTED_UNION).selectExpr("*", f"{retry.margin}D AS margin")
-    attempt = save(_outlines(_grown(united), retry), failed="count_if(geom IS NULL)")
+    first = _outlines(_arcs(basins, shapes, retry.margin), retry.one_piece).selectExpr("*", f"{retry.margin}D AS margin")
+    attempt = save(first, failed="count_if(geom IS NULL)")
     outlines = attempt.df.where("geom IS NOT NULL")
     for margins in retry.wider_margins():
         if not attempt.metrics["failed"]:
@@ -129,27 +128,54 @@ def dissolve(basins: Basins, shapes: Layer, retry: Retry = Retry()) -> DataFrame
     return drawn.unionByName(bare.selectExpr("outlet_id", "0L AS n_polygons"), allowMissingColumns=True)
 
 
-def _grown(shapes: DataFrame) -> DataFrame:
-    """Grow each ``geom`` by its ``margin``, except for finished outlines."""
-    grown = "geo_grow(geom, margin)"
-    if "is_outline" in shapes.columns:
-        grown = f"if(is_outline, geom, {grown})"
-    return shapes.selectExpr("* EXCEPT (geom)", geometry.once(grown, "geom"))
+def outline_rings(basins: Basins, shapes: Layer, margin: float = Retry.margin) -> DataFrame:
+    """``outlet_id, is_hole, n_points, area, wkt``: every ring of each outline, as a polygon of its own.
 
+    The rings are those of :func:`dissolve`, but no task gathers more than one of them, so this also serves
+    outlines that are too large for a row. Nothing is retried: a union that fails, fails the job.
+    """
+    arcs = _arcs(basins, shapes, margin)
+    drawn = arcs.selectExpr("outlet_id", "coalesce(arcs, raise_error('shapes could not be united')) AS arcs")
+    walks = walk_rings(drawn).df.groupBy("outlet_id", "ring").agg(*named(rings="geo_rings(collect_list(geom))"))
+    rings = geometry.describe(walks.selectExpr("outlet_id", "inline(rings)"))
+    return rings.selectExpr("outlet_id", "is_hole", "n_points", "area", "geo_text(geom) AS wkt")
+
+
+def _arcs(basins: Basins, shapes: Layer, margin: float = 0.0, by: Sequence[str] = ()) -> DataFrame:
+    """``outlet_id, <by>, n_polygons, arcs`` of the grown union of each basin. ``arcs`` is null where a tile failed."""
+
+    def grown(geom: str) -> str:
+        # Growing the union equals uniting the grown members, and touches only the outer border.
+        return f"geo_grow(geo_union_agg({geom}), {margin}D)" if margin else f"geo_union_agg({geom})"
 
-def _outlines(parts: DataFrame, retry: Retry) -> DataFrame:
-    """``outlet_id, margin, n_polygons, geom`` from a basin's grown parts; null unless acceptable."""
-    if "is_outline" in parts.columns:
-        parts = parts.groupBy("outlet_id", "margin").agg(*named(geom=_ATTEMPTED_UNION, n_polygons="sum(n_polygons)"))
-    acceptable = "geo_area(geom) > 0 AND geo_is_valid(geom)" + (" AND geo_pieces(geom) = 1" if retry.one_piece else "")
-    return parts.selectExpr("outlet_id", "margin", "n_polygons", f"if({acceptable}, geom, NULL) AS geom")
+    land, apart = grown("geom"), []
+    if "is_outline" in shapes.df.columns:
+        fresh, finished = grown("if(is_outline, NULL, geom)"), "geo_union_agg(if(is_outline, geom, NULL))"
+        land = f"""CASE WHEN bool_and(is_outline) THEN {finished}
+                        WHEN bool_or(is_outline) THEN geo_union({fresh}, {finished}) ELSE {fresh} END"""
+        apart = ["is_outline"]
+    tiles = BasinTiles(basins, shapes, reach=margin, by=by, apart=apart)
+    return closed_arcs(tiles.borders("geo_land_border", f"if(count(geom) = count(1), {land}, NULL)"), *by)
+
+
+def _outlines(arcs: DataFrame, one_piece: bool = False, fill_holes: bool = False) -> DataFrame:
+    """Gather :func:`_arcs` into one ``geom`` per basin, which is null unless it is acceptable."""
+    assembled = f"if(count(arcs) = count(1), geo_assemble(collect_list(arcs), {fill_holes}), NULL)"
+    by_basin = arcs.groupBy(*arcs.drop("n_polygons", "arcs").columns)
+    outlines = by_basin.agg(*named(n_polygons="sum(n_polygons)", geom=assembled))
+    if one_piece:
+        return outlines.selectExpr("* EXCEPT (geom)", "if(geo_pieces(geom) = 1, geom, NULL) AS geom")
+    return outlines
 
 
 def _widen(basins: Basins, shapes: Layer, margins: list[float], retry: Retry) -> DataFrame:
     """Grow the members before uniting them, at several margins, and keep the least that works."""
     members = shapes.df.join(basins.segments.side("segment_id"), "segment_id", "left_semi").drop("scale")
     tried = members.selectExpr("*", f"explode(array({', '.join(f'{margin}D' for margin in margins)})) AS margin")
-    outlines = _outlines(unite(basins, Layer(_grown(tried)), ["margin"], _ATTEMPTED_UNION), retry)
+    is_finished = "is_outline" if "is_outline" in tried.columns else "false"
+    # A member that cannot be grown stays as it is, and fails its union if it is at fault.
+    grown = geometry.describe(tried, f"if({is_finished}, geom, coalesce(geo_grow(geom, margin), geom))")
+    outlines = _outlines(_arcs(basins, Layer(grown), by=["margin"]), retry.one_piece)
     working = "if(geom IS NULL, NULL, margin)"
     return outlines.groupBy("outlet_id").agg(
         *named(margin=f"min({working})", n_polygons="max(n_polygons)", geom=f"min_by(geom, {working})")
@@ -165,12 +191,11 @@ def _last_resort(basins: Basins, shapes: Layer, retry: Retry) -> DataFrame:
     hulls = unite(basins, shapes, merge=_CONVEX_HULL).withColumnRenamed("geom", "convex")
     members = shapes.df.join(basins.segments.side("segment_id"), "segment_id", "left_semi")
     cells = geometry.describe(members.selectExpr("segment_id", "explode(geo_faces(geom, NULL, NULL)) AS geom"))
-    united = unite(basins, Layer(cells), merge=_ATTEMPTED_UNION)
     if retry.last_resort == "faces":
-        faces = united.selectExpr("outlet_id", "explode(geo_faces(geom, NULL, NULL)) AS face")
-        drawn = faces.groupBy("outlet_id").agg(*named(drawn="geo_union_agg(face)"))
+        drawn = _outlines(_arcs(basins, Layer(cells)), fill_holes=True).selectExpr("outlet_id", "geom AS drawn")
     else:
-        drawn = united.selectExpr("outlet_id", f"geo_concave_hull(geom, {retry.hull_share}D) AS drawn")
+        covers = unite(basins, Layer(cells), merge=_COVER)
+        drawn = covers.selectExpr("outlet_id", f"geo_concave_hull(geom, {retry.hull_share}D) AS drawn")
     fallback = hulls.join(drawn, "outlet_id", "left").selectExpr(
         "outlet_id",
         "n_polygons",
@@ -188,8 +213,8 @@ def concave_hulls(basins: Basins, shapes: Layer, share: float = Retry.hull_share
     Bays are filled, smallest first, until the hull has ``share`` of the convex hull's area. A basin for
     which that fails is rebuilt from its members' rings. If it then gets its convex hull, a warning says so.
     """
-    united = unite(basins, shapes, merge=_ATTEMPTED_UNION)
-    measured = united.selectExpr("*", "geo_area(geo_convex_hull(geom)) AS convex_area")
+    # Thinning drops only vertices in bays, so a cover has the convex hull of what it covers.
+    measured = unite(basins, shapes, merge=_COVER).selectExpr("*", "geo_area(geo_convex_hull(geom)) AS convex_area")
     kept = ("outlet_id", "n_polygons", "convex_area")
     hull = geometry.once(f"geo_concave_hull(geom, {share}D)", "hull")
     drawn = save(measured.selectExpr(*kept, hull), failed="count_if(hull IS NULL)")
@@ -205,8 +230,12 @@ def concave_hulls(basins: Basins, shapes: Layer, share: float = Retry.hull_share
 def dissolve_with_stored(
     basins: Basins, catchments: DataFrame, basin_shapes: DataFrame, retry: Retry = Retry()
 ) -> DataFrame:
-    """Outline basins traced up to ``basin_shapes``: a stored outline stands in for all above it."""
-    fresh = catchments.join(basin_shapes, "comid", "left_anti").selectExpr("comid", "wkt", "false AS is_outline")
-    shapes = fresh.union(basin_shapes.selectExpr("comid", "wkt", "true")).withColumnRenamed("comid", "segment_id")
-    needed = shapes.join(basins.segments.side("segment_id"), "segment_id", "left_semi")
-    return dissolve(basins, Layer.of_polygons(needed), retry)
+    """Outline basins traced up to ``basin_shapes``: a stored outline stands in for all above it.
+
+    ``catchments`` are the usable polygons of the members, parsed, by ``segment_id``.
+    """
+    shape = ("segment_id", "geom", *geometry.BOX)
+    fresh = catchments.join(basin_shapes.selectExpr("comid AS segment_id"), "segment_id", "left_anti")
+    stored = geometry.usable_polygons(spread(basins.among(basin_shapes, "comid")))
+    shapes = fresh.selectExpr(*shape, "false AS is_outline").union(stored.selectExpr(*shape, "true"))
+    return dissolve(basins, Layer(shapes), retry)

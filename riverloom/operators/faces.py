@@ -2,7 +2,8 @@
 
 Drawing all the lines of a basin in one place would not scale, and is not needed. A catchment's own
 rings enclose its *cells*. A cell is a face as it stands unless the lines of another member run
-through it, and the only other faces are the gaps that the united cells enclose.
+through it, and the only other faces are the gaps that the united cells enclose. Those are found tile by
+tile, and the ones that cross a seam by a walk along their half-edges.
 """
 
 from __future__ import annotations
@@ -11,9 +12,9 @@ from pyspark.sql import DataFrame
 
 from riverloom.functions import geometry
 from riverloom.operators.basins import Basins
-from riverloom.operators.dissolve import unite
 from riverloom.operators.spatial import Layer
-from riverloom.runtime import concurrently, named, save, spread
+from riverloom.operators.tiling import BasinTiles, closed_arcs, walk_rings
+from riverloom.runtime import Saved, concurrently, named, save, spread
 
 # Faces up to this area, in square degrees, are slivers left by rounding.
 MIN_FACE_AREA = 1e-12
@@ -77,6 +78,38 @@ def _cut_cells(basins: Basins, cells: Layer) -> DataFrame:
 
 def _gaps(basins: Basins, cells: Layer) -> DataFrame:
     """``outlet_id, face`` for the land that a basin's lines enclose but none of its cells covers."""
-    united = unite(basins, cells, ["is_line"]).groupBy("outlet_id")
-    drawn = united.agg(*named(lines="max(if(is_line, geom, NULL))", land="max(if(is_line, NULL, geom))"))
-    return drawn.selectExpr("outlet_id", "explode(geo_faces(lines, NULL, land)) AS face")
+    # Lines stay whole, so that two tiles cut them at the very same point.
+    apart = Layer(cells.table.narrowed(cells.table.df.selectExpr("*", "if(is_line, segment_id, NULL) AS line_id")))
+    tiles = BasinTiles(basins, apart, geometry.sure_union("geom"), apart=["line_id"])
+    land, lines = geometry.sure_union("if(line_id IS NULL, geom, NULL)"), "collect_list(if(line_id IS NULL, NULL, geom))"
+    borders = save(tiles.borders("geo_gap_border", land, lines)).df
+    arcs = walk_rings(closed_arcs(borders))
+
+    # A gap lies to the left of its arcs, so its own walk is counterclockwise and those of its islands are not.
+    walks = save(arcs.df.groupBy("outlet_id", "ring").agg(*named(area="sum(area)", spot="min(struct(lon, lat))")))
+    own = walks.df.where(f"area > {MIN_FACE_AREA / 2}").selectExpr("ring", "ring AS gap")
+    shells = geometry.describe(_assembled(arcs, walks.narrowed(own)))
+    for axis in "xy":
+        spanned = f"explode(sequence(floor({axis}min / {tiles.width}D), floor({axis}max / {tiles.width}D)))"
+        shells = shells.selectExpr("*", f"{spanned} AS {axis}")
+    islands = walks.df.where("area < 0").selectExpr(
+        "outlet_id",
+        "ring",
+        "spot",
+        "-area AS island_area",
+        *(f"floor(spot.{name} / {tiles.width}D) AS {axis}" for name, axis in (("lon", "x"), ("lat", "y"))),
+    )
+    enclosed = (
+        shells.join(walks.narrowed(islands).side(), ["outlet_id", "x", "y"])
+        .where("if(area > island_area * (1 + 1e-9), geo_contains(geom, spot.lon, spot.lat), false)")
+        .groupBy("ring")
+        .agg(*named(gap="min_by(gap, area)"))
+    )
+    crossing = _assembled(arcs, walks.narrowed(own.union(enclosed))).selectExpr("outlet_id", "explode(geo_parts(geom))")
+    return borders.selectExpr("outlet_id", "explode(faces) AS face").union(crossing)
+
+
+def _assembled(arcs: Saved, walks: Saved) -> DataFrame:
+    """``outlet_id, gap, geom`` from the arcs of ``walks(ring, gap)``."""
+    drawn = "coalesce(geo_assemble(collect_list(geom), false), raise_error('the border of a gap does not close'))"
+    return arcs.df.join(walks.side(), "ring").groupBy("outlet_id", "gap").agg(*named(geom=drawn))

@@ -2,19 +2,21 @@
 
 Shapes are entered into the cells that their boxes touch, matched by cell, filtered by box and
 only then tested exactly. The cell size follows the data. Shapes that are far larger than most move
-to a coarser grid, so no shape is copied more than a few dozen times. Crowded cells are salted.
+to a coarser grid, so no shape is copied more than a few dozen times. A layer that is measured as small
+is broadcast, its cells apart from its shapes. Otherwise crowded cells are salted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverloom.functions import geometry
 from riverloom.operators.skew import salted_join, tiled_join
-from riverloom.runtime import named, save, spread
+from riverloom.runtime import Saved, named, save, spread
 
 # Cell widths are powers of two, named by their exponent. Each grid is 2**_GRID_STEP times coarser
 # than the one before, and takes the shapes that are up to that many of its cells wide.
@@ -27,24 +29,33 @@ _PAIRS_PER_TASK = 20_000
 # Overlaps below this share of a polygon are rounding noise along a common border.
 MIN_SHARE = 1e-9
 
+# Polygons with more vertices than this are overlaid in tiles.
+_WHOLE_POINTS = 512
+
+# The cells along each side of a polygon's cover, as ``geo_cover`` makes it.
+_COVER_SIDE = 32
+
 
 class Layer:
     """Checkpointed shapes, with the sizes that choose their grid.
 
-    ``shapes`` has ``geom`` and the bounding-box columns. ``margin`` widens every box.
+    ``shapes`` has ``geom`` and the bounding-box columns. ``margin`` widens every box, and ``metrics`` are
+    further SQL aggregates to measure. ``shapes`` may also be the ``table`` of a layer, or a part of it.
     """
 
-    def __init__(self, shapes: DataFrame, margin: float = 0.0):
-        geometry.register(shapes.sparkSession)
-        others = [name for name in shapes.columns if name not in geometry.BOX]
-        box = [f"{edge} {sign} {margin}D AS {edge}" for edge, sign in zip(geometry.BOX, "--++")]
-        scale = "int(ceil(log2(least(greatest(xmax - xmin, ymax - ymin, 1e-9), 1e308)))) AS scale"
-        self.table = save(
-            shapes.selectExpr(*others, *box).selectExpr("*", scale),
-            small_scale="coalesce(percentile_approx(scale, 0.25, 100), 0)",
-            scales="collect_set(scale)",
-        )
-        self.df = self.table.df
+    def __init__(self, shapes: DataFrame | Saved, margin: float = 0.0, **metrics: str):
+        if isinstance(shapes, DataFrame):
+            geometry.register(shapes.sparkSession)
+            others = [name for name in shapes.columns if name not in geometry.BOX]
+            box = [f"{edge} {sign} {margin}D AS {edge}" for edge, sign in zip(geometry.BOX, "--++")]
+            scale = "int(ceil(log2(least(greatest(xmax - xmin, ymax - ymin, 1e-9), 1e308)))) AS scale"
+            shapes = save(
+                shapes.selectExpr(*others, *box).selectExpr("*", scale, "monotonically_increasing_id() AS _shape"),
+                small_scale="coalesce(percentile_approx(scale, 0.25, 100), 0)",
+                scales="collect_set(scale)",
+                **metrics,
+            )
+        self.table, self.df = shapes, shapes.df.drop("_shape")
         self.finest_grid: int = self.table.metrics["small_scale"] + 1
 
     @classmethod
@@ -54,10 +65,16 @@ class Layer:
 
     @classmethod
     def of_tiles(cls, polygons: DataFrame) -> Layer:
-        """Valid ``polygons(..., geom)`` clipped to grid cells, halved until each piece has few vertices."""
+        """Valid ``polygons(..., geom)``, ready to be overlaid by :meth:`near_tiles`.
+
+        Detailed ones are clipped to grid cells, halved until each piece has few vertices. The metric ``cut``
+        counts those pieces. Every tile has a ``cover`` of cells that are inside it, outside it or on its border.
+        """
         keys = [name for name in polygons.columns if name not in (*geometry.SHAPE_COLUMNS, "scale")]
-        pieces = geometry.describe(polygons.selectExpr(*keys, "explode(geo_tiles(geom)) AS geom"))
-        return cls(pieces.drop("geom_type", "n_points"))
+        sized = polygons.selectExpr(*keys, "geom", f"length(geom) > {16 * _WHOLE_POINTS} AS is_cut")
+        tiles = sized.selectExpr(*keys, "is_cut", "explode(if(is_cut, geo_tiles(geom), array(geom))) AS geom")
+        covered = geometry.describe(tiles).selectExpr("* EXCEPT (geom_type, n_points)", "geo_cover(geom) AS cover")
+        return cls(covered, cut="count_if(is_cut)")
 
     def near_points(self, points: DataFrame, how: str = "inner", condition: str = "true") -> DataFrame:
         """Join ``points(<id>, lon, lat, ...)`` to the shapes whose box holds them and that meet ``condition``."""
@@ -65,9 +82,12 @@ class Layer:
         placed = points.selectExpr("*", f"explode(array({_listed(grids)})) AS _grid").selectExpr(
             *points.columns, f"{_cell_of('_grid', 'lon', 'lat')} AS _cell"
         )
-        cells = self._cells(self.finest_grid).drop("_grid", "_is_native")
-        in_box = "lon BETWEEN xmin AND xmax AND lat BETWEEN ymin AND ymax"
-        return salted_join(placed, cells, "_cell", how, f"if({in_box}, {condition}, false)", _ROWS_PER_SALT)
+        matches = f"if(lon BETWEEN xmin AND xmax AND lat BETWEEN ymin AND ymax, {condition}, false)"
+        if (keys := self._small_cells(self.finest_grid)) is None:
+            cells = self._cells(self.finest_grid).drop("_grid", "_is_native", "_shape")
+            return salted_join(placed, cells, "_cell", how, matches, _ROWS_PER_SALT).drop("_cell")
+        near = placed.join(keys, "_cell", how).join(self.table.side(), F.expr(f"_near = _shape AND {matches}"), how)
+        return near.select(*points.columns, *self.df.columns)
 
     def near_shapes(self, other: Layer) -> DataFrame:
         """Each pair of shapes whose boxes meet, once. The columns of ``other`` are prefixed ``other_``.
@@ -76,15 +96,42 @@ class Layer:
         lower left corner of the boxes' overlap (Dittrich and Seeger, 2000).
         """
         finest = min(self.finest_grid, other.finest_grid)
-        ours = self._cells(finest, other._grids(finest))
-        theirs = other._cells(finest, self._grids(finest)).selectExpr(
-            "_cell", "_is_native AS _other_is_native", *(f"{name} AS other_{name}" for name in other.df.columns)
-        )
+        ours = self._cells(finest, other._grids(finest)).drop("_shape")
+        renamed = [f"{name} AS other_{name}" for name in other.df.columns]
         corner = _cell_of("_grid", "greatest(xmin, other_xmin)", "greatest(ymin, other_ymin)")
         boxes_meet = "xmin <= other_xmax AND other_xmin <= xmax AND ymin <= other_ymax AND other_ymin <= ymax"
         condition = f"{boxes_meet} AND (_is_native OR _other_is_native) AND {corner} = _cell"
-        pairs = tiled_join(ours, theirs, "_cell", condition, _PAIRS_PER_TASK)
-        return pairs.drop("_cell", "_grid", "_is_native", "_other_is_native")
+        if (keys := other._small_cells(finest, self._grids(finest))) is None:
+            theirs = other._cells(finest, self._grids(finest))
+            theirs = theirs.selectExpr("_shape", "_cell", "_is_native AS _other_is_native", *renamed)
+            pairs = tiled_join(ours, theirs, "_cell", condition, _PAIRS_PER_TASK)
+        else:
+            pairs = ours.join(keys, "_cell").join(other.table.side("_shape AS _near", *renamed), "_near").where(condition)
+        return pairs.select(*self.df.columns, *(f"other_{name}" for name in other.df.columns))
+
+    def near_tiles(self, tiles: Layer) -> DataFrame:
+        """The pairs of :meth:`near_shapes` with a layer :meth:`of_tiles`, as far as the tiles' covers let them meet.
+
+        A pair whose box lies on outside cells alone is dropped, and one on inside cells alone ``is_inside``.
+        Only the others, along a border, need their geometry looked at.
+        """
+
+        def cell(axis: str, edge: str) -> str:
+            share = f"try_divide({axis}{edge} - other_{axis}min, other_{axis}max - other_{axis}min)"
+            return f"int(least(greatest({_COVER_SIDE} * {share}, 0), {_COVER_SIDE - 1}))"
+
+        rows = f"slice(other_cover, {cell('y', 'min')} + 1, {cell('y', 'max')} - {cell('y', 'min')} + 1)"
+        columns = f"(shiftleft(2L, {cell('x', 'max')}) - shiftleft(1L, {cell('x', 'min')}))"
+        in_box = "xmin >= other_xmin AND xmax <= other_xmax AND ymin >= other_ymin AND ymax <= other_ymax"
+        return (
+            self.near_shapes(tiles)
+            .selectExpr("*", geometry.once(f"aggregate({rows}, 0L, (seen, row) -> seen | row)", "_seen"))
+            .where(f"_seen & {columns} <> 0")
+            .selectExpr(
+                "* EXCEPT (_seen, other_cover)",
+                f"{in_box} AND shiftrightunsigned(_seen, {_COVER_SIDE}) & {columns} = 0 AS is_inside",
+            )
+        )
 
     def overlaps(self, other: Layer, where: str = "true") -> DataFrame:
         """The pairs of :meth:`near_shapes` that pass ``where``, with the ``shared_area`` of their polygons."""
@@ -95,17 +142,25 @@ class Layer:
         steps = {max(scale - finest - 1, 0) // _GRID_STEP for scale in self.table.metrics["scales"]}
         return [finest + _GRID_STEP * step for step in sorted(steps or {0})]
 
+    def _small_cells(self, finest: int, guest_grids: Sequence[int] = ()) -> DataFrame | None:
+        """Which shape is in which cell, for broadcast. None unless the shapes and the most cells they can have fit."""
+        most_cells = self.table.rows * ((2**_GRID_STEP + 1) ** 2 + 4 * len(guest_grids))
+        columns = ("_cell", "_shape AS _near", "_is_native AS _other_is_native")
+        if not (self.table.is_small() and replace(self.table, rows=most_cells).is_small(*columns)):
+            return None
+        return F.broadcast(self._cells(finest, guest_grids).selectExpr(*columns))
+
     def _cells(self, finest: int, guest_grids: Iterable[int] = ()) -> DataFrame:
         """One row per shape and cell, on the shape's own grid and on each coarser guest grid."""
         native = f"int({finest} + {_GRID_STEP} * (greatest(scale - {finest} - 1, 0) div {_GRID_STEP}))"
         grids = f"array_distinct(array({_listed(['_native', *guest_grids])}))"
         return (
-            self.df.selectExpr("*", f"{native} AS _native")
+            self.table.df.selectExpr("*", f"{native} AS _native")
             .selectExpr("*", f"explode({grids}) AS _grid")
             .where("_grid >= _native")
             .selectExpr("*", f"explode(sequence({_index('_grid', 'xmin')}, {_index('_grid', 'xmax')})) AS _x")
             .selectExpr("*", f"explode(sequence({_index('_grid', 'ymin')}, {_index('_grid', 'ymax')})) AS _y")
-            .selectExpr(*self.df.columns, "_grid", "_grid = _native AS _is_native", "xxhash64(_grid, _x, _y) AS _cell")
+            .selectExpr("* EXCEPT (_native, _x, _y)", "_grid = _native AS _is_native", "xxhash64(_grid, _x, _y) AS _cell")
         )
 
 

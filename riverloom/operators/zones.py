@@ -31,37 +31,59 @@ class Zones:
 
     def answer(self, per_zone: DataFrame, how: str = "inner") -> DataFrame:
         """Give every row the results that ``per_zone`` holds for its ``zone``."""
+        if self._rows.is_small():
+            return (self._rows.side() if how == "inner" else self._rows.df).join(per_zone, "zone", how).drop("zone")
         if how != "inner":
             return salted_join(self._rows.df, per_zone, "zone", how).drop("zone")
-        if self._rows.is_small():
-            return self._rows.side().join(per_zone, "zone").drop("zone")
         return tiled_join(self._rows.df, save(per_zone).df, "zone").drop("zone")
 
     def overlaps(self, catchments: Layer) -> DataFrame:
         """``comid, zone, areasqkm, ratio``: the share of each catchment that each polygon covers."""
         return catchment_shares(catchments, self.layer, "zone")
 
+    def cut(self, items: Layer, measure: str) -> DataFrame:
+        """``<keys>, zone, share, wkt``: the part of each of the valid ``items`` within each polygon, border included.
+
+        ``share`` compares the part with the whole by the SQL function ``measure``, and slivers are left out.
+        """
+        keys = [name for name in items.df.columns if name not in (*geometry.SHAPE_COLUMNS, "scale")]
+        part = geometry.once("if(is_inside, geom, geo_clip(geom, other_geom))", "part")
+        parts = items.near_tiles(self.layer).selectExpr(*keys, "other_zone AS zone", f"{measure}(geom) AS whole", part)
+        if self.layer.table.metrics["cut"]:
+            by_tile = parts.where(f"{measure}(part) > 0").groupBy(*keys, "zone", "whole")
+            parts = by_tile.agg(*named(part=geometry.sure_union("part")))
+        measured = parts.selectExpr("*", geometry.once(f"try_divide({measure}(part), whole)", "share"))
+        return measured.where(f"share > {MIN_SHARE}").selectExpr(
+            *keys, "zone", "least(share, 1) AS share", "geo_text(geo_multi(part)) AS wkt"
+        )
+
 
 def catchment_shares(catchments: Layer, tiles: Layer, *keys: str) -> DataFrame:
     """``comid, <keys>, areasqkm, ratio`` for each polygon and catchment that do more than touch.
 
-    ``tiles`` are the polygons, whole or as :meth:`Layer.of_tiles`. A catchment meets only the tiles
-    around it, so its cost does not grow with the polygon's outline.
+    ``tiles`` are the polygons as :meth:`Layer.of_tiles`. A catchment meets only the tiles around it, so
+    its cost does not grow with the polygon's outline. Shares are regrouped only if a polygon was cut.
     """
-    shares = _tile_shares(catchments, tiles, *keys).groupBy("comid", *keys, "areasqkm")
-    return shares.agg(*named(ratio="least(sum(ratio), 1)")).where(f"ratio > {MIN_SHARE}")
+    shares = _tile_shares(catchments, tiles, *keys)
+    if tiles.table.metrics["cut"]:
+        shares = shares.groupBy("comid", *keys, "areasqkm").agg(*named(ratio="sum(ratio)"))
+    return shares.where(f"ratio > {MIN_SHARE}").selectExpr("* EXCEPT (ratio)", "least(ratio, 1) AS ratio")
 
 
 def _tile_shares(catchments: Layer, tiles: Layer, *keys: str) -> DataFrame:
-    shares = catchments.overlaps(tiles).selectExpr(
-        "comid", *(f"other_{key} AS {key}" for key in keys), "areasqkm", "try_divide(shared_area, area) AS ratio"
-    )
-    return shares.where("ratio > 0")
+    ratio = geometry.once("if(is_inside, 1D, try_divide(geo_shared_area(geom, other_geom), area))", "ratio")
+    pairs = catchments.near_tiles(tiles)
+    return pairs.selectExpr("comid", *(f"other_{key} AS {key}" for key in keys), "areasqkm", ratio).where("ratio > 0")
 
 
 def zone_land_use(zones: Zones, catchments: Layer, land_cover: DataFrame) -> DataFrame:
     """Land use inside each of ``zones(request_id, area_units)``, by default in square miles."""
-    totals = zones.answer(land_use.overlap_totals(zones.overlaps(catchments), "zone", land_cover), "left")
+    return land_use_of_overlaps(zones, zones.overlaps(catchments), land_cover)
+
+
+def land_use_of_overlaps(zones: Zones, overlaps: DataFrame, land_cover: DataFrame) -> DataFrame:
+    """The same from :meth:`Zones.overlaps` that are known already."""
+    totals = zones.answer(land_use.overlap_totals(overlaps, "zone", land_cover), "left")
     return land_use.report(totals, units.factor("area_units", units.ROUNDED_AREA_FACTORS, "sqmi"), "request_id")
 
 

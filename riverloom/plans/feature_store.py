@@ -10,6 +10,7 @@ from riverloom.functions import geometry
 from riverloom.operators import features, network
 from riverloom.operators.basins import trace_basins
 from riverloom.operators.dissolve import dissolve
+from riverloom.operators.regions import Regions
 from riverloom.operators.skew import free_ids_above, salted_join
 from riverloom.operators.spatial import in_grid_order
 from riverloom.plans import inputs
@@ -25,15 +26,13 @@ _CHANGE = ("requested_at", "hydroid", "feature_name", "ftype")
 _ID_CEILING = 2**62
 
 
-def ingest_flowline_csv(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, line_breaks: bool | None = None
-) -> DataFrame:
+def ingest_flowline_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Type and check the publisher's flowline CSV files in `data_dir`, and report on every flowline.
 
     Writes the sound rows as ``typed_flowlines`` and the others as ``quarantined_flowlines``. Files are
-    split among tasks unless values hold `line_breaks`, which by default a quick scan finds out.
+    split among tasks, also where values hold line breaks, and a damaged line costs no other row.
     """
-    rows = save(read_flowlines(spark, data_dir, line_breaks)).df
+    rows = save(read_flowlines(spark, data_dir)).df
     Tables(spark, data_dir, out_dir).commit(
         replace={
             "typed_flowlines": rows.where("problem IS NULL").drop("problem", "raw"),
@@ -122,6 +121,14 @@ def prepare_points(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return prepare_geometries(spark, data_dir, out_dir, table="requests")
 
 
+def partition_catchments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the usable catchments region by region, so that later jobs on `out_dir` read only the regions they need.
+
+    Writes ``catchment_regions``, which serves for as long as the catchments stay the same, and lists the regions.
+    """
+    return Regions(spark, inputs.CATCHMENT_REGIONS.publish(Tables(spark, data_dir, out_dir))).directory()
+
+
 def export_geometries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write features with valid geometry to the CSV folder ``geometry_export``, and read it back."""
     tables = Tables(spark, data_dir, out_dir)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from copy import copy
 from functools import partial
 
@@ -15,6 +15,7 @@ from riverloom.operators.basins import Basins, trace_basins
 from riverloom.operators.downstream import walk_down
 from riverloom.operators.network import Network
 from riverloom.operators.network_index import write_index
+from riverloom.operators.regions import Regions, write_regions
 from riverloom.operators.spatial import Layer, locate_points
 from riverloom.runtime import concurrently, save, spread
 from riverloom.sources.layouts import Layout
@@ -26,6 +27,11 @@ PREPARED = {"feature_geoms": "prepared_geometries", "catchments": "prepared_catc
 NETWORK_INDEX = Layout(
     "network_index", ("features", "flow_links"), lambda tables, folder: write_index(network(tables).links, folder)
 )
+CATCHMENT_REGIONS = Layout(
+    "catchment_regions",
+    ("catchments",),
+    lambda tables, folder: write_regions(Layer(usable_polygons(tables, "catchments")), folder),
+)
 
 
 def network(tables: Tables) -> Network:
@@ -52,14 +58,36 @@ def usable_polygons(tables: Tables, table: str, chosen: Callable[[DataFrame], Da
     return geometry.usable_polygons(spread(chosen(tables[table]))).drop("geom_type", "n_points")
 
 
+def catchment_regions(tables: Tables) -> Regions:
+    """The usable catchment polygons, with ``comid`` and ``areasqkm``, as they are stored region by region."""
+    return Regions(tables.spark, CATCHMENT_REGIONS.find_or_write(tables))
+
+
 def catchment_layer(tables: Tables) -> Layer:
-    """The usable catchment polygons, with ``comid`` and ``areasqkm``."""
-    return Layer(usable_polygons(tables, "catchments"))
+    """The catchments of all regions."""
+    return catchment_regions(tables).whole()
+
+
+def located(tables: Tables, points: DataFrame) -> DataFrame:
+    """Add ``comid`` to distinct ``points``, reading the catchments of their regions only."""
+    points, regions = concurrently(tables.spark, lambda: save(points).df, lambda: catchment_regions(tables))
+    return locate_points(points, regions.around_points(points))
+
+
+def member_polygons(tables: Tables, basins: Basins) -> DataFrame:
+    """The usable catchment polygons of the basins' members, by ``segment_id``.
+
+    They come from their regions if the catchments are stored so already. Otherwise only they are parsed.
+    """
+    chosen = partial(basins.among, id_column="comid")
+    if folder := CATCHMENT_REGIONS.find(tables):
+        return Regions(tables.spark, folder).among(chosen)
+    return usable_polygons(tables, "catchments", chosen)
 
 
 def member_catchments(tables: Tables, basins: Basins) -> Layer:
-    """The usable catchment polygons of the basins' members, by ``segment_id``."""
-    return Layer(usable_polygons(tables, "catchments", lambda rows: basins.among(rows, "comid")))
+    """The same as a layer."""
+    return Layer(member_polygons(tables, basins))
 
 
 def member_features(tables: Tables, basins: Basins) -> Layer:
@@ -71,17 +99,16 @@ def member_features(tables: Tables, basins: Basins) -> Layer:
     return Layer(usable_polygons(tables, "feature_geoms", own))
 
 
-def located_sites(tables: Tables) -> DataFrame:
-    """``hydroid, lon, lat, comid`` for the sites whose point lies in a catchment."""
-    sites = features.with_geometry(features.select_features(tables["features"], bundle="site"), tables["feature_geoms"])
+def located_sites(tables: Tables, ftypes: Sequence[str] = ()) -> DataFrame:
+    """``hydroid, lon, lat, comid`` for the sites, of some or all types, whose point lies in a catchment."""
+    sites = features.select_features(tables["features"], ftypes=ftypes, bundle="site")
+    sites = features.with_geometry(sites, tables["feature_geoms"])
     points = geometry.parse(sites).where("geom_type = 'POINT'").selectExpr("hydroid", "xmin AS lon", "ymin AS lat")
-    return save(locate_points(save(points).df, catchment_layer(tables)).where("comid IS NOT NULL")).df
+    return save(located(tables, points).where("comid IS NOT NULL")).df
 
 
 def point_outlets(tables: Tables, net: Network) -> DataFrame:
     """``request_id, outlet_id`` for 'delineate' requests: the segment at the point, moved downstream."""
     points = tables.requests("delineate", "lon", "lat", "extra_basins")
-    located, _ = concurrently(
-        tables.spark, lambda: save(locate_points(points, catchment_layer(tables))).df, lambda: net.branches
-    )
-    return save(walk_down(net, located, start="comid").selectExpr("request_id", "end_id AS outlet_id")).df
+    found, _ = concurrently(tables.spark, lambda: save(located(tables, points)).df, lambda: net.branches)
+    return save(walk_down(net, found, start="comid").selectExpr("request_id", "end_id AS outlet_id")).df

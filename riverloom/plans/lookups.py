@@ -22,11 +22,10 @@ def _segment_records(tables: Tables) -> DataFrame:
     )
 
 
-def locate_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def locate_points(spark: SparkSession, data_dir: str, requests: DataFrame | str | None = None) -> DataFrame:
     """Answer each 'locate' request with the catchment around its point and that segment's record."""
-    tables = Tables(spark, data_dir)
-    points = tables.requests("locate", "lon", "lat", "area_units")
-    located = spatial.locate_points(points, inputs.catchment_layer(tables))
+    tables = Tables(spark, data_dir).asking("locate", requests)
+    located = inputs.located(tables, tables.requests("locate", "lon", "lat", "area_units"))
     return segments.segment_info(save(located.drop("lon", "lat")).df, _segment_records(tables), "sqmi", "left")
 
 

@@ -28,6 +28,11 @@ def dissolve_catchments(spark: SparkSession, data_dir: str, max_margin: float =
     return dissolve.dissolve(basins, catchments, retry).drop("margin", "method")
 
 
+def basin_outline_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the outline of each requested basin ring by ring, which also serves basins too large for one row."""
+    return dissolve.outline_rings(*_basins_and_catchments(Tables(spark, data_dir)))
+
+
 def dissolve_features(
     spark: SparkSession,
     data_dir: str,
@@ -81,13 +86,14 @@ def delineate_basins(
     out_dir: str | None = None,
     max_margin: float = Retry.max_margin,
     hull_share: float = Retry.hull_share,
+    requests: DataFrame | str | None = None,
 ) -> DataFrame:
     """Turn the point of each 'delineate' request into an outlet and the outline of its basin.
 
     Stored outlines are reused and never changed. Writes ``basin_trees``: each outlet's segments,
     with their parents and tributaries.
     """
-    tables = Tables(spark, data_dir, out_dir)
+    tables = Tables(spark, data_dir, out_dir).asking("delineate", requests)
     net, store = inputs.network(tables), tables["basin_shapes"]
     outlets = inputs.point_outlets(tables, net)
     basins = trace_basins(net, outlets, store)
@@ -113,7 +119,7 @@ def _outlines_from_store(tables: Tables, basins: Basins, retry: Retry) -> DataFr
     )
     outlines, counts = concurrently(
         tables.spark,
-        lambda: dissolve.dissolve_with_stored(basins, tables["catchments"], store, retry),
+        lambda: dissolve.dissolve_with_stored(basins, inputs.member_polygons(tables, basins), store, retry),
         lambda: save(counts),
     )
     return (

@@ -14,8 +14,8 @@ from riverloom.sources.tables import Tables
 
 def _layers(tables: Tables, *arguments: str) -> tuple[Zones, Layer]:
     asked = tables["requests"].where("kind = 'zone'").selectExpr("request_id", "wkt", *arguments)
-    zones, catchments = concurrently(tables.spark, lambda: Zones(asked), lambda: inputs.catchment_layer(tables))
-    return zones, catchments
+    zones, regions = concurrently(tables.spark, lambda: Zones(asked), lambda: inputs.catchment_regions(tables))
+    return zones, regions.around(zones.layer.df)
 
 
 def _saved_overlaps(tables: Tables) -> tuple[Zones, DataFrame]:
@@ -23,15 +23,15 @@ def _saved_overlaps(tables: Tables) -> tuple[Zones, DataFrame]:
     return zones, save(zones.overlaps(catchments)).df
 
 
-def catchment_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def catchment_overlap(spark: SparkSession, data_dir: str, requests: DataFrame | str | None = None) -> DataFrame:
     """Break each submitted polygon down into catchments and the share of each that it covers."""
-    zones, catchments = _layers(Tables(spark, data_dir))
+    zones, catchments = _layers(Tables(spark, data_dir).asking("zone", requests))
     return zones.answer(zones.overlaps(catchments)).withColumnRenamed("areasqkm", "areasqkm_orig")
 
 
-def zone_land_use(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_land_use(spark: SparkSession, data_dir: str, requests: DataFrame | str | None = None) -> DataFrame:
     """Measure every land-cover class inside each submitted polygon, in the units asked for."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).asking("zone", requests)
     return zone_operators.zone_land_use(*_layers(tables, "area_units"), tables["land_cover"])
 
 

@@ -10,19 +10,24 @@ from riverloom.operators.basin_sums import BasinSums
 from riverloom.operators.basins import trace_basins
 from riverloom.operators.dissolve import dissolve_with_stored
 from riverloom.operators.network import Network
-from riverloom.operators.spatial import locate_points
 from riverloom.plans import inputs
 from riverloom.runtime import concurrently, save
 from riverloom.sources.tables import Tables
 
 
-def _publish(tables: Tables, store: DataFrame, **others: DataFrame) -> DataFrame:
-    return tables.publish("basin_shapes", store.selectExpr("*", f"{geometry.SRID} AS srid"), **others).drop("srid")
+def _commit(tables: Tables, changes: DataFrame, **others: DataFrame) -> None:
+    """Write only ``changes(comid, request_id, wkt, removed)``. Readers of the store merge them in."""
+    rows = changes.selectExpr("comid", "request_id", "wkt", f"{geometry.SRID} AS srid", "removed")
+    tables.commit(replace=others, upsert={"basin_shapes": (rows, ["comid"])})
 
 
-def get_basin_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+def _commit_removals(tables: Tables, stored: DataFrame) -> None:
+    _commit(tables, stored.selectExpr("comid", "bigint(NULL) AS request_id", "string(NULL) AS wkt", "true AS removed"))
+
+
+def get_basin_shapes(spark: SparkSession, data_dir: str, requests: DataFrame | str | None = None) -> DataFrame:
     """Fetch the stored outline, if there is one, of each outlet that 'info' requests name."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).asking("info", requests)
     return shape_store.get_basin_shapes(tables["basin_shapes"], tables.outlets("info"))
 
 
@@ -43,46 +48,57 @@ def replay_outline_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     asked = tables["requests"].where("kind IN ('store', 'delete')").select("request_id", *shape_store.EDIT_ARGUMENTS)
     edits = shape_store.check_edits(asked.distinct()).where("problem IS NULL").select(*moment, "comid", "action")
     refreshes = tables.requests("refresh", "requested_at", "outlet_id", "'overwrite'").where("outlet_id IS NOT NULL")
-    located = locate_points(tables.requests("locate", "requested_at", "lon", "lat"), inputs.catchment_layer(tables))
+    located = inputs.located(tables, tables.requests("locate", "requested_at", "lon", "lat"))
     lookups = located.select(*moment, "comid").union(tables.requests("info", "requested_at", "outlet_id"))
     return shape_store.replay_lookups(tables["basin_shapes"], edits.union(refreshes), lookups)
 
 
-def store_basin_shapes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def store_basin_shapes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, requests: DataFrame | str | None = None
+) -> DataFrame:
     """Add the outlines of 'store' requests; an existing one yields only to `do_overwrite`.
 
-    Writes the next ``basin_shapes`` and ``rejected_shape_requests``.
+    Writes the changes to ``basin_shapes``, and ``rejected_shape_requests``.
     """
-    tables = Tables(spark, data_dir, out_dir)
+    tables = Tables(spark, data_dir, out_dir).asking("store", requests)
     edits = save(shape_store.check_edits(tables.requests("store", *shape_store.EDIT_ARGUMENTS))).df
-    store = shape_store.store_basin_shapes(tables["basin_shapes"], edits.where("problem IS NULL"))
-    written = _publish(tables, store, rejected_shape_requests=edits.where("problem IS NOT NULL"))
-    return geometry.with_usable_area(written)
+    before = tables["basin_shapes"].selectExpr("comid", "bigint(NULL) AS request_id", "wkt")
+    stored = save(shape_store.store_basin_shapes(before, edits.where("problem IS NULL")).where("request_id IS NOT NULL"))
+    rejected = edits.where("problem IS NOT NULL")
+    _commit(tables, stored.df.selectExpr("*", "false AS removed"), rejected_shape_requests=rejected)
+    return geometry.with_usable_area(before.join(stored.side("comid"), "comid", "left_anti").union(stored.df))
 
 
-def delete_basin_shapes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Drop the outlines that 'delete' requests name. Writes the next ``basin_shapes``."""
-    tables = Tables(spark, data_dir, out_dir)
-    return _publish(tables, shape_store.delete_basin_shapes(tables["basin_shapes"], tables.outlets("delete")))
+def delete_basin_shapes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, requests: DataFrame | str | None = None
+) -> DataFrame:
+    """Drop the outlines that 'delete' requests name. Writes the changes to ``basin_shapes``."""
+    tables = Tables(spark, data_dir, out_dir).asking("delete", requests)
+    _commit_removals(tables, tables["basin_shapes"].join(tables.outlets("delete").toDF("comid"), "comid", "left_semi"))
+    return tables["basin_shapes"]
 
 
-def refresh_basin_shapes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Redraw the outlines that 'refresh' requests name. Writes the next ``basin_shapes``.
+def refresh_basin_shapes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, requests: DataFrame | str | None = None
+) -> DataFrame:
+    """Redraw the outlines that 'refresh' requests name. Writes the changes to ``basin_shapes``.
 
     Other stored outlines are reused; those being refreshed are not, so their order is irrelevant.
     """
-    tables = Tables(spark, data_dir, out_dir)
+    tables = Tables(spark, data_dir, out_dir).asking("refresh", requests)
     store, outlets = tables["basin_shapes"], tables.outlets("refresh")
     trusted = shape_store.delete_basin_shapes(store, outlets)
     basins = trace_basins(inputs.network(tables), outlets, stop_at=trusted)
-    outlines = dissolve_with_stored(basins, tables["catchments"], trusted)
-    return _publish(tables, shape_store.overwrite_basin_shapes(store, save(outlines).df))
+    outlines = save(dissolve_with_stored(basins, inputs.member_polygons(tables, basins), trusted)).df
+    drawn = outlines.where("wkt IS NOT NULL")
+    _commit(tables, drawn.selectExpr("outlet_id AS comid", "bigint(NULL) AS request_id", "wkt", "false AS removed"))
+    return shape_store.overwrite_basin_shapes(store, outlines)
 
 
 def invalidate_stored_shapes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Evict the outlines whose basins grow once the flowline delivery is imported.
 
-    Returns their sizes before and after, and writes the next ``basin_shapes`` without them.
+    Returns their sizes before and after, and writes their removal from ``basin_shapes``.
     """
     tables = Tables(spark, data_dir, out_dir)
     store, flowlines = tables["basin_shapes"], tables["flowlines"]
@@ -101,5 +117,5 @@ def invalidate_stored_shapes(spark: SparkSession, data_dir: str, out_dir: str |
         spark, lambda: sizes(inputs.network(tables), "n_before"), lambda: sizes(after_import(), "n_after")
     )
     stale = save(before.join(after, "comid").where("n_after > n_before"))
-    _publish(tables, shape_store.delete_basin_shapes(store, stale.side("comid")))
+    _commit_removals(tables, stale.df)
     return stale.df

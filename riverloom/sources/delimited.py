@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+
+from riverloom.operators.skew import preceding
+from riverloom.runtime import Saved, named, save
 
 _DIALECT = {
     "header": True,
@@ -12,22 +18,77 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_FIELD = r'''(?:"[^"]*+(?:""[^"]*+)*+"|[^",\n]*+)'''
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write one file per partition, each with a header. Null and empty text are both written empty."""
     df.write.options(**_DIALECT).csv(path)
 
 
-def has_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Tell whether any quoted value runs on over a line's end, which leaves that line an odd number of quotes."""
-    lines = spark.read.text(path, lineSep="\n")
-    return not lines.where("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""").isEmpty()
+def csv_reader(spark: SparkSession, schema: str) -> DataFrameReader:
+    """A reader for what :func:`write_csv` wrote. It takes columns by position, and each file whole."""
+    return spark.read.schema(schema).options(**_DIALECT, multiLine=True)
+
+
+def read_delivery(spark: SparkSession, path: str, columns: Sequence[str], most_lines: int = 1000) -> DataFrame:
+    """Read files with a header that may be large and damaged, taking the typed ``columns`` by position.
+
+    Every file is split among tasks, whether or not its values hold line breaks. A line that is a whole
+    record always counts as one, which puts the reader right again after any damage. Other lines are joined
+    only if up to ``most_lines`` of them make a whole record. What is left is read line by line as far as it
+    goes, and ``broken_line`` holds the text of such a row or of one with a value of the wrong type. Lines
+    end at a line feed, so a carriage return before it stays on the last field.
+    """
+    is_record = rf"RLIKE r'\A{_FIELD}(?:,{_FIELD}){{{len(columns) - 1}}}\r?\z'"
+    read = spark.read.text(path, lineSep="\n").selectExpr(
+        "xxhash64(_metadata.file_path) AS file",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS serial",
+        "value",
+        f"value {is_record} AS is_whole",
+    )
+    read = save(read, fragments="count_if(NOT is_whole)")
+    lines = _numbered(read.df).where("line > 0")
+    records = lines.where("is_whole").select("value")
+    if read.metrics["fragments"]:
+        fragments = save(lines.where("NOT is_whole").select("file", "line", "value"))
+        joined = _joined(fragments, is_record, most_lines)
+        used = joined.selectExpr("file", "explode(sequence(first, last)) AS line")
+        alone = fragments.df.join(used, ["file", "line"], "left_anti").where(r"value RLIKE r'\S'")
+        records = records.union(joined.select("value")).union(alone.select("value"))
+    options = {name: str(value) for name, value in _DIALECT.items() if name not in ("header", "lineSep")}
+    schema = ", ".join([*columns, "broken_line string"])
+    row = F.from_csv("value", schema, options | {"columnNameOfCorruptRecord": "broken_line"})
+    return records.select(F.inline(F.array(row)))
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add ``line``, the place in the file from 0, from the place in the split and the sizes of the earlier splits."""
+    splits = lines.groupBy("file", "split").agg(*named(first="min(serial)", size="count(1)"))
+    shifts = splits.selectExpr("file", "split", "sum(size) OVER (PARTITION BY file ORDER BY split) - size - first AS shift")
+    return lines.join(save(shifts).side(), ["file", "split"]).selectExpr("*", "serial + shift AS line")
 
 
-def csv_reader(spark: SparkSession, schema: str, line_breaks: bool = True) -> DataFrameReader:
-    """A reader that takes columns by position, whatever the header calls them.
+def _joined(fragments: Saved, is_record: str, most_lines: int) -> DataFrame:
+    """``file, first, last, value``: the records of several lines.
 
-    Files whose values may hold ``line_breaks`` are read whole; others are split among tasks.
-    Lines end at a line feed, so a carriage return before it stays on the last field.
+    Only the first and last line of such a record have an odd number of quotes, so each odd line is tried
+    with the lines up to the next. Where two records would share a line, the earlier one gets it.
     """
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=line_breaks)
+    is_large = not fragments.is_small()
+    lines = fragments.df.selectExpr("*", """if(regexp_count(value, '"') % 2 = 1, line, NULL) AS opens""")
+    tried = f"explode(array_compact(array(opens, if(line - opened < {most_lines}, opened, NULL)))) AS first"
+    text = r"array_join(sort_array(collect_list(struct(line, value))).value, '\n')"
+    candidates = (
+        preceding(lines, ["file"], ["line"], is_large, opened=("max", "opens"))
+        .selectExpr("*", tried)
+        .groupBy("file", "first")
+        .agg(*named(last="max(line)", n_lines="count(1)", value=text))
+        .where(f"n_lines = last - first + 1 AND value {is_record}")
+    )
+    counted = preceding(candidates, ["file"], ["first"], is_large, nth=("sum", "1"), taken=("max", "last"))
+    begins_chain = "taken IS DISTINCT FROM first"
+    chain_start = ("max", f"if({begins_chain}, coalesce(nth, 0), NULL)")
+    chained = preceding(counted, ["file"], ["first"], is_large, chain=chain_start)
+    return save(chained.where(f"{begins_chain} OR (nth - chain) % 2 = 0").select("file", "first", "last", "value")).df

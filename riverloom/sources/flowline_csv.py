@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riverloom.functions import geometry
-from riverloom.sources.delimited import csv_reader, has_line_breaks
+from riverloom.sources.delimited import read_delivery
 from riverloom.sources.schemas import has_digits
 
 # The 57 positions of the publisher's layout, by our name and type. Positions 11 and 57 have headers
@@ -31,18 +31,16 @@ LAYOUT = dict(
 _CHECKED = ("wkt", "fdate", "enabled", "vaa_fdate")
 
 
-def read_flowlines(spark: SparkSession, path: str, line_breaks: bool | None = None) -> DataFrame:
+def read_flowlines(spark: SparkSession, path: str) -> DataFrame:
     """The distinct rows of the files, typed, with ``geom`` and its box instead of ``wkt``, and ``problem``.
 
     ``problem`` is null for a sound row. Otherwise it is the first of 'geometry' (no readable line),
     'fdate', 'enabled', 'reachcode' and 'layout' (a wrong number of fields, no comid or an unreadable
-    number), and the struct ``raw`` holds the text that could not be typed. Unless the caller knows,
-    the files are first scanned for ``line_breaks`` in values, without which they can be split.
+    number), and the struct ``raw`` holds the text that could not be typed. A line that is cut off within
+    quotes is such a row, and costs no other.
     """
-    line_breaks = has_line_breaks(spark, path) if line_breaks is None else line_breaks
     columns = [f"{name} {'string' if name in _CHECKED else kind}" for name, kind in LAYOUT.items()]
-    reader = csv_reader(spark, ", ".join([*columns, "broken_line string"]), line_breaks)
-    rows = reader.option("columnNameOfCorruptRecord", "broken_line").csv(path)
+    rows = read_delivery(spark, path, columns)
     rows = rows.selectExpr("* EXCEPT (ftype)", r"nullif(regexp_replace(ftype, r'\r\z', ''), '') AS ftype")
     problem = f"""CASE WHEN ({geometry.IS_LINE}) IS NOT TRUE THEN 'geometry'
                        WHEN fdate IS NOT NULL AND {_typed("fdate")} IS NULL THEN 'fdate'

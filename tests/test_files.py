@@ -8,7 +8,8 @@ import pytest
 
 from riverloom.plans import feature_store
 from riverloom.sources import crossing_files
-from riverloom.sources.flowline_csv import LAYOUT
+from riverloom.sources.delimited import read_delivery
+from riverloom.sources.flowline_csv import LAYOUT, read_flowlines
 from riverloom.sources.tables import Tables
 from tests.support.rows import tuples_of
 from tests.support.worlds import ODD_TEXTS, write_tables
@@ -88,3 +89,22 @@ def test_ingest_types_sound_flowlines_and_quarantines_the_rest(spark, tmp_path,
     }
     assert set(tuples_of(typed.selectExpr("geo_text(geom)"))) == {("MULTILINESTRING ((1.0 2.0, 3.0 4.0))",)}
     assert (102, "fdate", "2/30/2019") in tuples_of(tables["quarantined_flowlines"], "comid", "problem", "fdate")
+
+
+def test_a_line_that_is_cut_off_within_quotes_costs_no_other_row(spark, tmp_path):
+    names = {1: "one", 3: "three", 4: "two\nlines", 5: "five"}
+    delivery = write_delivery(tmp_path / "in", [dict(comid=i, gnis_name=name) for i, name in names.items()], "\n")
+    path, cut = Path(delivery, "flowlines.csv"), '"LINESTRING(0 0, 1'
+    header, one, three, *rest = path.read_text().split("\n")
+    path.write_text("\n".join([header, one, cut, three, cut + " 1", *rest, cut + " 2"]))
+    rows = read_flowlines(spark, delivery)
+    assert dict(tuples_of(rows.where("problem IS NULL"), "comid", "gnis_name")) == names
+    assert tuples_of(rows.where("problem IS NOT NULL"), "raw.broken_line") == [(cut,), (cut + " 1",), (cut + " 2",)]
+
+
+def test_a_line_that_could_end_one_record_and_begin_another_goes_to_the_first(spark, tmp_path, without_broadcasts):
+    # Read from its second line, each of these files is a chain of well-formed records too.
+    for name in "ab":
+        (tmp_path / f"{name}.csv").write_text("x,y\n" + "".join(f'"{name}{number},\n",\n",\n",\n' for number in range(9)))
+    expected = [(text, None, None) for name in "ab" for number in range(9) for text in (f"{name}{number},\n", ",\n")]
+    assert tuples_of(read_delivery(spark, str(tmp_path), ["x string", "y string"])) == sorted(expected)
