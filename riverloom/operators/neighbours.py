@@ -2,8 +2,8 @@
 
 Vectors are partitioned into cells around pivots (Lu, Shen, Chen and Ooi, 2012). A first look at
 some rows of its own cell bounds the distance to a vector's neighbours. It then visits only the cells
-whose dividing plane lies within that bound, or a fixed number of the nearest of them. Cells and their
-visitors are both split to a fixed size.
+whose dividing plane lies within that bound, or as many of the nearest of them as a wanted recall takes.
+Cells and their visitors are both split to a fixed size.
 """
 
 from __future__ import annotations
@@ -27,18 +27,25 @@ BLOCK_ROWS = 1024
 
 _ROUNDING = 1e-12
 
+# The pivots go to every task, so beyond this many, cells grow instead of their number.
+_MOST_PIVOTS = 32_768
+
+# Recall is measured on so many vectors, each against all.
+_RECALL_SAMPLE = 512
+
 
 def nearest_neighbours(
-    vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS, probes: int | None = None
+    vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS, probes: int | None = None, recall: float = 0.0
 ) -> DataFrame:
     """``id, place, neighbour_id, distance``: the ``k`` nearest other rows of ``vectors(id, vector)``.
 
-    The search is exact unless ``probes`` limits the cells that a vector visits. Distances always are.
+    The search is exact unless ``probes`` limits the cells that a vector visits. That limit is raised
+    until a sample would find the share ``recall`` of its true neighbours. Distances are always exact.
     """
     if probes is not None and probes <= k:
         raise ValueError("probes must exceed k, so that every vector meets enough others")
     given = save(vectors.selectExpr("id", "vector"))
-    drawn = given.df.orderBy(F.xxhash64("id")).take(math.isqrt(given.rows) + 1)
+    drawn = given.df.orderBy(F.xxhash64("id")).take(min(math.isqrt(given.rows) + 1, _MOST_PIVOTS))
     pivots = np.unique([row.vector for row in drawn], axis=0)
 
     @F.pandas_udf("int")
@@ -49,11 +56,35 @@ def nearest_neighbours(
     # Among equal vectors, k + 1 are enough to give anyone k neighbours.
     copies = homed.selectExpr("*", "row_number() OVER (PARTITION BY vector ORDER BY id) AS copy")
     hosts = copies.where(f"copy <= {k + 1}").selectExpr("cell AS host_cell", "id AS host_id", "vector AS host_vector")
+    if probes is not None and recall and probes < len(pivots):
+        probes = max(probes, _probes_for(recall, homed, hosts, pivots, k))
     found = _search(save(_visits(homed, pivots, k, block_rows, probes)).df, hosts, k, block_rows)
     ranked = found.selectExpr("*", "row_number() OVER (PARTITION BY id ORDER BY distance, neighbour_id) AS place")
     return ranked.where(f"place <= {k}").selectExpr("id", "place", "neighbour_id", "distance")
 
 
+def _probes_for(recall: float, homed: DataFrame, hosts: DataFrame, pivots: np.ndarray, k: int) -> int:
+    """How many of their nearest cells hold that share of the true neighbours of a sample."""
+    sample = homed.orderBy(F.xxhash64("id", F.lit("sample"))).take(_RECALL_SAMPLE)
+    ids, vectors = np.array([row.id for row in sample]), np.array([row.vector for row in sample])
+
+    def nearest_by_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in filter(len, batches):
+            squares = _squared_distances(vectors, np.stack(batch["host_vector"]))
+            squares[ids[:, None] == batch["host_id"].to_numpy()] = np.inf
+            best = np.argpartition(squares, min(k, len(batch)) - 1, axis=1)[:, :k]
+            rows, columns = np.repeat(np.arange(len(ids)), best.shape[1]), best.ravel()
+            cells = batch["host_cell"].to_numpy()[columns]
+            yield pd.DataFrame({"row": rows, "square": squares[rows, columns], "cell": cells})
+
+    found = hosts.mapInPandas(nearest_by_batch, "row int, square double, cell int")
+    ranked = found.selectExpr("row", "cell", "row_number() OVER (PARTITION BY row ORDER BY square) AS place")
+    rows, cells, _ = np.array(ranked.where(f"place <= {k}").collect()).T
+    to_pivots = _squared_distances(vectors, pivots)
+    needed = [np.count_nonzero(to_pivots[row] <= to_pivots[row, cell]) for row, cell in zip(rows, cells)]
+    return int(np.quantile(needed, recall, method="higher"))
+
+
 def _visits(homed: DataFrame, pivots: np.ndarray, k: int, block_rows: int, probes: int | None) -> DataFrame:
     """``id, vector, cell`` for every cell that may hold one of the vector's neighbours."""
 

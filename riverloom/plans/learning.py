@@ -11,6 +11,8 @@ from riverloom.plans import inputs
 from riverloom.sources.schemas import NLCD_COLUMNS
 from riverloom.sources.tables import Tables
 
+_LEAST_PROBES = 8
+
 
 def _publish(tables: Tables, name: str, fitted: models.Fitted) -> DataFrame:
     exports = {}
@@ -48,10 +50,11 @@ def cluster_land_cover(spark: SparkSession, data_dir: str, out_dir: str | None =
     return members
 
 
-def similar_basins(spark: SparkSession, data_dir: str, count: int = 5, probes: int = 8) -> DataFrame:
+def similar_basins(spark: SparkSession, data_dir: str, count: int = 5, recall: float = 0.95) -> DataFrame:
     """Match each requested basin with those most like it in land cover, to borrow gauge records.
 
-    Each basin is compared with those in at most `probes` nearby cells, which may miss a few true matches.
+    Each basin is compared with those in as many nearby cells as a sample needs to find the share `recall`
+    of its true matches. With a `recall` of 1 the search is exact.
     """
     tables = Tables(spark, data_dir)
     totals = land_use.basin_totals(inputs.requested_sums(tables), tables["catchments"], tables["land_cover"])
@@ -61,5 +64,6 @@ def similar_basins(spark: SparkSession, data_dir: str, count: int = 5, probes: i
         .where(f"total > 0 AND {is_finite('total')}")
         .selectExpr("outlet_id AS id", "transform(areas, area -> area / total) AS vector")
     )
-    similar = nearest_neighbours(profiles, count, probes=max(probes, count + 1))
+    probes = max(_LEAST_PROBES, count + 1) if recall < 1 else None
+    similar = nearest_neighbours(profiles, count, probes=probes, recall=recall)
     return similar.toDF("outlet_id", "place", "similar_id", "distance")
