@@ -20,7 +20,9 @@ from riverloom.plans import (
     quality,
     routing,
     segment_lists,
+    single,
     stored_outlines,
+    study_areas,
     summaries,
     traversal,
 )
@@ -35,8 +37,10 @@ _MODULES = (
     summaries,
     segment_lists,
     overlays,
+    study_areas,
     outlines,
     stored_outlines,
+    single,
     hydrologic_units,
     feature_store,
     quality,

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +22,14 @@ _MAX_CHAINED = 10_000_000
 # Doubling is given up once there are more open walks than this for each step.
 _WALKS_PER_STEP = 3
 
+# Drops the routes and walks that cannot be part of the result.
+_Selection = Callable[[DataFrame], DataFrame]
 
-def cheapest_routes(links: DataFrame, goals: DataFrame, max_cost: int | None = None) -> Saved:
-    """Find the least cost from every node to every goal that it can reach.
+
+def cheapest_routes(
+    links: DataFrame, goals: DataFrame, max_cost: int | None = None, nearest_only: bool = False
+) -> Saved:
+    """Find the least cost from every node to every goal that it can reach, or to the lowest of its nearest only.
 
     ``links(id, next_id, cost)`` are the steps, and ``goals(id, goal_id, cost)`` the ways to finish.
     Costs are whole numbers; they may be negative if there are no cycles. The result has the
@@ -32,28 +38,34 @@ def cheapest_routes(links: DataFrame, goals: DataFrame, max_cost: int | None = N
     Where branches soon rejoin, doubling the walks is quickest. In an unbroken run of forks the walks
     fan out, so nodes are bypassed instead until few enough are left. The routes are the same.
     """
+    best = partial(_best, max_cost=max_cost, nearest_only=nearest_only)
     steps = links.selectExpr("id", "next_id AS goal_id", "false AS done", "cost")
     graph = steps.union(goals.selectExpr("id", "goal_id", "true", "cost"))
-    table = _walks(graph.selectExpr("*", f"cost * {_LINK_RANGE} + int(NOT done) AS score"), max_cost)
+    table = _walks(graph.selectExpr("*", f"cost * {_LINK_RANGE} + int(NOT done) AS score"), best)
     most_walks = _WALKS_PER_STEP * table.metrics["open"]
-    routes = _by_doubling(table, max_cost, most_walks)
+    routes = _by_doubling(table, best, most_walks)
     if routes is None:
-        routes = _by_bypassing(table.df, max_cost, most_walks)
+        routes = _by_bypassing(table.df, best, most_walks)
     costs = routes.selectExpr("id", "goal_id", f"(score - {_LINKS}) div {_LINK_RANGE} AS cost")
     return save(costs, highest_cost="coalesce(max(cost), 0)")
 
 
-def _best(routes: DataFrame, max_cost: int | None) -> DataFrame:
-    affordable = "true" if max_cost is None else f"score < {(max_cost + 1) * _LINK_RANGE}"
-    return routes.where(affordable).groupBy("id", "goal_id", "done").agg(*named(score="min(score)"))
+def _best(routes: DataFrame, max_cost: int | None, nearest_only: bool) -> DataFrame:
+    if max_cost is not None:
+        routes = routes.where(f"score < {(max_cost + 1) * _LINK_RANGE}")
+    if not nearest_only:
+        return routes.groupBy("id", "goal_id", "done").agg(*named(score="min(score)"))
+    rivals = routes.groupBy("id", "done", F.expr("if(done, NULL, goal_id)"))
+    firsts = rivals.agg(*named(first=f"min(struct(score - {_LINKS}, goal_id, score))"))
+    return firsts.select("id", "first.goal_id", "done", "first.score")
 
 
-def _walks(routes: DataFrame, max_cost: int | None) -> Saved:
+def _walks(routes: DataFrame, best: _Selection) -> Saved:
     most_links = f"coalesce(max(if(done, {_LINKS}, NULL)), -1)"
-    return save(_best(routes, max_cost), open="count_if(NOT done)", most_links=most_links)
+    return save(best(routes), open="count_if(NOT done)", most_links=most_links)
 
 
-def _by_doubling(table: Saved, max_cost: int | None, most_walks: float = math.inf) -> DataFrame | None:
+def _by_doubling(table: Saved, best: _Selection, most_walks: float = math.inf) -> DataFrame | None:
     """The finished routes, or None as soon as there are more than ``most_walks`` open walks.
 
     A table holds the finished routes of fewer than n links and the open walks of exactly n.
@@ -68,22 +80,22 @@ def _by_doubling(table: Saved, max_cost: int | None, most_walks: float = math.in
         if span > 1:
             earlier.append(table)
             starts = starts.join(table.side("goal_id AS id", where="NOT done"), "id", "left_semi")
-        table, span = _walks(_chain(starts, table.side(), legs), max_cost), span * legs
+        table, span = _walks(_chain(starts, table.side(), legs), best), span * legs
 
     routes = table.df.where("done")
     for table in reversed(earlier):
-        routes = _finished(table, routes, max_cost)
+        routes = _finished(table, routes, best)
     return routes
 
 
-def _finished(table: Saved, routes: DataFrame, max_cost: int | None) -> DataFrame:
+def _finished(table: Saved, routes: DataFrame, best: _Selection) -> DataFrame:
     """The best routes of the nodes in ``table``, whose open walks go on by ``routes``."""
     walks = table.side("id AS start", "goal_id AS id", "score AS lead", where="NOT done")
     extended = routes.join(walks, "id").selectExpr("start AS id", "goal_id", "done", "lead + score AS score")
-    return _best(extended.unionByName(table.df.where("done")), max_cost)
+    return best(extended.unionByName(table.df.where("done")))
 
 
-def _by_bypassing(graph: DataFrame, max_cost: int | None, most_walks: int) -> DataFrame:
+def _by_bypassing(graph: DataFrame, best: _Selection, most_walks: int) -> DataFrame:
     """Take nodes out, keeping the cheapest shortcuts past them, and route them last in reverse order.
 
     Each pass takes the nodes that have fewer links than all their neighbours, so no two are adjacent
@@ -92,7 +104,7 @@ def _by_bypassing(graph: DataFrame, max_cost: int | None, most_walks: int) -> Da
     """
     taken_out: list[Saved] = []
     while True:
-        table = save(_best(graph.where("done OR id <> goal_id"), max_cost))
+        table = save(best(graph.where("done OR id <> goal_id")))
         steps = table.df.where("NOT done")
         ends = steps.selectExpr("stack(2, id, goal_id, goal_id, id) AS (id, neighbour)")
         ranks = table.narrowed(ends.groupBy("id").agg(*named(rank=_rank(len(taken_out)))))
@@ -121,9 +133,9 @@ def _by_bypassing(graph: DataFrame, max_cost: int | None, most_walks: int) -> Da
         taken_out.append(leaving)
 
     single_steps = table.df.selectExpr("* EXCEPT (score)", f"score - {_LINKS} + int(NOT done) AS score")
-    routes = [save(_by_doubling(_walks(single_steps, max_cost), max_cost)).df]
+    routes = [save(_by_doubling(_walks(single_steps, best), best)).df]
     for leaving in reversed(taken_out):
-        routes.append(save(_finished(leaving, reduce(DataFrame.unionByName, routes), max_cost)).df)
+        routes.append(save(_finished(leaving, reduce(DataFrame.unionByName, routes), best)).df)
     return reduce(DataFrame.unionByName, routes)
 
 

@@ -4,160 +4,122 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from riverloom.operators.closure import cheapest_routes
-from riverloom.operators.downstream import meeting_points
+from riverloom.operators.divergences import first_branches, resolve_divergences
 from riverloom.operators.features import link_rows
 from riverloom.operators.flowlines import distinct_flowlines, main_successors
 from riverloom.operators.network import Network
 from riverloom.operators.paths import FlowPaths
-from riverloom.operators.skew import salted_join
+from riverloom.operators.skew import lookup
 from riverloom.operators.upstream_index import UpstreamIndex
-from riverloom.runtime import concurrently, named, save
+from riverloom.runtime import Saved, named, save
 
-# Any two branches within one river system meet somewhere. Those of a braid do so within this many links.
-BRAID_STEPS = 10
+_PAIR = ["from_id", "to_id"]
 
 
 def repair_links(
     net: Network, flowlines: DataFrame, flow_attrs: DataFrame, tides: DataFrame | None = None
 ) -> DataFrame:
-    """``from_id, to_id, action, reason`` for every link of the network and every link it lacks.
-
-    =======  ============  ====================================================================
-    action   reason        meaning
-    =======  ============  ====================================================================
-    kept     main          the source's only sound link, or the chosen one of a doubtful fork
-    kept     braid         one of several branches that junctions confirm, or that soon rejoin
-    kept     tidal         a branch between flowlines into water that the tide reaches
-    kept     unverified    a branch between two flowlines that lack junction ids
-    added    reconnected   the main successor of a segment that had no sound link
-    removed  false_fork    a branch that nothing speaks for
-    removed  misdirected   a segment's only link, contradicted by the junctions and replaced
-    removed  circular      a self link, or a link that leads away from its loop's way out
-    =======  ============  ====================================================================
-
-    ``tides(comid, is_tidal)`` tells where the tide reaches. A segment that it says nothing about
-    counts as tidal if it has no slope.
+    """``from_id, to_id, action`` for every link of the network, and for every new one that survives.
+
+    Three stages each judge what the one before left. A given link that none of them cuts is 'kept'.
+
+    added
+        A feature without a link to another gets one to the first other feature of its type down the
+        flowlines' main successors.
+    cut_loop
+        In each group of features that reach each other, one loses its links into the group, until no cycle
+        is left. That is the likeliest way out: one with a link that leaves, then the least sequence number,
+        the largest drainage area and the lowest id.
+    cut_fork
+        A fork keeps all its links if ``tides(comid, is_tidal)`` says that the tide reaches it. Otherwise it
+        keeps those that the flowlines' junctions confirm or, lacking any, the one that routing chooses.
     """
-    tidal = flow_attrs.selectExpr("comid", "slope = 0 AS is_tidal")
-    if tides is not None:
-        flat = tidal.withColumnRenamed("is_tidal", "is_flat")
-        tidal = flat.join(tides, "comid", "full").selectExpr("comid", "coalesce(is_tidal, is_flat) AS is_tidal")
-    weighed = save(_weigh_links(net, flowlines, tidal)).df
-    remaining = weighed.where("action <> 'removed'")
-    circular = save(_circular_links(net, remaining, flow_attrs).selectExpr("from_id", "to_id", "true AS circles"))
-    return (
-        weighed.join(circular.side(), ["from_id", "to_id"], "left")
-        .where("circles IS NULL OR action <> 'added'")
-        .selectExpr(
-            "from_id", "to_id", "if(circles, 'removed', action) AS action", "if(circles, 'circular', reason) AS reason"
-        )
-    )
+    given = net.links.selectExpr("*", "false AS is_new")
+    links = save(given.union(_reconnections(net, flowlines).selectExpr(*_PAIR, "0", "true"))).df
+    lines = save(distinct_flowlines(flowlines, "vaa_fromnode", "vaa_tonode", "vaa_hydroseq"))
+    circular = _circular_links(links, lines, flow_attrs)
+    false_branches = _false_branches(save(links.join(circular.side(), _PAIR, "left_anti")).df, lines, tides)
+    cuts = circular.df.selectExpr(*_PAIR, "'cut_loop' AS cut").union(false_branches.selectExpr(*_PAIR, "'cut_fork'"))
+    judged = links.join(cuts, _PAIR, "left").where("cut IS NULL OR NOT is_new")
+    return judged.selectExpr(*_PAIR, "coalesce(cut, if(is_new, 'added', 'kept')) AS action")
 
 
 def apply_repairs(flow_links: DataFrame, repairs: DataFrame) -> DataFrame:
-    """The next ``flow_links``: removed links are marked deleted, and added ones appended."""
-    removed = repairs.where("action = 'removed'").selectExpr(
-        "from_id AS entity_id", "to_id AS target_id", "'feature' AS entity_type", "true AS removed"
-    )
-    marked = flow_links.join(removed, ["entity_id", "target_id", "entity_type"], "left").selectExpr(
-        "* EXCEPT (removed, deleted)", "if(removed AND deleted = 0, 1, deleted) AS deleted"
+    """The next ``flow_links``, in which each link of ``repairs`` has one row, marked deleted if it was cut.
+
+    Rows that are no links of the network, such as deleted and dangling ones, stay as they are.
+    """
+    key = ["entity_id", "target_id", "entity_type", "deleted"]
+    judged = repairs.selectExpr("from_id", "to_id", "'feature'", "0", "action").toDF(*key, "action")
+    others = ", ".join(name for name in flow_links.columns if name not in (*key, "delta"))
+    firsts = flow_links.join(judged, key).groupBy(*key, "action").agg(*named(first=f"min(struct(delta, {others}))"))
+    return (
+        link_rows(repairs.where("action = 'added'"), "waterline")
+        .unionByName(firsts.selectExpr(*key[:-1], "int(action <> 'kept') AS deleted", "first.*"))
+        .unionByName(flow_links.join(judged, key, "left_anti"))
     )
-    return link_rows(repairs.where("action = 'added'"), "waterline").unionByName(marked)
 
 
-def _weigh_links(net: Network, flowlines: DataFrame, tidal: DataFrame) -> DataFrame:
-    chosen, expected, junctions = concurrently(
-        flowlines.sparkSession,
-        lambda: net.successors,
-        lambda: main_successors(flowlines).selectExpr("id AS from_id", "next_id AS to_id"),
-        lambda: save(distinct_flowlines(flowlines, "vaa_fromnode", "vaa_tonode", "true AS is_line")),
-    )
-    expected = save(
-        expected.join(net.features.selectExpr("hydroid AS from_id", "ftype"), "from_id")
-        .join(net.features.selectExpr("hydroid AS to_id", "ftype"), ["to_id", "ftype"], "left_semi")
-        .selectExpr("from_id", "to_id")
-    )
-    sides = net.links.join(chosen.side("id AS from_id", "next_id AS first_id"), "from_id").where("to_id <> first_id")
-    rejoining = (
-        meeting_points(FlowPaths(chosen), sides.selectExpr("first_id", "to_id AS second_id"))
-        .where(f"greatest(first_steps, second_steps) <= {BRAID_STEPS}")
-        .selectExpr("first_id AS chosen_id", "second_id AS to_id", "true AS rejoins")
+def _reconnections(net: Network, flowlines: DataFrame) -> DataFrame:
+    """``from_id, to_id`` for the loose features that have another of their type down the main successors."""
+    types = net.features.where("ftype IS NOT NULL").selectExpr("hydroid AS id", "ftype")
+    steps = save(main_successors(flowlines).join(types, "id", "left"))
+    # Flowlines that are no features are skipped first, which leaves nearly every loose feature one step.
+    skipping = steps.narrowed(steps.df.selectExpr("id", "if(ftype IS NULL, next_id, NULL) AS next_id"))
+    landings = FlowPaths(skipping, jump_tables=False).ends.side("id AS next_id", "reached")
+    sources = net.links.where("from_id <> to_id").selectExpr("from_id AS id", "true AS drains").distinct()
+    is_astray = "is_loose AND ftype <> next_ftype"
+    onward = save(
+        steps.df.where("ftype IS NOT NULL")
+        .join(landings, "next_id")
+        .join(steps.side("id AS reached", "ftype AS next_ftype", where="ftype IS NOT NULL"), "reached")
+        .join(sources, "id", "left")
+        .selectExpr("id", "reached AS next_id", "ftype", "next_ftype", "drains IS NULL AS is_loose"),
+        astray=f"count_if({is_astray})",
     )
-    links = save(
-        net.links.join(junctions.side("comid AS from_id", "vaa_tonode", "is_line"), "from_id", "left")
-        .join(chosen.side("id AS from_id", "next_id AS chosen_id"), "from_id")
-        .join(expected.side("from_id", "to_id AS expected_id"), "from_id", "left")
-        .join(junctions.side("comid AS to_id", "vaa_fromnode", "is_line AS to_line"), "to_id", "left")
-        .join(chosen.side("id AS to_id", "next_id AS onward_id"), "to_id", "left")
-        .join(tidal.withColumnRenamed("comid", "to_id"), "to_id", "left")
-        .join(rejoining, ["chosen_id", "to_id"], "left")
-        .selectExpr(
-            "to_id",
-            "from_id",
-            "delta",
-            "vaa_tonode = vaa_fromnode AS confirmed",
-            "to_id = chosen_id AS is_chosen",
-            "coalesce(onward_id <> to_id, false) AS flows_on",
-            "rejoins AND (vaa_tonode = vaa_fromnode) IS NOT FALSE AS rejoins",
-            "is_tidal",
-            "is_line AND to_line AS between_lines",
-            "from_id <> to_id AND (vaa_tonode <> vaa_fromnode AND expected_id IS NOT NULL) IS NOT TRUE AS is_sound",
-        )
-    ).df
-    merit = "struct(confirmed IS TRUE, flows_on, is_chosen, ~delta, ~to_id, to_id)"
-    sources = links.groupBy("from_id").agg(
-        *named(
-            n_targets="count_if(from_id <> to_id)",
-            n_sound="count_if(is_sound)",
-            n_confirmed="count_if(is_sound AND confirmed)",
-            n_rejoining="count_if(is_sound AND rejoins)",
-            best_id=f"max(if(is_sound, {merit}, NULL)).to_id",
-        )
-    )
-    reason = """CASE WHEN from_id = to_id THEN 'circular'
-                     WHEN NOT is_sound THEN if(n_targets > 1, 'false_fork', 'misdirected')
-                     WHEN n_sound = 1 THEN 'main'
-                     WHEN is_tidal AND between_lines AND confirmed IS NOT FALSE THEN 'tidal'
-                     WHEN confirmed AND n_confirmed > 1 THEN 'braid'
-                     WHEN rejoins OR is_chosen AND n_rejoining > 0 THEN 'braid'
-                     WHEN to_id = best_id THEN 'main'
-                     WHEN confirmed IS NULL AND between_lines THEN 'unverified'
-                     ELSE 'false_fork' END"""
-    given = (
-        salted_join(links, sources, "from_id")
-        .selectExpr("from_id", "to_id", "delta", f"{reason} AS reason")
-        .selectExpr("*", "if(reason IN ('circular', 'false_fork', 'misdirected'), 'removed', 'kept') AS action")
-    )
-    cut_off = expected.df.join(sources.where("n_sound > 0"), "from_id", "left_anti")
-    return given.union(cut_off.selectExpr("from_id", "to_id", "0", "'reconnected'", "'added'"))
+    found = onward.df.where("is_loose AND ftype = next_ftype AND id <> next_id").select("id", "next_id")
+    if onward.metrics["astray"]:
+        passed = FlowPaths(onward).trace(onward.df.where(is_astray).selectExpr("id AS from_id", "ftype", "id"))
+        alike = passed.join(types, ["id", "ftype"], "left_semi").where("id <> from_id")
+        found = found.union(alike.groupBy("from_id").agg(*named(to_id="min_by(id, step)")))
+    return found.toDF(*_PAIR)
 
 
-def _circular_links(net: Network, links: DataFrame, flow_attrs: DataFrame) -> DataFrame:
-    """The links within a loop that bring water no nearer to the loop's way out.
+def _circular_links(links: DataFrame, lines: Saved, flow_attrs: DataFrame) -> Saved:
+    """The links that are cut to open all cycles. Each pass looks only at the groups that were more than a ring."""
+    cut, tangle = links.where("from_id = to_id").select(*_PAIR), save(links.where("from_id <> to_id"))
+    precedence = "struct(NOT leaves, vaa_hydroseq IS NULL, vaa_hydroseq, cumdrainag IS NULL, -cumdrainag, from_id)"
+    while tangle.rows:
+        nodes = save(tangle.df.selectExpr("explode(array(from_id, to_id)) AS id").distinct()).df
+        members = save(UpstreamIndex(nodes, tangle.df).strong_components().where("group_size > 1"))
+        placed = save(
+            links.join(members.side("id AS from_id", "group_id", "group_size"), "from_id")
+            .join(cut, _PAIR, "left_anti")
+            .join(members.side("id AS to_id", "group_id AS target_group"), "to_id", "left")
+            .selectExpr(*_PAIR, "delta", "group_id", "group_size", "target_group IS DISTINCT FROM group_id AS leaves")
+        ).df
+        groups = save(
+            placed.join(lines.side("comid AS from_id", "vaa_hydroseq"), "from_id", "left")
+            .join(flow_attrs.selectExpr("comid AS from_id", "cumdrainag"), "from_id", "left")
+            .groupBy("group_id")
+            .agg(*named(way_out=f"min({precedence}).from_id", is_ring="count_if(NOT leaves) = max(group_size)"))
+        )
+        within = lookup(placed.where("NOT leaves"), groups, "group_id")
+        cut = cut.union(within.where("from_id = way_out").select(*_PAIR))
+        tangle = save(within.where("NOT is_ring AND way_out NOT IN (from_id, to_id)").select(*_PAIR, "delta"))
+    return save(cut)
 
-    The way out is the member that drains the most land, preferring those with a link that leaves.
-    Every other member keeps a path to it, so breaking a loop cuts nothing off.
-    """
-    index = UpstreamIndex(net.features.selectExpr("hydroid AS id"), links)
-    members = save(index.strong_components().where("group_size > 1"))
-    placed = save(
-        index.links.join(members.side("id AS from_id", "group_id"), "from_id")
-        .join(members.side("id AS to_id", "group_id AS target_group"), "to_id", "left")
-        .selectExpr("from_id", "to_id", "group_id", "target_group IS DISTINCT FROM group_id AS leaves")
-    ).df
-    ways_out = (
-        placed.join(flow_attrs.selectExpr("comid AS from_id", "cumdrainag"), "from_id", "left")
-        .groupBy("group_id")
-        .agg(*named(id="max(struct(leaves, cumdrainag, from_id)).from_id"))
-    )
-    within = placed.where("NOT leaves")
-    distances = cheapest_routes(
-        within.selectExpr("from_id AS id", "to_id AS next_id", "1L AS cost"),
-        ways_out.selectExpr("id", "group_id AS goal_id", "0L AS cost"),
-    )
-    return (
-        within.join(distances.side("id AS from_id", "cost AS from_cost"), "from_id")
-        .join(distances.side("id AS to_id", "cost AS to_cost"), "to_id")
-        .where("to_cost >= from_cost")
+
+def _false_branches(links: DataFrame, lines: Saved, tides: DataFrame | None) -> DataFrame:
+    """The links of forks that neither the tide, nor the junctions, nor for want of those routing speaks for."""
+    forks = resolve_divergences(save(first_branches(links))).selectExpr("hydroid AS from_id", "chosen_id")
+    if tides is not None:
+        forks = forks.join(tides.where("is_tidal").selectExpr("comid AS from_id"), "from_id", "left_anti")
+    branches = save(
+        links.join(forks, "from_id")
+        .join(lines.side("comid AS from_id", "vaa_tonode"), "from_id", "left")
+        .join(lines.side("comid AS to_id", "vaa_fromnode"), "to_id", "left")
+        .selectExpr(*_PAIR, "chosen_id", "(vaa_tonode = vaa_fromnode) IS TRUE AS is_confirmed")
     )
+    sources = branches.narrowed(branches.df.groupBy("from_id").agg(*named(has_confirmed="bool_or(is_confirmed)")))
+    return lookup(branches.df, sources, "from_id").where("NOT if(has_confirmed, is_confirmed, to_id = chosen_id)")

@@ -1,15 +1,16 @@
-"""Jobs that relate two places along the river: where their waters meet, and how far each travels."""
+"""Jobs that relate places along the river: where their waters meet, and which gauges are nearest."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riverloom.functions import geometry
-from riverloom.operators import downstream
+from riverloom.operators import downstream, gauges
 from riverloom.operators.flowlines import distinct_flowlines
-from riverloom.operators.spatial import Layer, locate_points
+from riverloom.operators.skew import lookup
+from riverloom.operators.spatial import Layer
 from riverloom.plans import inputs
-from riverloom.runtime import concurrently, save
+from riverloom.runtime import Saved, concurrently, save
 from riverloom.sources.tables import Tables
 
 
@@ -42,11 +43,30 @@ def point_confluence(
         "SELECT stack(2, 'comid_a', double(?), double(?), 'comid_b', double(?), double(?)) AS (side, lat, lon)",
         [lat_a, lon_a, lat_b, lon_b],
     )
-    located = locate_points(points, inputs.catchment_layer(Tables(spark, data_dir)))
+    located = inputs.located(Tables(spark, data_dir), points)
     pair = located.groupBy().pivot("side", ["comid_a", "comid_b"]).min("comid")
     return pair_table_confluences(spark, data_dir, save(pair).df)
 
 
+def nearest_gauges(spark: SparkSession, data_dir: str, requests: DataFrame | str | None = None) -> DataFrame:
+    """Find the nearest gauge below and above each 'locate' point along the river, to borrow its flow record.
+
+    Each comes with the distance in metres and the ratio of the drainage areas, by which its flows scale
+    to the point. A direction without a gauge has nulls, and so has all of a point outside the catchments.
+    """
+    tables = Tables(spark, data_dir).asking("locate", requests)
+
+    def by_segment() -> Saved:
+        sites = save(inputs.located_sites(tables, ["gauge"]).select("hydroid", "comid"))
+        lengths = distinct_flowlines(tables["flowlines"], "lengthkm")
+        nearest = gauges.nearest_gauges(inputs.network(tables), sites.df, lengths)
+        return save(gauges.with_drainage_ratios(save(nearest).df, sites, tables["flow_attrs"]))
+
+    points = tables.requests("locate", "lon", "lat")
+    located, answers = concurrently(spark, lambda: save(inputs.located(tables, points).drop("lon", "lat")), by_segment)
+    return lookup(located.df, answers, "comid", "left")
+
+
 def _neighbouring_sites(tables: Tables, max_degrees: float) -> DataFrame:
     corners = (f"{axis} AS {edge}" for axis, edge in zip(("lon", "lat") * 2, geometry.BOX))
     # Boxes a little over half the distance wide meet for every such pair, whatever the rounding.

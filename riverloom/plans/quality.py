@@ -45,7 +45,7 @@ def audit_stored_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_flow_network(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Drop false forks, break loops and reconnect loose segments, with a reason for every link.
+    """Reconnect loose segments, break loops and drop false forks, and tell what became of every link.
 
     Writes the next ``flow_links``, in which dropped links are marked deleted, and ``link_repairs``.
     Tidal forks are told by ``flowline_tides``, where the folder has that table.

@@ -4,6 +4,7 @@ Each public method without arguments is named after a job and returns the expect
 to the columns whose values are fixed.
 """
 
+import heapq
 import itertools
 import math
 import re
@@ -213,6 +214,35 @@ class BruteForce:
                 new_targets=sorted(set(self.line_graph.down[comid]) - set(self.live.down[comid])),
             )
 
+    def repair_flow_network(self):
+        given = [(source, target) for source in self.features for target in self.net.down[source]]
+        main = Graph((comid, targets[0]) for comid, targets in list(self.line_graph.down.items()) if targets)
+        links = list(given)
+        for node in self.features:
+            if self.ftype(node) is not None and not set(self.net.down[node]) - {node}:
+                links += [(node, n) for n in list(main.path(node))[1:] if self.ftype(n) == self.ftype(node)][:1]
+        actions = dict.fromkeys(links, "added") | dict.fromkeys(given, "kept")
+
+        def precedence(node, graph, group):
+            sequence = getattr(self.lines.get(node), "vaa_hydroseq", None)
+            area = getattr(self.attrs.get(node), "cumdrainag", None)
+            return set(graph.down[node]) <= group, sequence is None, sequence or 0, area is None, -(area or 0), node
+
+        def cut(pairs, action):
+            actions.update(dict.fromkeys(pairs, action))
+            return Graph(pair for pair in links if actions[pair] in ("kept", "added"))
+
+        graph = Graph(links)
+        while groups := {frozenset(loop) for n in self.features if (loop := graph.loop_of(n)) & set(graph.down[n])}:
+            losers = {min(precedence(node, graph, group) for node in group)[-1]: group for group in groups}
+            graph = cut([(n, target) for n in losers for target in graph.down[n] if target in losers[n]], "cut_loop")
+        tidal = {row.comid for row in self.rows["flowline_tides"] if row.is_tidal}
+        for fork in set(graph.forks()) - tidal:
+            kept = set(graph.down[fork]) & set(self.line_graph.down[fork]) or {graph.successor(fork)}
+            actions |= {(fork, target): "cut_fork" for target in graph.down[fork] if target not in kept}
+        listed = (pair for pair in links if pair in given or actions[pair] == "added")
+        return [dict(from_id=source, to_id=target, action=actions[source, target]) for source, target in listed]
+
     # Points.
 
     def locate_points(self):
@@ -261,6 +291,32 @@ class BruteForce:
                 pair = dict(site_a=a, site_b=b, comid_a=comid_a, comid_b=comid_b)
                 yield pair | dict(meet_id=meet, km_a=km_a, km_b=km_b, chosen_id=self.net.winner(comid_a, comid_b))
 
+    def nearest_gauges(self):
+        def metres(comid):
+            return math.floor(max(getattr(self.lines.get(comid), "lengthkm", None) or 0, 0) * 1000 + 0.5)
+
+        def area(comid):
+            return max(getattr(self.attrs.get(comid), "cumdrainag", None) or 0, 0)
+
+        @cache
+        def nearest(start, way):
+            distances, queue = {}, [(0, start)]
+            while queue:
+                distance, node = heapq.heappop(queue)
+                if node not in distances:
+                    distances[node] = distance
+                    for other in getattr(self.net, way)[node]:
+                        heapq.heappush(queue, (distance + metres(other if way == "down" else node), other))
+            reached = [(distances[comid], hydroid, comid) for hydroid, comid in gauges if comid in distances]
+            distance, hydroid, comid = min(reached, default=(None, None, None))
+            ratio = area(start) / area(comid) if area(start) and area(comid) else None
+            return {f"{way}_gauge_id": hydroid, f"{way}_m": distance, f"{way}_ratio": ratio}
+
+        gauges = [(site, comid) for site, _, comid in self._sites() if self.ftype(site) == "gauge" and comid is not None]
+        for row in self.requests("locate"):
+            comid = self.locate(row.lon, row.lat)
+            yield dict(request_id=row.request_id, comid=comid) | nearest(comid, "down") | nearest(comid, "up")
+
     def segment_list_report(self):
         def drainage(comid):
             area = getattr(self.attrs.get(comid), "cumdrainag", None)
@@ -330,6 +386,22 @@ class BruteForce:
             for comid, share in self.zone_shares(row.wkt).items():
                 yield dict(request_id=row.request_id, comid=comid, areasqkm_orig=self.area_of(comid), ratio=share)
 
+    def extract_study_areas(self):
+        readable = ((comid, self.jts.of_type(row.wkt, "LineString")) for comid, row in self.lines.items())
+        lines = Shapes(self.jts, ((comid, line) for comid, line in readable if line and line.isValid()))
+        sites = Shapes(self.jts, ((hydroid, self.jts.point(*spot)) for hydroid, spot, _ in self._sites()))
+        for row in self.requests("zone"):
+            if not (zone := self.jts.usable(row.wkt)):
+                continue
+            parts = [("catchment", c, share, self.area_of(c)) for c, share in self.zone_shares(row.wkt).items()]
+            for comid in lines.near(zone):
+                share = self.jts.shared_length(lines[comid], zone) / lines[comid].getLength()
+                parts += [("flowline", comid, share, self.lines[comid].lengthkm)] * (share > 1e-9)
+            parts += [("site", hydroid, 1.0, None) for hydroid in sites.near(zone) if zone.covers(sites[hydroid])]
+            for layer, item_id, share, published in parts:
+                item = dict(request_id=row.request_id, layer=layer, item_id=item_id)
+                yield item | dict(share=share, amount=total([(share, published)]))
+
     def zone_land_use(self):
         for row in self.requests("zone"):
             cover = self.land_use(self.zone_shares(row.wkt), area_factor(row.area_units))

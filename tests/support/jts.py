@@ -53,6 +53,9 @@ class Jts:
     def shared_area(self, first, second):
         return self._overlay.overlay(first, second, 1).getArea()
 
+    def shared_length(self, line, area):
+        return self._overlay.overlay(line, area, 1).getLength()
+
     def face_areas(self, shapes):
         if not shapes:
             return []

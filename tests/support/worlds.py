@@ -218,6 +218,7 @@ class _OddWorld:
         for table, row in rows.items():
             if rng.random() > 0.04:
                 self._add(table, comid=comid, **row)
+        self._add("flowline_tides", comid=comid, is_tidal=x + y < 7 if comid % 7 else None)
         if rng.random() < 0.08:
             self._add("basin_shapes", comid=comid, wkt=self._polygon())
 
@@ -242,7 +243,7 @@ class _OddWorld:
                     self._add_links(hydroid, [ids[cell] for cell in self._targets(x, y, count)])
         self.sites = [next(self.ids) for _ in range(25)]
         for hydroid in self.sites:
-            self._add("features", hydroid=hydroid, ftype="well", bundle="site")
+            self._add("features", hydroid=hydroid, ftype="gauge" if hydroid % 2 else "well", bundle="site")
             wkt = self._mostly("POINT({} {})".format(*self._spot()), None, "POINT EMPTY")
             self._add("feature_geoms", entity_id=hydroid, entity_type="feature", wkt=wkt)
 

@@ -132,22 +132,26 @@ def test_each_flaw_of_a_link_is_named(spark, tmp_path):
     }
 
 
-def test_repair_gives_each_of_its_reasons(spark, tmp_path):
-    reasons = {
-        # Units without flowlines: a braid, a stray first link into a dead end, and a self link.
-        **{(4, 2): "braid", (4, 3): "braid", (2, 1): "main", (3, 1): "main"},
-        **{(6, 7): "false_fork", (6, 4): "main", (8, 8): "circular"},
-        # Flowlines: a tidal fork, a fork without junction ids, and a link that the junctions contradict.
-        **{(10, 11): "main", (10, 12): "tidal", (20, 21): "main", (20, 22): "unverified"},
-        **{(30, 32): "misdirected", (31, 32): "main"},
+def test_each_stage_of_a_repair_judges_what_the_last_one_left(spark, tmp_path):
+    actions = {
+        # A braid that nothing confirms, a tidal fork, and a fork with two confirmed branches of three.
+        **{(4, 2): "kept", (4, 3): "cut_fork", (2, 1): "kept", (3, 1): "kept", (10, 11): "kept", (10, 12): "kept"},
+        **{(20, 21): "cut_fork", (20, 22): "kept", (20, 23): "kept"},
+        # 42 has the way out of two loops in one group. Of the loop that is left, 40 has the least sequence number.
+        **{(40, 41): "cut_loop", (41, 40): "cut_fork", (41, 42): "kept", (42, 41): "cut_loop", (42, 43): "kept"},
+        **{(40, 44): "kept", (30, 30): "cut_loop", (33, 1): "kept", (32, 32): "cut_loop", (51, 50): "kept"},
     }
-    junctions = rows("comid vaa_fromnode vaa_tonode", (30, 1, 2), (31, 2, 3), (32, 3, 4))
-    data_dir = write_tables(
-        tmp_path,
-        flowlines=[{"comid": comid} for comid in (10, 11, 12, 20, 21, 22)] + junctions,
-        flowline_tides=rows("comid is_tidal", (12, True), (22, False), (7, True)),
-        flow_attrs=rows("comid slope", (22, 0.0)),
-        **network_tables(list(reasons)),
+    junctions = rows(
+        "comid vaa_fromnode vaa_tonode vaa_hydroseq",
+        *[(20, 0, 1, None), (21, 9, None, None), (22, 1, None, None), (23, 1, None, None)],
+        # Below 30 come a flowline that is no feature, a canal, and then the river 33.
+        *[(30, 2, 3, None), (31, 3, 4, None), (32, 4, 5, None), (33, 5, None, None)],
+        *[(40, None, None, 7), (41, None, 6, 8), (42, 6, None, 5)],
+        # The new link from 50 would close a loop, and is the one that is cut.
+        *[(50, 7, 8, 1), (51, 8, None, 2)],
     )
-    found = tuples_of(quality.repair_flow_network(spark, data_dir), "from_id", "to_id", "reason")
-    assert {(source, target): reason for source, target, reason in found} == reasons | {(30, 31): "reconnected"}
+    tides = rows("comid is_tidal", (10, True), (20, False), (3, True), (4, None))
+    world = network_tables(list(actions), ftypes={32: "canal"})
+    data_dir = write_tables(tmp_path, flowlines=junctions, flowline_tides=tides, **world)
+    found = tuples_of(quality.repair_flow_network(spark, data_dir))
+    assert {(source, target): action for source, target, action in found} == actions | {(30, 33): "added"}

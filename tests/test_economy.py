@@ -6,8 +6,8 @@ import pytest
 
 from riverloom.functions import geometry
 from riverloom.operators.spatial import Layer
-from riverloom.plans import feature_store, inputs, lookups, outlines, overlays
-from riverloom.sources.delimited import csv_reader, has_line_breaks
+from riverloom.plans import feature_store, inputs, lookups, outlines, overlays, single
+from riverloom.sources import delimited
 from riverloom.sources.tables import Tables
 from tests.support.rows import tuples_of
 from tests.support.worlds import add_file, box, frame, link, network_tables, request, ring, write_tables
@@ -89,10 +89,30 @@ def test_a_log_keeps_few_folders_however_often_it_is_appended_to(spark, tmp_path
     assert tuples_of(tables["log"]) == [(number,) for number in range(11)] and len(tables.paths("log")) == 3
 
 
-def test_a_large_file_without_line_breaks_in_values_is_read_by_several_tasks(spark, tmp_path):
-    path = tmp_path / "delivery.csv"
-    path.write_text("id,name\n" + f'1,"a ""quoted"", {"long " * 200}name"\n' * 10_000)
-    rows = csv_reader(spark, "id int, name string", has_line_breaks(spark, str(path))).csv(str(path))
-    assert rows.rdd.getNumPartitions() > 1 and rows.count() == 10_000
-    path.write_text('id,name\n1,"two\nlines"\n')
-    assert has_line_breaks(spark, str(path))
+@pytest.mark.parametrize("gap", [" ", "\n\n"])
+def test_a_large_file_is_read_by_several_tasks_whether_or_not_values_hold_line_breaks(spark, tmp_path, monkeypatch, gap):
+    name, path, tasks = f'a "quoted",{gap}{"long " * 200}{gap}name', tmp_path / "delivery.csv", []
+    path.write_text("id,name\n" + "".join(f'{number},"{name.replace('"', '""')}"\n' for number in range(10_000)))
+    save = delimited.save
+    monkeypatch.setattr(delimited, "save", lambda df, **sums: tasks.append(df.rdd.getNumPartitions()) or save(df, **sums))
+    rows = delimited.read_delivery(spark, str(path), ["id int", "name string"])
+    assert tasks[0] > 1 and tuples_of(rows) == [(number, name, None) for number in range(10_000)]
+
+
+def test_changing_one_outline_writes_one_row(spark, tmp_path):
+    stored = {comid: box(0, 0, comid, 1) for comid in range(10, 60)}
+    data_dir = write_tables(
+        tmp_path / "in",
+        basin_shapes=[dict(comid=comid, wkt=wkt) for comid, wkt in stored.items()],
+        catchments=[dict(comid=12, wkt=box(0, 0, 1, 1))],
+    )
+    out_dir = str(tmp_path / "out")
+    assert single.delete_basin_shape(spark, data_dir, 10, out_dir).count() == 49
+    assert single.store_basin_shape(spark, data_dir, 11, box(0, 0, 2, 2), out_dir=out_dir).first().area == 11
+    assert single.store_basin_shape(spark, data_dir, 11, box(0, 0, 2, 2), True, out_dir).first().area == 4
+    assert single.refresh_basin_shape(spark, data_dir, 12, out_dir).first().status == "replaced"
+    tables = Tables(spark, out_dir)
+    assert [spark.read.parquet(path).count() for path in tables.paths("basin_shapes")] == [50, 1, 0, 1, 1]
+    areas = dict(tuples_of(geometry.with_usable_area(tables["basin_shapes"]), "comid", "area"))
+    assert areas == {comid: comid for comid in range(13, 60)} | {11: 4, 12: pytest.approx(1.00004)}
+    assert tuples_of(single.get_basin_shape(spark, out_dir, 10)) == [(10, False, None)]

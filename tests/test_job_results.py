@@ -125,6 +125,16 @@ def test_outline_text_is_a_valid_multipolygon_of_the_reported_area(rows, expecte
         assert row["wkt"] is None or row["wkt"] in stored or (row["wkt"].startswith("MULTIPOLYGON") and row["area"])
 
 
+@of_jobs("basin_outline_rings")
+def test_the_rings_of_a_basin_add_up_to_its_outline(rows, expected, jts):
+    areas = defaultdict(float)
+    for row in rows:
+        assert jts.area(row["wkt"]) == pytest.approx(row["area"], rel=1e-12)
+        areas[row["outlet_id"]] += -row["area"] if row["is_hole"] else row["area"]
+    wanted = {row["outlet_id"]: row["area"] for row in expected.dissolve_catchments() if row["area"]}
+    assert areas == pytest.approx(wanted, rel=1e-6)
+
+
 @of_jobs("delineate_basins")
 def test_stored_outlets_return_their_stored_text(rows, expected):
     assert all(row["wkt"] == expected.store.get(row["outlet_comid"], row["wkt"]) for row in rows)
@@ -262,10 +272,22 @@ def test_repaired_network_has_no_cycle_and_keeps_confirmed_links(rows, expected)
     for row in rows:
         by_action[row["action"]].append((row["from_id"], row["to_id"]))
     given = [(source, target) for source in expected.features for target in expected.net.down[source]]
-    assert sorted(by_action["kept"] + by_action["removed"]) == sorted(given)
-    assert all(expected.line_graph.down[source][0] == target for source, target in by_action["added"])
+    assert sorted(by_action["kept"] + by_action["cut_loop"] + by_action["cut_fork"]) == sorted(given)
     repaired = Graph(by_action["kept"] + by_action["added"])
     assert all(repaired.loop_of(node) == {node} and node not in repaired.down[node] for node in expected.features)
+    assert not any(target in expected.line_graph.down[source] for source, target in by_action["cut_fork"])
+
+
+@of_jobs("extract_study_areas")
+def test_the_parts_of_a_study_area_are_valid_and_lie_within_it(rows, expected, jts):
+    zones = {row.request_id: row.wkt for row in expected.requests("zone")}
+    kinds = {"catchment": "MultiPolygon", "flowline": "MultiLineString", "site": "MultiPoint"}
     for row in rows:
-        if row["action"] == "removed" and row["to_id"] in expected.line_graph.down[row["from_id"]]:
-            assert row["reason"] == "circular"
+        part = jts.read(row["wkt"])
+        assert part.getGeometryType() == kinds[row["layer"]] and part.isValid()
+        assert jts.grown(zones[row["request_id"]]).covers(part)
+
+
+@of_jobs("partition_catchments")
+def test_every_usable_catchment_is_in_one_region(rows, expected):
+    assert sum(row["n_shapes"] for row in rows) == len(expected.polygons)

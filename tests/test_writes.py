@@ -142,9 +142,15 @@ def test_delineation_writes_its_trees_and_leaves_the_store_alone(spark, odd_worl
 
 
 def test_the_repaired_link_table_has_no_cycles(spark, odd_world, out_dir):
-    quality.repair_flow_network(spark, odd_world, out_dir)
+    repairs = tuples_of(quality.repair_flow_network(spark, odd_world, out_dir))
     assert traversal.flow_cycles(spark, out_dir).isEmpty()
 
+    judged = {("feature", 0, source, target): action for source, target, action in repairs}
+    key = ("entity_type", "deleted", "entity_id", "target_id")
+    before, after = (Counter(tuples_of(Tables(spark, folder)["flow_links"], *key)) for folder in (odd_world, out_dir))
+    assert all(after[row] == (action in ("kept", "added")) for row, action in judged.items())
+    assert all(after[row] >= count for row, count in before.items() if row not in judged)
+
 
 def test_a_failed_commit_leaves_every_table_as_it_was(spark, odd_world, out_dir):
     tables = Tables(spark, odd_world, out_dir)
