@@ -69,7 +69,7 @@ class WarcError(ValueError):
 
 
 def read_warc(
-    spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = 1 << 30, split_bytes: int = 64 << 20
+    spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = 1 << 30, split_bytes: int | None = None
 ) -> DataFrame:
     """One row, with the columns of ``RECORD``, per record of the ``*.warc.zst`` files under ``path``.
 
@@ -79,20 +79,20 @@ def read_warc(
     ``payload_bytes`` and ``payload_digest`` are those of the payload that it stands for. An empty
     folder or archive gives no rows.
 
-    Archives of up to ``split_bytes`` are read whole by Spark, from any store. Larger ones, of any size,
-    are cut between frames and shared among tasks, which read them through PyArrow's file systems.
+    Every archive is read in the same way, whatever its size. By default Spark reads it whole, from any store,
+    which holds up to 2 GB. With ``split_bytes``, tasks read runs of frames of about that size instead, in
+    bounded memory and through PyArrow's file systems.
     """
     files = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.zst", recursiveFileLookup="true")
 
     def decoded(sources: DataFrame, records_of: Callable) -> DataFrame:
         return sources.mapInArrow(partial(_decode, records_of, strict, max_record_bytes), from_arrow_schema(RECORD))
 
-    records = decoded(files.where(f"length <= {split_bytes}").select("path", "content"), _archive_records)
-    large = files.where(f"length > {split_bytes}").select("path")
-    if not (count := large.count()):
-        return records
-    splits = save(large.repartition(count).mapInArrow(partial(_cut, split_bytes), from_arrow_schema(_SPLIT)))
-    return records.union(decoded(splits.df.repartition(splits.rows), _split_records))
+    if split_bytes is None:
+        return decoded(files.select("path", "content"), _archive_records)
+    paths = files.select("path").repartition(max(files.count(), 1))
+    splits = save(paths.mapInArrow(partial(_cut, split_bytes), from_arrow_schema(_SPLIT)))
+    return decoded(splits.df.repartition(max(splits.rows, 1)), _split_records)
 
 
 def _cut(split_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -37,7 +37,13 @@ _SAMPLE_BYTES = 1 << 20
 _DICTIONARY_BYTES = 32 << 10
 
 
-def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, captured_at: datetime | None = None) -> int:
+def write_warc(
+    pages: DataFrame,
+    folder: str,
+    min_revisit_bytes: int = 0,
+    captured_at: datetime | None = None,
+    archive_bytes: int = 64 << 20,
+) -> int:
     """Write a record per row of ``page_id, url, html`` into the new ``folder``, and return their number.
 
     Of the pages with equal payloads of at least ``min_revisit_bytes``, that with the largest id is
@@ -45,8 +51,9 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, captur
     is stored whole, and a missing URL is replaced by the page's URN. Rows without an id are left out,
     a repeated row is written again, no rows leave the folder empty, and other columns are ignored.
 
-    Each task writes one archive under a draft name and then renames it, so a task that is run again
-    replaces its own file and nothing is seen twice or in part.
+    A task begins a new archive after ``archive_bytes`` of records, so any of them can be read whole. It writes
+    each under a draft name and then renames it. As it takes its pages in order, a task that is run again
+    replaces its own files, and nothing is seen twice or in part.
     """
     spark = pages.sparkSession
     files, path = file_system(spark, folder)
@@ -64,11 +71,12 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, captur
         .selectExpr("content_key", "response.page_id AS response_id", "response.url AS response_url")
     )
     revisits = save(lookup(keys, save(responses), "content_key").where("page_id < response_id").drop("url").distinct())
-    records = spread(rows).join(revisits.side(), ["page_id", "content_key"], "left").drop("content_key")
+    records = spread(rows).join(revisits.side(), ["page_id", "content_key"], "left")
+    records = records.sortWithinPartitions("page_id", "content_key", "url").drop("content_key")
 
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    written = records.mapInArrow(partial(_write_partition, qualified(spark, folder), date), "records long")
-    return written.agg(F.sum("records")).first()[0] or 0
+    write = partial(_write_partition, qualified(spark, folder), date, archive_bytes)
+    return records.mapInArrow(write, "records long").agg(F.sum("records")).first()[0] or 0
 
 
 def page_id_of(record_id: Column | str) -> Column:
@@ -76,25 +84,32 @@ def page_id_of(record_id: Column | str) -> Column:
     return F.regexp_extract(record_id, f"^<{_PAGE_URN}(-?[0-9]+)>$", 1).try_cast("long")
 
 
-def _write_partition(folder: str, date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_partition(
+    folder: str, date: str, archive_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     chunks = (batch[start:end] for batch in batches for start, end in chunk_bounds(batch["payload"]))
     records = (_record(date, **page) for chunk in chunks for page in chunk.to_pylist())
-    if (first := next(records, None)) is None:
-        return
-    files, path = open_store(folder)
-    draft = f"{path}/.draft-{uuid.uuid4().hex}"
-    with files.open_output_stream(draft, compression=None, buffer_size=_SAMPLE_BYTES) as stream:
-        count = write_archive(chain([first], records), stream)
-    files.move(draft, f"{path}/pages-{TaskContext.get().partitionId():06d}.warc.zst")
-    yield pa.record_batch({"records": [count]})
+    for number, first in enumerate(records):
+        files, path = open_store(folder)
+        draft = f"{path}/.draft-{uuid.uuid4().hex}"
+        with files.open_output_stream(draft, compression=None, buffer_size=_SAMPLE_BYTES) as stream:
+            count = write_archive(_up_to(archive_bytes, chain([first], records)), stream)
+        files.move(draft, f"{path}/pages-{TaskContext.get().partitionId():06d}-{number:04d}.warc.zst")
+        yield pa.record_batch({"records": [count]})
+
+
+def _up_to(size: int, records: Iterator[bytes]) -> Iterator[bytes]:
+    """Take records until they reach ``size`` bytes."""
+    for record in records:
+        yield record
+        if (size := size - len(record)) <= 0:
+            return
 
 
 def write_archive(records: Iterator[bytes], stream: BinaryIO) -> int:
     """Write a dictionary frame and then a frame per record, and count the records."""
-    sample, size = [], 0
-    while size < _SAMPLE_BYTES and (record := next(records, None)) is not None:
-        sample.append(record)
-        size += len(record)
+    sample = list(_up_to(_SAMPLE_BYTES, records))
+    size = sum(map(len, sample))
     try:
         dictionary = zstandard.train_dictionary(min(_DICTIONARY_BYTES, size // 8), sample, k=256, d=8, f=18)
     except zstandard.ZstdError:

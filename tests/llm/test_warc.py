@@ -14,7 +14,7 @@ from riverloom.llm import jobs
 from riverloom.llm.warc_reader import decode_archive, read_warc
 from riverloom.llm.warc_splits import find_splits
 from riverloom.llm.warc_writer import page_id_of, write_archive, write_warc
-from tests.llm.support import invented_words, sample_rows, with_clashing_columns
+from tests.llm.support import invented_words, plan_of, sample_rows, with_clashing_columns
 
 
 def digest(payload):
@@ -104,7 +104,7 @@ def test_a_large_archive_is_shared_among_tasks_with_the_same_result(spark, tmp_p
         del archive[-3:]
     (tmp_path / "two in one 100%.warc.zst").write_bytes(archive)
     (tmp_path / "small.warc.zst").write_bytes(archive_of([b"small"]))
-    whole, split = (read_warc(spark, str(tmp_path), not damaged, split_bytes=size) for size in (1 << 30, 10_000))
+    whole, split = (read_warc(spark, str(tmp_path), not damaged, split_bytes=size) for size in (None, 10_000))
     rows = split.orderBy("path", "offset").collect()
     assert rows == whole.orderBy("path", "offset").collect()
     assert any(row.problem for row in rows) if damaged else [row.payload for row in rows] == [b"small", *payloads]
@@ -143,6 +143,17 @@ def test_a_task_that_runs_again_replaces_its_own_archive(spark, tmp_path, monkey
     assert read_warc(spark, str(tmp_path / "twice")).count() == 20
 
 
+def test_archives_stay_small_and_all_are_read_by_the_way_that_was_asked_for(spark, tmp_path):
+    rows = [(number, None, " ".join(invented_words(400, number))) for number in range(60)]
+    assert write_warc(pages(spark, rows).coalesce(1), str(tmp_path / "rolled"), archive_bytes=20_000) == 60
+    sizes = [path.stat().st_size for path in (tmp_path / "rolled").iterdir()]
+    assert len(sizes) > 7 and max(sizes) < 20_000
+    for split_bytes in (None, min(sizes) + 1):
+        records = read_warc(spark, str(tmp_path / "rolled"), split_bytes=split_bytes)
+        assert sorted(records.select(page_id_of("record_id"), "payload").collect()) == [(n, t.encode()) for n, _, t in rows]
+        assert "Union" not in plan_of(records) and ("binaryFile" in plan_of(records)) == (split_bytes is None)
+
+
 def test_no_pages(spark, tmp_path):
     assert write_warc(pages(spark, []), str(tmp_path / "none")) == 0
     assert read_warc(spark, str(tmp_path / "none")).count() == 0
