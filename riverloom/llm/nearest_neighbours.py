@@ -8,6 +8,7 @@ whole vectors, until one nearer than the k-th best would have turned up with the
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -161,16 +162,21 @@ def search_shard(block: pa.Table, shard: pa.Table, k: int, projections: int, str
     scores, rows = np.full((len(probes), k), -np.inf), np.zeros((len(probes), k), np.intp)
     unseen = np.full(len(probes), len(points.ids))
     inner, outer, enough = (np.full(len(probes), start) for start in (-np.inf, projections / 64, np.inf))
-    while len(searching := np.flatnonzero((inner < enough) & (unseen > 0))):
-        for asking in _steps(searching, _PROBES_PER_DESCENT):
-            for met, leaf, in_ring in tree.ring(probes, inner, outer, asking):
-                unseen[met] -= in_ring.sum(axis=1)
-                query, point = _contenders(queries, met, points, leaf, in_ring, scores[met, -1])
+    for asking in _steps(np.arange(len(probes)), _PROBES_PER_DESCENT):
+        # A leaf is verified whole when a query's ring first meets it, and so no pair is multiplied twice.
+        is_verified = defaultdict(lambda: np.zeros(_PROBES_PER_DESCENT, bool))
+        while len(asking := asking[(inner[asking] < enough[asking]) & (unseen[asking] > 0)]):
+            for met, leaf, _ in tree.ring(probes, inner, outer, asking):
+                if not len(met := met[~is_verified[leaf[0]][met % _PROBES_PER_DESCENT]]):
+                    continue
+                is_verified[leaf[0]][met % _PROBES_PER_DESCENT] = True
+                unseen[met] -= len(leaf)
+                query, point = _contenders(queries, met, points, leaf, scores[met, -1])
                 if len(query):
                     changed = _merge(scores, rows, query, point, _cosines(queries, query, points, point))
                     enough[changed] = stretch * (2 - 2 * scores[changed, -1]) + _NOISE
                     outer[changed] = np.minimum(outer[changed], enough[changed])
-        inner, outer = outer, np.minimum(2 * outer, enough)
+            inner[asking], outer[asking] = outer[asking], np.minimum(2 * outer[asking], enough[asking])
 
     query, place = np.nonzero(np.isfinite(scores))
     return pa.table([queries.ids[query], points.ids[rows[query, place]], scores[query, place]], schema=_NEIGHBOURS)
@@ -181,11 +187,11 @@ def _steps(values: np.ndarray, size: int) -> list[np.ndarray]:
 
 
 def _contenders(
-    queries: _Vectors, met: np.ndarray, points: _Vectors, leaf: np.ndarray, in_ring: np.ndarray, to_beat: np.ndarray
+    queries: _Vectors, met: np.ndarray, points: _Vectors, leaf: np.ndarray, to_beat: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Verify the pairs ``in_ring`` on their whole vectors, and give those that reach their query's k-th best."""
+    """Verify a leaf on the whole vectors, and give the pairs that reach their query's k-th best."""
     products = queries.values[met] @ (points.values[leaf] / points.norms[leaf, None]).T
-    probe, point = np.nonzero(in_ring & (products >= ((to_beat - _NOISE) * queries.norms[met])[:, None]))
+    probe, point = np.nonzero(products >= ((to_beat - _NOISE) * queries.norms[met])[:, None])
     query, point = met[probe], leaf[point]
     others = queries.ids[query] != points.ids[point]
     return query[others], point[others]

@@ -48,6 +48,20 @@ def test_the_stopping_test_spares_most_of_clustered_data(monkeypatch):
     assert len(verified) < 0.02 * 100 * 5000
 
 
+def test_no_pair_is_verified_twice_even_without_clusters(monkeypatch):
+    vectors, times = np.random.default_rng(4).normal(size=(3000, 32)), np.zeros((1500, 3000), int)
+    table, contenders = pa.table({"vec_id": range(3000), "vector": list(vectors)}), nearest_neighbours._contenders
+
+    def counting(queries, met, points, leaf, to_beat):
+        times[np.ix_(met, leaf)] += 1
+        return contenders(queries, met, points, leaf, to_beat)
+
+    monkeypatch.setattr(nearest_neighbours, "_contenders", counting)
+    found = nearest_neighbours.search_shard(table[:1500], table, 5, 16, chi_square_quantile(0.95, 16), 0).to_pylist()
+    nearest = np.argsort(-vectors[:1500] @ (vectors.T / np.linalg.norm(vectors, axis=1)))[:, 1:6]
+    assert times.max() == 1 and np.mean([row["vec_id"] in nearest[row["query_id"]] for row in found]) >= 0.95
+
+
 def test_long_vectors_are_verified_in_little_memory():
     vectors = np.random.default_rng(3).normal(size=(1500, 768))
     table = pa.table({"vec_id": range(1500), "vector": list(vectors)})
