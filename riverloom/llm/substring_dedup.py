@@ -47,7 +47,7 @@ def remove_repeated_substrings(
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
     passages = save(spread(texts).mapInArrow(partial(_cut_passages, window_words), _PASSAGES)).df
     shared = save(lookup(passages, save(_shared_anchors(passages)), "anchor"))
-    candidates = _with_crowds_split(shared, texts, window_words, anchor_passages)
+    candidates, words = _with_crowds_split(shared, texts, window_words, anchor_passages)
 
     # Equal passages are indexed once, so that a large group of copies does not fill a shard.
     distinct = (
@@ -55,7 +55,6 @@ def remove_repeated_substrings(
         .agg(*named(first="min(struct(doc_id, start, length))", last_doc_id="max(doc_id)"))
         .select("anchor", "digest", "first.*", "last_doc_id")
     )
-    words = shared.df.select("anchor", "digest", "length").distinct().agg(F.sum("length")).first()[0] or 0
     shards = max(-(-words // shard_words), docs.sparkSession.sparkContext.defaultParallelism)
     matches = (
         _with_words(distinct, texts)
@@ -125,15 +124,21 @@ def _shared_anchors(passages: DataFrame) -> DataFrame:
     return passages.groupBy("anchor").agg(*named(shared="min(doc_id) < max(doc_id)")).where("shared").select("anchor")
 
 
-def _with_crowds_split(shared: Saved, texts: DataFrame, window: int, limit: int) -> DataFrame:
+def _with_crowds_split(shared: Saved, texts: DataFrame, window: int, limit: int) -> tuple[DataFrame, int]:
     """Cut the passages of an anchor that has too many different ones into windows, each its own anchor.
 
     A sentence that a third of the corpus quotes is such an anchor. Its windows then spread evenly.
+    Also returns the most words that the distinct passages, with those windows, can give the indexes.
     """
-    variants = shared.df.select("anchor", "digest").distinct().groupBy("anchor").count()
-    crowded = save(variants.where(f"count > {limit}").selectExpr("anchor", "true AS crowded"))
-    if not crowded.rows:
-        return shared.df
+    variants = shared.df.select("anchor", "digest", "length").distinct().groupBy("anchor")
+    most_words = f"if(count(1) > {limit}, {window} * sum(length - {window} + 1), sum(length))"
+    sizes = variants.agg(*named(crowded=f"count(1) > {limit}", words=most_words))
+    # All the anchors that are not crowded are summed up in one row.
+    sizes = sizes.groupBy("crowded", *named(anchor="if(crowded, anchor, NULL)")).agg(*named(words="sum(words)"))
+    sizes = save(sizes, crowded="count_if(crowded)", words="coalesce(sum(words), 0)")
+    if not sizes.metrics["crowded"]:
+        return shared.df, sizes.metrics["words"]
+    crowded = sizes.narrowed(sizes.df.where("crowded").select("anchor", "crowded"))
     tagged = lookup(shared.df, crowded, "anchor", "left")
     windows = (
         _with_words(tagged.where("crowded").select("doc_id", "start", "length"), texts)
@@ -143,7 +148,7 @@ def _with_crowds_split(shared: Saved, texts: DataFrame, window: int, limit: int)
         .select("doc_id", "start", *named(length=str(window), anchor="xxhash64(words)", digest="xxhash64(1, words)"))
     )
     windows = windows.join(_shared_anchors(windows), "anchor")
-    return tagged.where("crowded IS NULL").drop("crowded").unionByName(windows)
+    return tagged.where("crowded IS NULL").drop("crowded").unionByName(windows), sizes.metrics["words"]
 
 
 def _with_words(passages: DataFrame, texts: DataFrame) -> DataFrame:
