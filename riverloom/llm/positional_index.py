@@ -3,6 +3,10 @@
 The index is partitioned by document, as in a search engine: each file is a segment that holds the
 postings of some documents, term by term. Building it takes no shuffle, and the list of a very
 frequent term is spread over all segments.
+
+As in a next-word index (Williams, Zobel and Bahle, 2004), a posting also has a few bits of the words after
+it. The list of a phrase's rarest term is thereby cut down before any other is touched, also where all
+terms are common, as digits are.
 """
 
 from __future__ import annotations
@@ -27,13 +31,16 @@ TERMS_SQL = f"transform({_WORDS}, word -> {_TERM})"
 # Tables measured at no more than this are broadcast, since the other way is to shuffle the postings.
 BROADCAST_BYTES = 16 << 20
 
-# So many of a phrase's rarest terms are intersected before the longer lists are touched.
+# In a proximity search, so many of a phrase's rarest terms are intersected before the longer lists are touched.
 _LEADING_TERMS = 2
 
+# A posting's context has four bits for each of so many following words.
+_CONTEXT_WORDS = 4
+
 
 @dataclass(frozen=True)
 class PositionalIndex:
-    """``postings`` has a row ``doc_id, position, term`` per word, and an empty term after each document's last."""
+    """``postings`` has ``doc_id, position, term, context`` per word, and an empty term after each document's last."""
 
     postings: DataFrame
 
@@ -46,8 +53,10 @@ class PositionalIndex:
         """
         path = path or scratch_path(docs.sparkSession, "postings")
         texts = spread(docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "text"))
-        words = texts.selectExpr("doc_id", f"posexplode(array_append({_WORDS}, '')) AS (position, word)")
-        postings = words.selectExpr("doc_id", "position", f"{_TERM} AS term")
+        words = texts.selectExpr("doc_id", f"array_append({_WORDS}, '') AS words")
+        postings = words.selectExpr("*", "posexplode_outer(words) AS (position, word)").selectExpr(
+            "doc_id", "position", f"{_TERM} AS term", f"{_context('words', 'position')} AS context"
+        )
         # Sorting by a hash brings each term's list together in half the time that comparing strings takes.
         postings.sortWithinPartitions(F.xxhash64("term")).write.parquet(path)
         return cls.open(docs.sparkSession, path)
@@ -55,7 +64,7 @@ class PositionalIndex:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> PositionalIndex:
         """Use an index that was built earlier."""
-        return cls(spark.read.schema("doc_id long, position int, term string").parquet(path))
+        return cls(spark.read.schema("doc_id long, position int, term string, context int").parquet(path))
 
     def lengths(self) -> DataFrame:
         """``doc_id, n_words`` for every indexed document, once."""
@@ -71,7 +80,7 @@ class PositionalIndex:
         if slop < 0:
             raise ValueError("slop must not be negative")
         slots = self._rarest_first(phrases)
-        candidates = _measured(self._intersect_leading(slots, slop))
+        candidates = _measured(self._intersect_leading(slots, slop) if slop else self._probe_leading(slots))
         expected = (
             lookup(candidates.df, slots, "phrase_id")
             .selectExpr("*", f"explode({_shifts(slop)}) AS shift")
@@ -90,8 +99,9 @@ class PositionalIndex:
         )
 
     def _rarest_first(self, phrases: DataFrame) -> Saved:
-        """``phrase_id, length, offset, term, rarity`` for the phrases all of whose terms are indexed."""
-        slots = phrases.selectExpr("phrase_id", "size(terms) AS length", "posexplode(terms) AS (offset, term)")
+        """``phrase_id, length, offset, term, wanted, rarity`` for the phrases all of whose terms are indexed."""
+        slots = phrases.selectExpr("phrase_id", "terms", "size(terms) AS length", "posexplode(terms) AS (offset, term)")
+        slots = slots.selectExpr("* EXCEPT (terms)", f"{_context('terms', 'offset')} AS wanted")
         terms = _measured(slots.where("term <> ''").select("term").distinct())
         counted = self.postings.join(terms.side(), "term", "left_semi") if terms.is_small() else self.postings
         counts = counted.groupBy("term").agg(*named(frequency="count(1)"))
@@ -101,9 +111,24 @@ class PositionalIndex:
             lookup(slots, frequencies, "term", "left")
             .selectExpr("*", f"row_number() {order} AS rarity", f"first(frequency) {order} AS least")
             .where("least IS NOT NULL")
-            .select("phrase_id", "length", "offset", "term", "rarity")
+            .select("phrase_id", "length", "offset", "term", "wanted", "rarity")
         )
 
+    def _probe_leading(self, slots: Saved) -> DataFrame:
+        """``doc_id, phrase_id, start`` for the postings of a phrase's leading term that have its context.
+
+        That term is the rarest of those after which the phrase has the most context to compare.
+        """
+        known = f"least(length - 1 - offset, {_CONTEXT_WORDS})"
+        lead = f"min_by(struct(offset, term, wanted, shiftleft(1, 4 * {known}) - 1 AS mask), struct(-{known}, rarity))"
+        leads = slots.df.groupBy("phrase_id").agg(*named(lead=lead)).select("phrase_id", "lead.*")
+        leads = save(leads, masks="collect_set(mask)").allowing(BROADCAST_BYTES)
+        listed = self.postings.join(leads.side("term"), "term", "left_semi") if leads.is_small("term") else self.postings
+        masked = listed.withColumn("mask", F.explode(F.lit(leads.metrics["masks"] or [0])))
+        keyed = masked.selectExpr("doc_id", "position", "term", "mask", "context & mask AS wanted")
+        found = lookup(keyed, leads, ["term", "mask", "wanted"])
+        return found.selectExpr("doc_id", "phrase_id", "position - offset AS start")
+
     def _intersect_leading(self, slots: Saved, slop: int) -> DataFrame:
         """``doc_id, phrase_id, start`` wherever the rarest lists, moved back by their offsets, agree."""
         leading = slots.narrowed(slots.df.where(f"rarity <= {_LEADING_TERMS}"))
@@ -130,5 +155,12 @@ def _measured(df: DataFrame) -> Saved:
     return save(df).allowing(BROADCAST_BYTES)
 
 
+def _context(words: str, place: str) -> str:
+    """SQL for the context at a place. It takes the low bits of first characters, which case does not change."""
+    following = (f"get({words}, {place} + {step + 1})" for step in range(_CONTEXT_WORDS))
+    marks = (f"coalesce((ascii({word}) + 5 * octet_length({word})) & 15, 0)" for word in following)
+    return " | ".join(f"shiftleft({mark}, {4 * step})" for step, mark in enumerate(marks))
+
+
 def _shifts(slop: int) -> str:
     return f"if(rarity = 1, array(0), sequence({-slop}, {slop}))"

@@ -1,10 +1,21 @@
+import hashlib
 import random
 
 import pytest
 
-from riverloom.llm import decontamination, jobs, jobs_sql
+from riverloom.llm import decontamination, jobs, jobs_sql, positional_index
 from riverloom.llm.positional_index import PositionalIndex
-from tests.llm.support import documents, invented_words, plain_hits, rows_by, sql_rows, terms_of, with_clashing_columns
+from tests.llm.support import (
+    documents,
+    invented_words,
+    plain_hits,
+    rows_by,
+    sample_rows,
+    sql_rows,
+    terms_of,
+    with_clashing_columns,
+)
+from tests.support.metrics import most_rows
 
 ITEM = invented_words(20, 1)
 
@@ -63,6 +74,17 @@ def test_phrase_and_proximity_search_equal_brute_force(spark, without_broadcasts
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_phrases_of_common_terms_take_rows_in_proportion_to_postings_and_matches(spark, monkeypatch):
+    generator, save, rows = random.Random(7), positional_index.save, []
+    texts = [generator.choices("0123456789", k=1000) for _ in range(50)]
+    phrases = [generator.choices("0123456789", k=13) for _ in range(950)] + [text[40:53] for text in texts]
+    index = PositionalIndex.build(documents(spark, map(" ".join, texts)))
+    monkeypatch.setattr(positional_index, "save", lambda df, **sums: rows.append(most_rows(df)) or save(df, **sums))
+    found = index.search(spark.createDataFrame(enumerate(phrases), "phrase_id long, terms array<string>"))
+    assert max(most_rows(found), *rows) < 2 * 50_000
+    assert sorted(map(tuple, found.collect())) == [(950 + doc_id, doc_id, 40, 52, True) for doc_id in range(50)]
+
+
 def test_repeated_rows_missing_ids_and_empty_tables(spark):
     item = benchmark(spark, [(1, "b c")])
     docs = documents(spark, [(1, "a b c"), (1, "a b c"), (None, "x"), (2, "c b"), (3, None)], extra=True)
@@ -79,3 +101,6 @@ def test_the_report_equals_its_sql_without_python(spark, sample, assert_native):
     rows = sorted(map(tuple, report.collect()))
     assert rows == sql_rows(jobs_sql.CONTAMINATION, sample, "documents", "benchmark")
     assert any(row[-1] for row in rows)
+    items = [(item["item_id"], item["text"]) for item in sample_rows(sample, "benchmark")]
+    listed = {doc["doc_id"]: sorted(map(str, plain_hits(doc["text"], items)[1])) for doc in sample_rows(sample, "documents")}
+    assert all(row[4] == hashlib.sha256(",".join(listed[row[0]]).encode()).hexdigest() for row in rows)
