@@ -136,10 +136,11 @@ def search_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Stage: drop the documents without letters or without a leading language.
+    """Stage: drop the documents without a leading language that is known, such as junk.
 
     Null and empty texts go, as does a tie between languages. All other rows stay as they are, whatever
     their length or columns, repeated ones too. Without any labelled text, nothing is known and all go.
+    No rows give none.
     """
     return language_id.keep_identified(docs, _learn_languages(docs))
 
@@ -148,7 +149,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
     """Stage: delete repeated runs of lines, and the documents that this leaves blank.
 
     ``n_chars`` follows the new text, and all other columns pass through. Null and empty texts stay,
-    repeated rows are treated alike, rows without an id go, and no rows give none.
+    repeated rows are treated alike, rows without an id go, and no rows give none. A text of any length is
+    read whole.
     """
     cleaned = line_dedup.remove_repeated_runs(docs, drop_emptied=True)
     changed = {"text": cleaned["text"]}
@@ -162,7 +164,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
     """Stage: keep the first document of each SimHash group.
 
     Null and blank texts are one group. A repeated row stays once, rows without an id go, all columns
-    pass through, and no rows give none.
+    pass through, and no rows give none. A text of any length is read whole.
     """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
@@ -171,7 +173,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Stage: drop the documents that the benchmark in ``data_dir`` contaminates.
 
     Null and empty texts are clean. Repeated rows share their fate, rows without an id go, all columns
-    pass through, and no rows give none.
+    pass through, and no rows give none. A text of any length is read whole.
     """
     return decontamination.drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
@@ -180,7 +182,7 @@ def pack_documents(spark: SparkSession, docs: DataFrame, data_dir: str, tokenize
     """Stage: lay the documents out in sequences. Each piece carries a checksum in place of its ids.
 
     Every row is packed, a null or empty text as the end-of-document id alone. Other columns are
-    ignored, and no rows give none.
+    ignored, and no rows give none. A text of any length is packed whole, in pieces.
     """
     pieces = token_pieces(docs, tokenizer_file(TOKENIZER, tokenizer_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return packing.pack(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"), SEQUENCE_TOKENS)

@@ -2,7 +2,7 @@
 
 The script of a word narrows the languages that it can belong to. Character n-gram counts score it
 for each of those, and the Viterbi algorithm, paying a penalty for every switch, cuts the text into
-spans of one language each.
+spans of one language each. A likelihood ratio against random letters tells known languages from others.
 """
 
 from __future__ import annotations
@@ -61,19 +61,26 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 # Weight of the uniform distribution that is mixed in, so that an unseen n-gram is not impossible.
 _SMOOTHING = 0.01
 
+# Letters and pairs of them are common to all languages of a script, so only longer n-grams count as evidence.
+_TELLING_ORDER = 3
+
+# The model is collected and sent to every task, which bounds the labels that it can take.
+MAX_LANGUAGES = 256
+
 # Bytes of text times languages that are scored at once.
 _CHUNK_BUDGET = 8 << 20
 
 _SPAN_FIELDS = ["start", "end", "lang"]
-DETECTION = "struct<lang: string, score: double, spans: array<struct<start: long, end: long, lang: string>>>"
+DETECTION = "lang string, score double, spans array<struct<start: long, end: long, lang: string>>, evidence double"
 
 
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """Hashed n-gram log-probabilities and candidate scripts. Its size is half a megabyte per language."""
+    """Hashed n-gram log-probabilities, their log-ratios to chance, and candidate scripts: a megabyte per language."""
 
     languages: list[str]
     log_probabilities: np.ndarray
+    log_ratios: np.ndarray
     candidates: np.ndarray
 
     def label(self, texts: pa.Array, switch_penalty: float) -> pa.StructArray:
@@ -88,7 +95,8 @@ class LanguageModel:
         owners = words.text_of(lettered[starts])
 
         letters = spelling.letters[ids]
-        plausible = self.candidates[np.repeat(states, ends - starts), spelling.scripts[ids]]
+        labels = np.repeat(states, ends - starts)
+        plausible = self.candidates[labels, spelling.scripts[ids]]
         shares = np.zeros((len(texts), len(self.languages) + 1))
         np.add.at(shares, (owners, states), np.add.reduceat(letters * plausible, starts))
         totals = np.bincount(owners, np.add.reduceat(letters, starts), len(texts))
@@ -101,12 +109,22 @@ class LanguageModel:
             pa.StructArray.from_arrays([*map(pa.array, places), names.take(states)], _SPAN_FIELDS),
         )
         scores = pa.array(shares.max(axis=1) / np.maximum(totals, 1))
-        return pa.StructArray.from_arrays([names.take(best), scores, spans], ["lang", "score", "spans"])
+        ratios = np.bincount(owners, np.add.reduceat(self._word_ratios(spelling, labels, ids), starts), len(texts))
+        fields = {"lang": names.take(best), "score": scores, "spans": spans, "evidence": ratios / np.maximum(totals, 1)}
+        return pa.record_batch(fields).to_struct_array()
 
     @cached_property
     def _script_table(self) -> np.ndarray:
         return script_table()
 
+    def _word_ratios(self, spelling: _Spelling, labels: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """The log-likelihood ratio of each word under the language that it is labelled with."""
+        ratios = np.zeros((len(self.languages), len(spelling.letters)), np.float32)
+        for language in np.flatnonzero(np.bincount(labels)):
+            for grams, owners in spelling.grams[_TELLING_ORDER - 1 :]:
+                ratios[language] += np.bincount(owners, self.log_ratios[language].take(grams), ratios.shape[1])
+        return ratios[labels, ids]
+
     def _word_scores(self, spelling: _Spelling) -> np.ndarray:
         """Log-likelihoods by language and word. A script that no language uses leaves all of them open."""
         allowed = (self.candidates | ~self.candidates.any(axis=0))[:, spelling.scripts]
@@ -223,8 +241,11 @@ def viterbi_spans(
 def fit(labelled: DataFrame) -> LanguageModel:
     """Count the n-grams of every ``text, lang``. Rows without a label or without letters teach nothing.
 
-    What is collected is one count per language and hash bucket, however large the corpus is.
+    What is collected is one count per language and hash bucket, however large the corpus is. More than
+    ``MAX_LANGUAGES`` different labels are refused.
     """
+    if len(labelled.select("lang").dropna().distinct().take(MAX_LANGUAGES + 1)) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
     examples = spread(labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("text", "lang"))
     counted = (
         examples.mapInArrow(_count_features, "lang string, feature int, count long")
@@ -239,16 +260,21 @@ def fit(labelled: DataFrame) -> LanguageModel:
     grams, scripts = (part / part.sum(axis=1, keepdims=True) for part in np.hsplit(counts, [_GRAM_BUCKETS]))
     candidates = scripts >= _MIN_SCRIPT_SHARE
     log_probabilities = np.log((1 - _SMOOTHING) * grams + _SMOOTHING / _GRAM_BUCKETS).astype(np.float32)
-    return LanguageModel(languages, log_probabilities, candidates)
+    # The fewer words a language's n-grams were learnt from, the less an unseen one speaks against it.
+    kinds = np.count_nonzero(grams, axis=1, keepdims=True)
+    novelty = np.maximum(kinds / (kinds + counts[:, _GRAM_BUCKETS:].sum(axis=1, keepdims=True)), _SMOOTHING)
+    log_ratios = np.log((1 - novelty) * grams * _GRAM_BUCKETS + novelty).astype(np.float32)
+    return LanguageModel(languages, log_probabilities, log_ratios, candidates)
 
 
 def detect(spark: SparkSession, model: LanguageModel, text: Column | str, switch_penalty: float = 12.0) -> Column:
-    """A struct ``lang, score, spans`` for each whole text. It is a column, so no name can clash.
+    """A struct ``lang, score, spans, evidence`` for each whole text. It is a column, so no name can clash.
 
     ``spans`` give the language of each stretch, in code points. ``lang`` is the one with the most
     letters, the first in alphabetical order on a tie. ``score`` is the share of all letters that
-    stand in its spans and in one of its scripts. A text that is null or has no letter is ``und``
-    with score 0, and so is every text if the model has learned no language.
+    stand in its spans and in one of its scripts. ``evidence`` is the log-likelihood ratio, per letter, of
+    the spans' languages against random letters; it is negative for junk and for unknown languages. A text
+    that is null or has no letter is ``und`` with zeros, and so is every text if the model has learned no language.
     """
     shared = share(spark, model)
     chunk_bytes = _CHUNK_BUDGET // max(len(model.languages), 4)
@@ -262,7 +288,7 @@ def detect(spark: SparkSession, model: LanguageModel, text: Column | str, switch
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id, lang, score, spans`` for every row, as :func:`detect` defines them.
+    """``doc_id, lang, score, spans, evidence`` for every row, as :func:`detect` defines them.
 
     A text of any length is read whole. Repeated rows and rows without an id are each returned, no
     rows give none, and other columns are ignored.
@@ -271,7 +297,13 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return texts.select("doc_id", detect(docs.sparkSession, model, "text").alias("found")).select("doc_id", "found.*")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
-    """The rows in which one known language holds at least ``min_score`` of the letters, with all their columns."""
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.65, min_evidence: float = -0.5
+) -> DataFrame:
+    """The rows, with all their columns, in which one known language holds ``min_score`` of the letters.
+
+    Rows below ``min_evidence``, which are clearly more like random letters than like known languages, go too.
+    """
     found = detect(docs.sparkSession, model, "text")
-    return spread(docs).where((found["lang"] != UNDETERMINED) & (found["score"] >= min_score))
+    is_known = (found["lang"] != UNDETERMINED) & (found["evidence"] >= min_evidence)
+    return spread(docs).where(is_known & (found["score"] >= min_score))

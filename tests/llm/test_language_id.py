@@ -1,3 +1,8 @@
+import base64
+import math
+import random
+import re
+from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
@@ -65,9 +70,43 @@ def test_odd_texts(spark, model):
     assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 5, 6, 6]
 
 
+def test_word_scores_equal_plain_counts_within_the_languages_of_their_script(model):
+    def grams(text):
+        for word in re.findall(r"[^\W\d_]+", text.lower()):
+            pieces = (f" {word} "[at : at + size] for size in range(1, 5) for at in range(len(word) + 3 - size))
+            yield from filter(str.strip, pieces)
+
+    words = {"Water": "de en", "fluss,": "de en", "kalter": "de en", "долина": "ru", "つめたい": "ja", "ποτάμι": "de en ja ru"}
+    scores = model._word_scores(language_id._Spelling([word.encode() for word in words], language_id.script_table()))
+    for row, language in enumerate(model.languages):
+        counts = Counter(grams(LESSONS[language]))
+        for column, (word, candidates) in enumerate(words.items()):
+            plain = sum(math.log(0.99 * counts[gram] / counts.total() + 0.01 / 2**17) for gram in grams(word)) / 4
+            assert scores[row, column] == pytest.approx(plain if language in candidates else -math.inf, rel=1e-5)
+
+
+def test_the_stage_drops_unknown_languages_junk_and_ties(spark, model, sample_root):
+    halves = documents(spark, ["water valley долину через"])
+    assert language_id.identify(halves, model).first()[1:3] == ("en", 0.5)
+    assert language_id.keep_identified(halves, model).isEmpty()
+
+    folder = str(sample_root / "sf0.01")
+    strangers = ["rzeka płynie przez dolinę, a woda jest zimna, kiedy topnieje śnieg", "xqzj kkwv zzxq pqjx"]
+    strangers.append(base64.b64encode(random.Random(1).randbytes(300)).decode())
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = docs.unionByName(documents(spark, list(enumerate(strangers, -3))), allowMissingColumns=True)
+    kept = [row.doc_id for row in jobs.keep_known_languages(spark, docs, folder).collect()]
+    assert min(kept) >= 0 and len(kept) >= 0.97 * docs.count()
+
+
+def test_a_column_of_free_text_is_refused_as_labels(spark):
+    with pytest.raises(ValueError, match="different values"):
+        language_id.fit(spark.range(1000).selectExpr("string(id) AS lang", "'water' AS text"))
+
+
 def test_empty_tables(spark, model):
     assert language_id.identify(documents(spark, []), model).count() == 0
-    assert language_id.identify(documents(spark, ["water"]), learn(spark, [])).first()[1:] == ("und", 0, [])
+    assert language_id.identify(documents(spark, ["water"]), learn(spark, [])).first()[1:] == ("und", 0, [], 0)
 
 
 def test_held_out_documents_are_identified_without_their_labels(spark, sample_root, tmp_path):
