@@ -39,9 +39,9 @@ def expand_prefix_targets(turns: DataFrame, keep_unanswered: bool = False, block
     reply also gives a last example with nothing trainable, so that every turn is in the output.
 
     Turns are ordered by ``turn`` with nulls last, then by role and text. A null role or text is
-    empty, a repeated row is a turn of its own, rows without a ``conv_id`` are left out, and other
-    columns are ignored. A conversation must fit in a row, as its last example does. One with more
-    than ``block_examples`` examples is expanded ``in_blocks``, by many tasks.
+    empty, a repeated row is a turn of its own, rows without a ``conv_id`` are left out, no rows give
+    none, and other columns are ignored. Texts may have any length, but a conversation must fit in a row,
+    as its last example does. One with more than ``block_examples`` examples is expanded ``in_blocks``, by many tasks.
     """
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     entry = F.struct(F.isnull("turn"), "turn", role.alias("role"), text.alias("text"))

@@ -1,6 +1,8 @@
 """All conversations here are made up for the tests."""
 
 import random
+import re
+from itertools import groupby
 
 from pyspark.sql import functions as F
 
@@ -61,3 +63,19 @@ def test_the_job_gives_an_example_per_reply_without_python(spark, sample, assert
     examples = jobs.chat_examples(spark, sample)
     assert_native(chat.read_back(examples))
     assert examples.count() == sum(row["role"] == "assistant" for row in sample_rows(sample, "conversations"))
+
+
+def test_the_job_equals_formatting_turn_by_turn(spark, sample):
+    def escaped(text):
+        return re.sub("#(?=##)", r"#\\", (text or "").replace("\\", "\\\\").replace("</turn>", "<\\/turn>"))
+
+    turns, expected = sorted(sample_rows(sample, "conversations"), key=lambda row: (row["conv_id"], row["turn"])), []
+    for conv_id, conversation in groupby(turns, lambda row: row["conv_id"]):
+        text = ""
+        for row in conversation:
+            start = len(text := f"{text}### {row['role'].title()}: ")
+            end = len(text := text + escaped(row["text"]))
+            text += "</turn>\n"
+            expected += [(conv_id, text, start, end)] * (row["role"] == "assistant")
+    examples = jobs.chat_examples(spark, sample).select("conv_id", "text", "loss_start", "loss_end")
+    assert sorted(examples.collect()) == expected
