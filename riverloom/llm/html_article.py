@@ -101,7 +101,7 @@ def _bounds(own: list[Token], home: Element, core: Element, goes_on_from: int) -
         return is_like_core or container in (home, core) or around in (home, core)
 
     places = [block.place for block in own if is_body(block.element.container)]
-    places += [place for container in (home, core) if not container.is_page for place in (container.start, container.end)]
+    places += [place for whole in (home, core) if not whole.is_page for place in (whole.start, whole.end)]
     return min(places, default=0), max(places, default=-1)
 
 

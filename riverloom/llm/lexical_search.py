@@ -62,7 +62,7 @@ class Scoring:
 def search(
     docs: DataFrame, queries: DataFrame, k: int = 10, scoring: Scoring = Scoring(), batch_bytes: int = 16 << 20
 ) -> DataFrame:
-    """``item_id, rank, doc_id, score``: the ``k`` best of ``docs(doc_id, text)`` for each of ``queries(item_id, text)``.
+    """``item_id, rank, doc_id, score``: the ``k`` best ``docs(doc_id, text)`` for each of ``queries(item_id, text)``.
 
     Only scores above 0 are listed, and of equal ones the smaller ``doc_id`` ranks first. A null or empty text
     has no terms, and any other is read whole. Query rows with one ``item_id``, which may be null, are one query

@@ -123,7 +123,9 @@ class PositionalIndex:
         lead = f"min_by(struct(offset, term, wanted, shiftleft(1, 4 * {known}) - 1 AS mask), struct(-{known}, rarity))"
         leads = slots.df.groupBy("phrase_id").agg(*named(lead=lead)).select("phrase_id", "lead.*")
         leads = save(leads, masks="collect_set(mask)").allowing(BROADCAST_BYTES)
-        listed = self.postings.join(leads.side("term"), "term", "left_semi") if leads.is_small("term") else self.postings
+        listed = self.postings
+        if leads.is_small("term"):
+            listed = listed.join(leads.side("term"), "term", "left_semi")
         masked = listed.withColumn("mask", F.explode(F.lit(leads.metrics["masks"] or [0])))
         keyed = masked.selectExpr("doc_id", "position", "term", "mask", "context & mask AS wanted")
         found = lookup(keyed, leads, ["term", "mask", "wanted"])

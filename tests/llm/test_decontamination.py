@@ -102,5 +102,6 @@ def test_the_report_equals_its_sql_without_python(spark, sample, assert_native):
     assert rows == sql_rows(jobs_sql.CONTAMINATION, sample, "documents", "benchmark")
     assert any(row[-1] for row in rows)
     items = [(item["item_id"], item["text"]) for item in sample_rows(sample, "benchmark")]
-    listed = {doc["doc_id"]: sorted(map(str, plain_hits(doc["text"], items)[1])) for doc in sample_rows(sample, "documents")}
+    docs = sample_rows(sample, "documents")
+    listed = {doc["doc_id"]: sorted(map(str, plain_hits(doc["text"], items)[1])) for doc in docs}
     assert all(row[4] == hashlib.sha256(",".join(listed[row[0]]).encode()).hexdigest() for row in rows)

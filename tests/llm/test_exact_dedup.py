@@ -25,7 +25,7 @@ def plain_groups(rows, pick=max):
 def test_texts_that_are_prefixes_of_each_other_are_told_apart(spark, first_digit, keep, pick):
     generator = random.Random(first_digit)
     stems = ["", "a" * 16, "a" * 17, "é" * 8, "a" * 50, "a" * 272]
-    texts = [generator.choice(stems) + "".join(generator.choices("aé\0 ", k=generator.randrange(3))) for _ in range(600)]
+    texts = [generator.choice(stems) + "".join(generator.choices("aé\0 ", k=n % 3)) for n in range(600)]
     found = equal_text_groups(documents(spark, texts), keep, first_digit=first_digit)
     assert tuples_of(found) == plain_groups(list(enumerate(texts)), pick)
 

@@ -70,9 +70,11 @@ LAYOUTS = {
     "lead outside the body": "<main><h1>{title}</h1><p>{a}</p><div class=body><p>{b}<p>{c}</div></main>",
     "head beside the body": "<div class=head><h1>{title}</h1><p>By {name}</div><div class=body><p>{b}<p>{c}</div>",
     "topic in a class": "<article class='post category-social'><h1>{title}</h1><p>{a}<p><a href=x>{name}</a></article>",
-    "comments in a class": "<div class='post comments-open'><h1>{title}</h1><p>{a}</p>|<div id=comments>{x}</div>|</div>",
+    "comments in a class": "<div class='post comments-open'><h1>{title}</h1><p>{a}</p>"
+    "|<div id=comments>{x}</div>|</div>",
     "topic in an id": "<article><h1>{title}</h1><p>{a}<section id=related-work><h2>Related work</h2><p>{b}</section>"
-    "|<section class=related-posts><h2>More</h2><p>{x}</section><div class='share social-x'>Share {name}</div>|</article>",
+    "|<section class=related-posts><h2>More</h2><p>{x}</section>"
+    "<div class='share social-x'>Share {name}</div>|</article>",
     "teaser": "|<article><h2>{name}</h2><p>{x}</article>|<div class=story><h1>{title}</h1><p>{a}<p>{b}</div>",
     "teaser within": "<main><h1>{title}</h1><div><p>{a}<p>{b}</div>|<article><h1>{name}</h1><p>{x}</article>|</main>",
     "recipe": "<div><h1>{title}</h1><h2>Ingredients</h2><ul><li>Salt<li>{name}</ul><p><b>Tools</b><p>{a}"
@@ -88,7 +90,8 @@ def laid_out(layout, seed):
     middle = layout.format(**fills)
     blocks = re.split("<[^>]*>", "".join(middle.split("|")[::2]))
     around = f"<header><h1>The Site</h1></header><div class=top>{prose(20, 0)}</div><div>{prose(300, 1)}</div>"
-    return f"<body>{around}{middle.replace('|', '')}<div class=end>{prose(12, 2)}</div>", "\n\n".join(filter(None, blocks))
+    page = f"<body>{around}{middle.replace('|', '')}<div class=end>{prose(12, 2)}</div>"
+    return page, "\n\n".join(filter(None, blocks))
 
 
 def test_whole_articles_come_out_of_every_layout_on_hosts_of_any_size(spark):
@@ -101,7 +104,8 @@ def test_whole_articles_come_out_of_every_layout_on_hosts_of_any_size(spark):
 
 def test_the_job_needs_the_template_where_only_other_pages_can_tell(spark, tmp_path, monkeypatch):
     notice, legal = "<div>Readers like you keep this site going.</div>", f"<p class=small>{prose(200, 3)}"
-    made = [laid_out(f"<article><h1>{{title}}</h1><p>{{a}}</p>|{notice}|<p>{{b}}|{legal}|</article>", n) for n in (1, 2)]
+    layout = f"<article><h1>{{title}}</h1><p>{{a}}</p>|{notice}|<p>{{b}}|{legal}|</article>"
+    made = [laid_out(layout, seed) for seed in (1, 2)]
     pages(spark, site("a.example", [page for page, _ in made])).write.parquet(str(tmp_path / "pages.parquet"))
 
     def right_pages():
@@ -116,7 +120,8 @@ def test_the_job_needs_the_template_where_only_other_pages_can_tell(spark, tmp_p
 def test_classes_are_the_tokens_with_equal_occurrence_vectors(spark):
     def body(n):
         reviews = "".join(f"<dl><dt>Rating<dd>{prose(2, 100 * n + i)}</dl>" for i in range(n % 4))
-        return f"<body><h1>{prose(3, n)}</h1>{'<div class=sale><h2>Sale</h2></div>' * (n % 3 == 0)}<h3>Reviews</h3>{reviews}"
+        sale = "<div class=sale><h2>Sale</h2></div>" * (n % 3 == 0)
+        return f"<body><h1>{prose(3, n)}</h1>{sale}<h3>Reviews</h3>{reviews}"
 
     counts, by_vector = [Counter(token.role for token in tokenize(body(n))) for n in range(12)], defaultdict(set)
     for role in set().union(*counts):

@@ -76,7 +76,8 @@ def test_word_scores_equal_plain_counts_within_the_languages_of_their_script(mod
             pieces = (f" {word} "[at : at + size] for size in range(1, 5) for at in range(len(word) + 3 - size))
             yield from filter(str.strip, pieces)
 
-    words = {"Water": "de en", "fluss,": "de en", "kalter": "de en", "долина": "ru", "つめたい": "ja", "ποτάμι": "de en ja ru"}
+    words = {"Water": "de en", "fluss,": "de en", "kalter": "de en", "долина": "ru", "つめたい": "ja"}
+    words["ποτάμι"] = "de en ja ru"
     scores = model._word_scores(language_id._Spelling([word.encode() for word in words], language_id.script_table()))
     for row, language in enumerate(model.languages):
         counts = Counter(grams(LESSONS[language]))

@@ -89,10 +89,8 @@ def test_odd_rows(spark):
     found = search(documents(spark, [*docs, (None, "red")], extra=True), items(spark, queries + queries[:1]))
     assert found.dtypes == [("item_id", "string"), ("rank", "int"), ("doc_id", "bigint"), ("score", "bigint")]
     assert tuples_of(found) == plain_search(docs, queries)
-    assert tuples_of(search(documents(spark, docs[:7]), items(spark, [(None, "fox")])), "item_id", "rank", "doc_id") == [
-        (None, 1, 4),
-        (None, 2, 4),
-    ]
+    nameless = search(documents(spark, docs[:7]), items(spark, [(None, "fox")]))
+    assert tuples_of(nameless, "item_id", "rank", "doc_id") == [(None, 1, 4), (None, 2, 4)]
     for few_docs, few_queries in (([], queries), (docs[:3], queries), (docs[:7], [])):
         assert search(documents(spark, few_docs), items(spark, few_queries)).collect() == []
 

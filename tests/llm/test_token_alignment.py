@@ -19,7 +19,7 @@ from tests.llm.support import documents, invented_words, sample_rows
 from tests.support.rows import tuples_of
 
 ODD_TEXTS = [
-    *(None, "", " ", "  ", "\n", "a", " a", "a ", "plain words, twice.\nPlain words", "plain words, twice.\nPlain words"),
+    *(None, "", " ", "  ", "\n", "a", " a", "a ", *["plain words, twice.\nPlain words"] * 2),
     *("<|endoftext|> <s> </s> <unk> <0x41>", "a \u2581 is misspelt", "東京 🙂 é e\u0301", "a\0b\r\n\t c", "it's 12,345"),
 ]
 

@@ -150,7 +150,8 @@ def test_archives_stay_small_and_all_are_read_by_the_way_that_was_asked_for(spar
     assert len(sizes) > 7 and max(sizes) < 20_000
     for split_bytes in (None, min(sizes) + 1):
         records = read_warc(spark, str(tmp_path / "rolled"), split_bytes=split_bytes)
-        assert sorted(records.select(page_id_of("record_id"), "payload").collect()) == [(n, t.encode()) for n, _, t in rows]
+        found = sorted(records.select(page_id_of("record_id"), "payload").collect())
+        assert found == [(number, text.encode()) for number, _, text in rows]
         assert "Union" not in plan_of(records) and ("binaryFile" in plan_of(records)) == (split_bytes is None)
 
 
