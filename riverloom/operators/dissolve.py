@@ -100,8 +100,8 @@ def dissolve(basins: Basins, shapes: Layer, retry: Retry = Retry()) -> DataFrame
     grown when they were made and are not grown again. ``method`` is 'union', 'faces', 'hull' or
     'convex_hull'. A basin without polygons has nulls after ``n_polygons``.
     """
-    first = _outlines(_arcs(basins, shapes, retry.margin), retry.one_piece).selectExpr("*", f"{retry.margin}D AS margin")
-    attempt = save(first, failed="count_if(geom IS NULL)")
+    first = _outlines(_arcs(basins, shapes, retry.margin), retry.one_piece)
+    attempt = save(first.selectExpr("*", f"{retry.margin}D AS margin"), failed="count_if(geom IS NULL)")
     outlines = attempt.df.where("geom IS NOT NULL")
     for margins in retry.wider_margins():
         if not attempt.metrics["failed"]:

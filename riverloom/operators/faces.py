@@ -81,8 +81,8 @@ def _gaps(basins: Basins, cells: Layer) -> DataFrame:
     # Lines stay whole, so that two tiles cut them at the very same point.
     apart = Layer(cells.table.narrowed(cells.table.df.selectExpr("*", "if(is_line, segment_id, NULL) AS line_id")))
     tiles = BasinTiles(basins, apart, geometry.sure_union("geom"), apart=["line_id"])
-    land, lines = geometry.sure_union("if(line_id IS NULL, geom, NULL)"), "collect_list(if(line_id IS NULL, NULL, geom))"
-    borders = save(tiles.borders("geo_gap_border", land, lines)).df
+    land = geometry.sure_union("if(line_id IS NULL, geom, NULL)")
+    borders = save(tiles.borders("geo_gap_border", land, "collect_list(if(line_id IS NULL, NULL, geom))")).df
     arcs = walk_rings(closed_arcs(borders))
 
     # A gap lies to the left of its arcs, so its own walk is counterclockwise and those of its islands are not.

@@ -24,8 +24,8 @@ def nearest_gauges(net: Network, gauges: DataFrame, lengths: DataFrame) -> DataF
     Stretches without a fork or a gauge are collapsed, so that only those take part in the two searches,
     and each of them keeps its nearest gauge alone. No segment is paired with more than one.
     """
-    stepped_onto = net.links.where("from_id <> to_id").join(lengths.withColumnRenamed("comid", "to_id"), "to_id", "left")
-    links = save(stepped_onto.selectExpr("from_id AS id", "to_id AS next_id", f"{_METRES} AS weight")).df
+    steps = net.links.where("from_id <> to_id").join(lengths.withColumnRenamed("comid", "to_id"), "to_id", "left")
+    links = save(steps.selectExpr("from_id AS id", "to_id AS next_id", f"{_METRES} AS weight")).df
     goals = gauges.selectExpr("comid AS id", "hydroid AS goal_id", "0L AS cost")
     paths = _stretches(links, goals)
     ends = save(paths.ends.df)

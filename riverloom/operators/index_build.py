@@ -28,6 +28,7 @@ MAX_SHORTCUTS = 6
 _ROOT_PRICE = "if(is_fork, shiftleft(1L, 31) + shiftleft(pmod(xxhash64(id), 16384), 16), 0L)"
 
 _SUBTREE = ("start", "until", "top")
+_DIGEST = "bit_xor(xxhash64(id, head, detour, is_tangled))"
 
 
 def shortest_forest(links: Saved) -> FlowPaths:
@@ -85,7 +86,8 @@ def numbered_nodes(forest: FlowPaths) -> Saved:
     roots = offsets.narrowed(offsets.df.where("next_id IS NULL").selectExpr("id AS reached", "weight - 1 AS root"))
     placed = offsets.df.drop("weight").join(walked.side("id", "reached", "steps", "weight"), "id")
     order = ("root", "root + weight AS position", "position + size AS until", "steps AS level", "top")
-    return save(lookup(placed, roots, "reached").selectExpr("id", "next_id", "is_fork", *order), linked="count(next_id)")
+    numbered = lookup(placed, roots, "reached").selectExpr("id", "next_id", "is_fork", *order)
+    return save(numbered, linked="count(next_id)")
 
 
 def side_subtrees(forest: FlowPaths, nodes: Saved, side_links: DataFrame) -> Saved:
@@ -106,7 +108,8 @@ def side_subtrees(forest: FlowPaths, nodes: Saved, side_links: DataFrame) -> Sav
     entering = (
         side_links.join(nodes.side("id AS from_id", "position AS start", "until", "top", "level"), "from_id")
         .join(nodes.side("id AS to_id", "level AS to_level"), "to_id")
-        .selectExpr("to_id AS id", "from_id AS head", *_SUBTREE, "to_level + 1 - level AS detour", "false AS is_tangled")
+        .selectExpr("to_id AS id", "from_id AS head", *_SUBTREE, "to_level + 1 - level AS detour")
+        .selectExpr("*", "false AS is_tangled")
     )
     table = save(forest.trace(entering, still_apart).select(*entering.columns))
     own = nodes.df.join(table.side("id"), "id", "left_semi")
@@ -115,7 +118,7 @@ def side_subtrees(forest: FlowPaths, nodes: Saved, side_links: DataFrame) -> Sav
     # Those subtrees may be fed from the side in turn. Each pass doubles the side links that a route may take.
     digest = None
     while True:
-        table = save(_shortest(subtrees, not table.is_small()), digest="bit_xor(xxhash64(id, head, detour, is_tangled))")
+        table = save(_shortest(subtrees, not table.is_small()), digest=_DIGEST)
         if table.metrics["digest"] == digest:
             return table
         digest = table.metrics["digest"]

@@ -35,11 +35,6 @@ _SCHEMAS = {
 _PAGE_ROWS = {"parquet.page.row.count.limit": 2000}
 
 
-def partition_rows(n_nodes: int) -> int:
-    """The nodes in one partition. Partitions and their number both grow with the square root of the network."""
-    return max(20 * math.isqrt(n_nodes), 1024)
-
-
 def write_index(links: DataFrame, folder: str) -> None:
     """Index distinct ``links(from_id, to_id)`` into a new folder. Self links change no basin and are left out."""
     links = save(links.where("from_id <> to_id").select("from_id", "to_id"))
@@ -50,7 +45,8 @@ def write_index(links: DataFrame, folder: str) -> None:
     has_side_links = links.rows > nodes.metrics["linked"]
     fed = index_build.side_subtrees(forest, nodes, side_links.drop("position")) if has_side_links else None
 
-    part_rows = partition_rows(nodes.rows)
+    # Partitions and their number both grow with the square root of the network.
+    part_rows = max(20 * math.isqrt(nodes.rows), 1024)
     n_parts = nodes.rows // part_rows + 1
 
     def write(name: str, rows: DataFrame, part: str, order: str) -> None:
@@ -132,7 +128,9 @@ class NetworkIndex:
         )
         parts = sorted({part for first, last in ranges.metrics["spans"] for part in range(first, last + 1)})
         stretch = {"first": ranges.metrics["first"], "last": ranges.metrics["last"], "parts": parts}
-        unlinked = ranges.df.where(f"NOT {is_stored}").selectExpr("outlet_id", "NULL", "false", "start", "start", "until", "0")
+        unlinked = ranges.df.where(f"NOT {is_stored}").selectExpr(
+            "outlet_id", "NULL AS next_id", "false AS is_fork", "start AS root", "start", "until", "0 AS level"
+        )
         nodes = _pruned(self.nodes, "position", **stretch).union(unlinked)
         nodes = replace(ranges, df=nodes, rows=len(parts) * part_rows + asked.rows, metrics={})
         return BasinRanges(asked, ranges, nodes, _pruned(self._side_links, "position", **stretch).drop("position"))
@@ -140,6 +138,5 @@ class NetworkIndex:
 
 def _pruned(table: DataFrame, column: str, first: int | None, last: int | None, parts: list[int]) -> DataFrame:
     """The rows of some partitions whose sorted ``column`` lies between two values. Both filters reach the scan."""
-    return table.where(F.expr(f"part IN ({', '.join(map(str, [-1, *parts]))})") & F.col(column).between(first, last)).drop(
-        "part"
-    )
+    chosen = table.where(f"part IN ({', '.join(map(str, [-1, *parts]))})")
+    return chosen.where(F.col(column).between(first, last)).drop("part")

@@ -64,8 +64,8 @@ def range_totals(points: DataFrame, ranges: Saved, on: Sequence[str] = (), **agg
 
     runs = replace(ranges, df=_sibling_runs(ranges.df, levels), rows=2 * n_levels * ranges.rows)
     is_prefix, is_suffix = f"_first % {_FAN_OUT} = 0", f"_past % {_FAN_OUT} = 0"
-    stands_for_run = f"""_block >= _first AND _block < _past AND
-        CASE WHEN {is_prefix} THEN _beyond_prefix < _past WHEN {is_suffix} THEN _beyond_suffix >= _first END IS NOT TRUE"""
+    is_covered = f"CASE WHEN {is_prefix} THEN _beyond_prefix < _past WHEN {is_suffix} THEN _beyond_suffix >= _first END"
+    stands_for_run = f"_block >= _first AND _block < _past AND {is_covered} IS NOT TRUE"
     if runs.is_small():
         found = blocks.join(runs.side(), key).where(stands_for_run)
     else:

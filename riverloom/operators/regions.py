@@ -88,7 +88,8 @@ class Regions:
     def among(self, chosen: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The rows that ``chosen`` picks by their keys. Geometry is read only in the regions that have any."""
         needed = {row.region for row in chosen(self._shapes).select("region").distinct().collect()}
-        return chosen(self._layer([region for region in self._layout["regions"] if region[0] in needed]).df.drop("scale"))
+        near = self._layer([region for region in self._layout["regions"] if region[0] in needed])
+        return chosen(near.df.drop("scale"))
 
     def _layer(self, regions: Sequence[list]) -> Layer:
         names = ", ".join(f"'{name}'" for name in ["", *(region[0] for region in regions)])

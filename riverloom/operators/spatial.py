@@ -53,6 +53,7 @@ class Layer:
                 shapes.selectExpr(*others, *box).selectExpr("*", scale, "monotonically_increasing_id() AS _shape"),
                 small_scale="coalesce(percentile_approx(scale, 0.25, 100), 0)",
                 scales="collect_set(scale)",
+                squares="coalesce(sum(power(4, least(scale, 99))), 0)",
                 **metrics,
             )
         self.table, self.df = shapes, shapes.df.drop("_shape")
@@ -106,7 +107,8 @@ class Layer:
             theirs = theirs.selectExpr("_shape", "_cell", "_is_native AS _other_is_native", *renamed)
             pairs = tiled_join(ours, theirs, "_cell", condition, _PAIRS_PER_TASK)
         else:
-            pairs = ours.join(keys, "_cell").join(other.table.side("_shape AS _near", *renamed), "_near").where(condition)
+            theirs = other.table.side("_shape AS _near", *renamed)
+            pairs = ours.join(keys, "_cell").join(theirs, "_near").where(condition)
         return pairs.select(*self.df.columns, *(f"other_{name}" for name in other.df.columns))
 
     def near_tiles(self, tiles: Layer) -> DataFrame:
@@ -144,7 +146,9 @@ class Layer:
 
     def _small_cells(self, finest: int, guest_grids: Sequence[int] = ()) -> DataFrame | None:
         """Which shape is in which cell, for broadcast. None unless the shapes and the most cells they can have fit."""
-        most_cells = self.table.rows * ((2**_GRID_STEP + 1) ** 2 + 4 * len(guest_grids))
+        # A shape that is w cells wide meets at most (w + 2)**2 of them, which is no more than 5 * (w**2 + 1).
+        rows, squares = self.table.rows, int(self.table.metrics["squares"] / 4.0 ** min(finest, 90)) + 1
+        most_cells = min(rows * (2**_GRID_STEP + 1) ** 2, 5 * (squares + rows)) + 4 * rows * len(guest_grids)
         columns = ("_cell", "_shape AS _near", "_is_native AS _other_is_native")
         if not (self.table.is_small() and replace(self.table, rows=most_cells).is_small(*columns)):
             return None
@@ -160,7 +164,8 @@ class Layer:
             .where("_grid >= _native")
             .selectExpr("*", f"explode(sequence({_index('_grid', 'xmin')}, {_index('_grid', 'xmax')})) AS _x")
             .selectExpr("*", f"explode(sequence({_index('_grid', 'ymin')}, {_index('_grid', 'ymax')})) AS _y")
-            .selectExpr("* EXCEPT (_native, _x, _y)", "_grid = _native AS _is_native", "xxhash64(_grid, _x, _y) AS _cell")
+            .selectExpr("*", "_grid = _native AS _is_native", "xxhash64(_grid, _x, _y) AS _cell")
+            .drop("_native", "_x", "_y")
         )
 
 

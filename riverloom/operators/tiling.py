@@ -77,7 +77,7 @@ class BasinTiles:
             .groupBy(*key)
             .agg(*named(border=f"{function}({', '.join(arguments)}, {self.width}D, tile_x, tile_y)"))
         )
-        return self._uses.drop("patches").join(drawn.side(), key).select("outlet_id", *self._tile, "n_polygons", "border.*")
+        return self._uses.join(drawn.side(), key).select("outlet_id", *self._tile, "n_polygons", "border.*")
 
 
 def closed_arcs(borders: DataFrame, *by: str) -> DataFrame:
@@ -109,8 +109,9 @@ def walk_rings(arcs: DataFrame) -> Saved:
     pointer jumping names the cycles, in a number of passes logarithmic in their length. The ``area`` of a
     walk's arcs adds up to what it encloses, negative if clockwise. ``lon, lat`` is a point along the arc.
     """
-    edges = arcs.selectExpr("outlet_id", "inline(geo_arcs(arcs))").selectExpr("*", "monotonically_increasing_id() AS id")
-    edges, is_open = save(edges), "from_x <> to_x OR from_y <> to_y"
+    edges = arcs.selectExpr("outlet_id", "inline(geo_arcs(arcs))")
+    edges = save(edges.selectExpr("*", "monotonically_increasing_id() AS id"))
+    is_open = "from_x <> to_x OR from_y <> to_y"
     onward = edges.side("outlet_id", "from_x AS to_x", "from_y AS to_y", "id AS next", "heading AS turn", where=is_open)
     turns = edges.df.where(is_open).join(onward, ["outlet_id", "to_x", "to_y"]).groupBy("id")
     walks = FlowPaths(turns.agg(*named(next_id="max_by(next, pmod(turn - backward, 2 * pi()))")), jump_tables=False)

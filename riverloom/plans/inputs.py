@@ -110,5 +110,7 @@ def located_sites(tables: Tables, ftypes: Sequence[str] = ()) -> DataFrame:
 def point_outlets(tables: Tables, net: Network) -> DataFrame:
     """``request_id, outlet_id`` for 'delineate' requests: the segment at the point, moved downstream."""
     points = tables.requests("delineate", "lon", "lat", "extra_basins")
-    found, _ = concurrently(tables.spark, lambda: save(located(tables, points)).df, lambda: net.branches)
+    found, *_ = concurrently(
+        tables.spark, lambda: save(located(tables, points)).df, lambda: net.branches, lambda: net.index
+    )
     return save(walk_down(net, found, start="comid").selectExpr("request_id", "end_id AS outlet_id")).df

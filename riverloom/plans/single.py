@@ -34,7 +34,8 @@ def point_report(
     spark: SparkSession, data_dir: str, lat: float, lon: float, extra_basins: int = 0, out_dir: str | None = None
 ) -> DataFrame:
     """Give the size, land use and main channel of the basin above one point."""
-    return summaries.point_basin_report(spark, data_dir, out_dir, _one(spark, lat=lat, lon=lon, extra_basins=extra_basins))
+    point = _one(spark, lat=lat, lon=lon, extra_basins=extra_basins)
+    return summaries.point_basin_report(spark, data_dir, out_dir, point)
 
 
 def point_gauges(spark: SparkSession, data_dir: str, lat: float, lon: float) -> DataFrame:

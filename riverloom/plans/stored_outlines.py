@@ -63,8 +63,8 @@ def store_basin_shapes(
     tables = Tables(spark, data_dir, out_dir).asking("store", requests)
     edits = save(shape_store.check_edits(tables.requests("store", *shape_store.EDIT_ARGUMENTS))).df
     before = tables["basin_shapes"].selectExpr("comid", "bigint(NULL) AS request_id", "wkt")
-    stored = save(shape_store.store_basin_shapes(before, edits.where("problem IS NULL")).where("request_id IS NOT NULL"))
-    rejected = edits.where("problem IS NOT NULL")
+    accepted, rejected = edits.where("problem IS NULL"), edits.where("problem IS NOT NULL")
+    stored = save(shape_store.store_basin_shapes(before, accepted).where("request_id IS NOT NULL"))
     _commit(tables, stored.df.selectExpr("*", "false AS removed"), rejected_shape_requests=rejected)
     return geometry.with_usable_area(before.join(stored.side("comid"), "comid", "left_anti").union(stored.df))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,12 +28,12 @@ def extract_study_areas(
     tables = Tables(spark, data_dir, out_dir).asking("zone", requests)
     asked = tables["requests"].where("kind = 'zone'").select("request_id", "wkt", "area_units")
     zones = Zones(asked)
-
-    def cut(items, measure: str) -> DataFrame:
-        return save(zones.cut(items(tables, zones), measure)).df
-
-    layers = {"catchment": (_catchments, "geo_area"), "flowline": (_lines, "geo_length"), "site": (_sites, "geo_pieces")}
-    parts = dict(zip(layers, concurrently(spark, *(partial(cut, *layer) for layer in layers.values()))))
+    cuts = {
+        "catchment": lambda: save(zones.cut(_catchments(tables, zones), "geo_area")).df,
+        "flowline": lambda: save(zones.cut(_lines(tables), "geo_length")).df,
+        "site": lambda: save(zones.cut(_sites(tables), "geo_pieces")).df,
+    }
+    parts = dict(zip(cuts, concurrently(spark, *cuts.values())))
     overlaps = parts["catchment"].selectExpr("item_id AS comid", "zone", "published AS areasqkm", "share AS ratio")
     usable = zones.answer(zones.layer.df.select("zone").distinct())
     unusable = geometry.parse(asked.join(usable, "request_id", "left_anti").distinct())
@@ -58,12 +58,12 @@ def _catchments(tables: Tables, zones: Zones) -> Layer:
     return Layer(near.narrowed(near.df.withColumnsRenamed({"comid": "item_id", "areasqkm": "published"})))
 
 
-def _lines(tables: Tables, zones: Zones) -> Layer:
+def _lines(tables: Tables) -> Layer:
     lines = distinct_flowlines(tables["flowlines"], "lengthkm", "wkt").toDF("item_id", "published", "wkt")
     return _valid(spread(lines), geometry.IS_LINE)
 
 
-def _sites(tables: Tables, zones: Zones) -> Layer:
+def _sites(tables: Tables) -> Layer:
     sites = features.with_geometry(features.select_features(tables["features"], bundle="site"), tables["feature_geoms"])
     return _valid(sites.selectExpr("hydroid AS item_id", "double(NULL) AS published", "wkt"), "geom_type = 'POINT'")
 

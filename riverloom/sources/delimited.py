@@ -66,8 +66,9 @@ def read_delivery(spark: SparkSession, path: str, columns: Sequence[str], most_l
 def _numbered(lines: DataFrame) -> DataFrame:
     """Add ``line``, the place in the file from 0, from the place in the split and the sizes of the earlier splits."""
     splits = lines.groupBy("file", "split").agg(*named(first="min(serial)", size="count(1)"))
-    shifts = splits.selectExpr("file", "split", "sum(size) OVER (PARTITION BY file ORDER BY split) - size - first AS shift")
-    return lines.join(save(shifts).side(), ["file", "split"]).selectExpr("*", "serial + shift AS line")
+    shifts = save(splits.selectExpr("*", "sum(size) OVER (PARTITION BY file ORDER BY split) - size - first AS shift"))
+    shifted = lines.join(shifts.side("file", "split", "shift"), ["file", "split"])
+    return shifted.selectExpr("*", "serial + shift AS line")
 
 
 def _joined(fragments: Saved, is_record: str, most_lines: int) -> DataFrame:

@@ -312,7 +312,7 @@ class BruteForce:
             ratio = area(start) / area(comid) if area(start) and area(comid) else None
             return {f"{way}_gauge_id": hydroid, f"{way}_m": distance, f"{way}_ratio": ratio}
 
-        gauges = [(site, comid) for site, _, comid in self._sites() if self.ftype(site) == "gauge" and comid is not None]
+        gauges = [(site, at) for site, _, at in self._sites() if self.ftype(site) == "gauge" and at is not None]
         for row in self.requests("locate"):
             comid = self.locate(row.lon, row.lat)
             yield dict(request_id=row.request_id, comid=comid) | nearest(comid, "down") | nearest(comid, "up")

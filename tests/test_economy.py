@@ -90,11 +90,11 @@ def test_a_log_keeps_few_folders_however_often_it_is_appended_to(spark, tmp_path
 
 
 @pytest.mark.parametrize("gap", [" ", "\n\n"])
-def test_a_large_file_is_read_by_several_tasks_whether_or_not_values_hold_line_breaks(spark, tmp_path, monkeypatch, gap):
+def test_a_large_file_is_read_by_several_tasks_with_or_without_line_breaks(spark, tmp_path, monkeypatch, gap):
     name, path, tasks = f'a "quoted",{gap}{"long " * 200}{gap}name', tmp_path / "delivery.csv", []
     path.write_text("id,name\n" + "".join(f'{number},"{name.replace('"', '""')}"\n' for number in range(10_000)))
     save = delimited.save
-    monkeypatch.setattr(delimited, "save", lambda df, **sums: tasks.append(df.rdd.getNumPartitions()) or save(df, **sums))
+    monkeypatch.setattr(delimited, "save", lambda df, **by: tasks.append(df.rdd.getNumPartitions()) or save(df, **by))
     rows = delimited.read_delivery(spark, str(path), ["id int", "name string"])
     assert tasks[0] > 1 and tuples_of(rows) == [(number, name, None) for number in range(10_000)]
 

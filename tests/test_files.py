@@ -105,6 +105,7 @@ def test_a_line_that_is_cut_off_within_quotes_costs_no_other_row(spark, tmp_path
 def test_a_line_that_could_end_one_record_and_begin_another_goes_to_the_first(spark, tmp_path, without_broadcasts):
     # Read from its second line, each of these files is a chain of well-formed records too.
     for name in "ab":
-        (tmp_path / f"{name}.csv").write_text("x,y\n" + "".join(f'"{name}{number},\n",\n",\n",\n' for number in range(9)))
+        records = (f'"{name}{number},\n",\n",\n",\n' for number in range(9))
+        (tmp_path / f"{name}.csv").write_text("x,y\n" + "".join(records))
     expected = [(text, None, None) for name in "ab" for number in range(9) for text in (f"{name}{number},\n", ",\n")]
     assert tuples_of(read_delivery(spark, str(tmp_path), ["x string", "y string"])) == sorted(expected)

@@ -105,6 +105,15 @@ def test_a_bounded_probe_finds_nine_in_ten_neighbours_in_linear_space(spark, che
     assert max(table.rows for table in checkpoints) <= 8 * 3000
 
 
+def test_the_probe_widens_until_evenly_mixed_profiles_reach_the_wanted_recall(spark):
+    vectors = np.random.default_rng(4).dirichlet(np.full(21, 5.0), 20_000)
+    given = spark.createDataFrame(list(enumerate(vectors.tolist())), "id bigint, vector array<double>")
+    fifth = {i: np.sort(np.linalg.norm(vectors - vectors[i], axis=1))[5] for i in range(0, 20_000, 40)}
+    found = rows_of(nearest_neighbours(given, 5, probes=8, recall=0.95).where("id % 40 = 0"))
+    recall = np.mean([row["distance"] <= fifth[row["id"]] + 1e-9 for row in found])
+    assert len(found) == 5 * 500 and recall >= 0.93
+
+
 def test_simplifying_removes_a_quarter_of_all_points(spark, sample_dir):
     share = outlines.simplify_outlines(spark, sample_dir).selectExpr("sum(n_points_after) / sum(n_points_before)")
     assert share.first()[0] <= 0.75

@@ -133,7 +133,8 @@ def test_trees_and_stops_on_arbitrary_graphs_equal_textbook_walks(spark):
         depths = graph.upstream(outlet, stop_at=stops)
         nearer = {n: [t for t in graph.down[n] if depths.get(t) == depths[n] - 1 and t not in stops] for n in depths}
         parents = {node: min(targets, default=None) for node, targets in nearer.items()}
-        return [(outlet, n, parents[n], depths[n], sorted(t for t in depths if parents[t] == n)) for n in sorted(depths)]
+        members = sorted(depths)
+        return [(outlet, n, parents[n], depths[n], [t for t in members if parents[t] == n]) for n in members]
 
     for outlets, stops in (([n for n in nodes if n not in tangled and n % 3], []), (nodes[::2], nodes[::5])):
         stop_at = outlets_of(spark, *stops).toDF("comid") if stops else None

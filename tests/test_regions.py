@@ -22,7 +22,8 @@ def partitioned(spark, tmp_path_factory):
     """A folder in which a square of catchments, and a long one across it, are stored in nine regions."""
     catchments = [dict(comid=comid, wkt=wkt) for comid, wkt in (CELLS | {-1: box(0, 90.25, 95, 90.75)}).items()]
     asked = [request(1, "zone", wkt=box(40.5, 40, 42, 41)), request(2, "basin", outlet_id=0)]
-    folder = write_tables(tmp_path_factory.mktemp("in"), catchments=catchments, requests=asked, **network_tables([(1, 0)]))
+    world = network_tables([(1, 0)]) | {"catchments": catchments, "requests": asked}
+    folder = write_tables(tmp_path_factory.mktemp("in"), **world)
     work_dir = str(tmp_path_factory.mktemp("partitioned"))
     regions = tuples_of(feature_store.partition_catchments(spark, folder, work_dir), "n_shapes")
     assert regions == [(1024,)] * 8 + [(1025,)]

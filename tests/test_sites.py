@@ -31,7 +31,8 @@ def test_nearest_gauges_take_any_branch_and_break_ties_by_id(spark):
     pairs = [(6, 5), (5, 4), (5, 3), (4, 2), (3, 2), (2, 1), (1, 0), (20, 21), (21, 22), (22, 23), (23, 21)]
     lengths = [(5, 0.5), (4, 9.0), (3, 0.03), (2, 0.002), (1, -1.0), (21, 1.0), (22, 2.0), (23, None)]
     sites = spark.createDataFrame([(106, 6), (102, 1), (101, 0), (120, 20), (199, 99)], "hydroid long, comid long")
-    found = gauges.nearest_gauges(network_of(spark, pairs), sites, spark.createDataFrame(lengths, ["comid", "lengthkm"]))
+    lines = spark.createDataFrame(lengths, ["comid", "lengthkm"])
+    found = gauges.nearest_gauges(network_of(spark, pairs), sites, lines)
     assert tuples_of(found) == [
         (0, 101, 0, 101, 0),
         (1, 101, 0, 102, 0),

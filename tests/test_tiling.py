@@ -52,7 +52,7 @@ def shape_counts(shape):
 
 
 @pytest.mark.parametrize("is_outline", [False, True])
-def test_stitched_outlines_have_the_pieces_holes_and_area_of_the_whole_union(spark, jts, small_tiles, groups, is_outline):
+def test_stitched_outlines_have_the_pieces_holes_and_area_of_one_union(spark, jts, small_tiles, groups, is_outline):
     basins, shapes = lists_of(spark, groups, f"{is_outline} AS is_outline")
     for row in rows_of(dissolve.dissolve(basins, Layer.of_polygons(shapes))):
         group = groups[row["outlet_id"]]
@@ -64,7 +64,8 @@ def test_stitched_outlines_have_the_pieces_holes_and_area_of_the_whole_union(spa
 
 def test_rings_are_walked_by_several_tasks(spark, jts, small_tiles, groups, many_partitions):
     basins, shapes = lists_of(spark, groups)
-    rings = rows_of(dissolve.outline_rings(basins, Layer.of_polygons(shapes)).selectExpr("*", "spark_partition_id() task"))
+    rings = dissolve.outline_rings(basins, Layer.of_polygons(shapes))
+    rings = rows_of(rings.selectExpr("*", "spark_partition_id() task"))
     lake = sorted((round(row["area"]), row["is_hole"]) for row in rings if row["outlet_id"] == 0)
     assert lake == [(1, False), (9, True), (25, False), (529, True), (625, False)]
     assert len({row["task"] for row in rings if row["outlet_id"] == 1}) > 2
