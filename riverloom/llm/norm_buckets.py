@@ -18,7 +18,7 @@ import numpy as np
 from riverloom.llm.words import offsets_of, ranges
 
 # Lengths are taken over the coordinates of one block of queries. The fewer those are, the tighter the bounds.
-_BLOCK_TERMS = 1024
+_BLOCK_TERMS = 64
 
 # A bucket ends where lengths fall below this share of its first, within limits on its size.
 _LIKE_LENGTH = 0.9
