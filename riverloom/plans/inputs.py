@@ -109,8 +109,14 @@ def located_sites(tables: Tables, ftypes: Sequence[str] = ()) -> DataFrame:
 
 def point_outlets(tables: Tables, net: Network) -> DataFrame:
     """``request_id, outlet_id`` for 'delineate' requests: the segment at the point, moved downstream."""
-    points = tables.requests("delineate", "lon", "lat", "extra_basins")
-    found, *_ = concurrently(
-        tables.spark, lambda: save(located(tables, points)).df, lambda: net.branches, lambda: net.index
-    )
-    return save(walk_down(net, found, start="comid").selectExpr("request_id", "end_id AS outlet_id")).df
+    points = save(tables.requests("delineate", "lon", "lat", "extra_basins"), moving="count_if(extra_basins > 0)")
+
+    def outlets() -> DataFrame:
+        found = locate_points(points.df, catchment_regions(tables).around_points(points.df))
+        if not points.metrics["moving"]:
+            return save(found.selectExpr("request_id", "comid AS outlet_id")).df
+        found, _ = concurrently(tables.spark, partial(save, found), lambda: net.branches)
+        return save(walk_down(net, found.df, start="comid").selectExpr("request_id", "end_id AS outlet_id")).df
+
+    # Whoever asks for outlets traces them next, so the index is fetched or built meanwhile.
+    return concurrently(tables.spark, outlets, lambda: net.index)[0]

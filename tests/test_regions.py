@@ -7,7 +7,7 @@ import pytest
 
 from riverloom.functions import geometry
 from riverloom.operators.spatial import Layer
-from riverloom.plans import feature_store, inputs, overlays
+from riverloom.plans import feature_store, inputs, overlays, single, traversal
 from riverloom.sources.tables import Tables
 from tests.support.metrics import scanned
 from tests.support.rows import tuples_of
@@ -53,6 +53,14 @@ def test_polygons_and_basins_read_their_own_region_and_parse_no_catchment(spark,
     assert scanned(members, "shapes") == (1, 1024) and tuples_of(members, "segment_id") == [(0,), (1,)]
 
 
+def test_one_point_is_delineated_without_any_table_as_large_as_a_region(spark, partitioned, tmp_path, checkpoints):
+    traversal.index_network(spark, partitioned, str(tmp_path))
+    checkpoints.clear()
+    (basin,) = single.delineate_point(spark, str(tmp_path), 0.5, 0.5).collect()
+    assert (basin.outlet_comid, basin.n_flow_segments, basin.area) == (0, 2, pytest.approx(2.00006))
+    assert max(table.rows for table in checkpoints) <= 2 and not any("target_id" in t.plan for t in checkpoints)
+
+
 @pytest.mark.parametrize("joins", ["broadcast", "shuffled"])
 def test_a_cover_leaves_only_pairs_along_the_border_to_be_overlaid(spark, jts, partitioned, request, joins):
     if joins == "shuffled":
