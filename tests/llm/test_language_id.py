@@ -92,6 +92,7 @@ def test_the_stage_drops_unknown_languages_junk_and_ties(spark, model, sample_ro
     assert language_id.keep_identified(halves, model).isEmpty()
 
     folder = str(sample_root / "sf0.01")
+    # Made-up texts: a language that the corpus lacks, random letters, and random bytes in base64.
     strangers = ["rzeka płynie przez dolinę, a woda jest zimna, kiedy topnieje śnieg", "xqzj kkwv zzxq pqjx"]
     strangers.append(base64.b64encode(random.Random(1).randbytes(300)).decode())
     docs = spark.read.parquet(f"{folder}/documents.parquet")
