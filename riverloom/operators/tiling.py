@@ -23,6 +23,9 @@ TILE_GRID = 3
 # No shape is dealt to more than 2**_MOST_HALVINGS tiles in a row.
 _MOST_HALVINGS = 8
 
+# However small the shapes, a tile stays far wider, in degrees, than the rounding of its seams.
+_LEAST_WIDTH = 1e-6
+
 _TILE = ("tile_x", "tile_y")
 
 
@@ -43,7 +46,7 @@ class BasinTiles:
         apart: Sequence[str] = (),
     ):
         grids = (scale - _MOST_HALVINGS for scale in shapes.table.metrics["scales"])
-        self.width = 2.0 ** max([shapes.finest_grid + TILE_GRID, *grids])
+        self.width = max(2.0 ** max([shapes.finest_grid + TILE_GRID, *grids]), _LEAST_WIDTH, 8 * reach)
         self._tile = [*by, *_TILE]
         self._pieces = save(
             shapes.df.join(basins.segments.side("segment_id", "patch_id"), "segment_id")

@@ -29,6 +29,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "2g",
         "spark.buffer.pageSize": "1m",
+        # The tests run thousands of short plans once each, which the optimizing compiler would only slow down.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }

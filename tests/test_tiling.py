@@ -95,6 +95,15 @@ def test_flawed_catchments_give_the_same_faces_on_tiny_tiles(spark, jts, odd_wor
         assert [area for owner, area in found if owner == outlet] == pytest.approx(wanted, abs=1e-13)
 
 
+def test_specks_and_a_giant_are_dissolved_in_few_tiles_without_any_broadcast(spark, without_broadcasts, checkpoints):
+    speck, giant = [box(80, 40, 80 + 1e-9, 40 + 1e-9)], [box(0, 0, 1, 1), box(0, 1, 1e7, 2)]
+    for group, area in ((speck, math.pi * 1e-10), (giant, 1e7)):
+        basins, shapes = lists_of(spark, [group])
+        (row,) = rows_of(dissolve.dissolve(basins, Layer.of_polygons(shapes)))
+        assert (row["method"], row["area"]) == ("union", pytest.approx(area, rel=0.01))
+    assert max(table.rows for table in checkpoints) <= 257
+
+
 def test_a_hull_is_drawn_around_a_cover_with_far_fewer_vertices_than_the_union(spark, jts):
     group = [f"POLYGON({wavy_ring(1.5 * abs(step), 1.5 * step, 1.3, 300)})" for step in range(-20, 21)]
     basins, shapes = lists_of(spark, [group])
