@@ -36,12 +36,13 @@ def article_blocks(blocks: list[Token], template: Container[int], usual_prose: M
     prose = Counter({container: usual_prose.get(container.role, chars) for container, chars in prose.items()})
 
     headline = _headline(blocks, own, template, prose)
-    core = _core(headline, own, prose, has_template=bool(template))
+    is_whole = headline is not None and _is_whole_article(headline.element.container, own, prose)
+    core = _core(headline, prose, is_whole, has_template=bool(template))
     is_headed = headline is not None and core.end > headline.place
     home = headline.element.container if is_headed else core
     # Without a template, a container like that of the headline may as well be the site's own.
-    goes_on_from = 0 if not is_headed else home.start if template or core is not home else blocks[-1].place
-    first, last = _bounds(own, home, core, goes_on_from)
+    goes_on = core is not home or template and not is_whole
+    first, last = _bounds(own, home, core, 0 if not is_headed else home.start if goes_on else blocks[-1].place)
     inside = [
         block
         for block in blocks
@@ -69,14 +70,19 @@ def _headline(blocks: list[Token], own: list[Token], template: Container[int], p
     return max((b for b in blocks if 0 < b.element.heading_level <= 3 and may_lead(b)), key=merit, default=None)
 
 
-def _core(headline: Token | None, own: list[Token], prose: Counter[Element], has_template: bool) -> Element:
+def _is_whole_article(home: Element, own: list[Token], prose: Counter[Element]) -> bool:
+    paragraphs = sum(block.element.container is home and block.prose_chars >= _PARAGRAPH_CHARS for block in own)
+    return paragraphs >= 2 or home.tag == "article" and prose[home] > 0
+
+
+def _core(headline: Token | None, prose: Counter[Element], is_whole: bool, has_template: bool) -> Element:
     """The container with the most prose, which counts half for every level that parts it from the headline."""
     if headline is None:
         return max(prose, key=prose.get)
     home = headline.element.container
-    paragraphs = sum(block.element.container is home and block.prose_chars >= _PARAGRAPH_CHARS for block in own)
-    if paragraphs >= 2 or home.tag == "article" and prose[home]:
-        return home
+    if is_whole:
+        bodies = (inner for inner in prose if inner.tag == "article" != home.tag and home.holds(inner))
+        return max([home, *bodies], key=prose.__getitem__)
     levels = {around: level for level, around in enumerate(home.lineage())}
 
     def pull(container: Element) -> float:

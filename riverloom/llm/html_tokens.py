@@ -48,7 +48,7 @@ _WORD = re.compile("(?<![a-z])(?<!has-)(?<!with-)(?<!no-)[a-z]+")
 # Words with which pages name what surrounds an article. Those of the second kind may also be its topic.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement popup newsletter subscribe comment comments sidebar nav navbar breadcrumb "
-    "breadcrumbs footer masthead contentinfo complementary".split()
+    "breadcrumbs disqus replies footer masthead contentinfo complementary".split()
 )
 _TOPICAL_WORDS = frozenset(
     "advertising sponsor sponsors sponsored promo banner cookie cookies consent notice menu navigation share social "
@@ -126,8 +126,8 @@ class _Scanner:
         self.title = ""
         self.tokens: list[Token] = []
         self.elements = [Element()]
-        # The marked elements whose names may be about a topic.
-        self.doubtful: list[Element] = []
+        # The marked elements whose names may be about a topic, with those names.
+        self.doubtful: list[tuple[Element, str]] = []
         self._block, self._outer_blocks = self.elements[0], []
         # Tag of each open element, whether it is a block, and whether it is within furniture that is inline.
         self._stack, self._open = [("", False, False)], Counter()
@@ -170,7 +170,7 @@ class _Scanner:
             is_site_header = tag == "header" and element.container.tag not in ("article", "main")
             element.is_marked = (is_marked or is_site_header) and tag not in ("body", "main")
             self.elements.append(element)
-            self.doubtful += [element] * is_doubtful
+            self.doubtful += [(element, names)] * is_doubtful
             self.tokens.append(Token(role, element.start, element))
 
     def end(self, tag: str) -> None:
@@ -216,8 +216,8 @@ def tokenize(html: str) -> list[Token]:
     """
     scanner = _scan(_OVERLONG_REFERENCE.sub("\ufffd", html))
     tokens = scanner.tokens
-    for element in scanner.doubtful:
-        element.is_marked = element.is_marked and not _reads_like_prose(element, tokens)
+    for element, names in scanner.doubtful:
+        element.is_marked = element.is_marked and not _reads_like_prose(element, names, tokens)
     _spread_marks(scanner.elements)
     if wrappers := _wrappers(scanner.elements, tokens):
         for element in wrappers:
@@ -231,14 +231,23 @@ def _spread_marks(elements: list[Element]) -> None:
         element.is_furniture = element.is_marked or element.parent.is_furniture
 
 
-def _reads_like_prose(element: Element, tokens: list[Token]) -> bool:
+def _reads_like_prose(element: Element, names: str, tokens: list[Token]) -> bool:
+    """Whether it is named after its own heading, or is a part of a text without any block of mere links."""
     blocks = [token for token in tokens[element.start : element.end] if token.text]
+    if blocks and blocks[0].element.heading_level and _WORD.findall(blocks[0].text.lower()) == _WORD.findall(names):
+        return any(block.plain_chars for block in blocks[1:]) or len(blocks) == 1
     is_part_of_text = len(blocks) > 1 or element.heading_level > 0 or element.tag in ("article", "section")
     return is_part_of_text and all(2 * block.plain_chars > len(block.text) for block in blocks)
 
 
 def _wrappers(elements: list[Element], tokens: list[Token]) -> set[Element]:
-    """The marked elements around the first top heading, if none is in the open and they hold its prose too."""
+    """The marked elements around the first top heading, if none is in the open and they hold its prose too.
+
+    The page's only article is also such a one, if it has a heading and lies in no furniture.
+    """
+    articles = [element for element in elements if element.tag == "article" and not element.parent.is_furniture]
+    if len(articles) == 1 and articles[0].is_marked and _leads(articles[0], tokens):
+        return set(articles)
     level = min((element.heading_level for element in elements if element.heading_level), default=0)
     headings = [e for e in elements if (e.heading_level == level if level else e.tag == "article")]
     if not all(heading.is_furniture for heading in headings):
@@ -256,6 +265,17 @@ def _wrappers(elements: list[Element], tokens: list[Token]) -> set[Element]:
     return set()
 
 
+def _leads(article: Element, tokens: list[Token]) -> bool:
+    """Whether an article has a heading, and no heading in the open that is at least as high has text beside it."""
+    levels = [token.element.heading_level for token in tokens[article.start : article.end]]
+    in_the_open = [token.element for token in tokens if token.prose_chars]
+    with_text = {element.container for element in in_the_open if not element.heading_level}
+    rivals = (e.heading_level for e in in_the_open if e.heading_level and e.container in with_text)
+    highest = min(filter(None, levels), default=None)
+    is_alone = highest == 1 or all(element.tag != "h1" for element in in_the_open)
+    return highest is not None and is_alone and all(level > highest for level in rivals)
+
+
 def _scan(html: str) -> _Scanner:
     scanner, position = _Scanner(), 0
     for markup in _MARKUP.finditer(html):

@@ -80,6 +80,12 @@ LAYOUTS = {
     "recipe": "<div><h1>{title}</h1><h2>Ingredients</h2><ul><li>Salt<li>{name}</ul><p><b>Tools</b><p>{a}"
     "<h2>Method</h2><p>Heat the oven first.<p>{b}</div>",
     "flat": "<h1>{title}</h1><p>{a}<p>{b}<table><tr><td>{name}</table>|<div class=c><p>{x}<p>{y}<p>{x} {y}</div>|",
+    "long lead": "<main><h1>{title}</h1><p>{a}<p>{b}</p><article><p>{c}<p>{x}<p>{y}</article></main>",
+    "table": "<table><tr>|<td>{name}|<td><h1>{title}</h1><p>{a}<p>{b}|<td>{x}|</table>",
+    "tagged": "|<div><h1>Site</h1></div>|<article class='post tag-ads'><h1>{title}</h1><p>{a}</article>",
+    "advert as article": "<div><h1>{title}</h1><p>{a}</div>|<article class=ad><h1>{name}</h1><p>{x}</article>|",
+    "references": "<div><h2>{title}</h2><p>{a}<section id=related-work><h3>Related work</h3><p>{b}"
+    "<ul><li><a href=x>{name}</a></ul></section></div>",
     "own header": "<div class=post><header><h1>{title}</h1></header><div class=t>{a}</div><div class=t>{b}</div></div>",
 }
 
