@@ -24,6 +24,12 @@ class BasinSums:
             deep, self._whole = self._whole.split(f"farthest > {max_depth}")
             self._deep = trace_basins(net, deep, max_depth=max_depth)
 
+    def among(self, rows: DataFrame, id_column: str) -> DataFrame:
+        """The rows about the basins' stretch of the index, with ``id_column`` renamed to ``segment_id``."""
+        nodes, rows = self._whole.nodes, rows.withColumnRenamed(id_column, "segment_id")
+        # A stretch that is too large to broadcast would spare no shuffle.
+        return rows.join(nodes.side("id AS segment_id"), "segment_id", "left_semi") if nodes.is_small("id") else rows
+
     def totals(
         self, segments: DataFrame, matching: DataFrame | None = None, **aggregates: tuple[str, str]
     ) -> DataFrame:

@@ -31,11 +31,14 @@ def channel_totals(
     An unnamed outlet takes every unnamed member. Where ``outlet_id`` only names a list of segments,
     ``mouths(outlet_id, comid)`` gives its outlet. Finish the sums with :func:`measures`.
     """
-    lines = save(distinct_flowlines(flowlines, "struct(gnis_id) AS river", "lengthkm"))
-    segments = lines.df.join(flow_attrs, "comid").withColumnRenamed("comid", "segment_id")
+    lines = flowlines.selectExpr("comid", "struct(gnis_id) AS river", "lengthkm")
+    members = save(basins.among(lines, "comid").distinct())
     if mouths is None:
-        return basins.totals(segments, lines.side("comid AS outlet_id", "river"), **_SUMS)
-    return basins.totals(segments, mouths.join(lines.side("comid", "river"), "comid").drop("comid"), **_SUMS)
+        rivers = members.side("segment_id AS outlet_id", "river")
+    else:
+        rivers = mouths.join(lines, "comid").select("outlet_id", "river").distinct()
+    segments = flow_attrs.withColumnRenamed("comid", "segment_id").join(members.side(), "segment_id")
+    return basins.totals(segments, rivers, **_SUMS)
 
 
 def measures(factor: str) -> list[str]:

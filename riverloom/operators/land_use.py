@@ -27,7 +27,8 @@ def class_areas(catchments: DataFrame, land_cover: DataFrame) -> DataFrame:
 
 def basin_totals(basins: Basins | BasinSums, catchments: DataFrame, land_cover: DataFrame) -> DataFrame:
     """Land-cover sums in square kilometres by ``outlet_id``, to be finished by :func:`report`."""
-    covered = catchments.select("comid", "areasqkm").join(land_cover, "comid").withColumnRenamed("comid", "segment_id")
+    areas = basins.among(catchments.select("comid", "areasqkm"), "comid")
+    covered = areas.join(basins.among(land_cover, "comid"), "segment_id")
     return basins.totals(covered, **{name: ("sum", term) for name, term in _terms("areasqkm").items()})
 
 
