@@ -38,7 +38,7 @@ class BasinSums:
         Arguments are ``name=(function, term)``, where the function is "sum", "min" or "max". With
         ``matching``, which has one row per ``outlet_id``, only the segments count that agree with its other columns.
         """
-        ranges, on = self._whole.ranges.df.select("outlet_id", "start", "until"), []
+        ranges, on = self._whole.ranges.df.selectExpr("outlet_id", "start", "until"), []
         if matching is not None:
             ranges, on = ranges.join(matching, "outlet_id"), matching.drop("outlet_id").columns
         points = segments.join(self._whole.nodes.side("id AS segment_id", "position"), "segment_id")

@@ -47,7 +47,7 @@ class Basins:
 
         ``outlet_id`` only names a list and may have any type. Segments in the same lists form a patch.
         """
-        listed = save(members.select("outlet_id", "segment_id").distinct()).df
+        listed = save(members.selectExpr("outlet_id", "segment_id").distinct()).df
         patches = save(listed.groupBy("segment_id").agg(*named(patch_id="bit_xor(xxhash64(outlet_id))", hops="0L")))
         placed = listed.join(patches.side("segment_id", "patch_id"), "segment_id")
         reach = save(placed.selectExpr("outlet_id", "patch_id", "0L AS depth").distinct())
@@ -91,7 +91,7 @@ class Basins:
         Arguments are ``name=(function, term)``, where the function is "sum", "min" or "max". With
         ``matching``, which has one row per ``outlet_id``, only the segments count that agree with its other columns.
         """
-        held, on = self.reach.narrowed(self.reach.df.select("outlet_id", "patch_id")), []
+        held, on = self.reach.narrowed(self.reach.df.selectExpr("outlet_id", "patch_id")), []
         if matching is not None:
             held, on = save(held.df.join(matching, "outlet_id")), matching.drop("outlet_id").columns
         per_patch = self.in_patches(segments).groupBy("patch_id", *on).agg(*aggregated(**aggregates))

@@ -96,12 +96,12 @@ def side_subtrees(forest: FlowPaths, nodes: Saved, side_links: DataFrame) -> Sav
     The columns are ``id, head, start, until, top, detour, is_tangled`` and ``outer``, the start of the
     outermost of the node's subtrees around this one.
     """
-    own_range = nodes.side("id", "position AS own_start", "until AS own_until")
+    own_range = nodes.side("id", "position AS own_start", "until AS own_until", "top AS own_top")
     is_outside = "start < own_start OR start >= own_until"
     is_large = not nodes.is_small("id", *_SUBTREE)
 
     def still_apart(visits: DataFrame) -> DataFrame:
-        apart = visits.join(own_range, "id").where(is_outside).select(*visits.columns)
+        apart = visits.join(own_range, "id").where(is_outside).selectExpr(*visits.columns)
         return _without_subsumed(apart, ["id", "_level"], is_large).drop("outer")
 
     # A side link feeds the nodes from its target down to where its source's own path joins them.
@@ -111,17 +111,17 @@ def side_subtrees(forest: FlowPaths, nodes: Saved, side_links: DataFrame) -> Sav
         .selectExpr("to_id AS id", "from_id AS head", *_SUBTREE, "to_level + 1 - level AS detour")
         .selectExpr("*", "false AS is_tangled")
     )
-    table = save(forest.trace(entering, still_apart).select(*entering.columns))
-    own = nodes.df.join(table.side("id"), "id", "left_semi")
-    subtrees = table.df.union(own.selectExpr("id", "id", "position", "until", "top", "0L", "false"))
+    both = "stack(2, head, start, until, top, detour, id, own_start, own_until, own_top, 0L)"
+    traced = forest.trace(entering, still_apart).join(own_range, "id")
+    subtrees = traced.selectExpr("id", both, "is_tangled").toDF(*entering.columns)
 
     # Those subtrees may be fed from the side in turn. Each pass doubles the side links that a route may take.
     digest = None
     while True:
-        table = save(_shortest(subtrees, not table.is_small()), digest=_DIGEST)
+        table = save(_shortest(subtrees, is_large), digest=_DIGEST)
         if table.metrics["digest"] == digest:
             return table
-        digest = table.metrics["digest"]
+        digest, is_large = table.metrics["digest"], not table.is_small()
         above = table.side("id AS via", "head", *_SUBTREE, "detour AS further", "is_tangled AS is_tangled_above")
         inherited = (
             table.df.where("head <> id")
@@ -131,7 +131,7 @@ def side_subtrees(forest: FlowPaths, nodes: Saved, side_links: DataFrame) -> Sav
             .where(f"head <> via AND ({is_outside})")
             .selectExpr("id", "head", *_SUBTREE, "detour + further", "is_tangled OR is_tangled_above")
         )
-        subtrees = table.df.select(*entering.columns).union(inherited)
+        subtrees = table.df.selectExpr(*entering.columns).union(inherited)
 
 
 def _without_subsumed(subtrees: DataFrame, key: list[str], split: bool) -> DataFrame:

@@ -37,11 +37,11 @@ _PAGE_ROWS = {"parquet.page.row.count.limit": 2000}
 
 def write_index(links: DataFrame, folder: str) -> None:
     """Index distinct ``links(from_id, to_id)`` into a new folder. Self links change no basin and are left out."""
-    links = save(links.where("from_id <> to_id").select("from_id", "to_id"))
+    links = save(links.where("from_id <> to_id").selectExpr("from_id", "to_id"))
     forest = index_build.shortest_forest(links)
     nodes = index_build.numbered_nodes(forest)
     sources = links.df.join(nodes.side("id AS from_id", "next_id", "position"), "from_id")
-    side_links = sources.where("to_id IS DISTINCT FROM next_id").select("position", "from_id", "to_id")
+    side_links = sources.where("to_id IS DISTINCT FROM next_id").selectExpr("position", "from_id", "to_id")
     has_side_links = links.rows > nodes.metrics["linked"]
     fed = index_build.side_subtrees(forest, nodes, side_links.drop("position")) if has_side_links else None
 
@@ -78,14 +78,14 @@ class BasinRanges:
 
     def members(self) -> DataFrame:
         """``outlet_id, segment_id, depth``, by one range join."""
-        found = range_join(self.nodes.df.select("position", "id", "level"), self.ranges, "outlet_id", "lift")
+        found = range_join(self.nodes.df.selectExpr("position", "id", "level"), self.ranges, "outlet_id", "lift")
         return found.selectExpr("outlet_id", "id AS segment_id", "int(level + lift) AS depth")
 
     def split(self, condition: str) -> tuple[DataFrame, BasinRanges]:
         """The outlets of which any range meets ``condition``, and the basins of all the others."""
         chosen = self.ranges.side("outlet_id", where=condition)
         others = self.ranges.narrowed(self.ranges.df.join(chosen, "outlet_id", "left_anti"))
-        return self.ranges.df.where(condition).select("outlet_id"), replace(self, ranges=others)
+        return self.ranges.df.where(condition).selectExpr("outlet_id"), replace(self, ranges=others)
 
 
 class NetworkIndex:

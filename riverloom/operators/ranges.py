@@ -34,7 +34,7 @@ def range_join(points: DataFrame, ranges: Saved, *columns: str) -> DataFrame:
     buckets = ranges.df.selectExpr(*columns, "start AS _start", "until AS _until", spanned)
     buckets = replace(ranges, df=buckets, rows=length // width + 2 * ranges.rows)
     pairs = points.selectExpr("*", f"position div {width} AS _bucket").join(buckets.side(), "_bucket")
-    return pairs.where("position >= _start AND position < _until").select(*points.columns, *columns)
+    return pairs.where("position >= _start AND position < _until").selectExpr(*points.columns, *columns)
 
 
 def range_totals(points: DataFrame, ranges: Saved, on: Sequence[str] = (), **aggregates: tuple[str, str]) -> DataFrame:

@@ -36,8 +36,9 @@ def write_regions(layer: Layer, folder: str) -> None:
     grid = next(grid for grid in grids if counts.get(grid, 0) <= max(math.isqrt(layer.table.rows) // 5, 8))
 
     placed = layer.table.df.selectExpr("*", f"{_region(grid)} AS region")
-    # Sorting by range splits a crowded region among tasks.
+    # A crowded region is split among tasks when it is written, and into several files for those who read it.
     writer = placed.orderBy("region", "xmin", "_shape").write.partitionBy("region")
+    writer = writer.option("maxRecordsPerFile", max(8 * math.isqrt(layer.table.rows), 1280))
     _, regions = concurrently(spark, lambda: writer.parquet(f"{folder}/shapes"), _directory(placed).collect)
     layout = {"grid": grid, "schema": placed.schema.toDDL(), "regions": sorted(regions)}
     write_json(spark, f"{folder}/layout.json", layout | {"metrics": layer.table.metrics})
@@ -72,8 +73,8 @@ class Regions:
         if not regions:
             return self.whole()
         west, south, east, north = np.array([region[3:] for region in regions]).T
-        reaches_layer = (F.col("xmax") >= west.min()) & (F.col("xmin") <= east.max())
-        reaches_layer &= (F.col("ymax") >= south.min()) & (F.col("ymin") <= north.max())
+        reaches_layer = f"""xmax >= {west.min()}D AND xmin <= {east.max()}D
+                            AND ymax >= {south.min()}D AND ymin <= {north.max()}D"""
         cell = (f"pmod(floor({edge} / power(2, {self._layout['grid']})), {_SUMMARY_SIDE})" for edge in ("xmin", "ymin"))
         summaries = boxes.where(reaches_layer).groupBy(*map(F.expr, cell)).agg(*named(**_BOX_AROUND))
         is_met = np.zeros(len(regions), bool)
@@ -83,7 +84,7 @@ class Regions:
 
     def around_points(self, points: DataFrame) -> Layer:
         """The regions in which a shape may hold any ``lon, lat``."""
-        return self.around(points.select("lon", "lat", "lon", "lat").toDF(*geometry.BOX))
+        return self.around(points.selectExpr("lon", "lat", "lon", "lat").toDF(*geometry.BOX))
 
     def among(self, chosen: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The rows that ``chosen`` picks by their keys. Geometry is read only in the regions that have any."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riverloom.functions import geometry
 from riverloom.operators.skew import salted_join, tiled_join
-from riverloom.runtime import Saved, named, save, spread
+from riverloom.runtime import Saved, named, save, spread, spread_by
 
 # Cell widths are powers of two, named by their exponent. Each grid is 2**_GRID_STEP times coarser
 # than the one before, and takes the shapes that are up to that many of its cells wide.
@@ -29,8 +29,8 @@ _PAIRS_PER_TASK = 20_000
 # Overlaps below this share of a polygon are rounding noise along a common border.
 MIN_SHARE = 1e-9
 
-# Polygons with more vertices than this are overlaid in tiles.
-_WHOLE_POINTS = 512
+# Polygons with more vertices than this are overlaid in tiles. Below it, a cover saves more than cutting would.
+_WHOLE_POINTS = 2048
 
 # The cells along each side of a polygon's cover, as ``geo_cover`` makes it.
 _COVER_SIDE = 32
@@ -87,8 +87,9 @@ class Layer:
         if (keys := self._small_cells(self.finest_grid)) is None:
             cells = self._cells(self.finest_grid).drop("_grid", "_is_native", "_shape")
             return salted_join(placed, cells, "_cell", how, matches, _ROWS_PER_SALT).drop("_cell")
-        near = placed.join(keys, "_cell", how).join(self.table.side(), F.expr(f"_near = _shape AND {matches}"), how)
-        return near.select(*points.columns, *self.df.columns)
+        near = spread_by(placed, points.columns[0]).join(keys, "_cell", how)
+        found = near.join(self.table.side(), F.expr(f"_near = _shape AND {matches}"), how)
+        return found.selectExpr(*points.columns, *self.df.columns)
 
     def near_shapes(self, other: Layer) -> DataFrame:
         """Each pair of shapes whose boxes meet, once. The columns of ``other`` are prefixed ``other_``.
@@ -109,7 +110,7 @@ class Layer:
         else:
             theirs = other.table.side("_shape AS _near", *renamed)
             pairs = ours.join(keys, "_cell").join(theirs, "_near").where(condition)
-        return pairs.select(*self.df.columns, *(f"other_{name}" for name in other.df.columns))
+        return pairs.drop("_cell", "_grid", "_is_native", "_other_is_native", "_near", "_shape")
 
     def near_tiles(self, tiles: Layer) -> DataFrame:
         """The pairs of :meth:`near_shapes` with a layer :meth:`of_tiles`, as far as the tiles' covers let them meet.

@@ -15,7 +15,7 @@ from riverloom.functions import geometry
 from riverloom.operators.basins import Basins
 from riverloom.operators.paths import FlowPaths
 from riverloom.operators.spatial import Layer
-from riverloom.runtime import Saved, named, save
+from riverloom.runtime import Saved, named, save, spread_by
 
 # Tiles are 2**TILE_GRID grid cells wide, which is a few hundred shapes.
 TILE_GRID = 3
@@ -68,19 +68,16 @@ class BasinTiles:
         ``function`` draws them from ``arguments``, which are SQL aggregates over the pieces that the basin has
         in the tile. Nested basins mostly have the same ones, and each such combination is drawn once.
         """
-        spark, key = self._uses.sparkSession, [*self._tile, "combination"]
-        # A combination takes few bytes and much work, so these partitions are not to be merged by size.
-        n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        key = [*self._tile, "combination"]
         drawn = save(
-            self._uses.select(*key, "patches")
-            .repartition(n_tasks, *key)
+            spread_by(self._uses.selectExpr(*key, "patches"), *key)
             .distinct()
             .selectExpr(*key, "explode(patches) AS patch_id")
             .join(self._pieces.side(), [*self._tile, "patch_id"])
             .groupBy(*key)
             .agg(*named(border=f"{function}({', '.join(arguments)}, {self.width}D, tile_x, tile_y)"))
         )
-        return self._uses.join(drawn.side(), key).select("outlet_id", *self._tile, "n_polygons", "border.*")
+        return self._uses.join(drawn.side(), key).selectExpr("outlet_id", *self._tile, "n_polygons", "border.*")
 
 
 def closed_arcs(borders: DataFrame, *by: str) -> DataFrame:
@@ -101,7 +98,7 @@ def closed_arcs(borders: DataFrame, *by: str) -> DataFrame:
         .selectExpr("*", "if(direction > 0, along, onward) AS first", "if(direction > 0, onward, along) AS last")
     )
     stretch = "if(is_upright, geo_segment(seam, first, seam, last), geo_segment(first, seam, last, seam))"
-    arcs = borders.select("outlet_id", *by, "n_polygons", "arcs")
+    arcs = borders.selectExpr("outlet_id", *by, "n_polygons", "arcs")
     return arcs.union(leftovers.selectExpr("outlet_id", *by, "0L", stretch))
 
 

@@ -35,6 +35,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         # Graph passes repeat many short plans: keep their compiled code, and describe them briefly.
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.ui.explainMode": "simple",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return builder.config(map=defaults | (settings or {})).getOrCreate()
 
@@ -211,6 +212,13 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if 0 < len(df._jdf.inputFiles()) < cores else df
 
 
+def spread_by(df: DataFrame, *columns: str) -> DataFrame:
+    """Shuffle rows that take few bytes and much work, into partitions that are not merged for being small."""
+    spark = df.sparkSession
+    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n_tasks, *columns)
+
+
 def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs side by side and return their results in order."""
     if len(tasks) < 2:
