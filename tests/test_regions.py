@@ -74,6 +74,6 @@ def test_a_cover_leaves_only_pairs_along_the_border_to_be_overlaid(spark, jts, p
 
     for x, y in itertools.product(range(40), repeat=2):
         corners = [is_within(x + i, y + j, 0) for i in (0, 0.5, 1) for j in (0, 0.5, 1)]
-        verdict = pairs.get(SIDE * x + y)
-        assert verdict is False or (all(corners) if verdict else not any(corners))
-        assert verdict is not False or is_within(x + 0.5, y + 0.5, -3) and not is_within(x + 0.5, y + 0.5, 3)
+        inside = pairs.get(SIDE * x + y)
+        assert inside is False or (all(corners) if inside else not any(corners))
+        assert inside is not False or is_within(x + 0.5, y + 0.5, -3) and not is_within(x + 0.5, y + 0.5, 3)

@@ -67,8 +67,8 @@ def test_one_polygon_is_answered_from_arguments(spark, valley):
 
 
 def test_a_study_area_has_its_border_but_not_its_holes_also_when_it_is_cut_into_tiles(spark, valley, tmp_path):
-    # The northern border runs along the river and through two sites. The southern one has 1,000 vertices.
-    shore = [(1.5 + step / 666, -1 - step % 2) for step in range(1000)]
+    # The northern border runs along the river and through two sites. The southern one has 2,500 vertices.
+    shore = [(1.5 + step / 1666, -1 - step % 2 / 1000) for step in range(2500)]
     zone = f"POLYGON({ring([*shore, (3, 0.5), (1.5, 0.5)])}, {ring([(2, 0), (2.5, 0), (2.5, 0.25), (2, 0.25)])})"
     asked = spark.createDataFrame([(7, zone, "sqkm"), (8, "POINT(2 0)", None)], ["request_id", "wkt", "area_units"])
     parts = study_areas.extract_study_areas(spark, valley, str(tmp_path), asked)
