@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 
 from riverloom.functions import geometry
 from riverloom.operators.basins import Basins
-from riverloom.operators.dissolve import unite
 from riverloom.operators.network import live_links
 from riverloom.operators.skew import salted_join
 from riverloom.operators.spatial import Layer
-from riverloom.runtime import named, spread
+from riverloom.operators.tiling import BasinTiles
+from riverloom.runtime import concurrently, named, save, spread
 from riverloom.sources.schemas import NLCD_COLUMNS
 
 
@@ -67,14 +67,24 @@ def audit_segment_tables(
 
 
 def audit_stored_shapes(basins: Basins, catchments: Layer, basin_shapes: DataFrame) -> DataFrame:
-    """``comid, n_members, basin_share, stored_share``: how far stored and current basins coincide."""
-    stored = geometry.usable_polygons(basin_shapes).selectExpr("comid AS outlet_id", "geom AS stored", "area")
+    """``comid, n_members, basin_share, stored_share``: how far stored and current basins coincide.
+
+    The two are overlaid tile by tile, so no basin is ever united. Both shares are null if the stored outline
+    is no usable polygon, or if no member has one.
+    """
+    outlines = geometry.usable_polygons(spread(basin_shapes)).selectExpr("comid AS outlet_id", "geom", "area")
+    stored, tiles = concurrently(
+        basin_shapes.sparkSession,
+        lambda: save(outlines),
+        lambda: BasinTiles(basins, catchments, merge=geometry.sure_union("geom")),
+    )
     shares = (
-        unite(basins, catchments)
-        .join(stored, "outlet_id")
-        .selectExpr("*", geometry.once("geo_shared_area(geom, stored)", "shared"))
+        tiles.overlay(stored.side("outlet_id", "geom"))
+        .join(stored.side("outlet_id", "area"), "outlet_id")
         .selectExpr(
-            "outlet_id", "try_divide(shared, geo_area(geom)) AS basin_share", "try_divide(shared, area) AS stored_share"
+            "outlet_id",
+            "try_divide(shared_area, basin_area) AS basin_share",
+            "try_divide(shared_area, area) AS stored_share",
         )
     )
     return basins.sizes().join(shares, "outlet_id", "left").withColumnRenamed("outlet_id", "comid")

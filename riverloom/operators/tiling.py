@@ -26,6 +26,9 @@ _MOST_HALVINGS = 8
 # However small the shapes, a tile stays far wider, in degrees, than the rounding of its seams.
 _LEAST_WIDTH = 1e-6
 
+# A polygon that is laid over a basin is first cut into square blocks, 2**BLOCK_GRID tiles wide.
+BLOCK_GRID = 3
+
 _TILE = ("tile_x", "tile_y")
 
 
@@ -66,7 +69,34 @@ class BasinTiles:
         """``outlet_id, <by>, n_polygons, arcs, seams, faces`` for each basin and tile.
 
         ``function`` draws them from ``arguments``, which are SQL aggregates over the pieces that the basin has
-        in the tile. Nested basins mostly have the same ones, and each such combination is drawn once.
+        in the tile.
+        """
+        drawn = self._drawn(f"{function}({', '.join(arguments)}, {self.width}D, tile_x, tile_y)")
+        return drawn.selectExpr("* EXCEPT (drawn)", "drawn.*")
+
+    def overlay(self, polygons: DataFrame) -> DataFrame:
+        """``outlet_id, basin_area, shared_area`` for each basin with one of the valid ``polygons(outlet_id, geom)``.
+
+        Both areas are sums over tiles. A polygon is cut only to the blocks in which its basin has land, so one
+        that is far too large costs no more, and a tile gets just its own block's part of it.
+        """
+        corner = {f"block_{axis}": f"shiftleft(shiftright(tile_{axis}, {BLOCK_GRID}), {BLOCK_GRID})" for axis in "xy"}
+        block = ["outlet_id", *corner]
+        copies = self._uses.select("outlet_id", *named(**corner)).distinct().join(polygons, "outlet_id")
+        part = f"geo_tile_part(geom, {self.width}D, block_x, block_y, {2**BLOCK_GRID}) AS part"
+        parts = spread_by(copies, *block).selectExpr(*block, part)
+        land = self._drawn(f"geo_tile_part({geometry.sure_union('geom')}, {self.width}D, tile_x, tile_y, 1)")
+        return (
+            spread_by(land.select("outlet_id", "drawn", *named(**corner)), *block)
+            .join(parts.hint("merge"), block)
+            .groupBy("outlet_id")
+            .agg(*named(basin_area="sum(geo_area(drawn))", shared_area="sum(geo_shared_area(drawn, part))"))
+        )
+
+    def _drawn(self, aggregate: str) -> DataFrame:
+        """``outlet_id, <by>, tile_x, tile_y, n_polygons, drawn``: an SQL aggregate over a basin's pieces in each tile.
+
+        Nested basins mostly have the same pieces there, and each such combination is drawn once.
         """
         key = [*self._tile, "combination"]
         drawn = save(
@@ -75,9 +105,9 @@ class BasinTiles:
             .selectExpr(*key, "explode(patches) AS patch_id")
             .join(self._pieces.side(), [*self._tile, "patch_id"])
             .groupBy(*key)
-            .agg(*named(border=f"{function}({', '.join(arguments)}, {self.width}D, tile_x, tile_y)"))
+            .agg(*named(drawn=aggregate))
         )
-        return self._uses.join(drawn.side(), key).selectExpr("outlet_id", *self._tile, "n_polygons", "border.*")
+        return self._uses.join(drawn.side(), key).selectExpr("outlet_id", *self._tile, "n_polygons", "drawn")
 
 
 def closed_arcs(borders: DataFrame, *by: str) -> DataFrame:

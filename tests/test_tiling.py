@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from riverloom.operators import dissolve, faces, tiling
+from riverloom.operators import audits, dissolve, faces, tiling
 from riverloom.operators.basins import Basins
 from riverloom.operators.spatial import Layer
 from tests.support.rows import rows_of, tuples_of
@@ -113,3 +113,27 @@ def test_a_hull_is_drawn_around_a_cover_with_far_fewer_vertices_than_the_union(s
     (row,) = rows_of(dissolve.concave_hulls(basins, layer))
     assert jts.usable(row["wkt"]).buffer(1e-9).covers(whole)
     assert row["convex_area"] == pytest.approx(whole.convexHull().getArea()) and row["area"] <= 0.9 * row["convex_area"]
+
+
+def audited(spark, groups, outlines):
+    basins, shapes = lists_of(spark, groups)
+    store = spark.createDataFrame(list(enumerate(outlines)), "comid long, wkt string")
+    report = audits.audit_stored_shapes(basins, Layer.of_polygons(shapes), store)
+    return [shares for _, *shares in tuples_of(report, "comid", "basin_share", "stored_share")]
+
+
+def test_shares_summed_over_tiles_equal_those_of_one_overlay(spark, jts, small_tiles, groups, monkeypatch):
+    monkeypatch.setattr(tiling, "BLOCK_GRID", 1)
+    outline = f"POLYGON({wavy_ring(3, 2, 11, 700)}, {wavy_ring(5, 5, 2, 300)})"
+    for group, shares in zip(groups, audited(spark, groups, [outline] * len(groups)), strict=True):
+        whole = jts.union([*map(jts.read, group)])
+        shared = jts.shared_area(whole, jts.read(outline))
+        assert shares == pytest.approx([shared / whole.getArea(), shared / jts.area(outline)], rel=1e-9)
+
+
+def test_huge_distant_and_unusable_outlines_are_audited_without_any_broadcast(spark, without_broadcasts):
+    land = squares(lambda x, y: True, 2)
+    outlines = [box(-1e6, -1e6, 1e6, 1e6), box(50, 50, 51, 51), None, "POLYGON((0 0, 1", box(0, 0, 1, 1)]
+    huge, *others = audited(spark, [land, land, land, land, [None]], outlines)
+    assert huge == pytest.approx([1, 1e-12], rel=1e-9, abs=0)
+    assert others == [[0, 0], [None, None], [None, None], [None, None]]
