@@ -36,6 +36,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.ui.explainMode": "simple",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Each of these pools starts a thread per stage until it is full, however many of them are idle.
+        "spark.sql.broadcastExchange.maxThreadThreshold": "32",
+        "spark.sql.shuffleExchange.maxThreadThreshold": "32",
+        "spark.sql.resultQueryStage.maxThreadThreshold": "32",
     }
     return builder.config(map=defaults | (settings or {})).getOrCreate()
 
