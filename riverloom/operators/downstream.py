@@ -23,8 +23,12 @@ def walk_down(net: Network, requests: DataFrame, start: str = "outlet_id", steps
     walks, _ = concurrently(
         requests.sparkSession, lambda: save(walks, longest="coalesce(max(n_steps), 0)"), lambda: net.branches
     )
-    longest = walks.metrics["longest"]
-    ends = FlowPaths(net.successors_along(walks.df, longest), horizon=longest).advance(walks.df, "end_id", "n_steps")
+    if net.routes:
+        ends = net.routes.ends(walks.df)
+    else:
+        longest = walks.metrics["longest"]
+        paths = FlowPaths(net.successors_along(walks.df, longest), horizon=longest)
+        ends = paths.advance(walks.df, "end_id", "n_steps")
     return salted_join(asked, ends, ["id", "n_steps"], "left").selectExpr(
         *requests.columns, "coalesce(end_id, id) AS end_id"
     )

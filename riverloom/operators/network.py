@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from riverloom.operators.divergences import branches_in_reach, first_branches, resolve_divergences
 from riverloom.operators.network_index import NetworkIndex, write_index
+from riverloom.operators.routes import Routes
 from riverloom.runtime import Saved, named, save, scratch_path
 
 
@@ -29,10 +30,17 @@ class Network:
 
     Derived tables are computed on first use and then shared by every operator given this network.
     ``index_folder`` tells where its index is stored; without that, one is written to the shared folder.
+    ``routes_folder`` tells where its routes are stored, if they are; otherwise forks are settled from the links.
     """
 
-    def __init__(self, features: DataFrame, flow_links: DataFrame, index_folder: Callable[[], str] | None = None):
-        self.features, self._index_folder = features, index_folder
+    def __init__(
+        self,
+        features: DataFrame,
+        flow_links: DataFrame,
+        index_folder: Callable[[], str] | None = None,
+        routes_folder: Callable[[], str | None] = lambda: None,
+    ):
+        self.features, self._index_folder, self._routes_folder = features, index_folder, routes_folder
         self.links = (
             distinct_links(flow_links)
             .join(features.selectExpr("hydroid AS to_id", "ftype"), "to_id")
@@ -49,20 +57,26 @@ class Network:
         write_index(self.links, folder := scratch_path(spark, "network_index"))
         return NetworkIndex(spark, folder)
 
+    @cached_property
+    def routes(self) -> Routes | None:
+        """The stored routes, if there are any."""
+        folder = self._routes_folder()
+        return Routes(self.features.sparkSession, folder) if folder else None
+
     @cached_property
     def branches(self) -> Saved:
         """``hydroid, first_id, second_id, n_targets`` for every feature with a link."""
-        return save(first_branches(self.links))
+        return self.routes.branches if self.routes else save(first_branches(self.links))
 
     @cached_property
     def divergences(self) -> DataFrame:
         """``hydroid, first_id, second_id, chosen_id, decided_in`` for every fork."""
-        return resolve_divergences(self.branches)
+        return self.routes.divergences if self.routes else resolve_divergences(self.branches)
 
     @cached_property
     def successors(self) -> Saved:
         """``id, next_id``: the one way on from every feature with a link."""
-        return _routed(self.branches, self.divergences)
+        return self.routes.successors if self.routes else _routed(self.branches, self.divergences)
 
     def successors_along(self, walks: DataFrame, longest: int) -> Saved:
         """Enough of :attr:`successors` for ``walks(id, n_steps)``. Short walks settle only the forks near them."""

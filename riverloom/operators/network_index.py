@@ -50,8 +50,7 @@ def write_index(links: DataFrame, folder: str) -> None:
     n_parts = nodes.rows // part_rows + 1
 
     def write(name: str, rows: DataFrame, part: str, order: str) -> None:
-        laid_out = rows.selectExpr("*", f"{part} AS part").repartition("part").sortWithinPartitions("part", order)
-        laid_out.write.options(**_PAGE_ROWS).partitionBy("part").parquet(f"{folder}/{name}")
+        write_parts(rows, part, order, f"{folder}/{name}")
 
     spark = links.df.sparkSession
     concurrently(
@@ -106,7 +105,7 @@ class NetworkIndex:
             last="max(outlet_id)",
             parts=f"collect_set(pmod(xxhash64(outlet_id), {self._layout['parts']}))",
         )
-        stored = _pruned(self.ranges, "id", **asked.metrics).withColumnRenamed("id", "outlet_id")
+        stored = read_parts(self.ranges, "id", **asked.metrics).withColumnRenamed("id", "outlet_id")
         found = asked.df.join(stored.join(asked.side(), "outlet_id", "left_semi"), "outlet_id", "left")
         # The outlets that the index lacks get positions of their own beyond its end.
         placed = found.selectExpr("*", f"{n_nodes}L + monotonically_increasing_id() AS spare").selectExpr(
@@ -131,12 +130,18 @@ class NetworkIndex:
         unlinked = ranges.df.where(f"NOT {is_stored}").selectExpr(
             "outlet_id", "NULL AS next_id", "false AS is_fork", "start AS root", "start", "until", "0 AS level"
         )
-        nodes = _pruned(self.nodes, "position", **stretch).union(unlinked)
+        nodes = read_parts(self.nodes, "position", **stretch).union(unlinked)
         nodes = replace(ranges, df=nodes, rows=len(parts) * part_rows + asked.rows, metrics={})
-        return BasinRanges(asked, ranges, nodes, _pruned(self._side_links, "position", **stretch).drop("position"))
+        return BasinRanges(asked, ranges, nodes, read_parts(self._side_links, "position", **stretch).drop("position"))
 
 
-def _pruned(table: DataFrame, column: str, first: int | None, last: int | None, parts: list[int]) -> DataFrame:
+def write_parts(rows: DataFrame, part: str, order: str, folder: str) -> None:
+    """Write one sorted partition for each value of the SQL expression ``part``."""
+    laid_out = rows.selectExpr("*", f"{part} AS part").repartition("part").sortWithinPartitions("part", order)
+    laid_out.write.options(**_PAGE_ROWS).partitionBy("part").parquet(folder)
+
+
+def read_parts(table: DataFrame, column: str, first: int | None, last: int | None, parts: list[int]) -> DataFrame:
     """The rows of some partitions whose sorted ``column`` lies between two values. Both filters reach the scan."""
     chosen = table.where(f"part IN ({', '.join(map(str, [-1, *parts]))})")
     return chosen.where(F.col(column).between(first, last)).drop("part")

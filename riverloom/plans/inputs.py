@@ -16,6 +16,7 @@ from riverloom.operators.downstream import walk_down
 from riverloom.operators.network import Network
 from riverloom.operators.network_index import write_index
 from riverloom.operators.regions import Regions, write_regions
+from riverloom.operators.routes import write_routes
 from riverloom.operators.spatial import Layer, locate_points
 from riverloom.runtime import concurrently, save, spread
 from riverloom.sources.layouts import Layout
@@ -27,6 +28,7 @@ PREPARED = {"feature_geoms": "prepared_geometries", "catchments": "prepared_catc
 NETWORK_INDEX = Layout(
     "network_index", ("features", "flow_links"), lambda tables, folder: write_index(network(tables).links, folder)
 )
+FLOW_ROUTES = Layout("flow_routes", ("features", "flow_links"), lambda tables, folder: _route(network(tables), folder))
 CATCHMENT_REGIONS = Layout(
     "catchment_regions",
     ("catchments",),
@@ -35,8 +37,14 @@ CATCHMENT_REGIONS = Layout(
 
 
 def network(tables: Tables) -> Network:
-    """The network of the tables as they are now, with their stored index."""
-    return Network(tables["features"], tables["flow_links"], partial(NETWORK_INDEX.find_or_write, copy(tables)))
+    """The network of the tables as they are now, with their stored index and routes."""
+    now = copy(tables)
+    layouts = partial(NETWORK_INDEX.find_or_write, now), partial(FLOW_ROUTES.find, now)
+    return Network(tables["features"], tables["flow_links"], *layouts)
+
+
+def _route(net: Network, folder: str) -> None:
+    write_routes(net.branches, net.divergences, folder)
 
 
 def requested_sums(tables: Tables) -> BasinSums:

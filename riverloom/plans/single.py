@@ -1,7 +1,7 @@
 """Jobs for one point, polygon or outlet that is given as arguments.
 
-Each asks its batch job one request. On a folder with a network index and partitioned catchments, that
-reads the region of the request and the ranges of its basin.
+Each asks its batch job one request. On a folder with a network index, stored routes and partitioned
+catchments, that reads the region of the request, one partition of the routes and the ranges of its basin.
 """
 
 from __future__ import annotations

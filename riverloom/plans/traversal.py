@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riverloom.operators import basins, connectivity, downstream, network
 from riverloom.operators.flowlines import distinct_flowlines
 from riverloom.operators.network_index import NetworkIndex
+from riverloom.operators.routes import Routes
 from riverloom.plans import inputs
 from riverloom.runtime import named
 from riverloom.sources.tables import Tables
@@ -22,6 +23,15 @@ def index_network(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return by_feature.agg(*named(n_upstream="sum(until - start)", n_ranges="count(1)"))
 
 
+def route_network(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Settle every fork and store the ways downstream for later jobs on `out_dir`, while the links stay the same.
+
+    Writes ``flow_routes``, and returns each linked feature's successor and up to 16 features ahead of it.
+    """
+    routes = Routes(spark, inputs.FLOW_ROUTES.publish(Tables(spark, data_dir, out_dir)))
+    return routes.table.selectExpr("id AS hydroid", "next_id", "ahead")
+
+
 def next_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the direct tributaries of the segments and units that 'info' requests name."""
     tables = Tables(spark, data_dir)

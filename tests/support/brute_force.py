@@ -128,6 +128,14 @@ class BruteForce:
         linked = [h for h in self.features if {*self.net.up[h], *self.net.down[h]} - {h}]
         return [dict(hydroid=h, n_upstream=len(self.net.upstream(h, max_depth=None))) for h in linked]
 
+    def route_network(self):
+        for hydroid in self.features:
+            way = [hydroid]
+            while len(way) <= 16 and self.net.down[way[-1]]:
+                way.append(self.net.successor(way[-1]))
+            if len(way) > 1:
+                yield dict(hydroid=hydroid, next_id=way[1], ahead=way[1:])
+
     def next_down(self):
         return [dict(hydroid=h, next_id=self.net.successor(h), n_targets=len(self.net.down[h])) for h in self.features]
 
