@@ -3,25 +3,35 @@
 Under ``m`` Gaussian projections, a squared distance is multiplied by a chi-square variable with ``m``
 degrees of freedom. Candidates are therefore taken in growing projected distance and verified on the
 whole vectors, until one nearer than the k-th best would have turned up with the wanted confidence.
+
+The top levels of the tree are shared by all tasks, and cut the candidates into shards. A query is first
+searched in its own shard, and then only in those that the same test does not rule out.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 
-from riverloom.runtime import save
+from riverloom.llm.sharing import share
+from riverloom.runtime import Saved, named, save
 
 _NEIGHBOURS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _USABLE = "forall(vector, x -> coalesce(abs(x) < double('inf'), false)) AND exists(vector, x -> x <> 0)"
 
 _LEAF_POINTS = 128
 
+# The top of the tree has no more cells than leave so many sampled points to each.
+_SAMPLED_PER_CELL = 16
+
+_SHARD = ["cell", "salt"]
+
 # So many queries descend the tree together, and so many vector components are multiplied at once.
 _PROBES_PER_DESCENT = 1024
 _COMPONENTS_PER_STEP = 1 << 17
@@ -39,6 +49,7 @@ def nearest_neighbours(
     shard_rows: int = 65_536,
     block_rows: int = 32_768,
     seed: int = 0,
+    sample_rows: int = 65_536,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest candidates found for each query, by exact cosine.
 
@@ -48,32 +59,88 @@ def nearest_neighbours(
     or non-finite number. Only vectors of one length are compared, and a repeated row counts once. A
     query gets all candidates if there are fewer than ``k``, so an empty table gives no rows.
 
-    Candidates are dealt into shards and queries into blocks by id, not by value, so copies of one
-    vector spread evenly. A task indexes one shard and searches it for one block, and beyond those two
-    its working memory does not grow with their rows.
+    The top of the tree is fitted on the projections of at most ``sample_rows`` candidates, and all of them
+    are indexed. A cell of more than ``shard_rows`` is dealt into shards by id, as are the queries of a shard
+    into blocks, so copies of one vector spread evenly. A task indexes one shard and searches it for one
+    block, and beyond those two its working memory does not grow with their rows.
     """
     if k < 1 or projections < 2 or projections % 2 or not 0 < confidence < 1:
         raise ValueError("k must be positive, projections positive and even, and confidence between 0 and 1")
-    asked, indexed = save(_usable(queries)), save(_usable(candidates))
-    blocks = max(-(-asked.rows // block_rows), 1)
-    shards = max(-(-indexed.rows // shard_rows), candidates.sparkSession.sparkContext.defaultParallelism // blocks, 1)
+    distinct = _usable(queries).groupBy("vec_id", *named(size="size(vector)")).agg(*named(vector="min(vector)"))
+    asked, indexed = save(distinct.drop("size")), save(_usable(candidates))
     stretch = chi_square_quantile(confidence, projections)
-
-    def cells(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
-        dealt = rows.selectExpr("*", "size(vector) AS size", f"int(pmod(xxhash64(vec_id), {own_count})) AS {own}")
-        copied = dealt.selectExpr("*", f"explode(sequence(0, {other_count - 1})) AS {other}")
-        return copied.repartition(shards * blocks, "shard", "block", "size").groupBy("shard", "block", "size")
-
-    found = (
-        cells(asked.df, "block", blocks, "shard", shards)
-        .cogroup(cells(indexed.df, "shard", shards, "block", blocks))
-        .applyInArrow(
-            lambda block, shard: search_shard(block, shard, k, projections, stretch, seed),
-            "query_id long, vec_id long, score double",
-        )
+    top = share(candidates.sparkSession, _fit_top(indexed, projections, seed, shard_rows, sample_rows))
+
+    def in_own_cells(rows: DataFrame) -> DataFrame:
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.append_column("cell", pa.array(top.value.cells(_project(batch, projections, seed))))
+
+        return rows.mapInArrow(place, f"{rows.schema.toDDL()}, cell long")
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            reach = _reach(batch["floor"].to_numpy(), stretch)
+            for cell, asking in top.value.cells_within(_project(batch, projections, seed), reach):
+                yield batch.take(asking).append_column("cell", pa.repeat(cell, len(asking)))
+
+    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
+        return search_shard(block, shard, k, projections, stretch, seed)
+
+    placed = in_own_cells(indexed.df)
+    cells = save(placed.groupBy("cell").agg(*named(salts=f"ceil(count(1) / {shard_rows})"))).side()
+    own_salt = ("vec_id", "vector", "cell", "pmod(xxhash64(vec_id), coalesce(salts, 1)) AS salt")
+    shards = placed.join(cells, "cell").selectExpr(*own_salt)
+    at_home = in_own_cells(asked.df).join(cells, "cell", "left").selectExpr(*own_salt)
+    nearby = save(_ranked(_visit(at_home, shards, block_rows, search), k))
+
+    floors = at_home.join(nearby.side("query_id AS vec_id", "score", where=f"rank = {k}"), "vec_id", "left")
+    floor = f"coalesce(score - {_NOISE}D, double('-inf')) AS floor"
+    bounded = save(floors.selectExpr("vec_id", "vector", "cell AS home", "salt AS home_salt", floor)).df
+    abroad = (
+        bounded.mapInArrow(route, f"{bounded.schema.toDDL()}, cell long")
+        .join(cells, "cell")
+        .selectExpr("*", "explode(sequence(0L, salts - 1)) AS salt")
+        .where("cell <> home OR salt <> home_salt")
+        .select("vec_id", "vector", "floor", *_SHARD)
     )
+    return _ranked(_visit(abroad, shards, block_rows, search).union(nearby.df.drop("rank")), k)
+
+
+def _fit_top(indexed: Saved, projections: int, seed: int, shard_rows: int, sample_rows: int) -> TreeTop:
+    """As many levels as give every core a cell and cells of ``shard_rows``, as far as the sample can place them."""
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"point": list(_project(batch, projections, seed))}) for batch in batches)
+
+    drawn = indexed.df.sample(min(sample_rows / max(indexed.rows, 1), 1.0), seed)
+    sample = drawn.mapInArrow(project, "point array<double>").limit(sample_rows).toArrow()
+    wanted = max(-(-indexed.rows // shard_rows), indexed.df.sparkSession.sparkContext.defaultParallelism)
+    levels = min((wanted - 1).bit_length(), max(len(sample) // _SAMPLED_PER_CELL, 1).bit_length() - 1)
+    return TreeTop(pc.list_flatten(sample["point"]).to_numpy().reshape(-1, projections), levels)
+
+
+def _visit(
+    visits: DataFrame, shards: DataFrame, block_rows: int, search: Callable[[pa.Table, pa.Table], pa.Table]
+) -> DataFrame:
+    """Search every shard for the queries that visit it, block by block. One without visitors is not shuffled."""
+    counted = visits.groupBy(*_SHARD).agg(*named(blocks=f"ceil(count(1) / {block_rows})"))
+    blocks = save(counted, tasks="coalesce(sum(blocks), 1)")
+
+    def by_task(rows: DataFrame, block: str) -> GroupedData:
+        dealt = rows.join(blocks.side(), _SHARD).selectExpr("*", "size(vector) AS size", f"{block} AS block")
+        task = [*_SHARD, "block", "size"]
+        return dealt.drop("blocks").repartition(blocks.metrics["tasks"], *task).groupBy(*task)
+
+    asking = by_task(visits, "pmod(xxhash64(vec_id, salt), blocks)")
+    both = asking.cogroup(by_task(shards, "explode(sequence(0L, blocks - 1))"))
+    return both.applyInArrow(search, "query_id long, vec_id long, score double")
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    once = found.repartition("query_id").groupBy("query_id", "vec_id").agg(*named(score="max(score)"))
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)"
-    return found.selectExpr("query_id", f"{rank} AS rank", "vec_id", "score").where(f"rank <= {k}")
+    return once.selectExpr("query_id", f"{rank} AS rank", "vec_id", "score").where(f"rank <= {k}")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -90,6 +157,47 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     return high
 
 
+def _reach(scores: np.ndarray, stretch: float) -> np.ndarray:
+    """The squared projected distance at which the stopping test holds for these k-th best cosines."""
+    return stretch * (2 - 2 * scores) + _NOISE
+
+
+class TreeTop:
+    """The first ``levels`` of a kd-tree. Node ``n`` has the children ``2n`` and ``2n + 1``, and the last are cells."""
+
+    def __init__(self, sample: np.ndarray, levels: int):
+        self._levels, self._axes, self._cuts = levels, np.zeros(1 << levels, np.intp), np.zeros(1 << levels)
+        waiting = {1: sample}
+        for node in range(1, 1 << levels):
+            if len(points := waiting.pop(node)):
+                self._axes[node] = np.argmax(points.var(axis=0))
+                self._cuts[node] = np.median(points[:, self._axes[node]])
+            is_high = points[:, self._axes[node]] > self._cuts[node]
+            waiting[2 * node], waiting[2 * node + 1] = points[~is_high], points[is_high]
+
+    def cells(self, points: np.ndarray) -> np.ndarray:
+        nodes = np.ones(len(points), np.int64)
+        for _ in range(self._levels):
+            nodes = 2 * nodes + (points[np.arange(len(points)), self._axes[nodes]] > self._cuts[nodes])
+        return nodes
+
+    def cells_within(self, probes: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each cell with the probes whose squared distance from it is no more than their ``reach``."""
+        waiting = [(1, np.arange(len(probes)), np.zeros_like(probes))]
+        while waiting:
+            node, asking, gaps = waiting.pop()
+            if node >> self._levels:
+                yield node, asking
+                continue
+            axis = self._axes[node]
+            above = probes[asking, axis] - self._cuts[node]
+            for child, gap in ((2 * node, above), (2 * node + 1, -above)):
+                wider = gaps.copy()
+                wider[:, axis] = np.maximum(gaps[:, axis], gap)
+                if (is_near := np.square(wider).sum(axis=1) <= reach[asking]).any():
+                    waiting.append((child, asking[is_near], wider[is_near]))
+
+
 class KdTree:
     """Splits points at the median of their widest coordinate, and answers many probes in one descent."""
 
@@ -128,7 +236,7 @@ class _Vectors:
     """The rows of a table in order of id, each id once, without the copies beyond the first ``copies``."""
 
     def __init__(self, rows: pa.Table, copies: int | None = None):
-        values = rows["vector"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
+        values = _matrix(rows["vector"].combine_chunks())
         _, kinds = np.unique(values.view(f"V{values[0].nbytes}").ravel(), return_inverse=True)
         by_kind = np.argsort(kinds, kind="stable")
         ids, first = np.unique(rows["vec_id"].to_numpy()[by_kind], return_index=True)
@@ -137,13 +245,27 @@ class _Vectors:
             order = np.argsort(kinds[picked], kind="stable")
             needed = np.sort(order[_places(kinds[picked][order]) < copies])
             ids, picked = ids[needed], picked[needed]
-        # Scaling by a power of two changes no cosine, and keeps the squares from overflowing.
-        self.ids, values = ids, values[picked]
-        self.values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1))[1][:, None])
+        self.ids, self.picked, self.values = ids, picked, values[picked]
         self.norms = np.sqrt(np.square(self.values).sum(axis=1))
 
-    def projected(self, directions: np.ndarray) -> np.ndarray:
-        return (self.values / self.norms[:, None]) @ directions
+
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    """Vectors of one length, scaled by powers of two. That changes no cosine, and keeps squares from overflowing."""
+    values = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
+    return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1))[1][:, None], out=values)
+
+
+def _projected(values: np.ndarray, projections: int, seed: int) -> np.ndarray:
+    directions = np.random.default_rng(seed).standard_normal((values.shape[1], projections))
+    return values @ directions / np.linalg.norm(values, axis=1, keepdims=True)
+
+
+def _project(batch: pa.RecordBatch, projections: int, seed: int) -> np.ndarray:
+    """The projections of a batch whose vectors may differ in length."""
+    sizes, points = pc.list_value_length(batch["vector"]).to_numpy(), np.empty((len(batch), projections))
+    for size in np.unique(sizes):
+        points[sizes == size] = _projected(_matrix(batch["vector"].filter(sizes == size)), projections, seed)
+    return points
 
 
 def _places(groups: np.ndarray) -> np.ndarray:
@@ -152,16 +274,20 @@ def _places(groups: np.ndarray) -> np.ndarray:
 
 
 def search_shard(block: pa.Table, shard: pa.Table, k: int, projections: int, stretch: float, seed: int) -> pa.Table:
-    """The ``k`` best of one shard for each query. ``stretch`` is the chi-square quantile of the stopping test."""
+    """The ``k`` best of one shard for each query, of those above its ``floor`` if the block has that column.
+
+    ``stretch`` is the chi-square quantile of the stopping test.
+    """
     if not len(block) or not len(shard):
         return _NEIGHBOURS.empty_table()
     queries, points = _Vectors(block), _Vectors(shard, copies=k + 1)
-    directions = np.random.default_rng(seed).standard_normal((points.values.shape[1], projections))
-    tree, probes = KdTree(points.projected(directions)), queries.projected(directions)
+    tree, probes = KdTree(_projected(points.values, projections, seed)), _projected(queries.values, projections, seed)
 
-    scores, rows = np.full((len(probes), k), -np.inf), np.zeros((len(probes), k), np.intp)
-    unseen = np.full(len(probes), len(points.ids))
-    inner, outer, enough = (np.full(len(probes), start) for start in (-np.inf, projections / 64, np.inf))
+    # The places that no point has taken yet hold the floor, and a row beyond the last.
+    floors = block["floor"].to_numpy() if "floor" in block.column_names else np.full(len(block), -np.inf)
+    scores, rows = np.repeat(floors[queries.picked, None], k, axis=1), np.full((len(probes), k), len(points.ids))
+    unseen, enough = np.full(len(probes), len(points.ids)), _reach(scores[:, -1], stretch)
+    inner, outer = np.full(len(probes), -np.inf), np.minimum(projections / 64, enough)
     for asking in _steps(np.arange(len(probes)), _PROBES_PER_DESCENT):
         # A leaf is verified whole when a query's ring first meets it, and so no pair is multiplied twice.
         is_verified = defaultdict(lambda: np.zeros(_PROBES_PER_DESCENT, bool))
@@ -174,11 +300,11 @@ def search_shard(block: pa.Table, shard: pa.Table, k: int, projections: int, str
                 query, point = _contenders(queries, met, points, leaf, scores[met, -1])
                 if len(query):
                     changed = _merge(scores, rows, query, point, _cosines(queries, query, points, point))
-                    enough[changed] = stretch * (2 - 2 * scores[changed, -1]) + _NOISE
+                    enough[changed] = _reach(scores[changed, -1], stretch)
                     outer[changed] = np.minimum(outer[changed], enough[changed])
             inner[asking], outer[asking] = outer[asking], np.minimum(2 * outer[asking], enough[asking])
 
-    query, place = np.nonzero(np.isfinite(scores))
+    query, place = np.nonzero(rows < len(points.ids))
     return pa.table([queries.ids[query], points.ids[rows[query, place]], scores[query, place]], schema=_NEIGHBOURS)
 
 

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from riverloom.llm import jobs, nearest_neighbours
-from riverloom.llm.nearest_neighbours import KdTree, chi_square_quantile
+from riverloom.llm.nearest_neighbours import KdTree, TreeTop, chi_square_quantile
 from tests.llm.support import sample_rows, with_clashing_columns
 
 
@@ -72,6 +72,48 @@ def test_long_vectors_are_verified_in_little_memory():
     assert len(found) == 5 * 1500 and peak < 8 * vectors.nbytes
 
 
+def test_the_cells_within_reach_hold_every_point_within_reach():
+    generator = np.random.default_rng(5)
+    points, probes, reach = generator.normal(size=(4000, 4)), generator.normal(size=(50, 4)), np.linspace(0, 1, 50)
+    top = TreeTop(points[:1024], 6)
+    visited = {(probe, cell) for cell, asking in top.cells_within(probes, reach) for probe in asking}
+    probe, point = np.nonzero(np.square(probes[:, None] - points).sum(axis=2) <= reach[:, None])
+    assert set(zip(probe, top.cells(points)[point])) | set(enumerate(top.cells(probes))) <= visited
+    assert len(visited) < 50 * 64 / 3 and np.bincount(top.cells(points)).max() < 2 * 4000 / 64
+
+
+@pytest.fixture
+def visited(monkeypatch):
+    """For each pass of a search, its number of visits and the rows of its largest shard."""
+    visit, passes = nearest_neighbours._visit, []
+
+    def recording(visits, shards, *arguments):
+        passes.append((visits.count(), shards.groupBy("cell", "salt").count().agg({"count": "max"}).first()[0]))
+        return visit(visits, shards, *arguments)
+
+    monkeypatch.setattr(nearest_neighbours, "_visit", recording)
+    return passes
+
+
+def test_queries_in_tight_clusters_visit_few_shards(spark, visited):
+    generator = np.random.default_rng(6)
+    vectors = np.repeat(generator.normal(size=(160, 32)), 25, axis=0) + 0.02 * generator.normal(size=(4000, 32))
+    rows = list(enumerate(vectors.tolist()))
+    found = search(spark, rows[::20], rows, shard_rows=200)
+    nearest = np.argsort(-vectors[::20] @ (vectors.T / np.linalg.norm(vectors, axis=1)))[:, 1:6]
+    assert len(found) == 5 * 200 and np.mean([row.vec_id in nearest[row.query_id // 20] for row in found]) >= 0.95
+    assert sum(visits for visits, _ in visited) < 0.2 * 200 * 32
+
+
+def test_a_cell_crowded_with_copies_is_split_and_ties_still_go_to_the_smallest_ids(spark, visited):
+    vectors = np.random.default_rng(7).normal(size=(1500, 8))
+    vectors[::3] = vectors[0]
+    rows = list(enumerate(vectors.tolist()))
+    found = search(spark, rows[300::30], rows, k=2, shard_rows=100, block_rows=16, sample_rows=500)
+    assert [row[:3] for row in found] == [(n, rank, 3 * rank - 3) for n in range(300, 1500, 30) for rank in (1, 2)]
+    assert all(largest < 150 for _, largest in visited)
+
+
 def test_ties_odd_vectors_and_few_candidates(spark):
     unusable = [(20, None), (21, []), (22, [0.0, 0.0]), (23, [1.0, None]), (24, [np.nan, 1.0]), (25, [np.inf, 1.0])]
     copies = [(number, [3.0, 4.0]) for number in range(100, 400)]
