@@ -155,7 +155,7 @@ def _arcs(basins: Basins, shapes: Layer, margin: float = 0.0, by: Sequence[str]
                         WHEN bool_or(is_outline) THEN geo_union({fresh}, {finished}) ELSE {fresh} END"""
         apart = ["is_outline"]
     tiles = BasinTiles(basins, shapes, reach=margin, by=by, apart=apart)
-    return closed_arcs(tiles.borders("geo_land_border", f"if(count(geom) = count(1), {land}, NULL)"), *by)
+    return closed_arcs(tiles.borders("geo_land_border", f"if(count(geom) = count(1), {land}, NULL)").by_basin(), *by)
 
 
 def _outlines(arcs: DataFrame, one_piece: bool = False, fill_holes: bool = False) -> DataFrame:

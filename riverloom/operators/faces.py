@@ -4,6 +4,9 @@ Drawing all the lines of a basin in one place would not scale, and is not needed
 rings enclose its *cells*. A cell is a face as it stands unless the lines of another member run
 through it, and the only other faces are the gaps that the united cells enclose. Those are found tile by
 tile, and the ones that cross a seam by a walk along their half-edges.
+
+Nested basins have most faces in common. Such a face is made once, with the list of its outlets, and is
+copied for each of them only after the last shuffle.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from riverloom.functions import geometry
 from riverloom.operators.basins import Basins
 from riverloom.operators.spatial import Layer
 from riverloom.operators.tiling import BasinTiles, closed_arcs, walk_rings
-from riverloom.runtime import Saved, concurrently, named, save, spread
+from riverloom.runtime import Saved, concurrently, named, save, spread, spread_by
 
 # Faces up to this area, in square degrees, are slivers left by rounding.
 MIN_FACE_AREA = 1e-12
@@ -27,27 +30,39 @@ def border_cells(polygons: DataFrame) -> Layer:
     """The cells of all readable ``polygons(segment_id, wkt)``, valid or not.
 
     Stretches of a ring that enclose nothing can still cut other faces; they have ``is_line`` set.
+    A ``patch_id`` that the polygons have is kept.
     """
     parts = "array_append(geo_faces(geom, NULL, NULL), if(status = 'ok', NULL, geo_loose_lines(geom)))"
     readable = geometry.parse(spread(polygons)).where(geometry.IS_POLYGON)
-    cells = geometry.describe(readable.selectExpr("segment_id", f"posexplode({parts}) AS (part, geom)"))
-    return Layer(cells.selectExpr(*_CELL, f"{geometry.IS_LINE} AS is_line", "geom", "area", *geometry.BOX))
+    owner = [name for name in ("segment_id", "patch_id") if name in polygons.columns]
+    cells = geometry.describe(readable.selectExpr(*owner, f"posexplode({parts}) AS (part, geom)"))
+    return Layer(cells.selectExpr(*owner, "part", f"{geometry.IS_LINE} AS is_line", "geom", "area", *geometry.BOX))
 
 
 def basin_faces(basins: Basins, cells: Layer) -> DataFrame:
-    """``outlet_id, area, wkt`` for every face of every basin."""
+    """``outlet_id, area, wkt`` for every face of every basin. The copies of a shared face follow each other."""
+    if "patch_id" not in cells.df.columns:
+        cells = Layer(cells.table.narrowed(basins.placed(cells.table.df, "segment_id")))
+    holders = save(basins.reach.df.groupBy("patch_id").agg(*named(outlets="collect_list(outlet_id)")))
     cut, gaps = concurrently(
-        cells.df.sparkSession, lambda: save(_cut_cells(basins, cells)), lambda: save(_gaps(basins, cells)).df
+        cells.df.sparkSession, lambda: save(_cut_cells(basins, holders, cells)), lambda: _gaps(basins, cells)
+    )
+    cut_in = cut.df.groupBy(*_CELL).agg(*named(cut_in="flatten(collect_list(outlets))"))
+    whole = (
+        cells.df.where("NOT is_line")
+        .join(cut_in, _CELL, "left")
+        .join(holders.side(), "patch_id")
+        .sortWithinPartitions("patch_id")
+        .selectExpr("if(cut_in IS NULL, outlets, array_except(outlets, cut_in)) AS outlets", "geom AS face")
     )
-    drawn = cells.df.where("NOT is_line").selectExpr(*_CELL, "area", "geo_text(geom) AS wkt")
-    whole = basins.members(drawn).join(cut.side("outlet_id", *_CELL), ["outlet_id", *_CELL], "left_anti")
-    fragments = cut.df.selectExpr("outlet_id", "explode(geo_faces(lines, geom, taken)) AS face")
-    others = fragments.union(gaps).selectExpr("outlet_id", "geo_area(face)", "geo_text(face)")
-    return whole.selectExpr("outlet_id", "area", "wkt").union(others).where(f"area > {MIN_FACE_AREA}")
+    fragments = cut.df.selectExpr("outlets", "explode(geo_faces(lines, geom, taken)) AS face")
+    faces = whole.union(fragments).union(gaps).selectExpr("*", geometry.once("geo_area(face)", "area"))
+    drawn = faces.where(f"area > {MIN_FACE_AREA}").selectExpr("outlets", "area", "geo_text(face) AS wkt")
+    return drawn.selectExpr("explode(outlets) AS outlet_id", "area", "wkt")
 
 
-def _cut_cells(basins: Basins, cells: Layer) -> DataFrame:
-    """For each basin, the cells that other members run through.
+def _cut_cells(basins: Basins, holders: Saved, cells: Layer) -> DataFrame:
+    """The cells that other members run through, once for all the ``outlets`` whose basins cut them alike.
 
     Land under several cells goes to the smallest. ``taken`` is what a cell loses that way, and
     ``lines`` are the borders that divide the rest.
@@ -61,29 +76,45 @@ def _cut_cells(basins: Basins, cells: Layer) -> DataFrame:
         .where("crosses")
         .selectExpr(
             *_CELL,
-            "other_segment_id",
+            "geom",
+            "patch_id",
+            "other_patch_id AS other_patch",
             f"if({smaller}, other_geom, NULL) AS taken",
             f"if({smaller}, NULL, geo_lines(other_geom)) AS lines",
         )
     )
+    together = (
+        crossings.df.select(*_CELL, "patch_id", "other_patch")
+        .distinct()
+        .join(holders.side(), "patch_id")
+        .join(holders.side("patch_id AS other_patch", "outlets AS other_outlets"), "other_patch")
+        .selectExpr(*_CELL, "other_patch", "array_intersect(outlets, other_outlets) AS outlets")
+    )
+    ways = save(
+        spread_by(together, *_CELL)
+        .selectExpr(*_CELL, "other_patch", "explode(outlets) AS outlet_id")
+        .groupBy(*_CELL, "outlet_id")
+        .agg(*named(cutters="sort_array(collect_list(other_patch))"))
+        .groupBy(*_CELL, "cutters")
+        .agg(*named(outlets="collect_list(outlet_id)"))
+    )
     return (
-        basins.members(crossings.df)
-        .join(basins.patches.side("segment_id AS other_segment_id", "patch_id"), "other_segment_id")
-        .join(basins.reach.side("outlet_id", "patch_id"), ["outlet_id", "patch_id"], "left_semi")
-        .groupBy("outlet_id", *_CELL)
-        .agg(*named(taken=geometry.sure_union("taken"), lines=geometry.sure_union("lines")))
-        .join(cells.table.side(*_CELL, "geom"), _CELL)
+        ways.df.selectExpr(*_CELL, "cutters", "explode(cutters) AS other_patch")
+        .join(crossings.side(), [*_CELL, "other_patch"])
+        .groupBy(*_CELL, "cutters")
+        .agg(*named(geom="first(geom)", taken=geometry.sure_union("taken"), lines=geometry.sure_union("lines")))
+        .join(ways.side(), [*_CELL, "cutters"])
     )
 
 
 def _gaps(basins: Basins, cells: Layer) -> DataFrame:
-    """``outlet_id, face`` for the land that a basin's lines enclose but none of its cells covers."""
+    """``outlets, face`` for the land that the lines of those basins enclose but none of their cells covers."""
     # Lines stay whole, so that two tiles cut them at the very same point.
     apart = Layer(cells.table.narrowed(cells.table.df.selectExpr("*", "if(is_line, segment_id, NULL) AS line_id")))
     tiles = BasinTiles(basins, apart, geometry.sure_union("geom"), apart=["line_id"])
     land = geometry.sure_union("if(line_id IS NULL, geom, NULL)")
-    borders = save(tiles.borders("geo_gap_border", land, "collect_list(if(line_id IS NULL, NULL, geom))")).df
-    arcs = walk_rings(closed_arcs(borders))
+    borders = tiles.borders("geo_gap_border", land, "collect_list(if(line_id IS NULL, NULL, geom))")
+    arcs = walk_rings(closed_arcs(borders.by_basin()))
 
     # A gap lies to the left of its arcs, so its own walk is counterclockwise and those of its islands are not.
     walks = save(arcs.df.groupBy("outlet_id", "ring").agg(*named(area="sum(area)", spot="min(struct(lon, lat))")))
@@ -105,8 +136,9 @@ def _gaps(basins: Basins, cells: Layer) -> DataFrame:
         .groupBy("ring")
         .agg(*named(gap="min_by(gap, area)"))
     )
-    crossing = _assembled(arcs, walks.narrowed(own.union(enclosed))).selectExpr("outlet_id", "explode(geo_parts(geom))")
-    return borders.selectExpr("outlet_id", "explode(faces) AS face").union(crossing)
+    crossing = _assembled(arcs, walks.narrowed(own.union(enclosed)))
+    within_tiles = borders.with_outlets().selectExpr("outlets", "explode(faces) AS face")
+    return within_tiles.union(crossing.selectExpr("array(outlet_id)", "explode(geo_parts(geom))"))
 
 
 def _assembled(arcs: Saved, walks: Saved) -> DataFrame:

@@ -8,6 +8,7 @@ directions, and a grouped count cancels them. The arcs that remain close into th
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -36,7 +37,8 @@ class BasinTiles:
     """The ``shapes(segment_id, ...)`` of many basins, united per tile and patch.
 
     A tile also gets the shapes within ``reach`` of it. Shapes that differ in the columns ``by`` give separate
-    results. Those that differ in the columns ``apart`` are only not united beforehand.
+    results. Those that differ in the columns ``apart`` are only not united beforehand. Shapes that have their
+    ``patch_id`` from :meth:`Basins.placed` are not looked up again.
     """
 
     def __init__(
@@ -50,29 +52,29 @@ class BasinTiles:
     ):
         grids = (scale - _MOST_HALVINGS for scale in shapes.table.metrics["scales"])
         self.width = max(2.0 ** max([shapes.finest_grid + TILE_GRID, *grids]), _LEAST_WIDTH, 8 * reach)
-        self._tile = [*by, *_TILE]
+        self._by, self._tile = tuple(by), [*by, *_TILE]
+        placed = shapes.df if "patch_id" in shapes.df.columns else basins.placed(shapes.df, "segment_id")
+        dealt = f"posexplode(geo_deal(geom, {self.width}D, {reach}D)) AS (nth, dealt)"
         self._pieces = save(
-            shapes.df.join(basins.segments.side("segment_id", "patch_id"), "segment_id")
-            .selectExpr("patch_id", *by, *apart, f"posexplode(geo_deal(geom, {self.width}D, {reach}D)) AS (nth, dealt)")
+            placed.selectExpr("patch_id", *by, *apart, dealt)
             .selectExpr("* EXCEPT (dealt)", "dealt.*")
             .groupBy(*self._tile, "patch_id", *apart)
             .agg(*named(geom=merge, n_polygons="count_if(nth = 0)"))
         )
-        self._uses = (
+        self._uses = save(
             self._pieces.df.join(basins.reach.side("outlet_id", "patch_id"), "patch_id")
             .groupBy("outlet_id", *self._tile)
             .agg(*named(patches="sort_array(collect_set(patch_id))", n_polygons="sum(n_polygons)"))
             .selectExpr("*", "xxhash64(patches) AS combination")
-        )
+        ).df
 
-    def borders(self, function: str, *arguments: str) -> DataFrame:
-        """``outlet_id, <by>, n_polygons, arcs, seams, faces`` for each basin and tile.
+    def borders(self, function: str, *arguments: str) -> Drawings:
+        """The ``arcs, seams, faces`` of each basin in each tile.
 
         ``function`` draws them from ``arguments``, which are SQL aggregates over the pieces that the basin has
         in the tile.
         """
-        drawn = self._drawn(f"{function}({', '.join(arguments)}, {self.width}D, tile_x, tile_y)")
-        return drawn.selectExpr("* EXCEPT (drawn)", "drawn.*")
+        return self._drawn(f"{function}({', '.join(arguments)}, {self.width}D, tile_x, tile_y)", "drawn.*")
 
     def overlay(self, polygons: DataFrame) -> DataFrame:
         """``outlet_id, basin_area, shared_area`` for each basin with one of the valid ``polygons(outlet_id, geom)``.
@@ -87,27 +89,51 @@ class BasinTiles:
         parts = spread_by(copies, *block).selectExpr(*block, part)
         land = self._drawn(f"geo_tile_part({geometry.sure_union('geom')}, {self.width}D, tile_x, tile_y, 1)")
         return (
-            spread_by(land.select("outlet_id", "drawn", *named(**corner)), *block)
+            spread_by(land.by_basin().select("outlet_id", "drawn", *named(**corner)), *block)
             .join(parts.hint("merge"), block)
             .groupBy("outlet_id")
             .agg(*named(basin_area="sum(geo_area(drawn))", shared_area="sum(geo_shared_area(drawn, part))"))
         )
 
-    def _drawn(self, aggregate: str) -> DataFrame:
-        """``outlet_id, <by>, tile_x, tile_y, n_polygons, drawn``: an SQL aggregate over a basin's pieces in each tile.
-
-        Nested basins mostly have the same pieces there, and each such combination is drawn once.
-        """
+    def _drawn(self, aggregate: str, columns: str = "drawn") -> Drawings:
+        """The ``columns`` of ``drawn``, an SQL aggregate over a basin's pieces in each tile."""
         key = [*self._tile, "combination"]
+        # The combinations come to the pieces of their tile, so no piece is shuffled once for each of them.
         drawn = save(
-            spread_by(self._uses.selectExpr(*key, "patches"), *key)
-            .distinct()
-            .selectExpr(*key, "explode(patches) AS patch_id")
-            .join(self._pieces.side(), [*self._tile, "patch_id"])
+            spread_by(self._uses.selectExpr(*key, "patches").distinct(), *self._tile)
+            .join(spread_by(self._pieces.df, *self._tile).hint("merge"), self._tile)
+            .where("array_contains(patches, patch_id)")
             .groupBy(*key)
             .agg(*named(drawn=aggregate))
+            .selectExpr(*key, columns)
         )
-        return self._uses.join(drawn.side(), key).selectExpr("outlet_id", *self._tile, "n_polygons", "drawn")
+        return Drawings(self._uses.drop("patches"), drawn, self._by)
+
+
+@dataclass(frozen=True)
+class Drawings:
+    """What is drawn of each basin in each tile.
+
+    Nested basins mostly have the same pieces there. Each such combination is ``drawn`` once, and
+    ``uses(outlet_id, <by>, tile_x, tile_y, combination, n_polygons)`` tells which basins have it.
+    """
+
+    uses: DataFrame
+    drawn: Saved
+    by: tuple[str, ...]
+
+    @property
+    def _key(self) -> list[str]:
+        return [*self.by, *_TILE, "combination"]
+
+    def by_basin(self) -> DataFrame:
+        """A copy of each drawing for every basin that has it, with the columns of ``uses``."""
+        return self.uses.join(self.drawn.side(), self._key)
+
+    def with_outlets(self) -> DataFrame:
+        """Each drawing once, with the list of the ``outlets`` whose basins have it."""
+        sharing = self.uses.groupBy(*self._key).agg(*named(outlets="collect_list(outlet_id)"))
+        return sharing.join(self.drawn.side(), self._key)
 
 
 def closed_arcs(borders: DataFrame, *by: str) -> DataFrame:
@@ -115,6 +141,11 @@ def closed_arcs(borders: DataFrame, *by: str) -> DataFrame:
 
     Those are mostly hairs, left where two tiles have rounded the same cut differently.
     """
+    arcs = borders.selectExpr("outlet_id", *by, "n_polygons", "arcs")
+    return arcs.union(_open_seams(borders, by).selectExpr("outlet_id", *by, "0L", "arcs"))
+
+
+def _open_seams(borders: DataFrame, by: Sequence[str]) -> DataFrame:
     seam = ["outlet_id", *by, "is_upright", "seam"]
     along = f"OVER (PARTITION BY {', '.join(seam)} ORDER BY along)"
     leftovers = (
@@ -128,8 +159,7 @@ def closed_arcs(borders: DataFrame, *by: str) -> DataFrame:
         .selectExpr("*", "if(direction > 0, along, onward) AS first", "if(direction > 0, onward, along) AS last")
     )
     stretch = "if(is_upright, geo_segment(seam, first, seam, last), geo_segment(first, seam, last, seam))"
-    arcs = borders.selectExpr("outlet_id", *by, "n_polygons", "arcs")
-    return arcs.union(leftovers.selectExpr("outlet_id", *by, "0L", stretch))
+    return leftovers.selectExpr("outlet_id", *by, f"{stretch} AS arcs")
 
 
 def walk_rings(arcs: DataFrame) -> Saved:

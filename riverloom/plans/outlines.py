@@ -147,8 +147,10 @@ def basin_polygonize(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     tables = Tables(spark, data_dir, out_dir)
     basins = inputs.requested_basins(tables)
-    cells = faces.border_cells(basins.among(tables["catchments"], "comid"))
-    written = tables.publish("basin_faces", faces.basin_faces(basins, cells))
+    cells = faces.border_cells(basins.placed(tables["catchments"], "comid"))
+    # Zstandard stores a run of equal texts in next to nothing, where Snappy needs a twentieth of every copy.
+    tables.commit(replace={"basin_faces": faces.basin_faces(basins, cells)}, compression="zstd")
+    written = tables["basin_faces"]
     measured = written.groupBy("outlet_id").agg(*named(n_faces="count(1)", area="sum(area)", largest_area="max(area)"))
     return basins.outlets.join(measured, "outlet_id", "left").fillna(0, "n_faces")
 

@@ -4,11 +4,15 @@
 def executed_operators(df):
     """Run ``df``, and give the name, description and metrics of each physical operator."""
     df.collect()
+    return _operators(df)
+
+
+def _operators(df):
     waiting, found = [df._jdf.queryExecution().executedPlan()], []
     while waiting:
         node = waiting.pop()
         kind, metrics = node.getClass().getSimpleName(), node.metrics()
-        names = ("numOutputRows", "numFiles")
+        names = ("numOutputRows", "numFiles", "dataSize")
         values = {name: metrics.apply(name).value() for name in names if metrics.contains(name)}
         found.append((kind, node.relation().location().rootPaths().mkString() if "numFiles" in values else "", values))
         if kind == "AdaptiveSparkPlanExec":
@@ -25,6 +29,11 @@ def most_rows(df):
     return max(values.get("numOutputRows", 0) for _, _, values in executed_operators(df))
 
 
+def shuffled_bytes(executed):
+    """The bytes, before compression, of each shuffle of a DataFrame that has been computed."""
+    return [values["dataSize"] for kind, _, values in _operators(executed) if kind == "ShuffleExchangeExec"]
+
+
 def scanned(df, folder_name):
     """The most files and rows that a scan of the folders so named reads while ``df`` is computed."""
     scans = [values for _, path, values in executed_operators(df) if path.endswith(f"/{folder_name}")]
