@@ -69,3 +69,32 @@ def test_faces_are_copied_for_their_outlets_after_the_last_shuffle(spark, river,
     assert len(set(rows)) == len(rows) == RIVER_LENGTH * (RIVER_LENGTH + 1)
     assert sum(row.area for row in rows if row.outlet_id == 6) == pytest.approx(RIVER_LENGTH - 6)
     assert sum(shuffles) < text_bytes(rows) / 2
+
+
+@pytest.fixture(scope="module")
+def tree(spark, tmp_path_factory):
+    """A full binary tree of segments from 1 on. Each is half forest, and the first two have open water too."""
+    ids = range(1, TREE_SIZE + 1)
+    asked = [request(i, "basin", outlet_id=i, area_units="sqkm") for i in (1, 2, 3)]
+    return indexed(
+        spark,
+        tmp_path_factory,
+        catchments=[dict(comid=i, areasqkm=1.0, wkt=box(0, 0, 1, 1) if i == 1 else None) for i in ids],
+        land_cover=[dict(comid=i, nlcd_41=50.0, nlcd_11={1: 10.0, 2: 50.0}.get(i)) for i in ids],
+        flowlines=[dict(comid=i, lengthkm=0.5) for i in ids],
+        flow_attrs=[dict(comid=i, slope=0.25) for i in ids],
+        requests=[*asked, request(4, "delineate", lon=0.5, lat=0.5)],
+        **network_tables([(i, i // 2) for i in ids if i > 1]),
+    )
+
+
+def assert_land_cover_moves_twice(shuffles):
+    """A row of land cover has about 200 bytes. It goes to its catchment, and then to its place in the index."""
+    wide = [size / TREE_SIZE for size in shuffles if size > 175 * TREE_SIZE]
+    assert len(wide) == 2 and max(wide) < 250
+
+
+def test_profiles_are_summed_without_shuffling_running_totals_of_segments(spark, tree, run):
+    rows, shuffles = run(learning.similar_basins(spark, tree))
+    assert {row.outlet_id: row.similar_id for row in rows if row.place == 1} == {1: 2, 2: 1, 3: 1}
+    assert_land_cover_moves_twice(shuffles)
