@@ -98,3 +98,10 @@ def test_profiles_are_summed_without_shuffling_running_totals_of_segments(spark,
     rows, shuffles = run(learning.similar_basins(spark, tree))
     assert {row.outlet_id: row.similar_id for row in rows if row.place == 1} == {1: 2, 2: 1, 3: 1}
     assert_land_cover_moves_twice(shuffles)
+
+
+def test_land_use_is_not_shuffled_once_for_each_level_of_blocks(spark, tree, run, many_partitions):
+    rows, shuffles = run(summaries.basin_land_use(spark, tree))
+    found = {row.request_id: (row.n_catchments, row.nlcd_41, row.nlcd_11) for row in rows}
+    assert found == {1: (4095, 2047.5, 0.6), 2: (2047, 1023.5, 0.5), 3: (2047, 1023.5, None)}
+    assert_land_cover_moves_twice(shuffles)
