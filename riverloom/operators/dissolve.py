@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from riverloom.functions import geometry
 from riverloom.operators.basins import Basins
 from riverloom.operators.spatial import Layer
-from riverloom.operators.tiling import BasinTiles, closed_arcs, walk_rings
+from riverloom.operators.tiling import BasinTiles, Drawings, closed_arcs, walk_rings
 from riverloom.runtime import named, save, spread
 
 # The first tiles are 2**_FIRST_TILE grid cells wide, and each later one _TILE_GROWTH times wider.
@@ -70,7 +70,7 @@ def unite(basins: Basins, shapes: Layer, merge: str = _UNION) -> DataFrame:
     merged = named(geom=merge, n_polygons="sum(n_polygons)")
     width = 2.0 ** (shapes.finest_grid + _FIRST_TILE)
     key = list(_PIECE)
-    placed = shapes.df.join(basins.segments.side(), "segment_id").selectExpr(
+    placed = basins.placed(shapes.df.drop("patch_id"), "segment_id").selectExpr(
         f"floor((xmin / 2 + xmax / 2) / {width}D) AS tile_x",
         f"floor((ymin / 2 + ymax / 2) / {width}D) AS tile_y",
         "patch_id AS piece",
@@ -93,14 +93,22 @@ def unite(basins: Basins, shapes: Layer, merge: str = _UNION) -> DataFrame:
     return pieces.join(uses, key).groupBy("outlet_id").agg(*merged)
 
 
-def dissolve(basins: Basins, shapes: Layer, retry: Retry = Retry()) -> DataFrame:
+def dissolve(basins: Basins, shapes: Layer, retry: Retry = Retry(), beside: DataFrame | None = None) -> DataFrame:
     """Outline every basin: ``outlet_id, n_polygons, margin, method, wkt, area, width, height``.
 
     ``shapes`` holds valid polygons by ``segment_id``. Those with a true ``is_outline`` column were
     grown when they were made and are not grown again. ``method`` is 'union', 'faces', 'hull' or
     'convex_hull'. A basin without polygons has nulls after ``n_polygons``.
+
+    The other columns of ``beside``, which has at most one row per ``outlet_id``, follow. They join each basin
+    before its outline is put together; joining them to the result would shuffle every outline.
     """
-    first = _outlines(_arcs(basins, shapes, retry.margin), retry.one_piece)
+    carried = [] if beside is None else beside.drop("outlet_id").columns
+
+    def completed(rows: DataFrame) -> DataFrame:
+        return rows if beside is None else rows.join(beside, "outlet_id", "left")
+
+    first = _outlines(_borders(basins, shapes, retry.margin).gathered(beside), retry.one_piece)
     attempt = save(first.selectExpr("*", f"{retry.margin}D AS margin"), failed="count_if(geom IS NULL)")
     outlines = attempt.df.where("geom IS NOT NULL")
     for margins in retry.wider_margins():
@@ -108,11 +116,11 @@ def dissolve(basins: Basins, shapes: Layer, retry: Retry = Retry()) -> DataFrame
             break
         failed = basins.only(attempt.df.where("geom IS NULL"))
         attempt = save(_widen(failed, shapes, margins, retry), failed="count_if(geom IS NULL)")
-        outlines = outlines.unionByName(attempt.df.where("geom IS NOT NULL"))
+        outlines = outlines.unionByName(completed(attempt.df.where("geom IS NOT NULL")))
     outlines = outlines.selectExpr("*", "'union' AS method")
     if attempt.metrics["failed"]:
         rebuilt = _last_resort(basins.only(attempt.df.where("geom IS NULL")), shapes, retry)
-        outlines = outlines.unionByName(rebuilt.drop("convex_area"))
+        outlines = outlines.unionByName(completed(rebuilt.drop("convex_area")))
 
     drawn = geometry.describe(outlines, "geo_multi(geom)").selectExpr(
         "outlet_id",
@@ -123,9 +131,10 @@ def dissolve(basins: Basins, shapes: Layer, retry: Retry = Retry()) -> DataFrame
         "area",
         "xmax - xmin AS width",
         "ymax - ymin AS height",
+        *carried,
     )
     bare = basins.outlets.join(outlines.selectExpr("outlet_id"), "outlet_id", "left_anti")
-    return drawn.unionByName(bare.selectExpr("outlet_id", "0L AS n_polygons"), allowMissingColumns=True)
+    return drawn.unionByName(completed(bare.selectExpr("outlet_id", "0L AS n_polygons")), allowMissingColumns=True)
 
 
 def outline_rings(basins: Basins, shapes: Layer, margin: float = Retry.margin) -> DataFrame:
@@ -134,15 +143,15 @@ def outline_rings(basins: Basins, shapes: Layer, margin: float = Retry.margin) -
     The rings are those of :func:`dissolve`, but no task gathers more than one of them, so this also serves
     outlines that are too large for a row. Nothing is retried: a union that fails, fails the job.
     """
-    arcs = _arcs(basins, shapes, margin)
+    arcs = closed_arcs(_borders(basins, shapes, margin).by_basin())
     drawn = arcs.selectExpr("outlet_id", "coalesce(arcs, raise_error('shapes could not be united')) AS arcs")
     walks = walk_rings(drawn).df.groupBy("outlet_id", "ring").agg(*named(rings="geo_rings(collect_list(geom))"))
     rings = geometry.describe(walks.selectExpr("outlet_id", "inline(rings)"))
     return rings.selectExpr("outlet_id", "is_hole", "n_points", "area", "geo_text(geom) AS wkt")
 
 
-def _arcs(basins: Basins, shapes: Layer, margin: float = 0.0, by: Sequence[str] = ()) -> DataFrame:
-    """``outlet_id, <by>, n_polygons, arcs`` of the grown union of each basin. ``arcs`` is null where a tile failed."""
+def _borders(basins: Basins, shapes: Layer, margin: float = 0.0, by: Sequence[str] = ()) -> Drawings:
+    """The border of each basin's grown union, tile by tile. ``arcs`` is null where a tile failed."""
 
     def grown(geom: str) -> str:
         # Growing the union equals uniting the grown members, and touches only the outer border.
@@ -155,14 +164,13 @@ def _arcs(basins: Basins, shapes: Layer, margin: float = 0.0, by: Sequence[str]
                         WHEN bool_or(is_outline) THEN geo_union({fresh}, {finished}) ELSE {fresh} END"""
         apart = ["is_outline"]
     tiles = BasinTiles(basins, shapes, reach=margin, by=by, apart=apart)
-    return closed_arcs(tiles.borders("geo_land_border", f"if(count(geom) = count(1), {land}, NULL)").by_basin(), *by)
+    return tiles.borders("geo_land_border", f"if(count(geom) = count(1), {land}, NULL)")
 
 
-def _outlines(arcs: DataFrame, one_piece: bool = False, fill_holes: bool = False) -> DataFrame:
-    """Gather :func:`_arcs` into one ``geom`` per basin, which is null unless it is acceptable."""
-    assembled = f"if(count(arcs) = count(1), geo_assemble(collect_list(arcs), {fill_holes}), NULL)"
-    by_basin = arcs.groupBy(*arcs.drop("n_polygons", "arcs").columns)
-    outlines = by_basin.agg(*named(n_polygons="sum(n_polygons)", geom=assembled))
+def _outlines(gathered: DataFrame, one_piece: bool = False, fill_holes: bool = False) -> DataFrame:
+    """Put the gathered ``arcs`` of each basin together into one ``geom``, which is null unless it is acceptable."""
+    assembled = f"if(exists(arcs, arc -> arc IS NULL), NULL, geo_assemble(arcs, {fill_holes})) AS geom"
+    outlines = gathered.selectExpr("* EXCEPT (arcs)", assembled)
     if one_piece:
         return outlines.selectExpr("* EXCEPT (geom)", "if(geo_pieces(geom) = 1, geom, NULL) AS geom")
     return outlines
@@ -175,7 +183,7 @@ def _widen(basins: Basins, shapes: Layer, margins: list[float], retry: Retry) ->
     is_finished = "is_outline" if "is_outline" in tried.columns else "false"
     # A member that cannot be grown stays as it is, and fails its union if it is at fault.
     grown = geometry.describe(tried, f"if({is_finished}, geom, coalesce(geo_grow(geom, margin), geom))")
-    outlines = _outlines(_arcs(basins, Layer(grown), by=["margin"]), retry.one_piece)
+    outlines = _outlines(_borders(basins, Layer(grown), by=["margin"]).gathered(), retry.one_piece)
     working = "if(geom IS NULL, NULL, margin)"
     return outlines.groupBy("outlet_id").agg(
         *named(margin=f"min({working})", n_polygons="max(n_polygons)", geom=f"min_by(geom, {working})")
@@ -192,7 +200,8 @@ def _last_resort(basins: Basins, shapes: Layer, retry: Retry) -> DataFrame:
     members = shapes.df.join(basins.segments.side("segment_id"), "segment_id", "left_semi")
     cells = geometry.describe(members.selectExpr("segment_id", "explode(geo_faces(geom, NULL, NULL)) AS geom"))
     if retry.last_resort == "faces":
-        drawn = _outlines(_arcs(basins, Layer(cells)), fill_holes=True).selectExpr("outlet_id", "geom AS drawn")
+        filled = _outlines(_borders(basins, Layer(cells)).gathered(), fill_holes=True)
+        drawn = filled.selectExpr("outlet_id", "geom AS drawn")
     else:
         covers = unite(basins, Layer(cells), merge=_COVER)
         drawn = covers.selectExpr("outlet_id", f"geo_concave_hull(geom, {retry.hull_share}D) AS drawn")
@@ -228,14 +237,21 @@ def concave_hulls(basins: Basins, shapes: Layer, share: float = Retry.hull_share
 
 
 def dissolve_with_stored(
-    basins: Basins, catchments: DataFrame, basin_shapes: DataFrame, retry: Retry = Retry()
+    basins: Basins,
+    catchments: DataFrame,
+    basin_shapes: DataFrame,
+    retry: Retry = Retry(),
+    beside: DataFrame | None = None,
 ) -> DataFrame:
     """Outline basins traced up to ``basin_shapes``: a stored outline stands in for all above it.
 
-    ``catchments`` are the usable polygons of the members, parsed, by ``segment_id``.
+    ``catchments`` are the usable polygons of the members, parsed, by ``segment_id``. The result and
+    ``beside`` are as in :func:`dissolve`.
     """
-    shape = ("segment_id", "geom", *geometry.BOX)
+    shape = ("segment_id", "patch_id", "geom", *geometry.BOX)
+    if "patch_id" not in catchments.columns:
+        catchments = basins.placed(catchments, "segment_id")
     fresh = catchments.join(basin_shapes.selectExpr("comid AS segment_id"), "segment_id", "left_anti")
-    stored = geometry.usable_polygons(spread(basins.among(basin_shapes, "comid")))
+    stored = geometry.usable_polygons(spread(basins.placed(basin_shapes, "comid")))
     shapes = fresh.selectExpr(*shape, "false AS is_outline").union(stored.selectExpr(*shape, "true"))
-    return dissolve(basins, Layer(shapes), retry)
+    return dissolve(basins, Layer(shapes), retry, beside)

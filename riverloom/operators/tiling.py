@@ -30,6 +30,9 @@ _LEAST_WIDTH = 1e-6
 # A polygon that is laid over a basin is first cut into square blocks, 2**BLOCK_GRID tiles wide.
 BLOCK_GRID = 3
 
+# So many basins that overlap are gathered together, and get one copy of the arcs that they have in common.
+_BATCH = 16
+
 _TILE = ("tile_x", "tile_y")
 
 
@@ -135,6 +138,39 @@ class Drawings:
         sharing = self.uses.groupBy(*self._key).agg(*named(outlets="collect_list(outlet_id)"))
         return sharing.join(self.drawn.side(), self._key)
 
+    def gathered(self, beside: DataFrame | None = None) -> DataFrame:
+        """``outlet_id, <by>, n_polygons, arcs``: one row per basin, with the list of its :func:`closed_arcs`.
+
+        Basins that overlap much are likely to agree in the least hash of their tiles, and are batched by it.
+        The columns of ``beside(outlet_id, ...)`` are added while the rows are still narrow.
+        """
+        basin, batch, tile = ["outlet_id", *self.by], ["_family", "_batch"], ", ".join(_TILE)
+        summary = named(
+            n_polygons="sum(n_polygons)",
+            _family=f"min(xxhash64({', '.join([*self.by, tile])}))",
+            _drawings=f"collect_list(struct({tile}, combination))",
+        )
+        turn = f"row_number() OVER (PARTITION BY _family ORDER BY n_polygons, {', '.join(basin)}) - 1"
+        slot = f"dense_rank() OVER (PARTITION BY _family, _batch ORDER BY {', '.join(self._key)}) - 1 AS _slot"
+        slots = save(
+            self.uses.groupBy(*basin)
+            .agg(*summary)
+            .selectExpr("*", f"({turn}) div {_BATCH} AS _batch")
+            .selectExpr("* EXCEPT (_drawings)", "inline(_drawings)")
+            .selectExpr("*", slot)
+        ).df
+        sent = slots.select(*batch, "_slot", *self._key).distinct().join(self.drawn.side(*self._key, "arcs"), self._key)
+        in_order = named(_shared="sort_array(collect_list(struct(_slot, arcs))).arcs")
+        shared = spread_by(sent, *batch).groupBy(*batch).agg(*in_order)
+        hairs = _open_seams(self.by_basin(), self.by).groupBy(*basin).agg(*named(_hairs="collect_list(arcs)"))
+        wanted = slots.groupBy(*batch, *basin, "n_polygons").agg(*named(_slots="collect_list(_slot)"))
+        wanted = wanted.join(hairs, basin, "left")
+        if beside is not None:
+            wanted = wanted.join(beside, "outlet_id", "left")
+        arcs = "concat(transform(_slots, slot -> _shared[slot]), coalesce(_hairs, array())) AS arcs"
+        served = spread_by(wanted, *batch).join(shared.hint("merge"), batch)
+        return served.selectExpr("* EXCEPT (_family, _batch, _slots, _shared, _hairs)", arcs)
+
 
 def closed_arcs(borders: DataFrame, *by: str) -> DataFrame:
     """``outlet_id, <by>, n_polygons, arcs``: the arcs of the tiles, and the stretches of seam that do not cancel.

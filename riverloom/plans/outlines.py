@@ -117,22 +117,13 @@ def _outlines_from_store(tables: Tables, basins: Basins, retry: Retry) -> DataFr
         .join(stored_members.agg(*named(stored="sort_array(collect_list(segment_id))")), "outlet_id", "left")
         .selectExpr("outlet_id", "n_members", "coalesce(stored, array()) AS merged_segments")
     )
-    outlines, counts = concurrently(
-        tables.spark,
-        lambda: dissolve.dissolve_with_stored(basins, inputs.member_polygons(tables, basins), store, retry),
-        lambda: save(counts),
-    )
-    return (
-        outlines.join(counts.side(), "outlet_id")
-        .join(store.selectExpr("comid AS outlet_id", "wkt AS stored_wkt"), "outlet_id", "left")
-        .selectExpr(
-            "outlet_id",
-            "n_members - size(merged_segments) AS n_flow_segments",
-            "merged_segments",
-            "coalesce(stored_wkt, wkt) AS wkt",
-            "area",
-        )
-    )
+    counts = save(counts.selectExpr("* EXCEPT (n_members)", "n_members - size(merged_segments) AS n_flow_segments"))
+    catchments = inputs.member_polygons(tables, basins)
+    outlines = dissolve.dissolve_with_stored(basins, catchments, store, retry, counts.side())
+    outlines = outlines.select("outlet_id", "n_flow_segments", "merged_segments", "wkt", "area")
+    is_stored = "array_contains(merged_segments, outlet_id)"
+    kept = outlines.where(is_stored).drop("wkt").join(store.selectExpr("comid AS outlet_id", "wkt"), "outlet_id")
+    return outlines.where(f"NOT {is_stored}").unionByName(kept)
 
 
 def basin_concave_hull(spark: SparkSession, data_dir: str, hull_share: float = Retry.hull_share) -> DataFrame:

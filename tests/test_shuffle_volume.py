@@ -105,3 +105,26 @@ def test_land_use_is_not_shuffled_once_for_each_level_of_blocks(spark, tree, run
     found = {row.request_id: (row.n_catchments, row.nlcd_41, row.nlcd_11) for row in rows}
     assert found == {1: (4095, 2047.5, 0.6), 2: (2047, 1023.5, 0.5), 3: (2047, 1023.5, None)}
     assert_land_cover_moves_twice(shuffles)
+
+
+def assert_nested_areas(jts, rows):
+    one = jts.area(square_with_lake(0))
+    assert sorted(row.area for row in rows) == pytest.approx([one * (n + 1) for n in range(RIVER_LENGTH)], rel=1e-3)
+
+
+def test_outlines_that_reuse_stored_ones_are_never_shuffled(spark, jts, river, run):
+    rows, shuffles = run(outlines.dissolve_with_stored(spark, river))
+    last = RIVER_LENGTH - 1
+    assert_nested_areas(jts, rows)
+    assert all((row.n_flow_segments, row.merged_segments) == (last - row.outlet_id, [last]) for row in rows)
+    assert [row.wkt for row in rows if row.outlet_id == last] == [square_with_lake(last)]
+    assert sum(shuffles) < text_bytes(rows) / 3
+
+
+def test_a_tile_deep_inside_an_outline_gets_a_plain_box(spark):
+    outline = geometry.parse(frame(spark, "basin_shapes", [{"wkt": f"POLYGON({wavy_ring(0, 0, 20, 200)})"}]))
+    dealt = geometry.describe(outline.selectExpr("inline(geo_deal(geom, 1D, 0D))"))
+    covered = "geo_area(geo_tile_part(geom, 1D, tile_x, tile_y, 1)) AS covered"
+    inner = dealt.where("abs(tile_x) <= 10 AND abs(tile_y) <= 10").selectExpr("n_points", covered).collect()
+    assert [row.n_points for row in inner] == [5] * 21 * 21
+    assert [row.covered for row in inner] == pytest.approx([1] * 21 * 21)
