@@ -102,8 +102,9 @@ def delineate_basins(
         lambda: _outlines_from_store(tables, basins, Retry(max_margin=max_margin, hull_share=hull_share)),
         lambda: tables.commit(replace={"basin_trees": with_stored_flag(upstream_tree(basins), store)}),
     )
-    per_outlet = outlines.join(tables["catchments"].selectExpr("comid AS outlet_id", "areasqkm"), "outlet_id", "left")
-    return salted_join(outlets, per_outlet, "outlet_id", "left").selectExpr(
+    areas = tables["catchments"].selectExpr("comid AS outlet_id", "areasqkm")
+    asked = save(salted_join(outlets, areas, "outlet_id", "left")).df
+    return salted_join(asked, outlines, "outlet_id", "left").selectExpr(
         "request_id", "outlet_id AS outlet_comid", "areasqkm", "n_flow_segments", "merged_segments", "wkt", "area"
     )
 

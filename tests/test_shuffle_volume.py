@@ -128,3 +128,10 @@ def test_a_tile_deep_inside_an_outline_gets_a_plain_box(spark):
     inner = dealt.where("abs(tile_x) <= 10 AND abs(tile_y) <= 10").selectExpr("n_points", covered).collect()
     assert [row.n_points for row in inner] == [5] * 21 * 21
     assert [row.covered for row in inner] == pytest.approx([1] * 21 * 21)
+
+
+def test_delineated_outlines_are_shuffled_only_to_their_requests(spark, jts, river, run):
+    rows, shuffles = run(outlines.delineate_basins(spark, river))
+    assert_nested_areas(jts, rows)
+    assert all(row.request_id - 1000 == row.outlet_comid == row.areasqkm for row in rows)
+    assert sum(shuffles) < text_bytes(rows) * 4 / 3
