@@ -135,3 +135,11 @@ def test_delineated_outlines_are_shuffled_only_to_their_requests(spark, jts, riv
     assert_nested_areas(jts, rows)
     assert all(row.request_id - 1000 == row.outlet_comid == row.areasqkm for row in rows)
     assert sum(shuffles) < text_bytes(rows) * 4 / 3
+
+
+def test_characteristics_of_all_segments_need_no_shuffle_much_wider_than_their_rows(spark, tree, run):
+    rows, shuffles = run(summaries.basin_characteristics(spark, tree))
+    sizes = {i: 2 ** (13 - i.bit_length()) - 1 for i in range(1, TREE_SIZE + 1)}
+    assert {row.outlet_id: (row.n_members, row.reachlen) for row in rows} == {i: (n, n / 2) for i, n in sizes.items()}
+    assert all(row.nlcd_41 == pytest.approx(row.n_members / 2 * 0.386102159) for row in rows)
+    assert max(shuffles) < 300 * TREE_SIZE
