@@ -58,16 +58,15 @@ def dissolve_with_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     basins = inputs.requested_basins(tables)
-    readable = geometry.parse(spread(basins.among(tables["catchments"], "comid"))).where(geometry.IS_POLYGON)
+    readable = geometry.parse(spread(basins.placed(tables["catchments"], "comid"))).where(geometry.IS_POLYGON)
     mended = geometry.describe(
-        readable.selectExpr("segment_id", "status = 'invalid' AS is_repaired", "geom"),
+        readable.selectExpr("segment_id", "patch_id", "status = 'invalid' AS is_repaired", "geom"),
         "if(is_repaired, geo_repair(geom), geom)",
     )
     layer = Layer(mended)
-    repairs = basins.totals(layer.df.where("is_repaired"), n_repaired=("sum", "1L"))
+    repairs = save(basins.totals(layer.df.where("is_repaired").select("segment_id"), n_repaired=("sum", "1L")))
     return (
-        dissolve.dissolve(basins, layer, Retry(last_resort="faces"))
-        .join(repairs, "outlet_id", "left")
+        dissolve.dissolve(basins, layer, Retry(last_resort="faces"), repairs.side())
         .fillna(0, "n_repaired")
         .selectExpr("outlet_id", "n_polygons", "n_repaired", "margin", "method", "wkt", "area")
     )

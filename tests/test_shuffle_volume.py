@@ -143,3 +143,10 @@ def test_characteristics_of_all_segments_need_no_shuffle_much_wider_than_their_r
     assert {row.outlet_id: (row.n_members, row.reachlen) for row in rows} == {i: (n, n / 2) for i, n in sizes.items()}
     assert all(row.nlcd_41 == pytest.approx(row.n_members / 2 * 0.386102159) for row in rows)
     assert max(shuffles) < 300 * TREE_SIZE
+
+
+def test_repairs_are_counted_without_shuffling_the_outlines(spark, jts, river, run):
+    rows, shuffles = run(outlines.dissolve_with_repair(spark, river))
+    assert_nested_areas(jts, rows)
+    assert {(row.n_repaired, row.method) for row in rows} == {(0, "union")}
+    assert sum(shuffles) < text_bytes(rows) / 3
