@@ -120,9 +120,10 @@ def dissolve(basins: Basins, shapes: Layer, retry: Retry = Retry(), beside: Data
     outlines = outlines.selectExpr("*", "'union' AS method")
     if attempt.metrics["failed"]:
         rebuilt = _last_resort(basins.only(attempt.df.where("geom IS NULL")), shapes, retry)
-        outlines = outlines.unionByName(completed(rebuilt.drop("convex_area")))
+        rebuilt = rebuilt.selectExpr("* EXCEPT (convex_area, geom)", "geo_multi(geom) AS geom")
+        outlines = outlines.unionByName(completed(rebuilt))
 
-    drawn = geometry.describe(outlines, "geo_multi(geom)").selectExpr(
+    drawn = geometry.describe(outlines).selectExpr(
         "outlet_id",
         "n_polygons",
         "margin",

@@ -150,3 +150,11 @@ def test_repairs_are_counted_without_shuffling_the_outlines(spark, jts, river, r
     assert_nested_areas(jts, rows)
     assert {(row.n_repaired, row.method) for row in rows} == {(0, "union")}
     assert sum(shuffles) < text_bytes(rows) / 3
+
+
+def test_nested_outlines_share_their_arcs_and_are_written_by_several_tasks(spark, jts, river, run):
+    rows, shuffles = run(outlines.dissolve_catchments(spark, river).selectExpr("*", "spark_partition_id() AS task"))
+    assert_nested_areas(jts, rows)
+    assert all(row.wkt.count("(") - 3 == row.n_polygons == RIVER_LENGTH - row.outlet_id for row in rows)
+    assert sum(shuffles) < text_bytes(rows) / 3
+    assert len({row.task for row in rows}) > 2
