@@ -200,7 +200,7 @@ def _merge(tables: Tables, requests: DataFrame) -> DataFrame:
     basins, above = concurrently(
         tables.spark, lambda: trace_basins(inputs.network(tables), requests), lambda: _free_ids(tables, requests)
     )
-    outlines = dissolve(basins, inputs.member_features(tables, basins)).join(basins.sizes(), "outlet_id")
+    outlines = dissolve(basins, inputs.member_features(tables, basins), beside=save(basins.sizes()).side())
     changes = salted_join(requests, outlines, "outlet_id", "left").selectExpr(
         "request_id",
         "requested_at",

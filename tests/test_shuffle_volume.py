@@ -158,3 +158,10 @@ def test_nested_outlines_share_their_arcs_and_are_written_by_several_tasks(spark
     assert all(row.wkt.count("(") - 3 == row.n_polygons == RIVER_LENGTH - row.outlet_id for row in rows)
     assert sum(shuffles) < text_bytes(rows) / 3
     assert len({row.task for row in rows}) > 2
+
+
+def test_merged_outlines_are_shuffled_only_to_their_requests_and_outcomes(spark, jts, river, run):
+    rows, shuffles = run(feature_store.add_merged_features(spark, river))
+    assert_nested_areas(jts, rows)
+    assert all(row.n_members == RIVER_LENGTH - (row.request_id - 2000) for row in rows)
+    assert sum(shuffles) < text_bytes(rows) * 7 / 3
