@@ -165,3 +165,10 @@ def test_merged_outlines_are_shuffled_only_to_their_requests_and_outcomes(spark,
     assert_nested_areas(jts, rows)
     assert all(row.n_members == RIVER_LENGTH - (row.request_id - 2000) for row in rows)
     assert sum(shuffles) < text_bytes(rows) * 7 / 3
+
+
+def test_a_point_report_shuffles_no_running_totals_of_segments(spark, tree, run):
+    (row,), shuffles = run(summaries.point_basin_report(spark, tree))
+    assert (row.outlet_comid, row.n_members, row.reachlen) == (1, TREE_SIZE, TREE_SIZE / 2)
+    assert row.nlcd_41 == pytest.approx(TREE_SIZE / 2 * 0.386102159)
+    assert_land_cover_moves_twice(shuffles)
