@@ -77,8 +77,12 @@ class Layer:
         covered = geometry.describe(tiles).selectExpr("* EXCEPT (geom_type, n_points)", "geo_cover(geom) AS cover")
         return cls(covered, cut="count_if(is_cut)")
 
-    def near_points(self, points: DataFrame, how: str = "inner", condition: str = "true") -> DataFrame:
-        """Join ``points(<id>, lon, lat, ...)`` to the shapes whose box holds them and that meet ``condition``."""
+    def near_points(self, points: DataFrame | Saved, how: str = "inner", condition: str = "true") -> DataFrame:
+        """Join ``points(<id>, lon, lat, ...)`` to the shapes whose box holds them and that meet ``condition``.
+
+        If the points are measured as few, a large layer shuffles only the shapes in their cells.
+        """
+        measured, points = (points, points.df) if isinstance(points, Saved) else (None, points)
         grids = self._grids(self.finest_grid)
         placed = points.selectExpr("*", f"explode(array({_listed(grids)})) AS _grid").selectExpr(
             *points.columns, f"{_cell_of('_grid', 'lon', 'lat')} AS _cell"
@@ -86,6 +90,8 @@ class Layer:
         matches = f"if(lon BETWEEN xmin AND xmax AND lat BETWEEN ymin AND ymax, {condition}, false)"
         if (keys := self._small_cells(self.finest_grid)) is None:
             cells = self._cells(self.finest_grid).drop("_grid", "_is_native", "_shape")
+            if measured and (asked := measured.narrowed(placed, measured.rows * len(grids))).is_small("_cell"):
+                cells = cells.join(asked.side("_cell"), "_cell", "left_semi")
             return salted_join(placed, cells, "_cell", how, matches, _ROWS_PER_SALT).drop("_cell")
         near = spread_by(placed, points.columns[0]).join(keys, "_cell", how)
         found = near.join(self.table.side(), F.expr(f"_near = _shape AND {matches}"), how)
@@ -188,10 +194,11 @@ def in_grid_order(shapes: DataFrame) -> DataFrame:
     return shapes.orderBy(*map(F.expr, cells), F.xxhash64(*shapes.columns))
 
 
-def locate_points(points: DataFrame, catchments: Layer) -> DataFrame:
+def locate_points(points: DataFrame | Saved, catchments: Layer) -> DataFrame:
     """Add ``comid`` to distinct ``points``: the lowest catchment strictly around ``lon, lat``, or null."""
     inside = catchments.near_points(points, "left", "geo_contains(geom, lon, lat)")
-    return inside.groupBy(*points.columns).agg(*named(comid="min(comid)"))
+    columns = (points.df if isinstance(points, Saved) else points).columns
+    return inside.groupBy(*columns).agg(*named(comid="min(comid)"))
 
 
 def snap_points(points: DataFrame, flowlines: DataFrame, max_distance: float = 0.01, tie: float = 1e-12) -> DataFrame:

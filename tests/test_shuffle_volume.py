@@ -172,3 +172,16 @@ def test_a_point_report_shuffles_no_running_totals_of_segments(spark, tree, run)
     assert (row.outlet_comid, row.n_members, row.reachlen) == (1, TREE_SIZE, TREE_SIZE / 2)
     assert row.nlcd_41 == pytest.approx(TREE_SIZE / 2 * 0.386102159)
     assert_land_cover_moves_twice(shuffles)
+
+
+def test_a_point_report_shuffles_only_the_catchments_near_its_points(spark, river, run):
+    inputs.catchment_regions(Tables(spark, river))
+    _, earlier = run(spark.range(0))
+    # The points fit in a broadcast, and the catchments do not.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    points = spark.range(0, RIVER_LENGTH, 16).selectExpr("id AS request_id", "id + 0.05D AS lon", "0.05D AS lat")
+    rows, shuffles = run(summaries.point_basin_report(spark, river, requests=points))
+    sizes = {row.outlet_comid: row.n_members for row in rows}
+    assert sizes == {i: RIVER_LENGTH - i for i in range(0, RIVER_LENGTH, 16)}
+    shore_bytes = 16 * 100 * RIVER_LENGTH
+    assert max(shuffles[len(earlier) :]) < shore_bytes / 2
